@@ -1,10 +1,10 @@
 """Fold an at-least-once change log into current state, history and point-in-time views on Spark."""
 
 from changefold.functions.keys import surrogate_key
-from changefold.operators.apply import apply_changes
+from changefold.operators.apply import apply_changes, current_state
 from changefold.operators.as_of import state_as_of
 from changefold.operators.dedupe import dedupe_changes
 from changefold.operators.keyed import upsert
 from changefold.sinks.warehouse import Warehouse
 
-__all__ = ["Warehouse", "apply_changes", "dedupe_changes", "state_as_of", "surrogate_key", "upsert"]
+__all__ = ["Warehouse", "apply_changes", "current_state", "dedupe_changes", "state_as_of", "surrogate_key", "upsert"]

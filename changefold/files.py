@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
 import re
 import uuid
 
@@ -36,9 +37,11 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._at(name))
 
-    def count(self, pattern: str) -> int:
-        """How many names match a glob pattern."""
-        return len(self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or ())
+    def names(self, pattern: str, last: int | None = None) -> list[str]:
+        """The names that match a glob pattern, in ascending order: all, or only the ``last`` so many."""
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or ()
+        places = range(0 if last is None else max(len(found) - last, 0), len(found))
+        return [found[place].getPath().toString().removeprefix(f"{self.path}/") for place in places]
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -55,7 +58,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small new file appear whole, or not at all."""
-        unfinished = self.hidden_name()
+        unfinished = posixpath.join(posixpath.dirname(name), self.hidden_name())
         stream = self._fs.create(self._at(unfinished), False)
         try:
             stream.write(text.encode())

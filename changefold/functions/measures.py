@@ -11,6 +11,11 @@ def money_sum(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant as the zone-less time it is in UTC."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
 def hours(count: Column | int) -> Column:
     """An interval of whole hours."""
     return F.make_dt_interval(hours=F.lit(count).cast("int"))

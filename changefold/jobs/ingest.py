@@ -1,5 +1,7 @@
 """Jobs on change files. Those that load them first restore ``change_files`` as an incoming folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.functions.keys import record_key
@@ -18,17 +20,15 @@ from changefold.schema import (
 from changefold.sinks.warehouse import Warehouse
 from changefold.sources.change_files import only_change_files, with_types
 from changefold.sources.incoming import IncomingFolder
-from changefold.sources.tables import read_table
+from changefold.sources.tables import read_file_listing, read_table
+from changefold.workflows.adopt import adopt
 from changefold.workflows.landing import land_next, land_typed
-from changefold.workflows.load import load
+from changefold.workflows.load import CheckScope, load
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change files that still wait to be loaded, in pickup order."""
-    listing = only_change_files(read_table(spark, data_dir, "change_files"))
-    return files.annotated_queue(
-        listing.select("source_file", "file_name", "modified_at"), read_table(spark, data_dir, "load_ledger")
-    )
+    return files.annotated_queue(read_file_listing(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
 
 def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,7 @@ def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_next_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the next waiting file, and return the rebuilt raw landing table with that file's rows marked."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if LEDGER not in warehouse.live():
-        warehouse.save(LEDGER, read_table(spark, data_dir, "load_ledger"))
+    adopt(warehouse, {LEDGER: read_table(spark, data_dir, "load_ledger")})
     picked = land_next(warehouse, IncomingFolder.unpack(read_table(spark, data_dir, "change_files")))
     landing = warehouse.read(RAW_LANDING)
     return landing.withColumn("is_new", landing.source_file.eqNullSafe(picked))
@@ -64,7 +63,8 @@ def load_queue_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir: str
     warehouse = Warehouse(spark, warehouse_dir)
     exports = Warehouse(spark, f"{warehouse.root}/export")
     incoming = IncomingFolder.unpack(read_table(spark, data_dir, "change_files"))
-    load(warehouse, incoming, among=read_table(spark, data_dir, "load_ledger"), checked=False)
-    load(warehouse, incoming, max_files=1, checked=False)
-    load(warehouse, incoming, checked=False, export_to=exports)
+    run = partial(load, warehouse, incoming, checks=CheckScope.NONE)
+    run(among=read_table(spark, data_dir, "load_ledger"))
+    run(max_files=1)
+    run(export_to=exports)
     return warehouse.live().read_or_empty(DIM_ORDER, STATE_SCHEMA).select(*STATE_COLUMNS)

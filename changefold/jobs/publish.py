@@ -1,12 +1,8 @@
 """Jobs that publish, export and report on the warehouse tables."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.operators import ordered
 from changefold.operators.keyed import union_all
 from changefold.plans import batches, models
 from changefold.plans.log import applied_changes
@@ -16,58 +12,36 @@ from changefold.schema import (
     DIM_ORDER,
     FACT,
     LANDING,
-    LEDGER,
     MARTS,
-    MODELS,
     PUBLISHED_TABLES,
     STATE_COLUMNS,
     STATE_SCHEMA,
 )
-from changefold.session import concurrently
 from changefold.sinks.export import export_tables
 from changefold.sinks.warehouse import Draft, Warehouse
-from changefold.sources.change_files import only_change_files
-from changefold.sources.tables import read_landing, read_table
-from changefold.workflows.build import Mode, build, publish, publish_while_green
-from changefold.workflows.marts import read_model, register_views
+from changefold.sources.tables import read_file_listing, read_landing, read_stored_tables, read_table
+from changefold.workflows.adopt import adopt
+from changefold.workflows.bad_files import publish_while_green
+from changefold.workflows.build import Mode, build, publish
+from changefold.workflows.marts import register_views
 from changefold.workflows.records import record_audit
 from changefold.workflows.report import publish_report, report_entries
 
-# For each published table, the input that holds its earlier contents and the plan that adds its keys.
-_STORED = {
-    DIM_ORDER: ("stored_orders", models.dim_order),
-    DIM_CUSTOMER: ("stored_customers", models.dim_customer),
-    FACT: ("stored_changes", models.fact_order_change),
-}
-
-
-def _adopt_stored(warehouse: Warehouse, data_dir: str, names: Sequence[str]) -> None:
-    """Start the tables that the warehouse doesn't have yet as copies of the stored inputs."""
-    draft = warehouse.draft()
 
-    def adopt(name: str) -> None:
-        source, as_rows = _STORED[name]
-        draft.replace(name, as_rows(read_table(warehouse.spark, data_dir, source), F.col("published_at")))
-
-    if missing := [name for name in names if name not in draft]:
-        concurrently(warehouse.spark, *(partial(adopt, name) for name in missing))
-        draft.commit()
+def _draft_over_stored(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> Draft:
+    warehouse = Warehouse(spark, warehouse_dir)
+    adopt(warehouse, {name: read_stored_tables(spark, data_dir)[name]})
+    return warehouse.draft()
 
 
 def _upsert_and_audit(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
     """Returns the whole table, with ``refreshed`` true on the rows that this run wrote."""
     publish(draft, name, rows)
-    record_audit(draft, [name])
+    record_audit(draft, {name: draft.row_count(name)})
     draft.commit()
     return draft.read(name).withColumn("refreshed", F.col("published_at") == draft.run_time).drop("published_at")
 
 
-def _draft_over_stored(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> Draft:
-    warehouse = Warehouse(spark, warehouse_dir)
-    _adopt_stored(warehouse, data_dir, [name])
-    return warehouse.draft()
-
-
 def publish_dim_order(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the current order states into the order dimension. Deletes only set a flag."""
     draft = _draft_over_stored(spark, data_dir, warehouse_dir, DIM_ORDER)
@@ -98,9 +72,8 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     built = build(Warehouse(spark, warehouse_dir), read_landing(spark, data_dir))
     prefix = "" if built.is_live else "unpublished_"
     register_views(built.tables, MARTS, prefix)
-    return models.control_totals(
-        {name: spark.table(prefix + name) if name in MARTS else read_model(built.tables, name) for name in MODELS}
-    )
+    tables = {name: built.tables.read(name) for name in PUBLISHED_TABLES}
+    return models.control_totals(tables | {name: spark.table(prefix + name) for name in MARTS})
 
 
 def gated_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -114,15 +87,14 @@ def gated_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def reset_and_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Take the stored tables through each build mode in turn, and count their rows after each."""
     warehouse = Warehouse(spark, warehouse_dir)
-    _adopt_stored(warehouse, data_dir, PUBLISHED_TABLES)
-    draft = warehouse.draft()
-    landing = draft.replace(LANDING, read_landing(spark, data_dir))
-    draft.replace(LEDGER, ordered.along(landing.select("source_file").distinct(), ["source_file"], load_no=ordered.position()))
-    draft.commit()
-
-    phases = {"stored": draft} | {mode.value: build(warehouse, mode=mode, checked=False).tables for mode in Mode}
+    adopt(warehouse, read_stored_tables(spark, data_dir) | {LANDING: read_landing(spark, data_dir)})
+    phases = {"stored": warehouse.live()}
+    for mode in (Mode.INCREMENTAL, Mode.FULL_REFRESH, Mode.RESET):
+        phases[mode.value] = build(warehouse, mode=mode, checked=False).tables
     return union_all(
-        version.read(name).select(F.lit(phase).alias("phase"), F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        version.read(name).select(
+            F.lit(phase).alias("phase"), F.lit(name).alias("table_name"), F.count("*").alias("row_count")
+        )
         for phase, version in phases.items()
         for name in PUBLISHED_TABLES
     )
@@ -132,28 +104,23 @@ def audit_trail_by_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Backfill the audit with the size that each model had after each load, without replaying the loads."""
     sizes = batches.model_sizes_by_load(read_landing(spark, data_dir))
     draft = Warehouse(spark, warehouse_dir).draft()
-    load_id = F.concat(F.lit(f"{draft.run_id}:"), "batch")
-    draft.append(AUDIT, sizes.select("model_name", "row_count", load_id.alias("invocation_id"), draft.run_time.alias("loaded_at")))
+    load_id = F.concat(F.lit(f"{draft.run_id}:"), "batch").alias("invocation_id")
+    draft.append(AUDIT, sizes.select("model_name", "row_count", load_id, draft.run_time.alias("loaded_at")))
     draft.commit()
     return sizes
 
 
-def _stored_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return models.all_models(*(read_table(spark, data_dir, source) for source, _ in _STORED.values()))
-
-
 def export_published_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export the stored tables and their marts as JSON, and return the totals read back from the files."""
-    return export_tables(_stored_models(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return export_tables(models.with_marts(read_stored_tables(spark, data_dir)), Warehouse(spark, warehouse_dir))
 
 
 def publish_run_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the status report as JSON, and return every entry of it by section."""
-    files = only_change_files(read_table(spark, data_dir, "change_files")).select("source_file", "file_name", "modified_at")
     report = publish_report(
         Warehouse(spark, warehouse_dir),
-        _stored_models(spark, data_dir),
-        files,
+        read_stored_tables(spark, data_dir),
+        files=read_file_listing(spark, data_dir),
         ledger=read_table(spark, data_dir, "load_ledger"),
         audit=read_table(spark, data_dir, "model_audit"),
         run_log=read_table(spark, data_dir, "run_log"),

@@ -1,22 +1,21 @@
 """Jobs that turn a change log into current or past state."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changefold.operators.apply import apply_changes
-from changefold.operators.dedupe import dedupe_changes
 from changefold.plans import log, models, orders, stored
-from changefold.schema import CHANGE_LOG, DELETE, DIM_ORDER, FACT, INSERT, OPEN_ORDERS, ORDER_AS_OF, ORDER_STATE, UPDATE
+from changefold.schema import CHANGE_LOG, DIM_ORDER, FACT, OPEN_ORDERS, ORDER_AS_OF, ORDER_STATE
 from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.sources.tables import read_landing, read_table
-from changefold.workflows.build import rebuild_without_bad_files
-from changefold.workflows.marts import register_views
+from changefold.workflows.adopt import adopt
+from changefold.workflows.bad_files import rebuild_without_bad_files
+from changefold.workflows.marts import model_size, register_views
 from changefold.workflows.records import record_audit
 
 
 def change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the change log: each change once, as it first landed."""
-    return Warehouse(spark, warehouse_dir).save(CHANGE_LOG, log.stage(log.applied_changes(read_landing(spark, data_dir))))
+    changes = log.stage(log.applied_changes(read_landing(spark, data_dir)))
+    return Warehouse(spark, warehouse_dir).save(CHANGE_LOG, changes)
 
 
 def order_current_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -26,7 +25,7 @@ def order_current_state(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def _expose(draft: Draft, mart: str) -> DataFrame:
-    record_audit(draft, [mart])
+    record_audit(draft, {mart: model_size(draft, mart)})
     draft.commit()
     register_views(draft, [mart])
     return draft.spark.table(mart)
@@ -47,25 +46,6 @@ def order_as_of_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return _expose(draft, ORDER_AS_OF)
 
 
-def apply_changes_to_events(
-    spark: SparkSession, data_dir: str, key: str = "user_id", seq: str = "event_id", op: str = "op", time: str = "ts"
-) -> DataFrame:
-    """Apply the same rules to ``events``, giving the latest event and a sticky delete flag per key.
-
-    Unless the table has the column ``op``, a sign-up counts as an insert, an error whose id is a
-    multiple of 40 as a delete, and anything else as an update.
-    """
-    events = read_table(spark, data_dir, "events")
-    changes = dedupe_changes(events, seq, [name for name in events.columns if name != seq])
-    if op not in events.columns:
-        kind = F.col("event_type")
-        closes_account = (kind == "error") & (F.col("event_id") % 40 == 0)
-        changes = changes.withColumn(op, F.when(kind == "signup", INSERT).when(closes_account, DELETE).otherwise(UPDATE))
-    values = [name for name in events.columns if name not in {key, seq, op}]
-    states = apply_changes(changes, [key], seq, op, time)
-    return states.select(key, F.col(seq).alias(f"latest_{seq}"), op, *values, "is_deleted", "deleted_at")
-
-
 def apply_changes_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log per customer and order: each customer's last view of each order it held."""
     return orders.customer_views(read_landing(spark, data_dir))
@@ -79,8 +59,7 @@ def compact_change_log(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def merge_log_into_stored_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Advance a copy of ``stored_orders`` by the new changes, without needing the old history."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if ORDER_STATE not in warehouse.live():
-        warehouse.save(ORDER_STATE, read_table(spark, data_dir, "stored_orders").drop("published_at"))
+    adopt(warehouse, {ORDER_STATE: read_table(spark, data_dir, "stored_orders")})
     return warehouse.save(ORDER_STATE, stored.merged(warehouse.read(ORDER_STATE), read_landing(spark, data_dir)))
 
 

@@ -6,23 +6,25 @@ The input is delivered in instalments. The consumer stops after each and resumes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.schema import DIM_ORDER, FACT, ORDER_STATE, RAW_LANDING, RAW_LANDING_SCHEMA, STAMPS
+from changefold.schema import DIM_ORDER, FACT, ORDER_STATE, RAW_LANDING, RAW_LANDING_SCHEMA
 from changefold.sinks.warehouse import Version, Warehouse
 from changefold.sources.change_files import only_change_files
 from changefold.sources.incoming import IncomingFolder
 from changefold.sources.tables import read_landing, read_table
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
 from changefold.streaming.consumer import Consumer
-from changefold.streaming.replay import in_ranges_of, replay, scattered
+from changefold.streaming.replay import in_ranges_of, replay
 
 
-def _file_by_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None, consumer: Consumer) -> Version:
+def _oldest_first(spark: SparkSession, data_dir: str, warehouse_dir: str | None, consumer: Consumer) -> Version:
     landing = read_landing(spark, data_dir)
     return replay(landing, in_ranges_of(landing, "source_file"), consumer, Warehouse(spark, warehouse_dir))
 
 
-def _in_any_order(spark: SparkSession, data_dir: str, warehouse_dir: str | None, consumer: Consumer) -> Version:
-    return replay(read_landing(spark, data_dir), scattered(STAMPS), consumer, Warehouse(spark, warehouse_dir))
+def _newest_first(spark: SparkSession, data_dir: str, warehouse_dir: str | None, consumer: Consumer) -> Version:
+    """For a consumer that accepts any order, this makes the most recent changes readable soonest."""
+    landing = read_landing(spark, data_dir)
+    return replay(landing, in_ranges_of(landing, "source_file")[::-1], consumer, Warehouse(spark, warehouse_dir))
 
 
 def stream_land_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -36,17 +38,17 @@ def stream_land_files(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def stream_dedupe_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Maintain the change log, with delivery counts, however late a copy comes."""
-    return _in_any_order(spark, data_dir, warehouse_dir, tables.DEDUPLICATOR).read(tables.COUNTED_LOG)
+    return _newest_first(spark, data_dir, warehouse_dir, tables.DEDUPLICATOR).read(tables.COUNTED_LOG)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Maintain the current state of every order from deliveries in any order."""
-    return _in_any_order(spark, data_dir, warehouse_dir, tables.STATE_KEEPER).read(ORDER_STATE)
+    return _newest_first(spark, data_dir, warehouse_dir, tables.STATE_KEEPER).read(ORDER_STATE)
 
 
 def stream_publish_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the dimensions and the fact continuously. Returns the orders with their fact row counts."""
-    live = _file_by_file(spark, data_dir, warehouse_dir, tables.PUBLISHER)
+    live = _oldest_first(spark, data_dir, warehouse_dir, tables.PUBLISHER)
     facts = live.read(FACT).groupBy(F.col("order_id").alias("fact_order_id")).agg(F.count("*").alias("fact_rows"))
     orders = live.read(DIM_ORDER).join(facts, F.equal_null("order_id", "fact_order_id"), "left")
     return orders.drop("published_at", "fact_order_id")
@@ -54,33 +56,33 @@ def stream_publish_tables(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def stream_batch_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Record the counts and rule failures of every file exactly once."""
-    live = _file_by_file(spark, data_dir, warehouse_dir, audit.AUDITOR)
+    live = _oldest_first(spark, data_dir, warehouse_dir, audit.AUDITOR)
     return live.read(audit.BATCH_AUDIT).drop("invocation_id", "loaded_at")
 
 
 def stream_open_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Maintain the number and value of open orders by status."""
-    return _file_by_file(spark, data_dir, warehouse_dir, totals.OPEN_TOTALS_KEEPER).read(totals.OPEN_TOTALS)
+    return _oldest_first(spark, data_dir, warehouse_dir, totals.OPEN_TOTALS_KEEPER).read(totals.OPEN_TOTALS)
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Maintain hourly counts by op, leaving out redeliveries but never a late change."""
-    return _file_by_file(spark, data_dir, warehouse_dir, totals.HOURLY_COUNTER).read(totals.HOURLY_CHANGES)
+    return _oldest_first(spark, data_dir, warehouse_dir, totals.HOURLY_COUNTER).read(totals.HOURLY_CHANGES)
 
 
 def stream_order_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Maintain every order's validity ranges, repairing them when a change arrives late."""
-    return _file_by_file(spark, data_dir, warehouse_dir, history.HISTORIAN).read(history.ORDER_HISTORY)
+    return _oldest_first(spark, data_dir, warehouse_dir, history.HISTORIAN).read(history.ORDER_HISTORY)
 
 
 def stream_post_delete_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Alert once for each change to a deleted order, whichever of the two arrives first."""
-    return _file_by_file(spark, data_dir, warehouse_dir, alerts.POST_DELETE_WATCHER).read(alerts.POST_DELETE_ALERTS)
+    return _oldest_first(spark, data_dir, warehouse_dir, alerts.POST_DELETE_WATCHER).read(alerts.POST_DELETE_ALERTS)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Maintain the list of orders that were not paid, cancelled or deleted within a day of opening."""
-    return alerts.unpaid_orders(_file_by_file(spark, data_dir, warehouse_dir, alerts.SETTLEMENT_WATCHER))
+    return alerts.unpaid_orders(_oldest_first(spark, data_dir, warehouse_dir, alerts.SETTLEMENT_WATCHER))
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -88,4 +90,4 @@ def stream_freshness_monitor(spark: SparkSession, data_dir: str, warehouse_dir:
     files = only_change_files(read_table(spark, data_dir, "change_files"))
     events = freshness.file_events(files, read_table(spark, data_dir, "load_ledger"))
     live = replay(events, in_ranges_of(events, "event_at"), freshness.FEED_MONITOR, Warehouse(spark, warehouse_dir))
-    return freshness.feed_health(live)
+    return freshness.feed_health(live.read(freshness.FEED_ACTIVITY))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefold.operators.dedupe import dedupe_changes
 from changefold.schema import DELETE
 
 
@@ -47,3 +48,20 @@ def apply_changes(
     must be deduplicated, or a dropped copy that claims to be a delete would count.
     """
     return merge_states(as_states(changes, op, time), key, [seq])
+
+
+def current_state(
+    deliveries: DataFrame,
+    key: Sequence[str],
+    seq: str,
+    op: str = "op",
+    time: str = "changed_at",
+    first_by: Sequence[str] = (),
+) -> DataFrame:
+    """Deduplicate any at-least-once log on ``seq`` and apply it, renaming ``seq`` to ``latest_<seq>``.
+
+    Of the copies of a change, the first by the columns ``first_by`` counts; by default the least by
+    all columns in table order.
+    """
+    changes = dedupe_changes(deliveries, seq, first_by or [name for name in deliveries.columns if name != seq])
+    return apply_changes(changes, key, seq, op, time).withColumnRenamed(seq, f"latest_{seq}")

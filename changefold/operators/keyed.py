@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.session import MAX_BROADCAST_ROWS, setting
@@ -14,9 +14,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether that many narrow rows may be sent to every executor."""
+    return row_count <= setting(spark, MAX_BROADCAST_ROWS)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table for broadcast if its row count allows; otherwise leave it to be shuffled."""
-    return F.broadcast(rows) if row_count <= setting(rows.sparkSession, MAX_BROADCAST_ROWS) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count) else rows
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -30,16 +35,34 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return without_keys(stored, incoming, key).unionByName(incoming)
 
 
-def look_up(stored: DataFrame, wanted: DataFrame, key: str, *conditions: Column) -> DataFrame:
-    """The rows of a large table whose ``key`` occurs in ``wanted``, which holds each key once.
+class TouchedKeys:
+    """The values of ``key`` in a batch, for finding their rows in a much larger table.
 
-    ``conditions`` narrow the match, and may use the other columns of both sides.
-
-    The range of the wanted keys is pushed into the scan, where it skips row groups. If they are few
-    they are broadcast, so that the table is not shuffled. ``wanted`` is read twice: cache it.
+    Their range is pushed into the table's scan, where it skips row groups. If the batch is small its
+    keys are broadcast, so that the table is not shuffled. ``batch`` is read more than once.
     """
-    count, *ends = wanted.agg(F.count("*"), F.min(key).cast("string"), F.max(key).cast("string")).first()
-    lowest, highest = (F.lit(end).cast(wanted.schema[key].dataType) for end in ends)
-    nearby = stored.where(F.col(key).between(lowest, highest) | F.col(key).isNull())
-    probes = (wanted if conditions else wanted.select(key)).withColumnRenamed(key, "_wanted")
-    return nearby.join(broadcast_if_small(probes, count), [F.equal_null(key, "_wanted"), *conditions], "left_semi")
+
+    def __init__(self, batch: DataFrame, key: str) -> None:
+        row_count, *ends = batch.agg(F.count("*"), F.min(key).cast("string"), F.max(key).cast("string")).first()
+        lowest, highest = (F.lit(end).cast(batch.schema[key].dataType) for end in ends)
+        self._key = key
+        self._batch = batch.withColumnRenamed(key, "_touched")
+        self._in_range = F.col(key).between(lowest, highest) | F.col(key).isNull()
+        self._is_small = fits_broadcast(batch.sparkSession, row_count)
+
+    def rows_of(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        keys = self._batch.select("_touched")
+        return self._semi_join(stored, keys if self._is_small else keys.distinct())
+
+    def rows_near(self, stored: DataFrame) -> DataFrame:
+        """The same rows and perhaps more: only what can be ruled out without a shuffle is left out."""
+        return self.rows_of(stored) if self._is_small else stored.where(self._in_range)
+
+    def rows_where(self, stored: DataFrame, condition: Column) -> DataFrame:
+        """The stored rows that meet ``condition`` together with their key's one row in the batch."""
+        return self._semi_join(stored, self._batch, condition)
+
+    def _semi_join(self, stored: DataFrame, keys: DataFrame, *conditions: Column) -> DataFrame:
+        matches = [F.equal_null(self._key, "_touched"), *conditions]
+        return stored.where(self._in_range).join(F.broadcast(keys) if self._is_small else keys, matches, "left_semi")

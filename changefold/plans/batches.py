@@ -33,14 +33,15 @@ from changefold.schema import (
 OP_COUNTS = ("inserts", "updates", "deletes", "other_ops")
 
 
+def op_kinds() -> dict[str, Column]:
+    """For each name in ``OP_COUNTS``, the condition that a row counts there."""
+    op = F.col("op")
+    return dict(zip(OP_COUNTS, (op == INSERT, op == UPDATE, op == DELETE, ~holds(op.isin(*OPS))), strict=True))
+
+
 def op_counts(counted: Column | None = None) -> list[Column]:
     """The aggregates named in ``OP_COUNTS``, over all rows or over those that are ``counted``."""
-    op = F.col("op")
-    kinds = (op == INSERT, op == UPDATE, op == DELETE, ~holds(op.isin(*OPS)))
-    return [
-        F.count_if(kind if counted is None else kind & counted).alias(name)
-        for name, kind in zip(OP_COUNTS, kinds, strict=True)
-    ]
+    return [F.count_if(kind if counted is None else kind & counted).alias(name) for name, kind in op_kinds().items()]
 
 
 def _order_by_file() -> WindowSpec:

@@ -15,14 +15,19 @@ def stage(landing: DataFrame) -> DataFrame:
     return landing.select(record_key().alias("record_key"), *LANDING_COLUMNS)
 
 
+def with_fields(landing: DataFrame, *fields: str) -> DataFrame:
+    """The stamps and ``tx_seq`` of landed rows, and of their other fields the named ones (by default all)."""
+    return landing.select([name for name in LANDING_COLUMNS if not fields or name in {*STAMPS, "tx_seq", *fields}])
+
+
 def applied_changes(landing: DataFrame, *fields: str) -> DataFrame:
     """The earliest landing of each ``tx_seq``, with its stamps and ``fields`` (by default all).
 
     The fields follow the stamps in the sort order. That settles even rows with equal stamps, and
     gives all branches of a plan the same shuffle, which Spark then runs once.
     """
-    columns = [name for name in LANDING_COLUMNS if not fields or name in {*STAMPS, "tx_seq", *fields}]
-    return dedupe_changes(landing.select(*columns), "tx_seq", [name for name in columns if name != "tx_seq"])
+    deliveries = with_fields(landing, *fields)
+    return dedupe_changes(deliveries, "tx_seq", [name for name in deliveries.columns if name != "tx_seq"])
 
 
 def traceable_changes(landing: DataFrame, *fields: str) -> DataFrame:

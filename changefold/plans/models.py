@@ -10,15 +10,7 @@ from changefold.functions.measures import MONEY_TOTAL
 from changefold.operators.apply import as_states, merge_states
 from changefold.operators.as_of import count_states_as_of, state_as_of
 from changefold.operators.keyed import union_all
-from changefold.schema import (
-    DIM_CUSTOMER,
-    DIM_ORDER,
-    FACT,
-    OPEN_ORDERS,
-    ORDER_AS_OF,
-    ORDER_VALUES,
-    STATE_COLUMNS,
-)
+from changefold.schema import DIM_ORDER, FACT, OPEN_ORDERS, ORDER_AS_OF, ORDER_VALUES, STATE_COLUMNS
 
 FACT_COLUMNS = ("tx_seq", "order_id", "customer_id", "op", "status", "amount", "changed_at", "source_file")
 
@@ -85,15 +77,9 @@ def order_as_of_size(changes: DataFrame) -> int:
     return count_states_as_of(changes, ["order_id"], "tx_seq", "source_file")
 
 
-def all_models(orders: DataFrame, customers: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
-    """The three published tables and the two marts over them, by name."""
-    return {
-        DIM_ORDER: orders,
-        DIM_CUSTOMER: customers,
-        FACT: changes,
-        OPEN_ORDERS: open_orders(orders),
-        ORDER_AS_OF: order_as_of(changes),
-    }
+def with_marts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three published tables, by name, and the two marts over them."""
+    return {**tables, OPEN_ORDERS: open_orders(tables[DIM_ORDER]), ORDER_AS_OF: order_as_of(tables[FACT])}
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

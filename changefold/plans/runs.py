@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from changefold.functions.compare import holds
 from changefold.operators import ordered
 from changefold.operators.ranking import top_rows
-from changefold.schema import MODELS, PUBLISHED_TABLES
-
-RESET = "reset"
+from changefold.schema import MODELS, PUBLISHED_TABLES, RESET
 
 # How much of each list the status report shows.
 SAMPLE_ROWS = 120

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changefold.functions.compare import any_of, holds, names_where
 from changefold.operators import ordered
-from changefold.operators.keyed import union_all
+from changefold.operators.keyed import TouchedKeys, union_all
 from changefold.plans.log import applied_changes
 from changefold.quality.checks import is_missing, is_unaccepted
 from changefold.schema import LANDING_COLUMNS, OPS, STAMPS, STATUSES
@@ -59,10 +59,16 @@ def bad_rows(landing: DataFrame) -> DataFrame:
     )
 
 
-def build_breakers(landing: DataFrame) -> DataFrame:
-    """The rows that fail every build that covers their file, with their ``reasons``."""
-    applied = applied_changes(landing).where(breaks_any_rule() & ~holds(fails_staging()))
-    return landing.where(fails_staging()).unionByName(applied).withColumn("reasons", reasons())
+def first_build_breakers(landing: DataFrame) -> DataFrame:
+    """The rows, with their ``reasons``, that make the first red file fail every build that covers it.
+
+    Only the changes that have a doubtful copy are deduplicated, to see if it is the applied one.
+    """
+    is_doubtful = breaks_any_rule() & ~holds(fails_staging())
+    applied = applied_changes(TouchedKeys(landing.where(is_doubtful), "tx_seq").rows_near(landing))
+    breakers = landing.where(fails_staging()).unionByName(applied.where(is_doubtful))
+    first_file = breakers.agg(F.min("source_file")).scalar()
+    return breakers.where(F.col("source_file") == first_file).withColumn("reasons", reasons())
 
 
 def bad_files(landing: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from changefold.functions.compare import any_of
 from changefold.operators.keyed import union_all
+from changefold.plans.log import stage
+from changefold.plans.models import open_orders
 from changefold.quality import checks
 from changefold.schema import CHECK_FAILURES, OPS, STATUSES
 from changefold.session import local_table
@@ -17,6 +19,33 @@ from changefold.sinks.warehouse import Draft
 Layers = Mapping[str, DataFrame]
 
 
+class ChecksFailedError(RuntimeError):
+    """Work cannot go on because declared checks failed."""
+
+
+def layers_of(
+    landing: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    facts: DataFrame,
+    changes: DataFrame | None = None,
+    states: DataFrame | None = None,
+) -> Layers:
+    """All that the declared checks look at, by layer name.
+
+    Where a run keeps no separate change log and order states, the fact and the dimension are these.
+    """
+    return {
+        "stage": stage(landing),
+        "change": facts if changes is None else changes,
+        "current": orders if states is None else states,
+        "dim_order": orders,
+        "dim_customer": customers,
+        "fact": facts,
+        "open": open_orders(orders),
+    }
+
+
 @dataclass(frozen=True)
 class Check:
     """A check on the ``target`` ``layer.name``.

@@ -46,6 +46,13 @@ AUDIT = "model_audit"
 RUN_LOG = "run_log"
 CHECK_FAILURES = "check_failures"
 
+# The actions of the run log.
+LOAD_NEXT, RESET = "load_next", "reset"
+
+# Marks: the version made by the latest reset, and how many landed rows were redeliveries.
+LAST_RESET = "last_reset"
+REDELIVERED_TOTAL = "redelivered_ignored"
+
 LANDING_SCHEMA = "source_file string, row_num bigint, " + ", ".join(
     f"{name} {kind}" for name, kind in FIELD_TYPES.items()
 )
@@ -54,7 +61,7 @@ STATE_SCHEMA = (
     "order_id bigint, customer_id bigint, status string, amount decimal(10,2), changed_at timestamp_ntz, "
     "latest_tx_seq bigint, is_deleted boolean, deleted_at timestamp_ntz"
 )
-LEDGER_SCHEMA = "source_file string, load_no bigint"
+LEDGER_SCHEMA = "source_file string, load_no bigint, loaded_at timestamp_ntz"
 AUDIT_SCHEMA = "model_name string, row_count bigint, invocation_id string, loaded_at timestamp_ntz"
 RUN_LOG_SCHEMA = (
     "run_id bigint, run_at timestamp_ntz, run_action string, loaded_file string, passed bigint, "

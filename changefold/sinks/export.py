@@ -15,19 +15,19 @@ from changefold.sinks.warehouse import Draft, Warehouse
 
 SUMMARY = "summary"
 _SUMMARY_SCHEMA = f"table_name string, row_count bigint, amount_sum {MONEY_TOTAL}, last_changed_at timestamp_ntz"
-_SOURCE_VERSION = "source_version"
+_LABEL = "label"
 
 
 class ExportError(RuntimeError):
     """Exported files don't read back as the rows that were written."""
 
 
-def exported_version(target: Warehouse) -> int | None:
-    """The ``source_version`` given to the latest export, if any."""
-    return target.live().marks.get(_SOURCE_VERSION)
+def export_label(target: Warehouse) -> str | None:
+    """The ``label`` given to the latest export, if any."""
+    return target.live().marks.get(_LABEL)
 
 
-def export_tables(tables: Mapping[str, DataFrame], target: Warehouse, source_version: int | None = None) -> DataFrame:
+def export_tables(tables: Mapping[str, DataFrame], target: Warehouse, label: str | None = None) -> DataFrame:
     """Write each table in full as JSON lines, and return the summary of control totals.
 
     The totals are taken from the written files. Raises :class:`ExportError`, and leaves the previous
@@ -43,7 +43,7 @@ def export_tables(tables: Mapping[str, DataFrame], target: Warehouse, source_ver
     written = draft.replace(SUMMARY, summary.coalesce(1), file_format="json")
     for name in set(draft.names()) - {*tables, SUMMARY}:
         draft.drop(name)
-    draft.marks[_SOURCE_VERSION] = source_version
+    draft.marks[_LABEL] = label
     draft.commit()
     return written
 

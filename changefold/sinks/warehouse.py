@@ -2,8 +2,8 @@
 
 ::
 
-    <root>/<table>/<id>/part-*.parquet     written once and never changed
-    <root>/_versions/00000007.json         which folders make up each table
+    <root>/<table>/_part=3/_write=<id>/*.parquet    written once and never changed
+    <root>/_versions/00000007.json                  which folders make up each table
 
 A run writes new folders through a :class:`Draft` and goes live by adding the next manifest. Until
 then readers see the previous version, and a run that fails or is stopped leaves no trace in it.
@@ -12,22 +12,26 @@ Nothing is ever deleted. There is one writer at a time; a draft that was overtak
 
 from __future__ import annotations
 
-import json
+import logging
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changefold.files import Folder, literal_path
-from changefold.operators.keyed import broadcast_if_small, union_all, without_keys
+from changefold.operators.keyed import TouchedKeys, fits_broadcast, without_keys
 from changefold.session import local_table, scratch_folder
+from changefold.sinks.manifest import Manifest, Part, Table
 
-_MAX_PARTS = 64
+log = logging.getLogger(__name__)
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
+MAX_PARTS = 30
 _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -38,22 +42,8 @@ class ConcurrentCommitError(RuntimeError):
     """Another run committed after this draft was opened."""
 
 
-@dataclass(frozen=True)
-class _Part:
-    """One folder of a table. A retracted part holds rows that earlier parts no longer contribute."""
-
-    folder: str
-    rows: int
-    retracted: bool = False
-
-
-@dataclass(frozen=True)
-class _Table:
-    schema: dict
-    parts: Sequence[_Part] = ()
-    partition_by: Sequence[str] = ()
-    key: Sequence[str] = ()
-    file_format: str = "parquet"
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Warehouse:
@@ -61,16 +51,21 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = Folder(spark, root or scratch_folder(spark, "warehouse")).path
-        self._manifests = Folder(spark, f"{self.root}/_versions")
+        self._folder = Folder(spark, root or scratch_folder(spark, "warehouse"))
+        self.root = self._folder.path
 
     def live(self) -> Version:
         """The latest committed version. It stays readable and unchanged while others commit."""
-        return Version(self, *self._read_manifest())
+        return self.version(max(self._latest_numbers(1), default=0))
+
+    def version(self, number: int) -> Version:
+        """Any committed version. Version 0 is the warehouse before its first commit."""
+        manifest = Manifest.from_json(self._folder.read_text(self._manifest_name(number))) if number else Manifest()
+        return Version(self, number, manifest)
 
     def draft(self) -> Draft:
         """Start the next version from the live one."""
-        return Draft(self, *self._read_manifest())
+        return Draft(self.live())
 
     def read(self, name: str) -> DataFrame:
         """A table of the live version."""
@@ -83,34 +78,38 @@ class Warehouse:
         draft.commit()
         return written
 
-    def _read_manifest(self) -> tuple[int, dict[str, _Table], dict[str, Any]]:
-        number = self._manifests.count("*.json")
-        if number == 0:
-            return 0, {}, {}
-        manifest = json.loads(self._manifests.read_text(f"{number:08d}.json"))
-        tables = {
-            name: _Table(**entry | {"parts": [_Part(**part) for part in entry["parts"]]})
-            for name, entry in manifest["tables"].items()
-        }
-        return number, tables, manifest["marks"]
-
-    def _write_manifest(self, number: int, tables: dict[str, _Table], marks: dict[str, Any]) -> None:
-        manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that none of the latest versions reads. They can go while no run is writing."""
+        versions = [self.version(number) for number in self._latest_numbers(max(keep_versions, 1))]
+        used = {folder for version in versions for name in version.names() for folder in version.folders(name)}
+        return sorted({f"{self.root}/{name}" for name in self._folder.names("*/_part=*/_write=*")} - used)
+
+    def add_version(self, number: int, manifest: Manifest) -> None:
+        """Write a manifest, which makes it live. Runs call :meth:`Draft.commit` instead."""
         try:
-            self._manifests.create_text(f"{number:08d}.json", json.dumps(manifest, indent=1))
+            self._folder.create_text(self._manifest_name(number), manifest.to_json())
         except FileExistsError as taken:
             raise ConcurrentCommitError(f"Version {number} of {self.root} was committed by another run.") from taken
+        log.info("Committed version %d of %s.", number, self.root)
+
+    def _latest_numbers(self, count: int) -> list[int]:
+        names = self._folder.names("_versions/[0-9]*.json", last=count)
+        return [int(name.removeprefix("_versions/").removesuffix(".json")) for name in names]
+
+    @staticmethod
+    def _manifest_name(number: int) -> str:
+        return f"_versions/{number:08d}.json"
 
 
 class Version:
-    """A consistent view of all tables. ``marks`` holds small JSON values committed along with them."""
+    """A consistent view of all tables, and of the ``marks`` that were committed with them."""
 
-    def __init__(self, warehouse: Warehouse, number: int, tables: dict[str, _Table], marks: dict[str, Any]) -> None:
+    def __init__(self, warehouse: Warehouse, number: int, manifest: Manifest) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.number = number
-        self.marks = dict(marks)
-        self._tables = dict(tables)
+        self.marks = dict(manifest.marks)
+        self._tables = dict(manifest.tables)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -124,60 +123,62 @@ class Version:
         return [f"{self.warehouse.root}/{part.folder}" for part in self._table(name).parts]
 
     def row_count(self, name: str) -> int:
-        """A table's size, as counted while it was written."""
-        return sum(-part.rows if part.retracted else part.rows for part in self._table(name).parts)
+        """A table's size, as counted while it was written; 0 if there is no such table yet."""
+        return self._table(name).row_count if name in self else 0
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows."""
-        table = self._table(name)
-        retracted_rows = sum(part.rows for part in table.parts if part.retracted)
-        if not retracted_rows:
-            return self._scan(table, table.parts)
-
-        def numbered(retracted: bool) -> DataFrame:
-            return union_all(
-                self._scan(table, [part]).withColumn("_part", F.lit(number))
-                for number, part in enumerate(table.parts)
-                if part.retracted == retracted
-            )
-
-        gone = numbered(True).select(*(F.col(column).alias(f"_gone_{column}") for column in (*table.key, "_part")))
-        same_key = [F.equal_null(column, f"_gone_{column}") for column in table.key]
-        retracted_later = [*same_key, F.col("_part") < F.col("_gone__part")]
-        return numbered(False).join(broadcast_if_small(gone, retracted_rows), retracted_later, "left_anti").drop("_part")
+    def read(self, name: str, only: RowFilter = _all_rows) -> DataFrame:
+        """A table's rows, or ``only`` some of them.
+
+        ``only`` is applied before retracted rows are taken out, so looking up a few keys never
+        shuffles the table.
+        """
+        return self._resolve(name, self._table(name).parts, only)
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """A table's rows, or no rows of ``schema`` if nothing has created the table yet."""
         return self.read(name) if name in self else local_table(self.spark, [], schema)
 
-    def _table(self, name: str) -> _Table:
+    def _table(self, name: str) -> Table:
         if name not in self._tables:
             raise KeyError(f"{self.warehouse.root} has no table {name!r}.")
         return self._tables[name]
 
-    def _scan(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        paths = [literal_path(f"{self.warehouse.root}/{part.folder}") for part in parts]
+    def _resolve(self, name: str, parts: Sequence[Part], only: RowFilter = _all_rows) -> DataFrame:
+        rows = only(self._scan(name, [part for part in parts if not part.retracted]))
+        if retractions := [part for part in parts if part.retracted]:
+            key = self._table(name).key
+            gone = self._scan(name, retractions)
+            is_small = fits_broadcast(self.spark, sum(part.rows for part in retractions))
+            labels = [F.col(column).alias(f"_gone_{column}") for column in (*key, "_part")]
+            gone = F.broadcast(gone.select(labels)) if is_small else only(gone).select(labels)
+            same_key = [F.equal_null(column, f"_gone_{column}") for column in key]
+            rows = rows.join(gone, [*same_key, F.col("_part") < F.col("_gone__part")], "left_anti")
+        return rows.drop("_part")
+
+    def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts, with their part's number in ``_part``."""
+        table, root = self._table(name), literal_path(self.warehouse.root)
+        schema = StructType.fromJson(table.schema).add("_part", "long")
+        paths = [f"{root}/{part.folder}" for part in parts if part.rows]
         if not paths:
             return local_table(self.spark, [], schema)
-        reader = self.spark.read.format(table.file_format).options(**_FORMAT_OPTIONS[table.file_format]).schema(schema)
-        if table.partition_by:
-            return union_all(reader.load(path) for path in paths).select(*schema.names)
-        return reader.load(paths)
+        columns = schema.fieldNames()
+        options = _FORMAT_OPTIONS[table.file_format] | {"basePath": f"{self.warehouse.root}/{name}"}
+        return self.spark.read.load(paths, table.file_format, schema.add("_write", "string"), **options).select(columns)
 
 
 class Draft(Version):
-    """The next version while it is being written. Reads see its own writes.
+    """The version after ``base``, while it is being written. Reads see its own writes.
 
     Every method that takes rows returns them as written, so later steps don't compute them again.
     Different tables may be written from different threads.
     """
 
-    def __init__(self, warehouse: Warehouse, number: int, tables: dict[str, _Table], marks: dict[str, Any]) -> None:
-        super().__init__(warehouse, number + 1, tables, marks)
+    def __init__(self, base: Version) -> None:
+        super().__init__(base.warehouse, base.number + 1, Manifest(base._tables, base.marks))
+        self.base = base
         self.run_id = uuid.uuid4().hex
         self.run_at = datetime.now(UTC).replace(tzinfo=None)
-        self._live_tables, self._live_marks = tables, marks
 
     @property
     def run_time(self) -> Column:
@@ -186,78 +187,102 @@ class Draft(Version):
 
     def create(self, name: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
-        self._tables.setdefault(name, _Table(schema.toNullable().jsonValue()))
+        self._tables.setdefault(name, Table(schema.toNullable().jsonValue()))
 
     def drop(self, name: str) -> None:
-        """Leave a table out of this version. Earlier versions keep it."""
-        del self._tables[name]
+        """Leave a table, if there is one, out of this version. Earlier versions keep it."""
+        self._tables.pop(name, None)
 
     def truncate(self, name: str) -> None:
         """Empty a table but keep its schema."""
-        self._tables[name] = replace(self._table(name), parts=())
+        self._tables[name] = self._table(name).emptied()
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
         """Make ``rows`` the whole table."""
-        table = _Table(rows.schema.toNullable().jsonValue(), partition_by=partition_by, file_format=file_format)
-        return self._add_part(name, table, rows)
+        self._tables[name] = Table(rows.schema.toNullable().jsonValue(), partition_by, file_format)
+        return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if it is missing."""
         self.create(name, rows.schema)
-        return self._add_part(name, self._table(name), rows)
+        return self._add_part(name, rows, self._table(name).next_number)
+
+    def retract(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Take rows out of a table without rewriting it. They must be all stored rows of their keys."""
+        self._declare_key(name, key)
+        return self._add_part(name, rows, self._table(name).next_number, retracted=True)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` replace all stored rows of their keys, and keep the other stored rows.
 
-        This rewrites the table, which suits a build that touches most keys. To change a few keys of
-        a large table, use :meth:`retract` and :meth:`append`.
+        This rewrites the table, which suits a build that touches most keys.
         """
-        if name not in self or not self.row_count(name):
+        if not self.row_count(name):
             return self.append(name, rows)
         stored = self.read(name)
-        written = self._add_part(name, replace(self._table(name), parts=()), rows)
+        self.truncate(name)
+        written = self.append(name, rows)
         self.append(name, without_keys(stored, written, key))
         return written
 
-    def retract(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Take rows out of a table without rewriting it. They must be all stored rows of their keys."""
-        table = self._table(name)
-        if table.key and list(table.key) != list(key):
-            raise ValueError(f"Table {name!r} is keyed by {list(table.key)}, not {list(key)}.")
-        return self._add_part(name, replace(table, key=key), rows, retracted=True)
+    def supersede(self, name: str, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Upsert a few keys of a large table, and return the rows written and the rows they replace."""
+        if not self.row_count(name):
+            written = self.append(name, rows)
+            return written, written.limit(0)
+        self._declare_key(name, [key])
+        stored = self._table(name)
+        written = self.append(name, rows)
+        replaced = self._resolve(name, stored.parts, TouchedKeys(written, key).rows_of)
+        return written, self._add_part(name, replaced, stored.next_number, retracted=True)
 
     def commit(self, only: Iterable[str] | None = None) -> None:
         """Go live with every change, or with the tables named in ``only`` and nothing else."""
         names = self.names() if only is None else [name for name in only if name in self]
         for name in names:
-            self._compact_if_fragmented(name)
+            self._merge_small_parts(name)
         if only is None:
-            self.warehouse._write_manifest(self.number, self._tables, self.marks)
+            manifest = Manifest(self._tables, self.marks)
         else:
-            tables = self._live_tables | {name: self._tables[name] for name in names}
-            self.warehouse._write_manifest(self.number, tables, self._live_marks)
+            manifest = Manifest(self.base._tables | {name: self._tables[name] for name in names}, self.base.marks)
+        self.warehouse.add_version(self.number, manifest)
 
-    def _compact_if_fragmented(self, name: str) -> None:
-        table = self._tables[name]
-        retracted_rows = sum(part.rows for part in table.parts if part.retracted)
-        if len(table.parts) > _MAX_PARTS or retracted_rows > self.row_count(name):
-            self._add_part(name, replace(table, parts=()), self.read(name))
+    def _declare_key(self, name: str, key: Sequence[str]) -> None:
+        table = self._table(name)
+        if table.key and list(table.key) != list(key):
+            raise ValueError(f"Table {name!r} is keyed by {list(table.key)}, not {list(key)}.")
+        self._tables[name] = replace(table, key=key)
 
-    def _add_part(self, name: str, table: _Table, rows: DataFrame, retracted: bool = False) -> DataFrame:
+    def _merge_small_parts(self, name: str) -> None:
+        table = self._table(name)
+        merged = table.parts_to_merge(MAX_PARTS)
+        if not merged:
+            return
+        parts = [part for part in table.parts if part not in merged]
+        retractions = [part for part in merged if part.retracted]
+        if parts and retractions:
+            parts.append(self._write(name, self._scan(name, retractions).drop("_part"), table.next_number, True))
+        parts.append(self._write(name, self._resolve(name, merged), table.next_number, False))
+        self._tables[name] = replace(table, parts=[part for part in parts if part.rows])
+
+    def _add_part(self, name: str, rows: DataFrame, number: int, retracted: bool = False) -> DataFrame:
+        part = self._write(name, rows, number, retracted)
+        self._tables[name] = self._table(name).with_part(part)
+        return self._scan(name, [part]).drop("_part")
+
+    def _write(self, name: str, rows: DataFrame, number: int, retracted: bool) -> Part:
+        table = self._table(name)
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"Table {name!r} is {schema.simpleString()}, not {rows.schema.simpleString()}.")
-        folder = f"{name}/{self.number:08d}-{uuid.uuid4().hex}"
+        folder = f"{name}/_part={number}/_write={uuid.uuid4().hex}"
         written = Observation()
-        rows.select(*schema.names).observe(written, F.count("*").alias("rows")).write.save(
+        rows.observe(written, F.count("*").alias("rows")).write.save(
             f"{self.warehouse.root}/{folder}",
             format=table.file_format,
             partitionBy=list(table.partition_by),
             **_FORMAT_OPTIONS[table.file_format],
         )
-        row_count = written.get["rows"]
-        added = [_Part(folder, row_count, retracted)] if row_count else []
-        self._tables[name] = replace(table, parts=[*table.parts, *added])
-        return self._scan(table, added)
+        return Part(folder, number, written.get["rows"], retracted)

@@ -16,6 +16,7 @@ from changefold.schema import CHANGE_FIELDS, FIELD_TYPES, STAMPS
 from changefold.session import checkpoint
 
 SUFFIX = ".csv"
+_RECORDS_PER_CHUNK = 16_384
 
 
 def only_change_files(files: DataFrame) -> DataFrame:
@@ -25,13 +26,18 @@ def only_change_files(files: DataFrame) -> DataFrame:
 
 
 def records_from_texts(files: DataFrame) -> DataFrame:
-    """The records of files given as ``source_file`` and ``file_text``, as text. Needs no shuffle."""
+    """The records of files given as ``source_file`` and ``file_text``, as text.
+
+    Records are dealt out in chunks before their fields are parsed. That spreads a long file over
+    tasks, and gathers many short ones into output files of a useful size.
+    """
     named = files.withColumn("names", csv.header_names(csv.first_record(F.col("file_text"))))
     indexed = named.select("source_file", "file_text", _field_indexes(F.col("names")).alias("indexes"))
     records = indexed.select(
         "source_file", "indexes", F.posexplode(csv.later_records(F.col("file_text"))).alias("skipped", "record")
     )
-    return _pick_fields(records.withColumn("row_num", F.col("skipped") + 1))
+    chunks = records.repartition("source_file", F.floor(F.col("skipped") / _RECORDS_PER_CHUNK))
+    return _pick_fields(chunks.withColumn("row_num", F.col("skipped") + 1))
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:

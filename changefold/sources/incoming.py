@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.files import Folder, literal_path
+from changefold.functions.measures import in_utc
 from changefold.session import MAX_WHOLE_FILE_BYTES, local_table, scratch_folder, setting
 from changefold.sources.change_files import SUFFIX, only_change_files, records_from_lines, records_from_texts
 
 MAX_FILES_PICKED_BY_NAME = 1_000
+# By default a file stream ignores a file that is a week older than the newest it has seen.
+NO_AGE_LIMIT = "36500d"
 _FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content binary"
 # What Hadoop paths cannot hold, the first characters that make Spark skip a file, and the escape itself.
 _UNSAFE_IN_NAME = re.compile(r"[/:\x00-\x1f]|^[._]|%")
@@ -35,7 +38,7 @@ class IncomingFolder:
 
     @staticmethod
     def unpack(files: DataFrame, path: str | None = None) -> IncomingFolder:
-        """Restore a table of ``file_name`` and ``file_text`` as files, by default in shared scratch space.
+        """Restore an archive of ``file_name`` and ``file_text`` as files, by default in shared scratch space.
 
         Executors write the files. Each appears whole, and one that is there already is left alone,
         so a task can safely run twice.
@@ -69,39 +72,58 @@ class IncomingFolder:
         rows = [(unquote(name) if self.escaped_names else name,) for name in names]
         return only_change_files(local_table(self.spark, rows, "file_name string"))
 
-    def arrivals(self, files_per_batch: int = MAX_FILES_PICKED_BY_NAME) -> DataFrame:
-        """A stream that names every non-empty change file once, as ``source_file``."""
+    def arrival_times(self) -> DataFrame:
+        """The ``file_name``, ``source_file`` and ``modified_at`` of every change file that is not empty."""
+        entries = self.spark.read.load(literal_path(self.path), "binaryFile", pathGlobFilter=f"*{SUFFIX}")
+        return self._described(entries)
+
+    def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
+        """The rows of :meth:`arrival_times` as a stream, in which each file comes once."""
         entries = self.spark.readStream.load(
             literal_path(self.path),
             format="binaryFile",
             schema=_FILE_ENTRY,
             pathGlobFilter=f"*{SUFFIX}",
             maxFilesPerTrigger=files_per_batch,
-            maxFileAge="36500d",
+            maxFileAge=NO_AGE_LIMIT,
         )
-        return only_change_files(entries.select(self._file_name())).select("source_file")
+        return self._described(entries)
 
     def records(self, among: DataFrame | None = None) -> DataFrame:
         """The stamped text records of all files, or of those whose ``source_file`` is in ``among``.
 
-        A file of ordinary size is parsed by the task that reads it. A larger one is read in splits.
+        A file of ordinary size is cut into records by the task that reads it. A larger one is read
+        in splits.
         """
-        is_large = F.col("_metadata.file_size") > setting(self.spark, MAX_WHOLE_FILE_BYTES)
-        few = None if among is None else among.select("source_file").take(MAX_FILES_PICKED_BY_NAME + 1)
-        by_name = few is not None and len(few) <= MAX_FILES_PICKED_BY_NAME
-        wanted = self._file_name().isin([row.source_file + SUFFIX for row in few]) if by_name else F.lit(True)
+        may_be_wanted, is_exact = (F.lit(True), True) if among is None else self._name_filter(among)
 
         def pick(scan: DataFrame, *columns: Column) -> DataFrame:
-            rows = only_change_files(scan.where(wanted).select(self._file_name(), *columns))
-            return rows if among is None or by_name else rows.join(among, "source_file", "left_semi")
+            rows = only_change_files(scan.select(self._file_name(), *columns)).drop("file_name")
+            return rows if is_exact else rows.join(among, "source_file", "left_semi")
 
-        texts = pick(self._open(wholetext=True).where(~is_large), F.col("value").alias("file_text"))
+        is_large = F.col("_metadata.file_size") > setting(self.spark, MAX_WHOLE_FILE_BYTES)
+        ordinary = self._open(wholetext=True).where(may_be_wanted & ~is_large)
+        large = self._open(lineSep="\n").where(may_be_wanted & is_large)
+        records = records_from_texts(pick(ordinary, F.col("value").alias("file_text")))
+        if large.isEmpty():
+            return records
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"))
-        large = self._open(lineSep="\n").where(is_large)
-        if large.where(wanted).isEmpty():
-            return records_from_texts(texts)
-        lines = pick(large, place.alias("place"), F.col("value").alias("line")).drop("file_name")
-        return records_from_texts(texts).unionByName(records_from_lines(lines))
+        return records.unionByName(records_from_lines(pick(large, place.alias("place"), F.col("value").alias("line"))))
+
+    def _name_filter(self, among: DataFrame) -> tuple[Column, bool]:
+        """A condition that Spark tests before opening a file, and whether only wanted files meet it.
+
+        A few files are picked by name. Of many, only the range of their names is known to the scan.
+        """
+        names = among.select(F.concat("source_file", F.lit(SUFFIX)).alias("name"))
+        few = [row.name for row in names.take(MAX_FILES_PICKED_BY_NAME + 1)]
+        if len(few) <= MAX_FILES_PICKED_BY_NAME:
+            return self._file_name().isin(few), True
+        return self._file_name().between(*names.agg(F.min("name"), F.max("name")).first()), False
+
+    def _described(self, entries: DataFrame) -> DataFrame:
+        modified_at = in_utc(F.col("modificationTime")).alias("modified_at")
+        return only_change_files(entries.select(self._file_name(), modified_at))
 
     def _open(self, **options: bool | str) -> DataFrame:
         return self.spark.read.text(literal_path(self.path), pathGlobFilter=f"*{SUFFIX}", **options)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.files import literal_path
-from changefold.schema import AUDIT_SCHEMA, LANDING_SCHEMA, LEDGER_SCHEMA, RUN_LOG_SCHEMA, STATE_SCHEMA
+from changefold.schema import AUDIT_SCHEMA, DIM_CUSTOMER, DIM_ORDER, FACT, LANDING_SCHEMA, RUN_LOG_SCHEMA, STATE_SCHEMA
+from changefold.sources.change_files import only_change_files
 
 INPUT_SCHEMAS = {
     "order_changes": LANDING_SCHEMA,
     "change_files": "file_name string, modified_at timestamp_ntz, file_text string",
-    "load_ledger": LEDGER_SCHEMA,
+    "load_ledger": "source_file string, load_no bigint",
     "stored_orders": f"{STATE_SCHEMA}, published_at timestamp_ntz",
     "stored_changes": (
         "tx_seq bigint, order_id bigint, customer_id bigint, op string, status string, amount decimal(10,2), "
@@ -18,7 +19,6 @@ INPUT_SCHEMAS = {
     "asof_requests": "request_id bigint, order_id bigint, as_of_tx_seq bigint",
     "model_audit": AUDIT_SCHEMA,
     "run_log": RUN_LOG_SCHEMA,
-    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
 
@@ -30,3 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landing table: one row per delivered record, redeliveries included."""
     return read_table(spark, data_dir, "order_changes")
+
+
+def read_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Read what was published before the landing table starts, under the names of the published tables."""
+    sources = {DIM_ORDER: "stored_orders", DIM_CUSTOMER: "stored_customers", FACT: "stored_changes"}
+    return {name: read_table(spark, data_dir, source) for name, source in sources.items()}
+
+
+def read_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the names and arrival times of the archived change files, without their text."""
+    files = only_change_files(read_table(spark, data_dir, "change_files"))
+    return files.select("source_file", "file_name", "modified_at")

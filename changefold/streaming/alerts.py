@@ -7,13 +7,13 @@ from changefold.functions.compare import holds
 from changefold.functions.measures import hours
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
-from changefold.operators.keyed import look_up
+from changefold.operators.keyed import TouchedKeys
 from changefold.schema import CHANGE_LOG, INSERT, ORDER_VALUES
-from changefold.session import cached
+from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft, Version
 from changefold.streaming.consumer import Consumer
-from changefold.streaming.sequential import LAST_FILE, new_order_changes
-from changefold.workflows.incremental import revise
+from changefold.streaming.sequential import LAST_FILE, new_order_changes, numbered_deliveries
+from changefold.workflows.incremental import take_out
 
 POST_DELETE_ALERTS = "post_delete_alerts"
 SETTLEMENTS = "order_settlements"
@@ -25,43 +25,42 @@ def _raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
 
     So besides the new changes, only old deletes and old changes above a new delete are looked at.
     """
-    consumed = draft.marks.get(LAST_FILE)
-
-    def is_new(file_column: str):
-        return F.lit(True) if consumed is None else F.col(file_column) > consumed
-
-    added = new_order_changes(draft, deliveries, "op", "status", "amount")
-    touched = added.groupBy("order_id").agg(F.min(F.when(is_delete(), F.col("tx_seq"))).alias("new_delete_seq"))
-    matters = is_new("source_file") | is_delete() | (F.col("tx_seq") > F.col("new_delete_seq"))
-    with cached(touched), cached(look_up(draft.read(CHANGE_LOG), touched, "order_id", matters)) as changes:
-        marked = ordered.in_order(changes, ["order_id"], ["tx_seq"]).calculate(
-            delete_file=ordered.lowest(F.when(is_delete(), F.col("source_file")))
-        )
-        offences = marked.rows().where(F.col("delete_file").isNotNull() & ~holds(is_delete()))
-        alerts = offences.select(
-            "tx_seq", "order_id", "op", "status", "amount", F.greatest("source_file", "delete_file").alias("detected_in")
-        )
-        draft.append(POST_DELETE_ALERTS, alerts.where(is_new("detected_in")))
+    changes, is_news = new_order_changes(draft, deliveries), F.lit(True)
+    if draft.base.row_count(CHANGE_LOG):
+        new_delete_seq = F.min(F.when(is_delete(), F.col("tx_seq"))).alias("new_delete_seq")
+        touched = TouchedKeys(changes.groupBy("order_id").agg(new_delete_seq), "order_id")
+        matters = is_delete() | (F.col("tx_seq") > F.col("new_delete_seq"))
+        earlier = draft.base.read(CHANGE_LOG, lambda log: touched.rows_where(log, matters))
+        changes = changes.unionByName(checkpoint(earlier))
+        is_news = F.col("detected_in") > draft.base.marks[LAST_FILE]
+
+    marked = ordered.in_order(changes, ["order_id"], ["tx_seq"]).calculate(
+        delete_file=ordered.lowest(F.when(is_delete(), F.col("source_file")))
+    )
+    offences = marked.rows().where(F.col("delete_file").isNotNull() & ~holds(is_delete()))
+    alerts = offences.select(
+        "tx_seq", "order_id", "op", "status", "amount", F.greatest("source_file", "delete_file").alias("detected_in")
+    )
+    draft.append(POST_DELETE_ALERTS, alerts.where(is_news))
 
 
 def _track_settlements(draft: Draft, deliveries: DataFrame) -> None:
     """Three extremes per order decide whether it is unpaid, and merge in any order of arrival."""
-
-    def per_order(facts: DataFrame) -> DataFrame:
-        return facts.groupBy("order_id").agg(
-            F.min("opening").alias("opening"),
-            F.min("settled_at").alias("settled_at"),
-            F.max("last_changed_at").alias("last_changed_at"),
-        )
-
     settles = is_delete() | F.col("status").isin(*_SETTLED_STATUSES)
-    facts = new_order_changes(draft, deliveries, "op", *ORDER_VALUES).select(
+    facts = new_order_changes(draft, deliveries).select(
         "order_id",
         F.when(F.col("op") == INSERT, F.struct("tx_seq", "customer_id", "amount", "changed_at")).alias("opening"),
         F.when(settles, F.col("changed_at")).alias("settled_at"),
         F.col("changed_at").alias("last_changed_at"),
     )
-    revise(draft, SETTLEMENTS, "order_id", per_order(facts), per_order)
+    if draft.row_count(SETTLEMENTS):
+        facts = facts.unionByName(take_out(draft, SETTLEMENTS, "order_id", facts))
+    orders = facts.groupBy("order_id").agg(
+        F.min("opening").alias("opening"),
+        F.min("settled_at").alias("settled_at"),
+        F.max("last_changed_at").alias("last_changed_at"),
+    )
+    draft.append(SETTLEMENTS, orders)
 
 
 def unpaid_orders(version: Version, grace_hours: int = 24) -> DataFrame:
@@ -78,8 +77,8 @@ def unpaid_orders(version: Version, grace_hours: int = 24) -> DataFrame:
     )
 
 
-POST_DELETE_WATCHER = Consumer("post_delete_alerts", _raise_alerts)
+POST_DELETE_WATCHER = Consumer("post_delete_alerts", _raise_alerts, numbered_deliveries("op", "status", "amount"))
 """Appends to ``post_delete_alerts``, once, each change that follows a delete of its order."""
 
-SETTLEMENT_WATCHER = Consumer("unpaid_orders", _track_settlements)
+SETTLEMENT_WATCHER = Consumer("unpaid_orders", _track_settlements, numbered_deliveries("op", *ORDER_VALUES))
 """Keeps ``order_settlements``, over which :func:`unpaid_orders` is a view."""

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.operators import ordered
+from changefold.operators.keyed import union_all
+from changefold.plans.log import with_fields
 from changefold.quality import rules
 from changefold.schema import CHANGE_LOG
 from changefold.session import concurrently
@@ -16,23 +18,25 @@ FAILING_ROWS = "failing_rows"
 
 
 def _audit(draft: Draft, deliveries: DataFrame) -> None:
-    applied_before = draft.row_count(CHANGE_LOG) if CHANGE_LOG in draft else 0
     failing = deliveries.where(rules.fails_staging()).withColumn("reasons", rules.reasons())
-    added, _ = concurrently(
-        draft.spark, lambda: new_changes(draft, deliveries, "tx_seq"), lambda: draft.append(FAILING_ROWS, failing)
+    added, failing = concurrently(
+        draft.spark,
+        lambda: new_changes(draft, with_fields(deliveries, "tx_seq")),
+        lambda: draft.append(FAILING_ROWS, failing),
     )
-    landed = deliveries.groupBy("source_file").agg(
-        F.count("*").alias("landed_rows"), F.count_if(rules.fails_staging()).alias("failing_rows")
+    counted = {"landed_rows": deliveries, "applied_rows": added, "failing_rows": failing}
+    files = (
+        union_all(rows.select("source_file", F.lit(True).alias(name)) for name, rows in counted.items())
+        .groupBy("source_file")
+        .agg(*(F.count(name).alias(name) for name in counted))
     )
-    applied = added.groupBy("source_file").agg(F.count("*").alias("applied_rows"))
-    files = landed.join(applied, "source_file", "left").fillna(0, ["applied_rows"])
     entries = ordered.along(files, ["source_file"], applied_so_far=ordered.total("applied_rows")).select(
         "source_file",
         "landed_rows",
         "applied_rows",
         "failing_rows",
         (F.col("failing_rows") == 0).alias("passed"),
-        (F.col("applied_so_far") + applied_before).alias("fact_rows"),
+        (F.col("applied_so_far") + draft.base.row_count(CHANGE_LOG)).alias("fact_rows"),
         F.lit(draft.run_id).alias("invocation_id"),
         draft.run_time.alias("loaded_at"),
     )

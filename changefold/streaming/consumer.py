@@ -6,9 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from changefold.schema import LAST_RESET
 from changefold.session import session_settings
 from changefold.sinks.warehouse import Draft, Warehouse
-from changefold.workflows.build import LAST_RESET
+
+# The marks that hold the name of a warehouse's consumer, and the last micro-batch that took effect.
+_OWNER = "consumer"
+_LAST_BATCH = "last_batch"
 
 # State that grows with the log is kept on disk, and only its changes are uploaded at each commit.
 _STATE_SETTINGS = {
@@ -16,18 +20,18 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class Consumer:
-    """A named way of keeping tables up to date from a stream.
-
-    ``prepare`` is the part that runs as a streaming query, with Spark's state if it aggregates.
-    ``step`` writes each micro-batch of its output to a draft. The micro-batch's number is committed
-    with the tables, so one that Spark replays after a crash is recognised and skipped.
+    """A named way of keeping the tables of one warehouse up to date from a stream.
 
-    A consumer takes its tables to be its own: give each one a separate warehouse.
+    ``prepare`` is the part that runs as a streaming query: it picks the columns to read, and keeps
+    Spark state if it aggregates. ``step`` writes each micro-batch of its output to a draft. The
+    micro-batch's number is committed with the tables, so one that Spark replays after a crash is
+    recognised and skipped.
     """
 
     name: str
@@ -36,20 +40,22 @@ class Consumer:
 
     def start(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Runs ``every`` interval, or by default until it has caught up."""
-        root, mark = warehouse.root, f"last_batch:{self.name}"
+        root, marks = warehouse.root, warehouse.live().marks
+        if marks.get(_OWNER, self.name) != self.name:
+            raise ValueError(f"{root} is kept by the consumer {marks[_OWNER]!r}; {self.name!r} needs its own.")
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             draft = Warehouse(batch.sparkSession, root).draft()
-            if draft.marks.get(mark, -1) >= batch_id:
+            if draft.marks.get(_LAST_BATCH, -1) >= batch_id:
                 # Spark commits its own state for a micro-batch only as the rows are consumed.
                 batch.write.format("noop").mode("append").save()
                 return
             self.step(draft, batch)
-            draft.marks[mark] = batch_id
+            draft.marks |= {_OWNER: self.name, _LAST_BATCH: batch_id}
             draft.commit()
 
         # A reset empties the tables, so it must also leave the saved progress behind.
-        progress = f"{root}/_progress/{self.name}-{warehouse.live().marks.get(LAST_RESET, 0)}"
+        progress = f"{root}/_progress/since-version-{marks.get(LAST_RESET, 0)}"
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
         with session_settings(stream.sparkSession, _STATE_SETTINGS):

@@ -1,36 +1,43 @@
 """Monitoring the feed: backlog, delay from arrival to publication, and stalls.
 
-The monitor reads a stream of file events and keeps one row per hour of event time. Its clock is the
-latest event, so a replay raises the same alarms as the live feed did.
+The monitor reads a stream of file events and keeps one row per hour of event time. Unless it is told
+the time, its clock is the latest event, so a replay raises the same alarms as the live feed did.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.compare import names_where
 from changefold.functions.measures import hour_start, hours, seconds_between
 from changefold.operators import ordered
-from changefold.sinks.warehouse import Draft, Version
+from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
 
 FEED_ACTIVITY = "feed_activity"
+_COUNTS = ["files_arrived", "files_published"]
+_DELAYS = ["mean_delay_seconds", "max_delay_seconds"]
 
 
 def file_events(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """An ``arrived`` event for each change file, and a ``published`` event for each one in the ledger.
 
-    The ledger has an order but no times. A file cannot have been published before it and all files
-    ahead of it in the ledger had arrived, so that moment stands in, and delays are lower bounds.
+    The ledger of an earlier deployment has an order but no ``loaded_at``. A file cannot have been
+    published before it and all files ahead of it had arrived, so that moment is taken for such an
+    entry, and its delay is a lower bound.
     """
     arrivals = files.select("source_file", F.col("modified_at").alias("arrived_at"))
     loads = ordered.in_order(arrivals.join(ledger, "source_file"), [], ["load_no", "source_file"], like=ledger)
-    published = loads.calculate(event_at=ordered.highest("arrived_at")).rows().drop("load_no")
-    return arrivals.withColumns({"event_at": F.col("arrived_at"), "event": F.lit("arrived")}).unionByName(
-        published.withColumn("event", F.lit("published"))
+    loaded_at = F.coalesce("loaded_at", "earliest") if "loaded_at" in ledger.columns else F.col("earliest")
+    published = (
+        loads.calculate(earliest=ordered.highest("arrived_at"))
+        .rows()
+        .select(*arrivals.columns, loaded_at.alias("event_at"), F.lit("published").alias("event"))
     )
+    return arrivals.withColumns({"event_at": F.col("arrived_at"), "event": F.lit("arrived")}).unionByName(published)
 
 
-def _hourly_activity(events: DataFrame) -> DataFrame:
+def hourly_activity(events: DataFrame) -> DataFrame:
+    """Arrivals, publications and delays per hour, from a table or a stream of :func:`file_events`."""
     published = F.col("event") == "published"
     delay = F.when(published, seconds_between(F.col("arrived_at"), F.col("event_at")).cast("double"))
     return events.groupBy(hour_start(F.col("event_at")).alias("hour_start")).agg(
@@ -41,54 +48,60 @@ def _hourly_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def _store_activity(draft: Draft, updated_hours: DataFrame) -> None:
-    draft.upsert(FEED_ACTIVITY, updated_hours, ["hour_start"])
-
-
-def feed_health(version: Version, stall_hours: int = 6, max_delay_hours: int = 1) -> DataFrame:
-    """Every hour from the first event to the last, with the ``backlog`` at its end and its ``alarms``.
+def feed_health(
+    activity: DataFrame, now: Column | None = None, stall_hours: int = 6, max_delay_hours: int = 1
+) -> DataFrame:
+    """Every hour from the first event until ``now``, with the ``backlog`` at its end and its ``alarms``.
 
     ``feed_stalled``: no file has arrived for ``stall_hours``. ``loading_stalled``: files have been
     waiting that long without any being published. ``slow_publication``: a file published in that hour
     had waited more than ``max_delay_hours``.
     """
-    hour, counts = F.col("hour_start"), ["files_arrived", "files_published"]
-    arrived, published, backlog = F.col("files_arrived"), F.col("files_published"), F.col("backlog")
+    hour, backlog = F.col("hour_start"), F.col("backlog")
+    arrived, published = F.col("files_arrived"), F.col("files_published")
     progressed = (published > 0) | (backlog == arrived)
     active = (
-        ordered.in_order(version.read(FEED_ACTIVITY), [], ["hour_start"])
+        ordered.in_order(activity, [], ["hour_start"])
         .calculate(backlog=ordered.total(arrived - published), after=ordered.following("hour_start"))
         .calculate(
-            last_arrival=ordered.highest(F.when(arrived > 0, hour)), last_progress=ordered.highest(F.when(progressed, hour))
+            last_arrival=ordered.highest(F.when(arrived > 0, hour)),
+            last_progress=ordered.highest(F.when(progressed, hour)),
         )
         .rows()
     )
-
-    def whole_hours(start, end):
-        return (seconds_between(start, end) / 3600).cast("bigint")
-
-    # A stall has no events of its own, so each active hour also yields the quiet hours that follow it.
-    span = F.coalesce(whole_hours(hour, F.col("after.hour_start")), F.lit(1))
-    every_hour = active.withColumn("later", F.explode(F.sequence(F.lit(0), span - 1))).withColumns(
-        {"hour_start": hour + hours(F.col("later"))}
-        | {name: F.when(F.col("later") == 0, F.col(name)) for name in (*counts, "mean_delay_seconds", "max_delay_seconds")}
-    )
-    hours_since_arrival = whole_hours(F.col("last_arrival"), hour)
+    hours_since_arrival = _whole_hours(F.col("last_arrival"), hour)
     alarms = {
         "feed_stalled": hours_since_arrival >= stall_hours,
-        "loading_stalled": (backlog > 0) & (whole_hours(F.col("last_progress"), hour) >= stall_hours),
+        "loading_stalled": (backlog > 0) & (_whole_hours(F.col("last_progress"), hour) >= stall_hours),
         "slow_publication": F.col("max_delay_seconds") > 3600 * max_delay_hours,
     }
-    return every_hour.fillna(0, counts).select(
+    return _with_quiet_hours(active, now).select(
         "hour_start",
-        *counts,
+        *_COUNTS,
         "backlog",
-        "mean_delay_seconds",
-        "max_delay_seconds",
+        *_DELAYS,
         hours_since_arrival.alias("hours_since_arrival"),
         names_where(alarms).alias("alarms"),
     )
 
 
-FEED_MONITOR = Consumer("freshness", _store_activity, prepare=_hourly_activity)
+def _whole_hours(start: Column, end: Column) -> Column:
+    return (seconds_between(start, end) / 3600).cast("bigint")
+
+
+def _with_quiet_hours(active: DataFrame, now: Column | None) -> DataFrame:
+    """A stall has no events of its own, so each active hour also yields the quiet hours that follow it."""
+    hour = F.col("hour_start")
+    last_hour = hour if now is None else F.greatest(hour, hour_start(now))
+    span = _whole_hours(hour, F.coalesce("after.hour_start", last_hour + hours(1)))
+    repeated = active.withColumn("later", F.explode(F.sequence(F.lit(0), span - 1)))
+    emptied = {name: F.when(F.col("later") == 0, F.col(name)) for name in (*_COUNTS, *_DELAYS)}
+    return repeated.withColumns({"hour_start": hour + hours(F.col("later")), **emptied}).fillna(0, _COUNTS)
+
+
+def _store_activity(draft: Draft, updated_hours: DataFrame) -> None:
+    draft.upsert(FEED_ACTIVITY, updated_hours, ["hour_start"])
+
+
+FEED_MONITOR = Consumer("freshness", _store_activity, prepare=hourly_activity)
 """Keeps ``feed_activity`` from :func:`file_events`. :func:`feed_health` is a view over it."""

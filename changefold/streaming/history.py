@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from changefold.functions.compare import holds
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
-from changefold.operators.keyed import look_up
-from changefold.session import cached
+from changefold.operators.keyed import TouchedKeys
 from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
-from changefold.streaming.sequential import new_order_changes
+from changefold.streaming.sequential import new_order_changes, numbered_deliveries
 
 ORDER_HISTORY = "order_history"
 
@@ -20,15 +19,14 @@ def _repair_history(draft: Draft, deliveries: DataFrame) -> None:
 
     Older ranges cannot change. The first rewritten one carries their delete flag forward.
     """
-    entries = new_order_changes(draft, deliveries, "op", "status", "amount").select(
+    entries = new_order_changes(draft, deliveries).select(
         "order_id", F.col("tx_seq").alias("valid_from_seq"), "status", "amount", holds(is_delete()).alias("is_deleted")
     )
-    if ORDER_HISTORY in draft:
-        with cached(entries.groupBy("order_id").agg(F.min("valid_from_seq").alias("first_new_seq"))) as touched:
-            reaches_new = F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") > F.col("first_new_seq"))
-            affected = look_up(draft.read(ORDER_HISTORY), touched, "order_id", reaches_new)
-            reopened = draft.retract(ORDER_HISTORY, affected, ["valid_from_seq"])
-        entries = entries.unionByName(reopened.drop("valid_to_seq"))
+    if draft.row_count(ORDER_HISTORY):
+        touched = TouchedKeys(entries.groupBy("order_id").agg(F.min("valid_from_seq").alias("new_seq")), "order_id")
+        reaches_new = F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") > F.col("new_seq"))
+        affected = draft.read(ORDER_HISTORY, lambda stored: touched.rows_where(stored, reaches_new))
+        entries = entries.unionByName(draft.retract(ORDER_HISTORY, affected, ["valid_from_seq"]).drop("valid_to_seq"))
     linked = ordered.in_order(entries, ["order_id"], ["valid_from_seq"]).calculate(
         after=ordered.following("valid_from_seq"), deleted=ordered.highest("is_deleted")
     )
@@ -43,5 +41,5 @@ def _repair_history(draft: Draft, deliveries: DataFrame) -> None:
     draft.append(ORDER_HISTORY, ranges)
 
 
-HISTORIAN = Consumer("order_history", _repair_history)
+HISTORIAN = Consumer("order_history", _repair_history, prepare=numbered_deliveries("op", "status", "amount"))
 """Keeps ``order_history``: one row per change, valid up to its order's next change."""

@@ -1,18 +1,22 @@
-"""Backfilling a stream consumer from a table, in instalments."""
+"""Streaming a folder of landed rows, and backfilling a consumer from a table in instalments."""
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changefold.files import Folder, literal_path
-from changefold.operators import ordered
 from changefold.schema import LANDING_SCHEMA
+from changefold.session import concurrently
 from changefold.sinks.warehouse import Version, Warehouse
+from changefold.sources.incoming import NO_AGE_LIMIT
 from changefold.streaming.consumer import Consumer
 
 INSTALMENTS = 3
+_VALUES_SAMPLED_PER_RANGE = 100
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType | str = LANDING_SCHEMA) -> DataFrame:
@@ -21,45 +25,48 @@ def read_feed(spark: SparkSession, path: str, schema: StructType | str = LANDING
     A micro-batch takes all new files. To deliver a source file whole, write its parts to a hidden
     subfolder, whose name starts with ``_``, and rename that.
     """
-    return spark.readStream.schema(schema).parquet(literal_path(path), recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_AGE_LIMIT)
+    return reader.parquet(literal_path(path), recursiveFileLookup=True)
 
 
 def in_ranges_of(rows: DataFrame, column: str, count: int = INSTALMENTS) -> list[Column]:
-    """Conditions that divide rows into ascending ranges of a column that is never null."""
-    values = ordered.along(
-        rows.select(column).distinct(),
-        [column],
-        place=ordered.position(),
-        places=ordered.total(F.lit(1), ordered.WHOLE_GROUP),
-    )
-    ranges = values.groupBy(F.floor((F.col("place") - 1) * count / F.col("places"))).agg(F.min(column), F.max(column))
-    kind = rows.schema[column].dataType
-    return [
-        F.col(column).between(F.lit(str(low)).cast(kind), F.lit(str(high)).cast(kind))
-        for _, low, high in sorted(ranges.collect())
-    ]
+    """Up to ``count`` conditions that divide all rows into ascending ranges of a column without nulls.
 
-
-def scattered(columns: Sequence[str], count: int = INSTALMENTS) -> list[Column]:
-    """Conditions that divide rows evenly by hash, for consumers that accept any order."""
-    return [F.pmod(F.xxhash64(*columns), F.lit(count)) == number for number in range(count)]
+    The limits between the ranges come from a repeatable sample of the column's distinct values.
+    """
+    value = F.col(column)
+    sample = rows.select(column).distinct().orderBy(F.xxhash64(column)).limit(count * _VALUES_SAMPLED_PER_RANGE)
+    values = sorted(row[0] for row in sample.collect())
+    places = sorted({len(values) * number // count for number in range(count)} - {0})
+    limits = [F.lit(str(values[place])).cast(rows.schema[column].dataType) for place in places]
+    if not limits:
+        return [F.lit(True)]
+    between = [(value >= low) & (value < high) for low, high in pairwise(limits)]
+    return [value < limits[0], *between, value >= limits[-1]]
 
 
 def replay(rows: DataFrame, instalments: Sequence[Column], consumer: Consumer, warehouse: Warehouse) -> Version:
     """Deliver the rows that meet each condition in turn, and return the resulting version.
 
     The consumer is started for every instalment and stops when it has caught up, so each one resumes
-    from saved progress. An interrupted replay can be called again and carries on where it was.
+    from saved progress. An interrupted replay can be called again and carries on where it was. Later
+    deliveries go to the same folder, ``_feed`` in the warehouse.
     """
     feed = Folder(warehouse.spark, f"{warehouse.root}/_feed")
-    feed.create()
+    names = [f"instalment-{number:05d}" for number in range(len(instalments))]
+
+    def write_hidden(name: str, condition: Column) -> str | None:
+        if feed.exists(name):
+            return None
+        hidden = feed.hidden_name()
+        rows.where(condition).write.parquet(f"{feed.path}/{hidden}")
+        return hidden
+
+    writes = [partial(write_hidden, name, condition) for name, condition in zip(names, instalments, strict=True)]
+    waiting = concurrently(warehouse.spark, *writes)
     stream = read_feed(warehouse.spark, feed.path, rows.schema)
-    # Even an empty table is delivered once, so that the consumer creates its tables.
-    for number, condition in enumerate(instalments or [F.lit(True)]):
-        name = f"instalment-{number:05d}"
-        if not feed.exists(name):
-            unfinished = feed.hidden_name()
-            rows.where(condition).write.parquet(f"{feed.path}/{unfinished}")
-            feed.rename(unfinished, name)
+    for name, hidden in zip(names, waiting, strict=True):
+        if hidden:
+            feed.rename(hidden, name)
         consumer.catch_up(stream, warehouse)
     return warehouse.live()

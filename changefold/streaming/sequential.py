@@ -7,10 +7,11 @@ then the applied one for good.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.plans.log import applied_changes
+from changefold.plans.log import with_fields
 from changefold.schema import CHANGE_LOG
+from changefold.session import concurrently
 from changefold.sinks.warehouse import Draft
-from changefold.workflows.incremental import extend_log
+from changefold.workflows.incremental import Plan, unseen_changes
 
 # The mark that holds the greatest source file consumed so far.
 LAST_FILE = "last_file"
@@ -20,17 +21,31 @@ class OutOfOrderError(RuntimeError):
     """A source file arrived in pieces, or after one with a greater name."""
 
 
-def new_changes(draft: Draft, deliveries: DataFrame, *fields: str) -> DataFrame:
-    """Log the deliveries, and return the changes that were not seen before, with ``fields``."""
+def new_changes(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """Log the deliveries, and return the changes that were not seen before."""
+    added, _ = concurrently(
+        draft.spark,
+        lambda: draft.append(CHANGE_LOG, unseen_changes(draft, CHANGE_LOG, deliveries)),
+        lambda: _advance_last_file(draft, deliveries),
+    )
+    return added
+
+
+def _advance_last_file(draft: Draft, deliveries: DataFrame) -> None:
     first_file, last_file = deliveries.agg(F.min("source_file"), F.max("source_file")).first()
-    if first_file is not None:
-        consumed = draft.marks.get(LAST_FILE)
-        if consumed is not None and first_file <= consumed:
-            raise OutOfOrderError(f"Rows of {first_file!r} arrived after {consumed!r} was consumed.")
-        draft.marks[LAST_FILE] = last_file
-    return extend_log(draft, CHANGE_LOG, applied_changes(deliveries, *fields)).added
+    if first_file is None:
+        return
+    consumed = draft.marks.get(LAST_FILE)
+    if consumed is not None and first_file <= consumed:
+        raise OutOfOrderError(f"Rows of {first_file!r} arrived after {consumed!r} was consumed.")
+    draft.marks[LAST_FILE] = last_file
+
+
+def numbered_deliveries(*fields: str) -> Plan:
+    """Prepares a stream for :func:`new_order_changes`: its rows with a ``tx_seq``, and only these fields."""
+    return lambda stream: with_fields(stream.where("tx_seq is not null"), "order_id", *fields)
 
 
-def new_order_changes(draft: Draft, deliveries: DataFrame, *fields: str) -> DataFrame:
-    """Those of :func:`new_changes` that have a sequence number and an order."""
-    return new_changes(draft, deliveries.where("tx_seq is not null"), "order_id", *fields).where("order_id is not null")
+def new_order_changes(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """Those of :func:`new_changes` that belong to an order."""
+    return new_changes(draft, deliveries).where("order_id is not null")

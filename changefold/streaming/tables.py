@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.operators.keyed import look_up
-from changefold.plans.log import applied_changes
+from changefold.quality.suite import ChecksFailedError
 from changefold.schema import CHANGE_LOG, LANDING_COLUMNS, ORDER_STATE, PUBLISHED_TABLES, RAW_LANDING
-from changefold.session import cached
 from changefold.sinks.warehouse import Draft
 from changefold.sources.incoming import IncomingFolder
 from changefold.streaming.consumer import Consumer
-from changefold.workflows.incremental import advance_orders, extend_log, publish_deliveries
-from changefold.workflows.records import record_audit
+from changefold.workflows.incremental import advance_dimensions, advance_orders, extend_fact, extend_log
+from changefold.workflows.load import CheckScope, load_into
+from changefold.workflows.records import commit_if_green, record_audit
 
 COUNTED_LOG = "counted_change_log"
 
@@ -20,33 +19,41 @@ def file_lander(incoming: IncomingFolder) -> Consumer:
     """Appends the records of each file named by ``incoming.arrivals()`` to the raw landing table."""
 
     def land(draft: Draft, arrived: DataFrame) -> None:
-        draft.append(RAW_LANDING, incoming.records(among=arrived).hint("rebalance"))
+        draft.append(RAW_LANDING, incoming.records(among=arrived))
 
     return Consumer("land_files", land)
 
 
+def file_loader(incoming: IncomingFolder, checks: CheckScope = CheckScope.TOUCHED) -> Consumer:
+    """Runs a load for the files named by ``incoming.arrivals()``. A load that fails its checks stops it."""
+
+    def load(draft: Draft, arrived: DataFrame) -> None:
+        report = load_into(draft, incoming, arrived, checks=checks).checks
+        if not report.passed:
+            commit_if_green(draft, report)
+            raise ChecksFailedError(str(report))
+
+    return Consumer("load_files", load)
+
+
 def _earliest_copies(deliveries: DataFrame) -> DataFrame:
     """A minimum and a count, unlike ``dropDuplicates``, don't depend on the order of arrival."""
     copy = F.struct(*(name for name in LANDING_COLUMNS if name != "tx_seq"))
-    changes = deliveries.groupBy("tx_seq").agg(F.min(copy).alias("earliest"), F.count("*").alias("deliveries"))
-    return changes.select("earliest.*", "tx_seq", "deliveries")
+    return deliveries.groupBy("tx_seq").agg(F.min(copy).alias("earliest"), F.count("*").alias("deliveries"))
 
 
 def _store_copies(draft: Draft, updated: DataFrame) -> None:
-    with cached(updated):
-        if COUNTED_LOG in draft:
-            draft.retract(COUNTED_LOG, look_up(draft.read(COUNTED_LOG), updated, "tx_seq"), ["tx_seq"])
-        draft.append(COUNTED_LOG, updated)
+    draft.supersede(COUNTED_LOG, updated.select("earliest.*", "tx_seq", "deliveries"), "tx_seq")
 
 
 def advance_state(draft: Draft, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Update the change log and the order states. Returns the touched states before and after."""
-    return advance_orders(draft, ORDER_STATE, extend_log(draft, CHANGE_LOG, applied_changes(deliveries)))
+    return advance_orders(draft, ORDER_STATE, extend_log(draft, CHANGE_LOG, deliveries))
 
 
 def _publish(draft: Draft, deliveries: DataFrame) -> None:
-    publish_deliveries(draft, deliveries)
-    record_audit(draft, PUBLISHED_TABLES)
+    advance_dimensions(draft, extend_fact(draft, deliveries))
+    record_audit(draft, {name: draft.row_count(name) for name in PUBLISHED_TABLES})
 
 
 DEDUPLICATOR = Consumer("dedupe", _store_copies, prepare=_earliest_copies)

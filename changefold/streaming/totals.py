@@ -6,53 +6,59 @@ from pyspark.sql import functions as F
 from changefold.functions.compare import any_of
 from changefold.functions.measures import hour_start, money_sum
 from changefold.operators.keyed import union_all
-from changefold.plans.batches import OP_COUNTS, op_counts
-from changefold.plans.log import applied_changes
+from changefold.plans.batches import OP_COUNTS, op_kinds
+from changefold.plans.log import with_fields
 from changefold.plans.models import is_open
 from changefold.schema import CHANGE_LOG
 from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
 from changefold.streaming.tables import advance_state
-from changefold.workflows.incremental import extend_log, revise
+from changefold.workflows.incremental import extend_log
 
 OPEN_TOTALS = "open_totals"
 HOURLY_CHANGES = "hourly_changes"
 
 
+def _with_stored(draft: Draft, table: str, corrections: list[DataFrame]) -> DataFrame:
+    return union_all([*corrections, draft.read(table)] if table in draft else corrections)
+
+
 def _update_open_totals(draft: Draft, deliveries: DataFrame) -> None:
     def contribution(states: DataFrame, sign: int) -> DataFrame:
         return states.where(is_open()).select(
             "status", F.lit(sign).alias("open_orders"), (F.col("amount") * sign).alias("open_amount")
         )
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("status").agg(
-            F.sum("open_orders").alias("open_orders"), money_sum("open_amount").alias("open_amount")
-        )
-
     before, after = advance_state(draft, deliveries)
-    corrections = summed(contribution(after, 1).unionByName(contribution(before, -1)))
-    revise(draft, OPEN_TOTALS, "status", corrections, lambda rows: summed(rows).where("open_orders > 0"))
+    totals = (
+        _with_stored(draft, OPEN_TOTALS, [contribution(after, 1), contribution(before, -1)])
+        .groupBy("status")
+        .agg(F.sum("open_orders").alias("open_orders"), money_sum("open_amount").alias("open_amount"))
+    )
+    draft.replace(OPEN_TOTALS, totals.where("open_orders > 0"))
 
 
 def _update_hourly_changes(draft: Draft, deliveries: DataFrame) -> None:
     def contribution(changes: DataFrame, sign: int) -> DataFrame:
-        counts = changes.groupBy(hour_start(F.col("changed_at")).alias("hour_start")).agg(*op_counts())
-        return counts.withColumns({name: F.col(name) * sign for name in OP_COUNTS})
-
-    def summed(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in OP_COUNTS))
-        return sums.where(any_of(F.col(name) != 0 for name in OP_COUNTS))
+        counts = (F.when(kind, sign).otherwise(0).alias(name) for name, kind in op_kinds().items())
+        return changes.select(hour_start(F.col("changed_at")).alias("hour_start"), *counts)
 
-    update = extend_log(draft, CHANGE_LOG, applied_changes(deliveries, "op", "changed_at"))
-    corrections = contribution(update.added, 1)
+    update = extend_log(draft, CHANGE_LOG, deliveries)
+    corrections = [contribution(update.added, 1)]
     if update.displaced is not None:
-        corrections = summed(union_all([corrections, contribution(update.displaced, -1)]))
-    revise(draft, HOURLY_CHANGES, "hour_start", corrections, summed)
+        corrections.append(contribution(update.displaced, -1))
+    totals = (
+        _with_stored(draft, HOURLY_CHANGES, corrections)
+        .groupBy("hour_start")
+        .agg(*(F.sum(name).alias(name) for name in OP_COUNTS))
+    )
+    draft.replace(HOURLY_CHANGES, totals.where(any_of(F.col(name) != 0 for name in OP_COUNTS)))
 
 
 OPEN_TOTALS_KEEPER = Consumer("open_totals", _update_open_totals)
 """Keeps ``open_totals``: the number and value of open orders by their current status."""
 
-HOURLY_COUNTER = Consumer("hourly_changes", _update_hourly_changes)
+HOURLY_COUNTER = Consumer(
+    "hourly_changes", _update_hourly_changes, prepare=lambda stream: with_fields(stream, "op", "changed_at")
+)
 """Keeps ``hourly_changes``: applied changes by op and hour of source time."""

@@ -5,14 +5,11 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from changefold.operators.keyed import broadcast_if_small
 from changefold.plans import models
 from changefold.plans.deliveries import count_redelivered
 from changefold.plans.log import applied_changes, stage
-from changefold.quality import rules
-from changefold.quality.suite import CheckReport, Layers, run_checks
+from changefold.quality.suite import CheckReport, layers_of, run_checks
 from changefold.schema import (
     AUDIT,
     CHANGE_LOG,
@@ -21,21 +18,18 @@ from changefold.schema import (
     FACT,
     LANDING,
     LANDING_SCHEMA,
-    OPEN_ORDERS,
+    LAST_RESET,
     ORDER_STATE,
+    RAW_LANDING,
+    REDELIVERED_TOTAL,
 )
 from changefold.session import concurrently, local_table
 from changefold.sinks.warehouse import Draft, Version, Warehouse
-from changefold.workflows.marts import read_model
-from changefold.workflows.records import REDELIVERED_TOTAL, finish_run
+from changefold.workflows.landing import replace_landing
+from changefold.workflows.records import commit_if_green, record_run, tally
 
 log = logging.getLogger(__name__)
 
-BLOCKING_ROWS = "blocking_rows"
-WITHDRAWN_FILES = "withdrawn_files"
-# The mark that holds the number of the version made by the latest reset.
-LAST_RESET = "last_reset"
-
 # Among billions of ids some 64-bit surrogate keys coincide, so the natural id is matched as well.
 _UPSERT_KEYS = {
     DIM_ORDER: ["order_key", "order_id"],
@@ -52,7 +46,7 @@ class Mode(StrEnum):
     FULL_REFRESH = "full_refresh"
     """Keep only what it builds."""
     RESET = "reset"
-    """Start over: empty every table but the audit."""
+    """Start over: empty every table but the audit, the ledger and the run log included."""
 
 
 @dataclass(frozen=True)
@@ -70,25 +64,12 @@ class Build:
 
 def publish(draft: Draft, name: str, rows: DataFrame, mode: Mode = Mode.INCREMENTAL) -> None:
     """Write one of the three published tables."""
-    if mode is Mode.INCREMENTAL:
+    if mode == Mode.INCREMENTAL:
         draft.upsert(name, rows, _UPSERT_KEYS[name])
     else:
         draft.replace(name, rows)
 
 
-def checked_layers(version: Version, landing: DataFrame, changes: DataFrame, states: DataFrame) -> Layers:
-    """Everything that the declared checks look at, by layer name."""
-    return {
-        "stage": stage(landing),
-        "change": changes,
-        "current": states,
-        "dim_order": version.read(DIM_ORDER),
-        "dim_customer": version.read(DIM_CUSTOMER),
-        "fact": version.read(FACT),
-        "open": read_model(version, OPEN_ORDERS),
-    }
-
-
 def build(
     warehouse: Warehouse, landing: DataFrame | None = None, mode: Mode = Mode.INCREMENTAL, checked: bool = True
 ) -> Build:
@@ -98,80 +79,59 @@ def build(
     audit and the run log are kept either way.
     """
     spark, draft, mode = warehouse.spark, warehouse.draft(), Mode(mode)
-    if mode is Mode.RESET:
-        landing = _start_over(draft)
-    elif landing is None:
-        landing = draft.read(LANDING)
+    if mode == Mode.RESET:
+        return _reset(draft)
+    if landing is None:
+        landing = _own_landing(draft)
 
-    changes, draft.marks[REDELIVERED_TOTAL] = concurrently(
-        spark, lambda: draft.replace(CHANGE_LOG, stage(applied_changes(landing))), lambda: count_redelivered(landing)
+    _, draft.marks[REDELIVERED_TOTAL] = concurrently(
+        spark, lambda: _write_layers(draft, landing, mode), lambda: count_redelivered(landing)
     )
-
-    def publish_orders() -> None:
-        states = draft.replace(ORDER_STATE, models.order_states(changes))
-        publish(draft, DIM_ORDER, models.dim_order(states, draft.run_time), mode)
-
-    concurrently(
-        spark,
-        publish_orders,
-        lambda: publish(draft, DIM_CUSTOMER, models.dim_customer(models.customers_of(changes), draft.run_time), mode),
-        lambda: publish(draft, FACT, models.fact_order_change(changes, draft.run_time), mode),
+    report, counted = concurrently(
+        spark, lambda: _check_layers(draft, landing) if checked else CheckReport(), lambda: tally(draft)
     )
-    report = CheckReport()
-    if checked:
-        report = run_checks(draft, checked_layers(draft, landing, changes, draft.read(ORDER_STATE)))
-    finish_run(draft, mode.value, report)
+    record_run(draft, mode.value, counted, report)
+    commit_if_green(draft, report)
     if not report.passed:
         log.warning("The build was not published: %s", report)
     return Build(draft, report)
 
 
-def _start_over(draft: Draft) -> DataFrame:
-    """Empty all tables but the audit, and return the empty landing table."""
-    for name in draft.names():
-        if name != AUDIT:
-            draft.truncate(name)
-    draft.marks = {LAST_RESET: draft.number}
-    return draft.replace(LANDING, local_table(draft.spark, [], LANDING_SCHEMA))
+def _own_landing(draft: Draft) -> DataFrame:
+    if draft.row_count(RAW_LANDING):
+        return replace_landing(draft, draft.read(RAW_LANDING))
+    return draft.read_or_empty(LANDING, LANDING_SCHEMA)
 
 
-@dataclass(frozen=True)
-class Gate:
-    """How far a feed could be published, and what stopped it."""
+def _write_layers(draft: Draft, landing: DataFrame, mode: Mode) -> None:
+    changes = draft.replace(CHANGE_LOG, stage(applied_changes(landing)))
 
-    published_through: str | None
-    red_file: str | None
-    blocking_rows: int
-
-
-def publish_while_green(warehouse: Warehouse, landing: DataFrame) -> Gate:
-    """Publish the longest run of files, in name order, whose build passes its checks.
+    def publish_orders() -> None:
+        states = draft.replace(ORDER_STATE, models.order_states(changes))
+        publish(draft, DIM_ORDER, models.dim_order(states, draft.run_time), mode)
 
-    A later file cannot displace a change of an earlier one, so a row that fails one build fails all
-    later ones. One pass therefore finds the first red file, and only one build has to be made. The
-    rows that make that file red are stored as the table ``blocking_rows``.
-    """
-    name = F.col("source_file")
-    breakers = rules.build_breakers(landing)
-    blocking = warehouse.save(BLOCKING_ROWS, breakers.where(name == breakers.agg(F.min(name)).scalar()))
-    red_file, blocking_rows = blocking.agg(F.min(name), F.count("*")).first()
-    if red_file is not None:
-        log.warning("%s and later files are held back by %d rows, see %s.", red_file, blocking_rows, BLOCKING_ROWS)
+    concurrently(
+        draft.spark,
+        publish_orders,
+        lambda: publish(draft, DIM_CUSTOMER, models.dim_customer(models.customers_of(changes), draft.run_time), mode),
+        lambda: publish(draft, FACT, models.fact_order_change(changes, draft.run_time), mode),
+    )
 
-    green = landing if red_file is None else landing.where(name < red_file)
-    last_green = green.agg(F.max(name)).first()[0]
-    published = last_green is not None and build(warehouse, green).is_live
-    return Gate(last_green if published else None, red_file, blocking_rows)
 
+def _check_layers(draft: Draft, landing: DataFrame) -> CheckReport:
+    tables = (DIM_ORDER, DIM_CUSTOMER, FACT, CHANGE_LOG, ORDER_STATE)
+    return run_checks(draft, layers_of(landing, *(draft.read(name) for name in tables)))
 
-def rebuild_without_bad_files(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
-    """Record the files that fail staging, and rebuild the order table as if they had never come.
 
-    A copy in another file may take the place of a withdrawn change. Returns the new order table.
-    """
-    draft = warehouse.draft()
-    withdrawn = draft.replace(WITHDRAWN_FILES, rules.bad_files(landing).withColumn("withdrawn_at", draft.run_time))
-    kept = landing.join(broadcast_if_small(withdrawn, draft.row_count(WITHDRAWN_FILES)), "source_file", "left_anti")
-    states = draft.replace(ORDER_STATE, models.order_states(applied_changes(kept)))
+def _reset(draft: Draft) -> Build:
+    nothing = local_table(draft.spark, [], LANDING_SCHEMA)
+    draft.create(LANDING, nothing.schema)
+    draft.create(DIM_ORDER, models.dim_order(models.order_states(nothing), draft.run_time).schema)
+    draft.create(DIM_CUSTOMER, models.dim_customer(nothing, draft.run_time).schema)
+    draft.create(FACT, models.fact_order_change(nothing, draft.run_time).schema)
+    for name in set(draft.names()) - {AUDIT}:
+        draft.truncate(name)
+    draft.marks = {LAST_RESET: draft.number}
+    record_run(draft, Mode.RESET.value, tally(draft), CheckReport())
     draft.commit()
-    return states
+    return Build(draft, CheckReport())

@@ -10,71 +10,77 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.operators.keyed import look_up, union_all, without_keys
+from changefold.operators.dedupe import dedupe_changes
+from changefold.operators.keyed import TouchedKeys, union_all, without_keys
 from changefold.plans import models
-from changefold.plans.log import applied_changes
 from changefold.schema import DIM_CUSTOMER, DIM_ORDER, FACT, STAMPS
-from changefold.session import cached, concurrently
+from changefold.session import concurrently
 from changefold.sinks.warehouse import Draft
 
+Plan = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LogUpdate:
-    """What deliveries did to a stored change log."""
+    """What deliveries did to the change log stored as ``table``."""
 
+    table: str
     added: DataFrame
     """The changes that are newly applied."""
-    displaced: DataFrame | None
+    displaced: DataFrame | None = None
     """The changes that gave way to a copy with earlier stamps, if there are any."""
-    log: DataFrame
-    """The whole log afterwards."""
 
 
-def extend_log(draft: Draft, table: str, arrivals: DataFrame) -> LogUpdate:
-    """Add deduplicated ``arrivals`` to the change log ``table``, keeping each change's earliest landing.
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
-    Landings compare by ``source_file`` and, if the table has it, ``row_num``. A table without it
-    must be given each file whole.
+def unseen_changes(draft: Draft, table: str, deliveries: DataFrame) -> DataFrame:
+    """The earliest delivery of each change, unless the log ``table`` has one that landed no later.
+
+    The stamps of the stored copies compete with the deliveries in the one shuffle that deduplication
+    needs anyway. A log that keeps no ``row_num`` must be given each file whole.
     """
-    if table not in draft or not draft.row_count(table):
-        added = draft.append(table, arrivals)
-        return LogUpdate(added, None, added)
-
-    stamp = F.struct(*(name for name in STAMPS if name in arrivals.columns))
-    with cached(arrivals):
-        rivals = look_up(draft.read(table), arrivals, "tx_seq")
-        displaced = None
-        if _may_displace(arrivals, rivals):
-            offered = arrivals.select(F.col("tx_seq").alias("offered_seq"), stamp.alias("offered_stamp"))
-            beaten = [F.equal_null("tx_seq", "offered_seq"), F.col("offered_stamp") < stamp]
-            displaced = draft.retract(table, rivals.join(offered, beaten, "left_semi"), ["tx_seq"])
-            rivals = without_keys(rivals, displaced, ["tx_seq"])
-        added = draft.append(table, without_keys(arrivals, rivals, ["tx_seq"]))
-    return LogUpdate(added, None if displaced is None or displaced.isEmpty() else displaced, draft.read(table))
-
-
-def _may_displace(arrivals: DataFrame, rivals: DataFrame) -> bool:
-    """Files usually come in name order, and then no stored change can be displaced."""
-    first_file = arrivals.agg(F.min("source_file")).first()[0]
-    return not rivals.where(F.col("source_file") >= first_file).isEmpty()
-
-
-def revise(
-    draft: Draft, table: str, key: str, news: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Fold ``news``, which has one row per ``key``, into a table of the same shape.
-
-    ``merge`` gets the stored and the new rows of the touched keys, and returns one row per key.
+    if not draft.row_count(table):
+        return dedupe_changes(deliveries, "tx_seq", STAMPS)
+    stored = draft.read(table, TouchedKeys(deliveries, "tx_seq").rows_near)
+    row_num = F.col("row_num") if "row_num" in stored.columns else F.lit(0).alias("row_num")
+    rivals = stored.select("tx_seq", "source_file", row_num, F.lit(True).alias("is_stored"))
+    earliest = dedupe_changes(union_all([deliveries, rivals]), "tx_seq", [*STAMPS, "is_stored"])
+    return earliest.where("is_stored is null").drop("is_stored")
+
+
+def extend_log(draft: Draft, table: str, deliveries: DataFrame, as_rows: Plan = _unchanged) -> LogUpdate:
+    """Add ``deliveries``, which may come in any order, to the change log ``table``.
+
+    ``as_rows`` turns applied changes into rows of the table.
     """
-    if table not in draft or not draft.row_count(table):
-        return draft.append(table, news)
-    with cached(news):
-        before = draft.retract(table, look_up(draft.read(table), news, key), [key])
-        return draft.append(table, merge(before.unionByName(news)))
+    changes, may_displace = concurrently(
+        draft.spark,
+        lambda: as_rows(unseen_changes(draft, table, deliveries)),
+        lambda: _may_displace(draft, table, deliveries),
+    )
+    if not may_displace:
+        return LogUpdate(table, draft.append(table, changes))
+    added, displaced = draft.supersede(table, changes, "tx_seq")
+    return LogUpdate(table, added, None if displaced.isEmpty() else displaced)
+
+
+def _may_displace(draft: Draft, table: str, deliveries: DataFrame) -> bool:
+    """Files usually come in name order. Parquet's statistics then answer this without reading a row."""
+    if not draft.row_count(table):
+        return False
+    first_file = deliveries.agg(F.min("source_file")).first()[0]
+    return not draft.read(table, lambda log: log.where(F.col("source_file") >= first_file)).isEmpty()
+
+
+def take_out(draft: Draft, table: str, key: str, batch: DataFrame) -> DataFrame:
+    """Retract and return the stored rows of every ``key`` in ``batch``, so that they can be written anew."""
+    return draft.retract(table, draft.read(table, TouchedKeys(batch, key).rows_of), [key])
 
 
 def advance_orders(
-    draft: Draft, table: str, update: LogUpdate, as_rows: Callable[[DataFrame], DataFrame] = lambda states: states
+    draft: Draft, table: str, update: LogUpdate, as_rows: Plan = _unchanged
 ) -> tuple[DataFrame, DataFrame]:
     """Bring the order table ``table`` up to date, and return its touched rows before and after.
 
@@ -83,37 +89,41 @@ def advance_orders(
     order states into rows of the table.
     """
     news = models.single_change_states(update.added)
-    if table not in draft or not draft.row_count(table):
+    if not draft.row_count(table):
         after = draft.append(table, as_rows(models.merged_order_states(news)))
         return after.limit(0), after
 
-    involved = update.added if update.displaced is None else update.added.unionByName(update.displaced)
-    with cached(involved.select("order_id").distinct()) as touched:
-        before = draft.retract(table, look_up(draft.read(table), touched, "order_id"), ["order_id"])
-    carried = [before]
-    if update.displaced is not None:
-        shaken = update.displaced.select("order_id").distinct()
-        replayed = models.single_change_states(look_up(update.log, shaken, "order_id"))
-        carried = [without_keys(before, shaken, ["order_id"]), replayed]
+    if update.displaced is None:
+        before = take_out(draft, table, "order_id", update.added)
+        carried = [before]
+    else:
+        before = take_out(draft, table, "order_id", update.added.unionByName(update.displaced))
+        replayed = draft.read(update.table, TouchedKeys(update.displaced, "order_id").rows_of)
+        unshaken = without_keys(before, update.displaced.select("order_id").distinct(), ["order_id"])
+        carried = [unshaken, models.single_change_states(replayed)]
     return before, draft.append(table, as_rows(models.merged_order_states(union_all([news, *carried]))))
 
 
 def _advance_customers(draft: Draft, update: LogUpdate) -> None:
-    if update.displaced is not None:
-        doubtful = models.customers_of(update.displaced)
-        still_named = models.customers_of(look_up(update.log, doubtful, "customer_id"))
-        stored = look_up(draft.read(DIM_CUSTOMER), doubtful, "customer_id")
-        draft.retract(DIM_CUSTOMER, without_keys(stored, still_named, ["customer_id"]), ["customer_id"])
-    with cached(models.customers_of(update.added)) as newcomers:
-        if DIM_CUSTOMER in draft:
-            known = look_up(draft.read(DIM_CUSTOMER), newcomers, "customer_id")
-            newcomers = without_keys(newcomers, known, ["customer_id"])
-        draft.append(DIM_CUSTOMER, models.dim_customer(newcomers, draft.run_time))
-
-
-def publish_deliveries(draft: Draft, landed: DataFrame) -> None:
-    """Upsert the fact and both dimensions from newly landed files, which may come in any order."""
-    update = extend_log(draft, FACT, models.fact_order_change(applied_changes(landed), draft.run_time))
+    key = ["customer_id"]
+    newcomers = models.customers_of(update.added)
+    if draft.row_count(DIM_CUSTOMER):
+        if update.displaced is not None:
+            doubtful = TouchedKeys(update.displaced, "customer_id").rows_of
+            still_named = models.customers_of(draft.read(update.table, doubtful))
+            draft.retract(DIM_CUSTOMER, without_keys(draft.read(DIM_CUSTOMER, doubtful), still_named, key), key)
+        known = draft.read(DIM_CUSTOMER, TouchedKeys(update.added, "customer_id").rows_near)
+        newcomers = without_keys(newcomers, known, key)
+    draft.append(DIM_CUSTOMER, models.dim_customer(newcomers, draft.run_time))
+
+
+def extend_fact(draft: Draft, landed: DataFrame) -> LogUpdate:
+    """Upsert the change fact from newly landed files, which must be whole but may come in any order."""
+    return extend_log(draft, FACT, landed, lambda changes: models.fact_order_change(changes, draft.run_time))
+
+
+def advance_dimensions(draft: Draft, update: LogUpdate) -> None:
+    """Upsert the order and customer dimensions after :func:`extend_fact`."""
     concurrently(
         draft.spark,
         lambda: advance_orders(draft, DIM_ORDER, update, lambda states: models.dim_order(states, draft.run_time)),

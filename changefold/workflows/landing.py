@@ -1,29 +1,19 @@
 """Landing: from the incoming folder to tables of stamped records."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.compare import names_where
 from changefold.plans.files import queue
 from changefold.schema import LANDING, LANDING_COLUMNS, QUARANTINE, RAW_LANDING, STAMPS
 from changefold.session import cached
-from changefold.sinks.warehouse import Warehouse
+from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.sources.change_files import with_types
 from changefold.sources.incoming import IncomingFolder
 from changefold.workflows.records import read_ledger, record_loads
 
-_REQUIRED_FIELDS = ("op", "order_id", "tx_seq")
-
-
-def missing_fields() -> Column:
-    """The comma-joined fields that a typed record needs in order to be applied, and came without."""
-    return names_where({name: F.col("delivered")[name].isNull() for name in _REQUIRED_FIELDS})
-
-
-def as_delivered(typed: DataFrame) -> DataFrame:
-    """Typed records as rows of the quarantine: their original text, and what is wrong with it."""
-    return typed.select(*STAMPS, "delivered.*", "bad_fields", missing_fields().alias("missing_fields"))
-
 
 def land_next(warehouse: Warehouse, incoming: IncomingFolder) -> str | None:
     """Add the first waiting file to the ledger, and rebuild the raw landing table from the ledger.
@@ -35,15 +25,35 @@ def land_next(warehouse: Warehouse, incoming: IncomingFolder) -> str | None:
     first_waiting = queue(incoming.listing(), read_ledger(draft)).where("queue_position = 1")
     picked = record_loads(draft, first_waiting).first()
     if picked or RAW_LANDING not in draft:
-        draft.replace(RAW_LANDING, incoming.records(among=read_ledger(draft)).hint("rebalance"))
+        draft.replace(RAW_LANDING, incoming.records(among=read_ledger(draft)))
         draft.commit()
     return picked.source_file if picked else None
 
 
 def land_typed(warehouse: Warehouse, incoming: IncomingFolder) -> None:
-    """Rebuild the landing table from all files, sending records with an ill-formed value to quarantine."""
+    """Rebuild the landing table and its quarantine from all files."""
     draft = warehouse.draft()
-    with cached(with_types(incoming.records()).hint("rebalance")) as typed:
-        draft.replace(LANDING, typed.where("bad_fields is null").select(*LANDING_COLUMNS))
-        draft.replace(QUARANTINE, as_delivered(typed.where("bad_fields is not null")))
+    replace_landing(draft, incoming.records())
     draft.commit()
+
+
+def replace_landing(draft: Draft, records: DataFrame) -> DataFrame:
+    """Like :func:`append_landing`, but starting from an empty landing table and quarantine."""
+    draft.drop(LANDING)
+    draft.drop(QUARANTINE)
+    return append_landing(draft, records)
+
+
+def append_landing(draft: Draft, records: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+    """Convert text records to the landing types, and return those that were added to the landing table.
+
+    A record with an ill-formed value, or without a ``required`` field, goes to the quarantine
+    instead: as it was delivered, and with these fields named in ``bad_fields`` and ``missing_fields``.
+    """
+    missing = names_where({name: F.col("delivered")[name].isNull() for name in required})
+    is_bad = F.col("bad_fields").isNotNull() | F.col("missing_fields").isNotNull()
+    typed = with_types(records).withColumn("missing_fields", missing)
+    with cached(typed.withColumn("delivered", F.when(is_bad, F.col("delivered")))) as judged:
+        landed = draft.append(LANDING, judged.where(~is_bad).select(*LANDING_COLUMNS))
+        draft.append(QUARANTINE, judged.where(is_bad).select(*STAMPS, "delivered.*", "bad_fields", "missing_fields"))
+    return landed

@@ -2,33 +2,53 @@
 
 import logging
 from dataclasses import dataclass, field
+from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.operators.keyed import look_up
-from changefold.plans.deliveries import count_redelivered
+from changefold.operators.keyed import TouchedKeys
 from changefold.plans.files import queue
-from changefold.quality.suite import CheckReport, run_checks
-from changefold.schema import DIM_ORDER, FACT, LANDING, LANDING_COLUMNS, OPEN_ORDERS, PUBLISHED_TABLES, QUARANTINE
-from changefold.session import cached, concurrently
-from changefold.sinks.export import export_tables, exported_version
+from changefold.quality.suite import CheckReport, Layers, layers_of, run_checks
+from changefold.schema import (
+    CHANGE_LOG,
+    DIM_CUSTOMER,
+    DIM_ORDER,
+    FACT,
+    LANDING,
+    LOAD_NEXT,
+    OPEN_ORDERS,
+    ORDER_STATE,
+    PUBLISHED_TABLES,
+    RAW_LANDING,
+    REDELIVERED_TOTAL,
+)
+from changefold.session import checkpoint, concurrently
 from changefold.sinks.warehouse import Draft, Warehouse
-from changefold.sources.change_files import with_types
 from changefold.sources.incoming import IncomingFolder
-from changefold.workflows.build import checked_layers
-from changefold.workflows.incremental import publish_deliveries
-from changefold.workflows.landing import as_delivered, missing_fields
-from changefold.workflows.marts import read_model
-from changefold.workflows.records import REDELIVERED_TOTAL, finish_run, read_ledger, record_loads
+from changefold.workflows.incremental import LogUpdate, advance_dimensions, extend_fact
+from changefold.workflows.landing import append_landing
+from changefold.workflows.marts import export_models
+from changefold.workflows.records import commit_if_green, read_ledger, record_loads, record_run, tally
 
 log = logging.getLogger(__name__)
 
-LOAD_NEXT = "load_next"
+# Without these a record cannot be applied.
+_REQUIRED_FIELDS = ("op", "order_id", "tx_seq")
 # The point-in-time mart has a row per file and order, which is too much to export on every run.
 _EXPORTED = (*PUBLISHED_TABLES, OPEN_ORDERS)
 
 
+class CheckScope(StrEnum):
+    """Which rows the declared checks look at before a load goes live."""
+
+    NONE = "none"
+    TOUCHED = "touched"
+    """The rows that the load brought, and all stored rows that share their keys."""
+    ALL = "all"
+    """Every row of every table. Such a load also audits the point-in-time mart."""
+
+
 @dataclass(frozen=True)
 class Load:
     """The outcome of a run. If its checks failed, its files are still waiting."""
@@ -43,7 +63,7 @@ def load(
     incoming: IncomingFolder,
     max_files: int | None = None,
     among: DataFrame | None = None,
-    checked: bool = True,
+    checks: CheckScope = CheckScope.TOUCHED,
     export_to: Warehouse | None = None,
 ) -> Load:
     """Load the waiting files in name order: all, the first ``max_files``, or only those ``among`` a list.
@@ -52,46 +72,71 @@ def load(
     ledger is committed with the tables, so a run can be stopped anywhere and simply started again.
     With nothing waiting, a run changes nothing, except that it makes up for a missed export.
     """
-    draft = warehouse.draft()
-    files = incoming.listing()
-    waiting = queue(files if among is None else files.join(among, "source_file", "left_semi"), read_ledger(draft))
+    draft, files = warehouse.draft(), incoming.listing()
+    if among is not None:
+        files = files.join(among, "source_file", "left_semi")
+    outcome = load_into(draft, incoming, files, max_files, checks)
+    if outcome.files:
+        commit_if_green(draft, outcome.checks)
+    if not outcome.checks.passed:
+        log.warning("The load through %s was not published: %s", outcome.last_file, outcome.checks)
+    elif export_to and DIM_ORDER in draft:
+        export_models(warehouse.live(), export_to, _EXPORTED)
+    return outcome
+
+
+def load_into(
+    draft: Draft,
+    incoming: IncomingFolder,
+    files: DataFrame,
+    max_files: int | None = None,
+    checks: CheckScope = CheckScope.TOUCHED,
+) -> Load:
+    """Write all that a load of ``files`` changes to a draft. Files that the ledger lists are passed over."""
+    if draft.row_count(RAW_LANDING):
+        raise ValueError(f"{draft.warehouse.root} is built from its raw landing table, which a load would bypass.")
+    waiting = queue(files, read_ledger(draft))
     picked = record_loads(draft, waiting if max_files is None else waiting.where(F.col("queue_position") <= max_files))
     file_count, last_file = picked.agg(F.count("*"), F.max_by("source_file", "load_no")).first()
+    if not file_count:
+        return Load()
+
+    landed = append_landing(draft, incoming.records(among=picked), _REQUIRED_FIELDS)
+    update = extend_fact(draft, landed)
+    redelivered, _ = concurrently(
+        draft.spark, lambda: _newly_redelivered(draft, landed, update), lambda: advance_dimensions(draft, update)
+    )
+    draft.marks[REDELIVERED_TOTAL] = draft.marks.get(REDELIVERED_TOTAL, 0) + redelivered
+    # The working tables of an earlier build are out of date now.
+    draft.drop(CHANGE_LOG)
+    draft.drop(ORDER_STATE)
 
     report = CheckReport()
-    if file_count:
-        _land_and_publish(draft, incoming.records(among=picked))
-        if checked:
-            layers = checked_layers(draft, draft.read(LANDING), draft.read(FACT), draft.read(DIM_ORDER))
-            report = run_checks(draft, layers)
-        finish_run(draft, LOAD_NEXT, report, last_file)
-        if not report.passed:
-            log.warning("The load through %s was not published: %s", last_file, report)
-
-    live = warehouse.live()
-    if export_to and report.passed and DIM_ORDER in live and exported_version(export_to) != live.number:
-        export_tables({name: read_model(live, name) for name in _EXPORTED}, export_to, live.number)
+    if checks != CheckScope.NONE:
+        report = run_checks(draft, _all_layers(draft) if checks == CheckScope.ALL else _touched_layers(draft, landed))
+    record_run(draft, LOAD_NEXT, tally(draft, with_as_of=checks == CheckScope.ALL), report, last_file)
     return Load(file_count, last_file, report)
 
 
-def _land_and_publish(draft: Draft, records: DataFrame) -> None:
-    earlier = draft.read(LANDING) if LANDING in draft else None
-    usable = F.col("bad_fields").isNull() & missing_fields().isNull()
-    with cached(with_types(records).hint("rebalance")) as typed:
-        landed = draft.append(LANDING, typed.where(usable).select(*LANDING_COLUMNS))
-        redelivered, *_ = concurrently(
-            draft.spark,
-            lambda: _newly_redelivered(earlier, landed),
-            lambda: draft.append(QUARANTINE, as_delivered(typed.where(~usable))),
-            lambda: publish_deliveries(draft, landed),
-        )
-    draft.marks[REDELIVERED_TOTAL] = draft.marks.get(REDELIVERED_TOTAL, 0) + redelivered
+def _all_layers(draft: Draft) -> Layers:
+    return layers_of(*(draft.read(name) for name in (LANDING, DIM_ORDER, DIM_CUSTOMER, FACT)))
+
 
+def _touched_layers(draft: Draft, landed: DataFrame) -> Layers:
+    facts = checkpoint(draft.read(FACT, TouchedKeys(landed, "tx_seq").rows_of))
+    orders = checkpoint(draft.read(DIM_ORDER, TouchedKeys(facts, "order_id").rows_of))
+    customers = checkpoint(draft.read(DIM_CUSTOMER, TouchedKeys(orders, "customer_id").rows_of))
+    return layers_of(landed, orders, customers, facts)
 
-def _newly_redelivered(earlier: DataFrame | None, landed: DataFrame) -> int:
-    """By how much the new rows raise the number of redeliveries. A late file can make old rows count."""
-    if earlier is None:
-        return count_redelivered(landed)
-    copies = look_up(earlier, landed.select("tx_seq").distinct(), "tx_seq").select("tx_seq", "source_file")
-    with cached(copies):
-        return count_redelivered(copies.unionByName(landed.select(copies.columns))) - count_redelivered(copies)
+
+def _newly_redelivered(draft: Draft, landed: DataFrame, update: LogUpdate) -> int:
+    """A row is a redelivery unless the applied copy of its change is in its own file.
+
+    So a late file that displaces a change also turns the rows of that change's file into redeliveries.
+    """
+    place = ["tx_seq", "source_file"]
+    copies = landed.groupBy(place).count().join(update.added, place, "left_anti")
+    if update.displaced is not None:
+        earlier = draft.read(LANDING, TouchedKeys(update.displaced, "tx_seq").rows_near)
+        copies = copies.unionByName(earlier.groupBy(place).count().join(update.displaced, place, "left_semi"))
+    return copies.agg(F.zeroifnull(F.sum("count"))).first()[0]

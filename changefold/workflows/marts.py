@@ -1,4 +1,4 @@
-"""Reading the published models by name. The marts are views: nothing is stored for them."""
+"""Reading and exporting the published models by name. The marts are views: nothing is stored for them."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from changefold.plans import models
 from changefold.schema import DIM_ORDER, FACT, MODELS, OPEN_ORDERS, ORDER_AS_OF
-from changefold.sinks.warehouse import Version
+from changefold.sinks.export import SUMMARY, export_label, export_tables
+from changefold.sinks.warehouse import Version, Warehouse
 
 
 def read_model(version: Version, name: str) -> DataFrame:
@@ -18,12 +19,18 @@ def read_model(version: Version, name: str) -> DataFrame:
     return version.read(name)
 
 
+def readable_names(version: Version) -> list[str]:
+    """The names of a version's tables, and of the marts that can be read from them."""
+    marts = {mart for mart, source in ((OPEN_ORDERS, DIM_ORDER), (ORDER_AS_OF, FACT)) if source in version}
+    return sorted({*version.names(), *marts})
+
+
 def model_size(version: Version, name: str) -> int:
     """The row count of a mart or table."""
     if name in version:
         return version.row_count(name)
     if name == ORDER_AS_OF:
-        return models.order_as_of_size(version.read(FACT))
+        return models.order_as_of_size(version.read(FACT)) if version.row_count(FACT) else 0
     return read_model(version, name).count()
 
 
@@ -31,3 +38,11 @@ def register_views(version: Version, names: Sequence[str] = MODELS, prefix: str
     """Make models available to ``spark.sql`` and ``spark.table`` under their names."""
     for name in names:
         read_model(version, name).createOrReplaceTempView(prefix + name)
+
+
+def export_models(version: Version, target: Warehouse, names: Sequence[str] = MODELS) -> DataFrame:
+    """Export models as JSON, unless ``target`` holds that very export, and return its control totals."""
+    label = f"version {version.number} of {version.warehouse.root}: {', '.join(names)}"
+    if export_label(target) == label:
+        return target.read(SUMMARY)
+    return export_tables({name: read_model(version, name) for name in names}, target, label)

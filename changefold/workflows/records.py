@@ -1,20 +1,25 @@
 """What runs write down about themselves: the ledger of loaded files, the audit and the run log."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.plans.models import order_totals
+from changefold.plans import models
 from changefold.quality.suite import CheckReport
 from changefold.schema import (
     AUDIT,
+    AUDIT_SCHEMA,
     CHECK_FAILURES,
     DIM_ORDER,
     FACT,
     LEDGER,
     LEDGER_SCHEMA,
-    MODELS,
+    OPEN_ORDERS,
+    ORDER_AS_OF,
+    PUBLISHED_TABLES,
+    REDELIVERED_TOTAL,
     RUN_LOG,
     RUN_LOG_SCHEMA,
 )
@@ -22,39 +27,53 @@ from changefold.session import concurrently, local_table
 from changefold.sinks.warehouse import Draft, Version
 from changefold.workflows.marts import model_size
 
-# The mark that holds how many landed rows were redeliveries.
-REDELIVERED_TOTAL = "redelivered_ignored"
-
 
 def read_ledger(version: Version) -> DataFrame:
-    """The files loaded so far, with their ``load_no``."""
+    """The files loaded so far, with their ``load_no`` and, where it is known, ``loaded_at``."""
     return version.read_or_empty(LEDGER, LEDGER_SCHEMA)
 
 
 def record_loads(draft: Draft, picked: DataFrame) -> DataFrame:
     """Add files to the end of the ledger by their ``queue_position``, and return the new entries."""
-    last_load = F.zeroifnull(read_ledger(draft).agg(F.max("load_no")).scalar())
-    return draft.append(LEDGER, picked.select("source_file", (last_load + F.col("queue_position")).alias("load_no")))
+    load_no = F.zeroifnull(read_ledger(draft).agg(F.max("load_no")).scalar()) + F.col("queue_position")
+    entries = picked.select("source_file", load_no.alias("load_no"), draft.run_time.alias("loaded_at"))
+    return draft.append(LEDGER, entries)
 
 
-def record_audit(draft: Draft, names: Sequence[str] = MODELS) -> None:
+def record_audit(draft: Draft, sizes: Mapping[str, int]) -> None:
     """Append the row counts of models to the audit, under the draft's run id and time."""
-    sizes = [(name, model_size(draft, name), draft.run_id) for name in names]
-    rows = local_table(draft.spark, sizes, "model_name string, row_count bigint, invocation_id string")
-    draft.append(AUDIT, rows.withColumn("loaded_at", draft.run_time).coalesce(1))
+    rows = [(name, size, draft.run_id, draft.run_at) for name, size in sizes.items()]
+    draft.append(AUDIT, local_table(draft.spark, rows, AUDIT_SCHEMA).coalesce(1))
+
+
+class Tally(NamedTuple):
+    """What a version holds: the row count of each model, and the totals of the run log."""
+
+    sizes: dict[str, int]
+    totals: tuple[int, int, int, int, int]
+
+
+def tally(version: Version, with_as_of: bool = True) -> Tally:
+    """Count the published models. The point-in-time mart is optional, as it needs the whole fact."""
+    orders = models.order_totals(version.read(DIM_ORDER)).first()
+    sizes = {name: version.row_count(name) for name in PUBLISHED_TABLES} | {OPEN_ORDERS: orders.orders_open}
+    if with_as_of:
+        sizes[ORDER_AS_OF] = model_size(version, ORDER_AS_OF)
+    return Tally(sizes, (*orders, sizes[FACT], version.marks.get(REDELIVERED_TOTAL, 0)))
 
 
-def _record_run(draft: Draft, action: str, loaded_file: str | None, report: CheckReport) -> None:
-    totals = (None,) * 5
-    if report.passed:
-        orders = order_totals(draft.read(DIM_ORDER)).first()
-        totals = (*orders, draft.row_count(FACT), draft.marks.get(REDELIVERED_TOTAL, 0))
+def record_run(draft: Draft, action: str, counted: Tally, report: CheckReport, loaded_file: str | None = None) -> None:
+    """Append a run to the audit and to the run log. A run whose checks failed logs no totals."""
     failed = len(report.failures)
+    totals = counted.totals if report.passed else [None] * len(counted.totals)
     entry = (draft.number, draft.run_at, action, loaded_file, len(report.results) - failed, failed, *totals)
-    draft.append(RUN_LOG, local_table(draft.spark, [entry], RUN_LOG_SCHEMA).coalesce(1))
+    concurrently(
+        draft.spark,
+        lambda: record_audit(draft, counted.sizes),
+        lambda: draft.append(RUN_LOG, local_table(draft.spark, [entry], RUN_LOG_SCHEMA).coalesce(1)),
+    )
 
 
-def finish_run(draft: Draft, action: str, report: CheckReport, loaded_file: str | None = None) -> None:
-    """Audit and log a run, then commit it. If a check failed, only these records go live."""
-    concurrently(draft.spark, lambda: record_audit(draft), lambda: _record_run(draft, action, loaded_file, report))
+def commit_if_green(draft: Draft, report: CheckReport) -> None:
+    """Commit a run. If a check failed, only its failing rows and the run's records go live."""
     draft.commit(only=None if report.passed else [CHECK_FAILURES, AUDIT, RUN_LOG])

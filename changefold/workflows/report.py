@@ -16,7 +16,7 @@ from changefold.sinks.warehouse import Version, Warehouse
 
 def publish_report(
     target: Warehouse,
-    published: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame],
     files: DataFrame,
     ledger: DataFrame,
     audit: DataFrame,
@@ -24,11 +24,11 @@ def publish_report(
 ) -> Version:
     """Write the report to ``target`` as one JSON table per section, replacing the previous report.
 
-    ``published`` holds the five models by name, and ``files`` lists the incoming folder. The sections
-    are ``summary``, ``row_counts``, ``files_loaded``, ``files_pending``, ``recent_audit``,
+    ``tables`` holds the three published tables by name, and ``files`` lists the incoming folder. The
+    sections are ``summary``, ``row_counts``, ``files_loaded``, ``files_pending``, ``recent_audit``,
     ``run_history`` and one ``sample_<model>`` per model.
     """
-    spark, draft = target.spark, target.draft()
+    spark, draft, published = target.spark, target.draft(), models.with_marts(tables)
     write = partial(draft.replace, file_format="json")
     lists = {
         "files_loaded": ledger,
