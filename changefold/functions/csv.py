@@ -4,6 +4,8 @@ Spark's CSV source maps fields by position, with one header for all files. Chang
 have a header of their own, so they are cut up here and their fields are looked up by name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,14 +32,13 @@ def later_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
+    """The values of a record's fields."""
     line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
+def _unquoted(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -45,9 +46,12 @@ def unquote(field: Column) -> Column:
 
 def header_names(header: Column) -> Column:
     """The column names of a header record; none if it is blank."""
-    return F.when(is_blank(header), F.array()).otherwise(F.transform(split_fields(header), unquote))
+    return F.when(is_blank(header), F.array()).otherwise(split_fields(header))
 
 
-def last_index(names: Column, name: str) -> Column:
-    """The zero-based position of the last ``name`` among ``names``; null if it is absent."""
-    return F.size(names) - F.nullifzero(F.array_position(F.reverse(names), name)).cast("int")
+def last_indexes(names: Column, wanted: Sequence[str]) -> Column:
+    """For each ``wanted`` name, its last zero-based position among ``names``; null if it is absent."""
+    return F.transform(
+        F.lit(list(wanted)),
+        lambda name: F.size(names) - F.nullifzero(F.array_position(F.reverse(names), name)).cast("int"),
+    )

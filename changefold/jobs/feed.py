@@ -40,7 +40,9 @@ def batch_offsets(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def batch_net_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write each load's net effect on the orders, partitioned so that one batch can be read alone."""
     changes = batches.net_changes(read_landing(spark, data_dir)).hint("rebalance", "batch")
-    return Warehouse(spark, warehouse_dir).save("batch_net_changes", changes, partition_by=["batch"])
+    written = Warehouse(spark, warehouse_dir).save("batch_net_changes", changes, partition_by=["batch"])
+    # Spark reads the folder of an empty name back as null.
+    return written.fillna("", ["batch"])
 
 
 def orders_touched_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:

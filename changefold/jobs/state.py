@@ -12,7 +12,7 @@ from changefold.workflows.marts import model_size, register_views
 from changefold.workflows.records import record_audit
 
 
-def change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dedupe_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the change log: each change once, as it first landed."""
     changes = log.stage(log.applied_changes(read_landing(spark, data_dir)))
     return Warehouse(spark, warehouse_dir).save(CHANGE_LOG, changes)

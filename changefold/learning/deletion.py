@@ -79,10 +79,12 @@ class DeletionModel:
     def fit(training: DataFrame) -> DeletionModel:
         """Learn from rows of :func:`labelled_openings`, which are read several times."""
         folded = training.withColumn("fold", F.pmod(F.xxhash64("order_id"), F.lit(_FOLDS)))
+        outcomes = {"orders": F.count("*"), "deleted": F.count_if("was_deleted")}
         tallies = checkpoint(
-            folded.groupBy("customer_id", "fold").agg(F.count("*").alias("orders"), F.count_if("was_deleted").alias("deleted"))
+            folded.groupBy("customer_id", "fold").agg(*(count.alias(name) for name, count in outcomes.items()))
         )
-        orders, deleted = tallies.agg(F.zeroifnull(F.sum("orders")), F.zeroifnull(F.sum("deleted"))).first()
+        sums = (F.zeroifnull(F.sum(name)) for name in outcomes)
+        tally_rows, orders, deleted = tallies.agg(F.count("*"), *sums).first()
         base_rate = (deleted + 0.5) / (orders + 1)
         tallies = tallies.where("customer_id is not null")
         customers = tallies.groupBy("customer_id").agg(_customer_risk(F.sum("orders"), F.sum("deleted"), base_rate))
@@ -90,15 +92,20 @@ class DeletionModel:
             return DeletionModel(base_rate, _log_odds(base_rate), {}, customers)
 
         # An order's own outcome must not leak into its features, so it sees the other folds only.
-        elsewhere = [F.sum(name).over(Window.partitionBy("customer_id")) - F.col(name) for name in ("orders", "deleted")]
+        elsewhere = [F.sum(name).over(Window.partitionBy("customer_id")) - F.col(name) for name in outcomes]
         risks = tallies.select("customer_id", "fold", _customer_risk(*elsewhere, base_rate))
         features = _features()
-        examples = folded.join(risks, ["customer_id", "fold"], "left").select(
-            array_to_vector(F.array(*features.values())).alias("features"), F.col("was_deleted").cast("double").alias("label")
+        # Orders with about the same features become one weighted example. That bounds the examples,
+        # so the optimiser's many passes don't grow with the data.
+        rounded = F.array(*(F.round(value, 1) for value in features.values())).alias("features")
+        examples = (
+            folded.join(broadcast_if_small(risks, tally_rows), ["customer_id", "fold"], "left")
+            .groupBy(rounded, F.col("was_deleted").cast("double").alias("label"))
+            .count()
+            .withColumn("features", array_to_vector("features"))
         )
         # The penalty acts as a fixed prior: it matters with few orders and fades with many.
-        with cached(examples):
-            fitted = LogisticRegression(regParam=30 / orders, maxIter=30, tol=1e-5).fit(examples)
+        fitted = LogisticRegression(weightCol="count", regParam=30 / orders, maxIter=30, tol=1e-5).fit(examples)
         weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
         return DeletionModel(base_rate, fitted.intercept, weights, customers)
 

@@ -8,12 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from changefold.functions.compare import any_of
 from changefold.functions.search import count_below
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
 from changefold.operators.keyed import broadcast_if_small, union_all
-from changefold.session import MAX_BROADCAST_ROWS, checkpoint, local_table, setting
+from changefold.session import MAX_BROADCAST_ROWS, checkpoint, local_table, setting, shuffle_partitions
 
 
 class BatchCuts:
@@ -44,19 +46,20 @@ class BatchCuts:
             self._bounds = None
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add ``from_cut``, the first cut at or above each row's sequence number, dropping nulls.
+        """Add ``from_cut``, the first cut at or above each row's sequence number; null without one.
 
         This is a binary search inside the scan. With too many cuts to ship to every task, cuts and
         rows are sorted together instead, and each row counts the cuts before it.
         """
-        rows = rows.where(F.col(self.seq).isNotNull())
+        seq = F.col(self.seq)
         if self._bounds is not None:
-            bound_type = self.table.schema["cut_seq"].dataType
-            return rows.withColumn("from_cut", count_below(F.col(self.seq), self._bounds, bound_type))
-        markers = self.table.select(F.col("cut_seq").alias(self.seq), F.lit(1).alias("_is_cut"))
-        merged = ordered.in_order(union_all([rows.withColumn("_is_cut", F.lit(0)), markers]), [], [self.seq, "_is_cut"])
-        counted = merged.calculate(from_cut=ordered.total("_is_cut")).rows()
-        return counted.where("_is_cut = 0").select(*rows.columns, F.col("from_cut").cast("int"))
+            located = rows.withColumn("_cuts_below", count_below(seq, self._bounds, LongType()))
+        else:
+            markers = self.table.select(F.col("cut_seq").alias(self.seq), F.lit(1).alias("_is_cut"))
+            merged = union_all([rows.withColumn("_is_cut", F.lit(0)), markers])
+            counted = ordered.along(merged, [self.seq, "_is_cut"], _cuts_below=ordered.total("_is_cut"))
+            located = counted.where("_is_cut = 0")
+        return located.select(*rows.columns, F.when(seq.isNotNull(), F.expr("int(_cuts_below)")).alias("from_cut"))
 
     def expand(self, spans: DataFrame) -> DataFrame:
         """Repeat each row for the cuts from its ``from_cut`` up to, but not including, its ``to_cut``."""
@@ -64,10 +67,9 @@ class BatchCuts:
         return repeated.drop("from_cut", "to_cut").join(broadcast_if_small(self.table, self.count), "cut_no")
 
 
-def _keyed(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    for name in key:
-        changes = changes.where(F.col(name).isNotNull())
-    return changes
+def _placed(changes: DataFrame, key: Sequence[str], seq: str) -> DataFrame:
+    """The changes that have a place in some key's history."""
+    return changes.where(~any_of(F.isnull(name) for name in (*key, seq)))
 
 
 def state_spans(
@@ -79,12 +81,13 @@ def state_spans(
     for the busiest key. Changes with equal sequence numbers are ranked by ``values``.
     """
     steps = (
-        cuts.locate(_keyed(changes, key))
+        cuts.locate(_placed(changes, key, cuts.seq))
         .groupBy(*key, "from_cut")
         .agg(F.max(F.struct(cuts.seq, *values)).alias("_latest"), F.bool_or(is_delete(op)).alias("is_deleted"))
     )
     by_cut = Window.partitionBy(*key).orderBy("from_cut")
-    return steps.select(
+    # Spans multiply when they are expanded, so Spark must not merge partitions by their present size.
+    return steps.repartition(shuffle_partitions(changes.sparkSession), *key).select(
         *key,
         *(f"_latest.{name}" for name in values),
         F.bool_or("is_deleted").over(by_cut.rowsBetween(*ordered.SO_FAR)).alias("is_deleted"),
@@ -107,7 +110,7 @@ def state_as_of(
 def count_states_as_of(changes: DataFrame, key: Sequence[str], seq: str, batch: str) -> int:
     """The number of rows of :func:`state_as_of`, worked out without producing them."""
     cuts = BatchCuts(changes, batch, seq)
-    openings = cuts.locate(_keyed(changes, key).groupBy(*key).agg(F.min(seq).alias(seq)))
+    openings = cuts.locate(_placed(changes, key, seq).groupBy(*key).agg(F.min(seq).alias(seq)))
     return openings.agg(F.sum(cuts.count - F.col("from_cut"))).first()[0] or 0
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changefold.functions.search import count_below
-from changefold.session import MIN_SEGMENT_ROWS, checkpoint, setting
+from changefold.session import MIN_SEGMENT_ROWS, checkpoint, setting, shuffle_partitions
 
 _SEGMENTS_PER_PARTITION = 8
 _MAX_SEGMENTS = 16_384
@@ -196,7 +196,7 @@ def _sample_cuts(places: DataFrame) -> dict[int, list[str]]:
     """For each group that fills more than two segments, the places at which to cut it, as JSON."""
     spark = places.sparkSession
     row_count = places.count()
-    segments = min(_SEGMENTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SEGMENTS)
+    segments = min(_SEGMENTS_PER_PARTITION * shuffle_partitions(spark), _MAX_SEGMENTS)
     segment_rows = max(row_count // segments, setting(spark, MIN_SEGMENT_ROWS))
     if row_count <= 2 * segment_rows:
         return {}

@@ -12,6 +12,7 @@ from changefold.functions.measures import money_sum
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
 from changefold.operators.as_of import BatchCuts, state_spans
+from changefold.operators.bitsets import first_sightings
 from changefold.operators.keyed import broadcast_if_small, union_all
 from changefold.plans.deliveries import APPLIED, REDELIVERED, with_outcomes
 from changefold.plans.history import TRACKED
@@ -29,6 +30,7 @@ from changefold.schema import (
     ORDER_AS_OF,
     UPDATE,
 )
+from changefold.session import checkpoint
 
 OP_COUNTS = ("inserts", "updates", "deletes", "other_ops")
 
@@ -48,8 +50,13 @@ def _order_by_file() -> WindowSpec:
     return Window.partitionBy("order_id").orderBy("source_file")
 
 
+def _applied_numbers(landing: DataFrame) -> DataFrame:
+    """Just the ``source_file`` and ``tx_seq`` of the applied changes, which is much cheaper than their rows."""
+    return first_sightings(landing, "tx_seq", "source_file")
+
+
 def _cuts(landing: DataFrame) -> BatchCuts:
-    return BatchCuts(applied_changes(landing, "tx_seq"), "source_file", "tx_seq")
+    return BatchCuts(_applied_numbers(landing), "source_file", "tx_seq")
 
 
 def _with_order_effects(visits: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def offsets(landing: DataFrame) -> DataFrame:
     """Per file: its applied sequence range, the watermark after it, and the changes below the mark."""
     marks = watermarks(landing)
     ranges = (
-        with_lag(applied_changes(landing, "tx_seq"), marks)
+        with_lag(_applied_numbers(landing), marks)
         .groupBy("source_file")
         .agg(
             F.count("*").alias("applied_changes"),
@@ -133,50 +140,50 @@ def offsets(landing: DataFrame) -> DataFrame:
 
 
 def model_sizes_by_load(landing: DataFrame) -> DataFrame:
-    """The row count of every model after every load, summed from what each load adds to it."""
-    changes = applied_changes(landing, "op", "order_id", "customer_id")
-    visits = changes.groupBy("order_id", "source_file").agg(
-        F.count("*").alias("changes"), F.bool_or(is_delete()).alias("deletes_order")
-    )
-    additions = union_all(
-        [
-            landing.select("source_file").distinct(),
-            _with_order_effects(visits).select(
-                "source_file",
-                F.col("changes").alias(FACT),
-                F.col("orders_added").alias(DIM_ORDER),
-                F.col("open_delta").alias(OPEN_ORDERS),
-            ),
-            changes.groupBy("customer_id").agg(F.min("source_file").alias("source_file"), F.lit(1).alias(DIM_CUSTOMER)),
-            _as_of_additions(changes, _cuts(landing)),
-        ]
+    """The row count of every model after every load, summed from what each load adds to it.
+
+    A file that lowers an order's first sequence number puts the order into further cuts of the
+    point-in-time mart. Each of those rows appears once both that file and the cut's batch are loaded.
+    """
+    cuts, changes = _cuts(landing), applied_changes(landing, "op", "order_id", "customer_id")
+    customers = changes.groupBy("customer_id").agg(F.min("source_file").alias("source_file"))
+    effects = checkpoint(
+        union_all([_order_additions(changes, cuts), customers.select("source_file", F.lit(1).alias(DIM_CUSTOMER))])
+        .groupBy("source_file", "from_cut", "to_cut")
+        .agg(*(F.sum(model).alias(model) for model in MODELS))
     )
-    files = additions.groupBy(F.col("source_file").alias("batch")).agg(
-        *(F.zeroifnull(F.sum(model)).alias(model) for model in MODELS)
+    as_of_rows = cuts.expand(effects.where("from_cut < to_cut"))
+    additions = [
+        landing.select("source_file").distinct(),
+        effects.drop(ORDER_AS_OF),
+        as_of_rows.select(F.greatest("source_file", "batch").alias("source_file"), ORDER_AS_OF),
+    ]
+    files = (
+        union_all(additions)
+        .groupBy(F.col("source_file").alias("batch"))
+        .agg(*(F.zeroifnull(F.sum(model)).alias(model) for model in MODELS))
     )
     sizes = ordered.along(files, ["batch"], **{model: ordered.total(model) for model in MODELS})
     return sizes.unpivot("batch", list(MODELS), "model_name", "row_count")
 
 
-def _as_of_additions(changes: DataFrame, cuts: BatchCuts) -> DataFrame:
-    """How many rows each load adds to the point-in-time mart.
-
-    A file that lowers an order's first sequence number puts the order into further cuts. Each of
-    those rows appears once both that file and the cut's own batch are loaded.
-    """
-    entries = (
-        cuts.locate(changes.where("order_id is not null"))
-        .groupBy("order_id", "source_file")
-        .agg(F.min("from_cut").alias("from_cut"))
+def _order_additions(changes: DataFrame, cuts: BatchCuts) -> DataFrame:
+    """Per order and file, the rows added to each model; to the point-in-time mart, per cut of a range."""
+    visits = changes.groupBy("order_id", "source_file").agg(
+        F.count("*").alias("changes"),
+        F.bool_or(is_delete()).alias("deletes_order"),
+        F.min(F.when(F.col("order_id").isNotNull(), F.col("tx_seq"))).alias("tx_seq"),
     )
     entered_before = F.min("from_cut").over(_order_by_file().rowsBetween(*ordered.EARLIER))
-    spans = (
-        entries.withColumn("to_cut", F.coalesce(entered_before, F.lit(cuts.count)))
-        .where("from_cut < to_cut")
-        .groupBy("source_file", "from_cut", "to_cut")
-        .agg(F.count("*").alias(ORDER_AS_OF))
+    return _with_order_effects(cuts.locate(visits)).select(
+        "source_file",
+        "from_cut",
+        F.coalesce(entered_before, F.lit(cuts.count)).alias("to_cut"),
+        F.col("changes").alias(FACT),
+        F.col("orders_added").alias(DIM_ORDER),
+        F.col("open_delta").alias(OPEN_ORDERS),
+        F.lit(1).alias(ORDER_AS_OF),
     )
-    return cuts.expand(spans).select(F.greatest("source_file", "batch").alias("source_file"), ORDER_AS_OF)
 
 
 def last_touches(landing: DataFrame) -> DataFrame:

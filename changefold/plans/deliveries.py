@@ -7,6 +7,7 @@ from changefold.functions.compare import differs, holds, names_where
 from changefold.functions.keys import record_key
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
+from changefold.operators.bitsets import missing_ranges
 from changefold.schema import CHANGE_FIELDS, STAMPS
 
 APPLIED, REDELIVERED, REPEAT = "applied", "redelivered", "repeat"
@@ -39,13 +40,6 @@ def classified(landing: DataFrame) -> DataFrame:
     )
 
 
-def count_redelivered(landing: DataFrame) -> int:
-    """How many rows carry a ``tx_seq`` that also occurs in an earlier file."""
-    per_file = landing.where("tx_seq is not null").groupBy("tx_seq", "source_file").agg(F.count("*").alias("copies"))
-    per_change = per_file.groupBy("tx_seq").agg((F.sum("copies") - F.min_by("copies", "source_file")).alias("later"))
-    return per_change.agg(F.sum("later")).first()[0] or 0
-
-
 def conflicts(landing: DataFrame) -> DataFrame:
     """The dropped copies that differ from the applied one, and whether a delete was lost with them."""
     compared = [name for name in CHANGE_FIELDS if name != "tx_seq"]
@@ -67,20 +61,12 @@ def conflicts(landing: DataFrame) -> DataFrame:
 
 def gaps(landing: DataFrame) -> DataFrame:
     """Each run of sequence numbers that never landed, with the files that hold its two neighbours."""
-    numbered = landing.where("tx_seq is not null")
-    present = numbered.groupBy("tx_seq").agg(F.min("source_file").alias("source_file"))
-    neighbours = (
-        ordered.in_order(present, [], ["tx_seq"], like=numbered)
-        .calculate(before=ordered.previous("tx_seq", "source_file"))
-        .rows()
-    )
-    gap_start = F.col("before.tx_seq") + 1
-    return neighbours.where(gap_start < F.col("tx_seq")).select(
-        gap_start.alias("gap_start"),
-        (F.col("tx_seq") - 1).alias("gap_end"),
-        (F.col("tx_seq") - gap_start).alias("missing_count"),
-        F.col("before.source_file").alias("file_before"),
-        F.col("source_file").alias("file_after"),
+    return missing_ranges(landing, "tx_seq", "source_file").selectExpr(
+        "before.tx_seq + 1 as gap_start",
+        "after.tx_seq - 1 as gap_end",
+        "after.tx_seq - (before.tx_seq + 1) as missing_count",
+        "before.source_file as file_before",
+        "after.source_file as file_after",
     )
 
 

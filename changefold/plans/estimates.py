@@ -24,8 +24,9 @@ def id_sketches(landing: DataFrame) -> DataFrame:
     )
 
 
-def _union_of_two(left: Column, right: Column) -> Column:
-    return F.coalesce(F.hll_union(left, right), left, right)
+def _union_of_two(sketch: Column, earlier: Column) -> Column:
+    """The union of no sketches has Spark's default precision, and would not combine with ours."""
+    return F.when(F.hll_sketch_estimate(earlier) > 0, F.hll_union(sketch, earlier)).otherwise(sketch)
 
 
 def distinct_ids(sketches: DataFrame) -> DataFrame:

@@ -6,24 +6,25 @@ Checks across rows return one row per offending value, with the number of rows i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.operators.apply import is_delete
 
 
-def is_missing(column: str) -> Column:
-    """Whether a required value is null. Empty text is not."""
-    return F.col(column).isNull()
+def is_missing(column: str) -> str:
+    """The SQL condition that a required value is null. Empty text is not."""
+    return f"{column} is null"
 
 
-def is_unaccepted(column: str, accepted: Sequence[str]) -> Column:
-    """Whether a value is outside a closed list. Null passes."""
-    return ~F.col(column).isin(*accepted)
+def is_unaccepted(column: str, accepted: Sequence[str]) -> str:
+    """The SQL condition that a value is outside a closed list. Null passes."""
+    literals = (value.replace("\\", "\\\\").replace("'", "\\'") for value in accepted)
+    return "{} not in ('{}')".format(column, "', '".join(literals))
 
 
 def _count_by(rows: DataFrame, column: str, name: str = "failing_rows") -> DataFrame:
-    return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(name))
+    return rows.where(f"{column} is not null").groupBy(column).agg(F.expr(f"count(*) as {name}"))
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:

@@ -3,41 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.compare import any_of, holds, names_where
+from changefold.functions.compare import holds, names_where
 from changefold.operators import ordered
 from changefold.operators.keyed import TouchedKeys, union_all
 from changefold.plans.log import applied_changes
 from changefold.quality.checks import is_missing, is_unaccepted
 from changefold.schema import LANDING_COLUMNS, OPS, STAMPS, STATUSES
 
+_VIOLATIONS = {
+    "null_op": is_missing("op"),
+    "bad_op": is_unaccepted("op", OPS),
+    "null_order_id": is_missing("order_id"),
+    "null_customer_id": is_missing("customer_id"),
+    "bad_status": is_unaccepted("status", STATUSES),
+    "null_tx_seq": is_missing("tx_seq"),
+}
 # Breaking one of these fails a build even on a copy that is dropped. The others matter once applied.
 _STAGING_RULES = ("null_op", "bad_op", "null_order_id", "null_tx_seq")
 
 
-def _violations() -> dict[str, Column]:
-    return {
-        "null_op": is_missing("op"),
-        "bad_op": is_unaccepted("op", OPS),
-        "null_order_id": is_missing("order_id"),
-        "null_customer_id": is_missing("customer_id"),
-        "bad_status": is_unaccepted("status", STATUSES),
-        "null_tx_seq": is_missing("tx_seq"),
-    }
-
-
 def reasons() -> Column:
     """The comma-joined names of the rules that a row breaks; null if it breaks none."""
-    return names_where(_violations())
+    return names_where({name: F.expr(violated) for name, violated in _VIOLATIONS.items()})
 
 
 def breaks_any_rule() -> Column:
     """Whether a row breaks a rule. Like ``fails_staging``, it may be null in place of false."""
-    return any_of(_violations().values())
+    return F.expr(" or ".join(_VIOLATIONS.values()))
 
 
 def fails_staging() -> Column:
     """Whether a row lacks its order, its sequence number or a valid op."""
-    return any_of(violated for name, violated in _violations().items() if name in _STAGING_RULES)
+    return F.expr(" or ".join(_VIOLATIONS[name] for name in _STAGING_RULES))
 
 
 def clean_rows(landing: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changefold.functions.compare import any_of
 from changefold.operators.keyed import union_all
 from changefold.plans.log import stage
 from changefold.plans.models import open_orders
@@ -50,13 +49,13 @@ def layers_of(
 class Check:
     """A check on the ``target`` ``layer.name``.
 
-    It is either a ``condition`` that a failing row meets, or a ``query`` over the layers whose
+    It is either an SQL ``condition`` that a failing row meets, or a ``query`` over the layers whose
     result has the column ``failing_rows``.
     """
 
     kind: str
     target: str
-    condition: Callable[[], Column] | None = None
+    condition: str | None = None
     query: Callable[[Layers], DataFrame] | None = None
 
     @property
@@ -64,17 +63,22 @@ class Check:
         """The layer that is checked."""
         return self.target.split(".")[0]
 
+    @property
+    def labels(self) -> list[str]:
+        """The SQL columns that name this check on its failures."""
+        return [f"'{self.kind}' as check_kind", f"'{self.target}' as target"]
+
 
 def not_null(target: str) -> Check:
     """The column has a value in every row."""
     _, column = target.split(".")
-    return Check("not_null", target, condition=lambda: checks.is_missing(column))
+    return Check("not_null", target, condition=checks.is_missing(column))
 
 
 def accepted_values(target: str, accepted: Sequence[str]) -> Check:
     """The column holds only listed values and nulls."""
     _, column = target.split(".")
-    return Check("accepted_values", target, condition=lambda: checks.is_unaccepted(column, accepted))
+    return Check("accepted_values", target, condition=checks.is_unaccepted(column, accepted))
 
 
 def unique(target: str) -> Check:
@@ -155,37 +159,34 @@ class CheckReport:
 
     def __str__(self) -> str:
         if self.passed:
-            return f"all {len(self.results)} checks passed"
+            return f"all {len(self.results)} checks passed" if self.results else "not checked"
         details = ", ".join(f"{kind} {target} ({rows} rows)" for kind, target, rows in self.failures)
         return f"{len(self.failures)} of {len(self.results)} checks failed: {details}"
 
 
 def row_failures(rows: DataFrame, row_checks: Sequence[Check]) -> DataFrame:
     """Each row once per condition it meets, with ``check_kind`` and ``target``. One scan serves all."""
-    failed = [
-        F.when(check.condition(), F.struct(F.lit(check.kind).alias("check_kind"), F.lit(check.target).alias("target")))
-        for check in row_checks
-    ]
-    failing = rows.where(any_of(check.condition() for check in row_checks))
-    return failing.select(F.inline(F.array(*failed)), "*").where("target is not null")
+    failing = rows.where(" or ".join(f"({check.condition})" for check in row_checks))
+    failed = ", ".join(f"if({check.condition}, struct({', '.join(check.labels)}), null)" for check in row_checks)
+    return failing.selectExpr(f"inline(array({failed}))", "*").where("target is not null")
 
 
 def find_failures(layers: Layers, declared: Sequence[Check] = BUILD_CHECKS) -> DataFrame:
     """What fails which check: ``check_kind``, ``target``, the ``failure`` as JSON, and ``failing_rows``."""
 
-    def described(failures: DataFrame, columns: Sequence[str]) -> DataFrame:
-        failure = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-        return failures.select("check_kind", "target", failure.alias("failure"), F.col("failing_rows").cast("bigint"))
+    def as_json(rows: DataFrame) -> str:
+        values = ", ".join(f"`{name}`" for name in rows.columns if name != "failing_rows")
+        return f"to_json(struct({values}), map('ignoreNullFields', 'false')) as failure"
 
     found = []
     for layer, rows in layers.items():
         if row_checks := [check for check in declared if check.condition and check.layer == layer]:
-            found.append(described(row_failures(rows, row_checks).withColumn("failing_rows", F.lit(1)), rows.columns))
+            failures = row_failures(rows, row_checks)
+            found.append(failures.selectExpr("check_kind", "target", as_json(rows), "1L as failing_rows"))
     for check in declared:
         if check.query:
-            rows = check.query(layers)
-            labelled = rows.withColumns({"check_kind": F.lit(check.kind), "target": F.lit(check.target)})
-            found.append(described(labelled, [name for name in rows.columns if name != "failing_rows"]))
+            failures = check.query(layers)
+            found.append(failures.selectExpr(*check.labels, as_json(failures), "failing_rows"))
     return union_all(found)
 
 

@@ -61,6 +61,14 @@ STATE_SCHEMA = (
     "order_id bigint, customer_id bigint, status string, amount decimal(10,2), changed_at timestamp_ntz, "
     "latest_tx_seq bigint, is_deleted boolean, deleted_at timestamp_ntz"
 )
+PUBLISHED_SCHEMAS = {
+    DIM_ORDER: f"order_key decimal(20,0), customer_key decimal(20,0), {STATE_SCHEMA}, published_at timestamp_ntz",
+    DIM_CUSTOMER: "customer_key decimal(20,0), customer_id bigint, published_at timestamp_ntz",
+    FACT: (
+        "tx_seq bigint, order_id bigint, customer_id bigint, op string, status string, amount decimal(10,2), "
+        "changed_at timestamp_ntz, source_file string, published_at timestamp_ntz"
+    ),
+}
 LEDGER_SCHEMA = "source_file string, load_no bigint, loaded_at timestamp_ntz"
 AUDIT_SCHEMA = "model_name string, row_count bigint, invocation_id string, loaded_at timestamp_ntz"
 RUN_LOG_SCHEMA = (

@@ -26,6 +26,9 @@ def build_session(app_name: str = "changefold", settings: dict[str, str] | None
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the Python call site of every column takes longer than planning most queries.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
@@ -35,6 +38,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
     """Apply runtime settings inside the block, then put the old values back."""
@@ -77,7 +85,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor storage inside the block. Lost blocks are recomputed."""
-    rows.persist()
+    # Without this, even a handful of rows would be cached in as many partitions as the largest shuffle.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -52,7 +52,9 @@ def _export(draft: Draft, name: str, rows: DataFrame) -> Row:
     def optional(column: str) -> Column:
         return F.col(column) if column in rows.columns else F.lit(None)
 
-    proof = [F.count("*").alias("row_count"), F.zeroifnull(F.bit_xor(F.xxhash64(*rows.columns))).alias("checksum")]
+    # Twenty bits of each row's hash leave room to add up trillions of them.
+    checksum = F.zeroifnull(F.sum(F.shiftright(F.xxhash64(*rows.columns), 44)))
+    proof = [F.count("*").alias("row_count"), checksum.alias("checksum")]
     source = Observation()
     exported = draft.replace(name, rows.observe(source, *proof), file_format="json")
     totals = exported.agg(

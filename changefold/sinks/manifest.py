@@ -46,22 +46,22 @@ class Table:
         return replace(self, parts=(*self.parts, part), row_count=self.row_count + added)
 
     def parts_to_merge(self, max_parts: int) -> list[Part]:
-        """The newest parts that should be rewritten as one, to keep reads cheap. Usually none.
+        """The newest parts, if they should be rewritten as one to keep reads cheap. Usually none.
 
-        A part that outweighs all later ones is left alone, so a row is rewritten only when that at
-        least doubles its part. All parts are merged once more rows are retracted than remain.
+        An old part that outweighs all later ones is left alone, so small commits don't keep
+        rewriting a large table. All parts are merged once more rows are retracted than remain.
         """
         if sum(part.rows for part in self.parts if part.retracted) > self.row_count:
             return list(self.parts)
         if len(self.parts) <= max_parts:
             return []
-        additions = [part for part in self.parts if not part.retracted]
-        settled = 0
-        for place, part in enumerate(additions):
-            if part.rows <= sum(later.rows for later in additions[place + 1 :]):
+        merged = list(self.parts)
+        for oldest in (part for part in self.parts if not part.retracted):
+            later = [part for part in self.parts if part.number > oldest.number]
+            if 2 * len(later) <= len(self.parts) or oldest.rows <= sum(part.rows for part in later):
                 break
-            settled = part.number
-        return [part for part in self.parts if part.number > settled]
+            merged = later
+        return merged
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ def records_from_texts(files: DataFrame) -> DataFrame:
     tasks, and gathers many short ones into output files of a useful size.
     """
     named = files.withColumn("names", csv.header_names(csv.first_record(F.col("file_text"))))
-    indexed = named.select("source_file", "file_text", _field_indexes(F.col("names")).alias("indexes"))
+    indexed = named.select("source_file", "file_text", _field_indexes())
     records = indexed.select(
         "source_file", "indexes", F.posexplode(csv.later_records(F.col("file_text"))).alias("skipped", "record")
     )
@@ -64,22 +64,20 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         numbered.where(~is_whole).groupBy(*STAMPS).agg(F.array_join(pieces["line"], "\n").alias("record"))
     )
     headers = records.where("row_num = 0").select("source_file", csv.header_names(F.col("record")).alias("names"))
-    indexes = checkpoint(headers.select("source_file", _field_indexes(F.col("names")).alias("indexes")))
+    indexes = checkpoint(headers.select("source_file", _field_indexes()))
     return _pick_fields(records.where("row_num > 0").join(indexes, "source_file"))
 
 
-def _field_indexes(names: Column) -> Column:
-    return F.struct(*(csv.last_index(names, name).alias(name) for name in CHANGE_FIELDS))
+def _field_indexes() -> Column:
+    return csv.last_indexes(F.col("names"), CHANGE_FIELDS).alias("indexes")
 
 
 def _pick_fields(records: DataFrame) -> DataFrame:
-    split = records.withColumn("fields", csv.split_fields(F.col("record")))
-    picked = split.select(
+    return records.withColumn("fields", csv.split_fields(F.col("record"))).selectExpr(
         "source_file",
-        F.col("row_num").cast("bigint"),
-        *(csv.unquote(F.get("fields", F.col("indexes")[name])).alias(name) for name in CHANGE_FIELDS),
+        "bigint(row_num) as row_num",
+        *(f"nullif(get(fields, indexes[{place}]), '') as {name}" for place, name in enumerate(CHANGE_FIELDS)),
     )
-    return picked.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in CHANGE_FIELDS})
 
 
 def with_types(records: DataFrame) -> DataFrame:
@@ -93,5 +91,5 @@ def with_types(records: DataFrame) -> DataFrame:
         *(parse_strictly(F.col(name), kind).alias(name) for name, kind in FIELD_TYPES.items()),
         F.struct(*CHANGE_FIELDS).alias("delivered"),
     )
-    lost = {name: F.col(name).isNull() & F.col("delivered")[name].isNotNull() for name in CHANGE_FIELDS}
+    lost = {name: F.expr(f"{name} is null and delivered.{name} is not null") for name in CHANGE_FIELDS}
     return typed.withColumn("bad_fields", names_where(lost))

@@ -20,6 +20,8 @@ from changefold.sources.change_files import SUFFIX, only_change_files, records_f
 MAX_FILES_PICKED_BY_NAME = 1_000
 # By default a file stream ignores a file that is a week older than the newest it has seen.
 NO_AGE_LIMIT = "36500d"
+# A first sieve for listings. The exact ending is tested on the unescaped name.
+_PATTERN = "*csv"
 _FILE_ENTRY = "path string, modificationTime timestamp, length bigint, content binary"
 # What Hadoop paths cannot hold, the first characters that make Spark skip a file, and the escape itself.
 _UNSAFE_IN_NAME = re.compile(r"[/:\x00-\x1f]|^[._]|%")
@@ -65,29 +67,49 @@ class IncomingFolder:
         files.select("file_name", "file_text").mapInArrow(write, "file_name string").count()
         return IncomingFolder(spark, folder.path, escaped_names=True)
 
-    def listing(self) -> DataFrame:
-        """The ``file_name`` and ``source_file`` of every change file. No file is opened."""
-        # A scan would leave out empty files, which still take their turn in the queue.
-        names = [unquote(uri.rpartition("/")[2]) for uri in self._open().inputFiles()]
-        rows = [(unquote(name) if self.escaped_names else name,) for name in names]
-        return only_change_files(local_table(self.spark, rows, "file_name string"))
-
-    def arrival_times(self) -> DataFrame:
-        """The ``file_name``, ``source_file`` and ``modified_at`` of every change file that is not empty."""
-        entries = self.spark.read.load(literal_path(self.path), "binaryFile", pathGlobFilter=f"*{SUFFIX}")
-        return self._described(entries)
+    def files(self) -> ChangeFiles:
+        """The change files that are in the folder now."""
+        return ChangeFiles(self)
 
     def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
-        """The rows of :meth:`arrival_times` as a stream, in which each file comes once."""
+        """The rows of :meth:`ChangeFiles.arrival_times` as a stream, in which each file comes once."""
         entries = self.spark.readStream.load(
             literal_path(self.path),
             format="binaryFile",
             schema=_FILE_ENTRY,
-            pathGlobFilter=f"*{SUFFIX}",
+            pathGlobFilter=_PATTERN,
             maxFilesPerTrigger=files_per_batch,
             maxFileAge=NO_AGE_LIMIT,
         )
-        return self._described(entries)
+        return _arrival_times(entries, self.file_name())
+
+    def file_name(self) -> Column:
+        """The name of the file that a scanned row comes from."""
+        # Spark reports names percent-encoded, but with + standing for itself.
+        name = F.col("_metadata.file_name")
+        for _ in range(2 if self.escaped_names else 1):
+            name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return name.alias("file_name")
+
+
+class ChangeFiles:
+    """The files of an incoming folder, listed once."""
+
+    def __init__(self, folder: IncomingFolder) -> None:
+        self._folder = folder
+        self._name = folder.file_name()
+        self._entries = folder.spark.read.load(literal_path(folder.path), "binaryFile", pathGlobFilter=_PATTERN)
+
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and ``source_file`` of every file. No file is opened."""
+        # A scan would leave out empty files, which still take their turn in the queue.
+        names = [unquote(uri.rpartition("/")[2]) for uri in self._entries.inputFiles()]
+        rows = [(unquote(name) if self._folder.escaped_names else name,) for name in names]
+        return only_change_files(local_table(self._folder.spark, rows, "file_name string"))
+
+    def arrival_times(self) -> DataFrame:
+        """The ``file_name``, ``source_file`` and ``modified_at`` of every file that is not empty."""
+        return _arrival_times(self._entries, self._name)
 
     def records(self, among: DataFrame | None = None) -> DataFrame:
         """The stamped text records of all files, or of those whose ``source_file`` is in ``among``.
@@ -95,20 +117,21 @@ class IncomingFolder:
         A file of ordinary size is cut into records by the task that reads it. A larger one is read
         in splits.
         """
+        spark = self._folder.spark
         may_be_wanted, is_exact = (F.lit(True), True) if among is None else self._name_filter(among)
 
         def pick(scan: DataFrame, *columns: Column) -> DataFrame:
-            rows = only_change_files(scan.select(self._file_name(), *columns)).drop("file_name")
+            rows = only_change_files(scan.where(may_be_wanted).select(self._name, *columns)).drop("file_name")
             return rows if is_exact else rows.join(among, "source_file", "left_semi")
 
-        is_large = F.col("_metadata.file_size") > setting(self.spark, MAX_WHOLE_FILE_BYTES)
-        ordinary = self._open(wholetext=True).where(may_be_wanted & ~is_large)
-        large = self._open(lineSep="\n").where(may_be_wanted & is_large)
-        records = records_from_texts(pick(ordinary, F.col("value").alias("file_text")))
-        if large.isEmpty():
+        is_large = F.col("_metadata.file_size") > setting(spark, MAX_WHOLE_FILE_BYTES)
+        records = records_from_texts(pick(self._entries.where(~is_large), F.expr("string(content) as file_text")))
+        if self._entries.where(may_be_wanted & is_large).isEmpty():
             return records
+        lines = spark.read.text(literal_path(self._folder.path), lineSep="\n", pathGlobFilter=_PATTERN)
         place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"))
-        return records.unionByName(records_from_lines(pick(large, place.alias("place"), F.col("value").alias("line"))))
+        placed = pick(lines.where(is_large), place.alias("place"), F.col("value").alias("line"))
+        return records.unionByName(records_from_lines(placed))
 
     def _name_filter(self, among: DataFrame) -> tuple[Column, bool]:
         """A condition that Spark tests before opening a file, and whether only wanted files meet it.
@@ -118,19 +141,9 @@ class IncomingFolder:
         names = among.select(F.concat("source_file", F.lit(SUFFIX)).alias("name"))
         few = [row.name for row in names.take(MAX_FILES_PICKED_BY_NAME + 1)]
         if len(few) <= MAX_FILES_PICKED_BY_NAME:
-            return self._file_name().isin(few), True
-        return self._file_name().between(*names.agg(F.min("name"), F.max("name")).first()), False
+            return self._name.isin(few), True
+        return self._name.between(*names.agg(F.min("name"), F.max("name")).first()), False
 
-    def _described(self, entries: DataFrame) -> DataFrame:
-        modified_at = in_utc(F.col("modificationTime")).alias("modified_at")
-        return only_change_files(entries.select(self._file_name(), modified_at))
 
-    def _open(self, **options: bool | str) -> DataFrame:
-        return self.spark.read.text(literal_path(self.path), pathGlobFilter=f"*{SUFFIX}", **options)
-
-    def _file_name(self) -> Column:
-        """Spark reports names percent-encoded, but with ``+`` standing for itself."""
-        name = F.col("_metadata.file_name")
-        for _ in range(2 if self.escaped_names else 1):
-            name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        return name.alias("file_name")
+def _arrival_times(entries: DataFrame, file_name: Column) -> DataFrame:
+    return only_change_files(entries.select(file_name, in_utc(F.col("modificationTime")).alias("modified_at")))

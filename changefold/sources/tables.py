@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.files import literal_path
-from changefold.schema import AUDIT_SCHEMA, DIM_CUSTOMER, DIM_ORDER, FACT, LANDING_SCHEMA, RUN_LOG_SCHEMA, STATE_SCHEMA
+from changefold.schema import (
+    AUDIT_SCHEMA,
+    DIM_CUSTOMER,
+    DIM_ORDER,
+    FACT,
+    LANDING_SCHEMA,
+    PUBLISHED_SCHEMAS,
+    RUN_LOG_SCHEMA,
+    STATE_SCHEMA,
+)
 from changefold.sources.change_files import only_change_files
 
 INPUT_SCHEMAS = {
@@ -11,10 +20,7 @@ INPUT_SCHEMAS = {
     "change_files": "file_name string, modified_at timestamp_ntz, file_text string",
     "load_ledger": "source_file string, load_no bigint",
     "stored_orders": f"{STATE_SCHEMA}, published_at timestamp_ntz",
-    "stored_changes": (
-        "tx_seq bigint, order_id bigint, customer_id bigint, op string, status string, amount decimal(10,2), "
-        "changed_at timestamp_ntz, source_file string, published_at timestamp_ntz"
-    ),
+    "stored_changes": PUBLISHED_SCHEMAS[FACT],
     "stored_customers": "customer_id bigint, published_at timestamp_ntz",
     "asof_requests": "request_id bigint, order_id bigint, as_of_tx_seq bigint",
     "model_audit": AUDIT_SCHEMA,

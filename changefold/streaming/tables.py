@@ -19,7 +19,7 @@ def file_lander(incoming: IncomingFolder) -> Consumer:
     """Appends the records of each file named by ``incoming.arrivals()`` to the raw landing table."""
 
     def land(draft: Draft, arrived: DataFrame) -> None:
-        draft.append(RAW_LANDING, incoming.records(among=arrived))
+        draft.append(RAW_LANDING, incoming.files().records(among=arrived))
 
     return Consumer("land_files", land)
 
@@ -28,7 +28,7 @@ def file_loader(incoming: IncomingFolder, checks: CheckScope = CheckScope.TOUCHE
     """Runs a load for the files named by ``incoming.arrivals()``. A load that fails its checks stops it."""
 
     def load(draft: Draft, arrived: DataFrame) -> None:
-        report = load_into(draft, incoming, arrived, checks=checks).checks
+        report = load_into(draft, incoming, among=arrived, checks=checks).checks
         if not report.passed:
             commit_if_green(draft, report)
             raise ChecksFailedError(str(report))

@@ -4,11 +4,13 @@ import logging
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changefold.plans import models
-from changefold.plans.deliveries import count_redelivered
-from changefold.plans.log import applied_changes, stage
+from changefold.plans.deliveries import APPLIED, REDELIVERED, with_outcomes
+from changefold.plans.log import stage
 from changefold.quality.suite import CheckReport, layers_of, run_checks
 from changefold.schema import (
     AUDIT,
@@ -20,10 +22,11 @@ from changefold.schema import (
     LANDING_SCHEMA,
     LAST_RESET,
     ORDER_STATE,
+    PUBLISHED_SCHEMAS,
     RAW_LANDING,
     REDELIVERED_TOTAL,
 )
-from changefold.session import concurrently, local_table
+from changefold.session import concurrently
 from changefold.sinks.warehouse import Draft, Version, Warehouse
 from changefold.workflows.landing import replace_landing
 from changefold.workflows.records import commit_if_green, record_run, tally
@@ -46,7 +49,7 @@ class Mode(StrEnum):
     FULL_REFRESH = "full_refresh"
     """Keep only what it builds."""
     RESET = "reset"
-    """Start over: empty every table but the audit, the ledger and the run log included."""
+    """Start over: keep the audit, and empty all other tables, even the ledger and the run log."""
 
 
 @dataclass(frozen=True)
@@ -84,9 +87,7 @@ def build(
     if landing is None:
         landing = _own_landing(draft)
 
-    _, draft.marks[REDELIVERED_TOTAL] = concurrently(
-        spark, lambda: _write_layers(draft, landing, mode), lambda: count_redelivered(landing)
-    )
+    _publish_tables(draft, _write_change_log(draft, landing), mode)
     report, counted = concurrently(
         spark, lambda: _check_layers(draft, landing) if checked else CheckReport(), lambda: tally(draft)
     )
@@ -103,9 +104,16 @@ def _own_landing(draft: Draft) -> DataFrame:
     return draft.read_or_empty(LANDING, LANDING_SCHEMA)
 
 
-def _write_layers(draft: Draft, landing: DataFrame, mode: Mode) -> None:
-    changes = draft.replace(CHANGE_LOG, stage(applied_changes(landing)))
+def _write_change_log(draft: Draft, landing: DataFrame) -> DataFrame:
+    """The redeliveries are counted for the run log in the same pass that drops them."""
+    outcome, dropped = F.col("outcome"), Observation()
+    deliveries = with_outcomes(landing).observe(dropped, F.count_if(outcome == REDELIVERED).alias("rows"))
+    changes = draft.replace(CHANGE_LOG, stage(deliveries.where(outcome == APPLIED)))
+    draft.marks[REDELIVERED_TOTAL] = dropped.get["rows"]
+    return changes
+
 
+def _publish_tables(draft: Draft, changes: DataFrame, mode: Mode) -> None:
     def publish_orders() -> None:
         states = draft.replace(ORDER_STATE, models.order_states(changes))
         publish(draft, DIM_ORDER, models.dim_order(states, draft.run_time), mode)
@@ -124,11 +132,8 @@ def _check_layers(draft: Draft, landing: DataFrame) -> CheckReport:
 
 
 def _reset(draft: Draft) -> Build:
-    nothing = local_table(draft.spark, [], LANDING_SCHEMA)
-    draft.create(LANDING, nothing.schema)
-    draft.create(DIM_ORDER, models.dim_order(models.order_states(nothing), draft.run_time).schema)
-    draft.create(DIM_CUSTOMER, models.dim_customer(nothing, draft.run_time).schema)
-    draft.create(FACT, models.fact_order_change(nothing, draft.run_time).schema)
+    for name, schema in {LANDING: LANDING_SCHEMA, **PUBLISHED_SCHEMAS}.items():
+        draft.create(name, StructType.fromDDL(schema))
     for name in set(draft.names()) - {AUDIT}:
         draft.truncate(name)
     draft.marks = {LAST_RESET: draft.number}

@@ -21,11 +21,11 @@ def land_next(warehouse: Warehouse, incoming: IncomingFolder) -> str | None:
     Returns the file's name, or None if none was waiting. Ledger and table are committed together,
     so a run that is stopped picks the same file again.
     """
-    draft = warehouse.draft()
-    first_waiting = queue(incoming.listing(), read_ledger(draft)).where("queue_position = 1")
+    draft, files = warehouse.draft(), incoming.files()
+    first_waiting = queue(files.listing(), read_ledger(draft)).where("queue_position = 1")
     picked = record_loads(draft, first_waiting).first()
     if picked or RAW_LANDING not in draft:
-        draft.replace(RAW_LANDING, incoming.records(among=read_ledger(draft)))
+        draft.replace(RAW_LANDING, files.records(among=read_ledger(draft)))
         draft.commit()
     return picked.source_file if picked else None
 
@@ -33,7 +33,7 @@ def land_next(warehouse: Warehouse, incoming: IncomingFolder) -> str | None:
 def land_typed(warehouse: Warehouse, incoming: IncomingFolder) -> None:
     """Rebuild the landing table and its quarantine from all files."""
     draft = warehouse.draft()
-    replace_landing(draft, incoming.records())
+    replace_landing(draft, incoming.files().records())
     draft.commit()
 
 
@@ -50,7 +50,7 @@ def append_landing(draft: Draft, records: DataFrame, required: Sequence[str] = (
     A record with an ill-formed value, or without a ``required`` field, goes to the quarantine
     instead: as it was delivered, and with these fields named in ``bad_fields`` and ``missing_fields``.
     """
-    missing = names_where({name: F.col("delivered")[name].isNull() for name in required})
+    missing = names_where({name: F.isnull(f"delivered.{name}") for name in required})
     is_bad = F.col("bad_fields").isNotNull() | F.col("missing_fields").isNotNull()
     typed = with_types(records).withColumn("missing_fields", missing)
     with cached(typed.withColumn("delivered", F.when(is_bad, F.col("delivered")))) as judged:

@@ -72,10 +72,8 @@ def load(
     ledger is committed with the tables, so a run can be stopped anywhere and simply started again.
     With nothing waiting, a run changes nothing, except that it makes up for a missed export.
     """
-    draft, files = warehouse.draft(), incoming.listing()
-    if among is not None:
-        files = files.join(among, "source_file", "left_semi")
-    outcome = load_into(draft, incoming, files, max_files, checks)
+    draft = warehouse.draft()
+    outcome = load_into(draft, incoming, max_files, among, checks)
     if outcome.files:
         commit_if_green(draft, outcome.checks)
     if not outcome.checks.passed:
@@ -88,20 +86,22 @@ def load(
 def load_into(
     draft: Draft,
     incoming: IncomingFolder,
-    files: DataFrame,
     max_files: int | None = None,
+    among: DataFrame | None = None,
     checks: CheckScope = CheckScope.TOUCHED,
 ) -> Load:
-    """Write all that a load of ``files`` changes to a draft. Files that the ledger lists are passed over."""
+    """Write all that a :func:`load` changes to a draft, without committing it."""
     if draft.row_count(RAW_LANDING):
         raise ValueError(f"{draft.warehouse.root} is built from its raw landing table, which a load would bypass.")
-    waiting = queue(files, read_ledger(draft))
+    files = incoming.files()
+    candidates = files.listing() if among is None else files.listing().join(among, "source_file", "left_semi")
+    waiting = queue(candidates, read_ledger(draft))
     picked = record_loads(draft, waiting if max_files is None else waiting.where(F.col("queue_position") <= max_files))
     file_count, last_file = picked.agg(F.count("*"), F.max_by("source_file", "load_no")).first()
     if not file_count:
         return Load()
 
-    landed = append_landing(draft, incoming.records(among=picked), _REQUIRED_FIELDS)
+    landed = append_landing(draft, files.records(among=picked), _REQUIRED_FIELDS)
     update = extend_fact(draft, landed)
     redelivered, _ = concurrently(
         draft.spark, lambda: _newly_redelivered(draft, landed, update), lambda: advance_dimensions(draft, update)

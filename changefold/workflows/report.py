@@ -9,9 +9,38 @@ from pyspark.sql import functions as F
 from changefold.operators.keyed import union_all
 from changefold.plans import models, runs
 from changefold.plans.files import annotated_queue
-from changefold.schema import DIM_ORDER, FACT, ORDER_AS_OF
+from changefold.schema import (
+    AUDIT,
+    AUDIT_SCHEMA,
+    DIM_ORDER,
+    FACT,
+    OPEN_ORDERS,
+    ORDER_AS_OF,
+    PUBLISHED_SCHEMAS,
+    RUN_LOG,
+    RUN_LOG_SCHEMA,
+)
 from changefold.session import concurrently, local_table
 from changefold.sinks.warehouse import Version, Warehouse
+from changefold.sources.incoming import IncomingFolder
+from changefold.workflows.records import read_ledger
+
+_SUMMARY_SCHEMA = (
+    "generated_at timestamp_ntz, files_loaded bigint, files_pending bigint, next_file string, orders_total bigint, "
+    "orders_open bigint, orders_deleted bigint, changes_applied bigint, redelivered_ignored bigint"
+)
+
+
+def report_on(version: Version, incoming: IncomingFolder, target: Warehouse) -> Version:
+    """Publish the report on one version of a warehouse and its incoming folder."""
+    return publish_report(
+        target,
+        {name: version.read_or_empty(name, schema) for name, schema in PUBLISHED_SCHEMAS.items()},
+        files=incoming.files().listing(),
+        ledger=read_ledger(version),
+        audit=version.read_or_empty(AUDIT, AUDIT_SCHEMA),
+        run_log=version.read_or_empty(RUN_LOG, RUN_LOG_SCHEMA),
+    )
 
 
 def publish_report(
@@ -28,42 +57,35 @@ def publish_report(
     sections are ``summary``, ``row_counts``, ``files_loaded``, ``files_pending``, ``recent_audit``,
     ``run_history`` and one ``sample_<model>`` per model.
     """
-    spark, draft, published = target.spark, target.draft(), models.with_marts(tables)
+    spark, draft = target.spark, target.draft()
     write = partial(draft.replace, file_format="json")
     lists = {
         "files_loaded": ledger,
         "files_pending": annotated_queue(files, ledger),
         "recent_audit": runs.recent_audit(audit),
         "run_history": runs.recent_runs(run_log),
-        **{f"sample_{name}": runs.sample(rows) for name, rows in published.items()},
+        **{f"sample_{name}": runs.sample(rows) for name, rows in models.with_marts(tables).items()},
     }
-
-    def size(name: str) -> int:
-        return models.order_as_of_size(published[FACT]) if name == ORDER_AS_OF else published[name].count()
-
-    sizes, *_ = concurrently(
+    last_redelivered = F.zeroifnull(F.max_by("redelivered_ignored", F.struct("run_at", "run_id")))
+    sizes, orders, as_of_size, redelivered, *_ = concurrently(
         spark,
-        lambda: {name: size(name) for name in published},
+        lambda: {name: rows.count() for name, rows in tables.items()},
+        lambda: models.order_totals(tables[DIM_ORDER]).first(),
+        lambda: models.order_as_of_size(tables[FACT]),
+        lambda: run_log.where("failed = 0").agg(last_redelivered).first()[0],
         *(partial(write, name, rows) for name, rows in lists.items()),
     )
+    sizes |= {OPEN_ORDERS: orders.orders_open, ORDER_AS_OF: as_of_size}
+    next_file = draft.read("files_pending").agg(F.min_by("source_file", "queue_position")).first()[0]
+    queue = (draft.row_count("files_loaded"), draft.row_count("files_pending"), next_file)
+    summary = (draft.run_at, *queue, *orders, sizes[FACT], redelivered)
     write("row_counts", local_table(spark, sizes.items(), "model_name string, row_count bigint").coalesce(1))
-
-    redelivered = run_log.where("failed = 0").agg(F.max_by("redelivered_ignored", F.struct("run_at", "run_id")))
-    summary = models.order_totals(published[DIM_ORDER]).select(
-        draft.run_time.alias("generated_at"),
-        F.lit(draft.row_count("files_loaded")).alias("files_loaded"),
-        F.lit(draft.row_count("files_pending")).alias("files_pending"),
-        draft.read("files_pending").where("is_next").select("source_file").scalar().alias("next_file"),
-        "*",
-        F.lit(sizes[FACT]).alias("changes_applied"),
-        F.zeroifnull(redelivered.scalar()).alias("redelivered_ignored"),
-    )
-    write("summary", summary)
+    write("summary", local_table(spark, [summary], _SUMMARY_SCHEMA))
     draft.commit()
     return draft
 
 
 def report_entries(report: Version) -> DataFrame:
     """All sections of a report in one table: the ``section`` and each of its rows as a JSON ``entry``."""
-    entry = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return union_all(report.read(name).select(F.lit(name).alias("section"), entry.alias("entry")) for name in report.names())
+    entry = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("entry")
+    return union_all(report.read(name).select(F.lit(name).alias("section"), entry) for name in report.names())
