@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as database:
         for name in INPUT_SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
@@ -43,3 +45,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     layouts = [[(field.name, str(field.type)) for field in table.schema] for table in (found, expected)]
     assert layouts[0] == layouts[1], layouts
     assert_rows(found, bag(expected))
+
+
+def column(table: DataFrame, name: str) -> list:
+    """The values of one column, in ascending order."""
+    return [row[0] for row in table.select(name).orderBy(name).collect()]
