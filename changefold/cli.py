@@ -61,7 +61,7 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
     outcome = load(warehouse, incoming, args.files, checks=args.checks, export_to=exports)
     if args.report:
         report_on(warehouse.live(), incoming, Warehouse(spark, args.report))
-    print(f"{outcome.files} files through {outcome.last_file}: {outcome.checks}" if outcome.files else "nothing to load")
+    print(outcome)
     return not outcome.checks.passed
 
 

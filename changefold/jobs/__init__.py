@@ -3,5 +3,10 @@
 A job that writes tables also takes ``warehouse_dir``. Without it, the job writes to a new folder in
 the shared scratch space named by ``spark.checkpoint.dir``.
 
+The descriptions share some words. A *batch* is one source file, and files are ordered by the bytes
+of their names. The *applied* copy of a change is the one that landed first, by file and then row.
+An order's *history* is its applied changes by ``tx_seq``, leaving out those that lack the number or
+the order. An order is *open* if it has an op and none of its ops is a delete.
+
 Where plain SQL can say what a job returns, ``sql/<job>.sql`` does so, and the tests compare the two.
 """

@@ -8,75 +8,133 @@ from changefold.sources.tables import read_landing, read_table
 
 
 def order_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order's changes in sequence, marking those that came after its delete."""
+    """Every order's changes in sequence, marking those that came after its delete.
+
+    ``step`` numbers an order's history from 1, and ``is_current`` marks its end. ``after_delete`` is
+    only a label: such a change does supply the order's values.
+    """
     return history.timeline(read_landing(spark, data_dir))
 
 
 def noop_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The updates that changed no value and should not read as real changes."""
+    """The updates that changed no value and should not read as real changes.
+
+    An update is listed if customer, status and amount equal those of the previous change in its order's
+    history, ``previous_tx_seq``. Null equals null.
+    """
     return history.noop_updates(read_landing(spark, data_dir))
 
 
 def column_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each real update, which columns changed, from what and to what."""
+    """For each real update, which columns changed, from what and to what.
+
+    One row per update and changed column among customer, status and amount, with both values as text.
+    """
     return history.column_changes(read_landing(spark, data_dir))
 
 
 def order_history_intervals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write all order versions with their validity ranges, so that past states need no replay."""
+    """Write all order versions with their validity ranges, so that past states need no replay.
+
+    A version lasts while customer, status, amount and delete flag stay the same. It is valid from
+    ``valid_from_seq`` up to, but not including, ``valid_to_seq``, which is null for the current one.
+    """
     return Warehouse(spark, warehouse_dir).save("order_versions", history.versions(read_landing(spark, data_dir)))
 
 
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all of ``asof_requests``: the state of an order at a position in the log."""
+    """Answer all of ``asof_requests``: the state of an order at a position in the log.
+
+    One row per request, from the order's last change at or below that position. ``found`` is false if
+    there is none, or the request holds a null.
+    """
     return history.answers(read_landing(spark, data_dir), read_table(spark, data_dir, "asof_requests"))
 
 
 def clock_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes whose source clock runs against the sequence."""
+    """The changes whose source clock runs against the sequence.
+
+    Each is stamped ``seconds_behind`` the latest time earlier in its order's history, so ordering by
+    time would misplace it. Where it ``is_current``, that would give the wrong current state.
+    """
     return history.clock_regressions(read_landing(spark, data_dir))
 
 
 def lifecycle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing inserts, second inserts, second deletes and changes after a delete."""
+    """Missing inserts, second inserts, second deletes and changes after a delete.
+
+    One row per change and ``anomaly``, as signs of a faulty source. An order of ``stored_orders`` was
+    opened before the log starts, and needs no insert.
+    """
     return history.lifecycle_anomalies(read_landing(spark, data_dir), read_table(spark, data_dir, "stored_orders"))
 
 
 def post_delete_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deleted orders that kept changing, with their values at deletion and now."""
+    """The deleted orders that kept changing, with their values at deletion and now.
+
+    The order table shows the latest values even of a deleted order. ``values_differ`` tells where those
+    are not the ones it was deleted with.
+    """
     return history.post_delete_overwrites(read_landing(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How orders move between statuses, and how long they stay before each move."""
+    """How orders move between statuses, and how long they stay before each move.
+
+    One row per pair of statuses, with the number of moves and of orders, and the mean and exact median
+    stay in seconds. Changes without a status are passed over.
+    """
     return history.status_transitions(read_landing(spark, data_dir))
 
 
 def open_order_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open orders that have been pending or paid for three days or more."""
+    """The open orders that have been pending or paid for three days or more.
+
+    An update that keeps the status does not restart the clock. Age is measured against the latest time
+    in the log, so the result is the same whenever the job runs.
+    """
     return history.stuck_orders(read_landing(spark, data_dir))
 
 
 def daily_amount_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rises and falls of open order value, with a balance that ends at the current total."""
+    """Daily rises and falls of open order value, with a balance that ends at the current total.
+
+    Each change moves its order's value to its amount, or to 0 once the order is deleted, and counts on
+    the day of its ``changed_at``. Changes without a time come first, under a null date.
+    """
     return history.daily_movements(read_landing(spark, data_dir))
 
 
 def order_funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the orders opened each day, how many went on to be paid, shipped, cancelled or deleted."""
+    """Of the orders opened each day, how many went on to be paid, shipped, cancelled or deleted.
+
+    An order opens with its first insert, and is left out if it has none. It can count in several
+    columns.
+    """
     return orders.funnel_by_day(read_landing(spark, data_dir))
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per customer: its current orders, their open value, and its rank by that value."""
+    """Per customer: its current orders, their open value, and its rank by that value.
+
+    An order counts for the customer that holds it now, so a former owner may have only zeros. Equal
+    values share a rank.
+    """
     return orders.customer_summary(read_landing(spark, data_dir))
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer ids that are connected by orders that moved between them."""
+    """Group the customer ids that are connected by orders that moved between them.
+
+    Such ids often belong to one real customer. One row per customer, with the smallest id of its group
+    and the group's size. Chains are followed to any length.
+    """
     return orders.linked_customers(read_landing(spark, data_dir))
 
 
 def sample_published_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable preview of the stored orders: the first 120 when sorted by all columns."""
+    """A repeatable preview of the stored orders: the first 120 when sorted by all columns.
+
+    Nulls sort last. Two previews differ only if the table does.
+    """
     return runs.sample(read_table(spark, data_dir, "stored_orders"))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from changefold.operators.keyed import union_all
 from changefold.plans import models, stored
 from changefold.quality import checks, rules, suite
-from changefold.schema import LANDING, OPS, STATUSES
+from changefold.schema import DIM_ORDER, FACT, LANDING, OPS, STATUSES
 from changefold.session import concurrently
 from changefold.sinks.warehouse import Warehouse
-from changefold.sources.tables import read_landing, read_table
+from changefold.sources.tables import read_landing, read_stored_tables, read_table
 from changefold.workflows.build import build
 
 _PRIMARY_KEYS = {"stored_orders": "order_id", "stored_customers": "customer_id", "stored_changes": "tx_seq"}
@@ -28,12 +28,19 @@ _ACCEPTED = {
 
 
 def run_build_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build every layer, run all declared checks on it, and return how each one went."""
+    """Build every layer, run all declared checks on it, and return how each one went.
+
+    One row for each of the 38 checks, with its number of failing rows. A failed check doesn't stop the
+    others, but keeps the build from going live. The failing rows are stored as ``check_failures``.
+    """
     return build(Warehouse(spark, warehouse_dir), read_landing(spark, data_dir)).checks.as_table(spark)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The primary key values that occur more than once in a stored table."""
+    """The primary key values that occur more than once in a stored table.
+
+    Nothing enforces these keys, and a repeated one multiplies rows in every join. Nulls are ignored.
+    """
     failures = union_all(
         checks.repeated_values(read_table(spark, data_dir, table), key).select(
             F.lit(f"{table}.{key}").alias("target"),
@@ -46,7 +53,11 @@ def check_unique_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def check_not_null(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """One row for each required value that a row lacks, with the ids that the row does have."""
+    """One row for each required value that a row lacks, with the ids that the row does have.
+
+    Covers the keys, ops and delete flags of the landing table and the stored tables. Empty text is not
+    null.
+    """
     failures = union_all(
         suite.row_failures(
             read_table(spark, data_dir, table).withColumnRenamed("latest_tx_seq", "tx_seq"),
@@ -54,11 +65,15 @@ def check_not_null(spark: SparkSession, data_dir: str, warehouse_dir: str | None
         )
         for table, columns in _REQUIRED.items()
     )
-    return Warehouse(spark, warehouse_dir).save("missing_values", failures.select("target", "order_id", "customer_id", "tx_seq"))
+    identified = failures.select("target", "order_id", "customer_id", "tx_seq")
+    return Warehouse(spark, warehouse_dir).save("missing_values", identified)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The ops and statuses outside their closed lists, and how many rows hold each."""
+    """The ops and statuses outside their closed lists, and how many rows hold each.
+
+    Text compares exactly, since ``d`` or a padded ``D`` would not be applied as a delete. Null passes.
+    """
     values = union_all(
         read_table(spark, data_dir, table)
         .where(checks.is_unaccepted(column, accepted))
@@ -71,7 +86,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def check_relationships(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The foreign key values of the stored tables that have no parent row."""
+    """The foreign key values of the stored tables that have no parent row.
+
+    An order needs its customer and a change its order, or joins lose them. A deleted order is a valid
+    parent, and a null key passes.
+    """
 
     def orphans_of(child: str, parent: str) -> DataFrame:
         key = _PRIMARY_KEYS[parent]
@@ -83,26 +102,45 @@ def check_relationships(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def check_no_deleted_order_open(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The deleted orders that nevertheless show in the open orders mart."""
+    """The deleted orders that nevertheless show in the open orders mart.
+
+    That happens when a broken write leaves two versions of an order. ``failing_rows`` is its number of
+    open rows times that of its deleted ones.
+    """
     orders = read_table(spark, data_dir, "stored_orders")
     failures = checks.deleted_but_open(models.open_orders(orders), orders)
     return Warehouse(spark, warehouse_dir).save("deleted_but_open", failures)
 
 
 def check_no_resurrection(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The orders that read as not deleted although their history holds a delete."""
-    failures = checks.resurrected(read_table(spark, data_dir, "stored_changes"), read_table(spark, data_dir, "stored_orders"))
+    """The orders that read as not deleted although their history holds a delete.
+
+    No later change excuses that. ``failing_rows`` is the number of deletes times that of undeleted
+    rows.
+    """
+    tables = read_stored_tables(spark, data_dir)
+    failures = checks.resurrected(tables[FACT], tables[DIM_ORDER])
     return Warehouse(spark, warehouse_dir).save("resurrected_orders", failures)
 
 
 def reconcile_stored_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Where the stored order table disagrees with a replay of the stored history."""
-    problems = stored.disagreements(read_table(spark, data_dir, "stored_orders"), read_table(spark, data_dir, "stored_changes"))
+    """Where the stored order table disagrees with a replay of the stored history.
+
+    One row per order and problem: ``missing_order``, ``no_history``, ``repeated_order``, a ``stale``
+    sequence number, ``wrong_values`` for the right one, or a ``wrong_flag``.
+    """
+    tables = read_stored_tables(spark, data_dir)
+    problems = stored.disagreements(tables[DIM_ORDER], tables[FACT])
     return Warehouse(spark, warehouse_dir).save("order_disagreements", problems)
 
 
 def quarantine_bad_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split the landed rows into a clean landing table and a quarantine, and return the quarantine."""
+    """Split the landed rows into a clean landing table and a quarantine, and return the quarantine.
+
+    The clean rows pass the checks of a build. Each other row has its ``reasons``, and
+    ``has_valid_copy`` tells whether the change survives in another delivery or has to be requested
+    again.
+    """
     landing, draft = read_landing(spark, data_dir), Warehouse(spark, warehouse_dir).draft()
     quarantined, _ = concurrently(
         spark,

@@ -18,22 +18,38 @@ log = logging.getLogger(__name__)
 
 
 def approx_distinct_by_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate distinct orders and customers per batch and so far, from a stored sketch per file."""
+    """Estimate distinct orders and customers per batch and so far, from a stored sketch per file.
+
+    The sketches combine, so a new file needs no rereading of old ones. Their standard error is below
+    1%. All landed rows count, and null ids are ignored.
+    """
     return estimates.distinct_ids(sketch_new_files(Warehouse(spark, warehouse_dir), read_landing(spark, data_dir)))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of open order amounts by status."""
+    """Estimate the median and upper quantiles of open order amounts by status.
+
+    Each of ``p50``, ``p90`` and ``p99`` is a real amount whose rank is off by at most 0.01% of the
+    group.
+    """
     return estimates.amount_quantiles(read_landing(spark, data_dir))
 
 
 def approx_hot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the orders and customers that flood the feed, without counting every key."""
+    """Spot the orders and customers that flood the feed, without counting every key.
+
+    Every id with 1% of the landed rows is listed, and none with less than half of that. A retry loop at
+    the source shows up here first.
+    """
     return estimates.hot_keys(read_landing(spark, data_dir))
 
 
 def approx_seen_sequence_filter(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a Bloom filter of the published sequence numbers, and screen the deliveries against it."""
+    """Store a Bloom filter of the published sequence numbers, and screen the deliveries against it.
+
+    One row per landed row that has a ``tx_seq``. Where ``maybe_published`` is false the change is
+    certainly new, so only the others need an exact lookup.
+    """
     warehouse, name = Warehouse(spark, warehouse_dir), "published_sequences"
     save_filter(warehouse, name, BloomFilter.build(read_table(spark, data_dir, "stored_changes"), "tx_seq"))
     deliveries = read_landing(spark, data_dir).where("tx_seq is not null").select(*STAMPS, "tx_seq")
@@ -41,7 +57,11 @@ def approx_seen_sequence_filter(spark: SparkSession, data_dir: str, warehouse_di
 
 
 def predict_order_deletion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Fit and save the deletion model, and score the fifth of the orders that was held out from it."""
+    """Fit and save the deletion model, and score the fifth of the orders that was held out from it.
+
+    ``delete_probability`` is the chance that an order is deleted later, judging by its insert alone.
+    Log loss and ROC area on the held-out orders are stored as ``deletion_model_quality``.
+    """
     orders = checkpoint(deletion.labelled_openings(read_landing(spark, data_dir)))
     held_out = F.col("order_id") % 5 == 0
     draft = Warehouse(spark, warehouse_dir).draft()
@@ -55,7 +75,12 @@ def predict_order_deletion(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def forecast_hourly_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store next week's hourly forecast, and return the same model's forecast of the last week."""
+    """Store next week's hourly forecast, and return the same model's forecast of the last week.
+
+    The volume of applied changes tells how to size the loads. The last 168 hours are forecast from
+    earlier ones only; the error, and that of repeating the week before, are stored as
+    ``forecast_errors``.
+    """
     counts = checkpoint(forecast.hourly_counts(read_landing(spark, data_dir)))
     draft = Warehouse(spark, warehouse_dir).draft()
     draft.replace("forecast_next_week", forecast.forecast_week(counts).select("hour_start", "forecast_changes"))
@@ -67,5 +92,9 @@ def forecast_hourly_changes(spark: SparkSession, data_dir: str, warehouse_dir: s
 
 
 def score_unusual_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each batch by how far its size, op mix, nulls, lateness or redeliveries are from the usual."""
+    """Score each batch by how far its size, op mix, nulls, lateness or redeliveries are from the usual.
+
+    One row per file. ``score`` is its largest distance from the median batch in robust standard
+    deviations, and ``unusual_traits`` names what deserves a look.
+    """
     return outliers.score_batches(checkpoint(outliers.batch_profiles(read_landing(spark, data_dir))))

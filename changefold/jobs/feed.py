@@ -8,37 +8,75 @@ from changefold.sources.tables import read_landing, read_table
 
 
 def feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline numbers: orders, open and deleted, changes applied and redeliveries ignored."""
+    """The headline numbers: orders, open and deleted, changes applied and redeliveries ignored.
+
+    Always one row. A redelivery is a row whose ``tx_seq`` is in an earlier file; a repeat within the
+    first file that holds it is dropped too, but not counted.
+    """
     return deliveries.summary(read_landing(spark, data_dir))
 
 
 def classify_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every landed row whether it was applied, redelivered or a repeat."""
+    """Say of every landed row whether it was applied, redelivered or a repeat.
+
+    This answers why a given record had no effect: ``applied_record_key`` points to the copy that did,
+    and ``delivery_rank`` numbers all copies in landing order.
+    """
     return deliveries.classified(read_landing(spark, data_dir))
 
 
 def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dropped copies of a change that say something else than the applied copy."""
+    """The dropped copies of a change that say something else than the applied copy.
+
+    A source should never send two versions of one ``tx_seq``. ``differing_columns`` shows where it did,
+    and ``lost_delete`` marks the worst case, in which only the dropped copy was a delete.
+    """
     return deliveries.conflicts(read_landing(spark, data_dir))
 
 
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files later changes come again, which is how long a consumer has to remember them.
+
+    One row per distance in files between a redelivery and its applied copy. ``share_so_far`` is the
+    share of all redeliveries that a memory of that many files would catch.
+    """
+    return deliveries.redelivery_delays(read_landing(spark, data_dir))
+
+
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of sequence numbers to request from the source again."""
+    """The ranges of sequence numbers to request from the source again.
+
+    One row per run of numbers that never landed, between the lowest and the highest that did, with the
+    first files that hold the numbers on either side.
+    """
     return deliveries.gaps(read_landing(spark, data_dir))
 
 
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load report of every batch: what it held, and what it did to the published tables."""
+    """The load report of every batch: what it held, and what it did to the published tables.
+
+    One row per file. Its rows are counted as redeliveries or else by op. ``fact_rows`` and
+    ``orders_open`` are totals after loading it, while ``orders_added`` and ``orders_deleted`` are its
+    own doing.
+    """
     return batches.load_report(read_landing(spark, data_dir))
 
 
 def batch_offsets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the offset table, which shows what a reader trusting the high-water mark would lose."""
+    """Write the offset table, which shows what a reader trusting the high-water mark would lose.
+
+    One row per file, with the range of its applied sequence numbers and the ``watermark`` after it.
+    ``late_changes`` lie below the previous file's watermark, the furthest by ``max_lag``.
+    """
     return Warehouse(spark, warehouse_dir).save("batch_offsets", batches.offsets(read_landing(spark, data_dir)))
 
 
 def batch_net_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write each load's net effect on the orders, partitioned so that one batch can be read alone."""
+    """Write each load's net effect on the orders, partitioned so that one batch can be read alone.
+
+    One row per file and order that it ``added``, ``updated`` or ``deleted``, with the values before and
+    after. Downstream systems can apply these without knowing of redeliveries or late changes.
+    """
     changes = batches.net_changes(read_landing(spark, data_dir)).hint("rebalance", "batch")
     written = Warehouse(spark, warehouse_dir).save("batch_net_changes", changes, partition_by=["batch"])
     # Spark reads the folder of an empty name back as null.
@@ -46,35 +84,59 @@ def batch_net_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def orders_touched_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch that supplied each order's current values, and whether it was the last one."""
+    """The batch that supplied each order's current values, and whether it was the last one.
+
+    A redelivery, or a late change with a lower ``tx_seq``, alters no value and does not count.
+    """
     return batches.last_touches(read_landing(spark, data_dir))
 
 
 def open_book_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and value of open orders by status at the end of every batch."""
+    """The number and value of open orders by status at the end of every batch.
+
+    This is the trend of the point-in-time mart, and like it includes changes that arrived later.
+    """
     return batches.open_book(read_landing(spark, data_dir))
 
 
 def as_of_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where late arrivals rewrote the point-in-time mart after a batch was loaded."""
+    """Where late arrivals rewrote the point-in-time mart after a batch was loaded.
+
+    One row per batch and order that reads differently now (``final_``) than from the files up to that
+    batch (``known_``). Reports made at the time used the known values.
+    """
     return batches.restatements(read_landing(spark, data_dir))
 
 
 def recent_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest 200 rows of the row-count audit."""
+    """The latest 200 rows of the row-count audit.
+
+    ``recency`` numbers them from the newest, over all models together.
+    """
     return runs.recent_audit(read_table(spark, data_dir, "model_audit"))
 
 
 def audit_row_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's size from build to build, flagging tables that shrank and builds that stopped early."""
+    """Each model's size from build to build, flagging tables that shrank and builds that stopped early.
+
+    Upserts never remove a row, so a dimension or the fact may shrink only at a reset, which is a build
+    whose counts are all 0. A build is complete if it audited all five models.
+    """
     return runs.row_count_drift(read_table(spark, data_dir, "model_audit"))
 
 
 def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last twelve runs since the latest reset."""
+    """The last twelve runs since the latest reset.
+
+    Oldest first, failed runs included. The reset is the first entry of the history that it starts.
+    """
     return runs.recent_runs(read_table(spark, data_dir, "run_log"))
 
 
 def run_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each run added: orders opened, orders deleted and redeliveries ignored."""
+    """What each run added: orders opened, orders deleted and redeliveries ignored.
+
+    One row per successful load, as the difference between its totals and those of the successful run
+    before it. A missing total counts as 0.
+    """
     return runs.run_deltas(read_table(spark, data_dir, "run_log"))

@@ -18,26 +18,48 @@ from changefold.schema import (
     STATE_SCHEMA,
 )
 from changefold.sinks.warehouse import Warehouse
-from changefold.sources.change_files import only_change_files, with_types
+from changefold.sources.change_files import with_types
 from changefold.sources.incoming import IncomingFolder
-from changefold.sources.tables import read_file_listing, read_table
+from changefold.sources.tables import read_change_files, read_table
 from changefold.workflows.adopt import adopt
 from changefold.workflows.landing import land_next, land_typed
 from changefold.workflows.load import CheckScope, load
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change files that still wait to be loaded, in pickup order."""
-    return files.annotated_queue(read_file_listing(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
+    """The change files that still wait to be loaded, in pickup order.
+
+    One row per ``*.csv`` file that the ledger doesn't list. ``sorts_before_loaded`` warns of a file
+    whose name precedes a loaded one, because its copies would replace changes applied already.
+    """
+    listing = read_change_files(spark, data_dir).drop("file_text")
+    return files.annotated_queue(listing, read_table(spark, data_dir, "load_ledger"))
+
+
+def preview_next_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the next waiting file would do, so that it can be looked at beforehand.
+
+    One row per record of that file, as written. Its ``effect`` is ``new``, ``replaces`` a change
+    applied from a greater file name, ``redelivered``, ``repeat`` within the file, or ``quarantined``.
+    """
+    return files.preview_next(read_change_files(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
 
 
 def file_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change files with an unexpected header, whose missing columns would load as null unnoticed."""
-    return files.header_drift(only_change_files(read_table(spark, data_dir, "change_files")))
+    """The change files with an unexpected header, whose missing columns would load as null unnoticed.
+
+    One row per such file, naming the columns it lacks and those it has in excess, and telling whether
+    the expected ones are out of order. Names compare exactly.
+    """
+    return files.header_drift(read_change_files(spark, data_dir))
 
 
 def land_next_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the next waiting file, and return the rebuilt raw landing table with that file's rows marked."""
+    """Add the next waiting file to the ledger, and rebuild the raw landing table from the ledger.
+
+    Returns that table: every record of every listed file as untrimmed text, with ``is_new`` on those
+    of the added file. Since the table follows from the ledger alone, a rerun cannot double a file.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt(warehouse, {LEDGER: read_table(spark, data_dir, "load_ledger")})
     picked = land_next(warehouse, IncomingFolder.unpack(read_table(spark, data_dir, "change_files")))
@@ -46,7 +68,11 @@ def land_next_file(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def land_typed_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Land all files with types, and return the clean and the quarantined records together."""
+    """Land all files with their declared types, setting aside the records with an ill-formed value.
+
+    Returns the landing table and the quarantine together. An ill-formed value reads as null there,
+    and ``bad_fields`` names its column; the quarantine itself keeps the text for mending.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     land_typed(warehouse, IncomingFolder.unpack(read_table(spark, data_dir, "change_files")))
     live = warehouse.live()
@@ -55,16 +81,15 @@ def land_typed_changes(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def load_queue_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Work through the whole incoming folder in three runs, and return the published orders.
+    """Work through the whole incoming folder, from CSV text to exported tables, and return the orders.
 
     The first run loads the files of ``load_ledger``, the second the next waiting file, and the third
     the rest. Runs share nothing but stored state. Bad records are quarantined and don't hold up a run.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    exports = Warehouse(spark, f"{warehouse.root}/export")
     incoming = IncomingFolder.unpack(read_table(spark, data_dir, "change_files"))
     run = partial(load, warehouse, incoming, checks=CheckScope.NONE)
     run(among=read_table(spark, data_dir, "load_ledger"))
     run(max_files=1)
-    run(export_to=exports)
+    run(export_to=Warehouse(spark, f"{warehouse.root}/export"))
     return warehouse.live().read_or_empty(DIM_ORDER, STATE_SCHEMA).select(*STATE_COLUMNS)

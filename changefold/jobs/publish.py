@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.operators.keyed import union_all
-from changefold.plans import batches, models
+from changefold.plans import batches, models, stored
 from changefold.plans.log import applied_changes
 from changefold.schema import (
     AUDIT,
@@ -19,7 +19,7 @@ from changefold.schema import (
 )
 from changefold.sinks.export import export_tables
 from changefold.sinks.warehouse import Draft, Warehouse
-from changefold.sources.tables import read_file_listing, read_landing, read_stored_tables, read_table
+from changefold.sources.tables import read_change_files, read_landing, read_stored_tables, read_table
 from changefold.workflows.adopt import adopt
 from changefold.workflows.bad_files import publish_while_green
 from changefold.workflows.build import Mode, build, publish
@@ -43,26 +43,56 @@ def _upsert_and_audit(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
 
 
 def publish_dim_order(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert the current order states into the order dimension. Deletes only set a flag."""
+    """Upsert the current order states into the order dimension. Deletes only set a flag.
+
+    The dimension starts as a copy of ``stored_orders``. An order of the log replaces all its stored
+    rows, and other rows stay. Returns the whole table with its surrogate keys, and ``refreshed`` on the
+    rows that this run wrote.
+    """
     draft = _draft_over_stored(spark, data_dir, warehouse_dir, DIM_ORDER)
     states = models.order_states(applied_changes(read_landing(spark, data_dir)))
     return _upsert_and_audit(draft, DIM_ORDER, models.dim_order(states, draft.run_time))
 
 
 def publish_dim_customer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert every customer named on an applied change into the customer dimension."""
+    """Upsert every customer named on an applied change into the customer dimension.
+
+    The dimension starts as a copy of ``stored_customers``. Former owners of an order count too, so that
+    every change has its customer. Returns the whole table, with ``refreshed`` on the rows written.
+    """
     draft = _draft_over_stored(spark, data_dir, warehouse_dir, DIM_CUSTOMER)
     customers = models.customers_of(applied_changes(read_landing(spark, data_dir), "customer_id"))
     return _upsert_and_audit(draft, DIM_CUSTOMER, models.dim_customer(customers, draft.run_time))
 
 
 def publish_fact_order_change(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert the applied changes into the change fact."""
+    """Upsert the applied changes into the change fact.
+
+    The fact, which starts as a copy of ``stored_changes``, is the full audit log: deletes, changes
+    after them and invalid values are all kept. Returns the whole table, with ``refreshed`` on the rows
+    written.
+    """
     draft = _draft_over_stored(spark, data_dir, warehouse_dir, FACT)
     changes = applied_changes(read_landing(spark, data_dir))
     return _upsert_and_audit(draft, FACT, models.fact_order_change(changes, draft.run_time))
 
 
+def repair_stored_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Mend the order dimension from the published history, rewriting only the orders that need it.
+
+    Returns their new states. ``repair`` says whether an order was ``restored`` after going missing,
+    ``collapsed`` from several rows, or ``corrected``. No delete is undone, and a rerun finds nothing to
+    do.
+    """
+    draft = _draft_over_stored(spark, data_dir, warehouse_dir, DIM_ORDER)
+    history = read_table(spark, data_dir, "stored_changes")
+    repairs = draft.replace("order_repairs", stored.repairs(draft.read(DIM_ORDER), history))
+    draft.supersede(DIM_ORDER, models.dim_order(repairs, draft.run_time), "order_id")
+    record_audit(draft, {DIM_ORDER: draft.row_count(DIM_ORDER)})
+    draft.commit()
+    return repairs
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run one checked build, and return the control totals of what it built, live or not.
 
@@ -77,7 +107,12 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def gated_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish files up to the first one that fails its checks, and return the orders readers see."""
+    """Publish files up to the first one that fails its checks, and return the orders readers see.
+
+    Readers thus keep a consistent order table while a bad file waits to be mended.
+    ``published_through`` names the last file in it, and the rows that hold up the next are stored as
+    ``blocking_rows``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     gate = publish_while_green(warehouse, read_landing(spark, data_dir))
     orders = warehouse.live().read_or_empty(DIM_ORDER, STATE_SCHEMA)
@@ -85,7 +120,12 @@ def gated_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 
 def reset_and_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Take the stored tables through each build mode in turn, and count their rows after each."""
+    """Take the stored tables through each build mode in turn, and count their rows after each.
+
+    One row per table and phase: as ``stored``; after an ``incremental`` upsert, which keeps keys that
+    the log lacks; after a ``full_refresh``, which drops them; and after a ``reset``, which keeps only
+    the audit.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt(warehouse, read_stored_tables(spark, data_dir) | {LANDING: read_landing(spark, data_dir)})
     phases = {"stored": warehouse.live()}
@@ -101,7 +141,11 @@ def reset_and_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 
 def audit_trail_by_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Backfill the audit with the size that each model had after each load, without replaying the loads."""
+    """Backfill the audit with the size that each model had after each load, without replaying the loads.
+
+    One row per batch and model, counting the applied changes of that file and all before it. Each load
+    is appended to the audit under a run id of its own.
+    """
     sizes = batches.model_sizes_by_load(read_landing(spark, data_dir))
     draft = Warehouse(spark, warehouse_dir).draft()
     load_id = F.concat(F.lit(f"{draft.run_id}:"), "batch").alias("invocation_id")
@@ -111,16 +155,24 @@ def audit_trail_by_load(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def export_published_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the stored tables and their marts as JSON, and return the totals read back from the files."""
+    """Export the stored tables and their marts as JSON, and return the totals read back from the files.
+
+    One row per table, with its row count, amount sum and latest change, by which a consumer can tell
+    that its copy is complete. The new export replaces the old one only if it reads back correctly.
+    """
     return export_tables(models.with_marts(read_stored_tables(spark, data_dir)), Warehouse(spark, warehouse_dir))
 
 
 def publish_run_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the status report as JSON, and return every entry of it by section."""
+    """Publish the status report as JSON, and return every entry of it by section.
+
+    The report gives operators the state of the queue, row counts, headline numbers, a sample of each
+    model, the latest audit rows and the recent runs, without access to the tables.
+    """
     report = publish_report(
         Warehouse(spark, warehouse_dir),
         read_stored_tables(spark, data_dir),
-        files=read_file_listing(spark, data_dir),
+        files=read_change_files(spark, data_dir).drop("file_text"),
         ledger=read_table(spark, data_dir, "load_ledger"),
         audit=read_table(spark, data_dir, "model_audit"),
         run_log=read_table(spark, data_dir, "run_log"),

@@ -9,6 +9,7 @@ compared as (
     from loaded window by_batch as (partition by order_id order by batch)
 )
 select batch, order_id,
-    case when was_deleted is null then 'added' when is_deleted > was_deleted then 'deleted' else 'updated' end as change_kind,
+    case when was_deleted is null then 'added' when is_deleted > was_deleted then 'deleted' else 'updated' end
+        as change_kind,
     was.customer_id as old_customer_id, was.status as old_status, was.amount as old_amount, now.*, is_deleted
 from compared where (now, is_deleted) is distinct from (was, was_deleted)

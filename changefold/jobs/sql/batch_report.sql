@@ -16,7 +16,8 @@ select source_file, count(*) as landed_rows,
     count(*) filter (again) as redelivered,
     (select count(*) from applied where applied.source_file <= delivered.source_file) as fact_rows,
     (
-        select count(*) from milestones where first_op_file <= source_file and (first_delete_file <= source_file) is not true
+        select count(*) from milestones
+        where first_op_file <= source_file and (first_delete_file <= source_file) is not true
     ) as orders_open,
     (select count(*) from milestones where first_file = source_file) as orders_added,
     (select count(*) from milestones where first_delete_file = source_file) as orders_deleted

@@ -5,5 +5,6 @@ from (
     union all select 'stored_changes.status', status from stored_changes
     union all select 'stored_orders.status', status from stored_orders
 )
-where if(target like '%.op', bad_value not in ('I', 'U', 'D'), bad_value not in ('pending', 'paid', 'shipped', 'cancelled'))
+where if(target like '%.op', bad_value not in ('I', 'U', 'D'),
+    bad_value not in ('pending', 'paid', 'shipped', 'cancelled'))
 group by all

@@ -1,7 +1,8 @@
 select table_name || '.' || unnest(list_distinct(lacking)) as target, order_id, customer_id, tx_seq
 from (
     select 'order_changes' as table_name, order_id, customer_id, tx_seq,
-        [if(op is null, 'op', null), if(order_id is null, 'order_id', null), if(tx_seq is null, 'tx_seq', null)] as lacking
+        [if(op is null, 'op', null), if(order_id is null, 'order_id', null), if(tx_seq is null, 'tx_seq', null)]
+            as lacking
     from order_changes
     union all
     select 'stored_changes', order_id, customer_id, tx_seq,

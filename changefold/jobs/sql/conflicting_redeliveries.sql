@@ -1,4 +1,5 @@
-select dropped.source_file, dropped.row_num, tx_seq, applied.source_file as applied_file, applied.row_num as applied_row_num,
+select dropped.source_file, dropped.row_num, tx_seq,
+    applied.source_file as applied_file, applied.row_num as applied_row_num,
     concat_ws(',',
         if(dropped.op is distinct from applied.op, 'op', null),
         if(dropped.order_id is distinct from applied.order_id, 'order_id', null),

@@ -3,7 +3,8 @@ with valued as (
     from traceable
 ),
 movements as (
-    select changed_at::date as change_date, worth - lag(worth, 1, 0) over (partition by order_id order by tx_seq) as movement
+    select changed_at::date as change_date,
+        worth - lag(worth, 1, 0) over (partition by order_id order by tx_seq) as movement
     from valued
 )
 select change_date,

@@ -10,5 +10,6 @@ select 'dim_order' as table_name, count(*) as row_count, sum(amount)::decimal(20
 from stored_orders
 union all select 'dim_customer', count(*), null, null from stored_customers
 union all select 'fact_order_change', count(*), sum(amount)::decimal(20, 2), max(changed_at) from stored_changes
-union all select 'dm_open_orders', count(*), sum(amount)::decimal(20, 2), max(changed_at) from stored_orders where not is_deleted
+union all select 'dm_open_orders', count(*), sum(amount)::decimal(20, 2), max(changed_at)
+from stored_orders where not is_deleted
 union all select 'dm_order_as_of', count(*), sum(amount)::decimal(20, 2), null from stored_as_of

@@ -1,7 +1,8 @@
 with red as (
     select source_file from unstageable
     union
-    select source_file from applied where customer_id is null or status not in ('pending', 'paid', 'shipped', 'cancelled')
+    select source_file from applied
+    where customer_id is null or status not in ('pending', 'paid', 'shipped', 'cancelled')
 ),
 green as (
     select source_file from files where not exists (from red where red.source_file <= files.source_file)

@@ -13,7 +13,8 @@ contents (phase, table_name) as (
     union all select unnest(['incremental', 'full_refresh']), table_name from upstream
     union all
     select 'incremental', table_name
-    from stored anti join upstream on stored.table_name = upstream.table_name and stored.id is not distinct from upstream.id
+    from stored
+    anti join upstream on stored.table_name = upstream.table_name and stored.id is not distinct from upstream.id
 ),
 wanted as (
     select phase, unnest(['dim_order', 'dim_customer', 'fact_order_change']) as table_name

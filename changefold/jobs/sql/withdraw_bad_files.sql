@@ -16,4 +16,5 @@ select order_id,
     case when new_tx_seq is null then 'removed' when old_tx_seq is null then 'added' else 'changed' end as effect,
     * exclude (order_id)
 from old_states full join new_states using (order_id)
-where (old_tx_seq, old_status, old_amount, old_deleted) is distinct from (new_tx_seq, new_status, new_amount, new_deleted)
+where (old_tx_seq, old_status, old_amount, old_deleted)
+    is distinct from (new_tx_seq, new_status, new_amount, new_deleted)

@@ -13,13 +13,22 @@ from changefold.workflows.records import record_audit
 
 
 def dedupe_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the change log: each change once, as it first landed."""
+    """Write the change log: each change once, as it first landed.
+
+    One row per ``tx_seq``, with null counting as one number. The applied copy is kept whole, even where
+    a later copy says something else, so delivering a file again changes nothing.
+    """
     changes = log.stage(log.applied_changes(read_landing(spark, data_dir)))
     return Warehouse(spark, warehouse_dir).save(CHANGE_LOG, changes)
 
 
 def order_current_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the current state of every order: the last write wins, and a delete is never undone."""
+    """Write the current state of every order: the last write wins, and a delete is never undone.
+
+    One row per ``order_id``, with the values of its highest applied ``tx_seq``; neither arrival nor
+    ``changed_at`` matters. A change after a delete still supplies values, but ``is_deleted`` stays true
+    and ``deleted_at`` stays the time of the earliest delete. The flag is null if all ops are.
+    """
     states = models.order_states(log.applied_changes(read_landing(spark, data_dir)))
     return Warehouse(spark, warehouse_dir).save(ORDER_STATE, states)
 
@@ -32,7 +41,11 @@ def _expose(draft: Draft, mart: str) -> DataFrame:
 
 
 def open_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build, audit and register the mart ``dm_open_orders``: the orders that were never deleted."""
+    """Build, audit and register the mart ``dm_open_orders``: the orders that were never deleted.
+
+    This is what reports read: one row per open order with its current values. Status plays no part, so
+    a cancelled order is listed until it is deleted.
+    """
     draft = Warehouse(spark, warehouse_dir).draft()
     states = models.order_states(log.applied_changes(read_landing(spark, data_dir)))
     draft.replace(DIM_ORDER, models.dim_order(states, draft.run_time))
@@ -40,36 +53,63 @@ def open_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 
 def order_as_of_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build, audit and register the mart ``dm_order_as_of``: every order at the end of every batch."""
+    """Build, audit and register the mart ``dm_order_as_of``: every order at the end of every batch.
+
+    A batch ends at its highest applied ``tx_seq``. An order's state there is made of all its changes up
+    to that number, even those that arrived in later files. A file of nothing but redeliveries has no
+    rows, and an order has none before its first change.
+    """
     draft = Warehouse(spark, warehouse_dir).draft()
     draft.replace(FACT, models.fact_order_change(log.applied_changes(read_landing(spark, data_dir)), draft.run_time))
     return _expose(draft, ORDER_AS_OF)
 
 
 def apply_changes_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the log per customer and order: each customer's last view of each order it held."""
+    """Apply the log per customer and order: each customer's last view of each order it held.
+
+    An order that moved appears under each of its customers, and a delete counts only for the customer
+    it names. ``pair_key`` is the surrogate key of the two ids.
+    """
     return orders.customer_views(read_landing(spark, data_dir))
 
 
 def compact_change_log(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write, as a new table, the few changes per order that still give its current state."""
+    """Write, as a new table, the few changes per order that still give its current state.
+
+    These are its latest change, its latest one with an op, and its earliest delete. A new consumer can
+    start from them instead of replaying the whole log, which is left as it is.
+    """
     return Warehouse(spark, warehouse_dir).save("compacted_log", log.compacted(read_landing(spark, data_dir)))
 
 
 def merge_log_into_stored_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Advance a copy of ``stored_orders`` by the new changes, without needing the old history."""
+    """Advance a copy of ``stored_orders`` by the new changes, without needing the old history.
+
+    Returns one row per order. The highest sequence number of either side supplies the values, a delete
+    on either side stays, and repeated stored rows become one. A rerun changes nothing.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt(warehouse, {ORDER_STATE: read_table(spark, data_dir, "stored_orders")})
     return warehouse.save(ORDER_STATE, stored.merged(warehouse.read(ORDER_STATE), read_landing(spark, data_dir)))
 
 
 def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview an upsert into ``stored_orders``, order by order. Nothing is written."""
+    """Preview an upsert into ``stored_orders``, order by order. Nothing is written.
+
+    ``effect`` is ``insert``, ``replace``, ``same_values`` or ``keep``. An upsert overwrites stored rows
+    whole, so ``would_undelete`` and ``would_go_back`` show where a log that lacks an order's earlier
+    life would do harm, and a merge is the safer choice.
+    """
     return stored.upsert_preview(read_table(spark, data_dir, "stored_orders"), read_landing(spark, data_dir))
 
 
 def withdraw_bad_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the orders without the files that fail staging, and list those whose state changes."""
+    """Rebuild the orders without the files that fail staging, and list those whose state changes.
+
+    A file fails if any of its rows lacks the order, the sequence number or a valid op. Each listed
+    order is ``removed``, ``changed``, or ``added`` by a copy that takes over, with its old and new
+    state.
+    """
     landing = read_landing(spark, data_dir)
     rebuilt = rebuild_without_bad_files(Warehouse(spark, warehouse_dir), landing)
     return stored.state_differences(models.order_states(log.traceable_changes(landing)), rebuilt)

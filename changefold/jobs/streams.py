@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from changefold.schema import DIM_ORDER, FACT, ORDER_STATE, RAW_LANDING, RAW_LANDING_SCHEMA
 from changefold.sinks.warehouse import Version, Warehouse
-from changefold.sources.change_files import only_change_files
 from changefold.sources.incoming import IncomingFolder
-from changefold.sources.tables import read_landing, read_table
+from changefold.sources.tables import read_change_files, read_landing, read_table
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
 from changefold.streaming.consumer import Consumer
 from changefold.streaming.replay import in_ranges_of, replay
@@ -28,7 +27,10 @@ def _newest_first(spark: SparkSession, data_dir: str, warehouse_dir: str | None,
 
 
 def stream_land_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Watch a folder as the change files arrive in it, and land each of them exactly once."""
+    """Watch a folder as the change files arrive in it, and land each of them exactly once.
+
+    Returns the raw landing table: every record as untrimmed text, stamped with its file and number.
+    """
     files, warehouse = read_table(spark, data_dir, "change_files"), Warehouse(spark, warehouse_dir)
     for arrived in in_ranges_of(files, "modified_at"):
         incoming = IncomingFolder.unpack(files.where(arrived), f"{warehouse.root}/incoming")
@@ -37,17 +39,28 @@ def stream_land_files(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 
 def stream_dedupe_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain the change log, with delivery counts, however late a copy comes."""
+    """Maintain the change log, with delivery counts, however late a copy comes.
+
+    The copy with the earliest stamps counts, not the first to arrive, so the log equals that of a batch
+    run for any order of arrival.
+    """
     return _newest_first(spark, data_dir, warehouse_dir, tables.DEDUPLICATOR).read(tables.COUNTED_LOG)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain the current state of every order from deliveries in any order."""
+    """Maintain the current state of every order from deliveries in any order.
+
+    A copy that arrives later under a smaller file name withdraws the change it displaces, even a
+    delete.
+    """
     return _newest_first(spark, data_dir, warehouse_dir, tables.STATE_KEEPER).read(ORDER_STATE)
 
 
 def stream_publish_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the dimensions and the fact continuously. Returns the orders with their fact row counts."""
+    """Publish the dimensions and the fact continuously. Returns the orders with their fact row counts.
+
+    Each micro-batch upserts all three tables and appends their sizes to the audit, in one commit.
+    """
     live = _oldest_first(spark, data_dir, warehouse_dir, tables.PUBLISHER)
     facts = live.read(FACT).groupBy(F.col("order_id").alias("fact_order_id")).agg(F.count("*").alias("fact_rows"))
     orders = live.read(DIM_ORDER).join(facts, F.equal_null("order_id", "fact_order_id"), "left")
@@ -55,39 +68,65 @@ def stream_publish_tables(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def stream_batch_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Record the counts and rule failures of every file exactly once."""
+    """Record the counts and rule failures of every file exactly once.
+
+    One row per file. Rows that lack their order, sequence number or a valid op are counted and stored
+    as ``failing_rows``, and don't stop the stream.
+    """
     live = _oldest_first(spark, data_dir, warehouse_dir, audit.AUDITOR)
     return live.read(audit.BATCH_AUDIT).drop("invocation_id", "loaded_at")
 
 
 def stream_open_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain the number and value of open orders by status."""
+    """Maintain the number and value of open orders by status.
+
+    An order counts under its current status only. A late change alters no value, but a late delete
+    closes it.
+    """
     return _oldest_first(spark, data_dir, warehouse_dir, totals.OPEN_TOTALS_KEEPER).read(totals.OPEN_TOTALS)
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain hourly counts by op, leaving out redeliveries but never a late change."""
+    """Maintain hourly counts by op, leaving out redeliveries but never a late change.
+
+    Hours are those of ``changed_at``, and there is no watermark: a change corrects its hour whenever it
+    comes.
+    """
     return _oldest_first(spark, data_dir, warehouse_dir, totals.HOURLY_COUNTER).read(totals.HOURLY_CHANGES)
 
 
 def stream_order_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain every order's validity ranges, repairing them when a change arrives late."""
+    """Maintain every order's validity ranges, repairing them when a change arrives late.
+
+    One row per change, valid until its order's next one. A late change splits the range that it falls
+    in, and a late delete flags all ranges after it.
+    """
     return _oldest_first(spark, data_dir, warehouse_dir, history.HISTORIAN).read(history.ORDER_HISTORY)
 
 
 def stream_post_delete_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Alert once for each change to a deleted order, whichever of the two arrives first."""
+    """Alert once for each change to a deleted order, whichever of the two arrives first.
+
+    ``detected_in`` is the first file with which both the change and a delete below it are known.
+    """
     return _oldest_first(spark, data_dir, warehouse_dir, alerts.POST_DELETE_WATCHER).read(alerts.POST_DELETE_ALERTS)
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain the list of orders that were not paid, cancelled or deleted within a day of opening."""
+    """Maintain the list of orders that were not paid, cancelled or deleted within a day of opening.
+
+    An order is listed once the latest time in the feed has passed its ``due_at``. A payment that was
+    made in time but arrives late takes it off the list again.
+    """
     return alerts.unpaid_orders(_oldest_first(spark, data_dir, warehouse_dir, alerts.SETTLEMENT_WATCHER))
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Follow the feed hour by hour: arrivals, publications, backlog, delay and alarms."""
-    files = only_change_files(read_table(spark, data_dir, "change_files"))
-    events = freshness.file_events(files, read_table(spark, data_dir, "load_ledger"))
+    """Follow the feed hour by hour: arrivals, publications, backlog, delay and alarms.
+
+    Alarms are raised when files stop arriving, when waiting files stop being loaded, and when one
+    waited too long. ``load_ledger`` holds no times, so the delays are lower bounds.
+    """
+    events = freshness.file_events(read_change_files(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
     live = replay(events, in_ranges_of(events, "event_at"), freshness.FEED_MONITOR, Warehouse(spark, warehouse_dir))
     return freshness.feed_health(live.read(freshness.FEED_ACTIVITY))

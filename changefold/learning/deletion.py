@@ -20,7 +20,7 @@ from changefold.operators.apply import is_delete
 from changefold.operators.keyed import broadcast_if_small
 from changefold.plans.log import traceable_changes
 from changefold.schema import INSERT
-from changefold.session import cached, checkpoint
+from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft, Version
 
 _CUSTOMER_RISK = "deletion_model_customers"
@@ -40,7 +40,8 @@ def labelled_openings(landing: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min(F.struct("tx_seq", "op", *known)).alias("first"), F.bool_or(holds(is_delete())).alias("was_deleted"))
     )
-    return orders.where(F.col("first.op") == INSERT).select("order_id", *(f"first.{name}" for name in known), "was_deleted")
+    inserted = orders.where(F.col("first.op") == INSERT)
+    return inserted.select("order_id", *(f"first.{name}" for name in known), "was_deleted")
 
 
 def _features() -> dict[str, Column]:
@@ -102,6 +103,7 @@ class DeletionModel:
             folded.join(broadcast_if_small(risks, tally_rows), ["customer_id", "fold"], "left")
             .groupBy(rounded, F.col("was_deleted").cast("double").alias("label"))
             .count()
+            .sortWithinPartitions("features", "label")
             .withColumn("features", array_to_vector("features"))
         )
         # The penalty acts as a fixed prior: it matters with few orders and fades with many.

@@ -49,5 +49,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
-    degrees = _from_both_ends(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
+    nodes = _from_both_ends(edges).groupBy("node")
+    degrees = nodes.agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
     return degrees.where("least < node and degree > 1").isEmpty()

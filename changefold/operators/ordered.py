@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from changefold.functions.search import count_below
 from changefold.session import MIN_SEGMENT_ROWS, checkpoint, setting, shuffle_partitions
 
-_SEGMENTS_PER_PARTITION = 8
+_MIN_TASKS = 8
+_SEGMENTS_PER_TASK = 8
 _MAX_SEGMENTS = 16_384
 _SAMPLES_PER_SEGMENT = 32
 
@@ -154,14 +155,13 @@ class OrderedGroups:
             .agg(*(measure.summary(F.struct(*self._order)).alias(name) for name, measure in measures.items()))
         )
         across = Window.partitionBy(*key).orderBy("_segment")
-        inherited = summaries.select(
-            *(F.col(name).alias(f"_inherited_{name}") for name in segment),
-            *(measure.inherited(F.col(name), across).alias(f"_inherited_{name}") for name, measure in measures.items()),
-        )
+        carried = (measure.inherited(F.col(name), across).alias(name) for name, measure in measures.items())
+        inherited = summaries.select(F.struct(*segment, *carried).alias("_inherited"))
         # The broadcast has one row per segment, and the sample's size limit bounds their number.
-        joined = rows.join(F.broadcast(inherited), [F.equal_null(name, f"_inherited_{name}") for name in segment], "left")
-        combined = {name: measure.combine(F.col(name), F.col(f"_inherited_{name}")) for name, measure in measures.items()}
-        return replace(self, _rows=joined.withColumns(combined).drop(*inherited.columns))
+        same_segment = [F.equal_null(name, f"_inherited.{name}") for name in segment]
+        joined = rows.join(F.broadcast(inherited), same_segment, "left")
+        results = {name: measure.combine(F.col(name), F.col("_inherited")[name]) for name, measure in measures.items()}
+        return replace(self, _rows=joined.withColumns(results).drop("_inherited"))
 
 
 def in_order(
@@ -193,20 +193,26 @@ def along(rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFra
 
 
 def _sample_cuts(places: DataFrame) -> dict[int, list[str]]:
-    """For each group that fills more than two segments, the places at which to cut it, as JSON."""
+    """For each large group, the places at which to cut it, as JSON.
+
+    Cutting costs a second pass. So a group is large only if it fills two segments, and also exceeds
+    what a task of the shuffle gets on average.
+    """
     spark = places.sparkSession
-    row_count = places.count()
-    segments = min(_SEGMENTS_PER_PARTITION * shuffle_partitions(spark), _MAX_SEGMENTS)
+    row_count, tasks = places.count(), shuffle_partitions(spark)
+    segments = min(_SEGMENTS_PER_TASK * tasks, _MAX_SEGMENTS)
     segment_rows = max(row_count // segments, setting(spark, MIN_SEGMENT_ROWS))
-    if row_count <= 2 * segment_rows:
+    large = max(2 * segment_rows, row_count // max(tasks, _MIN_TASKS))
+    if row_count <= large:
         return {}
     stride = min(_SAMPLES_PER_SEGMENT, segment_rows)
+    fraction = stride / segment_rows
     sample = (
-        places.sample(stride / segment_rows, seed=0)
+        places.sample(fraction, seed=0)
         .orderBy("place")
         .select("place._group", F.to_json("place"))
         .limit(2 * segments * stride)
         .collect()
     )
     sampled = {group: [place for _, place in members] for group, members in groupby(sample, lambda row: row[0])}
-    return {group: found[stride::stride] for group, found in sampled.items() if len(found) > 2 * stride}
+    return {group: found[stride::stride] for group, found in sampled.items() if len(found) > large * fraction}

@@ -189,11 +189,8 @@ def _order_additions(changes: DataFrame, cuts: BatchCuts) -> DataFrame:
 def last_touches(landing: DataFrame) -> DataFrame:
     """Per order, the batch of its latest change, and whether that is the last file of the feed."""
     last_file = landing.select("source_file").distinct().agg(F.max("source_file")).scalar()
-    orders = (
-        applied_changes(landing, "order_id")
-        .groupBy("order_id")
-        .agg(F.max(F.struct(F.col("tx_seq").alias("latest_tx_seq"), F.col("source_file").alias("batch"))).alias("latest"))
-    )
+    touch = F.struct(F.col("tx_seq").alias("latest_tx_seq"), F.col("source_file").alias("batch"))
+    orders = applied_changes(landing, "order_id").groupBy("order_id").agg(F.max(touch).alias("latest"))
     return orders.select("order_id", "latest.*").withColumn("in_last_load", F.col("batch") == last_file)
 
 
@@ -255,7 +252,10 @@ def restatements(landing: DataFrame) -> DataFrame:
     steps = (
         cuts.locate(traceable_changes(landing, "op", "status", "amount"))
         .groupBy("order_id", "source_file", "from_cut")
-        .agg(F.max(F.struct("tx_seq", "status", "amount")).alias("latest"), F.bool_or(holds(is_delete())).alias("deletes"))
+        .agg(
+            F.max(F.struct("tx_seq", "status", "amount")).alias("latest"),
+            F.bool_or(holds(is_delete())).alias("deletes"),
+        )
         .join(broadcast_if_small(reaches, cuts.count), "source_file")
     )
     is_late, per_order = F.col("from_cut") <= F.col("reach"), Window.partitionBy("order_id")

@@ -40,6 +40,26 @@ def classified(landing: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_delays(landing: DataFrame) -> DataFrame:
+    """Redeliveries by the number of files since the applied copy, with their running share of all."""
+    places = ordered.along(landing.select("source_file").distinct(), ["source_file"], place=ordered.position())
+    file_pairs = (
+        with_outcomes(landing)
+        .where(F.col("outcome") == REDELIVERED)
+        .groupBy("source_file", F.col("applied.source_file").alias("applied_file"))
+        .count()
+    )
+    delays = (
+        file_pairs.join(places, "source_file")
+        .join(places.toDF("applied_file", "applied_place"), "applied_file")
+        .groupBy(F.expr("place - applied_place as files_later"))
+        .agg(F.sum("count").alias("redeliveries"))
+    )
+    so_far, in_all = ordered.total("redeliveries"), ordered.total("redeliveries", ordered.WHOLE_GROUP)
+    running = ordered.along(delays, ["files_later"], so_far=so_far, in_all=in_all)
+    return running.selectExpr("files_later", "redeliveries", "so_far / in_all as share_so_far")
+
+
 def conflicts(landing: DataFrame) -> DataFrame:
     """The dropped copies that differ from the applied one, and whether a delete was lost with them."""
     compared = [name for name in CHANGE_FIELDS if name != "tx_seq"]

@@ -1,12 +1,15 @@
-"""Questions about change files that don't need their records."""
+"""Questions about change files that are answered before loading them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import csv
-from changefold.functions.compare import holds
+from changefold.functions.compare import any_of, holds
 from changefold.operators import ordered
-from changefold.schema import CHANGE_FIELDS
+from changefold.operators.keyed import TouchedKeys, union_all
+from changefold.schema import CHANGE_FIELDS, REQUIRED_FIELDS, STAMPS
+from changefold.session import checkpoint
+from changefold.sources.change_files import records_from_texts, with_types
 
 
 def queue(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -23,6 +26,29 @@ def annotated_queue(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def preview_next(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The records of the first waiting file, with the ``effect`` that a load would have on each."""
+    next_name = files.join(ledger, "source_file", "left_anti").agg(F.min("file_name")).first()[0]
+    offered = checkpoint(with_types(records_from_texts(files.where(F.col("file_name") == next_name))))
+    is_bad = F.isnotnull("bad_fields") | any_of(F.isnull(name) for name in REQUIRED_FIELDS)
+    loaded = with_types(records_from_texts(files.join(ledger, "source_file", "left_semi")))
+    applied = loaded.groupBy("tx_seq").agg(F.min(F.when(~is_bad, F.col("source_file"))).alias("applied_file"))
+
+    # An applied change has no row number, so it sorts before its copies in the file and tells each of them.
+    copies = checkpoint(union_all([offered, TouchedKeys(offered, "tx_seq").rows_of(applied)]))
+    judged = ordered.in_order(copies, ["tx_seq"], ["row_num"]).calculate(
+        loaded_from=ordered.lowest("applied_file"), offered_before=ordered.highest(~is_bad, ordered.EARLIER)
+    )
+    effect = (
+        F.when(is_bad, "quarantined")
+        .when(F.col("loaded_from") < F.col("source_file"), "redelivered")
+        .when(F.col("offered_before"), "repeat")
+        .when(F.isnotnull("loaded_from"), "replaces")
+        .otherwise("new")
+    )
+    return judged.rows().where("row_num is not null").select(*STAMPS, "delivered.*", effect.alias("effect"))
+
+
 def header_drift(files: DataFrame) -> DataFrame:
     """The files whose header is not exactly the expected one, and how it departs from it."""
     expected, names = F.lit(list(CHANGE_FIELDS)), F.col("names")

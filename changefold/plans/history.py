@@ -130,6 +130,7 @@ def clock_regressions(landing: DataFrame) -> DataFrame:
     changes = order_histories(landing, "changed_at").calculate(
         prior_changed_at=ordered.highest("changed_at", ordered.EARLIER), after=ordered.following("tx_seq")
     )
+    behind = seconds_between(F.col("changed_at"), F.col("prior_changed_at"))
     return (
         changes.rows()
         .where("changed_at < prior_changed_at")
@@ -138,7 +139,7 @@ def clock_regressions(landing: DataFrame) -> DataFrame:
             "order_id",
             "changed_at",
             "prior_changed_at",
-            F.floor(seconds_between(F.col("changed_at"), F.col("prior_changed_at"))).cast("bigint").alias("seconds_behind"),
+            F.floor(behind).cast("bigint").alias("seconds_behind"),
             F.col("after").isNull().alias("is_current"),
         )
     )

@@ -44,8 +44,8 @@ def run_deltas(run_log: DataFrame) -> DataFrame:
         "redeliveries_ignored": "redelivered_ignored",
     }
     runs = ordered.in_order(run_log.where("failed = 0"), [], ["run_at", "run_id"])
-    loads = runs.calculate(before=ordered.previous("run_id", *deltas.values())).rows().where(F.col("run_action") != RESET)
-    return loads.select(
+    compared = runs.calculate(before=ordered.previous("run_id", *deltas.values())).rows()
+    return compared.where(F.col("run_action") != RESET).select(
         "run_id",
         "run_at",
         "loaded_file",

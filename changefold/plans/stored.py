@@ -14,20 +14,41 @@ from changefold.plans.models import order_states, single_change_states
 from changefold.schema import ORDER_VALUES, STATE_COLUMNS
 
 
+def _merged_with_changes(stored_orders: DataFrame, changes: DataFrame, stored_wins_ties: bool) -> DataFrame:
+    stored = stored_orders.where("order_id is not null").select(*STATE_COLUMNS)
+    deleted_at = F.when(F.col("is_deleted"), F.col("deleted_at"))
+    candidates = [
+        stored.withColumns({"wins_ties": F.lit(stored_wins_ties), "deleted_at": deleted_at}),
+        single_change_states(changes).withColumn("wins_ties", F.lit(not stored_wins_ties)),
+    ]
+    return merge_states(union_all(candidates), ["order_id"], ["latest_tx_seq", "wins_ties"]).drop("wins_ties")
+
+
 def merged(stored_orders: DataFrame, landing: DataFrame) -> DataFrame:
     """Advance stored orders by new changes alone, keeping the deletes of both sides.
 
     A stored row wins a tie in sequence, so merging the same log twice changes nothing.
     """
-    stored = stored_orders.where("order_id is not null").select(*STATE_COLUMNS)
-    candidates = union_all(
-        [
-            stored.withColumns({"is_stored": F.lit(True), "deleted_at": F.when(F.col("is_deleted"), F.col("deleted_at"))}),
-            single_change_states(traceable_changes(landing)).withColumn("is_stored", F.lit(False)),
-        ]
+    states = _merged_with_changes(stored_orders, traceable_changes(landing), stored_wins_ties=True)
+    return states.withColumn("is_deleted", holds("is_deleted"))
+
+
+def repairs(stored_orders: DataFrame, stored_changes: DataFrame) -> DataFrame:
+    """The right state of each order that is missing, repeated or wrong, and the kind of ``repair``.
+
+    The history may have lost changes too. So it is merged with the stored rows rather than put in
+    their place, and a repair never undoes a delete or goes back in sequence.
+    """
+    history = stored_changes.where("order_id is not null and tx_seq is not null")
+    state = F.struct(*STATE_COLUMNS)
+    found = stored_orders.groupBy("order_id").agg(F.count("*").alias("stored_rows"), F.max(state).alias("stored"))
+    repair = (
+        F.when(F.col("stored_rows").isNull(), "restored")
+        .when(F.col("stored_rows") > 1, "collapsed")
+        .when(differs("stored", state), "corrected")
     )
-    states = merge_states(candidates, ["order_id"], ["latest_tx_seq", "is_stored"])
-    return states.withColumn("is_deleted", holds("is_deleted")).select(*STATE_COLUMNS)
+    mended = _merged_with_changes(stored_orders, history, stored_wins_ties=False).join(found, "order_id", "left")
+    return mended.select(*STATE_COLUMNS, repair.alias("repair")).where("repair is not null")
 
 
 def upsert_preview(stored_orders: DataFrame, landing: DataFrame) -> DataFrame:
@@ -36,7 +57,11 @@ def upsert_preview(stored_orders: DataFrame, landing: DataFrame) -> DataFrame:
     stored = (
         stored_orders.where("order_id is not null")
         .groupBy("order_id")
-        .agg(F.count("*").alias("stored_rows"), F.max(values).alias("old"), F.bool_or("is_deleted").alias("was_deleted"))
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.max(values).alias("old"),
+            F.bool_or("is_deleted").alias("was_deleted"),
+        )
     )
     incoming = order_states(traceable_changes(landing)).select("order_id", values.alias("new"), "is_deleted")
     effect = (
@@ -97,9 +122,8 @@ def disagreements(stored_orders: DataFrame, stored_changes: DataFrame) -> DataFr
     by_seq = by_values.groupBy("order_id", "tx_seq").agg(
         *carried, F.bool_or(F.col("in_history").isNull()).alias("unexplained_values")
     )
-    orders = by_seq.groupBy("order_id").agg(
-        *carried, F.max(F.when(F.col("in_history"), F.struct("tx_seq", "order_rows", "unexplained_values"))).alias("latest")
-    )
+    change = F.when(F.col("in_history"), F.struct("tx_seq", "order_rows", "unexplained_values"))
+    orders = by_seq.groupBy("order_id").agg(*carried, F.max(change).alias("latest"))
     on_both_sides = F.col("in_history") & F.col("order_rows").isNotNull()
     problems = {
         "missing_order": F.col("order_rows").isNull(),

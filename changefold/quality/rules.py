@@ -45,7 +45,7 @@ def clean_rows(landing: DataFrame) -> DataFrame:
 def bad_rows(landing: DataFrame) -> DataFrame:
     """All other rows, with their ``reasons`` and whether the change also ``has_valid_copy``."""
     bad = landing.where(breaks_any_rule())
-    rescued = clean_rows(landing).join(bad.select("tx_seq").distinct(), "tx_seq", "left_semi").select("tx_seq").distinct()
+    rescued = TouchedKeys(bad, "tx_seq").rows_of(clean_rows(landing)).select("tx_seq").distinct()
     # A rescued change sorts before its bad copies, however many there are, and tells each of them.
     entries = union_all([bad, rescued.withColumn("is_valid", F.lit(True))])
     told = ordered.in_order(entries, ["tx_seq"], STAMPS, like=bad).calculate(has_valid_copy=ordered.highest("is_valid"))

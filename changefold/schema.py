@@ -16,6 +16,8 @@ FIELD_TYPES = {
     "tx_seq": "bigint",
 }
 CHANGE_FIELDS = tuple(FIELD_TYPES)
+# Without these a record cannot be applied.
+REQUIRED_FIELDS = ("op", "order_id", "tx_seq")
 
 # Where a record landed. Sorting by these columns decides which copy of a change is applied.
 STAMPS = ("source_file", "row_num")

@@ -44,7 +44,7 @@ def read_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     return {name: read_table(spark, data_dir, source) for name, source in sources.items()}
 
 
-def read_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the names and arrival times of the archived change files, without their text."""
+def read_change_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the ``*.csv`` files of the archive, each with its name as ``source_file``."""
     files = only_change_files(read_table(spark, data_dir, "change_files"))
-    return files.select("source_file", "file_name", "modified_at")
+    return files.select("source_file", "file_name", "modified_at", "file_text")

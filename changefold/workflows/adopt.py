@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from changefold.operators import ordered
 from changefold.plans import models
-from changefold.schema import DIM_CUSTOMER, DIM_ORDER, FACT, LANDING, LANDING_COLUMNS, LEDGER, ORDER_STATE, STATE_COLUMNS
+from changefold.schema import (
+    DIM_CUSTOMER,
+    DIM_ORDER,
+    FACT,
+    LANDING,
+    LANDING_COLUMNS,
+    LEDGER,
+    ORDER_STATE,
+    STATE_COLUMNS,
+)
 from changefold.session import concurrently
 from changefold.sinks.warehouse import Warehouse
 

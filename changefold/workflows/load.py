@@ -22,6 +22,7 @@ from changefold.schema import (
     PUBLISHED_TABLES,
     RAW_LANDING,
     REDELIVERED_TOTAL,
+    REQUIRED_FIELDS,
 )
 from changefold.session import checkpoint, concurrently
 from changefold.sinks.warehouse import Draft, Warehouse
@@ -33,8 +34,6 @@ from changefold.workflows.records import commit_if_green, read_ledger, record_lo
 
 log = logging.getLogger(__name__)
 
-# Without these a record cannot be applied.
-_REQUIRED_FIELDS = ("op", "order_id", "tx_seq")
 # The point-in-time mart has a row per file and order, which is too much to export on every run.
 _EXPORTED = (*PUBLISHED_TABLES, OPEN_ORDERS)
 
@@ -57,6 +56,9 @@ class Load:
     last_file: str | None = None
     checks: CheckReport = field(default_factory=CheckReport)
 
+    def __str__(self) -> str:
+        return f"{self.files} files through {self.last_file}: {self.checks}" if self.files else "nothing to load"
+
 
 def load(
     warehouse: Warehouse,
@@ -101,7 +103,7 @@ def load_into(
     if not file_count:
         return Load()
 
-    landed = append_landing(draft, files.records(among=picked), _REQUIRED_FIELDS)
+    landed = append_landing(draft, files.records(among=picked), REQUIRED_FIELDS)
     update = extend_fact(draft, landed)
     redelivered, _ = concurrently(
         draft.spark, lambda: _newly_redelivered(draft, landed, update), lambda: advance_dimensions(draft, update)

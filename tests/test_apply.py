@@ -40,7 +40,8 @@ def test_the_first_copy_by_byte_order_of_file_then_row_wins_whole(spark):
 
 
 def test_an_update_after_a_delete_supplies_values_but_keeps_the_flag(spark):
-    rows = landed(a=[change(1, "I", 10), change(2, "D", 10, at=9), change(3, "D", 10, at=4), change(4, "U", 10, "paid")])
+    deletes = [change(2, "D", 10, at=9), change(3, "D", 10, at=4)]
+    rows = landed(a=[change(1, "I", 10), *deletes, change(4, "U", 10, "paid")])
     assert_rows(states_of(spark, rows), [(10, 1, "paid", Decimal(10), minute(4), 4, True, minute(4))])
 
 

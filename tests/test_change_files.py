@@ -75,5 +75,9 @@ def test_header_drift_tells_missing_extra_and_moved_columns(spark):
         "empty": "",
     }
     drift = header_drift(local_table(spark, texts.items(), "source_file string, file_text string"))
-    expected = [("renamed", "status", "Status", False), ("moved", None, "note,note", True), ("empty", HEADER, None, False)]
+    expected = [
+        ("renamed", "status", "Status", False),
+        ("moved", None, "note,note", True),
+        ("empty", HEADER, None, False),
+    ]
     assert_rows(drift, expected)

@@ -40,7 +40,11 @@ def test_sound_layers_pass(sound, warehouse):
 
 
 def test_every_check_fails_on_its_fault_and_stores_the_rows(sound, warehouse):
-    strays = {"fact": {"order_id": 404}, "dim_order": {"customer_id": 404, "is_deleted": False}, "open": {"order_id": 20}}
+    strays = {
+        "fact": {"order_id": 404},
+        "dim_order": {"customer_id": 404, "is_deleted": False},
+        "open": {"order_id": 20},
+    }
 
     def with_faults(layer, rows):
         wrong = {"op": "X", "status": "Paid"} | strays.get(layer, {})

@@ -35,7 +35,8 @@ def landing(inputs):
 
 def roc_area(outcomes, scores):
     """The chance that a deleted order scores higher than a kept one, with ties counting half."""
-    deleted, kept = ([s for s, outcome in zip(scores, outcomes, strict=True) if outcome is side] for side in (True, False))
+    deleted = [score for score, outcome in zip(scores, outcomes, strict=True) if outcome]
+    kept = [score for score, outcome in zip(scores, outcomes, strict=True) if not outcome]
     return sum((high > low) + (high == low) / 2 for high in deleted for low in kept) / (len(deleted) * len(kept))
 
 

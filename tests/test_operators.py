@@ -5,7 +5,6 @@ import statistics
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from changefold.operators.as_of import count_states_as_of, state_as_of
 from changefold.operators.bitsets import first_sightings, missing_ranges
@@ -88,6 +87,5 @@ def test_bloom_filter_misses_nothing_and_rarely_errs(any_size):
     numbers = any_size.range(2**40, 2**40 + 60_000)
     bloom = BloomFilter.build(numbers.where("id % 3 = 0"), "id")
     screened = bloom.screen(numbers, "id", "maybe")
-    missed, mistaken = screened.selectExpr("count_if(id % 3 = 0 and not maybe)", "count_if(id % 3 > 0 and maybe)").first()
-    assert missed == 0
-    assert mistaken < 40_000 / 1_000
+    assert screened.where("id % 3 = 0 and not maybe").count() == 0
+    assert screened.where("id % 3 > 0 and maybe").count() < 40_000 / 1_000

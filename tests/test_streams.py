@@ -35,7 +35,10 @@ def test_state_is_right_however_the_rows_are_split(spark, warehouse):
 
 
 def test_a_later_copy_under_a_smaller_name_withdraws_even_a_delete(spark, warehouse):
-    files = {"b": [change(1, "I", 10), change(2, "D", 10), change(3, "I", 20)], "a": [change(2, "U", 10), change(3, "U", 10)]}
+    files = {
+        "b": [change(1, "I", 10), change(2, "D", 10), change(3, "I", 20)],
+        "a": [change(2, "U", 10), change(3, "U", 10)],
+    }
     live = stream(spark, warehouse, tables.STATE_KEEPER, **files)
     assert_rows(warehouse.version(1).read(ORDER_STATE).select("order_id", "is_deleted"), [(10, True), (20, False)])
     assert_rows(live.read(ORDER_STATE).select("order_id", "is_deleted", "deleted_at"), [(10, False, None)])
@@ -170,7 +173,8 @@ def file_events(spark):
     arrivals = [("a", hour(0)), ("b", hour(0.5)), ("c", hour(1)), ("waiting", hour(1))]
     loads = [("a", 1, hour(0.25)), ("c", 2, None), ("b", 3, hour(4)), ("gone", 4, None)]
     files = local_table(spark, arrivals, "source_file string, modified_at timestamp_ntz")
-    return freshness.file_events(files, local_table(spark, loads, "source_file string, load_no int, loaded_at timestamp_ntz"))
+    ledger = local_table(spark, loads, "source_file string, load_no int, loaded_at timestamp_ntz")
+    return freshness.file_events(files, ledger)
 
 
 def test_the_monitor_follows_backlog_delay_and_stalls(warehouse, file_events):
@@ -192,4 +196,5 @@ def test_a_stall_that_still_lasts_shows_by_the_wall_clock(file_events):
     now = F.lit(str(hour(10.5))).cast("timestamp_ntz")
     health = freshness.feed_health(freshness.hourly_activity(file_events), now)
     latest = health.orderBy(F.desc("hour_start")).first()
-    assert (latest.hour_start, latest.hours_since_arrival, latest.alarms) == (hour(10), 9, "feed_stalled,loading_stalled")
+    assert (latest.hour_start, latest.hours_since_arrival) == (hour(10), 9)
+    assert latest.alarms == "feed_stalled,loading_stalled"
