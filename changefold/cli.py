@@ -1,4 +1,4 @@
-"""The command line. A command exits with 1 if checks failed or an alarm is on, and otherwise with 0."""
+"""The command line. A command exits with 1 if checks held its run back or an alarm is on."""
 
 import argparse
 import inspect

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.plans import log, models, orders, stored
-from changefold.schema import CHANGE_LOG, DIM_ORDER, FACT, OPEN_ORDERS, ORDER_AS_OF, ORDER_STATE
+from changefold.plans import batches, log, models, orders, stored
+from changefold.schema import CHANGE_LOG, DIM_ORDER, OPEN_ORDERS, ORDER_AS_OF, ORDER_STATE
 from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.sources.tables import read_landing, read_table
 from changefold.workflows.adopt import adopt
 from changefold.workflows.bad_files import rebuild_without_bad_files
-from changefold.workflows.marts import model_size, register_views
+from changefold.workflows.marts import model_size, register_views, store_as_of
 from changefold.workflows.records import record_audit
 
 
@@ -59,8 +59,8 @@ def order_as_of_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     to that number, even those that arrived in later files. A file of nothing but redeliveries has no
     rows, and an order has none before its first change.
     """
-    draft = Warehouse(spark, warehouse_dir).draft()
-    draft.replace(FACT, models.fact_order_change(log.applied_changes(read_landing(spark, data_dir)), draft.run_time))
+    landing, draft = read_landing(spark, data_dir), Warehouse(spark, warehouse_dir).draft()
+    store_as_of(draft, log.traceable_changes(landing, "op", "status", "amount"), batches.batch_cuts(landing))
     return _expose(draft, ORDER_AS_OF)
 
 

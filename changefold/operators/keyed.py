@@ -1,13 +1,20 @@
 """Set operations by key, in which a null key matches a null key."""
 
+import heapq
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.session import MAX_BROADCAST_ROWS, setting
 
+# Keys are summarised in blocks of 2^20 consecutive values, and the blocks are joined into ranges.
+_BLOCK_BITS = 20
+_MAX_BLOCKS = 10_000
+_MAX_RANGES = 64
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
@@ -35,20 +42,33 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     return without_keys(stored, incoming, key).unionByName(incoming)
 
 
+def covering_ranges(spans: Sequence[tuple[int, int]], count: int) -> list[tuple[int, int]]:
+    """Join ascending ``spans`` into at most ``count`` ranges, leaving out the widest gaps between them."""
+    if not spans:
+        return []
+    starts = heapq.nlargest(count - 1, range(1, len(spans)), key=lambda place: spans[place][0] - spans[place - 1][1])
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *sorted(starts), len(spans)])]
+
+
 class TouchedKeys:
-    """The values of ``key`` in a batch, for finding their rows in a much larger table.
+    """The values of an integer ``key`` in a batch, for finding their rows in a much larger table.
 
-    Their range is pushed into the table's scan, where it skips row groups. If the batch is small its
-    keys are broadcast, so that the table is not shuffled. ``batch`` is read more than once.
+    A few ranges that cover them are pushed into the table's scan, where Parquet skips everything in
+    between. If the batch is small its keys are broadcast too, so that the table is not shuffled.
+    ``batch`` is read more than once.
     """
 
     def __init__(self, batch: DataFrame, key: str) -> None:
-        row_count, *ends = batch.agg(F.count("*"), F.min(key).cast("string"), F.max(key).cast("string")).first()
-        lowest, highest = (F.lit(end).cast(batch.schema[key].dataType) for end in ends)
+        extent = (F.min(key), F.max(key), F.count("*"))
+        by_block = batch.groupBy(F.shiftright(key, _BLOCK_BITS).alias("block")).agg(*extent)
+        blocks = by_block.orderBy("block").drop("block").take(_MAX_BLOCKS + 1)
+        if len(blocks) > _MAX_BLOCKS:
+            blocks = batch.agg(*extent).collect()
+        ranges = covering_ranges([(low, high) for low, high, _ in blocks if low is not None], _MAX_RANGES)
         self._key = key
         self._batch = batch.withColumnRenamed(key, "_touched")
-        self._in_range = F.col(key).between(lowest, highest) | F.col(key).isNull()
-        self._is_small = fits_broadcast(batch.sparkSession, row_count)
+        self._in_range = " or ".join([f"{key} is null", *(f"{key} between {low} and {high}" for low, high in ranges)])
+        self._is_small = fits_broadcast(batch.sparkSession, sum(rows for *_, rows in blocks))
 
     def rows_of(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from changefold.functions.compare import any_of, differs, holds
-from changefold.functions.measures import money_sum
+from changefold.functions.measures import MONEY_TOTAL, money_sum
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
 from changefold.operators.as_of import BatchCuts, state_spans
@@ -30,7 +30,7 @@ from changefold.schema import (
     ORDER_AS_OF,
     UPDATE,
 )
-from changefold.session import checkpoint
+from changefold.session import checkpoint, shuffle_partitions
 
 OP_COUNTS = ("inserts", "updates", "deletes", "other_ops")
 
@@ -55,7 +55,8 @@ def _applied_numbers(landing: DataFrame) -> DataFrame:
     return first_sightings(landing, "tx_seq", "source_file")
 
 
-def _cuts(landing: DataFrame) -> BatchCuts:
+def batch_cuts(landing: DataFrame) -> BatchCuts:
+    """The files that have an applied change, each cut at its highest applied ``tx_seq``."""
     return BatchCuts(_applied_numbers(landing), "source_file", "tx_seq")
 
 
@@ -145,14 +146,14 @@ def model_sizes_by_load(landing: DataFrame) -> DataFrame:
     A file that lowers an order's first sequence number puts the order into further cuts of the
     point-in-time mart. Each of those rows appears once both that file and the cut's batch are loaded.
     """
-    cuts, changes = _cuts(landing), applied_changes(landing, "op", "order_id", "customer_id")
+    cuts, changes = batch_cuts(landing), applied_changes(landing, "op", "order_id", "customer_id")
     customers = changes.groupBy("customer_id").agg(F.min("source_file").alias("source_file"))
     effects = checkpoint(
         union_all([_order_additions(changes, cuts), customers.select("source_file", F.lit(1).alias(DIM_CUSTOMER))])
         .groupBy("source_file", "from_cut", "to_cut")
         .agg(*(F.sum(model).alias(model) for model in MODELS))
     )
-    as_of_rows = cuts.expand(effects.where("from_cut < to_cut"))
+    as_of_rows = cuts.expand(effects.where("from_cut < to_cut").repartition(shuffle_partitions(landing.sparkSession)))
     additions = [
         landing.select("source_file").distinct(),
         effects.drop(ORDER_AS_OF),
@@ -223,72 +224,91 @@ def net_changes(landing: DataFrame) -> DataFrame:
 def open_book(landing: DataFrame) -> DataFrame:
     """Open orders and their value by status at each batch's cut.
 
-    Orders are summed per range of cuts first, so the point-in-time mart is never produced.
+    An order enters a status at one cut and leaves it at another. These moves are summed up from cut
+    to cut, so the point-in-time mart is never produced.
     """
-    cuts = _cuts(landing)
+    cuts = batch_cuts(landing)
     changes = applied_changes(landing, "op", "order_id", "status", "amount")
-    ranges = (
+    moves = (
         state_spans(changes, cuts, ["order_id"], ["status", "amount"])
         .where(is_open())
-        .groupBy("status", "from_cut", "to_cut")
-        .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
+        .selectExpr("status", "stack(2, from_cut, 1, amount, to_cut, -1, -amount) as (from_cut, orders, amount)")
+        .groupBy("status", "from_cut")
+        .agg(F.sum("orders").alias("orders"), money_sum("amount").alias("amount"))
     )
-    return (
-        cuts.expand(ranges)
-        .groupBy("batch", "status", F.col("cut_seq").alias("cut_tx_seq"))
-        .agg(F.sum("orders").alias("open_orders"), money_sum("amount").alias("open_amount"))
+    by_cut = Window.partitionBy("status").orderBy("from_cut")
+    books = moves.select(
+        "status",
+        "from_cut",
+        F.lead("from_cut").over(by_cut).alias("to_cut"),
+        F.sum("orders").over(by_cut).alias("open_orders"),
+        F.sum("amount").over(by_cut).cast(MONEY_TOTAL).alias("open_amount"),
+    )
+    return cuts.expand(books.where("open_orders > 0")).select(
+        "batch", "status", F.col("cut_seq").alias("cut_tx_seq"), "open_orders", "open_amount"
     )
 
 
 def restatements(landing: DataFrame) -> DataFrame:
-    """The rows of the point-in-time mart that read differently now than when their batch was loaded.
-
-    A change can restate only the cuts at or above it that belong to batches loaded before its own.
-    Each order is therefore evaluated only at the cuts that its late changes reach; most have none.
-    """
-    cuts = _cuts(landing)
-    reaches = ordered.in_order(cuts.table, [], ["batch"]).calculate(reach=ordered.highest("cut_no", ordered.EARLIER))
-    reaches = reaches.rows().select(F.col("batch").alias("source_file"), "reach")
-    steps = (
-        cuts.locate(traceable_changes(landing, "op", "status", "amount"))
-        .groupBy("order_id", "source_file", "from_cut")
-        .agg(
-            F.max(F.struct("tx_seq", "status", "amount")).alias("latest"),
-            F.bool_or(holds(is_delete())).alias("deletes"),
-        )
-        .join(broadcast_if_small(reaches, cuts.count), "source_file")
-    )
-    is_late, per_order = F.col("from_cut") <= F.col("reach"), Window.partitionBy("order_id")
-    in_doubt = steps.withColumns(
-        {
-            "from_cut": F.greatest("from_cut", F.min(F.when(is_late, F.col("from_cut"))).over(per_order)),
-            "to_cut": F.max(F.when(is_late, F.col("reach"))).over(per_order) + 1,
-        }
-    ).where("from_cut < to_cut")
-    loaded = F.col("source_file") <= F.col("batch")
+    """The rows of the point-in-time mart that read differently now than when their batch was loaded."""
+    cuts = batch_cuts(landing)
     views = (
-        cuts.expand(in_doubt)
+        cuts.expand(_steps_in_doubt(traceable_changes(landing, "op", "status", "amount"), cuts))
         .groupBy("order_id", "batch")
         .agg(
-            F.max(F.when(loaded, F.col("latest"))).alias("known"),
-            F.bool_or(F.when(loaded, F.col("deletes"))).alias("known_deleted"),
+            F.max(F.when(F.col("source_file") <= F.col("batch"), F.col("latest"))).alias("known"),
             F.max("latest").alias("final"),
-            F.bool_or("deletes").alias("final_deleted"),
+            F.min("delete_file").alias("delete_file"),
         )
     )
-    restated = (
-        differs("known.status", "final.status")
-        | differs("known.amount", "final.amount")
-        | differs("known_deleted", "final_deleted")
-    )
-    return views.where(restated).select(
+    compared = views.select(
         "batch",
         "order_id",
-        F.col("known").isNotNull().alias("was_known"),
+        F.isnotnull("known").alias("was_known"),
         F.col("known.status").alias("known_status"),
         F.col("known.amount").alias("known_amount"),
-        "known_deleted",
+        F.when(F.isnotnull("known"), holds(F.col("delete_file") <= F.col("batch"))).alias("known_deleted"),
         F.col("final.status").alias("final_status"),
         F.col("final.amount").alias("final_amount"),
-        "final_deleted",
+        F.isnotnull("delete_file").alias("final_deleted"),
+    )
+    restated = (differs(f"known_{name}", f"final_{name}") for name in ("status", "amount", "deleted"))
+    return compared.where(any_of(restated))
+
+
+def _steps_in_doubt(changes: DataFrame, cuts: BatchCuts) -> DataFrame:
+    """The ``latest`` change per order, file and cut, with the range of cuts at which it needs a look.
+
+    A change is late if it lies at or below the cut of a batch loaded before its own, and only such
+    cuts can be restated. Most orders have none. A change that is not late hides all before it, from
+    its cut on; their deletes live on in ``delete_file``, the first file that has one so far.
+    """
+    reaches = ordered.in_order(cuts.table, [], ["batch"]).calculate(reach=ordered.highest("cut_no", ordered.EARLIER))
+    steps = (
+        cuts.locate(changes)
+        .groupBy("order_id", "source_file", "from_cut")
+        .agg(F.max(F.struct("tx_seq", "status", "amount")).alias("latest"), F.bool_or(is_delete()).alias("deletes"))
+        .join(broadcast_if_small(reaches.rows().selectExpr("batch as source_file", "reach"), cuts.count), "source_file")
+    )
+    from_cut, per_order = F.col("from_cut"), Window.partitionBy("order_id")
+    is_late = from_cut <= F.col("reach")
+    so_far = per_order.orderBy("latest.tx_seq").rowsBetween(*ordered.SO_FAR)
+    later = per_order.orderBy(F.desc("latest.tx_seq")).rowsBetween(*ordered.EARLIER)
+    doubts = {
+        "first_in_doubt": F.min(F.when(is_late, from_cut)).over(per_order),
+        "last_in_doubt": F.max(F.when(is_late, F.col("reach"))).over(per_order),
+    }
+    return (
+        steps.repartition(shuffle_partitions(changes.sparkSession), "order_id")
+        .withColumns(doubts)
+        .where("first_in_doubt is not null")
+        .select(
+            "order_id",
+            "source_file",
+            "latest",
+            F.min(F.when(F.col("deletes"), F.col("source_file"))).over(so_far).alias("delete_file"),
+            F.greatest(from_cut, "first_in_doubt").alias("from_cut"),
+            F.least(F.min(F.when(~is_late, from_cut)).over(later), F.col("last_in_doubt") + 1).alias("to_cut"),
+        )
+        .where("from_cut < to_cut")
     )

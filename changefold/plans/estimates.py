@@ -12,6 +12,7 @@ from changefold.plans.models import is_open
 _REGISTER_BITS = 14
 # Quantiles are off by at most one part in this many of the group's size.
 _QUANTILE_ACCURACY = 10_000
+_MERGE_GROUPS = 512
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _IDS = {"orders": "order_id", "customers": "customer_id"}
 
@@ -62,15 +63,17 @@ def hot_keys(landing: DataFrame, share: float = 0.01) -> DataFrame:
     are reported from three quarters of it, so none is missed and none below half of it appears.
     """
     candidates, counters = int(2 / share) + 1, int(40 / share)
-    kinds = {"order": "order_id", "customer": "customer_id"}
-    sketched = landing.agg(
-        F.count("*").alias("total_rows"),
-        *(
-            F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(counters)).alias(kind)
-            for kind, column in kinds.items()
-        ),
+    # A scan may have a million tasks, so their sketches are merged in two stages.
+    sketches = landing.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate(order_id, {counters})").alias("order"),
+        F.expr(f"approx_top_k_accumulate(customer_id, {counters})").alias("customer"),
     )
-    keys = sketched.unpivot("total_rows", list(kinds), "key_kind", "top").select(
-        "key_kind", F.inline("top").alias("key_value", "estimated_rows"), "total_rows"
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    keys = (
+        sketches.unpivot("rows", ["order", "customer"], "key_kind", "sketch")
+        .groupBy("key_kind")
+        .agg(F.sum("rows").alias("total_rows"), top.alias("top"))
+        .select("key_kind", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
     )
     return keys.where(F.col("key_value").isNotNull() & (F.col("estimated_rows") >= 0.75 * share * F.col("total_rows")))

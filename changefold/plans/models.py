@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changefold.functions.keys import surrogate_key
 from changefold.functions.measures import MONEY_TOTAL
 from changefold.operators.apply import as_states, merge_states
-from changefold.operators.as_of import count_states_as_of, state_as_of
+from changefold.operators.as_of import BatchCuts, count_states_as_of, state_spans
 from changefold.operators.keyed import union_all
 from changefold.schema import DIM_ORDER, FACT, OPEN_ORDERS, ORDER_AS_OF, ORDER_VALUES, STATE_COLUMNS
 
@@ -68,8 +68,18 @@ def open_orders(orders: DataFrame) -> DataFrame:
 
 def order_as_of(changes: DataFrame) -> DataFrame:
     """The state of every order at the highest sequence number of each batch."""
-    states = state_as_of(changes, ["order_id"], "tx_seq", "source_file", ["amount", "status"])
-    return states.select("batch", "order_id", "status", "amount", "is_deleted")
+    cuts = BatchCuts(changes, "source_file", "tx_seq")
+    return spans_by_batch(order_spans(changes, cuts), cuts)
+
+
+def order_spans(changes: DataFrame, cuts: BatchCuts) -> DataFrame:
+    """Each state of :func:`order_as_of` once, with its range of cuts. The greatest amount wins a tie."""
+    return state_spans(changes, cuts, ["order_id"], ["amount", "status"])
+
+
+def spans_by_batch(spans: DataFrame, cuts: BatchCuts) -> DataFrame:
+    """The rows of :func:`order_as_of`, from those of :func:`order_spans`."""
+    return cuts.expand(spans).select("batch", "order_id", "status", "amount", "is_deleted")
 
 
 def order_as_of_size(changes: DataFrame) -> int:

@@ -12,6 +12,7 @@ from changefold.functions import csv
 from changefold.functions.compare import names_where
 from changefold.functions.typed import parse_strictly
 from changefold.operators import ordered
+from changefold.operators.keyed import broadcast_if_small
 from changefold.schema import CHANGE_FIELDS, FIELD_TYPES, STAMPS
 from changefold.session import checkpoint
 
@@ -65,7 +66,8 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     )
     headers = records.where("row_num = 0").select("source_file", csv.header_names(F.col("record")).alias("names"))
     indexes = checkpoint(headers.select("source_file", _field_indexes()))
-    return _pick_fields(records.where("row_num > 0").join(indexes, "source_file"))
+    file_count = indexes.count()
+    return _pick_fields(records.where("row_num > 0").join(broadcast_if_small(indexes, file_count), "source_file"))
 
 
 def _field_indexes() -> Column:

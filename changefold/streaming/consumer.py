@@ -1,7 +1,7 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +14,8 @@ from changefold.sinks.warehouse import Draft, Warehouse
 _OWNER = "consumer"
 _LAST_BATCH = "last_batch"
 
-# State that grows with the log is kept on disk, and only its changes are uploaded at each commit.
-_STATE_SETTINGS = {
+# Settings for state that grows with the log: it is kept on disk, and a commit uploads only its changes.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,12 +31,13 @@ class Consumer:
     ``prepare`` is the part that runs as a streaming query: it picks the columns to read, and keeps
     Spark state if it aggregates. ``step`` writes each micro-batch of its output to a draft. The
     micro-batch's number is committed with the tables, so one that Spark replays after a crash is
-    recognised and skipped.
+    recognised and skipped. ``settings`` override those of the session for this query.
     """
 
     name: str
     step: Callable[[Draft, DataFrame], object]
     prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Runs ``every`` interval, or by default until it has caught up."""
@@ -58,7 +59,7 @@ class Consumer:
         progress = f"{root}/_progress/since-version-{marks.get(LAST_RESET, 0)}"
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
-        with session_settings(stream.sparkSession, _STATE_SETTINGS):
+        with session_settings(stream.sparkSession, self.settings):
             return writer.start(checkpointLocation=progress)
 
     def catch_up(self, stream: DataFrame, warehouse: Warehouse) -> None:

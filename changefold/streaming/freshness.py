@@ -14,6 +14,8 @@ from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
 
 FEED_ACTIVITY = "feed_activity"
+# The state is one row per hour, however busy the feed is.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _COUNTS = ["files_arrived", "files_published"]
 _DELAYS = ["mean_delay_seconds", "max_delay_seconds"]
 
@@ -103,5 +105,5 @@ def _store_activity(draft: Draft, updated_hours: DataFrame) -> None:
     draft.upsert(FEED_ACTIVITY, updated_hours, ["hour_start"])
 
 
-FEED_MONITOR = Consumer("freshness", _store_activity, prepare=hourly_activity)
+FEED_MONITOR = Consumer("freshness", _store_activity, prepare=hourly_activity, settings=_SMALL_STATE)
 """Keeps ``feed_activity`` from :func:`file_events`. :func:`feed_health` is a view over it."""

@@ -7,7 +7,7 @@ from changefold.quality.suite import ChecksFailedError
 from changefold.schema import CHANGE_LOG, LANDING_COLUMNS, ORDER_STATE, PUBLISHED_TABLES, RAW_LANDING
 from changefold.sinks.warehouse import Draft
 from changefold.sources.incoming import IncomingFolder
-from changefold.streaming.consumer import Consumer
+from changefold.streaming.consumer import LARGE_STATE, Consumer
 from changefold.workflows.incremental import advance_dimensions, advance_orders, extend_fact, extend_log
 from changefold.workflows.load import CheckScope, load_into
 from changefold.workflows.records import commit_if_green, record_audit
@@ -56,7 +56,7 @@ def _publish(draft: Draft, deliveries: DataFrame) -> None:
     record_audit(draft, {name: draft.row_count(name) for name in PUBLISHED_TABLES})
 
 
-DEDUPLICATOR = Consumer("dedupe", _store_copies, prepare=_earliest_copies)
+DEDUPLICATOR = Consumer("dedupe", _store_copies, prepare=_earliest_copies, settings=LARGE_STATE)
 """Keeps ``counted_change_log``: each change's earliest landing and its number of ``deliveries``."""
 
 STATE_KEEPER = Consumer("order_state", advance_state)

@@ -29,6 +29,7 @@ from changefold.schema import (
 from changefold.session import concurrently
 from changefold.sinks.warehouse import Draft, Version, Warehouse
 from changefold.workflows.landing import replace_landing
+from changefold.workflows.marts import drop_stored_as_of
 from changefold.workflows.records import commit_if_green, record_run, tally
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,8 @@ class Build:
 
 def publish(draft: Draft, name: str, rows: DataFrame, mode: Mode = Mode.INCREMENTAL) -> None:
     """Write one of the three published tables."""
+    if name == FACT:
+        drop_stored_as_of(draft)
     if mode == Mode.INCREMENTAL:
         draft.upsert(name, rows, _UPSERT_KEYS[name])
     else:

@@ -16,6 +16,7 @@ from changefold.plans import models
 from changefold.schema import DIM_CUSTOMER, DIM_ORDER, FACT, STAMPS
 from changefold.session import concurrently
 from changefold.sinks.warehouse import Draft
+from changefold.workflows.marts import drop_stored_as_of
 
 Plan = Callable[[DataFrame], DataFrame]
 
@@ -119,6 +120,7 @@ def _advance_customers(draft: Draft, update: LogUpdate) -> None:
 
 def extend_fact(draft: Draft, landed: DataFrame) -> LogUpdate:
     """Upsert the change fact from newly landed files, which must be whole but may come in any order."""
+    drop_stored_as_of(draft)
     return extend_log(draft, FACT, landed, lambda changes: models.fact_order_change(changes, draft.run_time))
 
 

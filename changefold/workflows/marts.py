@@ -1,37 +1,66 @@
-"""Reading and exporting the published models by name. The marts are views: nothing is stored for them."""
+"""Reading and exporting the published models by name.
+
+The marts are views over the published tables. The point-in-time mart aggregates the whole fact on
+every read, so where it is read often it can be stored in a compact form instead.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from changefold.operators.as_of import BatchCuts
 from changefold.plans import models
 from changefold.schema import DIM_ORDER, FACT, MODELS, OPEN_ORDERS, ORDER_AS_OF
+from changefold.session import concurrently
 from changefold.sinks.export import SUMMARY, export_label, export_tables
-from changefold.sinks.warehouse import Version, Warehouse
+from changefold.sinks.warehouse import Draft, Version, Warehouse
+
+_AS_OF_CUTS = "as_of_cuts"
+_AS_OF_SPANS = "as_of_spans"
+
+
+def store_as_of(draft: Draft, changes: DataFrame, cuts: BatchCuts) -> None:
+    """Store each state of an order once, with the batches it holds for. Reading then needs no shuffle."""
+    concurrently(
+        draft.spark,
+        lambda: draft.replace(_AS_OF_SPANS, models.order_spans(changes, cuts)),
+        lambda: draft.replace(_AS_OF_CUTS, cuts.table.hint("rebalance")),
+    )
+
+
+def drop_stored_as_of(draft: Draft) -> None:
+    """Make the point-in-time mart a view again, as every run must that changes the fact."""
+    draft.drop(_AS_OF_SPANS)
+    draft.drop(_AS_OF_CUTS)
 
 
 def read_model(version: Version, name: str) -> DataFrame:
     """A mart, or any table, of one version."""
-    if name == OPEN_ORDERS and name not in version:
+    if name in version or name not in (OPEN_ORDERS, ORDER_AS_OF):
+        return version.read(name)
+    if name == OPEN_ORDERS:
         return models.open_orders(version.read(DIM_ORDER))
-    if name == ORDER_AS_OF and name not in version:
-        return models.order_as_of(version.read(FACT))
-    return version.read(name)
+    if _AS_OF_SPANS in version:
+        cuts = BatchCuts(version.read(_AS_OF_CUTS), "batch", "cut_seq")
+        return models.spans_by_batch(version.read(_AS_OF_SPANS), cuts)
+    return models.order_as_of(version.read(FACT))
 
 
 def readable_names(version: Version) -> list[str]:
     """The names of a version's tables, and of the marts that can be read from them."""
-    marts = {mart for mart, source in ((OPEN_ORDERS, DIM_ORDER), (ORDER_AS_OF, FACT)) if source in version}
-    return sorted({*version.names(), *marts})
+    marts = {DIM_ORDER: OPEN_ORDERS, FACT: ORDER_AS_OF, _AS_OF_SPANS: ORDER_AS_OF}
+    return sorted({*version.names(), *(mart for source, mart in marts.items() if source in version)})
 
 
 def model_size(version: Version, name: str) -> int:
-    """The row count of a mart or table."""
+    """The row count of a mart or table. That of the point-in-time mart is found without its rows."""
     if name in version:
         return version.row_count(name)
-    if name == ORDER_AS_OF:
-        return models.order_as_of_size(version.read(FACT)) if version.row_count(FACT) else 0
-    return read_model(version, name).count()
+    if name != ORDER_AS_OF:
+        return read_model(version, name).count()
+    if _AS_OF_SPANS in version:
+        return version.read(_AS_OF_SPANS).selectExpr("zeroifnull(sum(to_cut - from_cut))").first()[0]
+    return models.order_as_of_size(version.read(FACT)) if version.row_count(FACT) else 0
 
 
 def register_views(version: Version, names: Sequence[str] = MODELS, prefix: str = "") -> None:

@@ -19,8 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Thousands of tiny queries never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )

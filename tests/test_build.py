@@ -1,3 +1,4 @@
+from changefold.plans.batches import batch_cuts
 from changefold.plans.runs import recent_runs
 from changefold.schema import (
     AUDIT,
@@ -23,7 +24,7 @@ from changefold.workflows.bad_files import (
     rebuild_without_bad_files,
 )
 from changefold.workflows.build import Mode, build
-from changefold.workflows.marts import read_model
+from changefold.workflows.marts import read_model, store_as_of
 from tests import plain
 from tests.comparing import assert_rows, column
 from tests.feeds import SHOP, change, landed, landing_table
@@ -72,6 +73,15 @@ def test_the_three_modes_keep_drop_and_empty(spark, warehouse):
         assert live.read(name).dtypes == local_table(spark, [], schema).dtypes
 
 
+def test_a_stored_point_in_time_mart_gives_way_to_a_newer_fact(spark, warehouse):
+    first_day, draft = landing_table(spark, landed(day_1=SHOP["day_1"])), warehouse.draft()
+    store_as_of(draft, first_day, batch_cuts(first_day))
+    draft.commit()
+    assert column(read_model(warehouse.live(), ORDER_AS_OF), "status") == ["paid", "pending"]
+    build(warehouse, landing_table(spark, landed(**SHOP)), checked=False)
+    assert set(column(read_model(warehouse.live(), ORDER_AS_OF), "batch")) == set(SHOP)
+
+
 def test_the_gate_stops_before_the_first_red_file(spark, warehouse):
     files = SHOP | {
         "day_2": [*SHOP["day_2"], change(1, "I", 10, "harmless on a dropped copy")],

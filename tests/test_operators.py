@@ -10,7 +10,7 @@ from changefold.operators.as_of import count_states_as_of, state_as_of
 from changefold.operators.bitsets import first_sightings, missing_ranges
 from changefold.operators.bloom import BloomFilter
 from changefold.operators.components import connected_components
-from changefold.operators.keyed import TouchedKeys
+from changefold.operators.keyed import TouchedKeys, covering_ranges
 from changefold.operators.ranking import exact_median, rank_descending
 from changefold.session import local_table
 from tests import plain
@@ -62,6 +62,23 @@ def test_touched_keys_pick_rows_once_and_match_null(any_size):
     assert set(wanted) <= set(bag(touched.rows_near(stored))) <= {*wanted, (2, "b")}
 
 
+def test_covering_ranges_leave_out_the_widest_gaps():
+    spans = [(1, 2), (4, 5), (90, 95), (97, 97), (500, 501)]
+    assert covering_ranges(spans, 3) == [(1, 5), (90, 97), (500, 501)]
+    assert covering_ranges(spans, 1) == [(1, 501)]
+    assert covering_ranges(spans, 9) == spans
+
+
+def test_a_straggler_does_not_widen_the_scan_to_all_keys_in_between(new_session, tmp_path, capsys):
+    session = new_session(as_if_large=True)
+    session.range(0, 2**32, 2**22).write.parquet(str(tmp_path / "log"))
+    batch = local_table(session, [(0,), (2**31,), (2**31 + 5,), (-(2**63),)], "id bigint")
+    nearby = TouchedKeys(batch, "id").rows_near(session.read.parquet(str(tmp_path / "log")))
+    assert_rows(nearby, [(0,), (2**31,)])
+    nearby.explain("formatted")
+    assert f"And(GreaterThanOrEqual(id,{2**31}),LessThanOrEqual(id,{2**31 + 5}))" in capsys.readouterr().out
+
+
 def test_ranks_are_shared_by_ties(any_size):
     scores = [0] * 60 + [random.Random(number).randint(-5, 5) for number in range(60)]
     ranked = rank_descending(local_table(any_size, enumerate(scores), "id int, score int"), "score", "id", "rank")
