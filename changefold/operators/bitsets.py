@@ -1,19 +1,47 @@
-"""Questions about which sequence numbers each batch holds, answered on bit sets.
+"""Sets of integers as bit sets, and the questions about sequence numbers that they answer.
 
 A batch mostly holds long runs of numbers. Every task packs them 64 to a word before the shuffle,
 which then moves a small fraction of the rows. Scattered numbers cost a word each, and no more.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.operators import ordered
 
+WORD_BITS = 64
+
+
+def _word(number: str) -> str:
+    return f"shiftright(bigint({number}), 6)"
+
+
+def _bit(number: str) -> str:
+    """Null is the lowest bit of a null word."""
+    return f"int(ifnull({number} & 63, 0))"
+
+
+def packed(rows: DataFrame, number: str, *by: str) -> DataFrame:
+    """The values of the column ``number``, per group ``by``, as the ``_bits`` of each ``_word``."""
+    words = rows.groupBy(F.expr(f"{_word(number)} as _word"), *by)
+    return words.agg(F.expr(f"bit_or(shiftleft(1L, {_bit(number)})) as _bits"))
+
+
+def in_word(number: str) -> Column:
+    """The join condition that the column ``number`` is among the bits of a :func:`packed` word."""
+    return F.expr(f"{_word(number)} <=> _word and bit_get(_bits, {_bit(number)}) = 1")
+
+
+def _unpacked(words: DataFrame, bits: str, number: str) -> DataFrame:
+    """One row for each ``_bit`` that is set in the SQL expression ``bits``, with its value as ``number``."""
+    every_bit = words.where(f"({bits}) <> 0").selectExpr("*", "explode(sequence(0, 63)) as _bit")
+    return every_bit.where(f"bit_get({bits}, _bit) = 1").withColumn(number, F.expr("shiftleft(_word, 6) + _bit"))
+
 
 def first_sightings(rows: DataFrame, seq: str, batch: str) -> DataFrame:
     """Each distinct ``seq``, null included, with the least ``batch`` that holds it."""
     earlier = Window.partitionBy("_word").orderBy(batch).rowsBetween(*ordered.EARLIER)
-    words = _packed(rows, seq, batch).withColumn("_seen", F.zeroifnull(F.bit_or("_bits").over(earlier)))
+    words = packed(rows, seq, batch).withColumn("_seen", F.zeroifnull(F.bit_or("_bits").over(earlier)))
     return _unpacked(words, "_bits & ~_seen", seq).select(batch, seq)
 
 
@@ -23,7 +51,7 @@ def missing_ranges(rows: DataFrame, seq: str, batch: str) -> DataFrame:
     The structs ``before`` and ``after`` hold these two, as ``seq``, with the least ``batch`` of each.
     """
     present = F.bit_or("_bits").over(Window.partitionBy("_word"))
-    words = _packed(rows.where(F.col(seq).isNotNull()), seq, batch).withColumns(
+    words = packed(rows.where(F.isnotnull(seq)), seq, batch).withColumns(
         {"_preceded": F.shiftleft(present, 1), "_followed": F.shiftrightunsigned(present, 1)}
     )
     # Only a number that lacks a neighbour within its word can border on a gap.
@@ -35,16 +63,3 @@ def missing_ranges(rows: DataFrame, seq: str, batch: str) -> DataFrame:
     neighbours = ordered.along(borders, [seq], before=ordered.previous(seq, batch))
     gaps = neighbours.where((F.col("_has_predecessor") == 0) & (F.col("before")[seq] + 1 < F.col(seq)))
     return gaps.select("before", F.struct(seq, batch).alias("after"))
-
-
-def _packed(rows: DataFrame, seq: str, batch: str) -> DataFrame:
-    """Null goes into the lowest bit of a null word."""
-    number = F.col(seq).cast("bigint")
-    placed = rows.select(batch, F.shiftright(number, 6).alias("_word"), number.bitwiseAND(63).alias("_bit"))
-    return placed.groupBy("_word", batch).agg(F.expr("bit_or(shiftleft(1L, int(ifnull(_bit, 0)))) as _bits"))
-
-
-def _unpacked(words: DataFrame, bits: str, seq: str) -> DataFrame:
-    """One row for each ``_bit`` that is set in the SQL expression ``bits``, with its number as ``seq``."""
-    every_bit = words.where(f"({bits}) <> 0").selectExpr("*", "explode(sequence(0, 63)) as _bit")
-    return every_bit.where(f"bit_get({bits}, _bit) = 1").withColumn(seq, F.expr("shiftleft(_word, 6) + _bit"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from changefold.functions import csv
 from changefold.functions.compare import any_of, holds
 from changefold.operators import ordered
-from changefold.operators.keyed import TouchedKeys, union_all
+from changefold.operators.keyed import union_all
+from changefold.operators.lookup import TouchedKeys
 from changefold.schema import CHANGE_FIELDS, REQUIRED_FIELDS, STAMPS
 from changefold.session import checkpoint
 from changefold.sources.change_files import records_from_texts, with_types

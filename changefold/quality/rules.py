@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from changefold.functions.compare import holds, names_where
 from changefold.operators import ordered
-from changefold.operators.keyed import TouchedKeys, union_all
+from changefold.operators.keyed import union_all
+from changefold.operators.lookup import TouchedKeys
 from changefold.plans.log import applied_changes
 from changefold.quality.checks import is_missing, is_unaccepted
 from changefold.schema import LANDING_COLUMNS, OPS, STAMPS, STATUSES

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changefold.files import Folder, literal_path
-from changefold.operators.keyed import TouchedKeys, fits_broadcast, without_keys
+from changefold.operators.keyed import fits_broadcast, without_keys
+from changefold.operators.lookup import TouchedKeys
 from changefold.session import local_table, scratch_folder
 from changefold.sinks.manifest import Manifest, Part, Table
 

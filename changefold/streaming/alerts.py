@@ -7,7 +7,7 @@ from changefold.functions.compare import holds
 from changefold.functions.measures import hours
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
-from changefold.operators.keyed import TouchedKeys
+from changefold.operators.lookup import TouchedKeys
 from changefold.schema import CHANGE_LOG, INSERT, ORDER_VALUES
 from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft, Version
@@ -28,9 +28,9 @@ def _raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
     changes, is_news = new_order_changes(draft, deliveries), F.lit(True)
     if draft.base.row_count(CHANGE_LOG):
         new_delete_seq = F.min(F.when(is_delete(), F.col("tx_seq"))).alias("new_delete_seq")
-        touched = TouchedKeys(changes.groupBy("order_id").agg(new_delete_seq), "order_id")
+        touched = TouchedKeys(changes, "order_id")
         matters = is_delete() | (F.col("tx_seq") > F.col("new_delete_seq"))
-        earlier = draft.base.read(CHANGE_LOG, lambda log: touched.rows_where(log, matters))
+        earlier = draft.base.read(CHANGE_LOG, lambda log: touched.rows_where(log, new_delete_seq, matters))
         changes = changes.unionByName(checkpoint(earlier))
         is_news = F.col("detected_in") > draft.base.marks[LAST_FILE]
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.operators.dedupe import dedupe_changes
-from changefold.operators.keyed import TouchedKeys, union_all, without_keys
+from changefold.operators.keyed import union_all, without_keys
+from changefold.operators.lookup import TouchedKeys
 from changefold.plans import models
 from changefold.schema import DIM_CUSTOMER, DIM_ORDER, FACT, STAMPS
 from changefold.session import concurrently

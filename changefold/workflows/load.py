@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.operators.keyed import TouchedKeys
+from changefold.operators.lookup import TouchedKeys
 from changefold.plans.files import queue
 from changefold.quality.suite import CheckReport, Layers, layers_of, run_checks
 from changefold.schema import (

@@ -10,7 +10,7 @@ from changefold.operators.as_of import count_states_as_of, state_as_of
 from changefold.operators.bitsets import first_sightings, missing_ranges
 from changefold.operators.bloom import BloomFilter
 from changefold.operators.components import connected_components
-from changefold.operators.keyed import TouchedKeys, covering_ranges
+from changefold.operators.lookup import TouchedKeys, covering_ranges
 from changefold.operators.ranking import exact_median, rank_descending
 from changefold.session import local_table
 from tests import plain

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from changefold.operators.keyed import TouchedKeys
+from changefold.operators.lookup import TouchedKeys
 from changefold.session import checkpoint, local_table
 from changefold.sinks import warehouse as warehouse_module
 from changefold.sinks.export import ExportError, export_tables
