@@ -93,13 +93,13 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load change files as they arrive."""
     incoming = IncomingFolder(spark, args.incoming)
     consumer = tables.file_lander(incoming) if args.land_only else tables.file_loader(incoming, args.checks)
-    consumer.start(incoming.arrivals(), Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    consumer.run(incoming.arrivals(), Warehouse(spark, args.warehouse), args.every)
 
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Run one stream consumer on landed rows as they arrive."""
     stream, warehouse = read_feed(spark, args.feed), Warehouse(spark, args.warehouse)
-    _CONSUMERS[args.consumer].start(stream, warehouse, args.every).awaitTermination()
+    _CONSUMERS[args.consumer].run(stream, warehouse, args.every)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

@@ -34,7 +34,7 @@ def stream_land_files(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     files, warehouse = read_table(spark, data_dir, "change_files"), Warehouse(spark, warehouse_dir)
     for arrived in in_ranges_of(files, "modified_at"):
         incoming = IncomingFolder.unpack(files.where(arrived), f"{warehouse.root}/incoming")
-        tables.file_lander(incoming).catch_up(incoming.arrivals(), warehouse)
+        tables.file_lander(incoming).run(incoming.arrivals(), warehouse)
     return warehouse.live().read_or_empty(RAW_LANDING, RAW_LANDING_SCHEMA)
 
 

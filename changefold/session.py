@@ -1,9 +1,8 @@
 """Session set-up, shared scratch space and small helpers for running Spark work."""
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -20,8 +19,6 @@ MAX_BROADCAST_ROWS = "spark.changefold.maxBroadcastRows"
 MAX_WHOLE_FILE_BYTES = "spark.changefold.maxWholeFileBytes"
 _DEFAULTS = {MIN_SEGMENT_ROWS: 32_768, MAX_BROADCAST_ROWS: 500_000, MAX_WHOLE_FILE_BYTES: 32 << 20}
 
-_settings_lock = threading.RLock()
-
 
 def build_session(app_name: str = "changefold", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session; the master and cluster sizing come from ``spark-submit`` or ``settings``."""
@@ -47,20 +44,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
-    """Apply runtime settings inside a short block, then put the old values back. Threads take turns."""
-    with _settings_lock:
-        old = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in old.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply runtime settings inside the block, then put back those that it had to change."""
+    current = {name: spark.conf.get(name, None) for name in settings}
+    replaced = {name: value for name, value in current.items() if value != settings[name]}
+    for name in replaced:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name, value in replaced.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _shared_folder(spark: SparkSession) -> str:

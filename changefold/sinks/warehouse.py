@@ -33,7 +33,7 @@ log = logging.getLogger(__name__)
 RowFilter = Callable[[DataFrame], DataFrame]
 
 MAX_PARTS = 30
-_FORMAT_OPTIONS = {
+_WRITE_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
@@ -164,8 +164,8 @@ class Version:
         if not paths:
             return local_table(self.spark, [], schema)
         columns = schema.fieldNames()
-        options = _FORMAT_OPTIONS[table.file_format] | {"basePath": f"{self.warehouse.root}/{name}"}
-        return self.spark.read.load(paths, table.file_format, schema.add("_write", "string"), **options).select(columns)
+        reader = self.spark.read.option("basePath", f"{self.warehouse.root}/{name}")
+        return reader.load(paths, table.file_format, schema.add("_write", "string")).select(columns)
 
 
 class Draft(Version):
@@ -284,6 +284,6 @@ class Draft(Version):
             f"{self.warehouse.root}/{folder}",
             format=table.file_format,
             partitionBy=list(table.partition_by),
-            **_FORMAT_OPTIONS[table.file_format],
+            **_WRITE_OPTIONS[table.file_format],
         )
         return Part(folder, number, written.get["rows"], retracted)

@@ -17,7 +17,7 @@ from changefold.functions.measures import in_utc
 from changefold.session import MAX_WHOLE_FILE_BYTES, local_table, scratch_folder, setting
 from changefold.sources.change_files import SUFFIX, only_change_files, records_from_lines, records_from_texts
 
-MAX_FILES_PICKED_BY_NAME = 1_000
+MAX_FILES_PICKED_BY_NAME = 10_000
 # By default a file stream ignores a file that is a week older than the newest it has seen.
 NO_AGE_LIMIT = "36500d"
 # A first sieve for listings. The exact ending is tested on the unescaped name.
@@ -71,7 +71,7 @@ class IncomingFolder:
         """The change files that are in the folder now."""
         return ChangeFiles(self)
 
-    def arrivals(self, files_per_batch: int = 100_000) -> DataFrame:
+    def arrivals(self, files_per_batch: int = MAX_FILES_PICKED_BY_NAME) -> DataFrame:
         """The rows of :meth:`ChangeFiles.arrival_times` as a stream, in which each file comes once."""
         entries = self.spark.readStream.load(
             literal_path(self.path),
@@ -81,15 +81,16 @@ class IncomingFolder:
             maxFilesPerTrigger=files_per_batch,
             maxFileAge=NO_AGE_LIMIT,
         )
-        return _arrival_times(entries, self.file_name())
+        return _arrival_times(entries, F.expr(self.file_name_sql))
 
-    def file_name(self) -> Column:
-        """The name of the file that a scanned row comes from."""
+    @property
+    def file_name_sql(self) -> str:
+        """The SQL expression for the name of the file that a scanned row comes from."""
         # Spark reports names percent-encoded, but with + standing for itself.
-        name = F.col("_metadata.file_name")
+        name = "_metadata.file_name"
         for _ in range(2 if self.escaped_names else 1):
-            name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-        return name.alias("file_name")
+            name = f"url_decode(replace({name}, '+', '%2B'))"
+        return name
 
 
 class ChangeFiles:
@@ -97,7 +98,7 @@ class ChangeFiles:
 
     def __init__(self, folder: IncomingFolder) -> None:
         self._folder = folder
-        self._name = folder.file_name()
+        self._name = F.expr(folder.file_name_sql)
         self._entries = folder.spark.read.load(literal_path(folder.path), "binaryFile", pathGlobFilter=_PATTERN)
 
     def listing(self) -> DataFrame:
@@ -121,7 +122,8 @@ class ChangeFiles:
         may_be_wanted, is_exact = (F.lit(True), True) if among is None else self._name_filter(among)
 
         def pick(scan: DataFrame, *columns: Column) -> DataFrame:
-            rows = only_change_files(scan.where(may_be_wanted).select(self._name, *columns)).drop("file_name")
+            named = scan.where(may_be_wanted).select(self._name.alias("file_name"), *columns)
+            rows = only_change_files(named).drop("file_name")
             return rows if is_exact else rows.join(among, "source_file", "left_semi")
 
         is_large = F.col("_metadata.file_size") > setting(spark, MAX_WHOLE_FILE_BYTES)
@@ -141,9 +143,11 @@ class ChangeFiles:
         names = among.select(F.concat("source_file", F.lit(SUFFIX)).alias("name"))
         few = [row.name for row in names.take(MAX_FILES_PICKED_BY_NAME + 1)]
         if len(few) <= MAX_FILES_PICKED_BY_NAME:
-            return self._name.isin(few), True
+            listed = "', X'".join(name.encode().hex() for name in few)
+            return F.expr(f"binary({self._folder.file_name_sql}) in (X'{listed}')"), True
         return self._name.between(*names.agg(F.min("name"), F.max("name")).first()), False
 
 
 def _arrival_times(entries: DataFrame, file_name: Column) -> DataFrame:
-    return only_change_files(entries.select(file_name, in_utc(F.col("modificationTime")).alias("modified_at")))
+    modified_at = in_utc(F.col("modificationTime"))
+    return only_change_files(entries.select(file_name.alias("file_name"), modified_at.alias("modified_at")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changefold.schema import LAST_RESET
-from changefold.session import session_settings
+from changefold.session import session_settings, shuffle_partitions
 from changefold.sinks.warehouse import Draft, Warehouse
 
 # The marks that hold the name of a warehouse's consumer, and the last micro-batch that took effect.
@@ -62,6 +62,10 @@ class Consumer:
         with session_settings(stream.sparkSession, self.settings):
             return writer.start(checkpointLocation=progress)
 
-    def catch_up(self, stream: DataFrame, warehouse: Warehouse) -> None:
-        """Process everything that has arrived since the last run, then stop."""
-        self.start(stream, warehouse).awaitTermination()
+    def run(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait until the query ends."""
+        spark = stream.sparkSession
+        # Unless this caps them, a file stream starts one task for each new file just to look it up.
+        tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
+        with session_settings(spark, tasks):
+            self.start(stream, warehouse, every).awaitTermination()

@@ -49,8 +49,8 @@ def replay(rows: DataFrame, instalments: Sequence[Column], consumer: Consumer, w
     """Deliver the rows that meet each condition in turn, and return the resulting version.
 
     The consumer is started for every instalment and stops when it has caught up, so each one resumes
-    from saved progress. An interrupted replay can be called again and carries on where it was. Later
-    deliveries go to the same folder, ``_feed`` in the warehouse.
+    from saved progress. Called again with the same rows, an interrupted replay carries on where it
+    was. Rows that come after the replay go straight to its folder, ``_feed`` in the warehouse.
     """
     feed = Folder(warehouse.spark, f"{warehouse.root}/_feed")
     names = [f"instalment-{number:05d}" for number in range(len(instalments))]
@@ -68,5 +68,5 @@ def replay(rows: DataFrame, instalments: Sequence[Column], consumer: Consumer, w
     for name, hidden in zip(names, waiting, strict=True):
         if hidden:
             feed.rename(hidden, name)
-        consumer.catch_up(stream, warehouse)
+        consumer.run(stream, warehouse)
     return warehouse.live()

@@ -57,7 +57,7 @@ class Load:
     checks: CheckReport = field(default_factory=CheckReport)
 
     def __str__(self) -> str:
-        return f"{self.files} files through {self.last_file}: {self.checks}" if self.files else "nothing to load"
+        return f"{self.files} file(s) through {self.last_file}: {self.checks}" if self.files else "nothing to load"
 
 
 def load(

@@ -143,7 +143,7 @@ def test_a_watched_folder_lands_each_file_once(warehouse, inbox, incoming):
     deliver(inbox, day_2=SHOP["day_2"], day_3=SHOP["day_3"])
     (inbox / "day_1.csv.tmp").write_text("op\nI\n")
     for _ in range(2):
-        tables.file_lander(incoming).catch_up(incoming.arrivals(files_per_batch=1), warehouse)
+        tables.file_lander(incoming).run(incoming.arrivals(files_per_batch=1), warehouse)
         deliver(inbox, day_1=SHOP["day_1"])
     assert warehouse.live().number == 3
     assert_rows(warehouse.read(RAW_LANDING).select(*STAMPS), [row[:2] for row in landed(**SHOP)])
