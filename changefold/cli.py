@@ -48,7 +48,7 @@ _FOLDERS = {
     "incoming": "the folder in which CSV change files arrive",
     "landing": "a Parquet table of landed rows",
     "feed": "the folder in which Parquet files of landed rows arrive",
-    "data": "the folder of the input tables",
+    "data": "the folder of the input tables, or of a warehouse",
     "log": "a Parquet table of changes",
     "to": "the folder to publish to",
 }

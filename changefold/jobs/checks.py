@@ -12,6 +12,7 @@ from changefold.sinks.warehouse import Warehouse
 from changefold.sources.tables import read_landing, read_stored_tables, read_table
 from changefold.workflows.build import build
 
+# What each input table must satisfy: its key, its parent table, its required columns and its closed lists.
 _PRIMARY_KEYS = {"stored_orders": "order_id", "stored_customers": "customer_id", "stored_changes": "tx_seq"}
 _PARENTS = {"stored_orders": "stored_customers", "stored_changes": "stored_orders"}
 _REQUIRED = {

@@ -93,6 +93,7 @@ def relationship(target: str, parent: str) -> Check:
     return Check("relationships", target, query=lambda layers: checks.orphans(layers[layer], layers[parent], column))
 
 
+# The primary keys of the layers, which must be unique and never null, and the other required columns.
 _KEYS = (
     "stage.record_key",
     "change.tx_seq",

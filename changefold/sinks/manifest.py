@@ -10,30 +10,25 @@ from typing import Any
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. A ``retracted`` part holds rows taken out of the parts with lower numbers."""
+    """One folder of a table. A ``retracted`` part holds rows taken out of the parts of earlier versions."""
 
     folder: str
-    number: int
+    version: int
     rows: int
     retracted: bool = False
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's layout and folders. ``key`` names the columns by which retracted rows are matched."""
+    """A table's layout and folders. ``key`` names the column by which retracted rows are matched."""
 
     schema: dict
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
-    key: Sequence[str] = ()
+    key: str | None = None
     parts: Sequence[Part] = ()
     row_count: int = 0
 
-    @property
-    def next_number(self) -> int:
-        """The number of the next part."""
-        return max((part.number for part in self.parts), default=0) + 1
-
     def emptied(self) -> Table:
         """The same table without rows."""
         return replace(self, parts=(), row_count=0)
@@ -57,7 +52,7 @@ class Table:
             return []
         merged = list(self.parts)
         for oldest in (part for part in self.parts if not part.retracted):
-            later = [part for part in self.parts if part.number > oldest.number]
+            later = [part for part in self.parts if part.version > oldest.version]
             if 2 * len(later) <= len(self.parts) or oldest.rows <= sum(part.rows for part in later):
                 break
             merged = later

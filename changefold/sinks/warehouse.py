@@ -2,8 +2,8 @@
 
 ::
 
-    <root>/<table>/_part=3/_write=<id>/*.parquet    written once and never changed
-    <root>/_versions/00000007.json                  which folders make up each table
+    <root>/<table>/_version=7/_write=<id>/*.parquet    written once and never changed
+    <root>/_versions/00000007.json                     which folders make up each table
 
 A run writes new folders through a :class:`Draft` and goes live by adding the next manifest. Until
 then readers see the previous version, and a run that fails or is stopped leaves no trace in it.
@@ -83,7 +83,7 @@ class Warehouse:
         """The folders that none of the latest versions reads. They can go while no run is writing."""
         versions = [self.version(number) for number in self._latest_numbers(max(keep_versions, 1))]
         used = {folder for version in versions for name in version.names() for folder in version.folders(name)}
-        return sorted({f"{self.root}/{name}" for name in self._folder.names("*/_part=*/_write=*")} - used)
+        return sorted({f"{self.root}/{name}" for name in self._folder.names("*/_version=*/_write=*")} - used)
 
     def add_version(self, number: int, manifest: Manifest) -> None:
         """Write a manifest, which makes it live. Runs call :meth:`Draft.commit` instead."""
@@ -150,16 +150,15 @@ class Version:
             key = self._table(name).key
             gone = self._scan(name, retractions)
             is_small = fits_broadcast(self.spark, sum(part.rows for part in retractions))
-            labels = [F.col(column).alias(f"_gone_{column}") for column in (*key, "_part")]
+            labels = [F.col(key).alias("_gone"), F.col("_version").alias("_gone_in")]
             gone = F.broadcast(gone.select(labels)) if is_small else only(gone).select(labels)
-            same_key = [F.equal_null(column, f"_gone_{column}") for column in key]
-            rows = rows.join(gone, [*same_key, F.col("_part") < F.col("_gone__part")], "left_anti")
-        return rows.drop("_part")
+            rows = rows.join(gone, F.expr(f"{key} <=> _gone and _version < _gone_in"), "left_anti")
+        return rows.drop("_version")
 
     def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts, with their part's number in ``_part``."""
+        """The rows of some parts, with the ``_version`` that wrote them."""
         table, root = self._table(name), literal_path(self.warehouse.root)
-        schema = StructType.fromJson(table.schema).add("_part", "long")
+        schema = StructType.fromJson(table.schema).add("_version", "long")
         paths = [f"{root}/{part.folder}" for part in parts if part.rows]
         if not paths:
             return local_table(self.spark, [], schema)
@@ -208,12 +207,15 @@ class Draft(Version):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if it is missing."""
         self.create(name, rows.schema)
-        return self._add_part(name, rows, self._table(name).next_number)
+        return self._add_part(name, rows, retracted=False)
 
-    def retract(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Take rows out of a table without rewriting it. They must be all stored rows of their keys."""
-        self._declare_key(name, key)
-        return self._add_part(name, rows, self._table(name).next_number, retracted=True)
+    def retract(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Take rows out of a table without rewriting it. They must be all rows that ``base`` has for their keys."""
+        table = self._table(name)
+        if table.key not in (None, key):
+            raise ValueError(f"Table {name!r} is keyed by {table.key}, not {key}.")
+        self._tables[name] = replace(table, key=key)
+        return self._add_part(name, rows, retracted=True)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` replace all stored rows of their keys, and keep the other stored rows.
@@ -230,14 +232,10 @@ class Draft(Version):
 
     def supersede(self, name: str, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Upsert a few keys of a large table, and return the rows written and the rows they replace."""
-        if not self.row_count(name):
-            written = self.append(name, rows)
-            return written, written.limit(0)
-        self._declare_key(name, [key])
-        stored = self._table(name)
         written = self.append(name, rows)
-        replaced = self._resolve(name, stored.parts, TouchedKeys(written, key).rows_of)
-        return written, self._add_part(name, replaced, stored.next_number, retracted=True)
+        if not self.base.row_count(name):
+            return written, written.limit(0)
+        return written, self.retract(name, self.base.read(name, TouchedKeys(written, key).rows_of), key)
 
     def commit(self, only: Iterable[str] | None = None) -> None:
         """Go live with every change, or with the tables named in ``only`` and nothing else."""
@@ -250,12 +248,6 @@ class Draft(Version):
             manifest = Manifest(self.base._tables | {name: self._tables[name] for name in names}, self.base.marks)
         self.warehouse.add_version(self.number, manifest)
 
-    def _declare_key(self, name: str, key: Sequence[str]) -> None:
-        table = self._table(name)
-        if table.key and list(table.key) != list(key):
-            raise ValueError(f"Table {name!r} is keyed by {list(table.key)}, not {list(key)}.")
-        self._tables[name] = replace(table, key=key)
-
     def _merge_small_parts(self, name: str) -> None:
         table = self._table(name)
         merged = table.parts_to_merge(MAX_PARTS)
@@ -264,21 +256,21 @@ class Draft(Version):
         parts = [part for part in table.parts if part not in merged]
         retractions = [part for part in merged if part.retracted]
         if parts and retractions:
-            parts.append(self._write(name, self._scan(name, retractions).drop("_part"), table.next_number, True))
-        parts.append(self._write(name, self._resolve(name, merged), table.next_number, False))
+            parts.append(self._write(name, self._scan(name, retractions).drop("_version"), retracted=True))
+        parts.append(self._write(name, self._resolve(name, merged), retracted=False))
         self._tables[name] = replace(table, parts=[part for part in parts if part.rows])
 
-    def _add_part(self, name: str, rows: DataFrame, number: int, retracted: bool = False) -> DataFrame:
-        part = self._write(name, rows, number, retracted)
+    def _add_part(self, name: str, rows: DataFrame, retracted: bool) -> DataFrame:
+        part = self._write(name, rows, retracted)
         self._tables[name] = self._table(name).with_part(part)
-        return self._scan(name, [part]).drop("_part")
+        return self._scan(name, [part]).drop("_version")
 
-    def _write(self, name: str, rows: DataFrame, number: int, retracted: bool) -> Part:
+    def _write(self, name: str, rows: DataFrame, retracted: bool) -> Part:
         table = self._table(name)
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"Table {name!r} is {schema.simpleString()}, not {rows.schema.simpleString()}.")
-        folder = f"{name}/_part={number}/_write={uuid.uuid4().hex}"
+        folder = f"{name}/_version={self.number}/_write={uuid.uuid4().hex}"
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.save(
             f"{self.warehouse.root}/{folder}",
@@ -286,4 +278,4 @@ class Draft(Version):
             partitionBy=list(table.partition_by),
             **_WRITE_OPTIONS[table.file_format],
         )
-        return Part(folder, number, written.get["rows"], retracted)
+        return Part(folder, self.number, written.get["rows"], retracted)

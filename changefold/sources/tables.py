@@ -1,18 +1,28 @@
-"""The input tables of the jobs, each stored as ``<name>.parquet`` in one data folder."""
+"""The input tables of the jobs.
+
+A data folder holds each as ``<name>.parquet``. The folder of a warehouse is a data folder too: its
+live tables stand for the inputs of the same meaning.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from changefold.files import literal_path
 from changefold.schema import (
+    AUDIT,
     AUDIT_SCHEMA,
     DIM_CUSTOMER,
     DIM_ORDER,
     FACT,
+    LANDING,
     LANDING_SCHEMA,
+    LEDGER,
     PUBLISHED_SCHEMAS,
+    RUN_LOG,
     RUN_LOG_SCHEMA,
     STATE_SCHEMA,
 )
+from changefold.sinks.warehouse import Warehouse
 from changefold.sources.change_files import only_change_files
 
 INPUT_SCHEMAS = {
@@ -26,11 +36,16 @@ INPUT_SCHEMAS = {
     "model_audit": AUDIT_SCHEMA,
     "run_log": RUN_LOG_SCHEMA,
 }
+_PUBLISHED_AS = {"stored_orders": DIM_ORDER, "stored_customers": DIM_CUSTOMER, "stored_changes": FACT}
+_KEPT_AS = {"order_changes": LANDING, "load_ledger": LEDGER, "model_audit": AUDIT, "run_log": RUN_LOG, **_PUBLISHED_AS}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(literal_path(f"{data_dir}/{name}.parquet"))
+    schema, live = INPUT_SCHEMAS[name], Warehouse(spark, data_dir).live()
+    if name in _KEPT_AS and _KEPT_AS[name] in live:
+        return live.read(_KEPT_AS[name]).select(StructType.fromDDL(schema).names)
+    return spark.read.schema(schema).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +54,8 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Read what was published before the landing table starts, under the names of the published tables."""
-    sources = {DIM_ORDER: "stored_orders", DIM_CUSTOMER: "stored_customers", FACT: "stored_changes"}
-    return {name: read_table(spark, data_dir, source) for name, source in sources.items()}
+    """Read the three stored tables, under the names by which they are published."""
+    return {published: read_table(spark, data_dir, name) for name, published in _PUBLISHED_AS.items()}
 
 
 def read_change_files(spark: SparkSession, data_dir: str) -> DataFrame:

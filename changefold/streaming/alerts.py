@@ -13,7 +13,7 @@ from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft, Version
 from changefold.streaming.consumer import Consumer
 from changefold.streaming.sequential import LAST_FILE, new_order_changes, numbered_deliveries
-from changefold.workflows.incremental import take_out
+from changefold.workflows.incremental import revise
 
 POST_DELETE_ALERTS = "post_delete_alerts"
 SETTLEMENTS = "order_settlements"
@@ -25,7 +25,7 @@ def _raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
 
     So besides the new changes, only old deletes and old changes above a new delete are looked at.
     """
-    changes, is_news = new_order_changes(draft, deliveries), F.lit(True)
+    changes, is_news = draft.append(CHANGE_LOG, new_order_changes(draft, deliveries).drop("row_num")), F.lit(True)
     if draft.base.row_count(CHANGE_LOG):
         new_delete_seq = F.min(F.when(is_delete(), F.col("tx_seq"))).alias("new_delete_seq")
         touched = TouchedKeys(changes, "order_id")
@@ -54,13 +54,17 @@ def _track_settlements(draft: Draft, deliveries: DataFrame) -> None:
         F.col("changed_at").alias("last_changed_at"),
     )
     if draft.row_count(SETTLEMENTS):
-        facts = facts.unionByName(take_out(draft, SETTLEMENTS, "order_id", facts))
-    orders = facts.groupBy("order_id").agg(
+        revise(draft, SETTLEMENTS, "order_id", deliveries, lambda stored: _per_order(facts.unionByName(stored)))
+    else:
+        draft.append(SETTLEMENTS, _per_order(facts))
+
+
+def _per_order(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("order_id").agg(
         F.min("opening").alias("opening"),
         F.min("settled_at").alias("settled_at"),
         F.max("last_changed_at").alias("last_changed_at"),
     )
-    draft.append(SETTLEMENTS, orders)
 
 
 def unpaid_orders(version: Version, grace_hours: int = 24) -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.operators import ordered
+from changefold.operators.bitsets import first_sightings
 from changefold.operators.keyed import union_all
-from changefold.plans.log import with_fields
 from changefold.quality import rules
-from changefold.schema import CHANGE_LOG
 from changefold.session import concurrently
 from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
-from changefold.streaming.sequential import new_changes
+from changefold.streaming.sequential import not_seen_before
 
 BATCH_AUDIT = "batch_audit"
 FAILING_ROWS = "failing_rows"
@@ -19,11 +18,11 @@ FAILING_ROWS = "failing_rows"
 
 def _audit(draft: Draft, deliveries: DataFrame) -> None:
     failing = deliveries.where(rules.fails_staging()).withColumn("reasons", rules.reasons())
-    added, failing = concurrently(
-        draft.spark,
-        lambda: new_changes(draft, with_fields(deliveries, "tx_seq")),
-        lambda: draft.append(FAILING_ROWS, failing),
+    unseen, failing = concurrently(
+        draft.spark, lambda: not_seen_before(draft, deliveries), lambda: draft.append(FAILING_ROWS, failing)
     )
+    added = first_sightings(unseen, "tx_seq", "source_file")
+    applied_before = draft.read_or_empty(BATCH_AUDIT, "fact_rows bigint").agg(F.max("fact_rows")).scalar()
     counted = {"landed_rows": deliveries, "applied_rows": added, "failing_rows": failing}
     files = (
         union_all(rows.select("source_file", F.lit(True).alias(name)) for name, rows in counted.items())
@@ -36,7 +35,7 @@ def _audit(draft: Draft, deliveries: DataFrame) -> None:
         "applied_rows",
         "failing_rows",
         (F.col("failing_rows") == 0).alias("passed"),
-        (F.col("applied_so_far") + draft.base.row_count(CHANGE_LOG)).alias("fact_rows"),
+        (F.col("applied_so_far") + F.zeroifnull(applied_before)).alias("fact_rows"),
         F.lit(draft.run_id).alias("invocation_id"),
         draft.run_time.alias("loaded_at"),
     )

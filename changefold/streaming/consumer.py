@@ -6,9 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from changefold.files import Folder
 from changefold.schema import LAST_RESET
 from changefold.session import session_settings, shuffle_partitions
-from changefold.sinks.warehouse import Draft, Warehouse
+from changefold.sinks.warehouse import Draft, Version, Warehouse
 
 # The marks that hold the name of a warehouse's consumer, and the last micro-batch that took effect.
 _OWNER = "consumer"
@@ -24,6 +25,10 @@ LARGE_STATE = {
 }
 
 
+class ProgressError(RuntimeError):
+    """A consumer's saved progress does not belong to the tables of its warehouse."""
+
+
 @dataclass(frozen=True)
 class Consumer:
     """A named way of keeping the tables of one warehouse up to date from a stream.
@@ -41,12 +46,17 @@ class Consumer:
 
     def start(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Runs ``every`` interval, or by default until it has caught up."""
-        root, marks = warehouse.root, warehouse.live().marks
-        if marks.get(_OWNER, self.name) != self.name:
-            raise ValueError(f"{root} is kept by the consumer {marks[_OWNER]!r}; {self.name!r} needs its own.")
+        live = warehouse.live()
+        root, progress = warehouse.root, _progress_folder(live)
+        if live.marks.get(_OWNER, self.name) != self.name:
+            raise ValueError(f"{root} is kept by the consumer {live.marks[_OWNER]!r}; {self.name!r} needs its own.")
+        if _LAST_BATCH in live.marks and not Folder(warehouse.spark, root).exists(progress):
+            raise ProgressError(f"{root}/{progress} is gone, so it is unknown what was consumed. Reset the warehouse.")
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
             draft = Warehouse(batch.sparkSession, root).draft()
+            if _progress_folder(draft) != progress:
+                raise ProgressError(f"{root} was reset while {self.name!r} was running. Start it again.")
             if draft.marks.get(_LAST_BATCH, -1) >= batch_id:
                 # Spark commits its own state for a micro-batch only as the rows are consumed.
                 batch.write.format("noop").mode("append").save()
@@ -55,12 +65,10 @@ class Consumer:
             draft.marks |= {_OWNER: self.name, _LAST_BATCH: batch_id}
             draft.commit()
 
-        # A reset empties the tables, so it must also leave the saved progress behind.
-        progress = f"{root}/_progress/since-version-{marks.get(LAST_RESET, 0)}"
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(commit_batch).trigger(**trigger)
         with session_settings(stream.sparkSession, self.settings):
-            return writer.start(checkpointLocation=progress)
+            return writer.start(checkpointLocation=f"{root}/{progress}")
 
     def run(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
         """Like :meth:`start`, but wait until the query ends."""
@@ -69,3 +77,8 @@ class Consumer:
         tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
         with session_settings(spark, tasks):
             self.start(stream, warehouse, every).awaitTermination()
+
+
+def _progress_folder(version: Version) -> str:
+    """A reset empties the tables, so it must also leave the saved progress behind."""
+    return f"_progress/since-version-{version.marks.get(LAST_RESET, 0)}"

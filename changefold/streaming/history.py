@@ -7,6 +7,8 @@ from changefold.functions.compare import holds
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
 from changefold.operators.lookup import TouchedKeys
+from changefold.schema import STAMPS
+from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
 from changefold.streaming.sequential import new_order_changes, numbered_deliveries
@@ -19,14 +21,14 @@ def _repair_history(draft: Draft, deliveries: DataFrame) -> None:
 
     Older ranges cannot change. The first rewritten one carries their delete flag forward.
     """
-    entries = new_order_changes(draft, deliveries).select(
+    entries = checkpoint(new_order_changes(draft, deliveries).drop(*STAMPS)).select(
         "order_id", F.col("tx_seq").alias("valid_from_seq"), "status", "amount", holds(is_delete()).alias("is_deleted")
     )
     if draft.row_count(ORDER_HISTORY):
         touched, new_seq = TouchedKeys(entries, "order_id"), F.min("valid_from_seq").alias("new_seq")
         reaches_new = F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") > F.col("new_seq"))
         affected = draft.read(ORDER_HISTORY, lambda stored: touched.rows_where(stored, new_seq, reaches_new))
-        entries = entries.unionByName(draft.retract(ORDER_HISTORY, affected, ["valid_from_seq"]).drop("valid_to_seq"))
+        entries = entries.unionByName(draft.retract(ORDER_HISTORY, affected, "valid_from_seq").drop("valid_to_seq"))
     linked = ordered.in_order(entries, ["order_id"], ["valid_from_seq"]).calculate(
         after=ordered.following("valid_from_seq"), deleted=ordered.highest("is_deleted")
     )

@@ -1,18 +1,22 @@
 """The shared first step of consumers whose output cannot be taken back.
 
 They need source files to arrive whole and in name order. The first copy of a change to arrive is
-then the applied one for good.
+then the applied one for good, and all that must be remembered of it is one bit.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefold.operators.bitsets import in_word, packed
+from changefold.operators.dedupe import dedupe_changes
+from changefold.operators.keyed import broadcast_if_small
 from changefold.plans.log import with_fields
-from changefold.schema import CHANGE_LOG
-from changefold.session import concurrently
+from changefold.schema import STAMPS
+from changefold.session import checkpoint, concurrently
 from changefold.sinks.warehouse import Draft
-from changefold.workflows.incremental import Plan, unseen_changes
+from changefold.workflows.incremental import Plan, revise
 
+SEEN_NUMBERS = "seen_sequence_numbers"
 # The mark that holds the greatest source file consumed so far.
 LAST_FILE = "last_file"
 
@@ -21,24 +25,17 @@ class OutOfOrderError(RuntimeError):
     """A source file arrived in pieces, or after one with a greater name."""
 
 
-def new_changes(draft: Draft, deliveries: DataFrame) -> DataFrame:
-    """Log the deliveries, and return the changes that were not seen before."""
-    added, _ = concurrently(
-        draft.spark,
-        lambda: draft.append(CHANGE_LOG, unseen_changes(draft, CHANGE_LOG, deliveries)),
-        lambda: _advance_last_file(draft, deliveries),
+def not_seen_before(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """Remember the sequence numbers of a micro-batch, and return its rows with one that no earlier one had."""
+    unseen, _ = concurrently(
+        draft.spark, lambda: _remember_numbers(draft, deliveries), lambda: _advance_last_file(draft, deliveries)
     )
-    return added
+    return unseen
 
 
-def _advance_last_file(draft: Draft, deliveries: DataFrame) -> None:
-    first_file, last_file = deliveries.agg(F.min("source_file"), F.max("source_file")).first()
-    if first_file is None:
-        return
-    consumed = draft.marks.get(LAST_FILE)
-    if consumed is not None and first_file <= consumed:
-        raise OutOfOrderError(f"Rows of {first_file!r} arrived after {consumed!r} was consumed.")
-    draft.marks[LAST_FILE] = last_file
+def new_changes(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    """The applied changes among the rows of :func:`not_seen_before`."""
+    return dedupe_changes(not_seen_before(draft, deliveries), "tx_seq", STAMPS)
 
 
 def numbered_deliveries(*fields: str) -> Plan:
@@ -49,3 +46,28 @@ def numbered_deliveries(*fields: str) -> Plan:
 def new_order_changes(draft: Draft, deliveries: DataFrame) -> DataFrame:
     """Those of :func:`new_changes` that belong to an order."""
     return new_changes(draft, deliveries).where("order_id is not null")
+
+
+def _remember_numbers(draft: Draft, deliveries: DataFrame) -> DataFrame:
+    words = packed(deliveries, "tx_seq").toDF("word", "bits")
+    if not draft.row_count(SEEN_NUMBERS):
+        draft.append(SEEN_NUMBERS, words.sortWithinPartitions("word"))
+        return deliveries
+
+    def with_words(stored: DataFrame) -> DataFrame:
+        return stored.union(words).groupBy("word").agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("word")
+
+    words = checkpoint(words)
+    seen, _ = revise(draft, SEEN_NUMBERS, "word", words, with_words)
+    probed = broadcast_if_small(seen.toDF("_word", "_bits"), seen.count())
+    return deliveries.join(probed, in_word("tx_seq"), "left_anti")
+
+
+def _advance_last_file(draft: Draft, deliveries: DataFrame) -> None:
+    first_file, last_file = deliveries.agg(F.min("source_file"), F.max("source_file")).first()
+    if first_file is None:
+        return
+    consumed = draft.marks.get(LAST_FILE)
+    if consumed is not None and first_file <= consumed:
+        raise OutOfOrderError(f"Rows of {first_file!r} arrived after {consumed!r} was consumed.")
+    draft.marks[LAST_FILE] = last_file

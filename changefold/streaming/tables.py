@@ -47,7 +47,7 @@ def _store_copies(draft: Draft, updated: DataFrame) -> None:
 
 
 def advance_state(draft: Draft, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Update the change log and the order states. Returns the touched states before and after."""
+    """Update the change log and the order states. Returns the states taken out and those put in."""
     return advance_orders(draft, ORDER_STATE, extend_log(draft, CHANGE_LOG, deliveries))
 
 

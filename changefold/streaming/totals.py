@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.functions.compare import any_of
 from changefold.functions.measures import hour_start, money_sum
 from changefold.operators.keyed import union_all
 from changefold.plans.batches import OP_COUNTS, op_kinds
 from changefold.plans.log import with_fields
 from changefold.plans.models import is_open
-from changefold.schema import CHANGE_LOG
 from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
+from changefold.streaming.sequential import new_changes
 from changefold.streaming.tables import advance_state
-from changefold.workflows.incremental import extend_log
 
 OPEN_TOTALS = "open_totals"
 HOURLY_CHANGES = "hourly_changes"
@@ -39,20 +37,14 @@ def _update_open_totals(draft: Draft, deliveries: DataFrame) -> None:
 
 
 def _update_hourly_changes(draft: Draft, deliveries: DataFrame) -> None:
-    def contribution(changes: DataFrame, sign: int) -> DataFrame:
-        counts = (F.when(kind, sign).otherwise(0).alias(name) for name, kind in op_kinds().items())
-        return changes.select(hour_start(F.col("changed_at")).alias("hour_start"), *counts)
-
-    update = extend_log(draft, CHANGE_LOG, deliveries)
-    corrections = [contribution(update.added, 1)]
-    if update.displaced is not None:
-        corrections.append(contribution(update.displaced, -1))
+    counts = (F.when(kind, 1).otherwise(0).alias(name) for name, kind in op_kinds().items())
+    added = new_changes(draft, deliveries).select(hour_start(F.col("changed_at")).alias("hour_start"), *counts)
     totals = (
-        _with_stored(draft, HOURLY_CHANGES, corrections)
+        _with_stored(draft, HOURLY_CHANGES, [added])
         .groupBy("hour_start")
         .agg(*(F.sum(name).alias(name) for name in OP_COUNTS))
     )
-    draft.replace(HOURLY_CHANGES, totals.where(any_of(F.col(name) != 0 for name in OP_COUNTS)))
+    draft.replace(HOURLY_CHANGES, totals)
 
 
 OPEN_TOTALS_KEEPER = Consumer("open_totals", _update_open_totals)

@@ -1,7 +1,7 @@
 """Advancing stored tables by new deliveries alone, with the same result as a rebuild.
 
-Each step looks up only the keys that the deliveries touch and writes only the rows that change.
-Loads and streams are both made of these steps.
+Each step looks up only the keys that the deliveries touch and writes only their rows, unless a
+table is so small that it is quicker to take it whole. Loads and streams are both made of these steps.
 """
 
 from collections.abc import Callable
@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefold.operators.bitsets import in_word, packed
 from changefold.operators.dedupe import dedupe_changes
-from changefold.operators.keyed import union_all, without_keys
+from changefold.operators.keyed import fits_broadcast, union_all, without_keys
 from changefold.operators.lookup import TouchedKeys
 from changefold.plans import models
 from changefold.schema import DIM_CUSTOMER, DIM_ORDER, FACT, STAMPS
 from changefold.session import concurrently
-from changefold.sinks.warehouse import Draft
+from changefold.sinks.warehouse import Draft, Version
 from changefold.workflows.marts import drop_stored_as_of
 
 Plan = Callable[[DataFrame], DataFrame]
@@ -37,85 +38,100 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def unseen_changes(draft: Draft, table: str, deliveries: DataFrame) -> DataFrame:
-    """The earliest delivery of each change, unless the log ``table`` has one that landed no later.
+def _is_small(version: Version, table: str) -> bool:
+    return fits_broadcast(version.spark, version.row_count(table))
 
-    The stamps of the stored copies compete with the deliveries in the one shuffle that deduplication
-    needs anyway. A log that keeps no ``row_num`` must be given each file whole.
+
+def _stored_near(version: Version, table: str, key: str, batch: DataFrame) -> DataFrame:
+    """At least the stored rows of every ``key`` in ``batch``."""
+    return version.read(table, _unchanged if _is_small(version, table) else TouchedKeys(batch, key).rows_near)
+
+
+def revise(draft: Draft, table: str, key: str, batch: DataFrame, rewrite: Plan) -> tuple[DataFrame, DataFrame]:
+    """Replace the stored rows of every ``key`` in ``batch`` by what ``rewrite`` makes of them.
+
+    Returns the rows taken out and those put in. Rows that were only copied are on both sides.
     """
-    if not draft.row_count(table):
-        return dedupe_changes(deliveries, "tx_seq", STAMPS)
-    stored = draft.read(table, TouchedKeys(deliveries, "tx_seq").rows_near)
-    row_num = F.col("row_num") if "row_num" in stored.columns else F.lit(0).alias("row_num")
-    rivals = stored.select("tx_seq", "source_file", row_num, F.lit(True).alias("is_stored"))
-    earliest = dedupe_changes(union_all([deliveries, rivals]), "tx_seq", [*STAMPS, "is_stored"])
-    return earliest.where("is_stored is null").drop("is_stored")
+    if _is_small(draft, table):
+        stored, words = draft.base.read(table), packed(batch, key)
+        touched, others = (stored.join(words, in_word(key), how) for how in ("left_semi", "left_anti"))
+        draft.truncate(table)
+        return stored, draft.append(table, others.unionByName(rewrite(touched)))
+    touched = draft.retract(table, draft.base.read(table, TouchedKeys(batch, key).rows_of), key)
+    return touched, draft.append(table, rewrite(touched))
 
 
 def extend_log(draft: Draft, table: str, deliveries: DataFrame, as_rows: Plan = _unchanged) -> LogUpdate:
     """Add ``deliveries``, which may come in any order, to the change log ``table``.
 
-    ``as_rows`` turns applied changes into rows of the table.
+    ``as_rows`` turns applied changes into rows of the table. If these keep no ``row_num``, each file
+    must be given whole.
     """
-    changes, may_displace = concurrently(
+    if not draft.row_count(table):
+        return LogUpdate(table, draft.append(table, as_rows(dedupe_changes(deliveries, "tx_seq", STAMPS))))
+
+    added, may_displace = concurrently(
         draft.spark,
-        lambda: as_rows(unseen_changes(draft, table, deliveries)),
-        lambda: _may_displace(draft, table, deliveries),
+        lambda: draft.append(table, as_rows(_earlier_than_stored(draft.base, table, deliveries))),
+        lambda: _may_displace(draft.base, table, deliveries),
     )
     if not may_displace:
-        return LogUpdate(table, draft.append(table, changes))
-    added, displaced = draft.supersede(table, changes, "tx_seq")
-    return LogUpdate(table, added, None if displaced.isEmpty() else displaced)
+        return LogUpdate(table, added)
+    rows_with_both = draft.row_count(table)
+    displaced = draft.retract(table, draft.base.read(table, TouchedKeys(added, "tx_seq").rows_of), "tx_seq")
+    return LogUpdate(table, added, displaced if draft.row_count(table) < rows_with_both else None)
 
 
-def _may_displace(draft: Draft, table: str, deliveries: DataFrame) -> bool:
-    """Files usually come in name order. Parquet's statistics then answer this without reading a row."""
-    if not draft.row_count(table):
-        return False
-    first_file = deliveries.agg(F.min("source_file")).first()[0]
-    return not draft.read(table, lambda log: log.where(F.col("source_file") >= first_file)).isEmpty()
+def _earlier_than_stored(version: Version, table: str, deliveries: DataFrame) -> DataFrame:
+    """The stamps of the stored copies compete with the deliveries, in the shuffle that deduplicates these."""
+    stored = _stored_near(version, table, "tx_seq", deliveries)
+    row_num = F.col("row_num") if "row_num" in stored.columns else F.lit(0).alias("row_num")
+    rivals = stored.select("tx_seq", "source_file", row_num, F.lit(True).alias("is_stored"))
+    earliest = dedupe_changes(union_all([deliveries, rivals]), "tx_seq", [*STAMPS, "is_stored"])
+    return earliest.where("is_stored is null").drop("is_stored")
 
 
-def take_out(draft: Draft, table: str, key: str, batch: DataFrame) -> DataFrame:
-    """Retract and return the stored rows of every ``key`` in ``batch``, so that they can be written anew."""
-    return draft.retract(table, draft.read(table, TouchedKeys(batch, key).rows_of), [key])
+def _may_displace(version: Version, table: str, deliveries: DataFrame) -> bool:
+    """Files usually come in name order. Parquet's statistics then answer this without reading a row."""
+    first_file = deliveries.agg(F.min("source_file")).first()[0]
+    return not version.read(table, lambda log: log.where(F.col("source_file") >= first_file)).isEmpty()
 
 
 def advance_orders(
     draft: Draft, table: str, update: LogUpdate, as_rows: Plan = _unchanged
 ) -> tuple[DataFrame, DataFrame]:
-    """Bring the order table ``table`` up to date, and return its touched rows before and after.
+    """Bring the order table ``table`` up to date, and return the rows taken out and put in.
 
     New changes are merged into the stored state. A displaced change cannot be merged out again, so
     its order is replayed from the log, and vanishes if nothing is left of it. ``as_rows`` turns
     order states into rows of the table.
     """
-    news = models.single_change_states(update.added)
-    if not draft.row_count(table):
-        after = draft.append(table, as_rows(models.merged_order_states(news)))
-        return after.limit(0), after
+    involved, changes = update.added, update.added
+    if update.displaced is not None:
+        involved = involved.unionByName(update.displaced)
+        changes = changes.unionByName(draft.read(update.table, TouchedKeys(update.displaced, "order_id").rows_of))
+    news = models.single_change_states(changes)
+
+    def with_news(stored: DataFrame) -> DataFrame:
+        if update.displaced is not None:
+            stored = without_keys(stored, update.displaced.select("order_id").distinct(), ["order_id"])
+        return as_rows(models.merged_order_states(union_all([news, stored])))
 
-    if update.displaced is None:
-        before = take_out(draft, table, "order_id", update.added)
-        carried = [before]
-    else:
-        before = take_out(draft, table, "order_id", update.added.unionByName(update.displaced))
-        replayed = draft.read(update.table, TouchedKeys(update.displaced, "order_id").rows_of)
-        unshaken = without_keys(before, update.displaced.select("order_id").distinct(), ["order_id"])
-        carried = [unshaken, models.single_change_states(replayed)]
-    return before, draft.append(table, as_rows(models.merged_order_states(union_all([news, *carried]))))
+    if draft.row_count(table):
+        return revise(draft, table, "order_id", involved, with_news)
+    after = draft.append(table, as_rows(models.merged_order_states(news)))
+    return after.limit(0), after
 
 
 def _advance_customers(draft: Draft, update: LogUpdate) -> None:
-    key = ["customer_id"]
-    newcomers = models.customers_of(update.added)
+    """Add the customers that are new, and drop those whom only a displaced change had named."""
+    key, newcomers = "customer_id", models.customers_of(update.added)
     if draft.row_count(DIM_CUSTOMER):
+        newcomers = without_keys(newcomers, _stored_near(draft.base, DIM_CUSTOMER, key, update.added), [key])
         if update.displaced is not None:
-            doubtful = TouchedKeys(update.displaced, "customer_id").rows_of
+            doubtful = TouchedKeys(update.displaced, key).rows_of
             still_named = models.customers_of(draft.read(update.table, doubtful))
-            draft.retract(DIM_CUSTOMER, without_keys(draft.read(DIM_CUSTOMER, doubtful), still_named, key), key)
-        known = draft.read(DIM_CUSTOMER, TouchedKeys(update.added, "customer_id").rows_near)
-        newcomers = without_keys(newcomers, known, key)
+            draft.retract(DIM_CUSTOMER, without_keys(draft.base.read(DIM_CUSTOMER, doubtful), still_named, [key]), key)
     draft.append(DIM_CUSTOMER, models.dim_customer(newcomers, draft.run_time))
 
 

@@ -32,6 +32,9 @@ def test_load_exports_and_reports(run, spark, inbox, tmp_path):
     assert column(report.read("run_history"), "loaded_file") == ["day_2"]
 
     assert "shipped" in run("sql --warehouse @/warehouse", "select status from dm_order_as_of where batch = 'day_2'")
+    run("job batch_report --data @/warehouse --output @/batches")
+    batches = spark.read.parquet(str(tmp_path / "batches")).select("source_file", "inserts", "deletes", "redelivered")
+    assert_rows(batches, [("day_1", 2, 0, 0), ("day_2", 0, 1, 1)])
     assert "fact_order_change: 5 rows" in run("tables --warehouse @/warehouse")
     assert "dim_order" not in run("unused --warehouse @/warehouse --keep 1")
     assert "dm_order_as_of" in run("export --warehouse @/warehouse --to @/export")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from changefold.schema import (
     AUDIT,
@@ -48,6 +49,8 @@ def test_loads_in_any_order_equal_one_build(any_size, inbox, tmp_path):
         logged = live.read(RUN_LOG).where(f"loaded_file = '{name}'").select("changes_applied", "redelivered_ignored")
         assert_rows(logged, [(len(applied), plain.redelivered(landed(**files)))])
     assert_rows(live.read(LEDGER).select("load_no", "source_file"), list(enumerate(files, start=1)))
+    stamped = live.read(DIM_ORDER).join(live.read(LEDGER), F.expr("published_at = loaded_at"))
+    assert_rows(stamped.select("order_id", "source_file"), [(10, "day_2"), (20, "day_0"), (40, "day_0")])
     assert column(live.read(AUDIT).where(f"model_name = '{FACT}'"), "row_count") == [3, 5, 7, 7]
 
 

@@ -1,14 +1,17 @@
+import shutil
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from changefold import apply_changes
 from changefold.schema import AUDIT, CHECK_FAILURES, DIM_ORDER, FACT, LEDGER, ORDER_STATE, RAW_LANDING, STAMPS
 from changefold.session import local_table
 from changefold.sinks.warehouse import Warehouse
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
-from changefold.streaming.replay import in_ranges_of, replay
+from changefold.streaming.consumer import ProgressError
+from changefold.streaming.replay import in_ranges_of, read_feed, replay
 from changefold.workflows.build import Mode, build
 from tests import plain
 from tests.comparing import assert_rows, column
@@ -27,10 +30,25 @@ def hour(number):
     return START + timedelta(hours=number)
 
 
-def test_state_is_right_however_the_rows_are_split(spark, warehouse):
+def test_the_apply_operator_runs_as_a_streaming_aggregation(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    landing_table(spark, landed(day_3=SHOP["day_3"])).write.parquet(feed)
+    states = apply_changes(read_feed(spark, feed), ["order_id"], "tx_seq").select("order_id", "tx_seq", "is_deleted")
+    writer = states.writeStream.format("memory").queryName("live_states").outputMode("complete")
+    query = writer.start(checkpointLocation=str(tmp_path / "progress"))
+    try:
+        query.processAllAvailable()
+        landing_table(spark, landed(day_2=SHOP["day_2"])).write.mode("append").parquet(feed)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(spark.table("live_states"), [(10, 6, False), (20, 7, True), (30, 5, False)])
+
+
+def test_state_is_right_however_the_rows_are_split(any_size, tmp_path):
     rows = awkward_landing(seed=11)
     scattered = [F.pmod(F.xxhash64(*STAMPS), 4) == number for number in range(4)]
-    live = replay(landing_table(spark, rows), scattered, tables.STATE_KEEPER, warehouse)
+    live = replay(landing_table(any_size, rows), scattered, tables.STATE_KEEPER, Warehouse(any_size, tmp_path))
     assert_rows(live.read(ORDER_STATE), plain.states(plain.applied(rows)))
 
 
@@ -85,9 +103,14 @@ def test_open_totals_follow_moves_and_late_deletes(spark, warehouse):
         assert_rows(warehouse.version(number).read(totals.OPEN_TOTALS), expected)
 
 
-def test_a_displaced_change_leaves_its_hour(spark, warehouse):
-    live = stream(spark, warehouse, totals.HOURLY_COUNTER, b=[change(1, "I", 10, at=5)], a=[change(1, "D", 10, at=65)])
-    assert_rows(live.read(totals.HOURLY_CHANGES), [(hour(1), 0, 0, 1, 0)])
+def test_hourly_counts_take_a_late_change_but_no_redelivery_however_old(any_size, tmp_path):
+    files = {
+        "a": [change(number, "I", 10, at=5) for number in (1, 1_000, 2**40, None)],
+        "b": [change(2**41, "U", 10, at=65), change(1_000, "D", 10, at=65)],
+        "c": [change(2, "D", 10, at=5), change(1, "U", 10), change(None, "U", 10), change(2**41, "U", 10, at=65)],
+    }
+    live = stream(any_size, Warehouse(any_size, tmp_path), totals.HOURLY_COUNTER, **files)
+    assert_rows(live.read(totals.HOURLY_CHANGES), [(hour(0), 4, 0, 1, 0), (hour(1), 0, 1, 0, 0)])
 
 
 def test_a_late_delete_splits_a_range_and_flags_what_follows(spark, warehouse):
@@ -132,6 +155,13 @@ def test_a_warehouse_has_one_consumer_which_starts_over_after_a_reset(spark, war
     assert stream(spark, warehouse, tables.PUBLISHER, day_1=SHOP["day_1"]).row_count(FACT) == 3
 
 
+def test_tables_restored_without_their_progress_are_not_resumed(spark, warehouse, tmp_path):
+    stream(spark, warehouse, totals.HOURLY_COUNTER, day_1=SHOP["day_1"])
+    shutil.copytree(tmp_path / "warehouse", tmp_path / "restored", ignore=shutil.ignore_patterns("_progress"))
+    with pytest.raises(ProgressError, match="is gone"):
+        stream(spark, Warehouse(spark, tmp_path / "restored"), totals.HOURLY_COUNTER, **SHOP)
+
+
 def test_ranges_divide_all_rows_in_ascending_order(spark):
     rows = spark.range(1000).selectExpr("id", "string(id % 500) as name")
     parts = [column(rows.where(condition), "name") for condition in in_ranges_of(rows, "name", 4)]

@@ -75,7 +75,7 @@ def test_any_mix_of_writes_reads_back_like_a_dictionary(any_size, tmp_path, monk
         draft, keys = warehouse.draft(), draw.sample([None, *range(95, 104)], 4)
         rows = local_table(any_size, [(key, step) for key in keys], "id int, step int")
         if step % 3 == 2:
-            draft.retract("t", draft.read("t", TouchedKeys(rows, "id").rows_of), ["id"])
+            draft.retract("t", draft.read("t", TouchedKeys(rows, "id").rows_of), "id")
             expected = {key: value for key, value in expected.items() if key not in keys}
         else:
             _, replaced = draft.supersede("t", rows, "id")
@@ -92,7 +92,7 @@ def test_any_mix_of_writes_reads_back_like_a_dictionary(any_size, tmp_path, monk
 def test_a_mostly_retracted_table_is_rewritten(spark, warehouse):
     warehouse.save("t", spark.range(10))
     draft = warehouse.draft()
-    draft.retract("t", draft.read("t").where("id > 1"), ["id"])
+    draft.retract("t", draft.read("t").where("id > 1"), "id")
     draft.commit()
     assert len(warehouse.live().folders("t")) == 1
     assert column(warehouse.read("t"), "id") == [0, 1]
