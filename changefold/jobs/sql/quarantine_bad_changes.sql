@@ -1,4 +1,4 @@
-with judged as (
+with marked as (
     select *, concat_ws(',',
         if(op is null, 'null_op', null),
         if(op not in ('I', 'U', 'D'), 'bad_op', null),
@@ -9,5 +9,5 @@ with judged as (
     ) as reasons
     from order_changes
 )
-select *, exists (from judged as other where other.tx_seq = judged.tx_seq and other.reasons = '') as has_valid_copy
-from judged where reasons <> ''
+select *, exists (from marked as other where other.tx_seq = marked.tx_seq and other.reasons = '') as has_valid_copy
+from marked where reasons <> ''

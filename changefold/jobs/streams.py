@@ -125,7 +125,7 @@ def stream_freshness_monitor(spark: SparkSession, data_dir: str, warehouse_dir:
     """Follow the feed hour by hour: arrivals, publications, backlog, delay and alarms.
 
     Alarms are raised when files stop arriving, when waiting files stop being loaded, and when one
-    waited too long. ``load_ledger`` holds no times, so the delays are lower bounds.
+    waits too long. ``load_ledger`` holds no times, so the delays of its files are lower bounds.
     """
     events = freshness.file_events(read_change_files(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
     live = replay(events, in_ranges_of(events, "event_at"), freshness.FEED_MONITOR, Warehouse(spark, warehouse_dir))

@@ -50,7 +50,7 @@ def _medians(profiles: DataFrame, values: dict[str, Column]) -> dict[str, float]
 def score_batches(profiles: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Add each batch's ``score``, its largest distance in any trait, and say which traits are unusual.
 
-    A small batch varies more by chance, so its sampling error widens the spread it is judged by.
+    A small batch varies more by chance, so its sampling error widens the spread it is allowed.
     """
     traits = {"size": F.log("landed_rows")} | {name: F.col(name) for name in _SHARES}
     usual = _medians(profiles, traits)

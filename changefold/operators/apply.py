@@ -26,13 +26,13 @@ def as_states(changes: DataFrame, op: str = "op", time: str = "changed_at") -> D
 def merge_states(states: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Combine all states of each key.
 
-    The row that is greatest by ``precedence`` (null lowest) supplies the values; remaining ties go
-    to the greatest values. ``is_deleted`` is true if it is on any row and null if it is null on
-    all. ``deleted_at`` is the earliest.
+    The row that is greatest by ``precedence`` (null lowest) supplies the values. ``is_deleted`` is
+    true if it is on any row and null if it is null on all. ``deleted_at`` is the earliest.
     """
-    values = [name for name in states.columns if name not in {*key, *precedence, "is_deleted", "deleted_at"}]
+    rank = F.struct(*precedence)
+    carried = [name for name in states.columns if name not in {*key, *precedence, "is_deleted", "deleted_at"}]
     merged = states.groupBy(*key).agg(
-        F.max(F.struct(*precedence, *values)).alias("_winner"),
+        (F.max_by(F.struct(*precedence, *carried), rank) if carried else F.max(rank)).alias("_winner"),
         F.bool_or("is_deleted").alias("is_deleted"),
         F.min("deleted_at").alias("deleted_at"),
     )

@@ -37,7 +37,7 @@ def preview_next(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
     # An applied change has no row number, so it sorts before its copies in the file and tells each of them.
     copies = checkpoint(union_all([offered, TouchedKeys(offered, "tx_seq").rows_of(applied)]))
-    judged = ordered.in_order(copies, ["tx_seq"], ["row_num"]).calculate(
+    marked = ordered.in_order(copies, ["tx_seq"], ["row_num"]).calculate(
         loaded_from=ordered.lowest("applied_file"), offered_before=ordered.highest(~is_bad, ordered.EARLIER)
     )
     effect = (
@@ -47,7 +47,7 @@ def preview_next(files: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.isnotnull("loaded_from"), "replaces")
         .otherwise("new")
     )
-    return judged.rows().where("row_num is not null").select(*STAMPS, "delivered.*", effect.alias("effect"))
+    return marked.rows().where("row_num is not null").select(*STAMPS, "delivered.*", effect.alias("effect"))
 
 
 def header_drift(files: DataFrame) -> DataFrame:

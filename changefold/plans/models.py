@@ -22,7 +22,7 @@ def single_change_states(changes: DataFrame) -> DataFrame:
 
 def merged_order_states(states: DataFrame) -> DataFrame:
     """One state per order, from any number of partial ones."""
-    return merge_states(states.select(*STATE_COLUMNS), ["order_id"], ["latest_tx_seq"])
+    return merge_states(states.select(*STATE_COLUMNS), ["order_id"], ["latest_tx_seq", *ORDER_VALUES])
 
 
 def order_states(changes: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def _merged_with_changes(stored_orders: DataFrame, changes: DataFrame, stored_wi
         stored.withColumns({"wins_ties": F.lit(stored_wins_ties), "deleted_at": deleted_at}),
         single_change_states(changes).withColumn("wins_ties", F.lit(not stored_wins_ties)),
     ]
-    return merge_states(union_all(candidates), ["order_id"], ["latest_tx_seq", "wins_ties"]).drop("wins_ties")
+    precedence = ["latest_tx_seq", "wins_ties", *ORDER_VALUES]
+    return merge_states(union_all(candidates), ["order_id"], precedence).drop("wins_ties")
 
 
 def merged(stored_orders: DataFrame, landing: DataFrame) -> DataFrame:

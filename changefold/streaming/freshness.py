@@ -1,6 +1,6 @@
 """Monitoring the feed: backlog, delay from arrival to publication, and stalls.
 
-The monitor reads a stream of file events and keeps one row per hour of event time. Unless it is told
+The monitor reads a stream of file events and keeps counts by hour of event time. Unless it is told
 the time, its clock is the latest event, so a replay raises the same alarms as the live feed did.
 """
 
@@ -14,8 +14,9 @@ from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
 
 FEED_ACTIVITY = "feed_activity"
-# The state is one row per hour, however busy the feed is.
+# The state is a few rows per hour, however busy the feed is.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+_NEVER = "9999-12-31"
 _COUNTS = ["files_arrived", "files_published"]
 _DELAYS = ["mean_delay_seconds", "max_delay_seconds"]
 
@@ -39,13 +40,14 @@ def file_events(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
-    """Arrivals, publications and delays per hour, from a table or a stream of :func:`file_events`."""
+    """Count a table or a stream of :func:`file_events` by their hour and that of their file's arrival."""
     published = F.col("event") == "published"
     delay = F.when(published, seconds_between(F.col("arrived_at"), F.col("event_at")).cast("double"))
-    return events.groupBy(hour_start(F.col("event_at")).alias("hour_start")).agg(
+    event_hour, arrival_hour = hour_start(F.col("event_at")), hour_start(F.col("arrived_at"))
+    return events.groupBy(event_hour.alias("hour_start"), arrival_hour.alias("arrived_in")).agg(
         F.count_if(~published).alias("files_arrived"),
         F.count_if(published).alias("files_published"),
-        F.avg(delay).alias("mean_delay_seconds"),
+        F.sum(delay).alias("total_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
     )
 
@@ -55,38 +57,66 @@ def feed_health(
 ) -> DataFrame:
     """Every hour from the first event until ``now``, with the ``backlog`` at its end and its ``alarms``.
 
-    ``feed_stalled``: no file has arrived for ``stall_hours``. ``loading_stalled``: files have been
-    waiting that long without any being published. ``slow_publication``: a file published in that hour
-    had waited more than ``max_delay_hours``.
+    ``oldest_waiting_hours`` is the age of that backlog. The alarms are ``feed_stalled``: no file has
+    arrived for ``stall_hours``; ``loading_stalled``: files have been waiting that long without any
+    being published; ``file_overdue``: one has waited that long while others got through; and
+    ``slow_publication``: a file published in that hour had waited more than ``max_delay_hours``.
     """
     hour, backlog = F.col("hour_start"), F.col("backlog")
     arrived, published = F.col("files_arrived"), F.col("files_published")
     progressed = (published > 0) | (backlog == arrived)
     active = (
-        ordered.in_order(activity, [], ["hour_start"])
+        ordered.in_order(_active_hours(activity), [], ["hour_start"], like=activity)
         .calculate(backlog=ordered.total(arrived - published), after=ordered.following("hour_start"))
         .calculate(
             last_arrival=ordered.highest(F.when(arrived > 0, hour)),
             last_progress=ordered.highest(F.when(progressed, hour)),
+            waiting_since=ordered.highest("now_oldest"),
         )
         .rows()
     )
     hours_since_arrival = _whole_hours(F.col("last_arrival"), hour)
+    oldest_waiting_hours = F.when(backlog > 0, _whole_hours(F.col("waiting_since"), hour))
+    loading_stalled = (backlog > 0) & (_whole_hours(F.col("last_progress"), hour) >= stall_hours)
     alarms = {
         "feed_stalled": hours_since_arrival >= stall_hours,
-        "loading_stalled": (backlog > 0) & (_whole_hours(F.col("last_progress"), hour) >= stall_hours),
+        "loading_stalled": loading_stalled,
+        "file_overdue": ~loading_stalled & (oldest_waiting_hours >= stall_hours),
         "slow_publication": F.col("max_delay_seconds") > 3600 * max_delay_hours,
     }
     return _with_quiet_hours(active, now).select(
         "hour_start",
         *_COUNTS,
         "backlog",
+        oldest_waiting_hours.alias("oldest_waiting_hours"),
         *_DELAYS,
         hours_since_arrival.alias("hours_since_arrival"),
         names_where(alarms).alias("alarms"),
     )
 
 
+def _active_hours(activity: DataFrame) -> DataFrame:
+    """One row per hour with events. ``now_oldest`` is set where the front of the backlog moves on.
+
+    The files of one hour reach the front once all earlier ones are published, unless they are too.
+    """
+    all_published = F.sum("files_published") >= F.sum("files_arrived")
+    cleared_in = F.when(all_published, F.max("hour_start")).otherwise(F.lit(_NEVER).cast("timestamp_ntz"))
+    cohorts = activity.groupBy("arrived_in").agg(cleared_in.alias("cleared_in"))
+    fronts = (
+        ordered.along(cohorts, ["arrived_in"], earlier_cleared_in=ordered.highest("cleared_in", ordered.EARLIER))
+        .withColumn("hour_start", F.greatest("arrived_in", "earlier_cleared_in"))
+        .where("hour_start < cleared_in")
+        .select("hour_start", F.col("arrived_in").alias("now_oldest"))
+    )
+    totals = activity.groupBy("hour_start").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        F.try_divide(F.sum("total_delay_seconds"), F.sum("files_published")).alias("mean_delay_seconds"),
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
+    )
+    return totals.join(fronts, "hour_start", "left")
+
+
 def _whole_hours(start: Column, end: Column) -> Column:
     return (seconds_between(start, end) / 3600).cast("bigint")
 
@@ -102,7 +132,7 @@ def _with_quiet_hours(active: DataFrame, now: Column | None) -> DataFrame:
 
 
 def _store_activity(draft: Draft, updated_hours: DataFrame) -> None:
-    draft.upsert(FEED_ACTIVITY, updated_hours, ["hour_start"])
+    draft.upsert(FEED_ACTIVITY, updated_hours, ["hour_start", "arrived_in"])
 
 
 FEED_MONITOR = Consumer("freshness", _store_activity, prepare=hourly_activity, settings=_SMALL_STATE)

@@ -15,8 +15,8 @@ from changefold.operators.dedupe import dedupe_changes
 from changefold.operators.keyed import fits_broadcast, union_all, without_keys
 from changefold.operators.lookup import TouchedKeys
 from changefold.plans import models
-from changefold.schema import DIM_CUSTOMER, DIM_ORDER, FACT, STAMPS
-from changefold.session import concurrently
+from changefold.schema import CHANGE_FIELDS, DIM_CUSTOMER, DIM_ORDER, FACT, STAMPS
+from changefold.session import checkpoint, concurrently
 from changefold.sinks.warehouse import Draft, Version
 from changefold.workflows.marts import drop_stored_as_of
 
@@ -32,6 +32,8 @@ class LogUpdate:
     """The changes that are newly applied."""
     displaced: DataFrame | None = None
     """The changes that gave way to a copy with earlier stamps, if there are any."""
+    withdrawn: DataFrame | None = None
+    """Those of them that said something else than that copy, if there are any."""
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -79,7 +81,11 @@ def extend_log(draft: Draft, table: str, deliveries: DataFrame, as_rows: Plan =
         return LogUpdate(table, added)
     rows_with_both = draft.row_count(table)
     displaced = draft.retract(table, draft.base.read(table, TouchedKeys(added, "tx_seq").rows_of), "tx_seq")
-    return LogUpdate(table, added, displaced if draft.row_count(table) < rows_with_both else None)
+    if draft.row_count(table) == rows_with_both:
+        return LogUpdate(table, added)
+    replacements = added.join(packed(displaced, "tx_seq"), in_word("tx_seq"), "left_semi")
+    withdrawn = checkpoint(without_keys(displaced, replacements, CHANGE_FIELDS))
+    return LogUpdate(table, added, displaced, None if withdrawn.isEmpty() else withdrawn)
 
 
 def _earlier_than_stored(version: Version, table: str, deliveries: DataFrame) -> DataFrame:
@@ -102,19 +108,19 @@ def advance_orders(
 ) -> tuple[DataFrame, DataFrame]:
     """Bring the order table ``table`` up to date, and return the rows taken out and put in.
 
-    New changes are merged into the stored state. A displaced change cannot be merged out again, so
+    New changes are merged into the stored state. A withdrawn change cannot be merged out again, so
     its order is replayed from the log, and vanishes if nothing is left of it. ``as_rows`` turns
     order states into rows of the table.
     """
     involved, changes = update.added, update.added
-    if update.displaced is not None:
-        involved = involved.unionByName(update.displaced)
-        changes = changes.unionByName(draft.read(update.table, TouchedKeys(update.displaced, "order_id").rows_of))
+    if update.withdrawn is not None:
+        involved = involved.unionByName(update.withdrawn)
+        changes = changes.unionByName(draft.read(update.table, TouchedKeys(update.withdrawn, "order_id").rows_of))
     news = models.single_change_states(changes)
 
     def with_news(stored: DataFrame) -> DataFrame:
-        if update.displaced is not None:
-            stored = without_keys(stored, update.displaced.select("order_id").distinct(), ["order_id"])
+        if update.withdrawn is not None:
+            stored = without_keys(stored, update.withdrawn.select("order_id").distinct(), ["order_id"])
         return as_rows(models.merged_order_states(union_all([news, stored])))
 
     if draft.row_count(table):
@@ -124,12 +130,12 @@ def advance_orders(
 
 
 def _advance_customers(draft: Draft, update: LogUpdate) -> None:
-    """Add the customers that are new, and drop those whom only a displaced change had named."""
+    """Add the customers that are new, and drop those whom only a withdrawn change had named."""
     key, newcomers = "customer_id", models.customers_of(update.added)
     if draft.row_count(DIM_CUSTOMER):
         newcomers = without_keys(newcomers, _stored_near(draft.base, DIM_CUSTOMER, key, update.added), [key])
-        if update.displaced is not None:
-            doubtful = TouchedKeys(update.displaced, key).rows_of
+        if update.withdrawn is not None:
+            doubtful = TouchedKeys(update.withdrawn, key).rows_of
             still_named = models.customers_of(draft.read(update.table, doubtful))
             draft.retract(DIM_CUSTOMER, without_keys(draft.base.read(DIM_CUSTOMER, doubtful), still_named, [key]), key)
     draft.append(DIM_CUSTOMER, models.dim_customer(newcomers, draft.run_time))

@@ -53,7 +53,7 @@ def append_landing(draft: Draft, records: DataFrame, required: Sequence[str] = (
     missing = names_where({name: F.isnull(f"delivered.{name}") for name in required})
     is_bad = F.col("bad_fields").isNotNull() | F.col("missing_fields").isNotNull()
     typed = with_types(records).withColumn("missing_fields", missing)
-    with cached(typed.withColumn("delivered", F.when(is_bad, F.col("delivered")))) as judged:
-        landed = draft.append(LANDING, judged.where(~is_bad).select(*LANDING_COLUMNS))
-        draft.append(QUARANTINE, judged.where(is_bad).select(*STAMPS, "delivered.*", "bad_fields", "missing_fields"))
+    with cached(typed.withColumn("delivered", F.when(is_bad, F.col("delivered")))) as marked:
+        landed = draft.append(LANDING, marked.where(~is_bad).select(*LANDING_COLUMNS))
+        draft.append(QUARANTINE, marked.where(is_bad).select(*STAMPS, "delivered.*", "bad_fields", "missing_fields"))
     return landed

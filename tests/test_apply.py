@@ -5,7 +5,7 @@ from decimal import Decimal
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from changefold import current_state, upsert
+from changefold import apply_changes, current_state, upsert
 from changefold.plans import log, models, stored
 from changefold.session import local_table
 from tests import plain
@@ -63,6 +63,11 @@ def test_any_log_can_be_applied_on_any_columns(spark):
     assert_rows(states, [("eu", 1, 6, "U", 60, True, 50), ("us", 1, 7, "I", 70, False, None)])
 
 
+def test_values_need_not_be_sortable(spark):
+    changes = spark.range(3).selectExpr("1 as sku", "id", "'U' as op", "id as changed_at", "map('size', id) as traits")
+    assert apply_changes(changes, ["sku"], "id").first().traits == {"size": 2}
+
+
 def test_a_compacted_log_gives_the_same_state_and_compacts_no_further(spark):
     rows = awkward_landing(seed=5)
     landing = landing_table(spark, rows)

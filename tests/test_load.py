@@ -35,7 +35,8 @@ def crash(*_):
 def test_loads_in_any_order_equal_one_build(any_size, inbox, tmp_path):
     warehouse, incoming = Warehouse(any_size, tmp_path / "warehouse"), IncomingFolder(any_size, inbox)
     # This sorts first but comes last. It withdraws the delete of order 20, and all of order 30 and its customer.
-    straggler = {"day_0": [change(4, "U", 20, customer_id=2), change(5, "I", 40), change(5, "I", 40)]}
+    # Its copy of change 1 is faithful, and leaves order 10 as it is.
+    straggler = {"day_0": [change(4, "U", 20, customer_id=2), change(5, "I", 40), change(5, "I", 40), SHOP["day_1"][0]]}
     files = {}
     for name, changes in (SHOP | straggler).items():
         files[name] = changes
@@ -49,8 +50,8 @@ def test_loads_in_any_order_equal_one_build(any_size, inbox, tmp_path):
         logged = live.read(RUN_LOG).where(f"loaded_file = '{name}'").select("changes_applied", "redelivered_ignored")
         assert_rows(logged, [(len(applied), plain.redelivered(landed(**files)))])
     assert_rows(live.read(LEDGER).select("load_no", "source_file"), list(enumerate(files, start=1)))
-    stamped = live.read(DIM_ORDER).join(live.read(LEDGER), F.expr("published_at = loaded_at"))
-    assert_rows(stamped.select("order_id", "source_file"), [(10, "day_2"), (20, "day_0"), (40, "day_0")])
+    stamped = warehouse.version(3).read(DIM_ORDER).join(live.read(LEDGER), F.expr("published_at = loaded_at"))
+    assert_rows(stamped.select("order_id", "source_file"), [(10, "day_2"), (20, "day_3"), (30, "day_3")])
     assert column(live.read(AUDIT).where(f"model_name = '{FACT}'"), "row_count") == [3, 5, 7, 7]
 
 

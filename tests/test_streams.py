@@ -1,3 +1,5 @@
+import math
+import random
 import shutil
 from datetime import timedelta
 
@@ -6,7 +8,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from changefold import apply_changes
-from changefold.schema import AUDIT, CHECK_FAILURES, DIM_ORDER, FACT, LEDGER, ORDER_STATE, RAW_LANDING, STAMPS
+from changefold.schema import (
+    AUDIT,
+    CHECK_FAILURES,
+    DIM_ORDER,
+    FACT,
+    LEDGER,
+    LEDGER_SCHEMA,
+    ORDER_STATE,
+    RAW_LANDING,
+    STAMPS,
+)
 from changefold.session import local_table
 from changefold.sinks.warehouse import Warehouse
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
@@ -211,17 +223,34 @@ def test_the_monitor_follows_backlog_delay_and_stalls(warehouse, file_events):
     live = replay(file_events, in_ranges_of(file_events, "event_at"), freshness.FEED_MONITOR, warehouse)
     health = freshness.feed_health(live.read(freshness.FEED_ACTIVITY), stall_hours=2)
     assert_rows(
-        health.select("hour_start", "backlog", "max_delay_seconds", "alarms"),
+        health.select("hour_start", "backlog", "oldest_waiting_hours", "max_delay_seconds", "alarms"),
         [
-            (hour(0), 1, 900, None),
-            (hour(1), 2, 0, None),
-            (hour(2), 2, None, None),
-            (hour(3), 2, None, "feed_stalled,loading_stalled"),
-            (hour(4), 1, 12_600, "feed_stalled,slow_publication"),
+            (hour(0), 1, 0, 900, None),
+            (hour(1), 2, 1, 0, None),
+            (hour(2), 2, 2, None, "file_overdue"),
+            (hour(3), 2, 3, None, "feed_stalled,loading_stalled"),
+            (hour(4), 1, 3, 12_600, "feed_stalled,file_overdue,slow_publication"),
         ],
     )
 
 
+def test_the_backlog_and_its_age_equal_a_count_by_hand(any_size):
+    draw = random.Random(14)
+    arrivals = {str(number): draw.randrange(120) for number in range(40)}
+    loads = {name: at + draw.choice([0, 0, 1, 3, 9]) for name, at in arrivals.items() if at < 110}
+    files = [(name, hour(at)) for name, at in arrivals.items()]
+    events = freshness.file_events(
+        local_table(any_size, files, "source_file string, modified_at timestamp_ntz"),
+        local_table(any_size, [(name, int(name), hour(at)) for name, at in loads.items()], LEDGER_SCHEMA),
+    )
+    expected = []
+    for now in range(min(arrivals.values()), max(*arrivals.values(), *loads.values()) + 1):
+        ages = [now - at for name, at in arrivals.items() if at <= now < loads.get(name, math.inf)]
+        expected.append((hour(now), len(ages), max(ages, default=None)))
+    health = freshness.feed_health(freshness.hourly_activity(events))
+    assert_rows(health.select("hour_start", "backlog", "oldest_waiting_hours"), expected)
+
+
 def test_a_stall_that_still_lasts_shows_by_the_wall_clock(file_events):
     now = F.lit(str(hour(10.5))).cast("timestamp_ntz")
     health = freshness.feed_health(freshness.hourly_activity(file_events), now)
