@@ -98,10 +98,10 @@ class DeletionModel:
         features = _features()
         # Orders with about the same features become one weighted example. That bounds the examples,
         # so the optimiser's many passes don't grow with the data.
-        rounded = F.array(*(F.round(value, 1) for value in features.values())).alias("features")
-        examples = (
+        tenths = F.array(*(F.rint(value * 10) / 10 for value in features.values())).alias("features")
+        examples = checkpoint(
             folded.join(broadcast_if_small(risks, tally_rows), ["customer_id", "fold"], "left")
-            .groupBy(rounded, F.col("was_deleted").cast("double").alias("label"))
+            .groupBy(tenths, F.col("was_deleted").cast("double").alias("label"))
             .count()
             .sortWithinPartitions("features", "label")
             .withColumn("features", array_to_vector("features"))

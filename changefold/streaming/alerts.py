@@ -8,11 +8,10 @@ from changefold.functions.measures import hours
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
 from changefold.operators.lookup import TouchedKeys
-from changefold.schema import CHANGE_LOG, INSERT, ORDER_VALUES
+from changefold.schema import CHANGE_LOG, INSERT
 from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft, Version
-from changefold.streaming.consumer import Consumer
-from changefold.streaming.sequential import LAST_FILE, new_order_changes, numbered_deliveries
+from changefold.streaming.sequential import LAST_FILE, MicroBatch, sequential_consumer
 from changefold.workflows.incremental import revise
 
 POST_DELETE_ALERTS = "post_delete_alerts"
@@ -20,12 +19,12 @@ SETTLEMENTS = "order_settlements"
 _SETTLED_STATUSES = ("paid", "shipped", "cancelled")
 
 
-def _raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
+def _raise_alerts(draft: Draft, batch: MicroBatch) -> None:
     """An alert is raised by the micro-batch that brings the later of the change and the delete.
 
     So besides the new changes, only old deletes and old changes above a new delete are looked at.
     """
-    changes, is_news = draft.append(CHANGE_LOG, new_order_changes(draft, deliveries).drop("row_num")), F.lit(True)
+    changes, is_news = draft.append(CHANGE_LOG, batch.order_changes().drop("row_num")), F.lit(True)
     if draft.base.row_count(CHANGE_LOG):
         new_delete_seq = F.min(F.when(is_delete(), F.col("tx_seq"))).alias("new_delete_seq")
         touched = TouchedKeys(changes, "order_id")
@@ -44,17 +43,17 @@ def _raise_alerts(draft: Draft, deliveries: DataFrame) -> None:
     draft.append(POST_DELETE_ALERTS, alerts.where(is_news))
 
 
-def _track_settlements(draft: Draft, deliveries: DataFrame) -> None:
+def _track_settlements(draft: Draft, batch: MicroBatch) -> None:
     """Three extremes per order decide whether it is unpaid, and merge in any order of arrival."""
     settles = is_delete() | F.col("status").isin(*_SETTLED_STATUSES)
-    facts = new_order_changes(draft, deliveries).select(
+    facts = batch.order_changes().select(
         "order_id",
         F.when(F.col("op") == INSERT, F.struct("tx_seq", "customer_id", "amount", "changed_at")).alias("opening"),
         F.when(settles, F.col("changed_at")).alias("settled_at"),
         F.col("changed_at").alias("last_changed_at"),
     )
     if draft.row_count(SETTLEMENTS):
-        revise(draft, SETTLEMENTS, "order_id", deliveries, lambda stored: _per_order(facts.unionByName(stored)))
+        revise(draft, SETTLEMENTS, "order_id", batch.deliveries, lambda stored: _per_order(facts.unionByName(stored)))
     else:
         draft.append(SETTLEMENTS, _per_order(facts))
 
@@ -81,8 +80,8 @@ def unpaid_orders(version: Version, grace_hours: int = 24) -> DataFrame:
     )
 
 
-POST_DELETE_WATCHER = Consumer("post_delete_alerts", _raise_alerts, numbered_deliveries("op", "status", "amount"))
+POST_DELETE_WATCHER = sequential_consumer("post_delete_alerts", _raise_alerts, "op", "order_id", "status", "amount")
 """Appends to ``post_delete_alerts``, once, each change that follows a delete of its order."""
 
-SETTLEMENT_WATCHER = Consumer("unpaid_orders", _track_settlements, numbered_deliveries("op", *ORDER_VALUES))
+SETTLEMENT_WATCHER = sequential_consumer("unpaid_orders", _track_settlements)
 """Keeps ``order_settlements``, over which :func:`unpaid_orders` is a view."""

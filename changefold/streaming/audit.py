@@ -1,34 +1,31 @@
 """The audit of every source file as it streams through."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.operators import ordered
 from changefold.operators.bitsets import first_sightings
 from changefold.operators.keyed import union_all
 from changefold.quality import rules
-from changefold.session import concurrently
 from changefold.sinks.warehouse import Draft
-from changefold.streaming.consumer import Consumer
-from changefold.streaming.sequential import not_seen_before
+from changefold.streaming.sequential import MicroBatch, sequential_consumer
 
 BATCH_AUDIT = "batch_audit"
 FAILING_ROWS = "failing_rows"
 
 
-def _audit(draft: Draft, deliveries: DataFrame) -> None:
-    failing = deliveries.where(rules.fails_staging()).withColumn("reasons", rules.reasons())
-    unseen, failing = concurrently(
-        draft.spark, lambda: not_seen_before(draft, deliveries), lambda: draft.append(FAILING_ROWS, failing)
-    )
-    added = first_sightings(unseen, "tx_seq", "source_file")
-    applied_before = draft.read_or_empty(BATCH_AUDIT, "fact_rows bigint").agg(F.max("fact_rows")).scalar()
-    counted = {"landed_rows": deliveries, "applied_rows": added, "failing_rows": failing}
+def _audit(draft: Draft, batch: MicroBatch) -> None:
+    failing = batch.deliveries.where(rules.fails_staging()).withColumn("reasons", rules.reasons())
+    counted = {
+        "landed_rows": batch.deliveries,
+        "applied_rows": first_sightings(batch.unseen, "tx_seq", "source_file"),
+        "failing_rows": draft.append(FAILING_ROWS, failing),
+    }
     files = (
         union_all(rows.select("source_file", F.lit(True).alias(name)) for name, rows in counted.items())
         .groupBy("source_file")
         .agg(*(F.count(name).alias(name) for name in counted))
     )
+    applied_before = draft.read_or_empty(BATCH_AUDIT, "fact_rows bigint").agg(F.max("fact_rows")).scalar()
     entries = ordered.along(files, ["source_file"], applied_so_far=ordered.total("applied_rows")).select(
         "source_file",
         "landed_rows",
@@ -42,5 +39,5 @@ def _audit(draft: Draft, deliveries: DataFrame) -> None:
     draft.append(BATCH_AUDIT, entries)
 
 
-AUDITOR = Consumer("batch_audit", _audit)
+AUDITOR = sequential_consumer("batch_audit", _audit)
 """Appends a row per file to ``batch_audit``, and the rows that fail staging to ``failing_rows``."""

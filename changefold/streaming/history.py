@@ -1,6 +1,5 @@
 """The point-in-time history of every order, repaired when a change arrives late."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.compare import holds
@@ -10,18 +9,17 @@ from changefold.operators.lookup import TouchedKeys
 from changefold.schema import STAMPS
 from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft
-from changefold.streaming.consumer import Consumer
-from changefold.streaming.sequential import new_order_changes, numbered_deliveries
+from changefold.streaming.sequential import MicroBatch, sequential_consumer
 
 ORDER_HISTORY = "order_history"
 
 
-def _repair_history(draft: Draft, deliveries: DataFrame) -> None:
+def _repair_history(draft: Draft, batch: MicroBatch) -> None:
     """Rewrite each touched order from the range that its earliest new change falls in.
 
     Older ranges cannot change. The first rewritten one carries their delete flag forward.
     """
-    entries = checkpoint(new_order_changes(draft, deliveries).drop(*STAMPS)).select(
+    entries = checkpoint(batch.order_changes().drop(*STAMPS)).select(
         "order_id", F.col("tx_seq").alias("valid_from_seq"), "status", "amount", holds(is_delete()).alias("is_deleted")
     )
     if draft.row_count(ORDER_HISTORY):
@@ -43,5 +41,5 @@ def _repair_history(draft: Draft, deliveries: DataFrame) -> None:
     draft.append(ORDER_HISTORY, ranges)
 
 
-HISTORIAN = Consumer("order_history", _repair_history, prepare=numbered_deliveries("op", "status", "amount"))
+HISTORIAN = sequential_consumer("order_history", _repair_history, "op", "order_id", "status", "amount")
 """Keeps ``order_history``: one row per change, valid up to its order's next change."""

@@ -1,20 +1,25 @@
-"""The shared first step of consumers whose output cannot be taken back.
+"""The common ground of consumers whose output cannot be taken back.
 
 They need source files to arrive whole and in name order. The first copy of a change to arrive is
 then the applied one for good, and all that must be remembered of it is one bit.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.operators.bitsets import in_word, packed
 from changefold.operators.dedupe import dedupe_changes
-from changefold.operators.keyed import broadcast_if_small
+from changefold.operators.keyed import broadcast_if_small, fits_broadcast
+from changefold.operators.lookup import TouchedKeys
 from changefold.plans.log import with_fields
 from changefold.schema import STAMPS
 from changefold.session import checkpoint, concurrently
-from changefold.sinks.warehouse import Draft
-from changefold.workflows.incremental import Plan, revise
+from changefold.sinks.warehouse import Draft, Version
+from changefold.streaming.consumer import Consumer
+from changefold.workflows.incremental import revise
 
 SEEN_NUMBERS = "seen_sequence_numbers"
 # The mark that holds the greatest source file consumed so far.
@@ -25,42 +30,58 @@ class OutOfOrderError(RuntimeError):
     """A source file arrived in pieces, or after one with a greater name."""
 
 
-def not_seen_before(draft: Draft, deliveries: DataFrame) -> DataFrame:
-    """Remember the sequence numbers of a micro-batch, and return its rows with one that no earlier one had."""
-    unseen, _ = concurrently(
-        draft.spark, lambda: _remember_numbers(draft, deliveries), lambda: _advance_last_file(draft, deliveries)
-    )
-    return unseen
+@dataclass(frozen=True)
+class MicroBatch:
+    """The ``deliveries`` of a micro-batch, and the ``unseen`` ones, whose ``tx_seq`` no earlier one had."""
 
+    deliveries: DataFrame
+    unseen: DataFrame
 
-def new_changes(draft: Draft, deliveries: DataFrame) -> DataFrame:
-    """The applied changes among the rows of :func:`not_seen_before`."""
-    return dedupe_changes(not_seen_before(draft, deliveries), "tx_seq", STAMPS)
+    def changes(self) -> DataFrame:
+        """The changes that are newly applied."""
+        return dedupe_changes(self.unseen, "tx_seq", STAMPS)
 
+    def order_changes(self) -> DataFrame:
+        """Those of them that have a place in some order's history."""
+        return self.changes().where("tx_seq is not null and order_id is not null")
 
-def numbered_deliveries(*fields: str) -> Plan:
-    """Prepares a stream for :func:`new_order_changes`: its rows with a ``tx_seq``, and only these fields."""
-    return lambda stream: with_fields(stream.where("tx_seq is not null"), "order_id", *fields)
 
+def sequential_consumer(name: str, step: Callable[[Draft, MicroBatch], None], *fields: str) -> Consumer:
+    """A consumer that reads ``fields`` (by default all), and keeps track of files and numbers for ``step``."""
 
-def new_order_changes(draft: Draft, deliveries: DataFrame) -> DataFrame:
-    """Those of :func:`new_changes` that belong to an order."""
-    return new_changes(draft, deliveries).where("order_id is not null")
+    def with_bookkeeping(draft: Draft, deliveries: DataFrame) -> None:
+        words = packed(deliveries, "tx_seq").toDF("word", "bits")
+        if not fits_broadcast(draft.spark, draft.row_count(SEEN_NUMBERS)):
+            words = checkpoint(words)
+        concurrently(
+            draft.spark,
+            lambda: _advance_last_file(draft, deliveries),
+            lambda: _remember(draft, words),
+            lambda: step(draft, MicroBatch(deliveries, _unseen(draft.base, deliveries, words))),
+        )
 
+    return Consumer(name, with_bookkeeping, prepare=lambda stream: with_fields(stream, *fields))
 
-def _remember_numbers(draft: Draft, deliveries: DataFrame) -> DataFrame:
-    words = packed(deliveries, "tx_seq").toDF("word", "bits")
-    if not draft.row_count(SEEN_NUMBERS):
-        draft.append(SEEN_NUMBERS, words.sortWithinPartitions("word"))
+
+def _unseen(version: Version, deliveries: DataFrame, words: DataFrame) -> DataFrame:
+    word_count = version.row_count(SEEN_NUMBERS)
+    if not word_count:
         return deliveries
+    if fits_broadcast(version.spark, word_count):
+        seen = version.read(SEEN_NUMBERS)
+    else:
+        seen, word_count = version.read(SEEN_NUMBERS, TouchedKeys(words, "word").rows_of), words.count()
+    return deliveries.join(broadcast_if_small(seen.toDF("_word", "_bits"), word_count), in_word("tx_seq"), "left_anti")
 
+
+def _remember(draft: Draft, words: DataFrame) -> None:
     def with_words(stored: DataFrame) -> DataFrame:
         return stored.union(words).groupBy("word").agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("word")
 
-    words = checkpoint(words)
-    seen, _ = revise(draft, SEEN_NUMBERS, "word", words, with_words)
-    probed = broadcast_if_small(seen.toDF("_word", "_bits"), seen.count())
-    return deliveries.join(probed, in_word("tx_seq"), "left_anti")
+    if draft.row_count(SEEN_NUMBERS):
+        revise(draft, SEEN_NUMBERS, "word", words, with_words)
+    else:
+        draft.append(SEEN_NUMBERS, words.sortWithinPartitions("word"))
 
 
 def _advance_last_file(draft: Draft, deliveries: DataFrame) -> None:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from changefold.functions.measures import hour_start, money_sum
 from changefold.operators.keyed import union_all
 from changefold.plans.batches import OP_COUNTS, op_kinds
-from changefold.plans.log import with_fields
 from changefold.plans.models import is_open
 from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
-from changefold.streaming.sequential import new_changes
+from changefold.streaming.sequential import MicroBatch, sequential_consumer
 from changefold.streaming.tables import advance_state
 
 OPEN_TOTALS = "open_totals"
@@ -36,9 +35,9 @@ def _update_open_totals(draft: Draft, deliveries: DataFrame) -> None:
     draft.replace(OPEN_TOTALS, totals.where("open_orders > 0"))
 
 
-def _update_hourly_changes(draft: Draft, deliveries: DataFrame) -> None:
+def _update_hourly_changes(draft: Draft, batch: MicroBatch) -> None:
     counts = (F.when(kind, 1).otherwise(0).alias(name) for name, kind in op_kinds().items())
-    added = new_changes(draft, deliveries).select(hour_start(F.col("changed_at")).alias("hour_start"), *counts)
+    added = batch.changes().select(hour_start(F.col("changed_at")).alias("hour_start"), *counts)
     totals = (
         _with_stored(draft, HOURLY_CHANGES, [added])
         .groupBy("hour_start")
@@ -50,7 +49,5 @@ def _update_hourly_changes(draft: Draft, deliveries: DataFrame) -> None:
 OPEN_TOTALS_KEEPER = Consumer("open_totals", _update_open_totals)
 """Keeps ``open_totals``: the number and value of open orders by their current status."""
 
-HOURLY_COUNTER = Consumer(
-    "hourly_changes", _update_hourly_changes, prepare=lambda stream: with_fields(stream, "op", "changed_at")
-)
+HOURLY_COUNTER = sequential_consumer("hourly_changes", _update_hourly_changes, "op", "changed_at")
 """Keeps ``hourly_changes``: applied changes by op and hour of source time."""
