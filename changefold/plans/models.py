@@ -82,6 +82,14 @@ def spans_by_batch(spans: DataFrame, cuts: BatchCuts) -> DataFrame:
     return cuts.expand(spans).select("batch", "order_id", "status", "amount", "is_deleted")
 
 
+def first_batches_as_of(changes: DataFrame, count: int) -> DataFrame:
+    """The rows of :func:`order_as_of` for the first ``count`` batches, by name, that have any."""
+    first_seq = changes.where("order_id is not null").agg(F.min("tx_seq")).scalar()
+    batches = changes.groupBy("source_file").agg(F.max("tx_seq").alias("tx_seq")).where(F.col("tx_seq") >= first_seq)
+    cuts = BatchCuts(batches.orderBy("source_file").limit(count), "source_file", "tx_seq")
+    return spans_by_batch(order_spans(changes, cuts).where("from_cut < to_cut"), cuts)
+
+
 def order_as_of_size(changes: DataFrame) -> int:
     """The number of rows of :func:`order_as_of`, which is far cheaper than the rows."""
     return count_states_as_of(changes, ["order_id"], "tx_seq", "source_file")

@@ -23,7 +23,8 @@ def land_next(warehouse: Warehouse, incoming: IncomingFolder) -> str | None:
     """
     draft, files = warehouse.draft(), incoming.files()
     first_waiting = queue(files.listing(), read_ledger(draft)).where("queue_position = 1")
-    picked = record_loads(draft, first_waiting).first()
+    if picked := first_waiting.first():
+        record_loads(draft, first_waiting)
     if picked or RAW_LANDING not in draft:
         draft.replace(RAW_LANDING, files.records(among=read_ledger(draft)))
         draft.commit()

@@ -98,12 +98,12 @@ def load_into(
     files = incoming.files()
     candidates = files.listing() if among is None else files.listing().join(among, "source_file", "left_semi")
     waiting = queue(candidates, read_ledger(draft))
-    picked = record_loads(draft, waiting if max_files is None else waiting.where(F.col("queue_position") <= max_files))
-    file_count, last_file = picked.agg(F.count("*"), F.max_by("source_file", "load_no")).first()
+    picked = waiting if max_files is None else waiting.where(F.col("queue_position") <= max_files)
+    file_count, last_file = picked.agg(F.count("*"), F.max_by("source_file", "queue_position")).first()
     if not file_count:
         return Load()
 
-    landed = append_landing(draft, files.records(among=picked), REQUIRED_FIELDS)
+    landed = append_landing(draft, files.records(among=record_loads(draft, picked)), REQUIRED_FIELDS)
     update = extend_fact(draft, landed)
     redelivered, _ = concurrently(
         draft.spark, lambda: _newly_redelivered(draft, landed, update), lambda: advance_dimensions(draft, update)

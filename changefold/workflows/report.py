@@ -59,12 +59,17 @@ def publish_report(
     """
     spark, draft = target.spark, target.draft()
     write = partial(draft.replace, file_format="json")
+    # The point-in-time mart sorts by batch first, so its sample lies within its first batches.
+    marts = {
+        OPEN_ORDERS: models.open_orders(tables[DIM_ORDER]),
+        ORDER_AS_OF: models.first_batches_as_of(tables[FACT], runs.SAMPLE_ROWS),
+    }
     lists = {
         "files_loaded": ledger,
         "files_pending": annotated_queue(files, ledger),
         "recent_audit": runs.recent_audit(audit),
         "run_history": runs.recent_runs(run_log),
-        **{f"sample_{name}": runs.sample(rows) for name, rows in models.with_marts(tables).items()},
+        **{f"sample_{name}": runs.sample(rows) for name, rows in {**tables, **marts}.items()},
     }
     last_redelivered = F.zeroifnull(F.max_by("redelivered_ignored", F.struct("run_at", "run_id")))
     sizes, orders, as_of_size, redelivered, *_ = concurrently(

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from changefold import apply_changes, current_state, upsert
-from changefold.plans import log, models, stored
+from changefold.plans import log, models, runs, stored
 from changefold.session import local_table
 from tests import plain
 from tests.comparing import assert_rows, bag, column
@@ -77,6 +77,13 @@ def test_a_compacted_log_gives_the_same_state_and_compacts_no_further(spark):
     assert bag(log.compacted(compacted)) == bag(compacted)
 
 
+def test_the_first_batches_hold_the_sample_of_the_point_in_time_mart(spark):
+    early = {"a": [change(1, "I", None)], "b": [change(2, "I", 10)], "c": [change(4, "I", 20)]}
+    changes = landing_table(spark, landed(**early, d=[change(3, "D", 10)], e=[change(9, "U", 20)]))
+    whole, first_batches = models.order_as_of(changes), models.first_batches_as_of(changes, 2)
+    assert bag(runs.sample(first_batches, 2)) == bag(runs.sample(whole, 2))
+
+
 def test_merging_keeps_a_stored_delete_and_can_be_repeated(spark):
     before = states_of(spark, landed(a=[change(1, "D", 10), change(8, "U", 20, "shipped")]))
     news = landing_table(spark, landed(b=[change(5, "U", 10, "paid"), change(6, "U", 20, "paid")]))

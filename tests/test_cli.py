@@ -1,8 +1,12 @@
 """The command line, end to end."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from changefold.cli import main
+from changefold.jobs.catalog import all_jobs
 from changefold.jobs.publish import publish_run_report
 from changefold.schema import DIM_ORDER, LEDGER, MODELS, RAW_LANDING
 from changefold.sinks.warehouse import Warehouse
@@ -73,6 +77,11 @@ def test_jobs_run_by_name(run, data_root, warehouse):
     assert warehouse.live().row_count("batch_offsets") == 30
 
 
+def test_every_job_is_in_the_manual():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(all_jobs()) <= set(re.findall(r"^\| `(\w+)` \|", manual, re.MULTILINE))
+
+
 def test_the_run_report_agrees_with_its_inputs(spark, data_root, warehouse):
     data_dir = str(data_root / "sf0.001")
     sections = dict(publish_run_report(spark, data_dir, warehouse.root).groupBy("section").count().collect())

@@ -64,9 +64,11 @@ def test_a_stopped_load_neither_skips_nor_doubles_a_file(spark, warehouse, inbox
             patched.setattr(unlucky, "add_version", crash)
             load(warehouse, incoming, checks=CheckScope.NONE, export_to=exports)
 
+    files_before = set((tmp_path / "warehouse").rglob("*"))
     for _ in range(2):
         assert load(warehouse, incoming, export_to=exports) == Load()
         assert (warehouse.live().number, exports.live().number) == (2, 1)
+    assert set((tmp_path / "warehouse").rglob("*")) == files_before
     assert_rows(warehouse.read(LANDING), landed(**SHOP))
     assert column(exports.read(OPEN_ORDERS), "order_id") == [10, 30]
 
