@@ -77,6 +77,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/changefold/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new scratch folder, and remove it at the end of the block."""
+    folder = scratch_folder(spark, label)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    storage.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        storage.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
     _shared_folder(rows.sparkSession)
