@@ -4,12 +4,25 @@ Jobs that rewrite texts report counts and SHA-256 digests, by which two runs can
 texts. The operators that they call return the texts themselves.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.files import literal_path
+from changefold.llm.bpe import round_trip
+from changefold.llm.decontamination import find_benchmark_items
+from changefold.llm.embedding_dedup import embedding_classes
+from changefold.llm.minhash import near_duplicate_classes
+from changefold.llm.pii import find_pii, train_pii_model
+from changefold.llm.pii_patterns import PATTERN_KINDS
+from changefold.llm.quality import classify_quality
 from changefold.llm.suffix_sort import remove_seen_strings
 from changefold.llm.suffix_trees import remove_repeated_passages
+from changefold.llm.tokenizer_files import Tokenizer, load_tokenizer
+from changefold.llm.warc import read_archives, write_archives
+from changefold.session import scratch_folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +30,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def read_trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``doc_id`` of the documents that are labelled as good and not as toxic."""
+    return read_corpus_table(spark, data_dir, "labels").where("quality = 1 and not toxic <=> 1").select("doc_id")
+
+
+def word_tokenizer(folder: str | None = None) -> Tokenizer:
+    """The lower-casing tokenizer with word ends, from ``folder`` or else the one that ``TOKENIZER_DIR`` names."""
+    return load_tokenizer(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that occur twice in the corpus."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=35)
@@ -28,3 +51,58 @@ def seen_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_seen_strings(read_corpus_table(spark, data_dir, "documents"), window=50)
     n_spans = F.size("spans").cast("long").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, where documents that have 80% of their word pairs in common are linked."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, shingle_words=2, threshold=0.8).drop("n_rows")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class and number of links, where vectors with a cosine of 0.95 or more are linked."""
+    return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, of how many benchmark items it holds 80% or more, and the highest such share."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    pairs = find_benchmark_items(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    found = pairs.groupBy("doc_id").agg(F.count("*").alias("items"), F.max("containment").alias("highest"))
+    return docs.select("doc_id").join(found, "doc_id", "left").selectExpr(
+        "doc_id", "items is not null as contaminated", "nvl(items, 0) as n_items", "nvl(highest, 0) as containment"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the well-labelled ones, its language's threshold, and the verdict."""
+    return classify_quality(read_corpus_table(spark, data_dir, "documents"), read_trusted_ids(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of what the patterns found."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span.by_pattern)
+    digest, everything = F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    return find_pii(docs, train_pii_model(docs)).select("doc_id", *map(count, PATTERN_KINDS), digest, everything)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of the ids and of the text that they decode to."""
+    rows = round_trip(read_corpus_table(spark, data_dir, "documents"), word_tokenizer(tokenizer_dir))
+    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return rows.select("doc_id", "n_tokens", *digests)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive all pages, by default in the shared scratch space, and describe each record as it is read back."""
+    folder = archive_dir or scratch_folder(spark, "warc")
+    write_archives(read_corpus_table(spark, data_dir, "pages"), folder, min_revisit_bytes=0)
+    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

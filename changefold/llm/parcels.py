@@ -40,7 +40,7 @@ def parcels(records: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordB
 
 def opened(bucket: pa.Table, dtype: np.dtype) -> np.ndarray:
     """All records of a bucket."""
-    return _joined([unpack(parcel.as_py(), dtype) for parcel in bucket["parcel"]])
+    return _joined([np.empty(0, dtype), *(unpack(parcel.as_py(), dtype) for parcel in bucket["parcel"])])
 
 
 def bundles(items: Iterable, weigh: Callable[..., int], size: int = RECORDS_IN_MEMORY) -> Iterator[list]:
@@ -69,7 +69,8 @@ def parcels_by_key(records: np.ndarray, buckets: int) -> pa.RecordBatch:
     """The sending half of a search for shared keys. Records have a ``key``, a ``doc_id`` and a flag ``shared``.
 
     Of a key that is already shared within the load, only one record goes to the key's bucket. The others are
-    flagged and scattered, so a bucket gets one record per key and load, however common the key is.
+    flagged and scattered, so a bucket gets one record per key and load, however common the key is. As routes depend
+    on the load, the task's input must be sorted: a task that is run again then sends the same parcels.
     """
     order = np.argsort(records["key"])
     starts, lengths = equal_runs(records["key"][order])

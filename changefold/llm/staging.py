@@ -1,14 +1,19 @@
 """What the operators share at the level of tables: their input, intermediate tables, and tiling of large groups."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from changefold.files import literal_path
+from changefold.llm.batches import Batches
+from changefold.llm.parcels import bundles
 from changefold.session import (
     MAX_BROADCAST_ROWS,
     scratch_folder,
@@ -20,11 +25,28 @@ from changefold.session import (
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_ROWS_AT_ONCE = 256
 
-def id_and_bytes(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Documents as ``doc_id`` and ``text`` in UTF-8 bytes, a null text being empty."""
+
+def id_and_bytes(docs: DataFrame, id_column: str, text_column: str, *more: Column) -> DataFrame:
+    """Documents as ``doc_id``, ``text`` in UTF-8 bytes, a null text being empty, and any ``more`` columns."""
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"), *more)
+
+
+def map_rows(table: DataFrame, transform: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Turn each partition's stream of rows into another, in Arrow batches of bounded size."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def weigh(row: tuple) -> int:
+        return sum(len(value) if isinstance(value, Sized) else 64 for value in row)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        for rows in bundles(transform(row for part in slices for row in part.to_pylist()), weigh, 1 << 21):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return table.mapInArrow(run, schema)
 
 
 def total_bytes(texts: DataFrame) -> int:
@@ -42,6 +64,12 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= setting(table.sparkSession, MAX_BROADCAST_ROWS) else table
 
 
+def without_ids(docs: DataFrame, id_column: str, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, whose id is not a ``doc_id`` of the stored table ``unwanted``."""
+    ids = broadcast_if_small(unwanted.select("doc_id"), unwanted.count())
+    return docs.join(ids, docs[id_column] == ids["doc_id"], "left_anti")
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     # Nothing is recomputed from the shuffles behind a written table, so their files can go at once.

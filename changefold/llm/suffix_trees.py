@@ -167,7 +167,7 @@ def _maximal_repeats(stretches: DataFrame, window: int, group_suffixes: int) ->
             prefix, below = _prefixes(suffixes["edges"], crowded)
             # A prefix that is crowded at the full depth is a deep node itself, so its leaves need not meet.
             suffixes["crowded"][below] = True
-            prefix[below] += below.astype(np.uint64)
+            prefix[below] = mix(suffixes["doc_id"][below]) + suffixes["start"][below].astype(np.uint64)
             yield parcels(suffixes, prefix, groups)
 
     def leaves_of_deep_nodes(group: pa.Table) -> pa.Table:

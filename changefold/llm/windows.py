@@ -98,7 +98,8 @@ def possibly_repeated(texts: DataFrame, read: Callable[[pa.Array], Grams], windo
         runs = with_shared_key(bucket, _ANCHORED_RUN)
         return pa.table(run_parcels(runs["doc_id"], runs["start"], runs["count"], buckets))
 
-    return covered_spans(texts.mapInArrow(send, PARCELS).groupBy("bucket").applyInArrow(receive, PARCELS), window)
+    sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, PARCELS)
+    return covered_spans(sent.groupBy("bucket").applyInArrow(receive, PARCELS), window)
 
 
 def run_parcels(doc_ids: np.ndarray, starts: np.ndarray, counts: np.ndarray | int, buckets: int) -> pa.RecordBatch:
