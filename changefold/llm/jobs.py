@@ -5,6 +5,8 @@ texts. The operators that they call return the texts themselves.
 """
 
 import os
+from collections.abc import Callable
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,12 @@ from changefold.llm.warc import read_archives, write_archives
 from changefold.session import scratch_folder
 
 
+def sql_of(job: Callable[..., DataFrame]) -> str | None:
+    """A DuckDB query over the input tables that returns what the job must, if ``sql/<job>.sql`` has one."""
+    statement = files(__package__) / "sql" / f"{job.__name__}.sql"
+    return statement.read_text() if statement.is_file() else None
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet`` from a data folder."""
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))

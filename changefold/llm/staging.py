@@ -14,14 +14,8 @@ from pyspark.sql.types import StructType
 from changefold.files import literal_path
 from changefold.llm.batches import Batches
 from changefold.llm.parcels import bundles
-from changefold.session import (
-    MAX_BROADCAST_ROWS,
-    scratch_folder,
-    session_settings,
-    setting,
-    shuffle_partitions,
-    temporary_folder,
-)
+from changefold.operators.keyed import broadcast_if_small
+from changefold.session import scratch_folder, session_settings, shuffle_partitions, temporary_folder
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -59,11 +53,6 @@ def group_count(spark: SparkSession, total: float, per_group: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(total / per_group))
 
 
-def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow table of so many counted rows for broadcast if the session's limit allows it."""
-    return F.broadcast(table) if rows <= setting(table.sparkSession, MAX_BROADCAST_ROWS) else table
-
-
 def without_ids(docs: DataFrame, id_column: str, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, columns unchanged, whose id is not a ``doc_id`` of the stored table ``unwanted``."""
     ids = broadcast_if_small(unwanted.select("doc_id"), unwanted.count())

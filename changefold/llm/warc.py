@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.files import Folder, literal_path
-from changefold.llm.staging import broadcast_if_small, group_count, map_rows, staging, stored
+from changefold.llm.staging import group_count, map_rows, staging, stored
 from changefold.llm.warc_records import BLANK_LINE, Archive, Record, gzipped_record, header_fields
+from changefold.operators.keyed import broadcast_if_small
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = (

@@ -20,3 +20,12 @@ def documents(spark, rows, clashing=()):
 def by_id(table, key="doc_id"):
     """The rows of a result by their id."""
     return {row[key]: row for row in table.collect()}
+
+
+def components(nodes, links):
+    """Each node's least reachable node."""
+    least = {node: node for node in nodes}
+    while any(least[a] != least[b] for a, b in links):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
