@@ -1,4 +1,4 @@
-"""The command line. A command exits with 1 if checks held its run back or an alarm is on."""
+"""The command line. A command exits with 1 if checks of its run fail or an alarm is on."""
 
 import argparse
 import inspect
@@ -58,7 +58,7 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
     """Land the waiting files, update and check the published tables, then export and report."""
     warehouse, incoming = Warehouse(spark, args.warehouse), IncomingFolder(spark, args.incoming)
     exports = Warehouse(spark, args.export) if args.export else None
-    outcome = load(warehouse, incoming, args.files, checks=args.checks, export_to=exports)
+    outcome = load(warehouse, incoming, args.files, checks=args.checks, export_to=exports, blocking=not args.warn_only)
     if args.report:
         report_on(warehouse.live(), incoming, Warehouse(spark, args.report))
     print(outcome)
@@ -77,9 +77,9 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 def _build(spark: SparkSession, args: Namespace) -> bool:
     """Build, check and publish all tables from a landing table; or empty them."""
     landing = _read_landing(spark, args.landing) if args.landing else None
-    built = build(Warehouse(spark, args.warehouse), landing, args.mode, checked=not args.unchecked)
+    built = build(Warehouse(spark, args.warehouse), landing, args.mode, not args.unchecked, not args.warn_only)
     print(built.checks)
-    return not built.is_live
+    return not built.checks.passed
 
 
 def _publish_green(spark: SparkSession, args: Namespace) -> bool:
@@ -131,6 +131,14 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {live.row_count(name)} rows", *live.folders(name), sep="\n    ")
 
 
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the many folders of tables that runs have appended to as one each."""
+    draft = Warehouse(spark, args.warehouse).draft()
+    for name in args.tables:
+        draft.consolidate(name)
+    draft.commit()
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no recent version reads. Nothing is removed."""
     for folder in Warehouse(spark, args.warehouse).unused_folders(args.keep):
@@ -150,10 +158,15 @@ def _apply(spark: SparkSession, args: Namespace) -> None:
     _deliver(current_state(spark.read.parquet(args.log), args.key, args.seq, args.op, args.time, args.first_by), args)
 
 
-def _job(spark: SparkSession, args: Namespace) -> None:
+def _job(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made job on a folder of input tables."""
-    destination = [args.warehouse] if "warehouse" in args else []
-    _deliver(all_jobs()[args.job](spark, args.data, *destination), args)
+    job, red_runs = all_jobs()[args.job], []
+    offered = {"warehouse_dir": getattr(args, "warehouse", None), "on_red": red_runs.append}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
+    _deliver(job(spark, args.data, **options), args)
+    for description in red_runs:
+        print(description)
+    return bool(red_runs)
 
 
 def _read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -193,11 +206,13 @@ def _parser() -> argparse.ArgumentParser:
         return _add_folders(options, *folders)
 
     scope = {"type": CheckScope, "choices": list(CheckScope), "default": CheckScope.TOUCHED, "help": "rows to check"}
+    warn_only = {"action": "store_true", "help": "store and report failed checks, but publish all the same"}
     interval = {"metavar": "INTERVAL", "help": "keep running at this pace, such as '1 minute', instead of stopping"}
 
     options = command("load", _load, "incoming", "warehouse")
     options.add_argument("--files", type=int, metavar="COUNT", help="load only the next so many files")
     options.add_argument("--checks", **scope)
+    options.add_argument("--warn-only", **warn_only)
     options.add_argument("--export", metavar="PATH", help="export the published tables to this folder")
     options.add_argument("--report", metavar="PATH", help="publish the status report to this folder")
 
@@ -207,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command("build", _build, "warehouse")
     options.add_argument("--landing", metavar="PATH", help=f"{_FOLDERS['landing']}, if not the warehouse's own")
     options.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.INCREMENTAL)
+    options.add_argument("--warn-only", **warn_only)
     options.add_argument("--unchecked", action="store_true", help="publish without running the checks")
 
     command("publish-green", _publish_green, "landing", "warehouse")
@@ -224,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "incoming", "warehouse", "to")
     command("health", _health, "incoming", "warehouse").add_argument("--stall-hours", type=int, default=6)
     command("tables", _tables, "warehouse")
+    command("consolidate", _consolidate, "warehouse").add_argument("tables", nargs="+", metavar="TABLE")
     command("unused", _unused, "warehouse").add_argument("--keep", type=int, default=10, metavar="VERSIONS")
 
     options = _add_output(command("sql", _sql, "warehouse"))

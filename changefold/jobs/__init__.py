@@ -1,7 +1,8 @@
 """Ready-made jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
 A job that writes tables also takes ``warehouse_dir``. Without it, the job writes to a new folder in
-the shared scratch space named by ``spark.checkpoint.dir``.
+the shared scratch space named by ``spark.checkpoint.dir``. A job that runs the declared checks takes
+``on_red`` as well, which it calls for every run that fails them; by default that logs a warning.
 
 The descriptions share some words. A *batch* is one source file, and files are ordered by the bytes
 of their names. The *applied* copy of a change is the one that landed first, by file and then row.

@@ -28,13 +28,17 @@ _ACCEPTED = {
 }
 
 
-def run_build_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def run_build_checks(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, on_red: suite.OnRed = suite.warn
+) -> DataFrame:
     """Build every layer, run all declared checks on it, and return how each one went.
 
     One row for each of the 38 checks, with its number of failing rows. A failed check doesn't stop the
     others, but keeps the build from going live. The failing rows are stored as ``check_failures``.
     """
-    return build(Warehouse(spark, warehouse_dir), read_landing(spark, data_dir)).checks.as_table(spark)
+    report = build(Warehouse(spark, warehouse_dir), read_landing(spark, data_dir)).checks
+    report.tell(on_red)
+    return report.as_table(spark)
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,12 +1,13 @@
 """Jobs on change files. Those that load them first restore ``change_files`` as an incoming folder."""
 
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.functions.keys import record_key
 from changefold.operators.keyed import union_all
 from changefold.plans import files
+from changefold.quality.suite import OnRed, warn
 from changefold.schema import (
     DIM_ORDER,
     LANDING,
@@ -23,7 +24,7 @@ from changefold.sources.incoming import IncomingFolder
 from changefold.sources.tables import read_change_files, read_table
 from changefold.workflows.adopt import adopt
 from changefold.workflows.landing import land_next, land_typed
-from changefold.workflows.load import CheckScope, load
+from changefold.workflows.load import load
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,16 +81,28 @@ def land_typed_changes(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return records.select(record_key().alias("record_key"), *LANDING_COLUMNS, "bad_fields")
 
 
-def load_queue_end_to_end(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def _exports_of(warehouse: Warehouse) -> Warehouse:
+    return Warehouse(warehouse.spark, f"{warehouse.root}/export")
+
+
+def _three_runs(warehouse: Warehouse, data_dir: str, on_red: OnRed) -> Iterator[int]:
+    """Load the files of ``load_ledger``, then the next waiting file, then the rest. Yields each run's number."""
+    incoming = IncomingFolder.unpack(read_table(warehouse.spark, data_dir, "change_files"))
+    picks = ({"among": read_table(warehouse.spark, data_dir, "load_ledger")}, {"max_files": 1}, {})
+    for run_no, pick in enumerate(picks, start=1):
+        load(warehouse, incoming, **pick, export_to=_exports_of(warehouse), blocking=False).checks.tell(on_red)
+        yield run_no
+
+
+def load_queue_end_to_end(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, on_red: OnRed = warn
+) -> DataFrame:
     """Work through the whole incoming folder, from CSV text to exported tables, and return the orders.
 
     The first run loads the files of ``load_ledger``, the second the next waiting file, and the third
-    the rest. Runs share nothing but stored state. Bad records are quarantined and don't hold up a run.
+    the rest. Runs share nothing but stored state. Each is checked, audited and exported. Bad records are
+    quarantined and failed checks are stored, but neither holds up a run.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    incoming = IncomingFolder.unpack(read_table(spark, data_dir, "change_files"))
-    run = partial(load, warehouse, incoming, checks=CheckScope.NONE)
-    run(among=read_table(spark, data_dir, "load_ledger"))
-    run(max_files=1)
-    run(export_to=Warehouse(spark, f"{warehouse.root}/export"))
+    list(_three_runs(warehouse, data_dir, on_red))
     return warehouse.live().read_or_empty(DIM_ORDER, STATE_SCHEMA).select(*STATE_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from changefold.operators.keyed import union_all
 from changefold.plans import batches, models, stored
 from changefold.plans.log import applied_changes
+from changefold.quality.suite import OnRed, warn
 from changefold.schema import (
     AUDIT,
     DIM_CUSTOMER,
@@ -23,7 +24,7 @@ from changefold.sources.tables import read_change_files, read_landing, read_stor
 from changefold.workflows.adopt import adopt
 from changefold.workflows.bad_files import publish_while_green
 from changefold.workflows.build import Mode, build, publish
-from changefold.workflows.marts import register_views
+from changefold.workflows.marts import control_totals, register_views
 from changefold.workflows.records import record_audit
 from changefold.workflows.report import publish_report, report_entries
 
@@ -87,26 +88,29 @@ def repair_stored_orders(spark: SparkSession, data_dir: str, warehouse_dir: str
     draft = _draft_over_stored(spark, data_dir, warehouse_dir, DIM_ORDER)
     history = read_table(spark, data_dir, "stored_changes")
     repairs = draft.replace("order_repairs", stored.repairs(draft.read(DIM_ORDER), history))
-    draft.supersede(DIM_ORDER, models.dim_order(repairs, draft.run_time), "order_id")
+    publish(draft, DIM_ORDER, models.dim_order(repairs, draft.run_time))
     record_audit(draft, {DIM_ORDER: draft.row_count(DIM_ORDER)})
     draft.commit()
     return repairs
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, on_red: OnRed = warn
+) -> DataFrame:
     """Run one checked build, and return the control totals of what it built, live or not.
 
     The marts of a build that goes live are registered under their names. Those of a build that is
     held back are registered as ``unpublished_<name>``, for finding out what went wrong.
     """
     built = build(Warehouse(spark, warehouse_dir), read_landing(spark, data_dir))
-    prefix = "" if built.is_live else "unpublished_"
-    register_views(built.tables, MARTS, prefix)
-    tables = {name: built.tables.read(name) for name in PUBLISHED_TABLES}
-    return models.control_totals(tables | {name: spark.table(prefix + name) for name in MARTS})
+    built.checks.tell(on_red)
+    register_views(built.tables, MARTS, prefix="" if built.is_live else "unpublished_")
+    return control_totals(built.tables)
 
 
-def gated_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def gated_publish(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, on_red: OnRed = warn
+) -> DataFrame:
     """Publish files up to the first one that fails its checks, and return the orders readers see.
 
     Readers thus keep a consistent order table while a bad file waits to be mended.
@@ -115,22 +119,28 @@ def gated_publish(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """
     warehouse = Warehouse(spark, warehouse_dir)
     gate = publish_while_green(warehouse, read_landing(spark, data_dir))
+    if gate.red_file is not None:
+        on_red(f"{gate.red_file} and later files are held back by {gate.blocking_rows} rows")
     orders = warehouse.live().read_or_empty(DIM_ORDER, STATE_SCHEMA)
     return orders.select(*STATE_COLUMNS, F.lit(gate.published_through).cast("string").alias("published_through"))
 
 
-def reset_and_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def reset_and_full_refresh(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, on_red: OnRed = warn
+) -> DataFrame:
     """Take the stored tables through each build mode in turn, and count their rows after each.
 
     One row per table and phase: as ``stored``; after an ``incremental`` upsert, which keeps keys that
     the log lacks; after a ``full_refresh``, which drops them; and after a ``reset``, which keeps only
-    the audit.
+    the audit. Failed checks are stored and reported, but hold no build back.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt(warehouse, read_stored_tables(spark, data_dir) | {LANDING: read_landing(spark, data_dir)})
     phases = {"stored": warehouse.live()}
     for mode in (Mode.INCREMENTAL, Mode.FULL_REFRESH, Mode.RESET):
-        phases[mode.value] = build(warehouse, mode=mode, checked=False).tables
+        built = build(warehouse, mode=mode, blocking=False)
+        built.checks.tell(on_red)
+        phases[mode.value] = built.tables
     return union_all(
         version.read(name).select(
             F.lit(phase).alias("phase"), F.lit(name).alias("table_name"), F.count("*").alias("row_count")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.plans import batches, log, models, orders, stored
-from changefold.schema import CHANGE_LOG, DIM_ORDER, OPEN_ORDERS, ORDER_AS_OF, ORDER_STATE
+from changefold.schema import CHANGE_LOG, OPEN_ORDERS, ORDER_AS_OF, ORDER_STATE
 from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.sources.tables import read_landing, read_table
 from changefold.workflows.adopt import adopt
@@ -44,11 +44,12 @@ def open_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """Build, audit and register the mart ``dm_open_orders``: the orders that were never deleted.
 
     This is what reports read: one row per open order with its current values. Status plays no part, so
-    a cancelled order is listed until it is deleted.
+    a cancelled order is listed until it is deleted. The mart is stored as a table of its own, and stands
+    until the order dimension is next published.
     """
     draft = Warehouse(spark, warehouse_dir).draft()
     states = models.order_states(log.applied_changes(read_landing(spark, data_dir)))
-    draft.replace(DIM_ORDER, models.dim_order(states, draft.run_time))
+    draft.replace(OPEN_ORDERS, models.open_orders(states))
     return _expose(draft, OPEN_ORDERS)
 
 

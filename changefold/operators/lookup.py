@@ -34,21 +34,34 @@ class TouchedKeys:
 
     def __init__(self, batch: DataFrame, key: str) -> None:
         extent = (F.min(key), F.max(key), F.count(key))
-        by_block = batch.where(F.isnotnull(key)).groupBy(F.shiftright(key, _BLOCK_BITS).alias("block")).agg(*extent)
+        by_block = batch.groupBy(F.shiftright(key, _BLOCK_BITS).alias("block")).agg(*extent)
         blocks = by_block.orderBy("block").drop("block").take(_MAX_BLOCKS + 1)
-        if len(blocks) > _MAX_BLOCKS:
-            blocks = batch.agg(*extent).collect()
-        ranges = covering_ranges([(low, high) for low, high, _ in blocks], _MAX_RANGES)
+        self._has_null = bool(blocks) and blocks[0][0] is None
+        blocks = batch.agg(*extent).collect() if len(blocks) > _MAX_BLOCKS else blocks[self._has_null :]
+        self._ranges = ranges = covering_ranges([(low, high) for low, high, _ in blocks], _MAX_RANGES)
         self._batch = batch
         self._key = key
         self._in_range = " or ".join([f"{key} is null", *(f"{key} between {low} and {high}" for low, high in ranges)])
-        self._max_keys = 1 + sum(min(rows, high - low + 1) for low, high, rows in blocks)
+        self.at_most = 1 + sum(min(rows, high - low + 1) for low, high, rows in blocks)
         self._max_words = 1 + sum(min(rows, high // WORD_BITS - low // WORD_BITS + 1) for low, high, rows in blocks)
 
+    def may_be_between(self, least: int | None, greatest: int | None) -> bool:
+        """Whether a key may lie in a range, where null is below all numbers."""
+        if least is None and self._has_null:
+            return True
+        reached = (high for low, high in self._ranges if greatest is not None and low <= greatest)
+        return any(least is None or least <= high for high in reached)
+
+    def _words(self) -> DataFrame:
+        return broadcast_if_small(packed(self._batch, self._key), self._max_words)
+
     def rows_of(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
-        words = broadcast_if_small(packed(self._batch, self._key), self._max_words)
-        return stored.where(self._in_range).join(words, in_word(self._key), "left_semi")
+        return stored.where(self._in_range).join(self._words(), in_word(self._key), "left_semi")
+
+    def other_rows(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have none of them."""
+        return stored.join(self._words(), in_word(self._key), "left_anti")
 
     def rows_near(self, stored: DataFrame) -> DataFrame:
         """The same rows and perhaps more: only what can be ruled out without a shuffle is left out."""
@@ -60,6 +73,6 @@ class TouchedKeys:
         """Those that also meet ``condition``, which may use ``summary``, an aggregate of their key's batch rows."""
         summaries = self._batch.groupBy(F.col(self._key).alias("_touched")).agg(summary)
         matches = [F.equal_null(self._key, "_touched"), condition]
-        if fits_broadcast(stored.sparkSession, self._max_keys):
+        if fits_broadcast(stored.sparkSession, self.at_most):
             return stored.where(self._in_range).join(F.broadcast(summaries), matches, "left_semi")
         return self.rows_near(stored).join(summaries, matches, "left_semi")

@@ -28,6 +28,13 @@ def with_outcomes(landing: DataFrame) -> DataFrame:
     return ranked.withColumn("outcome", outcome)
 
 
+def redelivered_count(landing: DataFrame) -> int:
+    """How many rows are redeliveries. Only sequence numbers, file names and counts are shuffled."""
+    copies = landing.where("tx_seq is not null").groupBy("tx_seq", "source_file").count()
+    later = copies.groupBy("tx_seq").agg((F.sum("count") - F.min_by("count", "source_file")).alias("rows"))
+    return later.agg(F.zeroifnull(F.sum("rows"))).first()[0]
+
+
 def classified(landing: DataFrame) -> DataFrame:
     """Every landed row by record key, with what became of it."""
     return with_outcomes(landing).select(

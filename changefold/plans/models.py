@@ -101,16 +101,22 @@ def with_marts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: its rows, the sum of its amounts if it has any, and its rows flagged as deleted."""
-    return union_all(
-        rows.select(
+    """Per table: its rows, the sum of its amounts if it has any, and its rows flagged as deleted.
+
+    If a table has the column ``copies``, each row stands for that many.
+    """
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        defaults = {"copies": 1, "amount": None, "is_deleted": False}
+        copies, amount, deleted = (F.col(n) if n in rows.columns else F.lit(value) for n, value in defaults.items())
+        return rows.select(
             F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum("amount" if "amount" in rows.columns else F.lit(None)).cast(MONEY_TOTAL).alias("amount_sum"),
-            F.count_if("is_deleted" if "is_deleted" in rows.columns else F.lit(False)).alias("deleted_rows"),
+            F.zeroifnull(F.sum(copies)).alias("row_count"),
+            F.sum(amount * copies).cast(MONEY_TOTAL).alias("amount_sum"),
+            F.zeroifnull(F.sum(F.when(deleted, copies))).alias("deleted_rows"),
         )
-        for name, rows in tables.items()
-    )
+
+    return union_all(totals(name, rows) for name, rows in tables.items())
 
 
 def order_totals(orders: DataFrame) -> DataFrame:

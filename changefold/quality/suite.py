@@ -1,5 +1,6 @@
 """The 38 checks that every build declares, and the step that runs them all."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,13 +16,22 @@ from changefold.schema import CHECK_FAILURES, OPS, STATUSES
 from changefold.session import local_table
 from changefold.sinks.warehouse import Draft
 
+log = logging.getLogger(__name__)
+
 Layers = Mapping[str, DataFrame]
+OnRed = Callable[[str], object]
+"""What a job calls, with a description, for each run whose checks fail."""
 
 
 class ChecksFailedError(RuntimeError):
     """Work cannot go on because declared checks failed."""
 
 
+def warn(description: str) -> None:
+    """What jobs do about a red run unless they are given something else."""
+    log.warning("Red run: %s", description)
+
+
 def layers_of(
     landing: DataFrame,
     orders: DataFrame,
@@ -139,9 +149,10 @@ class CheckResult(NamedTuple):
 
 @dataclass(frozen=True)
 class CheckReport:
-    """How all checks of a run went."""
+    """How all checks of a run went. Unless they are ``blocking``, failures are only stored and reported."""
 
     results: Sequence[CheckResult] = ()
+    blocking: bool = True
 
     @property
     def failures(self) -> list[CheckResult]:
@@ -153,6 +164,16 @@ class CheckReport:
         """Whether every check passed."""
         return not self.failures
 
+    @property
+    def holds_back(self) -> bool:
+        """Whether the run must not go live."""
+        return self.blocking and not self.passed
+
+    def tell(self, on_red: OnRed) -> None:
+        """Pass on a description of the failures, if there are any."""
+        if not self.passed:
+            on_red(str(self))
+
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per check."""
         results = local_table(spark, self.results, "check_kind string, target string, failing_rows bigint")
@@ -191,11 +212,14 @@ def find_failures(layers: Layers, declared: Sequence[Check] = BUILD_CHECKS) -> D
     return union_all(found)
 
 
-def run_checks(draft: Draft, layers: Layers, declared: Sequence[Check] = BUILD_CHECKS) -> CheckReport:
+def run_checks(
+    draft: Draft, layers: Layers, declared: Sequence[Check] = BUILD_CHECKS, blocking: bool = True
+) -> CheckReport:
     """Run all checks as one Spark query, and store what fails with one partition per check."""
     if unknown := {check.layer for check in declared} - set(layers):
         raise ValueError(f"Checks are declared on layers that were not given: {sorted(unknown)}.")
     stored = draft.replace(CHECK_FAILURES, find_failures(layers, declared), partition_by=["check_kind", "target"])
     totals = stored.groupBy("check_kind", "target").agg(F.sum("failing_rows")).collect()
     failing = {(kind, target): rows for kind, target, rows in totals}
-    return CheckReport([CheckResult(c.kind, c.target, failing.get((c.kind, c.target), 0)) for c in declared])
+    results = [CheckResult(check.kind, check.target, failing.get((check.kind, check.target), 0)) for check in declared]
+    return CheckReport(results, blocking)

@@ -46,6 +46,7 @@ CHANGE_LOG = "change_log"
 ORDER_STATE = "order_state"
 AUDIT = "model_audit"
 RUN_LOG = "run_log"
+RUN_OUTCOMES = "run_outcomes"
 CHECK_FAILURES = "check_failures"
 
 # The actions of the run log.
@@ -78,3 +79,7 @@ RUN_LOG_SCHEMA = (
     "failed bigint, orders_total bigint, orders_open bigint, orders_deleted bigint, "
     "changes_applied bigint, redelivered_ignored bigint"
 )
+RUN_OUTCOMES_SCHEMA = (
+    "run_id bigint, inserts bigint, updates bigint, deletes bigint, other_ops bigint, redelivered bigint, "
+    "fact_rows bigint, orders_open bigint"
+)

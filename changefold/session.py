@@ -16,8 +16,18 @@ from pyspark.sql.types import StructType
 # Tuning settings and their defaults. They change how work is spread, never a result.
 MIN_SEGMENT_ROWS = "spark.changefold.minSegmentRows"
 MAX_BROADCAST_ROWS = "spark.changefold.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.changefold.maxBroadcastBytes"
 MAX_WHOLE_FILE_BYTES = "spark.changefold.maxWholeFileBytes"
-_DEFAULTS = {MIN_SEGMENT_ROWS: 32_768, MAX_BROADCAST_ROWS: 500_000, MAX_WHOLE_FILE_BYTES: 32 << 20}
+ROWS_PER_KEY_RANGE = "spark.changefold.rowsPerKeyRange"
+MAX_BACKFILL_BATCH_ROWS = "spark.changefold.maxBackfillBatchRows"
+_DEFAULTS = {
+    MIN_SEGMENT_ROWS: 32_768,
+    MAX_BROADCAST_ROWS: 500_000,
+    MAX_BROADCAST_BYTES: 256 << 20,
+    MAX_WHOLE_FILE_BYTES: 32 << 20,
+    ROWS_PER_KEY_RANGE: 32_000_000,
+    MAX_BACKFILL_BATCH_ROWS: 500_000_000,
+}
 
 
 def build_session(app_name: str = "changefold", settings: dict[str, str] | None = None) -> SparkSession:

@@ -15,11 +15,11 @@ from changefold.sinks.warehouse import Draft, Warehouse
 
 SUMMARY = "summary"
 _SUMMARY_SCHEMA = f"table_name string, row_count bigint, amount_sum {MONEY_TOTAL}, last_changed_at timestamp_ntz"
-_LABEL = "label"
+_LABEL, _EXPORTED_IN = "label", "exported_in"
 
 
 class ExportError(RuntimeError):
-    """Exported files don't read back as the rows that were written."""
+    """The target is not an export, or the files don't read back as the rows that were written."""
 
 
 def export_label(target: Warehouse) -> str | None:
@@ -31,9 +31,12 @@ def export_tables(tables: Mapping[str, DataFrame], target: Warehouse, label: str
     """Write each table in full as JSON lines, and return the summary of control totals.
 
     The totals are taken from the written files. Raises :class:`ExportError`, and leaves the previous
-    export in place, if their row count or checksum differs from that of the source rows.
+    export in place, if their row count or checksum differs from that of the source rows. An export
+    replaces all tables of its target, so a target that holds anything but an export is refused.
     """
     draft = target.draft()
+    if draft.base.number and draft.marks.get(_EXPORTED_IN) != draft.base.number:
+        raise ExportError(f"{target.root} holds tables that no export wrote. Give the export a folder of its own.")
     totals = concurrently(target.spark, *(partial(_export, draft, name, rows) for name, rows in tables.items()))
     summary = local_table(
         target.spark,
@@ -43,7 +46,7 @@ def export_tables(tables: Mapping[str, DataFrame], target: Warehouse, label: str
     written = draft.replace(SUMMARY, summary.coalesce(1), file_format="json")
     for name in set(draft.names()) - {*tables, SUMMARY}:
         draft.drop(name)
-    draft.marks[_LABEL] = label
+    draft.marks |= {_LABEL: label, _EXPORTED_IN: draft.number}
     draft.commit()
     return written
 

@@ -10,53 +10,32 @@ from typing import Any
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. A ``retracted`` part holds rows taken out of the parts of earlier versions."""
+    """One folder of a table. If it holds a range of the table's key, ``key_range`` is its least and greatest key."""
 
     folder: str
-    version: int
     rows: int
-    retracted: bool = False
+    key_range: Sequence[int | None] | None = None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's layout and folders. ``key`` names the column by which retracted rows are matched."""
+    """A table's layout and folders. ``key`` names the column by whose ranges it is rewritten."""
 
     schema: dict
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     key: str | None = None
     parts: Sequence[Part] = ()
-    row_count: int = 0
 
-    def emptied(self) -> Table:
-        """The same table without rows."""
-        return replace(self, parts=(), row_count=0)
+    @property
+    def row_count(self) -> int:
+        """The table's size."""
+        return sum(part.rows for part in self.parts)
 
-    def with_part(self, part: Part) -> Table:
-        """The same table with one more part, unless that is empty."""
-        if not part.rows:
-            return self
-        added = -part.rows if part.retracted else part.rows
-        return replace(self, parts=(*self.parts, part), row_count=self.row_count + added)
-
-    def parts_to_merge(self, max_parts: int) -> list[Part]:
-        """The newest parts, if they should be rewritten as one to keep reads cheap. Usually none.
-
-        An old part that outweighs all later ones is left alone, so small commits don't keep
-        rewriting a large table. All parts are merged once more rows are retracted than remain.
-        """
-        if sum(part.rows for part in self.parts if part.retracted) > self.row_count:
-            return list(self.parts)
-        if len(self.parts) <= max_parts:
-            return []
-        merged = list(self.parts)
-        for oldest in (part for part in self.parts if not part.retracted):
-            later = [part for part in self.parts if part.version > oldest.version]
-            if 2 * len(later) <= len(self.parts) or oldest.rows <= sum(part.rows for part in later):
-                break
-            merged = later
-        return merged
+    def with_parts(self, added: Sequence[Part] = (), removed: Sequence[Part] = ()) -> Table:
+        """The same table with other folders. Empty ones are left out."""
+        gone = {part.folder for part in removed}
+        return replace(self, parts=[part for part in (*self.parts, *added) if part.rows and part.folder not in gone])
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,15 @@
 A run writes new folders through a :class:`Draft` and goes live by adding the next manifest. Until
 then readers see the previous version, and a run that fails or is stopped leaves no trace in it.
 Nothing is ever deleted. There is one writer at a time; a draft that was overtaken cannot commit.
+
+Reading a table is a plain scan of its folders. A table whose rows are replaced by key has a folder for
+each range of keys, and a run writes anew only the ranges that it touches.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
@@ -23,16 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changefold.files import Folder, literal_path
-from changefold.operators.keyed import fits_broadcast, without_keys
 from changefold.operators.lookup import TouchedKeys
-from changefold.session import local_table, scratch_folder
+from changefold.session import ROWS_PER_KEY_RANGE, local_table, scratch_folder, setting
 from changefold.sinks.manifest import Manifest, Part, Table
 
 log = logging.getLogger(__name__)
 
-RowFilter = Callable[[DataFrame], DataFrame]
+Plan = Callable[[DataFrame], DataFrame]
 
-MAX_PARTS = 30
+_FILES_PER_RANGE = 32
 _WRITE_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -127,13 +130,9 @@ class Version:
         """A table's size, as counted while it was written; 0 if there is no such table yet."""
         return self._table(name).row_count if name in self else 0
 
-    def read(self, name: str, only: RowFilter = _all_rows) -> DataFrame:
-        """A table's rows, or ``only`` some of them.
-
-        ``only`` is applied before retracted rows are taken out, so looking up a few keys never
-        shuffles the table.
-        """
-        return self._resolve(name, self._table(name).parts, only)
+    def read(self, name: str, only: Plan = _all_rows) -> DataFrame:
+        """A table's rows, or ``only`` some of them."""
+        return only(self._scan(name, self._table(name).parts))
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """A table's rows, or no rows of ``schema`` if nothing has created the table yet."""
@@ -144,27 +143,14 @@ class Version:
             raise KeyError(f"{self.warehouse.root} has no table {name!r}.")
         return self._tables[name]
 
-    def _resolve(self, name: str, parts: Sequence[Part], only: RowFilter = _all_rows) -> DataFrame:
-        rows = only(self._scan(name, [part for part in parts if not part.retracted]))
-        if retractions := [part for part in parts if part.retracted]:
-            key = self._table(name).key
-            gone = self._scan(name, retractions)
-            is_small = fits_broadcast(self.spark, sum(part.rows for part in retractions))
-            labels = [F.col(key).alias("_gone"), F.col("_version").alias("_gone_in")]
-            gone = F.broadcast(gone.select(labels)) if is_small else only(gone).select(labels)
-            rows = rows.join(gone, F.expr(f"{key} <=> _gone and _version < _gone_in"), "left_anti")
-        return rows.drop("_version")
-
     def _scan(self, name: str, parts: Sequence[Part]) -> DataFrame:
-        """The rows of some parts, with the ``_version`` that wrote them."""
         table, root = self._table(name), literal_path(self.warehouse.root)
-        schema = StructType.fromJson(table.schema).add("_version", "long")
+        schema = StructType.fromJson(table.schema)
         paths = [f"{root}/{part.folder}" for part in parts if part.rows]
         if not paths:
             return local_table(self.spark, [], schema)
-        columns = schema.fieldNames()
-        reader = self.spark.read.option("basePath", f"{self.warehouse.root}/{name}")
-        return reader.load(paths, table.file_format, schema.add("_write", "string")).select(columns)
+        layout = {"basePath": f"{self.warehouse.root}/{name}"} if table.partition_by else {}
+        return self.spark.read.load(paths, table.file_format, schema, **layout).select(schema.fieldNames())
 
 
 class Draft(Version):
@@ -195,7 +181,7 @@ class Draft(Version):
 
     def truncate(self, name: str) -> None:
         """Empty a table but keep its schema."""
-        self._tables[name] = self._table(name).emptied()
+        self._tables[name] = replace(self._table(name), parts=())
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
@@ -207,75 +193,81 @@ class Draft(Version):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if it is missing."""
         self.create(name, rows.schema)
-        return self._add_part(name, rows, retracted=False)
-
-    def retract(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Take rows out of a table without rewriting it. They must be all rows that ``base`` has for their keys."""
-        table = self._table(name)
-        if table.key not in (None, key):
-            raise ValueError(f"Table {name!r} is keyed by {table.key}, not {key}.")
-        self._tables[name] = replace(table, key=key)
-        return self._add_part(name, rows, retracted=True)
+        written = Observation()
+        counted = self._conforming(name, rows).observe(written, F.count("*").alias("rows"))
+        part = Part(self._write(name, counted, self._table(name).partition_by), written.get["rows"])
+        self._tables[name] = self._table(name).with_parts([part])
+        return self._scan(name, [part])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Let ``rows`` replace all stored rows of their keys, and keep the other stored rows.
+    def rewrite(self, name: str, key: str, batch: DataFrame, revise: Plan) -> tuple[DataFrame, DataFrame]:
+        """Replace the rows of every integer ``key`` in ``batch`` by what ``revise`` makes of them. Null is a key.
 
-        This rewrites the table, which suits a build that touches most keys.
+        Returns the ranges that were written anew, before and after. Rows that were only copied are on both sides.
         """
+        keys = TouchedKeys(batch, key)
+        parts = self._parts_with(name, key, keys)
+        stored = self._scan(name, parts)
+        revised = keys.other_rows(stored).unionByName(revise(keys.rows_of(stored)))
+        return stored, self._exchange(name, parts, revised, keys.at_most)
+
+    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Let ``rows`` replace all stored rows of their integer ``key``, and keep the other stored rows."""
         if not self.row_count(name):
             return self.append(name, rows)
-        stored = self.read(name)
-        self.truncate(name)
+        earlier = {part.folder for part in self._table(name).parts}
         written = self.append(name, rows)
-        self.append(name, without_keys(stored, written, key))
+        keys = TouchedKeys(written, key)
+        if parts := [part for part in self._parts_with(name, key, keys) if part.folder in earlier]:
+            self._exchange(name, parts, keys.other_rows(self._scan(name, parts)))
         return written
 
-    def supersede(self, name: str, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """Upsert a few keys of a large table, and return the rows written and the rows they replace."""
-        written = self.append(name, rows)
-        if not self.base.row_count(name):
-            return written, written.limit(0)
-        return written, self.retract(name, self.base.read(name, TouchedKeys(written, key).rows_of), key)
+    def consolidate(self, name: str) -> None:
+        """Write the folders that were appended to a table as one, which is quicker to list and to read."""
+        appended = [part for part in self._table(name).parts if part.key_range is None]
+        if len(appended) > 1:
+            self.append(name, self._scan(name, appended))
+            self._tables[name] = self._table(name).with_parts(removed=appended)
 
     def commit(self, only: Iterable[str] | None = None) -> None:
         """Go live with every change, or with the tables named in ``only`` and nothing else."""
-        names = self.names() if only is None else [name for name in only if name in self]
-        for name in names:
-            self._merge_small_parts(name)
         if only is None:
             manifest = Manifest(self._tables, self.marks)
         else:
-            manifest = Manifest(self.base._tables | {name: self._tables[name] for name in names}, self.base.marks)
+            changed = {name: self._tables[name] for name in only if name in self}
+            manifest = Manifest(self.base._tables | changed, self.base.marks)
         self.warehouse.add_version(self.number, manifest)
 
-    def _merge_small_parts(self, name: str) -> None:
+    def _parts_with(self, name: str, key: str, keys: TouchedKeys) -> list[Part]:
+        """The ranges that may hold some keys, and all that was appended since the table was last rewritten."""
         table = self._table(name)
-        merged = table.parts_to_merge(MAX_PARTS)
-        if not merged:
-            return
-        parts = [part for part in table.parts if part not in merged]
-        retractions = [part for part in merged if part.retracted]
-        if parts and retractions:
-            parts.append(self._write(name, self._scan(name, retractions).drop("_version"), retracted=True))
-        parts.append(self._write(name, self._resolve(name, merged), retracted=False))
-        self._tables[name] = replace(table, parts=[part for part in parts if part.rows])
-
-    def _add_part(self, name: str, rows: DataFrame, retracted: bool) -> DataFrame:
-        part = self._write(name, rows, retracted)
-        self._tables[name] = self._table(name).with_part(part)
-        return self._scan(name, [part]).drop("_version")
-
-    def _write(self, name: str, rows: DataFrame, retracted: bool) -> Part:
-        table = self._table(name)
-        schema = StructType.fromJson(table.schema)
+        if table.key not in (None, key) or table.partition_by:
+            raise ValueError(f"Table {name!r} is laid out by {table.key or table.partition_by}, not by {key}.")
+        self._tables[name] = replace(table, key=key)
+        return [part for part in table.parts if part.key_range is None or keys.may_be_between(*part.key_range)]
+
+    def _exchange(self, name: str, parts: Sequence[Part], rows: DataFrame, added_rows: int = 0) -> DataFrame:
+        """Put ``rows``, partitioned by ranges of the table's key, in the place of ``parts``."""
+        key, expected_rows = self._table(name).key, sum(part.rows for part in parts) + added_rows
+        files = max(math.ceil(_FILES_PER_RANGE * expected_rows / setting(self.spark, ROWS_PER_KEY_RANGE)), 1)
+        ranged = self._conforming(name, rows).repartitionByRange(files, key)
+        ranged = ranged.withColumn("_range", F.floor(F.spark_partition_id() / _FILES_PER_RANGE))
+        folder = self._write(name, ranged, ["_range"])
+
+        written = self.spark.read.schema(ranged.schema).parquet(literal_path(f"{self.warehouse.root}/{folder}"))
+        least = F.when(F.count(key) == F.count("*"), F.min(key))
+        ranges = sorted(written.groupBy("_range").agg(F.count("*"), least, F.max(key)).collect())
+        new_parts = [Part(f"{folder}/_range={number}", count, key_range) for number, count, *key_range in ranges]
+        self._tables[name] = self._table(name).with_parts(new_parts, removed=parts)
+        return self._scan(name, new_parts)
+
+    def _conforming(self, name: str, rows: DataFrame) -> DataFrame:
+        schema = StructType.fromJson(self._table(name).schema)
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
             raise ValueError(f"Table {name!r} is {schema.simpleString()}, not {rows.schema.simpleString()}.")
-        folder = f"{name}/_version={self.number}/_write={uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
-            f"{self.warehouse.root}/{folder}",
-            format=table.file_format,
-            partitionBy=list(table.partition_by),
-            **_WRITE_OPTIONS[table.file_format],
-        )
-        return Part(folder, self.number, written.get["rows"], retracted)
+        return rows
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder, file_format = f"{name}/_version={self.number}/_write={uuid.uuid4().hex}", self._table(name).file_format
+        path = f"{self.warehouse.root}/{folder}"
+        rows.write.save(path, file_format, partitionBy=list(partition_by), **_WRITE_OPTIONS[file_format])
+        return folder

@@ -12,7 +12,6 @@ from changefold.schema import CHANGE_LOG, INSERT
 from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft, Version
 from changefold.streaming.sequential import LAST_FILE, MicroBatch, sequential_consumer
-from changefold.workflows.incremental import revise
 
 POST_DELETE_ALERTS = "post_delete_alerts"
 SETTLEMENTS = "order_settlements"
@@ -53,7 +52,7 @@ def _track_settlements(draft: Draft, batch: MicroBatch) -> None:
         F.col("changed_at").alias("last_changed_at"),
     )
     if draft.row_count(SETTLEMENTS):
-        revise(draft, SETTLEMENTS, "order_id", batch.deliveries, lambda stored: _per_order(facts.unionByName(stored)))
+        draft.rewrite(SETTLEMENTS, "order_id", batch.deliveries, lambda stored: _per_order(facts.unionByName(stored)))
     else:
         draft.append(SETTLEMENTS, _per_order(facts))
 

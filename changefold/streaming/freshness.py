@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from changefold.functions.compare import names_where
 from changefold.functions.measures import hour_start, hours, seconds_between
 from changefold.operators import ordered
+from changefold.operators.keyed import upsert
+from changefold.session import checkpoint
 from changefold.sinks.warehouse import Draft
 from changefold.streaming.consumer import Consumer
 
@@ -132,7 +134,9 @@ def _with_quiet_hours(active: DataFrame, now: Column | None) -> DataFrame:
 
 
 def _store_activity(draft: Draft, updated_hours: DataFrame) -> None:
-    draft.upsert(FEED_ACTIVITY, updated_hours, ["hour_start", "arrived_in"])
+    if FEED_ACTIVITY in draft:
+        updated_hours = upsert(draft.read(FEED_ACTIVITY), checkpoint(updated_hours), ["hour_start", "arrived_in"])
+    draft.replace(FEED_ACTIVITY, updated_hours)
 
 
 FEED_MONITOR = Consumer("freshness", _store_activity, prepare=hourly_activity, settings=_SMALL_STATE)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from changefold.functions.compare import holds
+from changefold.functions.compare import differs, holds
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
+from changefold.operators.keyed import union_all
 from changefold.operators.lookup import TouchedKeys
 from changefold.schema import STAMPS
 from changefold.session import checkpoint
@@ -12,33 +13,29 @@ from changefold.sinks.warehouse import Draft
 from changefold.streaming.sequential import MicroBatch, sequential_consumer
 
 ORDER_HISTORY = "order_history"
+_COLUMNS = ("order_id", "valid_from_seq", "valid_to_seq", "status", "amount", "is_deleted")
 
 
 def _repair_history(draft: Draft, batch: MicroBatch) -> None:
-    """Rewrite each touched order from the range that its earliest new change falls in.
+    """Write the new ranges, and of the stored ones only those that they split or flag.
 
-    Older ranges cannot change. The first rewritten one carries their delete flag forward.
+    Ranges that end before an order's earliest new change cannot change, and are not looked at. The first
+    one that is carries their delete flag forward.
     """
     entries = checkpoint(batch.order_changes().drop(*STAMPS)).select(
         "order_id", F.col("tx_seq").alias("valid_from_seq"), "status", "amount", holds(is_delete()).alias("is_deleted")
     )
+    stored = entries.limit(0).withColumn("valid_to_seq", F.col("valid_from_seq"))
     if draft.row_count(ORDER_HISTORY):
         touched, new_seq = TouchedKeys(entries, "order_id"), F.min("valid_from_seq").alias("new_seq")
         reaches_new = F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") > F.col("new_seq"))
-        affected = draft.read(ORDER_HISTORY, lambda stored: touched.rows_where(stored, new_seq, reaches_new))
-        entries = entries.unionByName(draft.retract(ORDER_HISTORY, affected, "valid_from_seq").drop("valid_to_seq"))
-    linked = ordered.in_order(entries, ["order_id"], ["valid_from_seq"]).calculate(
-        after=ordered.following("valid_from_seq"), deleted=ordered.highest("is_deleted")
-    )
-    ranges = linked.rows().select(
-        "order_id",
-        "valid_from_seq",
-        F.col("after.valid_from_seq").alias("valid_to_seq"),
-        "status",
-        "amount",
-        F.col("deleted").alias("is_deleted"),
-    )
-    draft.append(ORDER_HISTORY, ranges)
+        stored = checkpoint(touched.rows_where(draft.read(ORDER_HISTORY), new_seq, reaches_new))
+
+    extent = F.struct("valid_to_seq", "is_deleted")
+    merged = ordered.in_order(union_all([entries, stored.withColumn("was", extent)]), ["order_id"], ["valid_from_seq"])
+    linked = merged.calculate(after=ordered.following("valid_from_seq"), deleted=ordered.highest("is_deleted")).rows()
+    ranges = linked.withColumns({"valid_to_seq": F.col("after.valid_from_seq"), "is_deleted": F.col("deleted")})
+    draft.upsert(ORDER_HISTORY, ranges.where(differs("was", extent)).select(*_COLUMNS), "valid_from_seq")
 
 
 HISTORIAN = sequential_consumer("order_history", _repair_history, "op", "order_id", "status", "amount")

@@ -19,7 +19,6 @@ from changefold.schema import STAMPS
 from changefold.session import checkpoint, concurrently
 from changefold.sinks.warehouse import Draft, Version
 from changefold.streaming.consumer import Consumer
-from changefold.workflows.incremental import revise
 
 SEEN_NUMBERS = "seen_sequence_numbers"
 # The mark that holds the greatest source file consumed so far.
@@ -76,10 +75,10 @@ def _unseen(version: Version, deliveries: DataFrame, words: DataFrame) -> DataFr
 
 def _remember(draft: Draft, words: DataFrame) -> None:
     def with_words(stored: DataFrame) -> DataFrame:
-        return stored.union(words).groupBy("word").agg(F.bit_or("bits").alias("bits")).sortWithinPartitions("word")
+        return stored.union(words).groupBy("word").agg(F.bit_or("bits").alias("bits"))
 
     if draft.row_count(SEEN_NUMBERS):
-        revise(draft, SEEN_NUMBERS, "word", words, with_words)
+        draft.rewrite(SEEN_NUMBERS, "word", words, with_words)
     else:
         draft.append(SEEN_NUMBERS, words.sortWithinPartitions("word"))
 

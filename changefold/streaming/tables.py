@@ -10,7 +10,7 @@ from changefold.sources.incoming import IncomingFolder
 from changefold.streaming.consumer import LARGE_STATE, Consumer
 from changefold.workflows.incremental import advance_dimensions, advance_orders, extend_fact, extend_log
 from changefold.workflows.load import CheckScope, load_into
-from changefold.workflows.records import commit_if_green, record_audit
+from changefold.workflows.records import commit_run, record_audit
 
 COUNTED_LOG = "counted_change_log"
 
@@ -30,7 +30,7 @@ def file_loader(incoming: IncomingFolder, checks: CheckScope = CheckScope.TOUCHE
     def load(draft: Draft, arrived: DataFrame) -> None:
         report = load_into(draft, incoming, among=arrived, checks=checks).checks
         if not report.passed:
-            commit_if_green(draft, report)
+            commit_run(draft, report)
             raise ChecksFailedError(str(report))
 
     return Consumer("load_files", load)
@@ -43,7 +43,7 @@ def _earliest_copies(deliveries: DataFrame) -> DataFrame:
 
 
 def _store_copies(draft: Draft, updated: DataFrame) -> None:
-    draft.supersede(COUNTED_LOG, updated.select("earliest.*", "tx_seq", "deliveries"), "tx_seq")
+    draft.upsert(COUNTED_LOG, updated.select("earliest.*", "tx_seq", "deliveries"), "tx_seq")
 
 
 def advance_state(draft: Draft, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:

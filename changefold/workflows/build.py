@@ -4,13 +4,12 @@ import logging
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from changefold.plans import models
-from changefold.plans.deliveries import APPLIED, REDELIVERED, with_outcomes
-from changefold.plans.log import stage
+from changefold.plans.deliveries import redelivered_count
+from changefold.plans.log import applied_changes, stage
 from changefold.quality.suite import CheckReport, layers_of, run_checks
 from changefold.schema import (
     AUDIT,
@@ -29,17 +28,13 @@ from changefold.schema import (
 from changefold.session import concurrently
 from changefold.sinks.warehouse import Draft, Version, Warehouse
 from changefold.workflows.landing import replace_landing
-from changefold.workflows.marts import drop_stored_as_of
-from changefold.workflows.records import commit_if_green, record_run, tally
+from changefold.workflows.marts import drop_stored_mart, store_as_of
+from changefold.workflows.records import Tally, commit_run, record_run, tally
 
 log = logging.getLogger(__name__)
 
-# Among billions of ids some 64-bit surrogate keys coincide, so the natural id is matched as well.
-_UPSERT_KEYS = {
-    DIM_ORDER: ["order_key", "order_id"],
-    DIM_CUSTOMER: ["customer_key", "customer_id"],
-    FACT: ["tx_seq"],
-}
+# Among billions of ids some 64-bit surrogate keys coincide, so rows are matched by their natural ids.
+_UPSERT_KEYS = {DIM_ORDER: "order_id", DIM_CUSTOMER: "customer_id", FACT: "tx_seq"}
 
 
 class Mode(StrEnum):
@@ -63,13 +58,12 @@ class Build:
     @property
     def is_live(self) -> bool:
         """Whether the build was published."""
-        return self.checks.passed
+        return not self.checks.holds_back
 
 
 def publish(draft: Draft, name: str, rows: DataFrame, mode: Mode = Mode.INCREMENTAL) -> None:
     """Write one of the three published tables."""
-    if name == FACT:
-        drop_stored_as_of(draft)
+    drop_stored_mart(draft, name)
     if mode == Mode.INCREMENTAL:
         draft.upsert(name, rows, _UPSERT_KEYS[name])
     else:
@@ -77,12 +71,16 @@ def publish(draft: Draft, name: str, rows: DataFrame, mode: Mode = Mode.INCREMEN
 
 
 def build(
-    warehouse: Warehouse, landing: DataFrame | None = None, mode: Mode = Mode.INCREMENTAL, checked: bool = True
+    warehouse: Warehouse,
+    landing: DataFrame | None = None,
+    mode: Mode = Mode.INCREMENTAL,
+    checked: bool = True,
+    blocking: bool = True,
 ) -> Build:
     """Deduplicate and apply ``landing``, by default the warehouse's own, and publish the result.
 
-    If ``checked``, the new tables go live only when all declared checks pass. The failing rows, the
-    audit and the run log are kept either way.
+    If the build is ``checked`` and the checks are ``blocking``, the new tables go live only when all of
+    them pass. The failing rows, the audit and the run log are kept either way.
     """
     spark, draft, mode = warehouse.spark, warehouse.draft(), Mode(mode)
     if mode == Mode.RESET:
@@ -90,13 +88,15 @@ def build(
     if landing is None:
         landing = _own_landing(draft)
 
-    _publish_tables(draft, _write_change_log(draft, landing), mode)
+    draft.marks[REDELIVERED_TOTAL], _ = concurrently(
+        spark, lambda: redelivered_count(landing), lambda: _publish_tables(draft, landing, mode)
+    )
     report, counted = concurrently(
-        spark, lambda: _check_layers(draft, landing) if checked else CheckReport(), lambda: tally(draft)
+        spark, lambda: _check_layers(draft, landing, blocking) if checked else CheckReport(), lambda: _with_marts(draft)
     )
     record_run(draft, mode.value, counted, report)
-    commit_if_green(draft, report)
-    if not report.passed:
+    commit_run(draft, report)
+    if report.holds_back:
         log.warning("The build was not published: %s", report)
     return Build(draft, report)
 
@@ -107,16 +107,14 @@ def _own_landing(draft: Draft) -> DataFrame:
     return draft.read_or_empty(LANDING, LANDING_SCHEMA)
 
 
-def _write_change_log(draft: Draft, landing: DataFrame) -> DataFrame:
-    """The redeliveries are counted for the run log in the same pass that drops them."""
-    outcome, dropped = F.col("outcome"), Observation()
-    deliveries = with_outcomes(landing).observe(dropped, F.count_if(outcome == REDELIVERED).alias("rows"))
-    changes = draft.replace(CHANGE_LOG, stage(deliveries.where(outcome == APPLIED)))
-    draft.marks[REDELIVERED_TOTAL] = dropped.get["rows"]
-    return changes
+def _with_marts(draft: Draft) -> Tally:
+    store_as_of(draft, draft.read(FACT))
+    return tally(draft)
+
 
+def _publish_tables(draft: Draft, landing: DataFrame, mode: Mode) -> None:
+    changes = draft.replace(CHANGE_LOG, stage(applied_changes(landing)))
 
-def _publish_tables(draft: Draft, changes: DataFrame, mode: Mode) -> None:
     def publish_orders() -> None:
         states = draft.replace(ORDER_STATE, models.order_states(changes))
         publish(draft, DIM_ORDER, models.dim_order(states, draft.run_time), mode)
@@ -129,9 +127,9 @@ def _publish_tables(draft: Draft, changes: DataFrame, mode: Mode) -> None:
     )
 
 
-def _check_layers(draft: Draft, landing: DataFrame) -> CheckReport:
+def _check_layers(draft: Draft, landing: DataFrame, blocking: bool) -> CheckReport:
     tables = (DIM_ORDER, DIM_CUSTOMER, FACT, CHANGE_LOG, ORDER_STATE)
-    return run_checks(draft, layers_of(landing, *(draft.read(name) for name in tables)))
+    return run_checks(draft, layers_of(landing, *(draft.read(name) for name in tables)), blocking=blocking)
 
 
 def _reset(draft: Draft) -> Build:

@@ -1,10 +1,9 @@
 """Advancing stored tables by new deliveries alone, with the same result as a rebuild.
 
-Each step looks up only the keys that the deliveries touch and writes only their rows, unless a
-table is so small that it is quicker to take it whole. Loads and streams are both made of these steps.
+Each step looks up only the keys that the deliveries touch, and writes only the key ranges that hold
+them. Loads and streams are both made of these steps.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,10 +16,8 @@ from changefold.operators.lookup import TouchedKeys
 from changefold.plans import models
 from changefold.schema import CHANGE_FIELDS, DIM_CUSTOMER, DIM_ORDER, FACT, STAMPS
 from changefold.session import checkpoint, concurrently
-from changefold.sinks.warehouse import Draft, Version
-from changefold.workflows.marts import drop_stored_as_of
-
-Plan = Callable[[DataFrame], DataFrame]
+from changefold.sinks.warehouse import Draft, Plan, Version
+from changefold.workflows.marts import drop_stored_mart
 
 
 @dataclass(frozen=True)
@@ -49,20 +46,6 @@ def _stored_near(version: Version, table: str, key: str, batch: DataFrame) -> Da
     return version.read(table, _unchanged if _is_small(version, table) else TouchedKeys(batch, key).rows_near)
 
 
-def revise(draft: Draft, table: str, key: str, batch: DataFrame, rewrite: Plan) -> tuple[DataFrame, DataFrame]:
-    """Replace the stored rows of every ``key`` in ``batch`` by what ``rewrite`` makes of them.
-
-    Returns the rows taken out and those put in. Rows that were only copied are on both sides.
-    """
-    if _is_small(draft, table):
-        stored, words = draft.base.read(table), packed(batch, key)
-        touched, others = (stored.join(words, in_word(key), how) for how in ("left_semi", "left_anti"))
-        draft.truncate(table)
-        return stored, draft.append(table, others.unionByName(rewrite(touched)))
-    touched = draft.retract(table, draft.base.read(table, TouchedKeys(batch, key).rows_of), key)
-    return touched, draft.append(table, rewrite(touched))
-
-
 def extend_log(draft: Draft, table: str, deliveries: DataFrame, as_rows: Plan = _unchanged) -> LogUpdate:
     """Add ``deliveries``, which may come in any order, to the change log ``table``.
 
@@ -79,10 +62,11 @@ def extend_log(draft: Draft, table: str, deliveries: DataFrame, as_rows: Plan =
     )
     if not may_displace:
         return LogUpdate(table, added)
-    rows_with_both = draft.row_count(table)
-    displaced = draft.retract(table, draft.base.read(table, TouchedKeys(added, "tx_seq").rows_of), "tx_seq")
-    if draft.row_count(table) == rows_with_both:
+    displaced = checkpoint(draft.base.read(table, TouchedKeys(added, "tx_seq").rows_of))
+    if displaced.isEmpty():
         return LogUpdate(table, added)
+    stamps = [name for name in STAMPS if name in added.columns]
+    draft.rewrite(table, "tx_seq", displaced, lambda rivals: dedupe_changes(rivals, "tx_seq", stamps))
     replacements = added.join(packed(displaced, "tx_seq"), in_word("tx_seq"), "left_semi")
     withdrawn = checkpoint(without_keys(displaced, replacements, CHANGE_FIELDS))
     return LogUpdate(table, added, displaced, None if withdrawn.isEmpty() else withdrawn)
@@ -124,7 +108,7 @@ def advance_orders(
         return as_rows(models.merged_order_states(union_all([news, stored])))
 
     if draft.row_count(table):
-        return revise(draft, table, "order_id", involved, with_news)
+        return draft.rewrite(table, "order_id", involved, with_news)
     after = draft.append(table, as_rows(models.merged_order_states(news)))
     return after.limit(0), after
 
@@ -135,20 +119,20 @@ def _advance_customers(draft: Draft, update: LogUpdate) -> None:
     if draft.row_count(DIM_CUSTOMER):
         newcomers = without_keys(newcomers, _stored_near(draft.base, DIM_CUSTOMER, key, update.added), [key])
         if update.withdrawn is not None:
-            doubtful = TouchedKeys(update.withdrawn, key).rows_of
-            still_named = models.customers_of(draft.read(update.table, doubtful))
-            draft.retract(DIM_CUSTOMER, without_keys(draft.base.read(DIM_CUSTOMER, doubtful), still_named, [key]), key)
+            named = packed(draft.read(update.table, TouchedKeys(update.withdrawn, key).rows_of), key)
+            draft.rewrite(DIM_CUSTOMER, key, update.withdrawn, lambda rows: rows.join(named, in_word(key), "semi"))
     draft.append(DIM_CUSTOMER, models.dim_customer(newcomers, draft.run_time))
 
 
 def extend_fact(draft: Draft, landed: DataFrame) -> LogUpdate:
     """Upsert the change fact from newly landed files, which must be whole but may come in any order."""
-    drop_stored_as_of(draft)
+    drop_stored_mart(draft, FACT)
     return extend_log(draft, FACT, landed, lambda changes: models.fact_order_change(changes, draft.run_time))
 
 
 def advance_dimensions(draft: Draft, update: LogUpdate) -> None:
     """Upsert the order and customer dimensions after :func:`extend_fact`."""
+    drop_stored_mart(draft, DIM_ORDER)
     concurrently(
         draft.spark,
         lambda: advance_orders(draft, DIM_ORDER, update, lambda states: models.dim_order(states, draft.run_time)),

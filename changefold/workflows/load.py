@@ -4,10 +4,11 @@ import logging
 from dataclasses import dataclass, field
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from changefold.operators.lookup import TouchedKeys
+from changefold.plans.batches import op_kinds
 from changefold.plans.files import queue
 from changefold.quality.suite import CheckReport, Layers, layers_of, run_checks
 from changefold.schema import (
@@ -19,23 +20,23 @@ from changefold.schema import (
     LOAD_NEXT,
     OPEN_ORDERS,
     ORDER_STATE,
-    PUBLISHED_TABLES,
     RAW_LANDING,
     REDELIVERED_TOTAL,
     REQUIRED_FIELDS,
+    RUN_OUTCOMES,
+    RUN_OUTCOMES_SCHEMA,
 )
-from changefold.session import checkpoint, concurrently
+from changefold.session import checkpoint, concurrently, local_table
 from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.sources.incoming import IncomingFolder
 from changefold.workflows.incremental import LogUpdate, advance_dimensions, extend_fact
 from changefold.workflows.landing import append_landing
 from changefold.workflows.marts import export_models
-from changefold.workflows.records import commit_if_green, read_ledger, record_loads, record_run, tally
+from changefold.workflows.records import commit_run, read_ledger, record_loads, record_run, tally
 
 log = logging.getLogger(__name__)
 
-# The point-in-time mart has a row per file and order, which is too much to export on every run.
-_EXPORTED = (*PUBLISHED_TABLES, OPEN_ORDERS)
+_PLACE = ["tx_seq", "source_file"]
 
 
 class CheckScope(StrEnum):
@@ -45,12 +46,12 @@ class CheckScope(StrEnum):
     TOUCHED = "touched"
     """The rows that the load brought, and all stored rows that share their keys."""
     ALL = "all"
-    """Every row of every table. Such a load also audits the point-in-time mart."""
+    """Every row of every table."""
 
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of a run. If its checks failed, its files are still waiting."""
+    """The outcome of a run. If its checks held it back, its files are still waiting."""
 
     files: int = 0
     last_file: str | None = None
@@ -67,21 +68,23 @@ def load(
     among: DataFrame | None = None,
     checks: CheckScope = CheckScope.TOUCHED,
     export_to: Warehouse | None = None,
+    blocking: bool = True,
 ) -> Load:
     """Load the waiting files in name order: all, the first ``max_files``, or only those ``among`` a list.
 
     Records that are ill-formed, or lack their op, order or sequence number, go to quarantine. The
     ledger is committed with the tables, so a run can be stopped anywhere and simply started again.
     With nothing waiting, a run changes nothing, except that it makes up for a missed export.
+    Every run audits and exports all five models. Failed checks hold it back only if they are ``blocking``.
     """
     draft = warehouse.draft()
-    outcome = load_into(draft, incoming, max_files, among, checks)
+    outcome = load_into(draft, incoming, max_files, among, checks, blocking)
     if outcome.files:
-        commit_if_green(draft, outcome.checks)
-    if not outcome.checks.passed:
+        commit_run(draft, outcome.checks)
+    if outcome.checks.holds_back:
         log.warning("The load through %s was not published: %s", outcome.last_file, outcome.checks)
     elif export_to and DIM_ORDER in draft:
-        export_models(warehouse.live(), export_to, _EXPORTED)
+        export_models(warehouse.live(), export_to)
     return outcome
 
 
@@ -91,6 +94,7 @@ def load_into(
     max_files: int | None = None,
     among: DataFrame | None = None,
     checks: CheckScope = CheckScope.TOUCHED,
+    blocking: bool = True,
 ) -> Load:
     """Write all that a :func:`load` changes to a draft, without committing it."""
     if draft.row_count(RAW_LANDING):
@@ -105,18 +109,30 @@ def load_into(
 
     landed = append_landing(draft, files.records(among=record_loads(draft, picked)), REQUIRED_FIELDS)
     update = extend_fact(draft, landed)
-    redelivered, _ = concurrently(
-        draft.spark, lambda: _newly_redelivered(draft, landed, update), lambda: advance_dimensions(draft, update)
+    brought, overtaken, _ = concurrently(
+        draft.spark,
+        lambda: _count_deliveries(landed, update),
+        lambda: _count_overtaken(draft, update),
+        lambda: advance_dimensions(draft, update),
     )
-    draft.marks[REDELIVERED_TOTAL] = draft.marks.get(REDELIVERED_TOTAL, 0) + redelivered
+    draft.marks[REDELIVERED_TOTAL] = draft.marks.get(REDELIVERED_TOTAL, 0) + brought.redelivered + overtaken
     # The working tables of an earlier build are out of date now.
     draft.drop(CHANGE_LOG)
     draft.drop(ORDER_STATE)
 
-    report = CheckReport()
-    if checks != CheckScope.NONE:
-        report = run_checks(draft, _all_layers(draft) if checks == CheckScope.ALL else _touched_layers(draft, landed))
-    record_run(draft, LOAD_NEXT, tally(draft, with_as_of=checks == CheckScope.ALL), report, last_file)
+    def check() -> CheckReport:
+        if checks == CheckScope.NONE:
+            return CheckReport()
+        layers = _all_layers(draft) if checks == CheckScope.ALL else _touched_layers(draft, landed)
+        return run_checks(draft, layers, blocking=blocking)
+
+    report, counted = concurrently(draft.spark, check, lambda: tally(draft))
+    outcome = (draft.number, *brought, counted.sizes[FACT], counted.sizes[OPEN_ORDERS])
+    concurrently(
+        draft.spark,
+        lambda: record_run(draft, LOAD_NEXT, counted, report, last_file),
+        lambda: draft.append(RUN_OUTCOMES, local_table(draft.spark, [outcome], RUN_OUTCOMES_SCHEMA)),
+    )
     return Load(file_count, last_file, report)
 
 
@@ -131,14 +147,20 @@ def _touched_layers(draft: Draft, landed: DataFrame) -> Layers:
     return layers_of(landed, orders, customers, facts)
 
 
-def _newly_redelivered(draft: Draft, landed: DataFrame, update: LogUpdate) -> int:
-    """A row is a redelivery unless the applied copy of its change is in its own file.
+def _count_deliveries(landed: DataFrame, update: LogUpdate) -> Row:
+    """A load's rows by op, and apart from them the ``redelivered``, whose change is applied from another file."""
+    applied_here = update.added.select(*_PLACE, F.lit(True).alias("is_first"))
+    alike = landed.groupBy(*_PLACE, "op").count().join(applied_here, _PLACE, "left")
+    kinds = {name: kind & F.col("is_first") for name, kind in op_kinds().items()}
+    kinds["redelivered"] = F.isnull("is_first")
+    totals = (F.zeroifnull(F.sum(F.when(kind, F.col("count")))).alias(name) for name, kind in kinds.items())
+    return alike.agg(*totals).first()
 
-    So a late file that displaces a change also turns the rows of that change's file into redeliveries.
-    """
-    place = ["tx_seq", "source_file"]
-    copies = landed.groupBy(place).count().join(update.added, place, "left_anti")
-    if update.displaced is not None:
-        earlier = draft.read(LANDING, TouchedKeys(update.displaced, "tx_seq").rows_near)
-        copies = copies.unionByName(earlier.groupBy(place).count().join(update.displaced, place, "left_semi"))
+
+def _count_overtaken(draft: Draft, update: LogUpdate) -> int:
+    """A late file that displaces a change also turns the rows of that change's file into redeliveries."""
+    if update.displaced is None:
+        return 0
+    earlier = draft.read(LANDING, TouchedKeys(update.displaced, "tx_seq").rows_near)
+    copies = earlier.groupBy(_PLACE).count().join(update.displaced, _PLACE, "left_semi")
     return copies.agg(F.zeroifnull(F.sum("count"))).first()[0]

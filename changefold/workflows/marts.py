@@ -1,10 +1,11 @@
 """Reading and exporting the published models by name.
 
-The marts are views over the published tables. The point-in-time mart aggregates the whole fact on
-every read, so where it is read often it can be stored in a compact form instead.
+The marts are views over the published tables, unless they are stored. The point-in-time mart has a row
+per file and order, so it is stored and exported as spans: each state once, with the batches it holds for.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -17,21 +18,25 @@ from changefold.sinks.warehouse import Draft, Version, Warehouse
 
 _AS_OF_CUTS = "as_of_cuts"
 _AS_OF_SPANS = "as_of_spans"
+# The tables in which the mart over each published table may be stored.
+_STORED_MARTS = {DIM_ORDER: (OPEN_ORDERS,), FACT: (_AS_OF_SPANS, _AS_OF_CUTS)}
 
 
-def store_as_of(draft: Draft, changes: DataFrame, cuts: BatchCuts) -> None:
-    """Store each state of an order once, with the batches it holds for. Reading then needs no shuffle."""
-    concurrently(
-        draft.spark,
-        lambda: draft.replace(_AS_OF_SPANS, models.order_spans(changes, cuts)),
-        lambda: draft.replace(_AS_OF_CUTS, cuts.table.hint("rebalance")),
-    )
+def _as_of_tables(changes: DataFrame, cuts: BatchCuts | None = None) -> dict[str, DataFrame]:
+    cuts = cuts or BatchCuts(changes, "source_file", "tx_seq")
+    return {_AS_OF_SPANS: models.order_spans(changes, cuts), _AS_OF_CUTS: cuts.table.hint("rebalance")}
 
 
-def drop_stored_as_of(draft: Draft) -> None:
-    """Make the point-in-time mart a view again, as every run must that changes the fact."""
-    draft.drop(_AS_OF_SPANS)
-    draft.drop(_AS_OF_CUTS)
+def store_as_of(draft: Draft, changes: DataFrame, cuts: BatchCuts | None = None) -> None:
+    """Store the point-in-time mart of a change log as spans. Reading it then needs no shuffle."""
+    tables = _as_of_tables(changes, cuts)
+    concurrently(draft.spark, *(partial(draft.replace, name, rows) for name, rows in tables.items()))
+
+
+def drop_stored_mart(draft: Draft, table: str) -> None:
+    """Make the mart over a published table a view again, as every run must that changes the table."""
+    for name in _STORED_MARTS.get(table, ()):
+        draft.drop(name)
 
 
 def read_model(version: Version, name: str) -> DataFrame:
@@ -63,6 +68,13 @@ def model_size(version: Version, name: str) -> int:
     return models.order_as_of_size(version.read(FACT)) if version.row_count(FACT) else 0
 
 
+def control_totals(version: Version) -> DataFrame:
+    """The totals of all models of a version whose point-in-time mart is stored. A span counts once per batch."""
+    tables = {name: read_model(version, name) for name in MODELS if name != ORDER_AS_OF}
+    spans = version.read(_AS_OF_SPANS).selectExpr("*", "to_cut - from_cut as copies")
+    return models.control_totals(tables | {ORDER_AS_OF: spans})
+
+
 def register_views(version: Version, names: Sequence[str] = MODELS, prefix: str = "") -> None:
     """Make models available to ``spark.sql`` and ``spark.table`` under their names."""
     for name in names:
@@ -70,8 +82,15 @@ def register_views(version: Version, names: Sequence[str] = MODELS, prefix: str
 
 
 def export_models(version: Version, target: Warehouse, names: Sequence[str] = MODELS) -> DataFrame:
-    """Export models as JSON, unless ``target`` holds that very export, and return its control totals."""
+    """Export models as JSON, unless ``target`` holds that very export, and return its control totals.
+
+    :func:`read_model` gives back all rows of any model from the export.
+    """
     label = f"version {version.number} of {version.warehouse.root}: {', '.join(names)}"
     if export_label(target) == label:
         return target.read(SUMMARY)
-    return export_tables({name: read_model(version, name) for name in names}, target, label)
+    tables = {name: read_model(version, name) for name in names if name != ORDER_AS_OF}
+    if ORDER_AS_OF in names:
+        stored = {name: version.read(name) for name in _STORED_MARTS[FACT] if name in version}
+        tables |= stored or _as_of_tables(version.read(FACT))
+    return export_tables(tables, target, label)

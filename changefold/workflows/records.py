@@ -53,19 +53,20 @@ class Tally(NamedTuple):
     totals: tuple[int, int, int, int, int]
 
 
-def tally(version: Version, with_as_of: bool = True) -> Tally:
-    """Count the published models. The point-in-time mart is optional, as it needs the whole fact."""
-    orders = models.order_totals(version.read(DIM_ORDER)).first()
-    sizes = {name: version.row_count(name) for name in PUBLISHED_TABLES} | {OPEN_ORDERS: orders.orders_open}
-    if with_as_of:
-        sizes[ORDER_AS_OF] = model_size(version, ORDER_AS_OF)
+def tally(version: Version) -> Tally:
+    """Count all five models. The point-in-time mart is counted without producing its rows."""
+    orders, as_of_size = concurrently(
+        version.spark, models.order_totals(version.read(DIM_ORDER)).first, lambda: model_size(version, ORDER_AS_OF)
+    )
+    sizes = {name: version.row_count(name) for name in PUBLISHED_TABLES}
+    sizes |= {OPEN_ORDERS: orders.orders_open, ORDER_AS_OF: as_of_size}
     return Tally(sizes, (*orders, sizes[FACT], version.marks.get(REDELIVERED_TOTAL, 0)))
 
 
 def record_run(draft: Draft, action: str, counted: Tally, report: CheckReport, loaded_file: str | None = None) -> None:
-    """Append a run to the audit and to the run log. A run whose checks failed logs no totals."""
+    """Append a run to the audit and to the run log. A run that its checks hold back logs no totals."""
     failed = len(report.failures)
-    totals = counted.totals if report.passed else [None] * len(counted.totals)
+    totals = [None] * len(counted.totals) if report.holds_back else counted.totals
     entry = (draft.number, draft.run_at, action, loaded_file, len(report.results) - failed, failed, *totals)
     concurrently(
         draft.spark,
@@ -74,6 +75,6 @@ def record_run(draft: Draft, action: str, counted: Tally, report: CheckReport, l
     )
 
 
-def commit_if_green(draft: Draft, report: CheckReport) -> None:
-    """Commit a run. If a check failed, only its failing rows and the run's records go live."""
-    draft.commit(only=None if report.passed else [CHECK_FAILURES, AUDIT, RUN_LOG])
+def commit_run(draft: Draft, report: CheckReport) -> None:
+    """Commit a run. If its checks hold it back, only its failing rows and the run's records go live."""
+    draft.commit(only=[CHECK_FAILURES, AUDIT, RUN_LOG] if report.holds_back else None)

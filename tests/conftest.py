@@ -3,7 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from changefold.session import MAX_BROADCAST_ROWS, MAX_WHOLE_FILE_BYTES, MIN_SEGMENT_ROWS, build_session
+from changefold.session import (
+    MAX_BROADCAST_BYTES,
+    MAX_BROADCAST_ROWS,
+    MAX_WHOLE_FILE_BYTES,
+    MIN_SEGMENT_ROWS,
+    ROWS_PER_KEY_RANGE,
+    build_session,
+)
 from changefold.sinks.warehouse import Warehouse
 from changefold.sources.incoming import IncomingFolder
 
@@ -38,6 +45,8 @@ def new_session(spark):
         if as_if_large:
             session.conf.set(MIN_SEGMENT_ROWS, "2")
             session.conf.set(MAX_BROADCAST_ROWS, "2")
+            session.conf.set(MAX_BROADCAST_BYTES, "10")
+            session.conf.set(ROWS_PER_KEY_RANGE, "200")
             session.conf.set(MAX_WHOLE_FILE_BYTES, "1000")
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         return session

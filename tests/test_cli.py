@@ -41,7 +41,7 @@ def test_load_exports_and_reports(run, spark, inbox, tmp_path):
     assert_rows(batches, [("day_1", 2, 0, 0), ("day_2", 0, 1, 1)])
     assert "fact_order_change: 5 rows" in run("tables --warehouse @/warehouse")
     assert "dim_order" not in run("unused --warehouse @/warehouse --keep 1")
-    assert "dm_order_as_of" in run("export --warehouse @/warehouse --to @/export")
+    assert "as_of_spans" in run("export --warehouse @/warehouse --to @/export")
     assert "backlog" in run(f"health {folders}")
     assert "feed_stalled" in run(f"health {folders} --stall-hours 0", exit_code=1)
 
@@ -77,6 +77,12 @@ def test_jobs_run_by_name(run, data_root, warehouse):
     assert warehouse.live().row_count("batch_offsets") == 30
 
 
+@pytest.mark.parametrize("job", ["run_build_checks", "gated_publish"])
+def test_a_job_exits_with_1_on_a_red_run(run, spark, tmp_path, job):
+    landing_table(spark, landed(a=[change(1, "?", 10)])).write.parquet(str(tmp_path / "order_changes.parquet"))
+    assert re.search("checks failed|held back", run(f"job {job} --data @", exit_code=1))
+
+
 def test_every_job_is_in_the_manual():
     manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     assert set(all_jobs()) <= set(re.findall(r"^\| `(\w+)` \|", manual, re.MULTILINE))

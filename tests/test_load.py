@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from changefold.plans.runs import row_count_drift
 from changefold.schema import (
     AUDIT,
     CHECK_FAILURES,
@@ -9,6 +10,7 @@ from changefold.schema import (
     FACT,
     LANDING,
     LEDGER,
+    MODELS,
     OPEN_ORDERS,
     QUARANTINE,
     RAW_LANDING,
@@ -20,8 +22,9 @@ from changefold.sources.incoming import IncomingFolder
 from changefold.workflows.build import build
 from changefold.workflows.landing import land_next, land_typed
 from changefold.workflows.load import CheckScope, Load, load
+from changefold.workflows.marts import read_model
 from tests import plain
-from tests.comparing import assert_rows, column
+from tests.comparing import assert_rows, bag, column
 from tests.feeds import HEADER, SHOP, change, deliver, landed
 
 # Made-up records: one sound, one with damaged values, and one without its op.
@@ -87,6 +90,17 @@ def test_a_red_load_publishes_nothing_until_its_file_is_mended(warehouse, inbox,
     assert column(warehouse.read(DIM_ORDER), "status") == ["pending", "shipped"]
 
 
+def test_checks_that_do_not_block_are_stored_and_all_models_are_audited_and_exported(spark, warehouse, inbox, incoming):
+    deliver(inbox, **SHOP, day_4=[change(9, "U", 10, "mislaid")])
+    exports = Warehouse(spark)
+    assert not load(warehouse, incoming, export_to=exports, blocking=False).checks.passed
+    assert_rows(warehouse.read(RUN_LOG).select("passed", "failed", "changes_applied"), [(35, 3, 8)])
+    assert warehouse.live().row_count(CHECK_FAILURES) == 3
+    assert column(row_count_drift(warehouse.read(AUDIT)), "build_complete") == [True] * 5
+    for name in MODELS:
+        assert bag(read_model(exports.live(), name)) == bag(read_model(warehouse.live(), name))
+
+
 def test_a_load_quarantines_what_it_cannot_apply(warehouse, inbox, incoming):
     (inbox / "a.csv").write_text(DAMAGED)
     load(warehouse, incoming, checks=CheckScope.NONE)

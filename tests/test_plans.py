@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from changefold.jobs import analysis, feed, state
+from changefold.jobs import analysis, feed, publish, state
 from changefold.operators.keyed import broadcast_if_small
 from changefold.operators.lookup import TouchedKeys
 from changefold.plans import log, models
@@ -73,3 +73,7 @@ def test_a_batch_too_large_to_broadcast_as_rows_still_leaves_the_table_unshuffle
     assert found.count() == 2_500
     assert "BroadcastHashJoin" in plan_of(found)
     assert "SortMergeJoin" not in plan_of(found)
+
+
+def test_the_totals_of_a_build_do_not_expand_the_point_in_time_mart(spark, sample, plan_of):
+    assert "Generate" not in plan_of(publish.build_warehouse(spark, sample))

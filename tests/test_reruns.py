@@ -4,7 +4,7 @@ import pytest
 
 from changefold.jobs import ingest, publish, state, streams
 from changefold.plans.stored import disagreements
-from changefold.schema import AUDIT, DIM_ORDER, LEDGER
+from changefold.schema import AUDIT, DIM_ORDER, LEDGER, OPEN_ORDERS
 from changefold.sources.tables import read_table
 from tests.comparing import bag, column
 from tests.feeds import awkward_inputs, write_inputs
@@ -41,6 +41,15 @@ def test_each_run_lands_one_more_file(run, warehouse):
     assert column(warehouse.read(LEDGER), "load_no") == [1, 2, 2, 5, 6, 7]
 
 
+def test_the_open_orders_mart_leaves_the_dimension_alone_and_gives_way_to_a_newer_one(run, warehouse):
+    run(publish.publish_dim_order)
+    published = bag(warehouse.read(DIM_ORDER))
+    run(state.open_orders)
+    assert bag(warehouse.read(DIM_ORDER)) == published
+    run(publish.publish_dim_order)
+    assert OPEN_ORDERS not in warehouse.live()
+
+
 def test_a_backfill_keeps_the_audit_rows_that_are_there(run, warehouse):
     run(state.open_orders)
     earlier = bag(warehouse.read(AUDIT))

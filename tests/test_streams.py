@@ -132,6 +132,14 @@ def test_a_late_delete_splits_a_range_and_flags_what_follows(spark, warehouse):
     assert_rows(ranges.select("valid_from_seq", "valid_to_seq", "is_deleted"), expected)
 
 
+def test_a_late_change_replaces_only_the_range_that_it_splits(spark, warehouse):
+    files = {"a": [change(seq, "U", 10) for seq in range(0, 400, 2)], "b": [change(5, "U", 10)]}
+    live = stream(spark, warehouse, history.HISTORIAN, **files)
+    upserted = spark.read.parquet(live.folders(history.ORDER_HISTORY)[0])
+    assert_rows(upserted.select("valid_from_seq", "valid_to_seq"), [(4, 5), (5, 6)])
+    assert live.row_count(history.ORDER_HISTORY) == 201
+
+
 def test_each_change_after_a_delete_is_alerted_once(spark, warehouse):
     files = {
         "a": [change(3, "U", 10), change(6, "U", 10)],

@@ -6,9 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from changefold.operators.lookup import TouchedKeys
-from changefold.session import checkpoint, local_table
-from changefold.sinks import warehouse as warehouse_module
+from changefold.session import ROWS_PER_KEY_RANGE, checkpoint, local_table
 from changefold.sinks.export import ExportError, export_tables
 from changefold.sinks.warehouse import ConcurrentCommitError, Warehouse
 from tests.comparing import assert_rows, column
@@ -64,38 +62,47 @@ def test_a_table_keeps_its_schema_even_when_empty(spark, warehouse):
         draft.append("a", spark.range(1))
 
 
-def test_any_mix_of_writes_reads_back_like_a_dictionary(any_size, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 5)
+def test_any_mix_of_writes_reads_back_like_a_dictionary(any_size, tmp_path):
+    any_size.conf.set(ROWS_PER_KEY_RANGE, "40")
     warehouse, draw = Warehouse(any_size, tmp_path / "a [copy]"), random.Random(9)
     expected = dict.fromkeys([None, *range(100)], -1)
     warehouse.save("t", local_table(any_size, expected.items(), "id int, step int"))
-    first_folder = warehouse.live().folders("t")[0]
 
     for step in range(8):
-        draft, keys = warehouse.draft(), draw.sample([None, *range(95, 104)], 4)
+        draft, keys = warehouse.draft(), draw.sample([None, -7, 50, *range(97, 104)], 4)
         rows = local_table(any_size, [(key, step) for key in keys], "id int, step int")
         if step % 3 == 2:
-            draft.retract("t", draft.read("t", TouchedKeys(rows, "id").rows_of), "id")
-            expected = {key: value for key, value in expected.items() if key not in keys}
+            before, after = draft.rewrite("t", "id", rows, lambda touched: touched.limit(0))
+            assert_rows(before.exceptAll(after), [(key, expected.pop(key)) for key in keys if key in expected])
         else:
-            _, replaced = draft.supersede("t", rows, "id")
-            assert_rows(replaced, [(key, expected[key]) for key in keys if key in expected])
+            draft.upsert("t", rows, "id")
             expected |= dict.fromkeys(keys, step)
         draft.commit()
-        live = warehouse.live()
-        assert_rows(live.read("t"), list(expected.items()))
-        assert live.row_count("t") == len(expected)
-        assert len(live.folders("t")) <= 5
-        assert live.folders("t")[0] == first_folder
+        assert_rows(warehouse.read("t"), list(expected.items()))
+        assert warehouse.live().row_count("t") == len(expected)
 
 
-def test_a_mostly_retracted_table_is_rewritten(spark, warehouse):
-    warehouse.save("t", spark.range(10))
+def test_an_upsert_rewrites_only_the_key_ranges_it_touches(new_session, tmp_path, capsys):
+    session = new_session()
+    session.conf.set(ROWS_PER_KEY_RANGE, "400")
+    draft = Warehouse(session, tmp_path).draft()
+    draft.append("t", session.range(1000))
+    draft.rewrite("t", "id", session.range(1), lambda touched: touched)
+    first, middle, last = draft.folders("t")
+
+    draft.upsert("t", session.range(500, 510), "id")
+    assert set(draft.folders("t")) & {first, middle, last} == {first, last}
+    assert column(draft.read("t"), "id") == list(range(1000))
+    draft.read("t").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_appended_folders_can_be_consolidated(spark, warehouse):
     draft = warehouse.draft()
-    draft.retract("t", draft.read("t").where("id > 1"), "id")
-    draft.commit()
-    assert len(warehouse.live().folders("t")) == 1
-    assert column(warehouse.read("t"), "id") == [0, 1]
+    for start in range(3):
+        draft.append("t", spark.range(start, start + 1))
+    draft.consolidate("t")
+    assert (len(draft.folders("t")), column(draft.read("t"), "id")) == (1, [0, 1, 2])
 
 
 def test_unused_folders_are_those_of_old_versions_and_abandoned_drafts(spark, warehouse):
@@ -137,3 +144,10 @@ def test_an_export_replaces_the_previous_one_only_if_it_reads_back(spark, wareho
     with pytest.raises(ExportError):
         export_tables({"new": spark.range(2).selectExpr("cast(x'ff' as string) as status")}, warehouse)
     assert column(warehouse.read("new"), "id") == [0, 1]
+
+
+def test_an_export_refuses_a_target_that_holds_other_tables(spark, warehouse):
+    warehouse.save("load_ledger", spark.range(1))
+    with pytest.raises(ExportError, match="a folder of its own"):
+        export_tables({"orders": spark.range(1)}, warehouse)
+    assert warehouse.live().names() == ["load_ledger"]
