@@ -2,6 +2,9 @@
 
 Spark's CSV source maps fields by position, with one header for all files. Change files each
 have a header of their own, so they are cut up here and their fields are looked up by name.
+
+Broken quoting has a defined reading too. A quote opens a quoted stretch only at the start of a field,
+or straight after such a stretch, and only if the file has a later quote. Any other quote is plain text.
 """
 
 from collections.abc import Sequence
@@ -13,11 +16,19 @@ from pyspark.sql import functions as F
 # are possessive, so matching needs no stack however long a field is.
 _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_SKIP_MARK = r"(?:\A\uFEFF)?+"
+_CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,]*+'
+_LEFT_OPEN = rf'\A(?:{_CLOSED_FIELD},)*+(?:"[^"]*+")*+"'
 
 
 def first_record(text: Column) -> Column:
-    """The header record of a file; empty if the file or its first line is."""
-    return F.regexp_extract(text, rf"\A{_RECORD}", 0)
+    """The header record of a file; empty if the file or its first line is. A byte order mark is no part of it."""
+    return F.regexp_extract(text, rf"{_SKIP_MARK}({_RECORD})", 1)
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a line leaves a quoted stretch open, provided that a later line has a quote."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_LEFT_OPEN)
 
 
 def is_blank(record: Column) -> Column:
@@ -27,7 +38,7 @@ def is_blank(record: Column) -> Column:
 
 def later_records(text: Column) -> Column:
     """The records after the header, in order and without empty lines."""
-    records = F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:\n|\z)"), 1)
+    records = F.regexp_extract_all(text, F.lit(rf"{_SKIP_MARK}({_RECORD})(?:\n|\z)"), 1)
     return F.filter(records, lambda record, index: (index > 0) & ~is_blank(record))
 
 

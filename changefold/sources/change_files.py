@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import csv
-from changefold.functions.compare import names_where
+from changefold.functions.compare import holds, names_where
 from changefold.functions.typed import parse_strictly
 from changefold.operators import ordered
 from changefold.operators.keyed import broadcast_if_small
@@ -17,6 +17,8 @@ from changefold.schema import CHANGE_FIELDS, FIELD_TYPES, STAMPS
 from changefold.session import checkpoint
 
 SUFFIX = ".csv"
+# A longer record is taken for a quote that swallowed part of its file, and fails the run.
+MAX_RECORD_BYTES = 32 << 20
 _RECORDS_PER_CHUNK = 16_384
 
 
@@ -26,43 +28,76 @@ def only_change_files(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(SUFFIX)).withColumn("source_file", F.left(name, F.length(name) - len(SUFFIX)))
 
 
-def records_from_texts(files: DataFrame) -> DataFrame:
+def records_from_texts(files: DataFrame, spread: bool = True) -> DataFrame:
     """The records of files given as ``source_file`` and ``file_text``, as text.
 
-    Records are dealt out in chunks before their fields are parsed. That spreads a long file over
-    tasks, and gathers many short ones into output files of a useful size.
+    With ``spread``, records are dealt out in chunks before their fields are parsed. That spreads a long
+    file over tasks, and gathers many short ones into output files of a useful size.
     """
-    named = files.withColumn("names", csv.header_names(csv.first_record(F.col("file_text"))))
+    named = files.withColumn("names", csv.header_names(_bounded(csv.first_record(F.col("file_text")))))
     indexed = named.select("source_file", "file_text", _field_indexes())
     records = indexed.select(
         "source_file", "indexes", F.posexplode(csv.later_records(F.col("file_text"))).alias("skipped", "record")
+    ).withColumn("record", _bounded(F.col("record")))
+    if spread:
+        records = records.repartition("source_file", F.floor(F.col("skipped") / _RECORDS_PER_CHUNK))
+    return _pick_fields(records.withColumn("row_num", F.col("skipped") + 1))
+
+
+def _bounded(value: Column, record_bytes: Column | None = None) -> Column:
+    """``value``, or an error if it is, or belongs to, a record that is too long."""
+    too_long = (F.octet_length(value) if record_bytes is None else record_bytes) > MAX_RECORD_BYTES
+    complaint = F.concat("source_file", F.lit(f" has a record of over {MAX_RECORD_BYTES} bytes. Check its quotes."))
+    return F.when(too_long, F.raise_error(complaint)).otherwise(value)
+
+
+def _with_quote_state(lines: DataFrame) -> tuple[ordered.OrderedGroups, Column]:
+    """Each file's lines in order, and whether a line starts inside quotes.
+
+    How a line ends is worked out for both ways in which it can start. It either keeps the state, flips it, or
+    settles it. So the state before a line is the one last settled, flipped once for every flip since.
+    """
+    line = F.col("line")
+    ends = {"from_outside": csv.ends_in_quotes(line, False), "from_inside": csv.ends_in_quotes(line, True)}
+    flips = F.expr("int(from_outside and not from_inside)")
+    settles = F.expr("if(from_outside = from_inside, struct(place, int(from_outside) + flips as state), null)")
+    in_files = (
+        ordered.in_order(checkpoint(lines.withColumns(ends)), ["source_file"], ["place"])
+        .calculate(
+            flips=ordered.total(flips),
+            last_quote=ordered.highest(F.when(line.contains('"'), F.col("place")), ordered.WHOLE_GROUP),
+            line_num=ordered.position(),
+        )
+        .calculate(settled=ordered.highest(settles, ordered.EARLIER))
     )
-    chunks = records.repartition("source_file", F.floor(F.col("skipped") / _RECORDS_PER_CHUNK))
-    return _pick_fields(chunks.withColumn("row_num", F.col("skipped") + 1))
+    state = F.zeroifnull("settled.state") + F.col("flips") - flips
+    return in_files, (state % 2 == 1) & (F.col("place") <= F.col("last_quote"))
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """The same records from the lines of large files, with no task holding a whole file.
 
     ``lines`` has ``source_file``, ``line`` without its LF, and ``place``, which sorts a file's
-    lines. A line starts a record if an even number of quotes precede it, so the quoting must be
-    well-formed. Any other line continues a quoted field.
+    lines. A line that starts inside quotes continues the record before it.
     """
-    line = F.col("line")
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-    is_first = F.col("quotes_before").isNull()
-    outside_quotes = is_first | (F.col("quotes_before") % 2 == 0)
+    in_files, continues = _with_quote_state(lines)
+    line, is_first = F.col("line"), F.col("line_num") == 1
+    marked = in_files.rows().where(is_first | continues | ~csv.is_blank(line))
+    marked = checkpoint(marked.select("source_file", "line_num", "line", continues.alias("continues")))
     numbered = checkpoint(
-        ordered.in_order(checkpoint(lines), ["source_file"], ["place"])
-        .calculate(quotes_before=ordered.total(quotes, ordered.EARLIER))
-        .where(is_first | ~outside_quotes | ~csv.is_blank(line))
-        .calculate(row_num=ordered.total((outside_quotes & ~is_first).cast("int")))
+        ordered.in_order(marked, ["source_file"], ["line_num"])
+        .calculate(
+            row_num=ordered.total((~F.col("continues") & ~is_first).cast("int")), after=ordered.following("continues")
+        )
         .rows()
     )
-    is_whole = outside_quotes & (quotes % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("place", "line")))
-    records = numbered.where(is_whole).select(*STAMPS, line.alias("record")).unionByName(
-        numbered.where(~is_whole).groupBy(*STAMPS).agg(F.array_join(pieces["line"], "\n").alias("record"))
+    is_piece = F.col("continues") | holds("after.continues")
+    # Sizes are added up before any lines are gathered, so that no task meets an endless record.
+    sizes = numbered.where(is_piece).groupBy(*STAMPS).agg((F.sum(F.octet_length(line) + 1) - 1).alias("bytes"))
+    sizes.agg(F.max(_bounded(F.col("bytes"), F.col("bytes")))).collect()
+    pieces = F.sort_array(F.collect_list(F.struct("line_num", "line")))
+    records = numbered.where(~is_piece).select(*STAMPS, line.alias("record")).unionByName(
+        numbered.where(is_piece).groupBy(*STAMPS).agg(F.array_join(pieces["line"], "\n").alias("record"))
     )
     headers = records.where("row_num = 0").select("source_file", csv.header_names(F.col("record")).alias("names"))
     indexes = checkpoint(headers.select("source_file", _field_indexes()))

@@ -5,14 +5,16 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from changefold.plans.files import header_drift, queue
 from changefold.schema import CHANGE_FIELDS
 from changefold.session import MAX_WHOLE_FILE_BYTES, local_table
+from changefold.sources import change_files
 from changefold.sources import incoming as incoming_module
 from changefold.sources.incoming import IncomingFolder
 from tests import plain
-from tests.comparing import assert_rows, column
+from tests.comparing import assert_rows, bag, column
 from tests.feeds import HEADER, SHOP, deliver
 
 
@@ -42,6 +44,32 @@ def test_records_equal_those_of_a_csv_reader(new_session, inbox, in_splits):
     assert_rows(IncomingFolder(session, inbox).files().records(), expected)
 
 
+def test_broken_quoting_reads_alike_at_every_size(spark, new_session, inbox):
+    session, draw = new_session(as_if_large=True), random.Random(5)
+    session.conf.set(MAX_WHOLE_FILE_BYTES, "0")
+    scraps = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "a", "op"]
+    for number in range(300):
+        header = draw.choice(["op,status,amount\n", "op,status,amount\n", '\ufeff"x\n",op\n', "op,"])
+        (inbox / f"{number}.csv").write_bytes((header + "".join(draw.choices(scraps, k=number % 60))).encode())
+    whole, in_splits = (bag(IncomingFolder(reader, inbox).files().records()) for reader in (spark, session))
+    assert whole == in_splits and whole.total() > 1000
+
+
+@pytest.mark.parametrize("status", ['5" pipe', 'a ""b', '"never closed'])
+def test_a_stray_quote_costs_no_record(any_size, inbox, status):
+    statuses = [status if number == 9 else "paid" for number in range(1000)]
+    (inbox / "a.csv").write_text("op,status\n" + "".join(f"U,{value}\n" for value in statuses))
+    records = IncomingFolder(any_size, inbox).files().records()
+    assert_rows(records.select("row_num", "status"), enumerate(statuses, start=1))
+
+
+def test_an_endless_record_fails_the_run(any_size, inbox, monkeypatch):
+    monkeypatch.setattr(change_files, "MAX_RECORD_BYTES", 2000)
+    (inbox / "a.csv").write_text('op\n"' + "U\n" * 1000 + '"\n')
+    with pytest.raises(PySparkException, match="a has a record of over 2000 bytes"):
+        IncomingFolder(any_size, inbox).files().records().collect()
+
+
 def test_any_name_survives_being_unpacked_twice(spark, tmp_path):
     names = ["a b [1]", "100%25", "a+b", "_first", ".hidden", "up/../down", "c:d", "{x,y}*?", "ünï", "", "x.csv"]
     files = [(f"{name}.csv", f"op\n{number}") for number, name in enumerate(names)] + [("notcsv", "op\nI")]
