@@ -57,7 +57,11 @@ class TouchedKeys:
 
     def rows_of(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys."""
-        return stored.where(self._in_range).join(self._words(), in_word(self._key), "left_semi")
+        return self.rows_among(stored.where(self._in_range))
+
+    def rows_among(self, rows: DataFrame) -> DataFrame:
+        """The same for rows whose key is computed, so that no scan could skip any."""
+        return rows.join(self._words(), in_word(self._key), "left_semi")
 
     def other_rows(self, stored: DataFrame) -> DataFrame:
         """The stored rows that have none of them."""

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import csv
-from changefold.functions.compare import any_of, holds
+from changefold.functions.compare import holds
 from changefold.operators import ordered
-from changefold.operators.keyed import union_all
+from changefold.operators.keyed import broadcast_if_small, union_all
 from changefold.operators.lookup import TouchedKeys
-from changefold.schema import CHANGE_FIELDS, REQUIRED_FIELDS, STAMPS
+from changefold.schema import CHANGE_FIELDS, STAMPS
 from changefold.session import checkpoint
-from changefold.sources.change_files import records_from_texts, with_types
+from changefold.sources.change_files import is_unusable, records_from_texts, with_types
 
 
 def queue(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -19,6 +19,11 @@ def queue(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return ordered.in_order(waiting, [], ["file_name"], like=files).calculate(queue_position=ordered.position()).rows()
 
 
+def next_waiting(files: DataFrame, ledger: DataFrame) -> str | None:
+    """The ``source_file`` that is first in the :func:`queue`, if any."""
+    return files.join(ledger, "source_file", "left_anti").agg(F.min_by("source_file", "file_name")).first()[0]
+
+
 def annotated_queue(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The queue for operators. A file that sorts before a loaded one may replace applied changes."""
     last_loaded = ledger.agg(F.max("source_file")).scalar()
@@ -27,16 +32,24 @@ def annotated_queue(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def applied_files(files: DataFrame, ledger: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each ``tx_seq`` of ``offered`` that a loaded file has, the ``applied_file`` that it counts from.
+
+    Loaded files are parsed where they are read, and only their copies of these changes are shuffled.
+    """
+    loaded = files.join(broadcast_if_small(ledger, ledger.count()), "source_file", "left_semi")
+    copies = TouchedKeys(offered, "tx_seq").rows_among(with_types(records_from_texts(loaded, spread=False)))
+    return copies.groupBy("tx_seq").agg(F.min(F.when(~is_unusable(), F.col("source_file"))).alias("applied_file"))
+
+
 def preview_next(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The records of the first waiting file, with the ``effect`` that a load would have on each."""
-    next_name = files.join(ledger, "source_file", "left_anti").agg(F.min("file_name")).first()[0]
-    offered = checkpoint(with_types(records_from_texts(files.where(F.col("file_name") == next_name))))
-    is_bad = F.isnotnull("bad_fields") | any_of(F.isnull(name) for name in REQUIRED_FIELDS)
-    loaded = with_types(records_from_texts(files.join(ledger, "source_file", "left_semi")))
-    applied = loaded.groupBy("tx_seq").agg(F.min(F.when(~is_bad, F.col("source_file"))).alias("applied_file"))
+    next_file = files.where(F.col("source_file") == next_waiting(files, ledger))
+    offered = checkpoint(with_types(records_from_texts(next_file)))
+    is_bad = is_unusable()
 
     # An applied change has no row number, so it sorts before its copies in the file and tells each of them.
-    copies = checkpoint(union_all([offered, TouchedKeys(offered, "tx_seq").rows_of(applied)]))
+    copies = checkpoint(union_all([offered, applied_files(files, ledger, offered)]))
     marked = ordered.in_order(copies, ["tx_seq"], ["row_num"]).calculate(
         loaded_from=ordered.lowest("applied_file"), offered_before=ordered.highest(~is_bad, ordered.EARLIER)
     )

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions import csv
-from changefold.functions.compare import holds, names_where
+from changefold.functions.compare import any_of, holds, names_where
 from changefold.functions.typed import parse_strictly
 from changefold.operators import ordered
 from changefold.operators.keyed import broadcast_if_small
-from changefold.schema import CHANGE_FIELDS, FIELD_TYPES, STAMPS
+from changefold.schema import CHANGE_FIELDS, FIELD_TYPES, REQUIRED_FIELDS, STAMPS
 from changefold.session import checkpoint
 
 SUFFIX = ".csv"
@@ -130,3 +130,8 @@ def with_types(records: DataFrame) -> DataFrame:
     )
     lost = {name: F.expr(f"{name} is null and delivered.{name} is not null") for name in CHANGE_FIELDS}
     return typed.withColumn("bad_fields", names_where(lost))
+
+
+def is_unusable() -> Column:
+    """Whether a load quarantines a row of :func:`with_types`."""
+    return F.isnotnull("bad_fields") | any_of(F.isnull(name) for name in REQUIRED_FIELDS)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from changefold.files import Folder, literal_path
 from changefold.functions.measures import in_utc
-from changefold.session import MAX_WHOLE_FILE_BYTES, local_table, scratch_folder, setting
+from changefold.operators.keyed import union_all
+from changefold.session import MAX_WHOLE_FILE_BYTES, scratch_folder, setting
 from changefold.sources.change_files import SUFFIX, only_change_files, records_from_lines, records_from_texts
 
 MAX_FILES_PICKED_BY_NAME = 10_000
@@ -71,8 +71,18 @@ class IncomingFolder:
         """The change files that are in the folder now."""
         return ChangeFiles(self)
 
+    def contents(self) -> DataFrame:
+        """The ``file_name`` and ``file_text`` of every file, whatever its ending."""
+        entries = self.spark.read.load(literal_path(self.path), "binaryFile")
+        texts = entries.select(self.scanned_name.alias("file_name"), _file_text())
+        empty = _names_of(entries, self).join(texts.select("file_name"), "file_name", "left_anti")
+        return texts.union(empty.withColumn("file_text", F.lit("")))
+
     def arrivals(self, files_per_batch: int = MAX_FILES_PICKED_BY_NAME) -> DataFrame:
-        """The rows of :meth:`ChangeFiles.arrival_times` as a stream, in which each file comes once."""
+        """A stream in which each change file that is not empty comes once, for :class:`ArrivedFiles` to read.
+
+        A file of ordinary size comes with its ``file_text``, and a larger one with its ``path``.
+        """
         entries = self.spark.readStream.load(
             literal_path(self.path),
             format="binaryFile",
@@ -81,16 +91,21 @@ class IncomingFolder:
             maxFilesPerTrigger=files_per_batch,
             maxFileAge=NO_AGE_LIMIT,
         )
-        return _arrival_times(entries, F.expr(self.file_name_sql))
+        name, is_large = self.scanned_name.alias("file_name"), _is_large(self.spark)
+        whole = entries.where(~is_large).select(name, _file_text())
+        return only_change_files(union_all([whole, entries.where(is_large).select(name, "path")]))
 
-    @property
-    def file_name_sql(self) -> str:
-        """The SQL expression for the name of the file that a scanned row comes from."""
+    def name_sql(self, reported: str = "_metadata.file_name") -> str:
+        """The SQL expression for a file's name, given the one that Spark reports."""
         # Spark reports names percent-encoded, but with + standing for itself.
-        name = "_metadata.file_name"
         for _ in range(2 if self.escaped_names else 1):
-            name = f"url_decode(replace({name}, '+', '%2B'))"
-        return name
+            reported = f"url_decode(replace({reported}, '+', '%2B'))"
+        return reported
+
+    @property
+    def scanned_name(self) -> Column:
+        """The name of the file that a scanned row comes from."""
+        return F.expr(self.name_sql())
 
 
 class ChangeFiles:
@@ -98,19 +113,17 @@ class ChangeFiles:
 
     def __init__(self, folder: IncomingFolder) -> None:
         self._folder = folder
-        self._name = F.expr(folder.file_name_sql)
+        self._name = folder.scanned_name.alias("file_name")
         self._entries = folder.spark.read.load(literal_path(folder.path), "binaryFile", pathGlobFilter=_PATTERN)
 
     def listing(self) -> DataFrame:
-        """The ``file_name`` and ``source_file`` of every file. No file is opened."""
-        # A scan would leave out empty files, which still take their turn in the queue.
-        names = [unquote(uri.rpartition("/")[2]) for uri in self._entries.inputFiles()]
-        rows = [(unquote(name) if self._folder.escaped_names else name,) for name in names]
-        return only_change_files(local_table(self._folder.spark, rows, "file_name string"))
+        """The ``file_name`` and ``source_file`` of every file, empty ones included. No file is opened."""
+        return only_change_files(_names_of(self._entries, self._folder))
 
     def arrival_times(self) -> DataFrame:
         """The ``file_name``, ``source_file`` and ``modified_at`` of every file that is not empty."""
-        return _arrival_times(self._entries, self._name)
+        modified_at = in_utc(F.col("modificationTime")).alias("modified_at")
+        return only_change_files(self._entries.select(self._name, modified_at))
 
     def records(self, among: DataFrame | None = None) -> DataFrame:
         """The stamped text records of all files, or of those whose ``source_file`` is in ``among``.
@@ -118,22 +131,16 @@ class ChangeFiles:
         A file of ordinary size is cut into records by the task that reads it. A larger one is read
         in splits.
         """
-        spark = self._folder.spark
+        folder, is_large = self._folder, _is_large(self._folder.spark)
         may_be_wanted, is_exact = (F.lit(True), True) if among is None else self._name_filter(among)
+        among = None if is_exact else among
 
-        def pick(scan: DataFrame, *columns: Column) -> DataFrame:
-            named = scan.where(may_be_wanted).select(self._name.alias("file_name"), *columns)
-            rows = only_change_files(named).drop("file_name")
-            return rows if is_exact else rows.join(among, "source_file", "left_semi")
-
-        is_large = F.col("_metadata.file_size") > setting(spark, MAX_WHOLE_FILE_BYTES)
-        records = records_from_texts(pick(self._entries.where(~is_large), F.expr("string(content) as file_text")))
+        whole = self._entries.where(may_be_wanted & ~is_large).select(self._name, _file_text())
+        records = records_from_texts(_only(only_change_files(whole), among))
         if self._entries.where(may_be_wanted & is_large).isEmpty():
             return records
-        lines = spark.read.text(literal_path(self._folder.path), lineSep="\n", pathGlobFilter=_PATTERN)
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"))
-        placed = pick(lines.where(is_large), place.alias("place"), F.col("value").alias("line"))
-        return records.unionByName(records_from_lines(placed))
+        lines = _lines(folder, [folder.path], may_be_wanted & is_large)
+        return records.unionByName(records_from_lines(_only(lines, among)))
 
     def _name_filter(self, among: DataFrame) -> tuple[Column, bool]:
         """A condition that Spark tests before opening a file, and whether only wanted files meet it.
@@ -144,10 +151,56 @@ class ChangeFiles:
         few = [row.name for row in names.take(MAX_FILES_PICKED_BY_NAME + 1)]
         if len(few) <= MAX_FILES_PICKED_BY_NAME:
             listed = "', X'".join(name.encode().hex() for name in few)
-            return F.expr(f"binary({self._folder.file_name_sql}) in (X'{listed}')"), True
-        return self._name.between(*names.agg(F.min("name"), F.max("name")).first()), False
+            return F.expr(f"binary({self._folder.name_sql()}) in (X'{listed}')"), True
+        return self._folder.scanned_name.between(*names.agg(F.min("name"), F.max("name")).first()), False
 
 
-def _arrival_times(entries: DataFrame, file_name: Column) -> DataFrame:
-    modified_at = in_utc(F.col("modificationTime"))
-    return only_change_files(entries.select(file_name.alias("file_name"), modified_at.alias("modified_at")))
+class ArrivedFiles:
+    """The files of one micro-batch of :meth:`IncomingFolder.arrivals`. Their folder is not listed again."""
+
+    def __init__(self, folder: IncomingFolder, arrived: DataFrame) -> None:
+        self._folder = folder
+        self._arrived = arrived
+
+    def listing(self) -> DataFrame:
+        """The ``file_name`` and ``source_file`` of every file."""
+        return self._arrived.select("file_name", "source_file")
+
+    def records(self, among: DataFrame | None = None) -> DataFrame:
+        """The stamped text records of all files, or of those whose ``source_file`` is in ``among``."""
+        wanted = _only(self._arrived, among)
+        records = records_from_texts(wanted.where("path is null"))
+        # A micro-batch has a bounded number of files.
+        if large := [row.path for row in wanted.select("path").dropna().collect()]:
+            records = records.unionByName(records_from_lines(_lines(self._folder, large, F.lit(True))))
+        return records
+
+
+def _file_text() -> Column:
+    return F.col("content").cast("string").alias("file_text")
+
+
+def _is_large(spark: SparkSession) -> Column:
+    return F.col("_metadata.file_size") > setting(spark, MAX_WHOLE_FILE_BYTES)
+
+
+def _only(rows: DataFrame, among: DataFrame | None) -> DataFrame:
+    return rows if among is None else rows.join(among, "source_file", "left_semi")
+
+
+def _lines(folder: IncomingFolder, paths: list[str], wanted: Column) -> DataFrame:
+    lines = folder.spark.read.text([literal_path(path) for path in paths], lineSep="\n", pathGlobFilter=_PATTERN)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id")).alias("place")
+    named = lines.where(wanted).select(folder.scanned_name.alias("file_name"), place, F.col("value").alias("line"))
+    return only_change_files(named).drop("file_name")
+
+
+def _names_of(scan: DataFrame, folder: IncomingFolder) -> DataFrame:
+    """The ``file_name`` of all files that Spark has listed for a scan, even the empty ones, which it would skip.
+
+    Spark's own list becomes a table inside the JVM, as handing every name to Python takes longer than listing.
+    """
+    spark = folder.spark
+    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(listed, spark).selectExpr(folder.name_sql("substring_index(value, '/', -1)") + " as file_name")

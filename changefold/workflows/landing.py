@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.compare import names_where
-from changefold.plans.files import queue
+from changefold.plans.files import next_waiting
 from changefold.schema import LANDING, LANDING_COLUMNS, QUARANTINE, RAW_LANDING, STAMPS
-from changefold.session import cached
+from changefold.session import cached, local_table
 from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.sources.change_files import with_types
 from changefold.sources.incoming import IncomingFolder
@@ -22,13 +22,13 @@ def land_next(warehouse: Warehouse, incoming: IncomingFolder) -> str | None:
     so a run that is stopped picks the same file again.
     """
     draft, files = warehouse.draft(), incoming.files()
-    first_waiting = queue(files.listing(), read_ledger(draft)).where("queue_position = 1")
-    if picked := first_waiting.first():
-        record_loads(draft, first_waiting)
-    if picked or RAW_LANDING not in draft:
+    picked = next_waiting(files.listing(), read_ledger(draft))
+    if picked is not None:
+        record_loads(draft, local_table(draft.spark, [(picked, 1)], "source_file string, queue_position bigint"))
+    if picked is not None or RAW_LANDING not in draft:
         draft.replace(RAW_LANDING, files.records(among=read_ledger(draft)))
         draft.commit()
-    return picked.source_file if picked else None
+    return picked
 
 
 def land_typed(warehouse: Warehouse, incoming: IncomingFolder) -> None:

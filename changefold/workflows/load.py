@@ -28,7 +28,7 @@ from changefold.schema import (
 )
 from changefold.session import checkpoint, concurrently, local_table
 from changefold.sinks.warehouse import Draft, Warehouse
-from changefold.sources.incoming import IncomingFolder
+from changefold.sources.incoming import ArrivedFiles, ChangeFiles, IncomingFolder
 from changefold.workflows.incremental import LogUpdate, advance_dimensions, extend_fact
 from changefold.workflows.landing import append_landing
 from changefold.workflows.marts import export_models
@@ -78,7 +78,7 @@ def load(
     Every run audits and exports all five models. Failed checks hold it back only if they are ``blocking``.
     """
     draft = warehouse.draft()
-    outcome = load_into(draft, incoming, max_files, among, checks, blocking)
+    outcome = load_into(draft, incoming.files(), max_files, among, checks, blocking)
     if outcome.files:
         commit_run(draft, outcome.checks)
     if outcome.checks.holds_back:
@@ -90,7 +90,7 @@ def load(
 
 def load_into(
     draft: Draft,
-    incoming: IncomingFolder,
+    files: ChangeFiles | ArrivedFiles,
     max_files: int | None = None,
     among: DataFrame | None = None,
     checks: CheckScope = CheckScope.TOUCHED,
@@ -99,10 +99,9 @@ def load_into(
     """Write all that a :func:`load` changes to a draft, without committing it."""
     if draft.row_count(RAW_LANDING):
         raise ValueError(f"{draft.warehouse.root} is built from its raw landing table, which a load would bypass.")
-    files = incoming.files()
     candidates = files.listing() if among is None else files.listing().join(among, "source_file", "left_semi")
     waiting = queue(candidates, read_ledger(draft))
-    picked = waiting if max_files is None else waiting.where(F.col("queue_position") <= max_files)
+    picked = checkpoint(waiting if max_files is None else waiting.where(F.col("queue_position") <= max_files))
     file_count, last_file = picked.agg(F.count("*"), F.max_by("source_file", "queue_position")).first()
     if not file_count:
         return Load()

@@ -7,10 +7,10 @@ import pytest
 from changefold.jobs import analysis, feed, publish, state
 from changefold.operators.keyed import broadcast_if_small
 from changefold.operators.lookup import TouchedKeys
-from changefold.plans import log, models
+from changefold.plans import files, log, models
 from changefold.session import MAX_BROADCAST_ROWS
 from changefold.sinks.warehouse import Warehouse
-from changefold.sources.tables import read_landing
+from changefold.sources.tables import read_change_files, read_landing, read_table
 
 
 @pytest.fixture
@@ -77,3 +77,9 @@ def test_a_batch_too_large_to_broadcast_as_rows_still_leaves_the_table_unshuffle
 
 def test_the_totals_of_a_build_do_not_expand_the_point_in_time_mart(spark, sample, plan_of):
     assert "Generate" not in plan_of(publish.build_warehouse(spark, sample))
+
+
+def test_a_preview_shuffles_only_copies_of_the_offered_changes(spark, sample, plan_of):
+    ledger, offered = read_table(spark, sample, "load_ledger"), spark.range(9).toDF("tx_seq")
+    plan = plan_of(files.applied_files(read_change_files(spark, sample), ledger, offered))
+    assert shuffle_keys(plan) == ["_groupingexpression", "tx_seq"]

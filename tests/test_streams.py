@@ -19,8 +19,9 @@ from changefold.schema import (
     RAW_LANDING,
     STAMPS,
 )
-from changefold.session import local_table
+from changefold.session import MAX_WHOLE_FILE_BYTES, local_table
 from changefold.sinks.warehouse import Warehouse
+from changefold.sources.incoming import ChangeFiles, IncomingFolder
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
 from changefold.streaming.consumer import ProgressError
 from changefold.streaming.replay import in_ranges_of, read_feed, replay
@@ -189,7 +190,12 @@ def test_ranges_divide_all_rows_in_ascending_order(spark):
     assert all(150 < len(part) < 350 for part in parts)
 
 
-def test_a_watched_folder_lands_each_file_once(warehouse, inbox, incoming):
+@pytest.mark.parametrize("whole_file_bytes", [160, 10**6])
+def test_a_watched_folder_lands_each_file_once_without_listing(new_session, inbox, monkeypatch, whole_file_bytes):
+    session = new_session()
+    session.conf.set(MAX_WHOLE_FILE_BYTES, whole_file_bytes)
+    warehouse, incoming = Warehouse(session), IncomingFolder(session, inbox)
+    monkeypatch.setattr(ChangeFiles, "__init__", lambda *_: pytest.fail("A micro-batch listed the folder."))
     deliver(inbox, day_2=SHOP["day_2"], day_3=SHOP["day_3"])
     (inbox / "day_1.csv.tmp").write_text("op\nI\n")
     for _ in range(2):
