@@ -17,7 +17,7 @@ from changefold.session import build_session
 from changefold.sinks.warehouse import Warehouse
 from changefold.sources.incoming import IncomingFolder
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
-from changefold.streaming.replay import read_feed
+from changefold.streaming.backfill import read_feed
 from changefold.workflows.bad_files import publish_while_green
 from changefold.workflows.build import Mode, build
 from changefold.workflows.landing import land_next

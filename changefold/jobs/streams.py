@@ -1,8 +1,11 @@
 """Jobs that backfill a stream consumer from the input tables and return what it wrote.
 
 The input is delivered in instalments. The consumer stops after each and resumes from saved progress.
+Run again on the same warehouse, a job takes in what the input has gained since.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,28 +14,28 @@ from changefold.sinks.warehouse import Version, Warehouse
 from changefold.sources.incoming import IncomingFolder
 from changefold.sources.tables import read_change_files, read_landing, read_table
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
+from changefold.streaming.backfill import backfill
 from changefold.streaming.consumer import Consumer
-from changefold.streaming.replay import in_ranges_of, replay
 
 
 def _oldest_first(spark: SparkSession, data_dir: str, warehouse_dir: str | None, consumer: Consumer) -> Version:
-    landing = read_landing(spark, data_dir)
-    return replay(landing, in_ranges_of(landing, "source_file"), consumer, Warehouse(spark, warehouse_dir))
+    return backfill(read_landing(spark, data_dir), consumer, Warehouse(spark, warehouse_dir))
 
 
 def _newest_first(spark: SparkSession, data_dir: str, warehouse_dir: str | None, consumer: Consumer) -> Version:
     """For a consumer that accepts any order, this makes the most recent changes readable soonest."""
-    landing = read_landing(spark, data_dir)
-    return replay(landing, in_ranges_of(landing, "source_file")[::-1], consumer, Warehouse(spark, warehouse_dir))
+    return backfill(read_landing(spark, data_dir), consumer, Warehouse(spark, warehouse_dir), newest_first=True)
 
 
 def stream_land_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Watch a folder as the change files arrive in it, and land each of them exactly once.
 
     Returns the raw landing table: every record as untrimmed text, stamped with its file and number.
+    The older half of the archive is restored and landed first, and the stream then resumes for the rest.
     """
     files, warehouse = read_table(spark, data_dir, "change_files"), Warehouse(spark, warehouse_dir)
-    for arrived in in_ranges_of(files, "modified_at"):
+    midway = files.agg(F.percentile_approx("modified_at", 0.5)).scalar()
+    for arrived in (F.col("modified_at") <= midway, F.lit(True)):
         incoming = IncomingFolder.unpack(files.where(arrived), f"{warehouse.root}/incoming")
         tables.file_lander(incoming).run(incoming.arrivals(), warehouse)
     return warehouse.live().read_or_empty(RAW_LANDING, RAW_LANDING_SCHEMA)
@@ -121,12 +124,14 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str, warehouse_dir: str
     return alerts.unpaid_orders(_oldest_first(spark, data_dir, warehouse_dir, alerts.SETTLEMENT_WATCHER))
 
 
-def stream_freshness_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stream_freshness_monitor(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime | None = None
+) -> DataFrame:
     """Follow the feed hour by hour: arrivals, publications, backlog, delay and alarms.
 
-    Alarms are raised when files stop arriving, when waiting files stop being loaded, and when one
-    waits too long. ``load_ledger`` holds no times, so the delays of its files are lower bounds.
+    The hours run until ``now`` in UTC, by default the present, and are stored as ``feed_health``. Alarms
+    are raised when files stop arriving, when waiting files stop being loaded, and when one waits too
+    long. Where the ledger holds no times, delays are null and the backlog is the least it can have been.
     """
     events = freshness.file_events(read_change_files(spark, data_dir), read_table(spark, data_dir, "load_ledger"))
-    live = replay(events, in_ranges_of(events, "event_at"), freshness.FEED_MONITOR, Warehouse(spark, warehouse_dir))
-    return freshness.feed_health(live.read(freshness.FEED_ACTIVITY))
+    return freshness.monitor(events, Warehouse(spark, warehouse_dir), now or datetime.now(UTC).replace(tzinfo=None))

@@ -1,56 +1,61 @@
 """Monitoring the feed: backlog, delay from arrival to publication, and stalls.
 
-The monitor reads a stream of file events and keeps counts by hour of event time. Unless it is told
-the time, its clock is the latest event, so a replay raises the same alarms as the live feed did.
+The monitor reads a stream of file events and keeps counts by hour of event time. Each micro-batch
+stores the feed's health, alarms included, up to its latest event. A stall brings no events, so a run
+ends by carrying that table on to the present.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.compare import names_where
 from changefold.functions.measures import hour_start, hours, seconds_between
 from changefold.operators import ordered
-from changefold.operators.keyed import upsert
+from changefold.operators.keyed import union_all, upsert
 from changefold.session import checkpoint
-from changefold.sinks.warehouse import Draft
+from changefold.sinks.warehouse import Draft, Warehouse
+from changefold.streaming.backfill import Feed
 from changefold.streaming.consumer import Consumer
 
 FEED_ACTIVITY = "feed_activity"
+FEED_HEALTH = "feed_health"
 # The state is a few rows per hour, however busy the feed is.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 _NEVER = "9999-12-31"
-_COUNTS = ["files_arrived", "files_published"]
+_COUNTS = ["files_arrived", "files_published", "files_timed"]
 _DELAYS = ["mean_delay_seconds", "max_delay_seconds"]
 
 
 def file_events(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """An ``arrived`` event for each change file, and a ``published`` event for each one in the ledger.
 
-    The ledger of an earlier deployment has an order but no ``loaded_at``. A file cannot have been
-    published before it and all files ahead of it had arrived, so that moment is taken for such an
-    entry, and its delay is a lower bound.
+    The ledger of an earlier deployment has an order but no ``loaded_at``, so ``delay_seconds`` is null.
+    Such a file leaves the backlog at the earliest possible moment: when it and all ahead of it had arrived.
     """
     arrivals = files.select("source_file", F.col("modified_at").alias("arrived_at"))
     loads = ordered.in_order(arrivals.join(ledger, "source_file"), [], ["load_no", "source_file"], like=ledger)
-    loaded_at = F.coalesce("loaded_at", "earliest") if "loaded_at" in ledger.columns else F.col("earliest")
-    published = (
-        loads.calculate(earliest=ordered.highest("arrived_at"))
-        .rows()
-        .select(*arrivals.columns, loaded_at.alias("event_at"), F.lit("published").alias("event"))
+    loaded_at = F.col("loaded_at") if "loaded_at" in ledger.columns else F.lit(None).cast("timestamp_ntz")
+    published = loads.calculate(earliest=ordered.highest("arrived_at")).rows().select(
+        *arrivals.columns,
+        F.coalesce(loaded_at, "earliest").alias("event_at"),
+        F.lit("published").alias("event"),
+        seconds_between(F.col("arrived_at"), loaded_at).cast("double").alias("delay_seconds"),
     )
-    return arrivals.withColumns({"event_at": F.col("arrived_at"), "event": F.lit("arrived")}).unionByName(published)
+    return union_all([arrivals.withColumns({"event_at": F.col("arrived_at"), "event": F.lit("arrived")}), published])
 
 
 def hourly_activity(events: DataFrame) -> DataFrame:
     """Count a table or a stream of :func:`file_events` by their hour and that of their file's arrival."""
     published = F.col("event") == "published"
-    delay = F.when(published, seconds_between(F.col("arrived_at"), F.col("event_at")).cast("double"))
     event_hour, arrival_hour = hour_start(F.col("event_at")), hour_start(F.col("arrived_at"))
     return events.groupBy(event_hour.alias("hour_start"), arrival_hour.alias("arrived_in")).agg(
         F.count_if(~published).alias("files_arrived"),
         F.count_if(published).alias("files_published"),
-        F.sum(delay).alias("total_delay_seconds"),
-        F.max(delay).alias("max_delay_seconds"),
+        F.count("delay_seconds").alias("files_timed"),
+        F.sum("delay_seconds").alias("total_delay_seconds"),
+        F.max("delay_seconds").alias("max_delay_seconds"),
     )
 
 
@@ -59,6 +64,7 @@ def feed_health(
 ) -> DataFrame:
     """Every hour from the first event until ``now``, with the ``backlog`` at its end and its ``alarms``.
 
+    Delays are those of the ``files_timed``, whose time of publication is known, and null without any.
     ``oldest_waiting_hours`` is the age of that backlog. The alarms are ``feed_stalled``: no file has
     arrived for ``stall_hours``; ``loading_stalled``: files have been waiting that long without any
     being published; ``file_overdue``: one has waited that long while others got through; and
@@ -113,7 +119,7 @@ def _active_hours(activity: DataFrame) -> DataFrame:
     )
     totals = activity.groupBy("hour_start").agg(
         *(F.sum(name).alias(name) for name in _COUNTS),
-        F.try_divide(F.sum("total_delay_seconds"), F.sum("files_published")).alias("mean_delay_seconds"),
+        F.try_divide(F.sum("total_delay_seconds"), F.sum("files_timed")).alias("mean_delay_seconds"),
         F.max("max_delay_seconds").alias("max_delay_seconds"),
     )
     return totals.join(fronts, "hour_start", "left")
@@ -136,8 +142,19 @@ def _with_quiet_hours(active: DataFrame, now: Column | None) -> DataFrame:
 def _store_activity(draft: Draft, updated_hours: DataFrame) -> None:
     if FEED_ACTIVITY in draft:
         updated_hours = upsert(draft.read(FEED_ACTIVITY), checkpoint(updated_hours), ["hour_start", "arrived_in"])
-    draft.replace(FEED_ACTIVITY, updated_hours)
+    draft.replace(FEED_HEALTH, feed_health(draft.replace(FEED_ACTIVITY, updated_hours)))
 
 
 FEED_MONITOR = Consumer("freshness", _store_activity, prepare=hourly_activity, settings=_SMALL_STATE)
-"""Keeps ``feed_activity`` from :func:`file_events`. :func:`feed_health` is a view over it."""
+"""Keeps ``feed_activity`` and ``feed_health`` from :func:`file_events`."""
+
+
+def monitor(events: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Stream the :func:`file_events` that are new, then store and return the feed's health until ``now`` in UTC."""
+    feed = Feed(warehouse, events.schema)
+    if not feed.is_new:
+        FEED_MONITOR.run(feed.stream(), warehouse)
+    for _ in feed.post(events.join(feed.entries(), ["source_file", "event"], "left_anti"), "event_at", F.lit(1)):
+        FEED_MONITOR.run(feed.stream(), warehouse)
+    until = F.lit(now.isoformat()).cast("timestamp_ntz")
+    return warehouse.save(FEED_HEALTH, feed_health(warehouse.read(FEED_ACTIVITY), until))

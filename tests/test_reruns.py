@@ -1,13 +1,16 @@
 """What a job does when it finds its own earlier tables in the warehouse."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from changefold.jobs import ingest, publish, state, streams
+from changefold.jobs.catalog import all_jobs, sql_of
 from changefold.plans.stored import disagreements
 from changefold.schema import AUDIT, DIM_ORDER, LEDGER, OPEN_ORDERS
 from changefold.sources.tables import read_table
-from tests.comparing import bag, column
-from tests.feeds import awkward_inputs, write_inputs
+from tests.comparing import assert_same_table, bag, column, run_sql
+from tests.feeds import HEADER, awkward_inputs, minute, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +38,33 @@ def test_a_rerun_doubles_nothing(run, job):
     assert bag(run(job)) == bag(run(job))
 
 
+def test_every_stream_takes_in_what_its_input_has_gained(spark, new_session, data_dir, tmp_path):
+    tables = awkward_inputs(seed=15)
+    earlier = {
+        "order_changes": [row for row in tables["order_changes"] if row.source_file == ""],
+        "change_files": tables["change_files"][:1],
+    }
+    earlier_dir = write_inputs(spark, tmp_path / "earlier", earlier)
+
+    def grow(job):
+        session, warehouse_dir = new_session(), str(tmp_path / job.__name__)
+        job(session, earlier_dir, warehouse_dir)
+        assert_same_table(job(session, data_dir, warehouse_dir), run_sql(data_dir, sql_of(job)))
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(grow, [job for name, job in all_jobs().items() if name.startswith("stream_") and sql_of(job)]))
+
+
+def test_the_monitor_sees_a_present_stall_and_its_end(spark, warehouse, tmp_path):
+    files, latest = [("a.csv", minute(0), HEADER), ("b.csv", minute(600), HEADER)], []
+    for count in (1, 2):
+        folder = write_inputs(spark, tmp_path / str(count), {"change_files": files[:count], "load_ledger": [("a", 1)]})
+        health = streams.stream_freshness_monitor(spark, folder, warehouse.root, now=minute(610))
+        assert column(health, "max_delay_seconds") == [None] * 11
+        latest.append(health.orderBy("hour_start").select("backlog", "alarms").tail(1)[0])
+    assert latest == [(0, "feed_stalled"), (1, None)]
+
+
 def test_each_run_lands_one_more_file(run, warehouse):
     picked = [set(column(run(ingest.land_next_file).where("is_new"), "source_file")) for _ in range(2)]
     assert picked == [{""}, {"_damaged"}]

@@ -19,24 +19,22 @@ from changefold.schema import (
     RAW_LANDING,
     STAMPS,
 )
-from changefold.session import MAX_WHOLE_FILE_BYTES, local_table
+from changefold.session import MAX_BACKFILL_BATCH_ROWS, MAX_WHOLE_FILE_BYTES, local_table, session_settings
 from changefold.sinks.warehouse import Warehouse
 from changefold.sources.incoming import ChangeFiles, IncomingFolder
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
+from changefold.streaming.backfill import ChangedTableError, backfill, read_feed
 from changefold.streaming.consumer import ProgressError
-from changefold.streaming.replay import in_ranges_of, read_feed, replay
 from changefold.workflows.build import Mode, build
 from tests import plain
 from tests.comparing import assert_rows, column
 from tests.feeds import SHOP, START, awkward_landing, change, deliver, landed, landing_table
 
 
-def one_file_each(*names):
-    return [F.col("source_file") == name for name in names]
-
-
 def stream(spark, warehouse, consumer, **files):
-    return replay(landing_table(spark, landed(**files)), one_file_each(*files), consumer, warehouse)
+    """Deliver files one at a time. They are given in ascending or in descending order."""
+    with session_settings(spark, {MAX_BACKFILL_BATCH_ROWS: "1"}):
+        return backfill(landing_table(spark, landed(**files)), consumer, warehouse, list(files) != sorted(files))
 
 
 def hour(number):
@@ -60,9 +58,20 @@ def test_the_apply_operator_runs_as_a_streaming_aggregation(spark, tmp_path):
 
 def test_state_is_right_however_the_rows_are_split(any_size, tmp_path):
     rows = awkward_landing(seed=11)
-    scattered = [F.pmod(F.xxhash64(*STAMPS), 4) == number for number in range(4)]
-    live = replay(landing_table(any_size, rows), scattered, tables.STATE_KEEPER, Warehouse(any_size, tmp_path))
-    assert_rows(live.read(ORDER_STATE), plain.states(plain.applied(rows)))
+    feed, warehouse = str(tmp_path / "feed"), Warehouse(any_size, tmp_path / "warehouse")
+    for number in range(4):
+        landing_table(any_size, rows[number::4]).write.mode("append").parquet(feed)
+        tables.STATE_KEEPER.run(read_feed(any_size, feed), warehouse)
+    assert_rows(warehouse.read(ORDER_STATE), plain.states(plain.applied(rows)))
+
+
+def test_a_backfill_takes_rows_added_to_a_file_and_refuses_other_changes(spark, warehouse):
+    rows = landed(a=[change(number, "I", number) for number in range(6)])
+    for known in (rows[:3], rows, rows):
+        live = backfill(landing_table(spark, known), tables.STATE_KEEPER, warehouse)
+    assert (live.number, column(live.read(ORDER_STATE), "order_id")) == (2, list(range(6)))
+    with pytest.raises(ChangedTableError, match="'a'"):
+        backfill(landing_table(spark, rows[1:]), tables.STATE_KEEPER, warehouse)
 
 
 def test_a_later_copy_under_a_smaller_name_withdraws_even_a_delete(spark, warehouse):
@@ -183,13 +192,6 @@ def test_tables_restored_without_their_progress_are_not_resumed(spark, warehouse
         stream(spark, Warehouse(spark, tmp_path / "restored"), totals.HOURLY_COUNTER, **SHOP)
 
 
-def test_ranges_divide_all_rows_in_ascending_order(spark):
-    rows = spark.range(1000).selectExpr("id", "string(id % 500) as name")
-    parts = [column(rows.where(condition), "name") for condition in in_ranges_of(rows, "name", 4)]
-    assert [name for part in parts for name in part] == column(rows, "name")
-    assert all(150 < len(part) < 350 for part in parts)
-
-
 @pytest.mark.parametrize("whole_file_bytes", [160, 10**6])
 def test_a_watched_folder_lands_each_file_once_without_listing(new_session, inbox, monkeypatch, whole_file_bytes):
     session = new_session()
@@ -234,13 +236,15 @@ def file_events(spark):
 
 
 def test_the_monitor_follows_backlog_delay_and_stalls(warehouse, file_events):
-    live = replay(file_events, in_ranges_of(file_events, "event_at"), freshness.FEED_MONITOR, warehouse)
-    health = freshness.feed_health(live.read(freshness.FEED_ACTIVITY), stall_hours=2)
+    freshness.monitor(file_events, warehouse, now=hour(4))
+    while_streaming = warehouse.version(warehouse.live().number - 1).read(freshness.FEED_HEALTH)
+    assert_rows(while_streaming.select("hour_start", "alarms").dropna(), [(hour(4), "slow_publication")])
+    health = freshness.feed_health(warehouse.read(freshness.FEED_ACTIVITY), stall_hours=2)
     assert_rows(
         health.select("hour_start", "backlog", "oldest_waiting_hours", "max_delay_seconds", "alarms"),
         [
             (hour(0), 1, 0, 900, None),
-            (hour(1), 2, 1, 0, None),
+            (hour(1), 2, 1, None, None),
             (hour(2), 2, 2, None, "file_overdue"),
             (hour(3), 2, 3, None, "feed_stalled,loading_stalled"),
             (hour(4), 1, 3, 12_600, "feed_stalled,file_overdue,slow_publication"),
