@@ -9,10 +9,10 @@ from changefold.learning import deletion, forecast, outliers
 from changefold.operators.bloom import BloomFilter
 from changefold.plans import estimates
 from changefold.schema import STAMPS
-from changefold.session import checkpoint
+from changefold.session import checkpoint, concurrently
 from changefold.sinks.warehouse import Warehouse
 from changefold.sources.tables import read_landing, read_table
-from changefold.workflows.summaries import load_filter, save_filter, sketch_new_files
+from changefold.workflows.summaries import sketch_new_files
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +50,10 @@ def approx_seen_sequence_filter(spark: SparkSession, data_dir: str, warehouse_di
     One row per landed row that has a ``tx_seq``. Where ``maybe_published`` is false the change is
     certainly new, so only the others need an exact lookup.
     """
-    warehouse, name = Warehouse(spark, warehouse_dir), "published_sequences"
-    save_filter(warehouse, name, BloomFilter.build(read_table(spark, data_dir, "stored_changes"), "tx_seq"))
+    published = BloomFilter.build(read_table(spark, data_dir, "stored_changes"), "tx_seq")
+    stored = BloomFilter(Warehouse(spark, warehouse_dir).save("published_sequences", published.ranges))
     deliveries = read_landing(spark, data_dir).where("tx_seq is not null").select(*STAMPS, "tx_seq")
-    return load_filter(warehouse.live(), name).screen(deliveries, "tx_seq", "maybe_published")
+    return stored.screen(deliveries, "tx_seq", "maybe_published")
 
 
 def predict_order_deletion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -83,12 +83,15 @@ def forecast_hourly_changes(spark: SparkSession, data_dir: str, warehouse_dir: s
     """
     counts = checkpoint(forecast.hourly_counts(read_landing(spark, data_dir)))
     draft = Warehouse(spark, warehouse_dir).draft()
-    draft.replace("forecast_next_week", forecast.forecast_week(counts).select("hour_start", "forecast_changes"))
-    tested = draft.replace("forecast_last_week", forecast.forecast_week(counts, held_out=True))
+    tested, _ = concurrently(
+        spark,
+        lambda: draft.replace("forecast_last_week", forecast.forecast_week(counts, held_out=True)),
+        lambda: draft.replace("forecast_next_week", forecast.forecast_week(counts).drop("actual_changes")),
+    )
     errors = draft.replace("forecast_errors", forecast.errors(tested))
     draft.commit()
     log.info("Mean absolute errors over the last week: %s", errors.first().asDict())
-    return tested.drop("week_before")
+    return tested.drop("week_before", "method")
 
 
 def score_unusual_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""A split-block Bloom filter kept as a table, so that no machine has to hold all of it.
+"""A split-block Bloom filter of integers, kept as a table with one row for each range of 65,536 values.
 
-A value hashes to one block, which is one row, and sets two bits in each of the block's words. The
-filter is built by a bitwise-or aggregation and probed by an equi-join. With twelve values per block
-it takes 21 bits per value and wrongly reports fewer than 1 in 2,000 absent ones.
+Within its range a value hashes to one block, and sets two bits in each of the block's words. With twelve values
+per block the filter takes 21 bits per value and wrongly reports fewer than 1 in 2,000 absent ones. New values of a
+sequence fall into few ranges, so a probe needs only a small part of a filter, however large that grows.
 """
 
 from __future__ import annotations
@@ -13,47 +13,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.functions.compare import any_of, holds
-from changefold.operators.keyed import broadcast_if_small
+from changefold.operators.keyed import broadcast_if_small, union_all
+from changefold.operators.lookup import TouchedKeys
+from changefold.session import MAX_BROADCAST_BYTES, checkpoint, setting
 
+_RANGE_BITS = 16
 _WORDS = ("word_0", "word_1", "word_2", "word_3")
 _VALUES_PER_BLOCK = 12
+_BYTES_PER_ROW = 64
 
 
-def _block(value: str, block_count: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(block_count))
+def _range(value: str) -> Column:
+    return F.shiftright(F.col(value).cast("bigint"), _RANGE_BITS).alias("_value_range")
 
 
-def _masks(value: str) -> dict[str, Column]:
+def _block(value: str, block_count: Column) -> Column:
+    return F.pmod(F.xxhash64(F.col(value).cast("bigint")), block_count).cast("int")
+
+
+def _masks(value: str) -> list[Column]:
     """The bits that a value sets in each word, picked by six-bit slices of a second hash."""
-    picks = F.xxhash64(value, F.lit("bits"))
+    picks = F.xxhash64(F.col(value).cast("bigint"), F.lit("bits"))
 
     def bit(number: int) -> Column:
         place = F.shiftrightunsigned(picks, 6 * number).bitwiseAND(63).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-    return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(_WORDS)}
+    return [bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index in range(len(_WORDS))]
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The non-empty ``blocks`` of a filter that was sized to ``block_count`` blocks."""
+    """``ranges`` has the ``_words`` of all blocks of each ``_value_range`` that holds a value."""
 
-    blocks: DataFrame
-    block_count: int
+    ranges: DataFrame
 
     @staticmethod
     def build(rows: DataFrame, value: str) -> BloomFilter:
         """Summarise the non-null values of a column."""
-        values = rows.where(F.col(value).isNotNull())
-        block_count = values.count() // _VALUES_PER_BLOCK + 1
-        blocks = values.groupBy(_block(value, block_count).alias("block")).agg(
-            *(F.bit_or(mask).alias(word) for word, mask in _masks(value).items())
-        )
-        return BloomFilter(blocks, block_count)
+        values = rows.where(F.isnotnull(value)).select(value, _range(value))
+        block_count = F.ceil(F.least(F.count("*"), F.lit(1 << _RANGE_BITS)) / _VALUES_PER_BLOCK).cast("int")
+        sizes = checkpoint(values.groupBy("_value_range").agg(block_count.alias("_blocks")))
+
+        masks = (mask.alias(word) for word, mask in zip(_WORDS, _masks(value), strict=True))
+        sized = values.join(broadcast_if_small(sizes, sizes.count()), "_value_range")
+        filled = sized.select("_value_range", _block(value, F.col("_blocks")).alias("block"), *masks)
+        every_block = sizes.selectExpr("_value_range", "explode(sequence(0, _blocks - 1)) as block")
+        words = F.array(*(F.zeroifnull(F.bit_or(word)) for word in _WORDS)).alias("words")
+        blocks = union_all([filled, every_block]).groupBy("_value_range", "block").agg(words)
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("block", "words")))["words"])
+        return BloomFilter(blocks.groupBy("_value_range").agg(in_order.alias("_words")).orderBy("_value_range"))
 
     def screen(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the boolean ``name``, which is false only if the row's ``value`` is certainly absent."""
-        located = rows.withColumn("_block", _block(value, self.block_count))
-        blocks = broadcast_if_small(self.blocks.withColumnRenamed("block", "_block"), self.block_count)
-        bit_missing = any_of(F.col(word).bitwiseAND(mask) != mask for word, mask in _masks(value).items())
-        return located.join(blocks, "_block", "left").select(*rows.columns, holds(~bit_missing).alias(name))
+        """Add the boolean ``name``, which is false only if the row's ``value`` is certainly absent.
+
+        Only the ranges that the rows touch are read. They are broadcast if their size in bytes allows it.
+        """
+        needed = checkpoint(TouchedKeys(rows.select(_range(value)), "_value_range").rows_of(self.ranges))
+        size = needed.agg(F.zeroifnull(F.sum(8 * F.size("_words") + _BYTES_PER_ROW))).first()[0]
+        if size <= setting(rows.sparkSession, MAX_BROADCAST_BYTES):
+            needed = F.broadcast(needed)
+        first_word = _block(value, F.floor(F.size("_words") / len(_WORDS))) * len(_WORDS)
+        words = (F.get("_words", first_word + index) for index in range(len(_WORDS)))
+        bit_missing = any_of(word.bitwiseAND(mask) != mask for word, mask in zip(words, _masks(value), strict=True))
+        located = rows.select("*", _range(value)).join(needed, "_value_range", "left")
+        return located.select(*rows.columns, holds(~bit_missing).alias(name))

@@ -145,6 +145,7 @@ def model_sizes_by_load(landing: DataFrame) -> DataFrame:
 
     A file that lowers an order's first sequence number puts the order into further cuts of the
     point-in-time mart. Each of those rows appears once both that file and the cut's batch are loaded.
+    So each batch is credited with its final size, and only rows that late files brought are moved on.
     """
     cuts, changes = batch_cuts(landing), applied_changes(landing, "op", "order_id", "customer_id")
     customers = changes.groupBy("customer_id").agg(F.min("source_file").alias("source_file"))
@@ -153,12 +154,11 @@ def model_sizes_by_load(landing: DataFrame) -> DataFrame:
         .groupBy("source_file", "from_cut", "to_cut")
         .agg(*(F.sum(model).alias(model) for model in MODELS))
     )
-    as_of_rows = cuts.expand(effects.where("from_cut < to_cut").repartition(shuffle_partitions(landing.sparkSession)))
-    additions = [
-        landing.select("source_file").distinct(),
-        effects.drop(ORDER_AS_OF),
-        as_of_rows.select(F.greatest("source_file", "batch").alias("source_file"), ORDER_AS_OF),
-    ]
+    entries = effects.where("from_cut < to_cut").select("source_file", "from_cut", "to_cut", ORDER_AS_OF)
+    delayed = _late_entries(entries, cuts).selectExpr(
+        f"stack(2, batch, -{ORDER_AS_OF}, source_file, {ORDER_AS_OF}) as (source_file, {ORDER_AS_OF})"
+    )
+    additions = [landing.select("source_file").distinct(), effects.drop(ORDER_AS_OF), _per_cut(entries, cuts), delayed]
     files = (
         union_all(additions)
         .groupBy(F.col("source_file").alias("batch"))
@@ -168,6 +168,28 @@ def model_sizes_by_load(landing: DataFrame) -> DataFrame:
     return sizes.unpivot("batch", list(MODELS), "model_name", "row_count")
 
 
+def _per_cut(entries: DataFrame, cuts: BatchCuts) -> DataFrame:
+    """Each batch's final rows in the point-in-time mart: a running sum of what starts and ends at each cut."""
+    steps = entries.selectExpr(f"stack(2, from_cut, {ORDER_AS_OF}, to_cut, -{ORDER_AS_OF}) as (cut_no, step)")
+    at_cuts = cuts.table.join(steps.groupBy("cut_no").agg(F.sum("step").alias("step")), "cut_no", "left")
+    sizes = ordered.along(at_cuts, ["cut_no"], **{ORDER_AS_OF: ordered.total("step")})
+    return sizes.select(F.col("batch").alias("source_file"), ORDER_AS_OF)
+
+
+def _with_reach(rows: DataFrame, cuts: BatchCuts) -> DataFrame:
+    """Add ``reach``: the last cut among the batches that were loaded before a row's ``source_file``."""
+    reaches = ordered.in_order(cuts.table, [], ["batch"]).calculate(reach=ordered.highest("cut_no", ordered.EARLIER))
+    by_file = reaches.rows().selectExpr("batch as source_file", "reach")
+    return rows.join(broadcast_if_small(by_file, cuts.count), "source_file")
+
+
+def _late_entries(entries: DataFrame, cuts: BatchCuts) -> DataFrame:
+    """Repeat each range of cuts for the batches in it that were loaded before its ``source_file``."""
+    late = _with_reach(entries, cuts).withColumn("to_cut", F.least("to_cut", F.zeroifnull(F.col("reach") + 1)))
+    spread = late.where("from_cut < to_cut").repartition(shuffle_partitions(entries.sparkSession))
+    return cuts.expand(spread).where("batch < source_file")
+
+
 def _order_additions(changes: DataFrame, cuts: BatchCuts) -> DataFrame:
     """Per order and file, the rows added to each model; to the point-in-time mart, per cut of a range."""
     visits = changes.groupBy("order_id", "source_file").agg(
@@ -283,12 +305,11 @@ def _steps_in_doubt(changes: DataFrame, cuts: BatchCuts) -> DataFrame:
     cuts can be restated. Most orders have none. A change that is not late hides all before it, from
     its cut on; their deletes live on in ``delete_file``, the first file that has one so far.
     """
-    reaches = ordered.in_order(cuts.table, [], ["batch"]).calculate(reach=ordered.highest("cut_no", ordered.EARLIER))
     steps = (
         cuts.locate(changes)
         .groupBy("order_id", "source_file", "from_cut")
         .agg(F.max(F.struct("tx_seq", "status", "amount")).alias("latest"), F.bool_or(is_delete()).alias("deletes"))
-        .join(broadcast_if_small(reaches.rows().selectExpr("batch as source_file", "reach"), cuts.count), "source_file")
+        .transform(_with_reach, cuts)
     )
     from_cut, per_order = F.col("from_cut"), Window.partitionBy("order_id")
     is_late = from_cut <= F.col("reach")

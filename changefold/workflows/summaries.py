@@ -1,11 +1,10 @@
-"""Keeping sketches and filters between runs."""
+"""Keeping sketches between runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.operators.bloom import BloomFilter
 from changefold.plans.estimates import id_sketches
-from changefold.sinks.warehouse import Version, Warehouse
+from changefold.sinks.warehouse import Warehouse
 
 ID_SKETCHES = "id_sketches"
 
@@ -25,16 +24,3 @@ def sketch_new_files(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
     draft.append(ID_SKETCHES, id_sketches(landing))
     draft.commit()
     return draft.read(ID_SKETCHES)
-
-
-def save_filter(warehouse: Warehouse, name: str, bloom: BloomFilter) -> None:
-    """Store a Bloom filter under a name."""
-    draft = warehouse.draft()
-    draft.replace(name, bloom.blocks)
-    draft.marks[f"block_count:{name}"] = bloom.block_count
-    draft.commit()
-
-
-def load_filter(version: Version, name: str) -> BloomFilter:
-    """The Bloom filter that was stored under a name."""
-    return BloomFilter(version.read(name), version.marks[f"block_count:{name}"])

@@ -5,12 +5,16 @@ import re
 import pytest
 
 from changefold.jobs import analysis, feed, publish, state
+from changefold.operators.as_of import BatchCuts
+from changefold.operators.bloom import BloomFilter
 from changefold.operators.keyed import broadcast_if_small
 from changefold.operators.lookup import TouchedKeys
-from changefold.plans import files, log, models
-from changefold.session import MAX_BROADCAST_ROWS
+from changefold.plans import batches, files, log, models
+from changefold.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, checkpoint
 from changefold.sinks.warehouse import Warehouse
 from changefold.sources.tables import read_change_files, read_landing, read_table
+from tests.comparing import column
+from tests.feeds import change, landed, landing_table
 
 
 @pytest.fixture
@@ -83,3 +87,22 @@ def test_a_preview_shuffles_only_copies_of_the_offered_changes(spark, sample, pl
     ledger, offered = read_table(spark, sample, "load_ledger"), spark.range(9).toDF("tx_seq")
     plan = plan_of(files.applied_files(read_change_files(spark, sample), ledger, offered))
     assert shuffle_keys(plan) == ["_groupingexpression", "tx_seq"]
+
+
+def test_the_audit_backfill_expands_only_what_late_files_brought(spark, monkeypatch):
+    by_file = {f"file_{number:03}": [change(10 * number, "I", number)] for number in range(300)}
+    by_file["file_299"].append(change(2965, "I", 1000))
+    expand, expanded = BatchCuts.expand, []
+    monkeypatch.setattr(BatchCuts, "expand", lambda *given: expanded.append(expand(*given)) or expanded[-1])
+    sizes = batches.model_sizes_by_load(landing_table(spark, landed(**by_file)))
+    assert [rows.count() for rows in expanded] == [2]
+    assert column(sizes.where("model_name = 'dm_order_as_of'"), "row_count")[-2:] == [299 * 150, 301 * 150 + 3]
+
+
+def test_only_the_touched_ranges_of_a_large_filter_are_broadcast(new_session, plan_of):
+    session = new_session(as_if_large=True)
+    session.conf.set(MAX_BROADCAST_BYTES, "50000")
+    bloom = BloomFilter(checkpoint(BloomFilter.build(session.range(0, 2_000_000, 10), "id").ranges))
+    recent, scattered = session.range(1_990_000, 2_010_000), session.range(0, 2_000_000, 1000)
+    assert shuffle_keys(plan_of(bloom.screen(recent, "id", "maybe"))) == []
+    assert "Broadcast" not in plan_of(bloom.screen(scattered, "id", "maybe"))
