@@ -1,20 +1,23 @@
 """How likely a newly inserted order is to be deleted later.
 
-A logistic regression on what the insert says: the amount, the time of day, and how often the same
-customer's other orders were deleted.
+A logistic regression on what the insert says: the amount's rank, the time of day, and how often the
+same customer's other orders were deleted.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from changefold.functions.compare import holds
+from changefold.functions.search import count_below
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
 from changefold.operators.keyed import broadcast_if_small
@@ -44,13 +47,16 @@ def labelled_openings(landing: DataFrame) -> DataFrame:
     return inserted.select("order_id", *(f"first.{name}" for name in known), "was_deleted")
 
 
-def _features() -> dict[str, Column]:
-    """Amounts are capped so that a few absurd ones don't set the slope. Unknown values read as 0."""
-    log_amount = F.log1p(F.least(F.greatest(F.col("amount").cast("double"), F.lit(0.0)), F.lit(1e4)))
+def _features(amount_steps: Sequence[str]) -> dict[str, Column]:
+    """An amount counts by its decile among the training orders, so neither its scale nor a few absurd ones matter.
+
+    Unknown values read as 0.
+    """
+    percentile = count_below(F.col("amount").cast("double"), amount_steps, DoubleType())
     day_part = F.floor(F.hour("changed_at") / _DAY_PART_HOURS) * _DAY_PART_HOURS
     features = {
-        "log_amount": log_amount,
-        "no_amount": ~holds(F.col("amount") > 0),
+        "amount_decile": percentile / 10,
+        "no_amount": F.isnull("amount"),
         "customer_risk": F.col("customer_risk"),
         **{f"from_hour_{hour}": day_part == hour for hour in range(0, 24, _DAY_PART_HOURS)},
     }
@@ -74,6 +80,8 @@ class DeletionModel:
     base_rate: float
     intercept: float
     weights: dict[str, float]
+    amount_steps: Sequence[str]
+    """The percentiles of the training orders' amounts."""
     customers: DataFrame
 
     @staticmethod
@@ -90,12 +98,14 @@ class DeletionModel:
         tallies = tallies.where("customer_id is not null")
         customers = tallies.groupBy("customer_id").agg(_customer_risk(F.sum("orders"), F.sum("deleted"), base_rate))
         if not 0 < deleted < orders:
-            return DeletionModel(base_rate, _log_odds(base_rate), {}, customers)
+            return DeletionModel(base_rate, _log_odds(base_rate), {}, [], customers)
 
         # An order's own outcome must not leak into its features, so it sees the other folds only.
         elsewhere = [F.sum(name).over(Window.partitionBy("customer_id")) - F.col(name) for name in outcomes]
         risks = tallies.select("customer_id", "fold", _customer_risk(*elsewhere, base_rate))
-        features = _features()
+        percentiles = F.percentile_approx("amount", [step / 100 for step in range(1, 100)])
+        amount_steps = [str(amount) for amount in training.agg(percentiles).first()[0] or ()]
+        features = _features(amount_steps)
         # Orders with about the same features become one weighted example. That bounds the examples,
         # so the optimiser's many passes don't grow with the data.
         tenths = F.array(*(F.rint(value * 10) / 10 for value in features.values())).alias("features")
@@ -109,12 +119,12 @@ class DeletionModel:
         # The penalty acts as a fixed prior: it matters with few orders and fades with many.
         fitted = LogisticRegression(weightCol="count", regParam=30 / orders, maxIter=30, tol=1e-5).fit(examples)
         weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-        return DeletionModel(base_rate, fitted.intercept, weights, customers)
+        return DeletionModel(base_rate, fitted.intercept, weights, amount_steps, customers)
 
     def save(self, draft: Draft) -> None:
         """Store the model with a draft's other tables."""
         draft.replace(_CUSTOMER_RISK, self.customers)
-        draft.marks[_PARAMETERS] = {"base_rate": self.base_rate, "intercept": self.intercept, "weights": self.weights}
+        draft.marks[_PARAMETERS] = {name: value for name, value in vars(self).items() if name != "customers"}
 
     @staticmethod
     def load(version: Version) -> DeletionModel:
@@ -123,7 +133,7 @@ class DeletionModel:
 
     def score(self, inserts: DataFrame) -> DataFrame:
         """Add ``delete_probability`` to rows that have ``customer_id``, ``amount`` and ``changed_at``."""
-        features = _features()
+        features = _features(self.amount_steps)
         log_odds = sum((weight * features[name] for name, weight in self.weights.items()), F.lit(self.intercept))
         known = inserts.join(broadcast_if_small(self.customers, self.customers.count()), "customer_id", "left")
         return known.select(*inserts.columns, (1 / (1 + F.exp(-log_odds))).alias("delete_probability"))

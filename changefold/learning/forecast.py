@@ -1,19 +1,26 @@
 """Forecasting a week of hourly change volume.
 
-An hour's forecast is the product of three things learned from the preceding weeks: the level of its
-weekday, the growth from week to week, and its hour's share of a day. Levels and growth are medians,
-so that one peak day does not come back as a forecast. Shares are pooled over all days, which
-averages away the noise that repeating last week would copy.
+An hour's forecast is the product of three things learned from all preceding weeks: the level of its
+weekday, the growth from week to week, and its hour's share of the day. Levels and growth are medians,
+so that one peak day does not come back as a forecast.
+
+There are three methods. ``daily_shape`` pools the shares of all days, which averages away noise;
+``weekly_shape`` gives every hour of the week its own; and ``week_before`` just repeats that week. Each is
+tried on the last known week, and the one that does best there makes the forecast.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changefold.functions.measures import hour_start, hours
+from changefold.functions.measures import hour_start, hours, seconds_between
 from changefold.plans.log import applied_changes
+from changefold.session import checkpoint
 
 WEEK_HOURS = 168
-_TRAINING_WEEKS = 3
+# A tie goes to the method that averages most.
+_METHODS = ("daily_shape", "weekly_shape", "week_before")
 
 
 def hourly_counts(landing: DataFrame) -> DataFrame:
@@ -25,42 +32,62 @@ def hourly_counts(landing: DataFrame) -> DataFrame:
 def forecast_week(counts: DataFrame, held_out: bool = False) -> DataFrame:
     """Forecast the 168 hours after the last of ``counts``, or if ``held_out`` the 168 that end with it.
 
-    Returns ``hour_start``, ``actual_changes``, ``forecast_changes`` and the count a ``week_before``.
-    Only hours before the forecast week are learned from.
+    Returns ``hour_start``, ``actual_changes``, ``forecast_changes``, its ``method``, and the count a
+    ``week_before``. Only hours before the forecast week are learned from.
     """
-    last_hour = F.max("hour_start") + hours(0 if held_out else WEEK_HOURS)
-    back = F.col("hours_back")
-    calendar = (
-        counts.agg(last_hour.alias("last_hour"))
-        .where("last_hour is not null")
-        .withColumn("hours_back", F.explode(F.sequence(F.lit(0), F.lit((_TRAINING_WEEKS + 1) * WEEK_HOURS - 1))))
-        .select(
-            (F.col("last_hour") - hours(back)).alias("hour_start"),
-            F.floor(back / WEEK_HOURS).alias("weeks_back"),
-            (F.floor(back / 24) % 7).alias("day"),
-            (back % 24).alias("hour"),
-        )
+    last_hour = counts.agg(F.max("hour_start") + hours(0 if held_out else WEEK_HOURS)).scalar()
+    hours_back = (seconds_between(F.col("hour_start"), last_hour) / 3600).cast("bigint").alias("hours_back")
+    candidates = checkpoint(_candidates(checkpoint(counts.select(hours_back, "changes"))))
+
+    trial = [F.round(F.sum(F.abs(F.col(method) - F.col("changes"))), 6) for method in _METHODS]
+    best = F.array_position(F.array(*trial), F.least(*trial)).cast("int")
+    chosen = candidates.where("week = 1").agg(best).scalar()
+    return candidates.where("week = 0").select(
+        (last_hour - hours(F.col("hours_back"))).alias("hour_start"),
+        F.col("changes").alias("actual_changes"),
+        F.round(F.element_at(F.array(*_METHODS), chosen), 6).alias("forecast_changes"),
+        F.element_at(F.lit(list(_METHODS)), chosen).alias("method"),
+        "week_before",
+    ).dropna(subset="hour_start")
+
+
+def _candidates(counts: DataFrame) -> DataFrame:
+    """What each method says for every hour of ``week`` 0 and of ``week`` 1, knowing only the weeks further back."""
+    calendar = {
+        "weeks_back": F.expr(f"hours_back div {WEEK_HOURS}"),
+        "day": F.expr("hours_back div 24 % 7"),
+        "hour": F.col("hours_back") % 24,
+    }
+    known = counts.withColumns(calendar).withColumn("week", F.explode(F.lit([0, 1]))).where("weeks_back > week")
+    by_hour = known.groupBy("week", "day", "hour").agg(
+        F.sum("changes").alias("seen"), F.sum(F.expr("if(weeks_back = week + 1, changes, 0)")).alias("week_before")
     )
-    # From here on there are four weeks of hours, however large the log is.
-    grid = calendar.join(counts, "hour_start", "left").fillna(0, ["changes"])
-    seen, day_total = F.when(F.col("weeks_back") > 0, F.col("changes")), F.col("day_total")
-
-    def week_before(value: Column) -> Column:
-        return F.lead(value).over(Window.partitionBy("day", "hour").orderBy("weeks_back"))
-
-    everything = Window.partitionBy()
-    growth = F.least(F.greatest(F.coalesce(F.median("ratio").over(everything), F.lit(1.0)), F.lit(0.5)), F.lit(2.0))
-    level = F.median(day_total * F.pow("growth", "weeks_back")).over(Window.partitionBy("day"))
-    share = F.try_divide(F.sum(seen).over(Window.partitionBy("hour")), F.sum(seen).over(everything))
-    return (
-        grid.withColumn("day_total", F.nullifzero(F.sum(seen).over(Window.partitionBy("weeks_back", "day"))))
-        .withColumns({"ratio": day_total / week_before(day_total), "week_before": week_before(F.col("changes"))})
-        .withColumn("growth", growth)
-        .withColumn("forecast_changes", F.coalesce(level * share, F.lit(0.0)))
-        .where("weeks_back = 0")
-        .select("hour_start", F.col("changes").alias("actual_changes"), "forecast_changes", "week_before")
+    two_weeks = counts.sparkSession.range(2 * WEEK_HOURS).toDF("hours_back").withColumns(calendar)
+    grid = (
+        two_weeks.withColumnRenamed("weeks_back", "week")
+        .join(counts, "hours_back", "left")
+        .join(by_hour, ["week", "day", "hour"], "left")
+        .join(_levels(known), ["week", "day"], "left")
+        .fillna(0)
     )
 
+    def seen_per(*period: str) -> Column:
+        return F.sum("seen").over(Window.partitionBy("week", *period))
+
+    shares = {"daily_shape": (seen_per("hour"), seen_per()), "weekly_shape": (F.col("seen"), seen_per("day"))}
+    return grid.withColumns({name: F.col("level") * F.zeroifnull(F.try_divide(*of)) for name, of in shares.items()})
+
+
+def _levels(known: DataFrame) -> DataFrame:
+    """The expected total of each ``day`` of each ``week``, from the days that had changes."""
+    days = known.groupBy("week", "day", F.expr("weeks_back - week as age")).agg(F.sum("changes").alias("total"))
+    back_in_time = Window.partitionBy("week", "day").orderBy("age")
+    weeks_apart = F.lead("age").over(back_in_time) - F.col("age")
+    ratio = F.pow(F.col("total") / F.lead("total").over(back_in_time), 1 / weeks_apart)
+    growth = F.coalesce(F.median("ratio").over(Window.partitionBy("week")), F.lit(1.0))
+    carried_on = days.withColumn("ratio", ratio).withColumn("level", F.col("total") * F.pow(growth, "age"))
+    return carried_on.where(F.col("level") < math.inf).groupBy("week", "day").agg(F.median("level").alias("level"))
+
 
 def errors(tested: DataFrame) -> DataFrame:
     """One row: the mean absolute error of a held-out forecast, and that of repeating the week before."""

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +116,18 @@ def test_the_deletion_model_beats_the_base_rate_and_the_amount_on_held_out_order
     assert 0 < deletion.DeletionModel.load(warehouse.live()).score(unknown).first().delete_probability < 1
 
 
+def test_the_deletion_model_tells_large_amounts_apart(spark):
+    draw = random.Random(3)
+    amounts = [draw.randint(10_000, 500_000) for _ in range(3000)]
+    rows = [(n, n, Decimal(amount), START, draw.random() < amount / 600_000) for n, amount in enumerate(amounts)]
+    schema = "order_id long, customer_id long, amount decimal(10,2), changed_at timestamp_ntz, was_deleted boolean"
+    orders = local_table(spark, rows, schema)
+    scored = deletion.DeletionModel.fit(orders.where("order_id >= 600")).score(orders.where("order_id < 600")).collect()
+    outcomes = [row.was_deleted for row in scored]
+    by_amount = roc_area(outcomes, [row.amount for row in scored])
+    assert roc_area(outcomes, [row.delete_probability for row in scored]) > by_amount - 0.005 > 0.7
+
+
 def test_the_deletion_model_copes_with_only_one_outcome(spark):
     orders = deletion.labelled_openings(landing_table(spark, landed(a=[change(n, "I", n) for n in range(9)])))
     chances = column(deletion.DeletionModel.fit(orders).score(orders), "delete_probability")
@@ -149,6 +162,28 @@ def test_the_forecast_ignores_a_peak_day_and_the_week_it_is_tested_on(spark):
     assert predicted == pytest.approx([usual(hour) for hour in range(504, 672)])
 
 
+def evenings_at_weekends(hour):
+    peak = range(9, 17) if hour // 24 % 7 < 5 else range(18, 23)
+    return 20 if hour % 24 in peak else 2
+
+
+@pytest.mark.parametrize(
+    ("volume", "weeks", "method"),
+    [
+        (evenings_at_weekends, 4, "weekly_shape"),
+        (lambda hour: 3 ** (hour // 168), 5, "daily_shape"),
+        (lambda hour: 50 if hour // 168 in (6, 7) else 5, 10, "daily_shape"),
+        (lambda hour: evenings_at_weekends(hour + 5 * (hour >= 3 * 168)), 6, "week_before"),
+    ],
+    ids=["weekend_shape", "threefold_growth", "two_odd_weeks_in_a_long_history", "a_new_shape"],
+)
+def test_the_forecast_follows_a_regular_history_exactly(spark, volume, weeks, method):
+    counts = [(START + timedelta(hours=hour), volume(hour)) for hour in range(168 * weeks)]
+    week = forecast.forecast_week(local_table(spark, counts, "hour_start timestamp_ntz, changes long"), held_out=True)
+    assert forecast.errors(week).first().forecast_error == 0
+    assert column(week, "method") == [method] * 168
+
+
 def test_planted_odd_batches_are_the_unusual_ones(spark):
     draw, numbers = random.Random(13), iter(range(1_000, 100_000))
 
