@@ -3,28 +3,39 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changefold.functions.keys import record_key
 from changefold.operators.keyed import union_all
 from changefold.plans import files
+from changefold.plans.outcomes import outcomes_by_load
+from changefold.plans.runs import HISTORY_RUNS
 from changefold.quality.suite import OnRed, warn
 from changefold.schema import (
+    AUDIT,
+    AUDIT_SCHEMA,
     DIM_ORDER,
     LANDING,
     LANDING_COLUMNS,
     LEDGER,
+    MODELS,
     QUARANTINE,
     RAW_LANDING,
+    REQUIRED_FIELDS,
+    STAMPS,
     STATE_COLUMNS,
     STATE_SCHEMA,
 )
+from changefold.session import checkpoint, local_table
 from changefold.sinks.warehouse import Warehouse
-from changefold.sources.change_files import with_types
+from changefold.sources.change_files import is_unusable, records_from_texts, with_types
 from changefold.sources.incoming import IncomingFolder
 from changefold.sources.tables import read_change_files, read_table
 from changefold.workflows.adopt import adopt
 from changefold.workflows.landing import land_next, land_typed
 from changefold.workflows.load import load
+from changefold.workflows.marts import model_size
+from changefold.workflows.report import publish_sections
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +117,47 @@ def load_queue_end_to_end(
     warehouse = Warehouse(spark, warehouse_dir)
     list(_three_runs(warehouse, data_dir, on_red))
     return warehouse.live().read_or_empty(DIM_ORDER, STATE_SCHEMA).select(*STATE_COLUMNS)
+
+
+def audit_and_export_every_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, on_red: OnRed = warn
+) -> DataFrame:
+    """Make the three runs of ``load_queue_end_to_end``, and show that each one's audit and export agree.
+
+    One row per run and model, with its count in the latest audit and the count read back from the
+    export. A run that finds nothing to load leaves both as they were.
+    """
+    warehouse, counts = Warehouse(spark, warehouse_dir), []
+    for run_no in _three_runs(warehouse, data_dir, on_red):
+        audit, export = warehouse.live().read_or_empty(AUDIT, AUDIT_SCHEMA), _exports_of(warehouse).live()
+        audited = dict(audit.groupBy("model_name").agg(F.max_by("row_count", "loaded_at")).collect())
+        counts += [(run_no, name, audited.get(name, 0), export.number and model_size(export, name)) for name in MODELS]
+    return local_table(spark, counts, "run_no bigint, model_name string, audit_rows bigint, exported_rows bigint")
+
+
+def run_history_with_outcomes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Work out what every load of the ledger did, without replaying them, and report the last twelve.
+
+    One row per load: its file's usable records by op, apart from those ``redelivered`` after a loaded
+    file of a lesser name, and the ``fact_rows`` and ``orders_open`` that it left. All are stored as
+    ``load_history``, and the report goes to ``report`` in the warehouse.
+    """
+    warehouse, ledger = Warehouse(spark, warehouse_dir), read_table(spark, data_dir, "load_ledger")
+    loaded = read_change_files(spark, data_dir).join(ledger, "source_file", "left_semi")
+    records = with_types(records_from_texts(loaded)).select(*STAMPS, *REQUIRED_FIELDS, is_unusable().alias("is_bad"))
+    history = warehouse.save("load_history", outcomes_by_load(checkpoint(records).where("not is_bad"), ledger))
+    latest = history.orderBy(F.desc("run_no")).limit(HISTORY_RUNS)
+    publish_sections(Warehouse(spark, f"{warehouse.root}/report"), {"run_history": latest})
+    return history
+
+
+def check_folder_against_ledger(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check the incoming folder before a rebuild, and store what is wrong as ``folder_problems``.
+
+    One row per file with a ``problem``. A ``missing_file`` is in the ledger but gone, so the landing table
+    cannot be rebuilt. A file that doesn't end in ``.csv`` is ``never_picked_up``. A file with records is
+    ``resent`` if it equals, byte for byte, the ``original_file`` of a lesser name.
+    """
+    contents = IncomingFolder.unpack(read_table(spark, data_dir, "change_files")).contents()
+    problems = files.folder_problems(contents, read_table(spark, data_dir, "load_ledger"))
+    return Warehouse(spark, warehouse_dir).save("folder_problems", problems)

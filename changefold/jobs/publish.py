@@ -14,6 +14,8 @@ from changefold.schema import (
     FACT,
     LANDING,
     MARTS,
+    OPEN_ORDERS,
+    ORDER_AS_OF,
     PUBLISHED_TABLES,
     STATE_COLUMNS,
     STATE_SCHEMA,
@@ -26,7 +28,20 @@ from changefold.workflows.bad_files import publish_while_green
 from changefold.workflows.build import Mode, build, publish
 from changefold.workflows.marts import control_totals, register_views
 from changefold.workflows.records import record_audit
-from changefold.workflows.report import publish_report, report_entries
+from changefold.workflows.report import publish_report, publish_sections, relations_of, report_entries, sample_sections
+
+# The leading columns of each layer of a build, which its sample is sorted by.
+_LAYER_KEYS = {
+    "landing": ("source_file", "row_num"),
+    "stage": ("record_key",),
+    "change": ("record_key",),
+    "current": ("order_id",),
+    FACT: ("tx_seq",),
+    DIM_ORDER: ("order_key",),
+    DIM_CUSTOMER: ("customer_key",),
+    OPEN_ORDERS: ("order_id",),
+    ORDER_AS_OF: ("batch", "order_id"),
+}
 
 
 def _draft_over_stored(spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str) -> Draft:
@@ -188,3 +203,25 @@ def publish_run_report(spark: SparkSession, data_dir: str, warehouse_dir: str |
         run_log=read_table(spark, data_dir, "run_log"),
     )
     return report_entries(report)
+
+
+def sample_every_layer(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, on_red: OnRed = warn
+) -> DataFrame:
+    """Run a build, and publish the first 120 rows of each of its nine layers for the status report.
+
+    The samples go to ``report`` in the warehouse as JSON, with all their columns, even if the build is held
+    back. Returns their rows with the ``row_key`` that they are sorted by, and an order's main values.
+    """
+    warehouse, landing = Warehouse(spark, warehouse_dir), read_landing(spark, data_dir)
+    built = build(warehouse, landing)
+    built.checks.tell(on_red)
+    sections = sample_sections(relations_of(built.tables, landing))
+    report = publish_sections(Warehouse(spark, f"{warehouse.root}/report"), sections)
+    samples = union_all(
+        report.read(f"sample_{layer}").withColumns(
+            {"layer": F.lit(layer), "row_key": F.when(F.isnotnull(key[-1]), F.concat_ws(":", *key))}
+        )
+        for layer, key in _LAYER_KEYS.items()
+    )
+    return samples.select("layer", "sample_no", "row_key", "order_id", "status", "amount", "is_deleted")

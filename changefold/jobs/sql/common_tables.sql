@@ -84,4 +84,8 @@ typed_records as (
         } as typed
         from records
     )
+),
+usable_records as (
+    select * from typed_records
+    where bad_fields is null and op is not null and order_id is not null and tx_seq is not null
 )

@@ -1,7 +1,5 @@
 with kept as (
-    select distinct on (tx_seq) * from typed_records
-    where bad_fields is null and op is not null and order_id is not null and tx_seq is not null
-    order by tx_seq, source_file, row_num
+    select distinct on (tx_seq) * from usable_records order by tx_seq, source_file, row_num
 )
 select order_id,
     unnest(arg_max({customer_id: customer_id, status: status, amount: amount, changed_at: changed_at}, tx_seq)),

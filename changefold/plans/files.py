@@ -10,7 +10,7 @@ from changefold.operators.keyed import broadcast_if_small, union_all
 from changefold.operators.lookup import TouchedKeys
 from changefold.schema import CHANGE_FIELDS, STAMPS
 from changefold.session import checkpoint
-from changefold.sources.change_files import is_unusable, records_from_texts, with_types
+from changefold.sources.change_files import SUFFIX, is_unusable, records_from_texts, with_types
 
 
 def queue(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -76,3 +76,20 @@ def header_drift(files: DataFrame) -> DataFrame:
         *(F.when(F.size(found) > 0, F.array_join(found, ",")).alias(name) for name, found in lists.items()),
         (F.array_intersect(names, expected) != F.array_intersect(expected, names)).alias("reordered"),
     )
+
+
+def folder_problems(contents: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files that the ledger misses, that no load will pick up, or that repeat another one whole."""
+    name, text = F.col("file_name"), F.col("file_text")
+    has_records = name.endswith(SUFFIX) & text.rlike(r"\n(?!\r?\n|\z)")
+    present = checkpoint(contents.select(name, F.when(has_records, F.sha2(text, 256)).alias("digest")))
+    originals = checkpoint(present.dropna().groupBy("digest").agg(F.min(name).alias("original_file")))
+    listed = ledger.select(F.concat("source_file", F.lit(SUFFIX)).alias("file_name"), "load_no")
+    resent = present.join(originals, "digest").where("original_file < file_name")
+    problems = {
+        "missing_file": listed.join(present, "file_name", "left_anti"),
+        "never_picked_up": present.where(~name.endswith(SUFFIX)),
+        "resent": resent.join(listed, "file_name", "left"),
+    }
+    found = union_all(rows.withColumn("problem", F.lit(problem)) for problem, rows in problems.items())
+    return found.select("file_name", "problem", "original_file", "load_no")

@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from changefold.operators.keyed import union_all
 from changefold.plans import models, runs
 from changefold.plans.files import annotated_queue
+from changefold.plans.log import stage
 from changefold.schema import (
     AUDIT,
     AUDIT_SCHEMA,
+    CHANGE_LOG,
     DIM_ORDER,
     FACT,
+    LANDING,
     OPEN_ORDERS,
     ORDER_AS_OF,
+    ORDER_STATE,
     PUBLISHED_SCHEMAS,
     RUN_LOG,
     RUN_LOG_SCHEMA,
+    RUN_OUTCOMES,
+    RUN_OUTCOMES_SCHEMA,
 )
 from changefold.session import concurrently, local_table
 from changefold.sinks.warehouse import Version, Warehouse
@@ -31,15 +37,47 @@ _SUMMARY_SCHEMA = (
 )
 
 
+def relations_of(version: Version, landing: DataFrame | None = None) -> dict[str, DataFrame]:
+    """A version's published tables, and the working layers that it has. ``landing`` is by default its own."""
+    relations = {name: version.read_or_empty(name, schema) for name, schema in PUBLISHED_SCHEMAS.items()}
+    working = {"landing": LANDING, "change": CHANGE_LOG, "current": ORDER_STATE}
+    relations |= {layer: version.read(name) for layer, name in working.items() if name in version}
+    if landing is not None:
+        relations["landing"] = landing
+    if "landing" in relations:
+        relations["stage"] = stage(relations["landing"])
+    return relations
+
+
+def sample_sections(relations: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """A section ``sample_<name>`` for each of some relations, and for both marts over the published ones."""
+    # The point-in-time mart sorts by batch first, so its sample lies within its first batches.
+    marts = {
+        OPEN_ORDERS: models.open_orders(relations[DIM_ORDER]),
+        ORDER_AS_OF: models.first_batches_as_of(relations[FACT], runs.SAMPLE_ROWS),
+    }
+    return {f"sample_{name}": runs.sample(rows) for name, rows in {**relations, **marts}.items()}
+
+
+def publish_sections(target: Warehouse, sections: Mapping[str, DataFrame]) -> Version:
+    """Replace some sections of a report, and leave the others."""
+    draft = target.draft()
+    writes = (partial(draft.replace, name, rows, file_format="json") for name, rows in sections.items())
+    concurrently(target.spark, *writes)
+    draft.commit()
+    return draft
+
+
 def report_on(version: Version, incoming: IncomingFolder, target: Warehouse) -> Version:
     """Publish the report on one version of a warehouse and its incoming folder."""
     return publish_report(
         target,
-        {name: version.read_or_empty(name, schema) for name, schema in PUBLISHED_SCHEMAS.items()},
+        relations_of(version),
         files=incoming.files().listing(),
         ledger=read_ledger(version),
         audit=version.read_or_empty(AUDIT, AUDIT_SCHEMA),
         run_log=version.read_or_empty(RUN_LOG, RUN_LOG_SCHEMA),
+        outcomes=version.read_or_empty(RUN_OUTCOMES, RUN_OUTCOMES_SCHEMA),
     )
 
 
@@ -50,31 +88,29 @@ def publish_report(
     ledger: DataFrame,
     audit: DataFrame,
     run_log: DataFrame,
+    outcomes: DataFrame | None = None,
 ) -> Version:
     """Write the report to ``target`` as one JSON table per section, replacing the previous report.
 
-    ``tables`` holds the three published tables by name, and ``files`` lists the incoming folder. The
-    sections are ``summary``, ``row_counts``, ``files_loaded``, ``files_pending``, ``recent_audit``,
-    ``run_history`` and one ``sample_<model>`` per model.
+    ``tables`` holds the three published tables and any working layers by name, and ``files`` lists the
+    incoming folder. The sections are ``summary``, ``row_counts``, ``files_loaded``, ``files_pending``,
+    ``recent_audit``, a ``sample_<name>`` of each table and mart, and ``run_history``, which also shows
+    the ``outcomes`` of the loads if they are given.
     """
     spark, draft = target.spark, target.draft()
     write = partial(draft.replace, file_format="json")
-    # The point-in-time mart sorts by batch first, so its sample lies within its first batches.
-    marts = {
-        OPEN_ORDERS: models.open_orders(tables[DIM_ORDER]),
-        ORDER_AS_OF: models.first_batches_as_of(tables[FACT], runs.SAMPLE_ROWS),
-    }
+    history = runs.recent_runs(run_log)
     lists = {
         "files_loaded": ledger,
         "files_pending": annotated_queue(files, ledger),
         "recent_audit": runs.recent_audit(audit),
-        "run_history": runs.recent_runs(run_log),
-        **{f"sample_{name}": runs.sample(rows) for name, rows in {**tables, **marts}.items()},
+        "run_history": history if outcomes is None else history.join(outcomes, "run_id", "left"),
+        **sample_sections(tables),
     }
     last_redelivered = F.zeroifnull(F.max_by("redelivered_ignored", F.struct("run_at", "run_id")))
     sizes, orders, as_of_size, redelivered, *_ = concurrently(
         spark,
-        lambda: {name: rows.count() for name, rows in tables.items()},
+        lambda: {name: tables[name].count() for name in PUBLISHED_SCHEMAS},
         lambda: models.order_totals(tables[DIM_ORDER]).first(),
         lambda: models.order_as_of_size(tables[FACT]),
         lambda: run_log.where("failed = 0").agg(last_redelivered).first()[0],

@@ -33,7 +33,9 @@ def test_load_exports_and_reports(run, spark, inbox, tmp_path):
     assert column(Warehouse(spark, tmp_path / "export").read(DIM_ORDER), "order_id") == [10, 20]
     report = Warehouse(spark, tmp_path / "report").live()
     assert_rows(report.read("summary").drop("generated_at"), [(2, 1, "day_3", 2, 1, 1, 5, 1)])
-    assert column(report.read("run_history"), "loaded_file") == ["day_2"]
+    history = report.read("run_history").drop("run_id", "entry_no", "run_at", "run_action")
+    assert_rows(history, [("day_2", 38, 0, 2, 2, 1, 0, 1, 5, 1)])
+    assert [report.row_count(f"sample_{layer}") for layer in ("landing", "stage")] == [6, 6]
 
     assert "shipped" in run("sql --warehouse @/warehouse", "select status from dm_order_as_of where batch = 'day_2'")
     run("job batch_report --data @/warehouse --output @/batches")
