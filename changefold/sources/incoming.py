@@ -201,6 +201,6 @@ def _names_of(scan: DataFrame, folder: IncomingFolder) -> DataFrame:
     Spark's own list becomes a table inside the JVM, as handing every name to Python takes longer than listing.
     """
     spark = folder.spark
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     return DataFrame(listed, spark).selectExpr(folder.name_sql("substring_index(value, '/', -1)") + " as file_name")
