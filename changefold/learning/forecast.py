@@ -19,6 +19,7 @@ from changefold.plans.log import applied_changes
 from changefold.session import checkpoint
 
 WEEK_HOURS = 168
+_IDLE_SHARE = 0.05
 # A tie goes to the method that averages most.
 _METHODS = ("daily_shape", "weekly_shape", "week_before")
 
@@ -79,8 +80,13 @@ def _candidates(counts: DataFrame) -> DataFrame:
 
 
 def _levels(known: DataFrame) -> DataFrame:
-    """The expected total of each ``day`` of each ``week``, from the days that had changes."""
+    """The expected total of each ``day`` of each ``week``, from the days on which the feed really ran.
+
+    An outage, or a few stragglers dated before the feed began, says nothing about level or growth.
+    """
     days = known.groupBy("week", "day", F.expr("weeks_back - week as age")).agg(F.sum("changes").alias("total"))
+    mean_day = F.avg("total").over(Window.partitionBy("week"))
+    days = days.withColumn("mean_day", mean_day).where(F.col("total") > _IDLE_SHARE * F.col("mean_day"))
     back_in_time = Window.partitionBy("week", "day").orderBy("age")
     weeks_apart = F.lead("age").over(back_in_time) - F.col("age")
     ratio = F.pow(F.col("total") / F.lead("total").over(back_in_time), 1 / weeks_apart)
