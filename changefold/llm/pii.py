@@ -27,7 +27,7 @@ _CONTEXT_CHARS, _LONGEST_EXAMPLE = 24, 400
 
 
 def train_pii_model(
-    docs: DataFrame, text_column: str = "text", sampled_docs: int = 200, made_up: int = 1500
+    docs: DataFrame, text_column: str = "text", sampled_docs: int = 2000, made_up: int = 1500
 ) -> SemiMarkovModel:
     """Fit the model to ``made_up`` texts and to excerpts of at most ``sampled_docs`` documents, labelled by pattern."""
 
@@ -38,9 +38,10 @@ def train_pii_model(
                 if span.end - span.start <= _LONGEST_EXAMPLE:
                     yield (text[max(span.start - _CONTEXT_CHARS, 0) : span.end + _CONTEXT_CHARS],)
 
-    cued = docs.select(F.col(text_column).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
-    sample = cued.orderBy(F.xxhash64("text")).limit(sampled_docs).select(F.col("text").cast("binary"))
-    real = sorted(row.excerpt for row in map_rows(sample, excerpts, "excerpt string").collect())
+    texts = docs.select(F.col(text_column).cast("binary").alias("text"))
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(texts.count(), 1))) < sampled_docs)
+    found = map_rows(sample, excerpts, "excerpt string").distinct().orderBy("excerpt")
+    real = [row.excerpt for row in found.take(sampled_docs)]
     return fit_pii_model([*made_up_texts(made_up), *((text, pattern_spans(text)) for text in real)])
 
 
