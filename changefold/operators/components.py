@@ -7,7 +7,6 @@ never grows, and a chain of n nodes needs about log(n) passes rather than n.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changefold.operators import ordered
 from changefold.session import checkpoint
 
 
@@ -30,9 +29,8 @@ def _from_both_ends(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(pairs: DataFrame, node: str, neighbour: str) -> DataFrame:
-    """Hubs are common, so a node's neighbours are not assumed to fit in one task."""
-    neighbours = ordered.in_order(pairs, [node], [neighbour])
-    return neighbours.calculate(least=ordered.lowest(neighbour)).rows()
+    """Hubs are common. Their minimum is taken map-side, and Spark can split their share of the join."""
+    return pairs.join(checkpoint(pairs.groupBy(node).agg(F.min(neighbour).alias("least"))), node)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
