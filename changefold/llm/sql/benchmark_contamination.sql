@@ -6,7 +6,8 @@ with texts as (
 ), split as (
     select kind, id, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') as words from texts
 ), shingles as (
-    select distinct kind, id, unnest([array_to_string(words[i:i + 4], ' ') for i in range(1, len(words) - 3)]) as shingle
+    select distinct kind, id,
+        unnest([array_to_string(words[i:i + 4], ' ') for i in range(1, len(words) - 3)]) as shingle
     from split
 ), items as (
     select id as item_id, shingle, count(*) over (partition by id) as size from shingles where kind = 'item'

@@ -26,7 +26,7 @@ NUMBERED = """
         ("a {{- ' b ' -}} c {# note #}{ d }", "a b c { d }"),
         ("{{ 1 + 7 % 4 - -2 }} {{ 'x' ~ 1 ~ none }} {{ '}}\\n' }}", "6 x1 }}\n"),
         ("{{ 'a' + ' b ' | trim | upper }} {{ missing | default('-') }} {{ [1, 2] | join('+') }}", "aB - 1+2"),
-        ("{{ not 1 == 2 and 'b' not in ['a'] }} {{ missing or 'else' }} {{ 0 and raise_exception('x') }}", "True else 0"),
+        ("{{ not 1 == 2 and 'b' not in ['a'] }} {{ x or 'else' }} {{ 0 and raise_exception('x') }}", "True else 0"),
         ("{% for m in messages %}{% if loop.first %}S{% elif m['role'] == 'user' %}U{% endif %}{% endfor %}", "SU"),
         ("{% set x = 1 %}{% for n in [5, 6] %}{% set x = x + n %}{{ x }}{% endfor %}{{ x }}", "671"),
         ("{{ messages[0].keys }}{{ 'text'.upper }}", ""),

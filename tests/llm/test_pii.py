@@ -18,6 +18,7 @@ from changefold.llm.semi_crf import Batch, Candidate, Example, SemiMarkovModel
 from tests.comparing import assert_rows
 from tests.llm.corpora import by_id, documents
 
+SCRAPS = [*"a_@.+- (é0", "a@b.c", "1.2.", "255", "256", "0001", "4111111111111111"]
 CANDIDATES = [Candidate(start, end, [f"s{start}", f"e{end}"]) for start in range(5) for end in range(start + 1, 6)[:3]]
 
 
@@ -40,7 +41,7 @@ def plain_spans(text):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.sampled_from([*"a_@.+- (é0", "a@b.c", "1.2.", "255", "256", "0001", "4111111111111111"])).map("".join))
+@given(st.lists(st.sampled_from(SCRAPS)).map("".join))
 def test_patterns_find_what_plain_regular_expressions_do(text):
     assert pattern_spans(text) == plain_spans(text)
 

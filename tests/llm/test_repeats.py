@@ -22,8 +22,8 @@ CLASHING = ("spans", "start", "n_words", "bucket", "kept")
 
 
 def awkward_rows():
-    chance, passage = random.Random(1), prose("passage", 60)
-    rows = [(n, f"{prose(n, chance.randrange(50))}\n{passage}\t {prose(-n, chance.randrange(50))}") for n in range(1, 40)]
+    draw, passage = random.Random(1).randrange, prose("passage", 60)
+    rows = [(n, f"{prose(n, draw(50))}\n{passage}\t {prose(-n, draw(50))}") for n in range(1, 40)]
     rows += [(100 + n, prose(n, 200, vocabulary=2)) for n in range(10)]
     rows += [(200, None), (201, ""), (202, " \n"), (203, "la " * 400), (204, "la " * 40), (205, "é\x00ß " * 90)]
     rows += [(206, "x" + "é\x00ß " * 30), (-5, passage[:150]), (2**62, prose("long", 60_000) + " " + passage)]

@@ -76,7 +76,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, tmp_path):
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     pages = local_table(spark, [(n, "u", "x" * (n // 2 + 3)) for n in range(4)], SCHEMA)
     write_archives(pages, tmp_path, min_revisit_bytes=4)
-    assert_rows(read_archives(spark, tmp_path).select("page_id", "refers_to"), [(0, None), (1, None), (2, None), (3, 2)])
+    records = read_archives(spark, tmp_path)
+    assert_rows(records.select("page_id", "refers_to"), [(0, None), (1, None), (2, None), (3, 2)])
 
 
 def test_no_pages_make_no_archives(spark, tmp_path):
