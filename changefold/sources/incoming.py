@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from changefold.files import Folder, literal_path
 from changefold.functions.measures import in_utc
-from changefold.operators.keyed import union_all
 from changefold.session import MAX_WHOLE_FILE_BYTES, scratch_folder, setting
 from changefold.sources.change_files import SUFFIX, only_change_files, records_from_lines, records_from_texts
 
@@ -69,7 +68,12 @@ class IncomingFolder:
 
     def files(self) -> ChangeFiles:
         """The change files that are in the folder now."""
-        return ChangeFiles(self)
+        return ChangeFiles(self, [self.path])
+
+    def files_of(self, arrived: DataFrame) -> ChangeFiles:
+        """The bounded number of files in one micro-batch of :meth:`arrivals`. The folder is not listed again."""
+        # Spark repeats all files of a micro-batch for each name in it that looks like a pattern.
+        return ChangeFiles(self, [row.path for row in arrived.select("path").distinct().collect()])
 
     def contents(self) -> DataFrame:
         """The ``file_name`` and ``file_text`` of every file, whatever its ending."""
@@ -79,10 +83,7 @@ class IncomingFolder:
         return texts.union(empty.withColumn("file_text", F.lit("")))
 
     def arrivals(self, files_per_batch: int = MAX_FILES_PICKED_BY_NAME) -> DataFrame:
-        """A stream in which each change file that is not empty comes once, for :class:`ArrivedFiles` to read.
-
-        A file of ordinary size comes with its ``file_text``, and a larger one with its ``path``.
-        """
+        """A stream of the ``path`` of every change file that is not empty. Each comes in one micro-batch."""
         entries = self.spark.readStream.load(
             literal_path(self.path),
             format="binaryFile",
@@ -91,9 +92,7 @@ class IncomingFolder:
             maxFilesPerTrigger=files_per_batch,
             maxFileAge=NO_AGE_LIMIT,
         )
-        name, is_large = self.scanned_name.alias("file_name"), _is_large(self.spark)
-        whole = entries.where(~is_large).select(name, _file_text())
-        return only_change_files(union_all([whole, entries.where(is_large).select(name, "path")]))
+        return only_change_files(entries.select(self.scanned_name.alias("file_name"), "path"))
 
     def name_sql(self, reported: str = "_metadata.file_name") -> str:
         """The SQL expression for a file's name, given the one that Spark reports."""
@@ -109,12 +108,13 @@ class IncomingFolder:
 
 
 class ChangeFiles:
-    """The files of an incoming folder, listed once."""
+    """The files of an incoming folder that are at or below some ``paths``, listed once."""
 
-    def __init__(self, folder: IncomingFolder) -> None:
+    def __init__(self, folder: IncomingFolder, paths: list[str]) -> None:
         self._folder = folder
+        self._paths = [literal_path(path) for path in paths]
         self._name = folder.scanned_name.alias("file_name")
-        self._entries = folder.spark.read.load(literal_path(folder.path), "binaryFile", pathGlobFilter=_PATTERN)
+        self._entries = folder.spark.read.load(self._paths, "binaryFile", pathGlobFilter=_PATTERN)
 
     def listing(self) -> DataFrame:
         """The ``file_name`` and ``source_file`` of every file, empty ones included. No file is opened."""
@@ -131,16 +131,20 @@ class ChangeFiles:
         A file of ordinary size is cut into records by the task that reads it. A larger one is read
         in splits.
         """
-        folder, is_large = self._folder, _is_large(self._folder.spark)
+        spark = self._folder.spark
         may_be_wanted, is_exact = (F.lit(True), True) if among is None else self._name_filter(among)
-        among = None if is_exact else among
 
-        whole = self._entries.where(may_be_wanted & ~is_large).select(self._name, _file_text())
-        records = records_from_texts(_only(only_change_files(whole), among))
+        def pick(scan: DataFrame, *columns: Column) -> DataFrame:
+            rows = only_change_files(scan.select(self._name, *columns)).drop("file_name")
+            return rows if is_exact else rows.join(among, "source_file", "left_semi")
+
+        is_large = F.col("_metadata.file_size") > setting(spark, MAX_WHOLE_FILE_BYTES)
+        records = records_from_texts(pick(self._entries.where(may_be_wanted & ~is_large), _file_text()))
         if self._entries.where(may_be_wanted & is_large).isEmpty():
             return records
-        lines = _lines(folder, [folder.path], may_be_wanted & is_large)
-        return records.unionByName(records_from_lines(_only(lines, among)))
+        lines = spark.read.text(self._paths, lineSep="\n", pathGlobFilter=_PATTERN).where(may_be_wanted & is_large)
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id"))
+        return records.unionByName(records_from_lines(pick(lines, place.alias("place"), F.col("value").alias("line"))))
 
     def _name_filter(self, among: DataFrame) -> tuple[Column, bool]:
         """A condition that Spark tests before opening a file, and whether only wanted files meet it.
@@ -155,46 +159,10 @@ class ChangeFiles:
         return self._folder.scanned_name.between(*names.agg(F.min("name"), F.max("name")).first()), False
 
 
-class ArrivedFiles:
-    """The files of one micro-batch of :meth:`IncomingFolder.arrivals`. Their folder is not listed again."""
-
-    def __init__(self, folder: IncomingFolder, arrived: DataFrame) -> None:
-        self._folder = folder
-        self._arrived = arrived
-
-    def listing(self) -> DataFrame:
-        """The ``file_name`` and ``source_file`` of every file."""
-        return self._arrived.select("file_name", "source_file")
-
-    def records(self, among: DataFrame | None = None) -> DataFrame:
-        """The stamped text records of all files, or of those whose ``source_file`` is in ``among``."""
-        wanted = _only(self._arrived, among)
-        records = records_from_texts(wanted.where("path is null"))
-        # A micro-batch has a bounded number of files.
-        if large := [row.path for row in wanted.select("path").dropna().collect()]:
-            records = records.unionByName(records_from_lines(_lines(self._folder, large, F.lit(True))))
-        return records
-
-
 def _file_text() -> Column:
     return F.col("content").cast("string").alias("file_text")
 
 
-def _is_large(spark: SparkSession) -> Column:
-    return F.col("_metadata.file_size") > setting(spark, MAX_WHOLE_FILE_BYTES)
-
-
-def _only(rows: DataFrame, among: DataFrame | None) -> DataFrame:
-    return rows if among is None else rows.join(among, "source_file", "left_semi")
-
-
-def _lines(folder: IncomingFolder, paths: list[str], wanted: Column) -> DataFrame:
-    lines = folder.spark.read.text([literal_path(path) for path in paths], lineSep="\n", pathGlobFilter=_PATTERN)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_id")).alias("place")
-    named = lines.where(wanted).select(folder.scanned_name.alias("file_name"), place, F.col("value").alias("line"))
-    return only_change_files(named).drop("file_name")
-
-
 def _names_of(scan: DataFrame, folder: IncomingFolder) -> DataFrame:
     """The ``file_name`` of all files that Spark has listed for a scan, even the empty ones, which it would skip.
 

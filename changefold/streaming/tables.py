@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changefold.quality.suite import ChecksFailedError
 from changefold.schema import CHANGE_LOG, LANDING_COLUMNS, ORDER_STATE, PUBLISHED_TABLES, RAW_LANDING
 from changefold.sinks.warehouse import Draft
-from changefold.sources.incoming import ArrivedFiles, IncomingFolder
+from changefold.sources.incoming import IncomingFolder
 from changefold.streaming.consumer import LARGE_STATE, Consumer
 from changefold.workflows.incremental import advance_dimensions, advance_orders, extend_fact, extend_log
 from changefold.workflows.load import CheckScope, load_into
@@ -19,7 +19,7 @@ def file_lander(incoming: IncomingFolder) -> Consumer:
     """Appends the records of each file of ``incoming.arrivals()`` to the raw landing table."""
 
     def land(draft: Draft, arrived: DataFrame) -> None:
-        draft.append(RAW_LANDING, ArrivedFiles(incoming, arrived).records())
+        draft.append(RAW_LANDING, incoming.files_of(arrived).records())
 
     return Consumer("land_files", land)
 
@@ -28,7 +28,7 @@ def file_loader(incoming: IncomingFolder, checks: CheckScope = CheckScope.TOUCHE
     """Runs a load for the files of ``incoming.arrivals()``. A load that fails its checks stops it."""
 
     def load(draft: Draft, arrived: DataFrame) -> None:
-        report = load_into(draft, ArrivedFiles(incoming, arrived), checks=checks).checks
+        report = load_into(draft, incoming.files_of(arrived), checks=checks).checks
         if not report.passed:
             commit_run(draft, report)
             raise ChecksFailedError(str(report))

@@ -28,7 +28,7 @@ from changefold.schema import (
 )
 from changefold.session import checkpoint, concurrently, local_table
 from changefold.sinks.warehouse import Draft, Warehouse
-from changefold.sources.incoming import ArrivedFiles, ChangeFiles, IncomingFolder
+from changefold.sources.incoming import ChangeFiles, IncomingFolder
 from changefold.workflows.incremental import LogUpdate, advance_dimensions, extend_fact
 from changefold.workflows.landing import append_landing
 from changefold.workflows.marts import export_models
@@ -90,7 +90,7 @@ def load(
 
 def load_into(
     draft: Draft,
-    files: ChangeFiles | ArrivedFiles,
+    files: ChangeFiles,
     max_files: int | None = None,
     among: DataFrame | None = None,
     checks: CheckScope = CheckScope.TOUCHED,

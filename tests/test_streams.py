@@ -21,7 +21,7 @@ from changefold.schema import (
 )
 from changefold.session import MAX_BACKFILL_BATCH_ROWS, MAX_WHOLE_FILE_BYTES, local_table, session_settings
 from changefold.sinks.warehouse import Warehouse
-from changefold.sources.incoming import ChangeFiles, IncomingFolder
+from changefold.sources.incoming import IncomingFolder
 from changefold.streaming import alerts, audit, freshness, history, tables, totals
 from changefold.streaming.backfill import ChangedTableError, backfill, read_feed
 from changefold.streaming.consumer import ProgressError
@@ -197,7 +197,7 @@ def test_a_watched_folder_lands_each_file_once_without_listing(new_session, inbo
     session = new_session()
     session.conf.set(MAX_WHOLE_FILE_BYTES, whole_file_bytes)
     warehouse, incoming = Warehouse(session), IncomingFolder(session, inbox)
-    monkeypatch.setattr(ChangeFiles, "__init__", lambda *_: pytest.fail("A micro-batch listed the folder."))
+    monkeypatch.setattr(IncomingFolder, "files", lambda *_: pytest.fail("A micro-batch listed the folder."))
     deliver(inbox, day_2=SHOP["day_2"], day_3=SHOP["day_3"])
     (inbox / "day_1.csv.tmp").write_text("op\nI\n")
     for _ in range(2):
@@ -207,6 +207,14 @@ def test_a_watched_folder_lands_each_file_once_without_listing(new_session, inbo
     assert_rows(warehouse.read(RAW_LANDING).select(*STAMPS), [row[:2] for row in landed(**SHOP)])
 
 
+def test_empty_files_and_names_like_patterns_do_not_upset_a_watched_folder(warehouse, inbox, incoming):
+    for texts in ({"empty": ""}, {"a": "op\nI\n", "a [again]": "op\nU\n"}):
+        for name, text in texts.items():
+            (inbox / f"{name}.csv").write_text(text)
+        tables.file_lander(incoming).run(incoming.arrivals(), warehouse)
+    assert_rows(warehouse.read(RAW_LANDING).select("source_file", "op"), [("a", "I"), ("a [again]", "U")])
+
+
 def test_a_running_loader_publishes_arrivals_and_stops_at_a_red_one(warehouse, inbox, incoming, tmp_path):
     def arrive(name, changes):
         deliver(tmp_path, **{name: changes})
