@@ -165,7 +165,7 @@ class OrderedGroups:
 
 
 def in_order(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None, row_weight: int = 1
 ) -> OrderedGroups:
     """Prepare window calculations over ``rows`` per ``key``, ascending by ``order`` with nulls first.
 
@@ -174,11 +174,12 @@ def in_order(
 
     Looking for large groups reads the key and order columns at once. If ``rows`` is costly to
     compute, pass as ``like`` a cheaper table in which these columns are spread in much the same way.
+    Where one row is as large as ``row_weight`` ordinary ones, groups are cut that much sooner.
     """
     group = F.xxhash64(*key) if key else F.lit(0)
     place = F.struct(group.alias("_group"), *order)
     places = (rows if like is None else like).select(place.alias("place"))
-    cuts = _sample_cuts(places)
+    cuts = _sample_cuts(places, row_weight)
     if not cuts:
         return OrderedGroups(rows, key, order, None)
     is_cut = group.isin(list(cuts))
@@ -192,7 +193,7 @@ def along(rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFra
     return in_order(checkpoint(rows), [], order).calculate(**measures).rows()
 
 
-def _sample_cuts(places: DataFrame) -> dict[int, list[str]]:
+def _sample_cuts(places: DataFrame, row_weight: int) -> dict[int, list[str]]:
     """For each large group, the places at which to cut it, as JSON.
 
     Cutting costs a second pass. So a group is large only if it fills two segments, and also exceeds
@@ -201,7 +202,7 @@ def _sample_cuts(places: DataFrame) -> dict[int, list[str]]:
     spark = places.sparkSession
     row_count, tasks = places.count(), shuffle_partitions(spark)
     segments = min(_SEGMENTS_PER_TASK * tasks, _MAX_SEGMENTS)
-    segment_rows = max(row_count // segments, setting(spark, MIN_SEGMENT_ROWS))
+    segment_rows = max(row_count // segments, setting(spark, MIN_SEGMENT_ROWS) // row_weight, 1)
     large = max(2 * segment_rows, row_count // max(tasks, _MIN_TASKS))
     if row_count <= large:
         return {}

@@ -10,6 +10,7 @@ from changefold.plans.models import is_open
 
 # 2^14 registers give a standard error of 0.8% from a sketch of at most 16 KiB.
 _REGISTER_BITS = 14
+_SKETCH_ROW_WEIGHT = 64
 # Quantiles are off by at most one part in this many of the group's size.
 _QUANTILE_ACCURACY = 10_000
 _MERGE_GROUPS = 512
@@ -33,7 +34,7 @@ def _union_of_two(sketch: Column, earlier: Column) -> Column:
 def distinct_ids(sketches: DataFrame) -> DataFrame:
     """Distinct orders and customers in each file and up to it, from :func:`id_sketches` alone."""
     unions = {f"{name}_so_far": ordered.aggregate_over(F.hll_union_agg, _union_of_two, name) for name in _IDS}
-    running = ordered.in_order(sketches, [], ["source_file"]).calculate(**unions).rows()
+    running = ordered.in_order(sketches, [], ["source_file"], row_weight=_SKETCH_ROW_WEIGHT).calculate(**unions).rows()
     return running.select(
         "source_file",
         "landed_rows",
