@@ -23,8 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from changefold.llm.arrays import equal_runs, find, mix, offsets_of
 from changefold.llm.batches import Batches, in_chunks, numbers
 from changefold.llm.parcels import PARCELS, bundles, in_loads, opened, pack, parcels, unpack
-from changefold.llm.staging import Stage, total_bytes
-from changefold.llm.vocabulary import END, START, Vocabulary
+from changefold.llm.staging import Stage, staging, total_bytes
+from changefold.llm.vocabulary import END, START, Vocabulary, learn_vocabulary
 from changefold.session import shuffle_partitions
 
 # Discounts for counts of one, two and more, where too little text leaves the estimates undefined.
@@ -43,9 +43,16 @@ class KneserNeyModel:
     weights: DataFrame
 
 
-def train(sample: DataFrame, stage: Stage, order: int = 3, vocabulary_bits: int = 14) -> KneserNeyModel:
-    """Estimate a model for each ``lang`` from a binary ``text``. Neither may be null. ``stage`` stores the tables."""
-    vocabulary = Vocabulary.learn(sample, order, vocabulary_bits)
+def train(sample: DataFrame, keep: Stage, order: int = 3, vocabulary_bits: int = 14) -> KneserNeyModel:
+    """Estimate a model for each ``lang`` from a binary ``text``. Neither may be null. ``keep`` stores the weights."""
+    with staging(sample.sparkSession, "kneser-ney") as stage:
+        sample = stage(sample)
+        vocabulary = learn_vocabulary(sample, order, vocabulary_bits)
+        return KneserNeyModel(vocabulary, keep(_weights(sample, vocabulary, stage)))
+
+
+def _weights(sample: DataFrame, vocabulary: Vocabulary, stage: Stage) -> DataFrame:
+    order, vocabulary_bits = vocabulary.order, vocabulary.bits
     language, token_bits = vocabulary.suffix_mask(0), order * vocabulary_bits
     gram = F.col("gram")
     history = gram.bitwiseAND(language).bitwiseOR(F.shiftright(gram.bitwiseAND(~language), vocabulary_bits))
@@ -67,7 +74,7 @@ def train(sample: DataFrame, stage: Stage, order: int = 3, vocabulary_bits: int
         shorter = rows.select(gram.alias("suffix"), (own + backed_off).alias("lower"))
         parts += [rows.select(gram, F.log1p(own / backed_off)), histories.select("history", F.log("backoff"))]
     weights = reduce(DataFrame.union, parts).toDF("gram", "weight").groupBy("gram")
-    return KneserNeyModel(vocabulary, stage(weights.agg(F.sum("weight").cast("float").alias("weight"))))
+    return weights.agg(F.sum("weight").cast("float").alias("weight"))
 
 
 def _count_ngrams(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -100,7 +107,7 @@ def _discount(counts: DataFrame, token_bits: int) -> Column:
 
 
 def perplexities(
-    model: KneserNeyModel, texts: DataFrame, shard_grams: int = 300_000, slice_bytes: int = 1 << 29
+    model: KneserNeyModel, texts: DataFrame, shard_grams: int = 600_000, slice_bytes: int = 1 << 28
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` of the texts in the model's languages, per word and end.
 
@@ -146,7 +153,7 @@ class _ShardScorer:
     def send_ngrams(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """One row for each shard and load. Its n-grams are sorted and sent as differences, which compress well."""
         found = ((numbers(chunk["doc_id"]), *self.vocabulary.ngrams(chunk)) for chunk in in_chunks(batches))
-        for load in bundles(found, lambda part: len(part[1]), 1 << 20):
+        for load in bundles(found, lambda part: len(part[1])):
             doc_ids, grams, rows = zip(*load, strict=True)
             bases = offsets_of([len(ids) for ids in doc_ids])
             docs = np.concatenate([(own + base).astype(np.int32) for own, base in zip(rows, bases, strict=False)])

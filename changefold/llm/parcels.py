@@ -14,12 +14,17 @@ from changefold.llm.arrays import equal_runs, mix
 
 PARCELS = "bucket long, parcel binary"
 RECORDS_IN_MEMORY = 1 << 19
+_RECORDS_WORTH_A_CODE_TABLE = 2048
 
 
 def pack(records: np.ndarray) -> bytes:
     """Compress an array. Bytes of equal significance are put together first, since they are alike."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(len(records), records.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    if len(records) < _RECORDS_WORTH_A_CODE_TABLE:
+        return zstandard.compress(planes.tobytes(), 1)
+    stream = zstandard.ZstdCompressor(1).compressobj(records.nbytes)
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(parcel: bytes, dtype: np.dtype | type) -> np.ndarray:

@@ -1,16 +1,18 @@
 """The tokens of an n-gram model: a bounded vocabulary for each language, and n-grams packed into integers."""
 
 import string
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.llm.arrays import find, offsets_of, owners, ranges
 from changefold.llm.batches import Words, numbers
+from changefold.session import local_table
 
 # A word outside the vocabulary is known only by the kinds of its first and last byte. The last kind is all the rest.
 _BYTE_KINDS = (string.ascii_lowercase.encode(), string.ascii_uppercase.encode(), b"0123456789", b".,", range(128, 256))
@@ -37,22 +39,6 @@ class Vocabulary:
     word_keys: np.ndarray
     word_tokens: np.ndarray
 
-    @classmethod
-    def learn(cls, sample: DataFrame, order: int, bits: int) -> "Vocabulary":
-        """Take the commonest repeated words of each ``lang`` of a bounded sample with a binary ``text``."""
-        word = F.explode(F.split(F.col("text").cast("string"), r"[\x20\x09-\x0D]+")).alias("word")
-        counts = sample.select("lang", word).where(F.length("word").between(1, _LONGEST_WORD)).groupBy("lang", "word")
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-        ranked = counts.count().where("count > 1").select("lang", "word", (rank + _FIRST_WORD - 1).alias("token"))
-        chosen = ranked.where(F.col("token") < 1 << bits).toArrow()
-
-        languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
-        if 1 << bits <= _FIRST_WORD or order < 2 or order * bits + len(languages).bit_length() > 63:
-            raise ValueError(f"{len(languages)} languages do not allow n-grams of {order} tokens of {bits} bits.")
-        keys = Words.of(chosen["word"].combine_chunks()).hashes() + _numbered(chosen["lang"], languages).view(np.uint64)
-        by_key = np.argsort(keys)
-        return cls(order, bits, languages, keys[by_key], numbers(chosen["token"])[by_key])
-
     def ngrams(self, chunk: pa.RecordBatch, training: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of texts in known languages, and the row of each. The language's number is above the tokens.
 
@@ -87,5 +73,33 @@ class Vocabulary:
         return -1 << self.order * self.bits | (1 << length * self.bits) - 1
 
 
+def learn_vocabulary(sample: DataFrame, order: int, bits: int) -> Vocabulary:
+    """Take the commonest repeated words of each ``lang`` of a bounded sample with a binary ``text``."""
+    word = F.explode(F.split(F.col("text").cast("string"), r"[\x20\x09-\x0D]+")).alias("word")
+    counts = sample.select("lang", word).where(F.length("word").between(1, _LONGEST_WORD)).groupBy("lang", "word")
+    counts = counts.count().where("count > 1")
+    common = counts.join(F.broadcast(_cutoffs(counts, (1 << bits) - _FIRST_WORD)), "lang").where("count >= cutoff")
+    chosen = common.toArrow().sort_by([("lang", "ascending"), ("count", "descending"), ("word", "ascending")])
+
+    languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
+    if 1 << bits <= _FIRST_WORD or order < 2 or order * bits + len(languages).bit_length() > 63:
+        raise ValueError(f"{len(languages)} languages do not allow n-grams of {order} tokens of {bits} bits.")
+    language = _numbered(chosen["lang"], languages)
+    keys = Words.of(chosen["word"].combine_chunks()).hashes() + language.view(np.uint64)
+    tokens, by_key = ranges(_FIRST_WORD, np.bincount(language)), np.argsort(keys)
+    return Vocabulary(order, bits, languages, keys[by_key], tokens[by_key])
+
+
+def _cutoffs(counts: DataFrame, room: int) -> DataFrame:
+    """For each language, the least count at which all words that reach it have ``room``. Different counts are few."""
+    levels = counts.groupBy("lang", "count").agg(F.count("*")).collect()
+    taken, cutoffs = Counter(), {}
+    for lang, count, words in sorted(levels, reverse=True):
+        taken[lang] += words
+        if taken[lang] <= room:
+            cutoffs[lang] = count
+    return local_table(counts.sparkSession, cutoffs.items(), "lang string, cutoff long")
+
+
 def _numbered(column: pa.Array | pa.ChunkedArray, languages: tuple[str, ...]) -> np.ndarray:
     return numbers(pc.index_in(column, pa.array(languages, column.type))).astype(np.int64)
