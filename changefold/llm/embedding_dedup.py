@@ -51,7 +51,7 @@ def embedding_classes(
             for length, count in distinct.groupBy(F.size("vector")).count().collect()
         }
         placed = stage(_placed(distinct, plans)).select("node", "copies", "code", F.inline("places"))
-        found = stage(_search(tiled(placed, "cell", "node", tile_rows, stage), plans))
+        found = stage(_search(tiled(placed, "cell", "node", F.lit(1 / tile_rows), stage), plans))
         links = stage(found.where("links > 0").union(_verified(found.where("links = 0"), distinct, threshold)))
 
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -72,10 +72,12 @@ def _if_usable(vector: Column) -> Column:
 
 def _placed(distinct: DataFrame, plans: dict[int, Subspaces]) -> DataFrame:
     """Each vector's code and its ``places``: in every block, one cell as a host and some as a guest."""
+    # The finer the grid, the more cells a vector visits.
+    components_at_once = 1 << 18 - max((plan.grid_bits for plan in plans.values()), default=0) // 2
 
     def place(batches: Batches) -> Iterator[pa.RecordBatch]:
         rotations = {}
-        for chunk in in_chunks(batches, "vector"):
+        for chunk in in_chunks(batches, "vector", components_at_once):
             lengths = numbers(pc.list_value_length(chunk["vector"]))
             for length in np.unique(lengths).tolist():
                 if length not in rotations:

@@ -4,8 +4,11 @@ Two documents are linked if their signatures are within the index's radius and t
 enough. The classes are the connected components of all such links, but a group of copies is never expanded into pairs:
 
 1. Equal texts are represented by one of them.
-2. In every bucket of the index, the most central document is compared with each of the others.
-3. Buckets that still span several classes are tiled, and every pair from different classes is compared.
+2. Each bucket of the index elects its most central document. The buckets with one centre form its *circle*.
+3. Every centre is compared with its circle, which settles nearly all copies in linear time.
+4. In a circle that still has several classes, those outside the largest are compared with all members.
+
+Comparisons are made in tiles of bounded size, from which only links that join two classes come out.
 """
 
 from __future__ import annotations
@@ -21,28 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changefold.llm.arrays import equal_runs, gram_hashes, offsets_of
-from changefold.llm.batches import (
-    Batches,
-    Words,
-    binaries_as_rows,
-    in_chunks,
-    in_groups,
-    lists,
-    numbers,
-    rows_as_binaries,
-)
+from changefold.llm.arrays import equal_runs, gram_hashes, join_sets, offsets_of, owners, ranges
+from changefold.llm.batches import Batches, Words, binaries_as_rows, in_chunks, in_groups, numbers, rows_as_binaries
 from changefold.llm.parcels import PARCELS, RECORDS_IN_MEMORY, bundles, in_loads, parcels_by_key, with_shared_key
 from changefold.llm.signatures import SignatureIndex
-from changefold.llm.staging import Stage, group_count, id_and_bytes, staging, stored, tiled, total_bytes, without_ids
+from changefold.llm.staging import Stage, group_count, id_and_bytes, staging, stored, tiled, without_ids
 from changefold.operators.components import connected_components
 
 _FILED = np.dtype([("key", "u8"), ("doc_id", "i8"), ("shared", "?")])
-
-# Candidate pairs are confirmed shelf against shelf. A document has one row for each pair of shelves that needs its
-# text, and lists there the partners that it is to be compared with.
-_CANDIDATES = "shelves long, doc_id long, partners array<long>"
-_SHELF_BYTES = 1 << 20
+_ROW_OVERHEAD_BYTES = 1024
 
 
 def near_duplicate_classes(
@@ -52,7 +42,7 @@ def near_duplicate_classes(
     id_column: str = "doc_id",
     text_column: str = "text",
     index: SignatureIndex | None = None,
-    tile_rows: int = 1024,
+    tile_bytes: int = 1 << 21,
 ) -> DataFrame:
     """Group documents whose sets of ``shingle_words`` consecutive words have a Jaccard similarity of ``threshold``.
 
@@ -68,14 +58,17 @@ def near_duplicate_classes(
         by_text = sketches.where("n_shingles > 0").groupBy("digest")
         originals = stage(by_text.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
         members = stage(_shared_buckets(search.index, originals))
-        suspects = _suspects(texts, originals, members, stage)
-
-        links = _confirmed(search, _stars(members, suspects, stage), suspects.withColumn("class", F.col("doc_id")))
-        classes = connected_components(stage(links), "node", "component")
-        suspects = _with_class(suspects, classes)
-        tiles = tiled(_undecided(_with_class(members, classes), suspects, stage), "key", "doc_id", tile_rows, stage)
-        candidates = stage(tiles.mapInArrow(search.close_pairs, _CANDIDATES))
-        if not candidates.isEmpty() and not (links := stage(_confirmed(search, candidates, suspects))).isEmpty():
+        suspects = stage(_suspects(texts, originals, members))
+        circles = stage(_circles(members, suspects, stage))
+
+        def links_between(sides: DataFrame) -> DataFrame:
+            rows = sides.join(suspects.select("doc_id", "signature", "text", "bytes"), "doc_id")
+            tiles = tiled(rows, "centre", "doc_id", F.least(F.col("bytes") / tile_bytes, F.lit(1)), stage)
+            return stage(tiles.mapInArrow(search.link, "node long, component long"))
+
+        classes = connected_components(links_between(_centre_as_guest(circles)), "node", "component")
+        undecided = stage(_outsiders_as_guests(_with_class(circles, classes), stage))
+        if not undecided.isEmpty() and not (links := links_between(undecided)).isEmpty():
             classes = connected_components(classes.union(links), "node", "component")
 
         of_text = _with_class(originals, classes).select("digest", "class")
@@ -144,41 +137,34 @@ def _shared_buckets(index: SignatureIndex, originals: DataFrame) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(receive, "key long, doc_id long")
 
 
-def _confirmed(search: _Search, candidates: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Links between classes, as ``node`` and ``component``, that connect whatever the true candidates do."""
-    needed = candidates.groupBy("shelves", "doc_id").agg(F.flatten(F.collect_list("partners")).alias("partners"))
-    rows = needed.join(suspects.select("doc_id", "class", "signature", "text"), "doc_id")
-    together = rows.repartition("shelves").sortWithinPartitions("shelves", "doc_id")
-    return together.mapInArrow(search.confirm, "node long, component long")
-
-
-def _suspects(texts: DataFrame, originals: DataFrame, members: DataFrame, stage: Stage) -> DataFrame:
-    """The documents that share a bucket: text, signature, number of shared ``buckets``, and ``shelf``."""
+def _suspects(texts: DataFrame, originals: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents that share a bucket: signature, text, its ``bytes``, and the number of shared ``buckets``."""
     filed = originals.join(members.groupBy("doc_id").agg(F.count("*").alias("buckets")), "doc_id")
     found = texts.join(filed, "doc_id").where(_digest() == F.col("digest")).drop("digest")
-    suspects = stage(found.dropDuplicates(["doc_id"]))
-    shelves = max(math.ceil(total_bytes(suspects) / _SHELF_BYTES), 16)
-    return suspects.withColumn("shelf", F.pmod(F.xxhash64("doc_id"), F.lit(shelves)))
-
-
-def _stars(members: DataFrame, suspects: DataFrame, stage: Stage) -> DataFrame:
-    """Pair each bucket's members with the one that shares most buckets, which tends to be the original."""
-    members = members.join(suspects.select("doc_id", "buckets", "shelf"), "doc_id")
-    centres = stage(members.groupBy("key").agg(F.max(F.struct("buckets", "doc_id", "shelf")).alias("centre")))
-    shelves = F.shiftleft(F.least("shelf", "centre.shelf"), 32) + F.greatest("shelf", "centre.shelf")
-    pairs = members.join(centres, "key").where("doc_id != centre.doc_id")
-    pairs = pairs.select(shelves.alias("shelves"), "doc_id", F.col("centre.doc_id").alias("centre")).distinct()
-    return pairs.selectExpr("shelves", "stack(2, doc_id, array(centre), centre, null) as (doc_id, partners)")
-
-
-def _undecided(members: DataFrame, suspects: DataFrame, stage: Stage) -> DataFrame:
-    """All members of buckets with several classes as hosts, and those outside the largest class also as guests."""
-    by_bucket = members.groupBy("key", "class").count().groupBy("key")
-    summary = by_bucket.agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("classes"))
-    mixed = members.join(stage(summary.where("classes > 1")), "key")
-    mixed = stage(mixed.join(suspects.select("doc_id", "signature", "shelf"), "doc_id"))
+    return found.dropDuplicates(["doc_id"]).withColumn("bytes", F.octet_length("text") + _ROW_OVERHEAD_BYTES)
+
+
+def _circles(members: DataFrame, suspects: DataFrame, stage: Stage) -> DataFrame:
+    """``centre`` and ``doc_id``. A bucket's centre is the member with most shared buckets, as an original has."""
+    ranked = members.join(suspects.select("doc_id", "buckets"), "doc_id").groupBy("key")
+    centres = stage(ranked.agg(F.max(F.struct("buckets", "doc_id"))["doc_id"].alias("centre")))
+    return members.join(centres, "key").select("centre", "doc_id").distinct()
+
+
+def _centre_as_guest(circles: DataFrame) -> DataFrame:
+    return circles.selectExpr("centre", "doc_id", "doc_id as class", "doc_id = centre as guest")
+
+
+def _outsiders_as_guests(circles: DataFrame, stage: Stage) -> DataFrame:
+    """All members of circles with several classes as hosts, and those outside the largest class also as guests."""
+    by_circle = circles.groupBy("centre", "class").count().groupBy("centre")
+    summary = by_circle.agg(F.max(F.struct("count", "class"))["class"].alias("largest"), F.count("*").alias("classes"))
     roles = "explode(if(class = largest, array(false), array(false, true))) as guest"
-    return mixed.selectExpr("key", "doc_id", "class", "signature", "shelf", roles)
+    return circles.join(stage(summary.where("classes > 1")), "centre").selectExpr("centre", "doc_id", "class", roles)
+
+
+def _lower_case_words(texts: pa.Array) -> Words:
+    return Words.of(pc.ascii_lower(texts.cast(pa.string(), safe=False)))
 
 
 @dataclass(frozen=True)
@@ -192,7 +178,7 @@ class _Search:
     def sketch(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Replace each text by the size and the signature of its shingle set."""
         for chunk in in_chunks(batches):
-            words = Words.of(pc.ascii_lower(chunk["text"].cast(pa.string(), safe=False)))
+            words = _lower_case_words(chunk["text"])
             hashes = words.hashes()
             shingles = gram_hashes(hashes, self.shingle_words)
             sets = []
@@ -207,63 +193,38 @@ class _Search:
             known = {"doc_id": chunk["doc_id"], "digest": chunk["digest"]}
             yield pa.record_batch(known | {"n_shingles": sizes, "signature": signatures})
 
-    def close_pairs(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """From tiles of buckets: the pairs from different classes whose signatures are within the radius."""
-        found = (rows for tile in in_groups(batches, ["key", "tile"]) for rows in self._close_pairs_of(tile))
-        return map(pa.concat_batches, bundles(found, lambda rows: rows.nbytes))
-
-    def _close_pairs_of(self, tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        doc_ids, classes, shelf, guest = (numbers(tile[name]) for name in ("doc_id", "class", "shelf", "guest"))
-        signatures = binaries_as_rows(tile["signature"], np.uint8)
-        keys, bucket = self.index.keys(signatures).view(np.int64), tile["key"][0].as_py()
-        guests, hosts = np.flatnonzero(guest), np.flatnonzero(~guest)
-        host_signatures, partners = signatures[hosts], []
-        for row in guests:
+    def link(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """From tiles of circles: as few links between classes as connect what the tiles' similar pairs do."""
+        forests = (self._spanning_links(tile) for tile in in_groups(batches, ["centre", "tile"]))
+        return map(pa.concat_batches, bundles(filter(len, forests), len, 1 << 14))
+
+    def _spanning_links(self, tile: pa.RecordBatch) -> pa.RecordBatch:
+        guest, signatures = numbers(tile["guest"]), binaries_as_rows(tile["signature"], np.uint8)
+        classes, class_of = np.unique(numbers(tile["class"]), return_inverse=True)
+        roots, hosts = np.arange(len(classes)), np.flatnonzero(~guest)
+        shingles, sizes = self._exact_sets(tile["text"])
+        offsets, in_guest, host_signatures = offsets_of(sizes), np.zeros(len(shingles), np.int32), signatures[hosts]
+        for row in np.flatnonzero(guest):
             close = hosts[(host_signatures != signatures[row]).sum(axis=1, dtype=np.uint16) <= self.index.radius]
-            close = close[classes[close] != classes[row]]
-            # Of the buckets that a pair shares, only the first reports it.
-            partners.append(close[keys[row, (keys[close] == keys[row]).argmax(axis=1)] == bucket])
-        left, right = np.repeat(guests, [len(close) for close in partners]), np.concatenate(partners)
-        if len(left):
-            shelves = (np.minimum(shelf[left], shelf[right]) << 32) + np.maximum(shelf[left], shelf[right])
-            for own, listing in ((left, True), (right, False)):
-                order = np.lexsort((own, shelves))
-                starts, lengths = equal_runs(shelves[order], own[order])
-                places = {"shelves": shelves[order[starts]], "doc_id": doc_ids[own[order[starts]]]}
-                yield pa.record_batch(places | {"partners": lists(doc_ids[right[order]], lengths * listing)})
-
-    def confirm(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Compare the candidates of each pair of shelves on their words, unless they are connected already."""
-        links = (link for shelves in in_groups(batches, ["shelves"]) for link in self._spanning_links(shelves))
-        for bundle in bundles(links, len):
-            node, component = zip(*bundle, strict=True)
-            yield pa.record_batch({"node": node, "component": component})
-
-    def _spanning_links(self, shelves: pa.RecordBatch) -> Iterator[tuple[int, int]]:
-        docs = {doc["doc_id"]: doc for doc in shelves.to_pylist()}
-        parents = {doc["class"]: doc["class"] for doc in docs.values()}
-
-        def root(node: int) -> int:
-            while parents[node] != node:
-                parents[node] = node = parents[parents[node]]
-            return node
-
-        for doc in docs.values():
-            for partner in map(docs.get, doc["partners"]):
-                own, other = root(doc["class"]), root(partner["class"])
-                if own != other and self._linked(doc, partner):
-                    parents[max(own, other)] = min(own, other)
-        return ((node, root(node)) for node in parents if root(node) != node)
-
-    def _linked(self, first: dict, second: dict) -> bool:
-        differing = np.frombuffer(first["signature"], np.uint8) != np.frombuffer(second["signature"], np.uint8)
-        if np.count_nonzero(differing) > self.index.radius:
-            return False
-        for doc in (first, second):
-            if "shingles" not in doc:
-                words = doc["text"].lower().split()
-                shifted = (words[shift:] for shift in range(min(self.shingle_words, len(words))))
-                doc["shingles"] = set(zip(*shifted, strict=False))
-        common = len(first["shingles"] & second["shingles"])
-        union = len(first["shingles"]) + len(second["shingles"]) - common
-        return common * self.threshold.denominator >= union * self.threshold.numerator
+            if len(close := close[roots[class_of[close]] != roots[class_of[row]]]):
+                own = shingles[offsets[row] : offsets[row + 1]]
+                in_guest[own] = 1
+                held = in_guest[shingles[ranges(offsets[close], sizes[close])]]
+                in_guest[own] = 0
+                common = np.add.reduceat(held, offsets_of(sizes[close])[:-1], dtype=np.int64)
+                union = sizes[row] + sizes[close] - common
+                linked = close[common * self.threshold.denominator >= union * self.threshold.numerator]
+                join_sets(roots, np.full(len(linked), class_of[row]), class_of[linked])
+        joined = roots != np.arange(len(roots))
+        return pa.record_batch({"node": classes[joined], "component": classes[roots[joined]]})
+
+    def _exact_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The shingle sets of non-blank texts, end to end, and their sizes. Shingles are numbered by their spelling."""
+        words = _lower_case_words(texts)
+        lengths = np.minimum(np.diff(words.offsets), self.shingle_words)
+        counts = np.diff(words.offsets) - lengths + 1
+        rows = owners(counts)
+        spelled = words.joined(ranges(ranges(words.offsets[:-1], counts), lengths[rows]), lengths[rows])
+        filed = np.sort(rows << 32 | numbers(spelled.dictionary_encode().indices))
+        distinct = filed[equal_runs(filed)[0]]
+        return distinct & 0xFFFFFFFF, np.bincount(distinct >> 32)

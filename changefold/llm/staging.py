@@ -84,16 +84,16 @@ def staging(spark: SparkSession, label: str) -> Iterator[Stage]:
         yield lambda rows: _written(rows, f"{folder}/{next(serial)}")
 
 
-def tiled(rows: DataFrame, key: str, id_column: str, side_rows: int, stage: Stage) -> DataFrame:
+def tiled(rows: DataFrame, key: str, id_column: str, share: Column, stage: Stage) -> DataFrame:
     """Split each key's rows into tiles, so that every guest meets every host of its key in exactly one tile.
 
-    The boolean column ``guest`` tells the two sides apart. A tile has about ``side_rows`` of each at most,
-    however many rows its key has. The result adds ``tile``, and is partitioned and sorted by key and tile.
+    The boolean column ``guest`` tells the two sides apart, and ``share`` is how much of a tile's side a row fills.
+    The result adds ``tile``, and is partitioned and sorted by key and tile.
     """
     guest = F.col("guest")
     slices = rows.groupBy(key).agg(
-        F.ceil(F.count_if(guest) / side_rows).alias("guest_slices"),
-        F.ceil(F.count_if(~guest) / side_rows).alias("host_slices"),
+        F.ceil(F.sum(F.when(guest, share))).alias("guest_slices"),
+        F.ceil(F.sum(F.when(~guest, share))).alias("host_slices"),
     )
     guest_slices, host_slices = F.col("guest_slices"), F.col("host_slices")
     own = F.pmod(F.xxhash64(id_column), F.when(guest, guest_slices).otherwise(host_slices))

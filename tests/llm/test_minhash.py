@@ -43,11 +43,11 @@ def plain_classes(rows, size):
     return [(doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in components(sets, links).items()]
 
 
-@pytest.mark.parametrize(("size", "tile_rows"), [(2, 16), (5, 1024)])
-def test_classes_match_brute_force(spark, size, tile_rows):
+@pytest.mark.parametrize(("size", "tile_bytes"), [(2, 20_000), (5, 1 << 21)])
+def test_classes_match_brute_force(spark, size, tile_bytes):
     rows = awkward_rows()
     docs = documents(spark, rows, clashing=("class", "key", "digest", "kept"))
-    assert_rows(near_duplicate_classes(docs, size, tile_rows=tile_rows).drop("n_rows"), plain_classes(rows, size))
+    assert_rows(near_duplicate_classes(docs, size, tile_bytes=tile_bytes).drop("n_rows"), plain_classes(rows, size))
 
 
 def test_one_row_of_each_class_stays(spark):
