@@ -26,6 +26,7 @@ from changefold.llm.windows import (
     covered_spans,
     possibly_repeated,
     run_parcels,
+    with_spans,
 )
 
 # Odd multipliers for the polynomial hash, tried in turn.
@@ -56,7 +57,7 @@ def remove_seen_strings(
         straddling = _across_batches(findings.select(F.inline("open")), buckets, stage)
         spans = stored(covered_spans(findings.select(F.inline("seen")).union(straddling), window), "seen-strings")
     schema = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary"
-    return texts.join(spans, "doc_id", "left").mapInArrow(_without_spans, schema)
+    return with_spans(texts, spans).mapInArrow(_without_spans, schema)
 
 
 class PrefixHashes:
@@ -71,10 +72,14 @@ class PrefixHashes:
         sums, powers = self._sums, self._powers
         return (sums[left + length] - sums[left]) * powers[right] == (sums[right + length] - sums[right]) * powers[left]
 
+    def equal(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair of suffixes agrees to the full depth."""
+        return self._agree(left, right, self._depth)
+
     def common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How many leading bytes each pair of suffixes shares."""
         extension = np.full(len(left), self._depth)
-        differ = np.flatnonzero(~self._agree(left, right, self._depth))
+        differ = np.flatnonzero(~self.equal(left, right))
         left, right, known = left[differ], right[differ], np.zeros(len(differ), np.int64)
         for power in reversed(range((self._depth - 1).bit_length())):
             longer = np.minimum(known + (1 << power), self._depth - 1)
@@ -132,7 +137,12 @@ def sort_suffixes(
     """
     later = ranges(offsets_of(sizes)[:-1] + 1, sizes - 1)
     for base in bases:
-        order = _merge_sort(PrefixHashes(texts.data, depth, base), suffixes, sizes)
+        # Neighbours that are equal already move through the merges as one.
+        hashes, opens_run = PrefixHashes(texts.data, depth, base), np.ones(len(suffixes), bool)
+        opens_run[later] = ~hashes.equal(suffixes[later - 1], suffixes[later])
+        heads, lengths = runs_from(opens_run)
+        by_head = _merge_sort(hashes, suffixes[heads], np.diff(np.searchsorted(heads, offsets_of(sizes))))
+        order = ranges(heads[by_head], lengths[by_head])
         equal, ascending = _compare_bytes(texts, suffixes[order[later - 1]], suffixes[order[later]], depth)
         if ascending:
             repeats = np.zeros(len(suffixes), bool)
@@ -150,7 +160,7 @@ def _doubtful_stretches(texts: DataFrame, window: int) -> DataFrame:
     """The stretches of text whose suffixes must be sorted, each with the place of its first byte."""
     doubtful = possibly_repeated(texts, lambda text: _byte_grams(Texts.of(text), window), window, total_bytes(texts))
     stretches = "transform(spans, s -> struct(s.start as start, substring(text, s.start + 1, s.end - s.start) as text))"
-    return texts.join(doubtful, "doc_id").select("doc_id", F.inline(F.expr(stretches)))
+    return with_spans(texts, doubtful, "inner").select("doc_id", F.inline(F.expr(stretches)))
 
 
 def _pieces(stretches: DataFrame, window: int) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from changefold.llm.arrays import GOLDEN, equal_runs, mix, owners, runs_from
+from changefold.llm.arrays import GOLDEN, mix, owners, runs_from
 from changefold.llm.batches import Batches, in_chunks, lists, numbers
 from changefold.llm.parcels import (
     PARCELS,
@@ -124,6 +124,11 @@ def covered_spans(runs: DataFrame, window: int) -> DataFrame:
     return runs.groupBy("bucket").applyInArrow(merge, f"doc_id long, spans {SPANS}")
 
 
+def with_spans(texts: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
+    """Give texts their rows of ``covered_spans``. These grow with the corpus, but a partition's fit in a hash table."""
+    return texts.join(spans.hint("shuffle_hash"), "doc_id", how)
+
+
 def span_lists(starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """A column of type ``SPANS`` with so many spans in each row."""
     edges = [pa.array(starts.astype(np.int32)), pa.array(ends.astype(np.int32))]
