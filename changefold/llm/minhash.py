@@ -21,7 +21,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.llm.arrays import equal_runs, gram_hashes, join_sets, offsets_of, owners, ranges
@@ -58,7 +58,7 @@ def near_duplicate_classes(
         by_text = sketches.where("n_shingles > 0").groupBy("digest")
         originals = stage(by_text.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
         members = stage(_shared_buckets(search.index, originals))
-        suspects = stage(_suspects(texts, originals, members))
+        suspects = stage(_suspects(texts, originals, members, stage))
         circles = stage(_circles(members, suspects, stage))
 
         def links_between(sides: DataFrame) -> DataFrame:
@@ -137,18 +137,27 @@ def _shared_buckets(index: SignatureIndex, originals: DataFrame) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(receive, "key long, doc_id long")
 
 
-def _suspects(texts: DataFrame, originals: DataFrame, members: DataFrame) -> DataFrame:
-    """The documents that share a bucket: signature, text, its ``bytes``, and the number of shared ``buckets``."""
-    filed = originals.join(members.groupBy("doc_id").agg(F.count("*").alias("buckets")), "doc_id")
+def _suspects(texts: DataFrame, originals: DataFrame, members: DataFrame, stage: Stage) -> DataFrame:
+    """The documents that share a bucket: signature, text, its ``bytes``, and the total ``company`` in their buckets."""
+    sized = members.join(stage(members.groupBy("key").count()), "key")
+    filed = originals.join(sized.groupBy("doc_id").agg(F.sum("count").alias("company")), "doc_id")
     found = texts.join(filed, "doc_id").where(_digest() == F.col("digest")).drop("digest")
     return found.dropDuplicates(["doc_id"]).withColumn("bytes", F.octet_length("text") + _ROW_OVERHEAD_BYTES)
 
 
 def _circles(members: DataFrame, suspects: DataFrame, stage: Stage) -> DataFrame:
-    """``centre`` and ``doc_id``. A bucket's centre is the member with most shared buckets, as an original has."""
-    ranked = members.join(suspects.select("doc_id", "buckets"), "doc_id").groupBy("key")
-    centres = stage(ranked.agg(F.max(F.struct("buckets", "doc_id"))["doc_id"].alias("centre")))
-    return members.join(centres, "key").select("centre", "doc_id").distinct()
+    """``centre`` and ``doc_id``. A bucket's centre is the member with most company, as the original of copies has.
+
+    A document's *home* is the greatest of its centres. A circle whose members are all at home in one other circle
+    has no pair which that one lacks, and is left out.
+    """
+    ranked = members.join(suspects.select("doc_id", "company"), "doc_id").groupBy("key")
+    centres = stage(ranked.agg(F.max(F.struct("company", "doc_id")).alias("centre")))
+    circles = stage(members.join(centres, "key").select("centre", "doc_id").distinct())
+    # A document is in no more circles than it has keys.
+    homed = circles.withColumn("home", F.max("centre").over(Window.partitionBy("doc_id"))).groupBy("centre")
+    needed = homed.agg(F.expr("min(home) < max(home) or min(home) = centre as is_needed")).where("is_needed")
+    return circles.join(stage(needed), "centre", "left_semi").selectExpr("centre.doc_id as centre", "doc_id")
 
 
 def _centre_as_guest(circles: DataFrame) -> DataFrame:
