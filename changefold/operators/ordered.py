@@ -140,6 +140,10 @@ class OrderedGroups:
         """Leave only some rows for the next calculation."""
         return replace(self, _rows=self._rows.where(condition))
 
+    def checkpointed(self) -> OrderedGroups:
+        """Store the rows with their segments if any group is cut, as each calculation then reads them twice."""
+        return self if self._is_cut is None else replace(self, _rows=checkpoint(self._rows))
+
     def calculate(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
         key = list(self._key)

@@ -63,6 +63,7 @@ def _with_quote_state(lines: DataFrame) -> tuple[ordered.OrderedGroups, Column]:
     settles = F.expr("if(from_outside = from_inside, struct(place, int(from_outside) + flips as state), null)")
     in_files = (
         ordered.in_order(checkpoint(lines.withColumns(ends)), ["source_file"], ["place"])
+        .checkpointed()
         .calculate(
             flips=ordered.total(flips),
             last_quote=ordered.highest(F.when(line.contains('"'), F.col("place")), ordered.WHOLE_GROUP),
