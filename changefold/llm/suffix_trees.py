@@ -24,7 +24,7 @@ from changefold.llm.arrays import GOLDEN, equal_runs, find, gram_hashes, mix, ow
 from changefold.llm.batches import Batches, Words, in_chunks, numbers
 from changefold.llm.parcels import PARCELS, in_loads, opened, parcels
 from changefold.llm.staging import group_count, id_and_bytes, staging, stored, total_bytes
-from changefold.llm.windows import SPANS, Grams, Spans, covered_spans, possibly_repeated, run_parcels
+from changefold.llm.windows import SPANS, Grams, Spans, covered_spans, possibly_repeated, run_parcels, with_spans
 
 _BYTES_PER_WORD = 5
 _SUBTREES_PER_GROUP = 8
@@ -52,7 +52,7 @@ def remove_repeated_passages(
         stretches = stage(_doubtful_stretches(texts.where("doc_id is not null"), window))
         repeats = stored(_maximal_repeats(stretches, window, group_suffixes), "repeated-passages")
     schema = f"doc_id long, n_words long, n_removed long, spans {SPANS}, text binary"
-    cut = texts.join(repeats, "doc_id", "left").mapInArrow(_without_spans, schema)
+    cut = with_spans(texts, repeats).mapInArrow(_without_spans, schema)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
@@ -74,7 +74,8 @@ def _doubtful_stretches(texts: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch({"doc_id": doc_ids, "start": spans.start, "n_words": lengths, "text": text})
 
     doubtful = possibly_repeated(texts, _word_grams, window, total_bytes(texts) / _BYTES_PER_WORD)
-    return texts.join(doubtful, "doc_id").mapInArrow(cut_out, "doc_id long, start long, n_words long, text binary")
+    schema = "doc_id long, start long, n_words long, text binary"
+    return with_spans(texts, doubtful, "inner").mapInArrow(cut_out, schema)
 
 
 def edge_depths(window: int) -> list[int]:
