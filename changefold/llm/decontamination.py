@@ -9,6 +9,9 @@ serve all sizes (Zhu et al., "LSH Ensemble", VLDB 2016). Here the items are part
 3. A document that lacks no more of an item's sketch than it may lack of the whole item is a candidate. The sketch
    is longer than that allowance, so a candidate shares a hash with the item, and no true match is missed.
 4. Candidates are verified on the shingles themselves.
+
+A phrase that many items share, such as an instruction, comes last in the order of hashes. Otherwise every document
+with that phrase would be paired with all those items.
 """
 
 from fractions import Fraction
@@ -20,6 +23,7 @@ from changefold.llm.staging import staging, stored, without_ids
 from changefold.operators.keyed import broadcast_if_small
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
+_ITEMS_SHARING_A_PHRASE = 8
 
 
 def find_benchmark_items(
@@ -40,10 +44,11 @@ def find_benchmark_items(
         raise ValueError("The threshold must be above 0 and at most 1.")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     with staging(docs.sparkSession, "decontamination") as stage:
-        sketched = stage(_sketch_items(items, shingle_words, Fraction(str(threshold))))
-        item_shingles = sketched.agg(F.sum("size")).first()[0] or 0
-        index = sketched.select("item", "least_hits", F.explode("sketch").alias("hash"))
-        hits = _sketch_documents(texts, sketched, shingle_words).join(broadcast_if_small(index, item_shingles), "hash")
+        sets = stage(_shingle_sets(items, shingle_words, Fraction(str(threshold))))
+        item_shingles = sets.agg(F.sum("size")).first()[0] or 0
+        sketches = stage(_sketch_items(sets, shingle_words))
+        index = sketches.select("item", "least_hits", F.explode("sketch").alias("hash"))
+        hits = _sketch_documents(texts, sketches, shingle_words).join(broadcast_if_small(index, item_shingles), "hash")
         counted = hits.distinct().groupBy("doc_id", "item", "least_hits").count()
         candidates = stage(counted.where("count >= least_hits").select("doc_id", "item"))
 
@@ -51,7 +56,7 @@ def find_benchmark_items(
         suspects = texts.join(broadcast_if_small(candidates.select("doc_id"), candidate_count), "doc_id", "left_semi")
         shingled = suspects.select("doc_id", _words()).select("doc_id", _shingles(shingle_words).alias("held"))
         pairs = shingled.join(broadcast_if_small(candidates, candidate_count), "doc_id")
-        pairs = pairs.join(broadcast_if_small(sketched, item_shingles), "item")
+        pairs = pairs.join(broadcast_if_small(sets, item_shingles), "item")
         shared = F.size(F.array_intersect("held", "shingles"))
         best = F.max(F.when(shared >= F.col("needed"), shared / F.col("size"))).alias("containment")
         return stored(pairs.groupBy("doc_id", "item_id").agg(best).where("containment is not null"), "contamination")
@@ -83,28 +88,31 @@ def _shingles(shingle_words: int) -> Column:
     return F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start + 1, shingle_words)))
 
 
-def _sketch_items(items: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Each item's shingles, how many of them a match needs, its size partition, and its sketch."""
+def _shingle_sets(items: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Each item's shingles, how many of them a match needs, and its size partition with the sketch length."""
 
     def needed(size: Column) -> Column:
         return F.ceil(size.cast("long") * threshold.numerator / threshold.denominator)
 
     words = items.select("item_id", _words()).distinct()
     shingles = F.array_distinct(_shingles(shingle_words)).alias("shingles")
-    sets = words.select("item_id", F.xxhash64("item_id", "words").alias("item"), shingles).where("shingles is not null")
+    item = F.unhex(F.sha2(F.concat_ws(" ", "words"), 256)).alias("item")
     size = F.size("shingles")
     upper_size = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("int")
     sketch_size = F.least(upper_size - needed(upper_size) + 2, size).cast("int")
-    hashes = F.transform("shingles", lambda shingle: _shingle_hash(F.split(shingle, " "), 0, shingle_words))
-    return sets.withColumns(
-        {
-            "size": size,
-            "needed": needed(size),
-            "upper_size": upper_size,
-            "sketch": F.slice(F.sort_array(hashes), 1, sketch_size),
-            "least_hits": sketch_size - (size - needed(size)),
-        }
-    )
+    sets = words.select("item_id", item, shingles).where("shingles is not null")
+    return sets.withColumns({"size": size, "needed": needed(size), "upper_size": upper_size, "k": sketch_size})
+
+
+def _sketch_items(sets: DataFrame, shingle_words: int) -> DataFrame:
+    """For each distinct ``item``, its ``sketch`` and the ``least_hits`` in it that a match has."""
+    shingles = sets.drop("item_id").dropDuplicates(["item"]).withColumn("shingle", F.explode("shingles"))
+    hashes = shingles.withColumn("hash", _shingle_hash(F.split("shingle", " "), 0, shingle_words))
+    shared = hashes.groupBy("hash").agg((F.count("*") >= _ITEMS_SHARING_A_PHRASE).alias("is_phrase"))
+    in_order = F.sort_array(F.collect_list(F.struct("is_phrase", "hash")))["hash"]
+    least_hits = F.expr("k - (size - needed)").alias("least_hits")
+    by_item = hashes.join(shared, "hash").groupBy("item", "needed", "upper_size", "k", least_hits)
+    return by_item.agg(F.slice(in_order, 1, F.col("k")).alias("sketch"))
 
 
 def _shingle_hash(words: Column, start: Column | int, shingle_words: int) -> Column:

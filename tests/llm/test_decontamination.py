@@ -40,6 +40,14 @@ def test_pairs_match_brute_force(new_session, as_if_large, threshold):
     assert_rows(find_benchmark_items(docs, benchmark(session, items + items[:6]), threshold=threshold), expected)
 
 
+def test_items_are_found_whether_little_or_nearly_all_of_them_is_a_shared_instruction(spark):
+    instruction = prose("instruction", 30)
+    items = [(n, f"{instruction} {prose(n, 1 if n < 10 else 40)}") for n in range(20)]
+    docs = documents(spark, [(1, instruction), (2, items[15][1])])
+    found = find_benchmark_items(docs, benchmark(spark, items)).select("doc_id", "item_id")
+    assert_rows(found, [*((doc_id, n) for doc_id in (1, 2) for n in range(10)), (2, 15)])
+
+
 def test_only_contaminated_documents_are_dropped(spark):
     item = prose("item", 20)
     clean = [(1, prose(1, 40)), (2, None), (2, None), (None, item)]
