@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from changefold.llm.arrays import equal_runs, find, mix, offsets_of
 from changefold.llm.batches import Batches, in_chunks, numbers
-from changefold.llm.parcels import PARCELS, bundles, in_loads, opened, pack, parcels, unpack
+from changefold.llm.parcels import PARCELS, bundles, in_loads, opened, pack, parcels, relayed, unpack
 from changefold.llm.staging import Stage, staging, total_bytes
 from changefold.llm.vocabulary import END, START, Vocabulary, learn_vocabulary
 from changefold.session import shuffle_partitions
@@ -124,7 +124,7 @@ def perplexities(
     is_short = F.col("gram").bitwiseAND(vocabulary.suffix_mask(1)) == F.col("gram")
     short = model.weights.where(is_short).toArrow().sort_by("gram")
     scorer = _ShardScorer(vocabulary, shards, slices, numbers(short["gram"]), numbers(short["weight"]))
-    shard_copies = model.weights.where(~is_short).mapInArrow(scorer.send_weights, PARCELS)
+    shard_copies = relayed(model.weights.where(~is_short).mapInArrow(scorer.send_weights, PARCELS), _WEIGHT, shards)
     shard_copies = shard_copies.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1).cast("long"))))
     requests = texts.sortWithinPartitions("doc_id", "lang", "text").mapInArrow(scorer.send_ngrams, _REQUESTS)
 

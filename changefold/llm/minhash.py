@@ -26,7 +26,15 @@ from pyspark.sql import functions as F
 
 from changefold.llm.arrays import equal_runs, gram_hashes, join_sets, offsets_of, owners, ranges
 from changefold.llm.batches import Batches, Words, binaries_as_rows, in_chunks, in_groups, numbers, rows_as_binaries
-from changefold.llm.parcels import PARCELS, RECORDS_IN_MEMORY, bundles, in_loads, parcels_by_key, with_shared_key
+from changefold.llm.parcels import (
+    PARCELS,
+    RECORDS_IN_MEMORY,
+    bundles,
+    in_loads,
+    parcels_by_key,
+    relayed,
+    with_shared_key,
+)
 from changefold.llm.signatures import SignatureIndex
 from changefold.llm.staging import Stage, group_count, id_and_bytes, staging, stored, tiled, without_ids
 from changefold.operators.components import connected_components
@@ -133,7 +141,7 @@ def _shared_buckets(index: SignatureIndex, originals: DataFrame) -> DataFrame:
 
     # Signatures grow tenfold into keys, so they are spread first.
     spread = originals.select("doc_id", "signature").repartition(math.ceil(groups / 4), "doc_id")
-    sent = spread.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS)
+    sent = relayed(spread.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS), _FILED, groups)
     return sent.groupBy("bucket").applyInArrow(receive, "key long, doc_id long")
 
 

@@ -2,18 +2,26 @@
 
 A shuffled row costs Spark some forty bytes and a microsecond, which is too much to pay for each word of a corpus.
 So a task wraps all its records for one bucket into one compressed value, and Spark groups these parcels by bucket.
+
+The number of buckets grows with the corpus and a task's load does not, so parcels would end up with one record each.
+Beyond ``FAN_OUT`` buckets a parcel therefore goes to a *district* of buckets first, and is divided there.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from changefold.llm.arrays import equal_runs, mix
 
 PARCELS = "bucket long, parcel binary"
 RECORDS_IN_MEMORY = 1 << 19
+FAN_OUT = 1 << 12
 _RECORDS_WORTH_A_CODE_TABLE = 2048
 
 
@@ -34,8 +42,49 @@ def unpack(parcel: bytes, dtype: np.dtype | type) -> np.ndarray:
 
 
 def parcels(records: np.ndarray, routes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Rows of ``PARCELS`` that bring records with equal routes to the same one of so many buckets."""
+    """Rows of ``PARCELS`` that, once ``relayed``, bring records with equal routes to one of so many buckets."""
     bucket = (mix(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    return _wrapped(records, bucket, _district_sizes(buckets)[0])
+
+
+def relayed(sent: DataFrame, dtype: np.dtype, buckets: int) -> DataFrame:
+    """Divide ``parcels`` until each is for a single bucket. With ``FAN_OUT`` buckets or fewer, they already are."""
+    for district, smaller in pairwise(_district_sizes(buckets)):
+        sent = _divided(sent, dtype, district, smaller)
+    return sent
+
+
+def _district_sizes(buckets: int) -> list[int]:
+    """How many buckets share a parcel on each hop, down to one."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+    ways = min(math.ceil(buckets ** (1 / hops)), FAN_OUT)
+    return [ways**power for power in reversed(range(hops))]
+
+
+def _divided(sent: DataFrame, dtype: np.dtype, district: int, smaller: int) -> DataFrame:
+    """One hop. A district has a lane for each of its buckets, so a lane holds about as many records as a bucket.
+
+    The sending task decides the lane, not the order of its rows, so a task that is run again uses the same one.
+    """
+
+    def divide(lane: pa.Table) -> pa.Table:
+        addressed = opened(lane, _addressed(dtype))
+        return pa.table(_wrapped(addressed["record"], addressed["bucket"], smaller))
+
+    lanes = sent.withColumn("lane", F.spark_partition_id() % district).groupBy("bucket", "lane")
+    return lanes.applyInArrow(divide, PARCELS)
+
+
+def _addressed(dtype: np.dtype) -> np.dtype:
+    return np.dtype([("bucket", "u4"), ("record", dtype)])
+
+
+def _wrapped(records: np.ndarray, bucket: np.ndarray, district: int) -> pa.RecordBatch:
+    """One parcel for each district of so many buckets. Records that have further to go take their bucket along."""
+    if district > 1:
+        addressed = np.empty(len(records), _addressed(records.dtype))
+        addressed["bucket"], addressed["record"] = bucket, records
+        records, bucket = addressed, bucket // district
     order = np.argsort(bucket, kind="stable")
     records, bucket = records.take(order), bucket[order]
     starts, lengths = equal_runs(bucket)

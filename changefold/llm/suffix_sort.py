@@ -55,7 +55,8 @@ def remove_seen_strings(
         buckets = group_count(spark, total_bytes(stretches) * min(3.5 / window, 1), RECORDS_IN_MEMORY)
         findings = stage(_sort_pieces(_pieces(stretches, window), window, buckets))
         straddling = _across_batches(findings.select(F.inline("open")), buckets, stage)
-        spans = stored(covered_spans(findings.select(F.inline("seen")).union(straddling), window), "seen-strings")
+        seen = findings.select(F.inline("seen")).union(straddling)
+        spans = stored(covered_spans(seen, window, buckets), "seen-strings")
     schema = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary"
     return with_spans(texts, spans).mapInArrow(_without_spans, schema)
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from changefold.llm.arrays import GOLDEN, equal_runs, find, gram_hashes, mix, owners, ranges
 from changefold.llm.batches import Batches, Words, in_chunks, numbers
-from changefold.llm.parcels import PARCELS, in_loads, opened, parcels
+from changefold.llm.parcels import PARCELS, in_loads, opened, parcels, relayed
 from changefold.llm.staging import group_count, id_and_bytes, staging, stored, total_bytes
 from changefold.llm.windows import SPANS, Grams, Spans, covered_spans, possibly_repeated, run_parcels, with_spans
 
@@ -178,8 +178,8 @@ def _maximal_repeats(stretches: DataFrame, window: int, group_suffixes: int) ->
         repeated[deepest.leaves] = True
         return pa.table(run_parcels(suffixes["doc_id"][repeated], suffixes["start"][repeated], 1, groups))
 
-    subtrees = stretches.mapInArrow(deal_subtrees, PARCELS).groupBy("bucket")
-    return covered_spans(subtrees.applyInArrow(leaves_of_deep_nodes, PARCELS), window)
+    subtrees = relayed(stretches.mapInArrow(deal_subtrees, PARCELS), _suffix_type(window), groups).groupBy("bucket")
+    return covered_spans(subtrees.applyInArrow(leaves_of_deep_nodes, PARCELS), window, groups)
 
 
 def _without_spans(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,7 @@ from changefold.llm.parcels import (
     opened,
     parcels,
     parcels_by_key,
+    relayed,
     with_shared_key,
 )
 from changefold.llm.staging import group_count
@@ -98,8 +99,8 @@ def possibly_repeated(texts: DataFrame, read: Callable[[pa.Array], Grams], windo
         runs = with_shared_key(bucket, _ANCHORED_RUN)
         return pa.table(run_parcels(runs["doc_id"], runs["start"], runs["count"], buckets))
 
-    sent = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, PARCELS)
-    return covered_spans(sent.groupBy("bucket").applyInArrow(receive, PARCELS), window)
+    sent = relayed(texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, PARCELS), _ANCHORED_RUN, buckets)
+    return covered_spans(sent.groupBy("bucket").applyInArrow(receive, PARCELS), window, buckets)
 
 
 def run_parcels(doc_ids: np.ndarray, starts: np.ndarray, counts: np.ndarray | int, buckets: int) -> pa.RecordBatch:
@@ -109,7 +110,7 @@ def run_parcels(doc_ids: np.ndarray, starts: np.ndarray, counts: np.ndarray | in
     return parcels(runs, doc_ids, buckets)
 
 
-def covered_spans(runs: DataFrame, window: int) -> DataFrame:
+def covered_spans(runs: DataFrame, window: int, buckets: int) -> DataFrame:
     """From ``run_parcels``: ``doc_id`` and ``spans``, the longest stretches that the windows cover, ends exclusive."""
 
     def merge(bucket: pa.Table) -> pa.Table:
@@ -121,7 +122,7 @@ def covered_spans(runs: DataFrame, window: int) -> DataFrame:
         starts, ends = starts[first], ends[first + length - 1]
         return pa.table({"doc_id": doc_ids, "spans": span_lists(starts, ends, np.bincount(starts >> 32))})
 
-    return runs.groupBy("bucket").applyInArrow(merge, f"doc_id long, spans {SPANS}")
+    return relayed(runs, _RUN, buckets).groupBy("bucket").applyInArrow(merge, f"doc_id long, spans {SPANS}")
 
 
 def with_spans(texts: DataFrame, spans: DataFrame, how: str = "left") -> DataFrame:
