@@ -29,7 +29,10 @@ _CONTEXT_CHARS, _LONGEST_EXAMPLE = 24, 400
 def train_pii_model(
     docs: DataFrame, text_column: str = "text", sampled_docs: int = 2000, made_up: int = 1500
 ) -> SemiMarkovModel:
-    """Fit the model to ``made_up`` texts and to excerpts of at most ``sampled_docs`` documents, labelled by pattern."""
+    """Fit the model to ``made_up`` texts and to excerpts of at most ``sampled_docs`` documents, labelled by pattern.
+
+    A null or empty text has no excerpt, and a repeated one counts once. An empty table leaves the made-up texts.
+    """
 
     def excerpts(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
@@ -38,7 +41,7 @@ def train_pii_model(
                 if span.end - span.start <= _LONGEST_EXAMPLE:
                     yield (text[max(span.start - _CONTEXT_CHARS, 0) : span.end + _CONTEXT_CHARS],)
 
-    texts = docs.select(F.col(text_column).cast("binary").alias("text"))
+    texts = docs.select(F.col(text_column).cast("binary").alias("text")).where("text is not null")
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(texts.count(), 1))) < sampled_docs)
     found = map_rows(sample, excerpts, "excerpt string").distinct().orderBy("excerpt")
     real = [row.excerpt for row in found.take(sampled_docs)]

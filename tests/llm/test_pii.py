@@ -123,6 +123,12 @@ def test_the_model_adds_what_patterns_miss_and_leaves_the_rest(model, text, expe
     assert redacted(model, text) == (expected or text)
 
 
+@pytest.mark.parametrize("texts", [[], [None], [None, "", "to a@b.org", "to a@b.org", "a" * 100_000 + "@b.org"]])
+def test_a_model_can_be_trained_on_odd_rows(spark, texts):
+    trained = train_pii_model(documents(spark, list(enumerate(texts)), clashing=["excerpt"]), made_up=200)
+    assert redacted(trained, "write to c@d.org") == "write to <EMAIL>"
+
+
 def test_odd_rows_are_searched_and_redacted(spark, model):
     long = "\U0001f600 word " * 100_000
     rows = [(1, None), (2, ""), (3, "to a@b.org"), (3, "to a@b.org"), (None, "x@10.0.0.1"), (4, long + "10.0.0.1")]
