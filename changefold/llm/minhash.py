@@ -93,14 +93,18 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep one row of each class of ``near_duplicate_classes``, that of the least id, and all rows without an id."""
+    """Keep one row of each class of ``near_duplicate_classes``, that of the least id, and all rows without an id.
+
+    Of rows that share that id, one with the text that was compared stays: the least when written as JSON.
+    """
     classes = near_duplicate_classes(docs, shingle_words, threshold, id_column, text_column)
     single = without_ids(docs, id_column, classes.where("not kept or n_rows > 1"))
     repeated_ids = classes.where("kept and n_rows > 1").select(F.col("doc_id").alias(id_column))
     if repeated_ids.isEmpty():
         return single
     repeated = docs.join(repeated_ids, id_column, "left_semi").groupBy(F.col(id_column).alias("id"))
-    one_each = repeated.agg(F.min_by(F.struct("*"), F.struct(F.sha2(text_column, 256))).alias("row"))
+    row, digest = F.struct("*"), F.sha2(F.coalesce(F.col(text_column).cast("string"), F.lit("")), 256)
+    one_each = repeated.agg(F.min_by(row, F.struct(digest, F.to_json(row))).alias("row"))
     return single.unionByName(one_each.select("row.*"))
 
 

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from changefold.llm.minhash import drop_near_duplicates, near_duplicate_classes
 from changefold.llm.signatures import SignatureIndex
+from changefold.session import local_table
 from tests.comparing import assert_rows
 from tests.llm.corpora import components, documents, prose
 
@@ -58,6 +59,12 @@ def test_one_row_of_each_class_stays(spark):
     assert_rows(kept.drop("kept"), [(2, text), (None, text), (4, None), (5, None), (6, "second")])
 
 
+def test_of_rows_that_share_an_id_the_one_that_was_compared_stays(spark):
+    rows = [(1, None, "a"), (1, "abc", "z"), (1, "abc", "b"), (1, "abc", "y"), (2, "abc", "a")]
+    docs = local_table(spark, rows, "doc_id long, text string, source string")
+    assert_rows(drop_near_duplicates(docs), [(1, "abc", "b")])
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
