@@ -1,6 +1,7 @@
 """The segments of a text that could be personal data, and the features by which each is judged as a whole."""
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -22,7 +23,7 @@ _CONTEXT = 3
 
 @dataclass(frozen=True)
 class Stretch:
-    """The tokens from ``first`` to before ``last`` of a text, which no candidate leaves."""
+    """The tokens from ``first`` to before ``last``, which no candidate leaves. The others are their context."""
 
     tokens: list[re.Match]
     first: int
@@ -50,16 +51,25 @@ class Stretch:
                     yield Candidate(start - _CONTEXT, start - _CONTEXT + length, features)
 
 
-def stretches(text: str) -> list[Stretch]:
-    """The parts of a text within reach of a cue. All other tokens can only be outside, so parts are independent."""
-    tokens, found = list(_TOKEN.finditer(text)), []
-    for number, token in enumerate(tokens):
+def stretches(text: str) -> Iterator[Stretch]:
+    """The parts of a text within reach of a cue. All other tokens can only be outside, so parts are independent.
+
+    Only the tokens around the present part are held, however long the text is.
+    """
+    recent, tokens, first, last = deque(maxlen=LONGEST_ENTITY + _CONTEXT), [], 0, 0
+    for token in _TOKEN.finditer(text):
+        recent.append(token)
+        if tokens:
+            tokens.append(token)
         if _CUE.search(token[0]):
-            first, last = max(number - LONGEST_ENTITY + 1, 0), min(number + LONGEST_ENTITY, len(tokens))
-            if found and first <= found[-1].last:
-                first = found.pop().first
-            found.append(Stretch(tokens, first, last))
-    return found
+            if not tokens:
+                tokens, first = list(recent), max(len(recent) - LONGEST_ENTITY, 0)
+            last = len(tokens) - 1 + LONGEST_ENTITY
+        elif len(tokens) >= last + LONGEST_ENTITY:
+            yield Stretch(tokens, first, last)
+            tokens = []
+    if tokens:
+        yield Stretch(tokens, first, min(last, len(tokens)))
 
 
 class _Token(NamedTuple):

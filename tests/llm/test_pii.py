@@ -14,6 +14,7 @@ from changefold.llm.jobs import read_corpus_table
 from changefold.llm.pii import find_pii, model_spans, redact_pii, redacted, train_pii_model
 from changefold.llm.pii_examples import made_up_texts
 from changefold.llm.pii_patterns import passes_luhn, pattern_spans
+from changefold.llm.pii_segments import stretches
 from changefold.llm.semi_crf import Batch, Candidate, Example, SemiMarkovModel
 from tests.comparing import assert_rows
 from tests.llm.corpora import by_id, documents
@@ -57,6 +58,13 @@ def test_long_runs_take_linear_time(model):
     assert time.process_time() - began < 20
 
 
+def test_only_the_tokens_around_cues_are_held():
+    text = "1 " + "word " * 16 + "2 " + "word " * 17 + "3 " + "word " * 10_000 + "4"
+    found = list(stretches(text))
+    assert [len(stretch) for stretch in found] == [26, 17, 9]
+    assert max(len(stretch.tokens) for stretch in found) < 40
+
+
 def random_model(seed):
     chance, names = np.random.default_rng(seed), sorted({name for c in CANDIDATES for name in c.features})
     rows = {name: row for row, name in enumerate(names)}
