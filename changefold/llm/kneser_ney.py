@@ -4,6 +4,9 @@ The estimate is that of Chen and Goodman, "An Empirical Study of Smoothing Techn
 
     p(w | h) = (count(h w) - discount) / count(h) + backoff(h) * p(w | h without its first token)
 
+The recursion ends in the uniform distribution over all tokens that the language's training text has, and one more.
+A word that was never seen gets only what backing off leaves it of that.
+
 The model is stored so that nothing has to be looked up in turn. Each n-gram has one ``weight``: the logarithm of how
 much likelier it is than backing off would make it, plus that of its own backoff as a history. The log probability
 of a text is then the sum of the weights of all n-grams of any length in it, and shards can add up their parts.
@@ -20,73 +23,107 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from changefold.llm.arrays import equal_runs, find, mix, offsets_of
+from changefold.llm.arrays import equal_runs, find, mix, offsets_of, ranges
 from changefold.llm.batches import Batches, in_chunks, numbers
 from changefold.llm.parcels import PARCELS, bundles, in_loads, opened, pack, parcels, relayed, unpack
 from changefold.llm.staging import Stage, staging, total_bytes
-from changefold.llm.vocabulary import END, START, Vocabulary, learn_vocabulary
+from changefold.llm.vocabulary import Tokens, extended
 from changefold.session import shuffle_partitions
 
 # Discounts for counts of one, two and more, where too little text leaves the estimates undefined.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _WEIGHT = np.dtype([("gram", "i8"), ("weight", "f4")])
-_REQUESTS = "bucket long, slice long, doc_ids binary, gram_steps binary, gram_docs binary"
+_TEXT = np.dtype([("doc_id", "i8"), ("language", "i8"), ("n_words", "i8"), ("n_tokens", "i8")])
+_REQUESTS = "bucket long, slice long, texts binary, gram_steps binary, gram_counts binary, gram_docs binary"
 _PARTS = pa.schema({"doc_id": "i8", "language": "i8", "n_words": "i8", "n_tokens": "i8", "log_probability": "f8"})
+_MOST_FILTER_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A vocabulary, and a table of ``gram`` and ``weight``."""
+    """``weights`` is a table of ``gram`` and ``weight``, with every n-gram of the training text."""
 
-    vocabulary: Vocabulary
+    order: int
+    languages: tuple[str, ...]
     weights: DataFrame
+    unseen: np.ndarray
+    """For each language, the log probability of an unseen word after an unseen history. Every token starts from it."""
+    gram_filter: np.ndarray
+    """A Bloom filter of the ``weights``. What it rules out has no weight, and need not be sent to a shard."""
 
 
-def train(sample: DataFrame, keep: Stage, order: int = 3, vocabulary_bits: int = 14) -> KneserNeyModel:
+def train(sample: DataFrame, keep: Stage, order: int = 3) -> KneserNeyModel:
     """Estimate a model for each ``lang`` from a binary ``text``. Neither may be null. ``keep`` stores the weights."""
+    if order < 2:
+        raise ValueError("The order must be at least 2.")
     with staging(sample.sparkSession, "kneser-ney") as stage:
         sample = stage(sample)
-        vocabulary = learn_vocabulary(sample, order, vocabulary_bits)
-        return KneserNeyModel(vocabulary, keep(_weights(sample, vocabulary, stage)))
+        languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
+        weights, unseen = _estimate(_count_ngrams(sample, languages, order), order, stage)
+        weights = keep(weights)
+    return KneserNeyModel(order, languages, weights, unseen, _gram_filter(weights))
+
+
+def _gram(length: int) -> list[str]:
+    """The columns of an n-gram. Tokens are numbered back from the last, so an n-gram has those of its suffixes."""
+    return ["language", *(f"token_{back}" for back in reversed(range(length)))]
+
+
+def _estimate(counts: DataFrame, order: int, stage: Stage) -> tuple[DataFrame, np.ndarray]:
+    """The model's ``weights`` and ``unseen``. Each join is stored before the next, so that its shuffle files can go."""
+    shares, backoffs = {}, {}
+    for length in range(order, 0, -1):
+        shares[length], backoffs[length] = _discounted(counts, length, stage)
+        # Below the highest order, an n-gram counts once for each different token that precedes it.
+        counts = shares[length].groupBy(_gram(length - 1)).count()
+
+    shorter = counts.select("language", (1 / (F.col("count") + 1)).alias("lower"))
+    unseen = backoffs.pop(1).join(shorter, "language").selectExpr("language", "ln(backoff * lower)").collect()
+    parts = [_keyed(histories, _gram(length)[:-1], F.log("backoff")) for length, histories in backoffs.items()]
+    own, backed_off = F.col("own"), F.col("backoff") * F.col("lower")
+    gain = F.log1p(own / backed_off).cast("float")
+    for length in range(1, order):
+        rows = shares[length].join(shorter, _gram(length - 1))
+        rows = stage(rows.select(*_gram(length), (own + backed_off).alias("lower"), gain.alias("gain")))
+        parts.append(_keyed(rows, _gram(length), F.col("gain")))
+        shorter = rows.drop("gain")
+    parts.append(stage(_keyed(shares[order].join(shorter, _gram(order - 1)), _gram(order), gain)))
+    weights = reduce(DataFrame.union, parts).groupBy("gram").agg(F.sum("weight").cast("float").alias("weight"))
+    return weights, np.array([log_probability for _, log_probability in sorted(unseen)])
+
+
+def _discounted(counts: DataFrame, length: int, keep: Stage) -> tuple[DataFrame, DataFrame]:
+    """The n-grams with their ``own`` share of their history and its ``backoff``, and the histories with the latter."""
+    gram, history = _gram(length), _gram(length)[:-1]
+    with staging(counts.sparkSession, "kneser-ney-counts") as stage:
+        counts = stage(counts)
+        rows = counts.withColumn("discount", _discount(counts))
+        backoff = (F.sum("discount") / F.sum("count")).alias("backoff")
+        histories = keep(rows.groupBy(history).agg(F.sum("count").alias("total"), backoff))
+        own = ((F.col("count") - F.col("discount")) / F.col("total")).alias("own")
+        return keep(rows.join(histories, history).select(*gram, own, "backoff")), histories
 
 
-def _weights(sample: DataFrame, vocabulary: Vocabulary, stage: Stage) -> DataFrame:
-    order, vocabulary_bits = vocabulary.order, vocabulary.bits
-    language, token_bits = vocabulary.suffix_mask(0), order * vocabulary_bits
-    gram = F.col("gram")
-    history = gram.bitwiseAND(language).bitwiseOR(F.shiftright(gram.bitwiseAND(~language), vocabulary_bits))
+def _keyed(rows: DataFrame, gram: list[str], weight: Column) -> DataFrame:
+    """The key of the columns ``gram``, and the ``weight``."""
 
-    # Below the highest order, an n-gram counts once for each different token that precedes it.
-    counts = {order: stage(_count_ngrams(sample, vocabulary))}
-    for length in range(order - 1, 0, -1):
-        suffix = gram.bitwiseAND(vocabulary.suffix_mask(length)).alias("gram")
-        counts[length] = stage(counts[length + 1].groupBy(suffix).count())
+    def key(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = reduce(extended, (numbers(batch[column]) for column in gram))
+            yield pa.record_batch({"gram": keys, "weight": batch["weight"]})
 
-    parts, shorter = [], None
-    for length in range(1, order + 1):
-        rows = counts[length].withColumns({"history": history, "discount": _discount(counts[length], token_bits)})
-        backoff = (F.sum("discount") / F.sum("count")).alias("backoff")
-        histories = stage(rows.groupBy("history").agg(F.sum("count").alias("total"), backoff))
-        rows = rows.join(histories, "history").withColumn("suffix", gram.bitwiseAND(vocabulary.suffix_mask(length - 1)))
-        rows = rows.join(shorter, "suffix") if length > 1 else rows.withColumn("lower", F.lit(0.5**vocabulary_bits))
-        own, backed_off = (F.col("count") - F.col("discount")) / F.col("total"), F.col("backoff") * F.col("lower")
-        shorter = rows.select(gram.alias("suffix"), (own + backed_off).alias("lower"))
-        parts += [rows.select(gram, F.log1p(own / backed_off)), histories.select("history", F.log("backoff"))]
-    weights = reduce(DataFrame.union, parts).toDF("gram", "weight").groupBy("gram")
-    return weights.agg(F.sum("weight").cast("float").alias("weight"))
+    return rows.select(*gram, weight.cast("float").alias("weight")).mapInArrow(key, "gram long, weight float")
 
 
-def _count_ngrams(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    def predicted(chunk: pa.RecordBatch) -> np.ndarray:
-        grams, rows = vocabulary.ngrams(chunk, training=True)
-        return np.delete(grams, equal_runs(rows)[0])
+def _count_ngrams(sample: DataFrame, languages: tuple[str, ...], order: int) -> DataFrame:
+    gram = _gram(order)
 
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for load in in_loads(map(predicted, in_chunks(batches))):
-            yield pa.record_batch(list(np.unique(load, return_counts=True)), ["gram", "count"])
+    def ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            yield pa.record_batch(list(Tokens.of(chunk, languages, training=True).ngrams(order).T), gram)
 
-    return sample.mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    return sample.mapInArrow(ngrams, ", ".join(f"{column} long" for column in gram)).groupBy(gram).count()
 
 
 def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -99,100 +136,121 @@ def discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[floa
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _discount(counts: DataFrame, token_bits: int) -> Column:
-    language = F.shiftright("gram", token_bits).cast("int")
+def _discount(counts: DataFrame) -> Column:
+    language = F.col("language")
     tallies = counts.groupBy(language).agg(*(F.count_if(F.col("count") == count) for count in (1, 2, 3, 4))).collect()
     table = [discount for _, *seen in sorted(tallies) for discount in discounts(*seen)]
     return F.get(F.lit(table).cast("array<double>"), (3 * language + F.least("count", F.lit(3)) - 1).cast("int"))
 
 
+def _gram_filter(weights: DataFrame) -> np.ndarray:
+    """Cells of 64 bits, with a bit set for each key. Its size is bounded: a large model only lets more through."""
+    cells = np.zeros(min(1 << weights.count().bit_length(), _MOST_FILTER_CELLS), np.int64)
+    cell = F.shiftright("gram", 6).bitwiseAND(len(cells) - 1).alias("cell")
+    filled = weights.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, int(gram & 63))) as bits")).toArrow()
+    cells[numbers(filled["cell"])] = numbers(filled["bits"])
+    return cells
+
+
+def _passes(gram_filter: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return (gram_filter[grams >> 6 & len(gram_filter) - 1] >> (grams & 63) & 1).astype(bool)
+
+
 def perplexities(
     model: KneserNeyModel, texts: DataFrame, shard_grams: int = 600_000, slice_bytes: int = 1 << 28
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words`` and ``perplexity`` of the texts in the model's languages, per word and end.
 
-    The n-grams of the texts are joined with the model in shards of about ``shard_grams``, by their last two tokens.
+    The n-grams of the texts, single words too, are joined by key with the model in shards of about ``shard_grams``.
     The texts are also cut into slices of about ``slice_bytes``, each with its own copy of the shards, so that the
-    commonest n-gram is spread like any other. Only the unigrams, which the vocabulary bounds, go to every task.
-    Rows with the same id and language are scored as one.
+    commonest n-gram is spread like any other. Rows with the same id and language are scored as one.
     """
-    vocabulary, spark = model.vocabulary, texts.sparkSession
-    texts = texts.where(F.col("lang").isin(*vocabulary.languages))
+    texts = texts.where(F.col("lang").isin(*model.languages))
     slices = max(math.ceil(total_bytes(texts) / slice_bytes), 1)
-    shards = max(math.ceil(model.weights.count() / shard_grams), min(shuffle_partitions(spark), 16))
+    shards = max(math.ceil(model.weights.count() / shard_grams), min(shuffle_partitions(texts.sparkSession), 16))
 
-    is_short = F.col("gram").bitwiseAND(vocabulary.suffix_mask(1)) == F.col("gram")
-    short = model.weights.where(is_short).toArrow().sort_by("gram")
-    scorer = _ShardScorer(vocabulary, shards, slices, numbers(short["gram"]), numbers(short["weight"]))
-    shard_copies = relayed(model.weights.where(~is_short).mapInArrow(scorer.send_weights, PARCELS), _WEIGHT, shards)
+    scorer = _ShardScorer(model.order, model.languages, model.unseen, shards, slices)
+    shard_copies = relayed(model.weights.mapInArrow(scorer.send_weights, PARCELS), _WEIGHT, shards)
     shard_copies = shard_copies.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1).cast("long"))))
-    requests = texts.sortWithinPartitions("doc_id", "lang", "text").mapInArrow(scorer.send_ngrams, _REQUESTS)
+    in_order, gram_filter = texts.sortWithinPartitions("doc_id", "lang", "text"), model.gram_filter
+    requests = in_order.mapInArrow(lambda batches: scorer.send_ngrams(batches, gram_filter), _REQUESTS)
 
     joined = requests.groupBy("bucket", "slice").cogroup(shard_copies.groupBy("bucket", "slice"))
     parts = joined.applyInArrow(lambda asked, weights: scorer.add_up(asked, weights), from_arrow_schema(_PARTS))
     perplexity = F.exp(-F.sum("log_probability") / F.sum("n_tokens")).alias("perplexity")
     scores = parts.groupBy("doc_id", "language").agg(F.sum("n_words").alias("n_words"), perplexity)
-    lang = F.get(F.lit(list(vocabulary.languages)).cast("array<string>"), F.col("language").cast("int"))
+    lang = F.get(F.lit(list(model.languages)).cast("array<string>"), F.col("language").cast("int"))
     return scores.select("doc_id", lang.alias("lang"), "n_words", "perplexity")
 
 
 @dataclass(frozen=True)
 class _ShardScorer:
-    vocabulary: Vocabulary
+    order: int
+    languages: tuple[str, ...]
+    unseen: np.ndarray
     shards: int
     slices: int
-    short_grams: np.ndarray
-    short_weights: np.ndarray
 
     def send_weights(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         entries = (np.rec.fromarrays([numbers(column) for column in batch.columns], _WEIGHT) for batch in batches)
         for load in in_loads(entries):
             load = load.take(np.argsort(load["gram"]))
-            yield parcels(load, load["gram"] & self.vocabulary.suffix_mask(2), self.shards)
-
-    def send_ngrams(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """One row for each shard and load. Its n-grams are sorted and sent as differences, which compress well."""
-        found = ((numbers(chunk["doc_id"]), *self.vocabulary.ngrams(chunk)) for chunk in in_chunks(batches))
-        for load in bundles(found, lambda part: len(part[1])):
-            doc_ids, grams, rows = zip(*load, strict=True)
-            bases = offsets_of([len(ids) for ids in doc_ids])
+            yield parcels(load, load["gram"], self.shards)
+
+    def send_ngrams(self, batches: Batches, gram_filter: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """One row for each shard and load. It has each n-gram once, with the texts of all its occurrences."""
+        found = (self._occurrences(chunk, gram_filter) for chunk in in_chunks(batches))
+        for load in bundles(found, lambda part: part[0]["n_tokens"].sum()):
+            texts, grams, rows = zip(*load, strict=True)
+            bases = offsets_of([len(own) for own in texts])
             docs = np.concatenate([(own + base).astype(np.int32) for own, base in zip(rows, bases, strict=False)])
-            doc_ids, grams = np.concatenate(doc_ids), np.concatenate(grams)
-            shard = mix(grams & self.vocabulary.suffix_mask(2)) % np.uint64(self.shards)
-            by_shard = np.argsort(shard.astype(np.min_scalar_type(self.shards)), kind="stable")
-            shared = {"slice": [int(mix(doc_ids[:1])[0]) % self.slices], "doc_ids": [pack(doc_ids)]}
-            for own in np.split(by_shard, equal_runs(shard[by_shard])[0][1:]):
-                own = own[np.argsort(grams[own], kind="stable")]
-                asked = {"gram_steps": [pack(np.diff(grams[own], prepend=0))], "gram_docs": [pack(docs[own])]}
-                yield pa.record_batch({"bucket": [int(shard[own[0]])]} | shared | asked)
+            yield from self._requests(np.concatenate(texts), np.concatenate(grams), docs)
+
+    def _occurrences(self, chunk: pa.RecordBatch, gram_filter: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The texts, their n-grams that may have a weight, and the row of each. A text's opening always has one."""
+        tokens = Tokens.of(chunk, self.languages)
+        n_words = np.diff(tokens.offsets) - 2
+        texts = np.rec.fromarrays([numbers(chunk["doc_id"]), tokens.language, n_words, n_words + 1], _TEXT)
+        grams = np.concatenate(list(tokens.keys(self.order)))
+        possible = np.flatnonzero(_passes(gram_filter, grams))
+        return texts, grams[possible], np.tile(tokens.rows(), self.order)[possible]
+
+    def _requests(self, texts: np.ndarray, grams: np.ndarray, docs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """N-grams and the texts of each are sorted and sent as differences, which compress well."""
+        grams, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        docs, starts = np.sort(which << 32 | docs).astype(np.int32), offsets_of(counts)[:-1]
+        doc_steps = np.diff(docs, prepend=np.int32(0))
+        doc_steps[starts] = docs[starts]
+        shard = mix(grams) % np.uint64(self.shards)
+        by_shard = np.argsort(shard.astype(np.min_scalar_type(self.shards)), kind="stable")
+        own_slice = int(mix(texts["doc_id"][:1])[0]) % self.slices
+        for own in np.split(by_shard, equal_runs(shard[by_shard])[0][1:]):
+            asked = {
+                "texts": [pack(texts)],
+                "gram_steps": [pack(np.diff(grams[own], prepend=0))],
+                "gram_counts": [pack(counts[own])],
+                "gram_docs": [pack(doc_steps[ranges(starts[own], counts[own])])],
+            }
+            yield pa.record_batch({"bucket": [int(shard[own[0]])], "slice": [own_slice]} | asked)
+            # Only the first shard counts the texts' tokens.
+            texts["n_words"] = texts["n_tokens"] = 0
 
     def add_up(self, requests: pa.Table, shard: pa.Table) -> pa.Table:
         """What one shard contributes to each document of one slice."""
         entries = opened(shard, _WEIGHT)
         entries = entries.take(np.argsort(entries["gram"]))
-        tables = [(self.short_grams, self.short_weights), (entries["gram"].copy(), entries["weight"].copy())]
-        answers = [self._answer(request, *tables) for request in requests.to_pylist()]
+        grams, weights = entries["gram"].copy(), entries["weight"].copy()
+        answers = [self._answer(request, grams, weights) for request in requests.to_pylist()]
         return pa.concat_tables([_PARTS.empty_table(), *answers])
 
-    def _answer(self, request: dict, short: tuple[np.ndarray, ...], long: tuple[np.ndarray, ...]) -> pa.Table:
-        vocabulary = self.vocabulary
-        doc_ids, docs = unpack(request["doc_ids"], np.int64), unpack(request["gram_docs"], np.int32)
-        grams = np.cumsum(unpack(request["gram_steps"], np.int64))
-        last_token = grams & (1 << vocabulary.bits) - 1
-        predicted = last_token != START
-        score = np.full(len(grams), math.log(0.5**vocabulary.bits))
-        for length in range(vocabulary.order + 1):
-            known_grams, weights = short if length < 2 else long
-            places, known = find(known_grams, grams & vocabulary.suffix_mask(length))
-            score[known] += weights[places[known]]
-            if length == 0:
-                # A text's opening n-gram predicts nothing. It only brings in the backoffs for the first word.
-                score *= predicted
-
-        def by_document(values: np.ndarray) -> np.ndarray:
-            return np.bincount(docs, values, len(doc_ids))
-
-        language = np.full(len(doc_ids), -1)
-        language[docs] = grams >> vocabulary.order * vocabulary.bits
-        counts = [by_document(counted).astype(np.int64) for counted in (predicted & (last_token != END), predicted)]
-        return pa.table([doc_ids, language, *counts, by_document(score)], schema=_PARTS).filter(language >= 0)
+    def _answer(self, request: dict, known_grams: np.ndarray, weights: np.ndarray) -> pa.Table:
+        texts, counts = unpack(request["texts"], _TEXT), unpack(request["gram_counts"], np.int64)
+        walked = offsets_of(unpack(request["gram_docs"], np.int32))
+        docs = walked[1:] - np.repeat(walked[offsets_of(counts)[:-1]], counts)
+        places, known = find(known_grams, np.cumsum(unpack(request["gram_steps"], np.int64)))
+        score = np.zeros(len(counts))
+        score[known] = weights[places[known]]
+        total = np.bincount(docs, np.repeat(score, counts), len(texts))
+        total += texts["n_tokens"] * self.unseen[texts["language"]]
+        parts = pa.table([*(texts[name] for name in _TEXT.names), total], schema=_PARTS)
+        return parts.filter((total != 0) | (texts["n_tokens"] > 0))

@@ -1,105 +1,71 @@
-"""The tokens of an n-gram model: a bounded vocabulary for each language, and n-grams packed into integers."""
+"""The tokens of an n-gram model. The vocabulary is open: every word stands for itself, as a 64-bit hash."""
 
-import string
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from changefold.llm.arrays import find, offsets_of, owners, ranges
+from changefold.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges
 from changefold.llm.batches import Words, numbers
-from changefold.session import local_table
 
-# A word outside the vocabulary is known only by the kinds of its first and last byte. The last kind is all the rest.
-_BYTE_KINDS = (string.ascii_lowercase.encode(), string.ascii_uppercase.encode(), b"0123456789", b".,", range(128, 256))
-_KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF = np.array([[*(byte in kind for kind in _BYTE_KINDS), True].index(True) for byte in range(256)])
+START, END, STUTTER = 1, 2, 3
 
-# Token 0 is unused, so that n-grams of different lengths pack to different integers.
-START, END, STUTTER, _FIRST_SHAPE = 1, 2, 3, 4
-_FIRST_WORD = _FIRST_SHAPE + _KINDS**2
-_LONGEST_WORD = 64
 
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Turns texts into n-grams of ``order`` tokens of ``bits`` bits, the last token in the lowest bits.
+class Tokens(NamedTuple):
+    """Texts as ``START``, their words and ``END``. Text i has the tokens between offsets i and i + 1.
 
     A word that repeats both words before it is the token ``STUTTER``. Training leaves that token out, so a model
     finds a stuck word very unlikely, though an ordinary n-gram model would find it easy to predict.
     """
 
-    order: int
-    bits: int
-    languages: tuple[str, ...]
-    word_keys: np.ndarray
-    word_tokens: np.ndarray
-
-    def ngrams(self, chunk: pa.RecordBatch, training: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of texts in known languages, and the row of each. The language's number is above the tokens.
-
-        A text has one n-gram of nothing but ``START``, one that ends in each word, and one that ends in ``END``.
-        """
-        language = _numbered(chunk["lang"], self.languages)
-        tokens, rows = self._tokens(Words.of(chunk["text"]), language)
+    values: np.ndarray
+    offsets: np.ndarray
+    language: np.ndarray
+    """The number of each text's language."""
+
+    @classmethod
+    def of(cls, chunk: pa.RecordBatch, languages: tuple[str, ...], training: bool = False) -> "Tokens":
+        """Read the ``text`` of rows whose ``lang`` is one of the ``languages``."""
+        words = Words.of(chunk["text"])
+        tokens, rows = words.hashes().view(np.int64), owners(np.diff(words.offsets))
+        again = (tokens[1:] == tokens[:-1]) & (rows[1:] == rows[:-1])
+        tokens[2:][again[1:] & again[:-1]] = STUTTER
         if training:
             tokens, rows = tokens[tokens != STUTTER], rows[tokens != STUTTER]
         counts = np.bincount(rows, minlength=len(chunk))
-        offsets = offsets_of(counts + self.order + 1)
-        padded = np.full(offsets[-1], START)
-        padded[ranges(offsets[:-1] + self.order, counts)], padded[offsets[1:] - 1] = tokens, END
-
-        first, rows = ranges(offsets[:-1], counts + 2), owners(counts + 2)
-        grams = language[rows]
-        for shift in range(self.order):
-            grams = grams << self.bits | padded[first + shift]
-        return grams, rows
-
-    def _tokens(self, words: Words, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes, rows, data = words.hashes(), owners(np.diff(words.offsets)), words.texts.data
-        tokens = _FIRST_SHAPE + _KIND_OF[data[words.starts]] * _KINDS + _KIND_OF[data[words.ends - 1]]
-        places, known = find(self.word_keys, hashes + language[rows].view(np.uint64))
-        tokens[known] = self.word_tokens[places[known]]
-        again = (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
-        tokens[2:][again[1:] & again[:-1]] = STUTTER
-        return tokens, rows
-
-    def suffix_mask(self, length: int) -> int:
-        """The bits of an n-gram that hold its language and its last ``length`` tokens."""
-        return -1 << self.order * self.bits | (1 << length * self.bits) - 1
-
-
-def learn_vocabulary(sample: DataFrame, order: int, bits: int) -> Vocabulary:
-    """Take the commonest repeated words of each ``lang`` of a bounded sample with a binary ``text``."""
-    word = F.explode(F.split(F.col("text").cast("string"), r"[\x20\x09-\x0D]+")).alias("word")
-    counts = sample.select("lang", word).where(F.length("word").between(1, _LONGEST_WORD)).groupBy("lang", "word")
-    counts = counts.count().where("count > 1")
-    common = counts.join(F.broadcast(_cutoffs(counts, (1 << bits) - _FIRST_WORD)), "lang").where("count >= cutoff")
-    chosen = common.toArrow().sort_by([("lang", "ascending"), ("count", "descending"), ("word", "ascending")])
-
-    languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
-    if 1 << bits <= _FIRST_WORD or order < 2 or order * bits + len(languages).bit_length() > 63:
-        raise ValueError(f"{len(languages)} languages do not allow n-grams of {order} tokens of {bits} bits.")
-    language = _numbered(chosen["lang"], languages)
-    keys = Words.of(chosen["word"].combine_chunks()).hashes() + language.view(np.uint64)
-    tokens, by_key = ranges(_FIRST_WORD, np.bincount(language)), np.argsort(keys)
-    return Vocabulary(order, bits, languages, keys[by_key], tokens[by_key])
-
-
-def _cutoffs(counts: DataFrame, room: int) -> DataFrame:
-    """For each language, the least count at which all words that reach it have ``room``. Different counts are few."""
-    levels = counts.groupBy("lang", "count").agg(F.count("*")).collect()
-    taken, cutoffs = Counter(), {}
-    for lang, count, words in sorted(levels, reverse=True):
-        taken[lang] += words
-        if taken[lang] <= room:
-            cutoffs[lang] = count
-    return local_table(counts.sparkSession, cutoffs.items(), "lang string, cutoff long")
-
-
-def _numbered(column: pa.Array | pa.ChunkedArray, languages: tuple[str, ...]) -> np.ndarray:
-    return numbers(pc.index_in(column, pa.array(languages, column.type))).astype(np.int64)
+        offsets = offsets_of(counts + 2)
+        values = np.full(offsets[-1], START)
+        values[ranges(offsets[:-1] + 1, counts)], values[offsets[1:] - 1] = tokens, END
+        language = pc.index_in(chunk["lang"], pa.array(languages, chunk["lang"].type))
+        return cls(values, offsets, numbers(language).astype(np.int64))
+
+    def rows(self) -> np.ndarray:
+        """The text of each token."""
+        return owners(np.diff(self.offsets))
+
+    def ngrams(self, order: int) -> np.ndarray:
+        """A row for each token but ``START``: the language, then the ``order`` tokens that end in it."""
+        columns = [self.values]
+        for _ in range(order - 1):
+            columns.insert(0, self._before(columns[0]))
+        return np.delete(np.column_stack([self.language[self.rows()], *columns]), self.offsets[:-1], axis=0)
+
+    def keys(self, order: int) -> Iterator[np.ndarray]:
+        """For each length from one to ``order``, the key of the n-gram that ends in each token."""
+        keys = self.language[self.rows()]
+        for _ in range(order):
+            keys = extended(self._before(keys), self.values)
+            yield keys
+
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        """The value one token earlier. Before ``START`` there is ``START`` again."""
+        earlier = np.roll(values, 1)
+        earlier[self.offsets[:-1]] = values[self.offsets[:-1]]
+        return earlier
+
+
+def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The 64-bit keys of n-grams with one more token at the end. That of no tokens is the language's number."""
+    return mix(keys.view(np.uint64) * GOLDEN + tokens.view(np.uint64)).view(np.int64)
