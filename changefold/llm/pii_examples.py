@@ -1,7 +1,8 @@
 """Made-up training texts for the personal-data model: ways of writing each kind, and harmless things that look alike.
 
 In a layout, ``#`` is any digit, ``N`` a digit from 2 to 9, ``O`` a number up to 255, ``H`` a hexadecimal digit,
-``U`` a capital or digit, ``M`` any letter or digit, ``W`` a word, and a backslash keeps the next character as it is.
+``U`` a capital or digit, ``M`` any letter or digit, ``L`` any letter, ``C`` a capital, ``S`` a small letter, ``W`` a
+word, and a backslash keeps the next character as it is.
 """
 
 import random
@@ -16,7 +17,7 @@ LabelledText = tuple[str, list[Span]]
 LAYOUTS = {
     "email": (
         "W@W.com", "W.W@W.W.org", "W##@W#.net", "W at W dot com", "W dot W at W dot org", "W [at] W [dot] com",
-        "W(at)W(dot)net", "W AT W D\\OT com", "W @ W.com",
+        "W(at)W(dot)net", "W AT W D\\OT com", "W @ W.com", "W [at] W.org", "W.W [at] W.com", "W(at)W.net", "W (at) W.org",
     ),
     "ip": ("O.O.O.O", "O.O.O.O", "O.O.O.O", "HHHH:HHH:HHHH:HH:HHHH:HHHH:HHH:HHH#", "2001:HHH::HHHH:HH"),
     "card": (
@@ -28,13 +29,16 @@ LAYOUTS = {
         "(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-N##-N##-####", "0N# #### ####", "0N ## ## ## ##",
     ),
     "ssn": ("N##-##-####",),
-    "secret": ("AKIA#" + "U" * 15, "#" + "H" * 39, "#" + "H" * 31, "key_#" + "M" * 30, "#" + "M" * 39),
+    "secret": (
+        "AKIA#" + "U" * 15, "#" + "H" * 39, "#" + "H" * 31, "key_#" + "M" * 30, "#" + "M" * 39,
+        "AKIA" + "C" * 16, "key_" + "L" * 30, "L" * 24, "L" * 40, "S" * 32,
+    ),
 }
 HARMLESS_LAYOUTS = (
     "#", "##", "###", "19##", "#####", "#.#", "#.##.#", "v#.#", "##%", "$###.##", "#,###,###", "(##)", "[#]", "#.",
     "20##-0N-1#", "1#/0N/20##", "1#.0N.20##", "1#:3#", "19##-20##", "###-###", "## ## ##", "### ###", "# + # = ##",
     "978-#-####-####-#", "########", "################", "N##.9##.#.####", "W#", "W-##", "#W", "@W", "W dot W", "at ##",
-    "HHHHHHH#-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "W.com/W/####", "+##", "-#.####",
+    "HHHHHHH#-HHHH-HHHH-HHHH-HHHHHHHHHHHH", "W.com/W/####", "+##", "-#.####", "W-W-W-W", "W_W_W", "W at W.com", "[W]",
 )
 
 # Words that tend to come before each kind, and before harmless numbers.
@@ -48,6 +52,15 @@ LEAD_INS = {
     None: ("version {}", "order {}", "on page {}", "in {}", "total: {}", 'id = "{}"'),
 }
 
+# Values that are personal only by what comes before them, and harmless uses of the same words: kind, lead-ins, layouts.
+IN_CONTEXT = (
+    ("secret", ("password: {}", "password={}", "pwd={}", "passphrase = '{}'", "api_key={}"), ("W", "L" * 12, "W-W-W")),
+    ("secret", ('token = "{}"', "secret: '{}'", 'password: "{}"', "passwd: {}"), ("W", "L" * 12, "W-W-W")),
+    ("secret", ("my password is {}", "token: {}", "api key: {}", "secret={}", "Bearer {}"), ("L" * 14, "SSSSSSSS-W-W")),
+    (None, ("the password {}", "password is {}", "a token {}", "the key {}", "key: {}", "secret, {}"), ("W",)),
+    (None, ("password. {}", "the secret {}", "key to {}", "token of {}", "password {}", "key {}"), ("W", "S" * 13)),
+)
+
 
 def _word(chance: random.Random) -> str:
     return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9)))
@@ -61,12 +74,15 @@ def _filled(layout: str, chance: random.Random) -> str:
         "H": "0123456789abcdef",
         "U": string.ascii_uppercase + string.digits,
         "M": string.ascii_letters + string.digits,
+        "L": string.ascii_letters,
+        "C": string.ascii_uppercase,
+        "S": string.ascii_lowercase,
     }
 
     def fill(mark: re.Match) -> str:
         return mark[1] or (_word(chance) if mark[0] == "W" else str(chance.choice(alphabets[mark[0]])))
 
-    return re.sub(r"\\(.)|[#NOHUMW]", fill, layout)
+    return re.sub(r"\\(.)|[#NOHUMLCSW]", fill, layout)
 
 
 def _value(kind: str | None, chance: random.Random) -> str:
@@ -77,16 +93,25 @@ def _value(kind: str | None, chance: random.Random) -> str:
             return value
 
 
+def _mention(kind: str | None, chance: random.Random) -> tuple[str | None, str, str]:
+    """The kind, a lead-in and a value. Now and then, one of ``IN_CONTEXT`` takes their place."""
+    if chance.random() < 0.15:
+        kind, lead_ins, layouts = chance.choice(IN_CONTEXT)
+        return kind, chance.choice(lead_ins), _filled(chance.choice(layouts), chance)
+    return kind, chance.choice(LEAD_INS[kind]) if chance.random() < 0.4 else "{}", _value(kind, chance)
+
+
 def made_up_texts(count: int, seed: int = 0) -> Iterator[LabelledText]:
     """Short texts with one or two values among random words, and the spans of those that are personal."""
     chance = random.Random(seed)
     kinds = [kind for kind, layouts in LAYOUTS.items() for _ in range(len(layouts) + 2)] + [None] * 40
     for _ in range(count):
         text, spans = "", []
-        for kind in chance.choices(kinds, k=chance.choice((1, 1, 2))):
-            before, after = (chance.choice(LEAD_INS[kind]) if chance.random() < 0.4 else "{}").split("{}")
+        for drawn in chance.choices(kinds, k=chance.choice((1, 1, 2))):
+            kind, lead_in, value = _mention(drawn, chance)
+            before, after = lead_in.split("{}")
             text += "".join(_word(chance) + chance.choice((" ", " ", ", ", ". ")) for _ in range(chance.randint(0, 2)))
-            value, start = _value(kind, chance), len(text) + len(before)
+            start = len(text) + len(before)
             text += before + value + after + chance.choice((" ", " ", ", ", ". "))
             if kind:
                 spans.append(Span(kind, start, start + len(value)))

@@ -12,10 +12,14 @@ from changefold.llm.semi_crf import Candidate
 
 LONGEST_ENTITY = 9
 
-# Every entity holds a cue: a digit, an at sign, or the spelled-out dot of a disguised address.
-CUE = r"[0-9@]|\b(?:dot|DOT)\b"
+_MARK = re.compile(r"[0-9@]|\b(?:[dD]ot|DOT)\b|[A-Za-z_+/-]{16}")
+_SPELLED_AT = re.compile(r"\b[aA][tT](?: ?[\])}>]| [A-Za-z-]+\.[A-Za-z])")
+_LEAD_IN = re.compile(r"(?i:pass(?:word|wd|phrase|code)|pwd|secret|token|bearer|(?:\b|_|api)key)\b")
+
+# Only segments with a cue are scored: a digit, an at sign, a spelled-out sign of a disguised address, a long run of
+# letters, or a lead-in such as "password" just before. Python and Arrow must both understand this pattern.
+CUE = "|".join(cue.pattern for cue in (_MARK, _SPELLED_AT, _LEAD_IN))
 
-_CUE = re.compile(CUE)
 _TOKEN = re.compile(r"(?:[0-9a-fA-F]{0,4}:){3,7}[0-9a-fA-F]{1,4}\b|[^\W_]++(?:[.@+/_%-]{1,3}[^\W_]++)*+|\S")
 _SPELLED_SIGNS = ("at", "dot")
 _CONTEXT = 3
@@ -37,17 +41,20 @@ class Stretch:
         return self.tokens[self.first + start].start(), self.tokens[self.first + end - 1].end()
 
     def candidates(self) -> Iterator[Candidate]:
-        """All segments on one line that hold a cue and are not too long."""
+        """All segments on one line that hold a cue or follow a lead-in, and are not too long."""
         around = range(self.first - _CONTEXT, self.last + 1)
         tokens = [_Token.at(self.tokens, number) for number in around]
         for start in range(_CONTEXT, _CONTEXT + len(self)):
             inside = tokens[start : min(start + LONGEST_ENTITY, _CONTEXT + len(self))]
-            opening = _opening_features(tokens[start - _CONTEXT : start], inside[0])
+            before = tokens[start - _CONTEXT : start]
+            opening, lead_in = _opening_features(before, inside[0]), _lead_in(before)
             for length, cued in enumerate(accumulate((token.cue for token in inside), max), start=1):
                 if length > 1 and inside[length - 1].gap == "\n":
                     break
-                if cued:
+                if cued or lead_in:
                     features = opening + _span_features(inside[:length], tokens[start + length])
+                    if lead_in and length == 1:
+                        features += _lead_in_features(lead_in, inside[0])
                     yield Candidate(start - _CONTEXT, start - _CONTEXT + length, features)
 
 
@@ -61,7 +68,7 @@ def stretches(text: str) -> Iterator[Stretch]:
         recent.append(token)
         if tokens:
             tokens.append(token)
-        if _CUE.search(token[0]):
+        if _is_cue(token):
             if not tokens:
                 tokens, first = list(recent), max(len(recent) - LONGEST_ENTITY, 0)
             last = len(tokens) - 1 + LONGEST_ENTITY
@@ -72,6 +79,10 @@ def stretches(text: str) -> Iterator[Stretch]:
         yield Stretch(tokens, first, min(last, len(tokens)))
 
 
+def _is_cue(token: re.Match) -> bool:
+    return bool(_MARK.search(token[0]) or _LEAD_IN.search(token[0]) or _SPELLED_AT.match(token.string, token.start()))
+
+
 class _Token(NamedTuple):
     word: str
     gap: str
@@ -90,11 +101,13 @@ class _Token(NamedTuple):
         between = token.string[tokens[number - 1].end() : token.start()] if number else " "
         gap, shape = "\n" if "\n" in between else " " * bool(between), _shape(token[0])
         outline = re.sub("9+", "9", shape)
-        return cls(token[0].lower(), gap, shape, outline, digits_of(token[0]), bool(_CUE.search(token[0])))
+        return cls(token[0].lower(), gap, shape, outline, digits_of(token[0]), _is_cue(token))
 
 
 def _shape(token: str) -> str:
-    """Digits become 9 and runs of letters a. Long jumbles of both, and addresses, get a name instead."""
+    """Digits become 9 and runs of letters a. Long jumbles, and addresses, get a name instead."""
+    if len(token) >= 16 and _is_letter_jumble(token):
+        return "<letters>"
     if token.isalpha():
         return token.lower() if token.lower() in _SPELLED_SIGNS else "a"
     if "@" in token[1:]:
@@ -108,6 +121,32 @@ def _shape(token: str) -> str:
     return shape[:40]
 
 
+def _is_letter_jumble(token: str) -> bool:
+    """Whether a token without digits looks drawn at random, unlike a compound word or a name in camel case."""
+    letters = re.sub("[_+/-]", "", token)
+    distinct = set(letters.lower())
+    if not (letters.isascii() and letters.isalpha()) or len(distinct) < 5:
+        return False
+    vowels = sum(map(letters.lower().count, "aeiou")) / len(letters)
+    capitals = sum(map(str.isupper, letters)) / len(letters)
+    odd = 0.3 < capitals < 0.8 or len(distinct & set("jqxz")) > 1
+    return distinct <= set("abcdef") or vowels < (1 / 3 if odd else 0.2)
+
+
+def _lead_in(before: list[_Token]) -> list[str]:
+    """The last lead-in among some tokens, and the words after it."""
+    for number in reversed(range(len(before))):
+        if found := _LEAD_IN.search(before[number].word):
+            return [found[0], *(token.word for token in before[number + 1 :])]
+    return []
+
+
+def _lead_in_features(lead_in: list[str], value: _Token) -> list[str]:
+    size = "sign" if not value.word[0].isalnum() else "long" if len(value.word) >= 12 else "short"
+    name, link = lead_in[0][:4], " ".join(lead_in[1:]).replace("'", '"').replace(":", "=")
+    return [f"led in by {name} {link} {size}", f"linked by {link} {size}"]
+
+
 def _opening_features(before: list[_Token], first: _Token) -> list[str]:
     return [
         "entity",

@@ -131,6 +131,24 @@ def test_the_model_adds_what_patterns_miss_and_leaves_the_rest(model, text, expe
     assert redacted(model, text) == (expected or text)
 
 
+@pytest.mark.parametrize("prefix", ["", "In 2024, "])
+def test_entities_without_a_digit_or_an_at_sign_are_redacted(spark, model, prefix):
+    # These credentials and the address are made up for the test.
+    cases = {
+        "She is jane [at] example.org now": "She is <EMAIL> now",
+        "use QmZtRkXbWvLpHsNcJdGfYaTe to log in": "use <SECRET> to log in",
+        "The password: swordfish works": "The password: <SECRET> works",
+        "My password is correcthorsebatterystaple.": "My password is <SECRET>.",
+        'set ACCESS_TOKEN = "opensesame" there': 'set ACCESS_TOKEN = "<SECRET>" there',
+        "The key to the secret garden is a token of trust, and the password is wrong.": None,
+        "The AbstractSingletonProxyFactoryBean lacks internationalization and Rechtsschutzversicherung.": None,
+        "More is available at example.org today.": None,
+    }
+    docs = documents(spark, [(doc_id, prefix + text) for doc_id, text in enumerate(cases)])
+    expected = [(doc_id, prefix + (clean or text)) for doc_id, (text, clean) in enumerate(cases.items())]
+    assert_rows(redact_pii(docs, model), expected)
+
+
 @pytest.mark.parametrize("texts", [[], [None], [None, "", "to a@b.org", "to a@b.org", "a" * 100_000 + "@b.org"]])
 def test_a_model_can_be_trained_on_odd_rows(spark, texts):
     trained = train_pii_model(documents(spark, list(enumerate(texts)), clashing=["excerpt"]), made_up=200)
