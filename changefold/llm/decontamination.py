@@ -12,15 +12,18 @@ serve all sizes (Zhu et al., "LSH Ensemble", VLDB 2016). Here the items are part
 
 A phrase that many items share, such as an instruction, comes last in the order of hashes. Otherwise every document
 with that phrase would be paired with all those items.
+
+An item shorter than a shingle is its own single shingle. Such items have a partition for each ``width`` in words, and
+documents are shingled once more for each width that occurs.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from changefold.llm.staging import staging, stored, without_ids
-from changefold.operators.keyed import broadcast_if_small
+from changefold.operators.keyed import broadcast_if_small, union_all
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 _ITEMS_SHARING_A_PHRASE = 8
@@ -37,8 +40,9 @@ def find_benchmark_items(
     """All pairs in which a document has at least ``threshold`` of the distinct shingles of an item.
 
     ``items`` has ``item_id`` and ``text``. The result has ``doc_id``, ``item_id`` and ``containment``. Words are
-    runs of letters and digits, in lower case. A text that is null or shorter than a shingle matches nothing, and so
-    does a document without an id. Rows that share an id give one pair, with their highest containment.
+    runs of letters and digits, in lower case. An item shorter than a shingle matches where all its words stand in a
+    row. A text that is null or has no words matches nothing, and so does a document without an id. Rows that share an
+    id give one pair, with their highest containment.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -47,14 +51,19 @@ def find_benchmark_items(
         sets = stage(_shingle_sets(items, shingle_words, Fraction(str(threshold))))
         item_shingles = sets.agg(F.sum("size")).first()[0] or 0
         sketches = stage(_sketch_items(sets, shingle_words))
+        sizes = sketches.groupBy("width", "upper_size")
+        partitions = sizes.agg(F.min("needed").alias("needed"), F.max(F.array_max("sketch")).alias("top")).collect()
+        widths = sorted({partition.width for partition in partitions}) or [shingle_words]
+        sketched = union_all([_sketch_documents(texts, partitions, width) for width in widths])
         index = sketches.select("item", "least_hits", F.explode("sketch").alias("hash"))
-        hits = _sketch_documents(texts, sketches, shingle_words).join(broadcast_if_small(index, item_shingles), "hash")
+        hits = sketched.join(broadcast_if_small(index, item_shingles), "hash")
         counted = hits.distinct().groupBy("doc_id", "item", "least_hits").count()
         candidates = stage(counted.where("count >= least_hits").select("doc_id", "item"))
 
         candidate_count = candidates.count()
         suspects = texts.join(broadcast_if_small(candidates.select("doc_id"), candidate_count), "doc_id", "left_semi")
-        shingled = suspects.select("doc_id", _words()).select("doc_id", _shingles(shingle_words).alias("held"))
+        held = F.concat(*(F.coalesce(_shingles(width), F.array()) for width in widths)).alias("held")
+        shingled = suspects.select("doc_id", _words()).select("doc_id", held)
         pairs = shingled.join(broadcast_if_small(candidates, candidate_count), "doc_id")
         pairs = pairs.join(broadcast_if_small(sets, item_shingles), "item")
         shared = F.size(F.array_intersect("held", "shingles"))
@@ -79,11 +88,11 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
 
 
-def _shingle_starts(shingle_words: int) -> Column:
+def _shingle_starts(shingle_words: Column | int) -> Column:
     return F.when(F.size("words") >= shingle_words, F.sequence(F.lit(0), F.size("words") - shingle_words))
 
 
-def _shingles(shingle_words: int) -> Column:
+def _shingles(shingle_words: Column | int) -> Column:
     starts = _shingle_starts(shingle_words)
     return F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start + 1, shingle_words)))
 
@@ -94,13 +103,14 @@ def _shingle_sets(items: DataFrame, shingle_words: int, threshold: Fraction) ->
     def needed(size: Column) -> Column:
         return F.ceil(size.cast("long") * threshold.numerator / threshold.denominator)
 
-    words = items.select("item_id", _words()).distinct()
-    shingles = F.array_distinct(_shingles(shingle_words)).alias("shingles")
+    words = items.select("item_id", _words()).where("size(words) > 0").distinct()
+    width = F.least(F.size("words"), F.lit(shingle_words))
+    shingles = F.array_distinct(_shingles(width)).alias("shingles")
     item = F.unhex(F.sha2(F.concat_ws(" ", "words"), 256)).alias("item")
     size = F.size("shingles")
     upper_size = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("int")
     sketch_size = F.least(upper_size - needed(upper_size) + 2, size).cast("int")
-    sets = words.select("item_id", item, shingles).where("shingles is not null")
+    sets = words.select("item_id", item, width.alias("width"), shingles)
     return sets.withColumns({"size": size, "needed": needed(size), "upper_size": upper_size, "k": sketch_size})
 
 
@@ -111,19 +121,20 @@ def _sketch_items(sets: DataFrame, shingle_words: int) -> DataFrame:
     shared = hashes.groupBy("hash").agg((F.count("*") >= _ITEMS_SHARING_A_PHRASE).alias("is_phrase"))
     in_order = F.sort_array(F.collect_list(F.struct("is_phrase", "hash")))["hash"]
     least_hits = F.expr("k - (size - needed)").alias("least_hits")
-    by_item = hashes.join(shared, "hash").groupBy("item", "needed", "upper_size", "k", least_hits)
+    by_item = hashes.join(shared, "hash").groupBy("item", "width", "needed", "upper_size", "k", least_hits)
     return by_item.agg(F.slice(in_order, 1, F.col("k")).alias("sketch"))
 
 
 def _shingle_hash(words: Column, start: Column | int, shingle_words: int) -> Column:
+    """Words past the end are null and leave the hash as it is, so a short item hashes as a shingle of its width."""
     return F.xxhash64(*(F.get(words, start + shift) for shift in range(shingle_words)))
 
 
-def _sketch_documents(texts: DataFrame, sketched_items: DataFrame, shingle_words: int) -> DataFrame:
+def _sketch_documents(texts: DataFrame, partitions: list[Row], shingle_words: int) -> DataFrame:
     """``doc_id`` and ``hash`` for each document's sketch. Exploding positions keeps this in generated code."""
-    partitions = sketched_items.groupBy("upper_size").agg(F.min("needed"), F.max(F.array_max("sketch"))).collect()
+    own = [(partition.needed, partition.top) for partition in partitions if partition.width == shingle_words]
     shingle_count, nothing = F.size("words") - shingle_words + 1, F.lit(None).cast("long")
-    ceiling = F.greatest(nothing, nothing, *(F.when(shingle_count >= needed, top) for _, needed, top in partitions))
+    ceiling = F.greatest(nothing, nothing, *(F.when(shingle_count >= needed, top) for needed, top in own))
     sized = texts.select("doc_id", _words()).withColumn("ceiling", F.coalesce(ceiling, F.lit(-(2**63))))
     places = sized.withColumn("start", F.explode(_shingle_starts(shingle_words)))
     hashed = places.withColumn("hash", _shingle_hash(F.col("words"), F.col("start"), shingle_words))

@@ -14,9 +14,13 @@ def benchmark(spark, rows):
     return local_table(spark, rows, "item_id long, text string")
 
 
-def shingles(text):
+def shingles(text, width):
     words = (text or "").lower().replace(",", " ").split()
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
+
+
+def item_shingles(text):
+    return next(filter(None, (shingles(text, width) for width in (5, 4, 3, 2, 1))), set())
 
 
 @pytest.mark.parametrize(("as_if_large", "threshold"), [(False, 0.8), (True, 0.5)])
@@ -30,8 +34,8 @@ def test_pairs_match_brute_force(new_session, as_if_large, threshold):
         rows.append((doc_id, " ".join([prose(-doc_id, 30), *words[chance.randrange(len(words) // 3 + 1) :]])))
     items += [(None, items[5][1]), (500, None), (501, "")]
     shares = [
-        (doc_id, item_id, len(held & shingles(item)) / max(len(shingles(item)), 1))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in rows)
+        (doc_id, item_id, len(held & item_shingles(item)) / max(len(item_shingles(item)), 1))
+        for doc_id, held in ((doc_id, shingles(text, 5) | shingles(text, 4)) for doc_id, text in rows)
         for item_id, item in items
     ]
     expected = [(doc_id, item_id, float(f"{share:.10g}")) for doc_id, item_id, share in shares if share >= threshold]
@@ -48,6 +52,13 @@ def test_items_are_found_whether_little_or_nearly_all_of_them_is_a_shared_instru
     assert_rows(found, [*((doc_id, n) for doc_id in (1, 2) for n in range(10)), (2, 15)])
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    items = [(1, "Alpha"), (2, "beta gamma"), (3, "one two three"), (4, "one two three four"), (5, "?!")]
+    rows = [(1, "alpha"), (2, "gamma beta alphabet"), (3, "One, two, three."), (4, "one two three four beta gamma")]
+    found = find_benchmark_items(documents(spark, rows), benchmark(spark, items))
+    assert_rows(found, [(1, 1, 1.0), (3, 3, 1.0), (4, 2, 1.0), (4, 3, 1.0), (4, 4, 1.0)])
+
+
 def test_only_contaminated_documents_are_dropped(spark):
     item = prose("item", 20)
     clean = [(1, prose(1, 40)), (2, None), (2, None), (None, item)]
