@@ -124,3 +124,30 @@ def test_odd_rows_have_a_verdict(spark):
 def test_without_trusted_text_nothing_is_rejected(spark, rows):
     verdicts = classify_quality(local_table(spark, rows, SCHEMA), spark.range(0).toDF("doc_id"))
     assert [row.kept for row in verdicts.collect()] == [True] * len(rows)
+
+
+def test_the_model_and_the_threshold_come_from_all_trusted_documents(spark):
+    trusted = [zipf_words(n, 40) + [f"rare{n}"] * (n % 2) for n in range(16)]
+    texts = [*trusted, ["rare1", "rare7", "w0", "rare15"]]
+    docs = local_table(spark, [(n, "aa", " ".join(words)) for n, words in enumerate(texts)], SCHEMA)
+    verdicts = by_id(classify_quality(docs, spark.range(16).toDF("doc_id"), quantile=0.5))
+    for doc_id, words in enumerate(texts):
+        assert verdicts[doc_id].perplexity == pytest.approx(textbook_perplexity(trusted, words, 3), rel=1e-3)
+
+    fold = dict(docs.selectExpr("doc_id", "pmod(xxhash64(binary(text)), 2)").collect())
+    others = [[words for n, words in enumerate(trusted) if fold[n] != own] for own in (0, 1)]
+    held_out = sorted(textbook_perplexity(others[fold[n]], words, 3) for n, words in enumerate(trusted))
+    assert verdicts[0].threshold == pytest.approx(2 * math.sqrt(held_out[7] * held_out[8]), rel=1e-3)
+
+
+def test_waves_change_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_WAVE_BYTES", 1)
+    monkeypatch.setattr(kneser_ney, "_MOST_WAVES", 3)
+    texts = [*(zipf_words(n, 150) for n in range(9)), [], ["unknown"]]
+    table = local_table(spark, [(n, "aa", " ".join(words)) for n, words in enumerate(texts)], SCHEMA)
+    table = table.withColumn("text", F.col("text").cast("binary"))
+    with staging(spark, "test") as stage:
+        scores = by_id(kneser_ney.perplexities(kneser_ney.train(table.where("doc_id < 8"), stage), table, stage=stage))
+    for doc_id, words in enumerate(texts):
+        expected = pytest.approx(textbook_perplexity(texts[:8], words, 3), rel=1e-5)
+        assert tuple(scores[doc_id]) == (doc_id, "aa", len(words), expected)
