@@ -19,7 +19,7 @@ from changefold.llm.staging import staging, stored, without_ids
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop blank documents, and those far less likely than the well-labelled ones of their language."""
+    """Drop blank documents, and those far less likely than the well-labelled ones under a model of all these."""
     verdicts = classify_quality(docs, read_trusted_ids(spark, sf_dir))
     return without_ids(docs, "doc_id", verdicts.where("not kept"))
 

@@ -13,7 +13,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from changefold.llm import jobs
+from changefold.llm import jobs, kneser_ney
 from changefold.llm.pii_patterns import PATTERN_KINDS
 from changefold.llm.staging import stored
 from changefold.session import local_table
@@ -145,3 +145,13 @@ def test_the_pipeline_runs_on_empty_tables(spark, sample, tmp_path):
         jobs.read_corpus_table(spark, sample, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert (tokens.columns, tokens.collect()) == (["doc_id", "n_tokens", "token_ids"], [])
+
+
+def test_the_quality_stage_trains_on_every_well_labelled_document(spark, tmp_path, monkeypatch):
+    train, sizes = kneser_ney.train, []
+    monkeypatch.setattr(kneser_ney, "train", lambda texts, *more: sizes.append(texts.count()) or train(texts, *more))
+    labels = spark.range(30).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = local_table(spark, [(n, prose(n, 50), "en") for n in range(32)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).count() == 32
+    assert sizes == [30, 30]
