@@ -25,7 +25,7 @@ from changefold.schema import (
     RAW_LANDING,
     REDELIVERED_TOTAL,
 )
-from changefold.session import concurrently
+from changefold.session import concurrently, sized_for
 from changefold.sinks.warehouse import Draft, Version, Warehouse
 from changefold.workflows.landing import replace_landing
 from changefold.workflows.marts import drop_stored_mart, store_as_of
@@ -88,12 +88,15 @@ def build(
     if landing is None:
         landing = _own_landing(draft)
 
-    draft.marks[REDELIVERED_TOTAL], _ = concurrently(
-        spark, lambda: redelivered_count(landing), lambda: _publish_tables(draft, landing, mode)
-    )
-    report, counted = concurrently(
-        spark, lambda: _check_layers(draft, landing, blocking) if checked else CheckReport(), lambda: _with_marts(draft)
-    )
+    with sized_for(spark, max(landing.count(), draft.row_count(FACT))):
+        draft.marks[REDELIVERED_TOTAL], _ = concurrently(
+            spark, lambda: redelivered_count(landing), lambda: _publish_tables(draft, landing, mode)
+        )
+        report, counted = concurrently(
+            spark,
+            lambda: _check_layers(draft, landing, blocking) if checked else CheckReport(),
+            lambda: _with_marts(draft),
+        )
     record_run(draft, mode.value, counted, report)
     commit_run(draft, report)
     if report.holds_back:
