@@ -11,6 +11,7 @@ from changefold.plans import models
 from changefold.plans.log import applied_changes
 from changefold.quality import rules
 from changefold.schema import ORDER_STATE
+from changefold.session import sized_for
 from changefold.sinks.warehouse import Warehouse
 from changefold.workflows.build import build
 
@@ -37,7 +38,8 @@ def publish_while_green(warehouse: Warehouse, landing: DataFrame) -> Gate:
     rows that make that file red are stored as the table ``blocking_rows``.
     """
     name = F.col("source_file")
-    blocking = warehouse.save(BLOCKING_ROWS, rules.first_build_breakers(landing))
+    with sized_for(warehouse.spark, landing.count()):
+        blocking = warehouse.save(BLOCKING_ROWS, rules.first_build_breakers(landing))
     red_file, blocking_rows = blocking.agg(F.min(name), F.count("*")).first()
     if red_file is not None:
         log.warning("%s and later files are held back by %d rows, see %s.", red_file, blocking_rows, BLOCKING_ROWS)

@@ -5,6 +5,7 @@ import pytest
 from changefold.schema import CHANGE_LOG, CHECK_FAILURES
 from changefold.session import ROWS_PER_TASK, shuffle_partitions
 from changefold.sinks.warehouse import Draft, Warehouse
+from changefold.workflows.bad_files import BLOCKING_ROWS, publish_while_green
 from changefold.workflows.build import build
 from tests.feeds import change, landed, landing_table
 
@@ -38,3 +39,9 @@ def test_a_build_spreads_its_rows_and_puts_the_settings_back(session, partitions
     assert build(Warehouse(session, tmp_path), landing_table(session, landed(day=INSERTS))).is_live
     assert partitions[CHANGE_LOG] == partitions[CHECK_FAILURES] == 6
     assert [session.conf.get(f"spark.sql.{name}") for name in names] == before
+
+
+def test_the_search_for_the_first_red_file_is_spread(session, partitions, tmp_path):
+    landing = landing_table(session, landed(day=[*INSERTS[1:], change(0, "I", 0, "lost")]))
+    assert publish_while_green(Warehouse(session, tmp_path), landing).blocking_rows == 1
+    assert partitions[BLOCKING_ROWS] == 6
