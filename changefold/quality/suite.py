@@ -13,7 +13,7 @@ from changefold.plans.log import stage
 from changefold.plans.models import open_orders
 from changefold.quality import checks
 from changefold.schema import CHECK_FAILURES, OPS, STATUSES
-from changefold.session import local_table
+from changefold.session import local_table, sized_for
 from changefold.sinks.warehouse import Draft
 
 log = logging.getLogger(__name__)
@@ -218,7 +218,8 @@ def run_checks(
     """Run all checks as one Spark query, and store what fails with one partition per check."""
     if unknown := {check.layer for check in declared} - set(layers):
         raise ValueError(f"Checks are declared on layers that were not given: {sorted(unknown)}.")
-    stored = draft.replace(CHECK_FAILURES, find_failures(layers, declared), partition_by=["check_kind", "target"])
+    with sized_for(draft.spark, max(map(draft.row_count, draft.names()), default=0)):
+        stored = draft.replace(CHECK_FAILURES, find_failures(layers, declared), partition_by=["check_kind", "target"])
     totals = stored.groupBy("check_kind", "target").agg(F.sum("failing_rows")).collect()
     failing = {(kind, target): rows for kind, target, rows in totals}
     results = [CheckResult(check.kind, check.target, failing.get((check.kind, check.target), 0)) for check in declared]

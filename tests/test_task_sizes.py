@@ -2,6 +2,7 @@
 
 import pytest
 
+from changefold.quality.suite import run_checks, unique
 from changefold.schema import CHANGE_LOG, CHECK_FAILURES
 from changefold.session import ROWS_PER_TASK, shuffle_partitions
 from changefold.sinks.warehouse import Draft, Warehouse
@@ -45,3 +46,10 @@ def test_the_search_for_the_first_red_file_is_spread(session, partitions, tmp_pa
     landing = landing_table(session, landed(day=[*INSERTS[1:], change(0, "I", 0, "lost")]))
     assert publish_while_green(Warehouse(session, tmp_path), landing).blocking_rows == 1
     assert partitions[BLOCKING_ROWS] == 6
+
+
+def test_checks_outside_a_build_are_spread(session, partitions, tmp_path):
+    draft = Warehouse(session, tmp_path).draft()
+    numbers = draft.replace("numbers", session.range(600).selectExpr("id % 599 as id"))
+    assert run_checks(draft, {"numbers": numbers}, [unique("numbers.id")]).failures == [("unique", "numbers.id", 2)]
+    assert partitions[CHECK_FAILURES] == 6
