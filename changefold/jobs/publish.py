@@ -20,6 +20,7 @@ from changefold.schema import (
     STATE_COLUMNS,
     STATE_SCHEMA,
 )
+from changefold.session import sized_for
 from changefold.sinks.export import export_tables
 from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.sources.tables import read_change_files, read_landing, read_stored_tables, read_table
@@ -216,8 +217,9 @@ def sample_every_layer(
     warehouse, landing = Warehouse(spark, warehouse_dir), read_landing(spark, data_dir)
     built = build(warehouse, landing)
     built.checks.tell(on_red)
-    sections = sample_sections(relations_of(built.tables, landing))
-    report = publish_sections(Warehouse(spark, f"{warehouse.root}/report"), sections)
+    with sized_for(spark, built.tables.row_count(FACT)):
+        sections = sample_sections(relations_of(built.tables, landing))
+        report = publish_sections(Warehouse(spark, f"{warehouse.root}/report"), sections)
     samples = union_all(
         report.read(f"sample_{layer}").withColumns(
             {"layer": F.lit(layer), "row_key": F.when(F.isnotnull(key[-1]), F.concat_ws(":", *key))}

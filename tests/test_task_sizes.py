@@ -2,6 +2,7 @@
 
 import pytest
 
+from changefold.jobs import publish
 from changefold.quality.suite import run_checks, unique
 from changefold.schema import CHANGE_LOG, CHECK_FAILURES
 from changefold.session import ROWS_PER_TASK, shuffle_partitions
@@ -53,3 +54,9 @@ def test_checks_outside_a_build_are_spread(session, partitions, tmp_path):
     numbers = draft.replace("numbers", session.range(600).selectExpr("id % 599 as id"))
     assert run_checks(draft, {"numbers": numbers}, [unique("numbers.id")]).failures == [("unique", "numbers.id", 2)]
     assert partitions[CHECK_FAILURES] == 6
+
+
+def test_the_sample_of_the_point_in_time_mart_is_spread(session, partitions, tmp_path):
+    landing_table(session, landed(day=INSERTS)).write.parquet(str(tmp_path / "order_changes.parquet"))
+    assert publish.sample_every_layer(session, str(tmp_path)).where("layer = 'dm_order_as_of'").count() == 120
+    assert partitions["sample_dm_order_as_of"] == 6
