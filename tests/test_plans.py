@@ -106,3 +106,9 @@ def test_only_the_touched_ranges_of_a_large_filter_are_broadcast(new_session, pl
     recent, scattered = session.range(1_990_000, 2_010_000), session.range(0, 2_000_000, 1000)
     assert shuffle_keys(plan_of(bloom.screen(recent, "id", "maybe"))) == []
     assert "Broadcast" not in plan_of(bloom.screen(scattered, "id", "maybe"))
+
+
+def test_scattered_keys_give_a_scan_filter_short_enough_to_compile(spark, plan_of):
+    found = TouchedKeys(spark.range(0, 100 << 21, 1 << 21), "id").rows_of(spark.range(0, 100 << 21, 1 << 20))
+    assert found.count() == 100
+    assert 0 < plan_of(found).count(">=") <= 8
