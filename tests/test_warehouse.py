@@ -151,3 +151,9 @@ def test_an_export_refuses_a_target_that_holds_other_tables(spark, warehouse):
     with pytest.raises(ExportError, match="a folder of its own"):
         export_tables({"orders": spark.range(1)}, warehouse)
     assert warehouse.live().names() == ["load_ledger"]
+
+
+def test_sequence_numbers_are_stored_in_under_a_bit_each(spark, warehouse, tmp_path):
+    written = warehouse.save("log", spark.range(7_000_000_000, 7_001_000_000, 10))
+    assert written.agg(F.count("*"), F.max("id")).first() == (100_000, 7_000_999_990)
+    assert 0 < sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 100_000 / 8
