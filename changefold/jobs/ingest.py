@@ -101,7 +101,8 @@ def _three_runs(warehouse: Warehouse, data_dir: str, on_red: OnRed) -> Iterator[
     incoming = IncomingFolder.unpack(read_table(warehouse.spark, data_dir, "change_files"))
     picks = ({"among": read_table(warehouse.spark, data_dir, "load_ledger")}, {"max_files": 1}, {})
     for run_no, pick in enumerate(picks, start=1):
-        load(warehouse, incoming, **pick, export_to=_exports_of(warehouse), blocking=False).checks.tell(on_red)
+        outcome = load(warehouse, incoming, **pick, export_to=_exports_of(warehouse), blocking=False, gzip=True)
+        outcome.checks.tell(on_red)
         yield run_no
 
 
@@ -111,8 +112,8 @@ def load_queue_end_to_end(
     """Work through the whole incoming folder, from CSV text to exported tables, and return the orders.
 
     The first run loads the files of ``load_ledger``, the second the next waiting file, and the third
-    the rest. Runs share nothing but stored state. Each is checked, audited and exported. Bad records are
-    quarantined and failed checks are stored, but neither holds up a run.
+    the rest. Runs share nothing but stored state. Each is checked, audited and exported as gzipped JSON.
+    Bad records are quarantined and failed checks are stored, but neither holds up a run.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     list(_three_runs(warehouse, data_dir, on_red))

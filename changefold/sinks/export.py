@@ -16,6 +16,7 @@ from changefold.sinks.warehouse import Draft, Warehouse
 SUMMARY = "summary"
 _SUMMARY_SCHEMA = f"table_name string, row_count bigint, amount_sum {MONEY_TOTAL}, last_changed_at timestamp_ntz"
 _LABEL, _EXPORTED_IN = "label", "exported_in"
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 class ExportError(RuntimeError):
@@ -27,8 +28,10 @@ def export_label(target: Warehouse) -> str | None:
     return target.live().marks.get(_LABEL)
 
 
-def export_tables(tables: Mapping[str, DataFrame], target: Warehouse, label: str | None = None) -> DataFrame:
-    """Write each table in full as JSON lines, and return the summary of control totals.
+def export_tables(
+    tables: Mapping[str, DataFrame], target: Warehouse, label: str | None = None, gzip: bool = False
+) -> DataFrame:
+    """Write each table in full as JSON lines, plain or in ``gzip`` files, and return the summary of control totals.
 
     The totals are taken from the written files. Raises :class:`ExportError`, and leaves the previous
     export in place, if their row count or checksum differs from that of the source rows. An export
@@ -37,6 +40,8 @@ def export_tables(tables: Mapping[str, DataFrame], target: Warehouse, label: str
     draft = target.draft()
     if draft.base.number and draft.marks.get(_EXPORTED_IN) != draft.base.number:
         raise ExportError(f"{target.root} holds tables that no export wrote. Give the export a folder of its own.")
+    if gzip:
+        draft.write_options = _GZIP
     totals = concurrently(target.spark, *(partial(_export, draft, name, rows) for name, rows in tables.items()))
     summary = local_table(
         target.spark,

@@ -69,6 +69,7 @@ def load(
     checks: CheckScope = CheckScope.TOUCHED,
     export_to: Warehouse | None = None,
     blocking: bool = True,
+    gzip: bool = False,
 ) -> Load:
     """Load the waiting files in name order: all, the first ``max_files``, or only those ``among`` a list.
 
@@ -76,6 +77,7 @@ def load(
     ledger is committed with the tables, so a run can be stopped anywhere and simply started again.
     With nothing waiting, a run changes nothing, except that it makes up for a missed export.
     Every run audits and exports all five models. Failed checks hold it back only if they are ``blocking``.
+    Each export is whole, so frequent runs do well to ``gzip`` its JSON files.
     """
     draft = warehouse.draft()
     outcome = load_into(draft, incoming.files(), max_files, among, checks, blocking)
@@ -84,7 +86,7 @@ def load(
     if outcome.checks.holds_back:
         log.warning("The load through %s was not published: %s", outcome.last_file, outcome.checks)
     elif export_to and DIM_ORDER in draft:
-        export_models(warehouse.live(), export_to)
+        export_models(warehouse.live(), export_to, gzip=gzip)
     return outcome
 
 

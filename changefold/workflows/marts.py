@@ -81,7 +81,7 @@ def register_views(version: Version, names: Sequence[str] = MODELS, prefix: str
         read_model(version, name).createOrReplaceTempView(prefix + name)
 
 
-def export_models(version: Version, target: Warehouse, names: Sequence[str] = MODELS) -> DataFrame:
+def export_models(version: Version, target: Warehouse, names: Sequence[str] = MODELS, gzip: bool = False) -> DataFrame:
     """Export models as JSON, unless ``target`` holds that very export, and return its control totals.
 
     :func:`read_model` gives back all rows of any model from the export.
@@ -93,4 +93,4 @@ def export_models(version: Version, target: Warehouse, names: Sequence[str] = MO
     if ORDER_AS_OF in names:
         stored = {name: version.read(name) for name in _STORED_MARTS[FACT] if name in version}
         tables |= stored or _as_of_tables(version.read(FACT))
-    return export_tables(tables, target, label)
+    return export_tables(tables, target, label, gzip)

@@ -1,3 +1,6 @@
+import gzip
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +128,10 @@ def test_landing_file_by_file_feeds_a_build(warehouse, inbox, incoming):
         load(warehouse, incoming)
     build(warehouse, checked=False)
     assert_rows(warehouse.read(DIM_ORDER).select(*STATE_COLUMNS), plain.states(plain.applied(landed(**SHOP))))
+
+
+def test_a_gzipped_export_is_json_that_any_consumer_can_read(spark, warehouse, inbox, incoming, tmp_path):
+    deliver(inbox, day_1=SHOP["day_1"])
+    load(warehouse, incoming, checks=CheckScope.NONE, export_to=Warehouse(spark, tmp_path / "export"), gzip=True)
+    texts = [gzip.decompress(path.read_bytes()) for path in (tmp_path / "export" / FACT).rglob("*.json.gz")]
+    assert sorted(json.loads(line)["tx_seq"] for text in texts for line in text.splitlines()) == [1, 2, 3]
