@@ -15,7 +15,7 @@ from changefold.files import Folder, literal_path
 from changefold.operators import ordered
 from changefold.operators.keyed import broadcast_if_small
 from changefold.schema import LANDING_SCHEMA
-from changefold.session import MAX_BACKFILL_BATCH_ROWS, checkpoint, local_table, setting
+from changefold.session import MAX_BACKFILL_BATCH_ROWS, checkpoint, local_table, setting, sized_for
 from changefold.sinks.warehouse import Version, Warehouse
 from changefold.sources.incoming import NO_AGE_LIMIT
 from changefold.streaming.consumer import Consumer
@@ -86,11 +86,13 @@ def backfill(landing: DataFrame, consumer: Consumer, warehouse: Warehouse, newes
     progress. Rows added to the end of a known file are delivered too. If a known file has gained or lost any
     others, :class:`ChangedTableError` is raised.
     """
-    feed = Feed(warehouse, _ANNOUNCEMENT)
+    feed, row_count = Feed(warehouse, _ANNOUNCEMENT), landing.count()
 
     def consume(in_range: Column, files: int) -> None:
         announced = landing.where(in_range).join(broadcast_if_small(feed.stream(), files), "source_file")
-        consumer.run(announced.where("row_num between first_row and last_row").select(*landing.columns), warehouse)
+        deliveries = announced.where("row_num between first_row and last_row").select(*landing.columns)
+        with sized_for(landing.sparkSession, row_count):
+            consumer.run(deliveries, warehouse)
 
     known_files = 0 if feed.is_new else feed.entries().count()
     if not feed.is_new:

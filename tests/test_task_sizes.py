@@ -7,6 +7,8 @@ from changefold.quality.suite import run_checks, unique
 from changefold.schema import CHANGE_LOG, CHECK_FAILURES
 from changefold.session import ROWS_PER_TASK, shuffle_partitions
 from changefold.sinks.warehouse import Draft, Warehouse
+from changefold.streaming.backfill import backfill
+from changefold.streaming.tables import STATE_KEEPER
 from changefold.workflows.bad_files import BLOCKING_ROWS, publish_while_green
 from changefold.workflows.build import build
 from tests.feeds import change, landed, landing_table
@@ -60,3 +62,8 @@ def test_the_sample_of_the_point_in_time_mart_is_spread(session, partitions, tmp
     landing_table(session, landed(day=INSERTS)).write.parquet(str(tmp_path / "order_changes.parquet"))
     assert publish.sample_every_layer(session, str(tmp_path)).where("layer = 'dm_order_as_of'").count() == 120
     assert partitions["sample_dm_order_as_of"] == 6
+
+
+def test_a_backfill_of_order_states_is_spread(session, partitions, tmp_path):
+    version = backfill(landing_table(session, landed(day=INSERTS)), STATE_KEEPER, Warehouse(session, tmp_path))
+    assert (version.row_count("order_state"), partitions["order_state"]) == (600, 6)
