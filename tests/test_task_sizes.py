@@ -8,6 +8,7 @@ from changefold.schema import CHANGE_LOG, CHECK_FAILURES
 from changefold.session import ROWS_PER_TASK, shuffle_partitions
 from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.streaming.backfill import backfill
+from changefold.streaming.history import HISTORIAN, ORDER_HISTORY
 from changefold.streaming.tables import STATE_KEEPER
 from changefold.workflows.bad_files import BLOCKING_ROWS, publish_while_green
 from changefold.workflows.build import build
@@ -67,3 +68,8 @@ def test_the_sample_of_the_point_in_time_mart_is_spread(session, partitions, tmp
 def test_a_backfill_of_order_states_is_spread(session, partitions, tmp_path):
     version = backfill(landing_table(session, landed(day=INSERTS)), STATE_KEEPER, Warehouse(session, tmp_path))
     assert (version.row_count("order_state"), partitions["order_state"]) == (600, 6)
+
+
+def test_a_backfill_of_order_histories_is_spread(session, partitions, tmp_path):
+    version = backfill(landing_table(session, landed(day=INSERTS)), HISTORIAN, Warehouse(session, tmp_path))
+    assert (version.row_count(ORDER_HISTORY), partitions[ORDER_HISTORY]) == (600, 6)
