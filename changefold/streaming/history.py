@@ -1,14 +1,15 @@
 """The point-in-time history of every order, repaired when a change arrives late."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefold.files import literal_path
 from changefold.functions.compare import differs, holds
 from changefold.operators import ordered
 from changefold.operators.apply import is_delete
 from changefold.operators.keyed import union_all
 from changefold.operators.lookup import TouchedKeys
-from changefold.schema import STAMPS
-from changefold.session import checkpoint
+from changefold.session import temporary_folder
 from changefold.sinks.warehouse import Draft
 from changefold.streaming.sequential import MicroBatch, sequential_consumer
 
@@ -22,20 +23,31 @@ def _repair_history(draft: Draft, batch: MicroBatch) -> None:
     Ranges that end before an order's earliest new change cannot change, and are not looked at. The first
     one that is carries their delete flag forward.
     """
-    entries = checkpoint(batch.order_changes().drop(*STAMPS)).select(
+    entries = batch.order_changes().select(
         "order_id", F.col("tx_seq").alias("valid_from_seq"), "status", "amount", holds(is_delete()).alias("is_deleted")
     )
-    stored = entries.limit(0).withColumn("valid_to_seq", F.col("valid_from_seq"))
-    if draft.row_count(ORDER_HISTORY):
-        touched, new_seq = TouchedKeys(entries, "order_id"), F.min("valid_from_seq").alias("new_seq")
-        reaches_new = F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") > F.col("new_seq"))
-        stored = checkpoint(touched.rows_where(draft.read(ORDER_HISTORY), new_seq, reaches_new))
+    with temporary_folder(draft.spark, "history") as folder:
+        entries = _staged(entries, f"{folder}/entries")
+        stored = entries.limit(0).withColumn("valid_to_seq", F.col("valid_from_seq"))
+        if draft.row_count(ORDER_HISTORY):
+            touched, new_seq = TouchedKeys(entries, "order_id"), F.min("valid_from_seq").alias("new_seq")
+            reaches_new = F.col("valid_to_seq").isNull() | (F.col("valid_to_seq") > F.col("new_seq"))
+            stored = _staged(touched.rows_where(draft.read(ORDER_HISTORY), new_seq, reaches_new), f"{folder}/stored")
+        draft.upsert(ORDER_HISTORY, _changed_ranges(entries, stored), "valid_from_seq", among=stored)
 
+
+def _staged(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` once. Most passes over them need one or two columns, and a checkpoint would decode all."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+def _changed_ranges(entries: DataFrame, stored: DataFrame) -> DataFrame:
     extent = F.struct("valid_to_seq", "is_deleted")
     merged = ordered.in_order(union_all([entries, stored.withColumn("was", extent)]), ["order_id"], ["valid_from_seq"])
     linked = merged.calculate(after=ordered.following("valid_from_seq"), deleted=ordered.highest("is_deleted")).rows()
     ranges = linked.withColumns({"valid_to_seq": F.col("after.valid_from_seq"), "is_deleted": F.col("deleted")})
-    draft.upsert(ORDER_HISTORY, ranges.where(differs("was", extent)).select(*_COLUMNS), "valid_from_seq")
+    return ranges.where(differs("was", extent)).select(*_COLUMNS)
 
 
 HISTORIAN = sequential_consumer("order_history", _repair_history, "op", "order_id", "status", "amount")

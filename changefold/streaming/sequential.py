@@ -50,7 +50,8 @@ def sequential_consumer(name: str, step: Callable[[Draft, MicroBatch], None], *f
 
     def with_bookkeeping(draft: Draft, deliveries: DataFrame) -> None:
         words = packed(deliveries, "tx_seq").toDF("word", "bits")
-        if not fits_broadcast(draft.spark, draft.row_count(SEEN_NUMBERS)):
+        if draft.row_count(SEEN_NUMBERS):
+            # Merging them with the stored words reads them several times.
             words = checkpoint(words)
         concurrently(
             draft.spark,
@@ -84,8 +85,10 @@ def _remember(draft: Draft, words: DataFrame) -> None:
 
 
 def _advance_last_file(draft: Draft, deliveries: DataFrame) -> None:
-    first_file, last_file = deliveries.agg(F.min("source_file"), F.max("source_file")).first()
-    if first_file is None:
+    # Grouping costs less for each row than comparing strings. Spark skips it unless the counts are used.
+    files = deliveries.groupBy("source_file").count()
+    first_file, last_file, rows = files.agg(F.min("source_file"), F.max("source_file"), F.sum("count")).first()
+    if not rows or first_file is None:
         return
     consumed = draft.marks.get(LAST_FILE)
     if consumed is not None and first_file <= consumed:

@@ -150,6 +150,14 @@ def test_a_late_change_replaces_only_the_range_that_it_splits(spark, warehouse):
     assert live.row_count(history.ORDER_HISTORY) == 201
 
 
+def test_changes_that_split_no_range_rewrite_none(spark, warehouse):
+    files = {"a": [change(seq, "U", 10) for seq in (1, 4)], "b": [change(seq, "U", 20) for seq in (2, 3)]}
+    live = stream(spark, warehouse, history.HISTORIAN, **files)
+    assert set(warehouse.version(1).folders(history.ORDER_HISTORY)) < set(live.folders(history.ORDER_HISTORY))
+    ranges = live.read(history.ORDER_HISTORY).select("valid_from_seq", "valid_to_seq")
+    assert_rows(ranges, [(1, 4), (2, 3), (3, None), (4, None)])
+
+
 def test_each_change_after_a_delete_is_alerted_once(spark, warehouse):
     files = {
         "a": [change(3, "U", 10), change(6, "U", 10)],
