@@ -4,11 +4,14 @@ import math
 import random
 import string
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from changefold.llm import kneser_ney, parcels
+from changefold.llm import kneser_ney, parcels, vocabulary
 from changefold.llm.jobs import read_corpus_table
 from changefold.llm.quality import classify_quality
 from changefold.llm.staging import staging
@@ -151,3 +154,29 @@ def test_waves_change_no_perplexity(spark, monkeypatch):
     for doc_id, words in enumerate(texts):
         expected = pytest.approx(textbook_perplexity(texts[:8], words, 3), rel=1e-5)
         assert tuple(scores[doc_id]) == (doc_id, "aa", len(words), expected)
+
+
+def test_all_that_is_written_takes_little_more_disk_than_the_text(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def measuring(writer, path, **options):
+        write(writer, path, **options)
+        written.extend(file.stat().st_size for file in Path(urlparse(path).path).glob("*.parquet"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measuring)
+    # Made-up texts in which most runs of three words occur only once.
+    texts = [" ".join(random.Random(n).choices([f"w{n}" for n in range(100)], k=2000)) for n in range(100)]
+    docs = local_table(spark, [(n, "aa", text) for n, text in enumerate(texts)], SCHEMA)
+    assert classify_quality(docs, spark.range(100).toDF("doc_id")).where("perplexity <= threshold").count() == 100
+    assert 0 < sum(written) < 1.5 * sum(map(len, texts))
+
+
+def test_words_without_a_rank_count_like_all_others(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_MOST_RANKS", 3)
+    texts = [*(zipf_words(n, 150) for n in range(9)), [], ["w0", "unknown", "w29"]]
+    table = local_table(spark, [(n, "aa", " ".join(words)) for n, words in enumerate(texts)], SCHEMA)
+    table = table.withColumn("text", F.col("text").cast("binary"))
+    with staging(spark, "test") as stage:
+        scores = by_id(kneser_ney.perplexities(kneser_ney.train(table.where("doc_id < 8"), stage), table, stage=stage))
+    for doc_id, words in enumerate(texts):
+        assert scores[doc_id].perplexity == pytest.approx(textbook_perplexity(texts[:8], words, 3), rel=1e-5)
