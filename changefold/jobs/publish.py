reset_and_full_refresh: apply the log once for both modes

Symptom: The full refresh deduplicated, applied, keyed and checked the same landing table again, right after the incremental build had done so.
Evidence: On the small input the query read 23,397,306 rows in 96 scans and 138 stages and shuffled 129 MB; its event log shows the change log, order states and redelivery count made twice.
Fix: build() can reuse the build that has just gone live. It keeps that build's working layers and their check results, and still writes, checks and audits the three published tables. The size of a warehouse's own landing table comes from its manifest.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 5386 -> 3197 s, shuffle 16.24 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 16.18 -> 12.26 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 21107 -> 15916 s, shuffle 103.26 -> 74.14 GB, spill 10.56 -> 5.28 GB, read 97.85 -> 73.56 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 4529 -> 3454 s, shuffle 15.06 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 16.73 -> 12.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -148,13 +148,14 @@ def reset_and_full_refresh(
 
     One row per table and phase: as ``stored``; after an ``incremental`` upsert, which keeps keys that
     the log lacks; after a ``full_refresh``, which drops them; and after a ``reset``, which keeps only
-    the audit. Failed checks are stored and reported, but hold no build back.
+    the audit. Failed checks are stored and reported, but hold no build back. The log is deduplicated
+    and applied once, for both builds.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     adopt(warehouse, read_stored_tables(spark, data_dir) | {LANDING: read_landing(spark, data_dir)})
-    phases = {"stored": warehouse.live()}
+    phases, built = {"stored": warehouse.live()}, None
     for mode in (Mode.INCREMENTAL, Mode.FULL_REFRESH, Mode.RESET):
-        built = build(warehouse, mode=mode, blocking=False)
+        built = build(warehouse, mode=mode, blocking=False, reusing=built)
         built.checks.tell(on_red)
         phases[mode.value] = built.tables
     return union_all(

@@ -1,19 +1,23 @@
 """Whole builds: from a landing table to checked, audited and published tables."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changefold.plans import models
 from changefold.plans.deliveries import redelivered_count
 from changefold.plans.log import applied_changes, stage
-from changefold.quality.suite import CheckReport, layers_of, run_checks
+from changefold.quality.suite import BUILD_CHECKS, CheckReport, layers_of, run_checks
 from changefold.schema import (
     AUDIT,
     CHANGE_LOG,
+    CHECK_FAILURES,
     DIM_CUSTOMER,
     DIM_ORDER,
     FACT,
@@ -35,6 +39,8 @@ log = logging.getLogger(__name__)
 
 # Among billions of ids some 64-bit surrogate keys coincide, so rows are matched by their natural ids.
 _UPSERT_KEYS = {DIM_ORDER: "order_id", DIM_CUSTOMER: "customer_id", FACT: "tx_seq"}
+# The checked layers that follow from the landing table alone, whatever the mode and the rows published before.
+_WORKING_LAYERS = ("stage", "change", "current")
 
 
 class Mode(StrEnum):
@@ -48,12 +54,22 @@ class Mode(StrEnum):
     """Start over: keep the audit, and empty all other tables, even the ledger and the run log."""
 
 
+@dataclass(frozen=True)
+class Upstream:
+    """A build's landing table, and the ``rows`` that it made of it for each published table, as written."""
+
+    landing: DataFrame
+    landing_size: int
+    rows: Mapping[str, DataFrame]
+
+
 @dataclass(frozen=True)
 class Build:
     """The outcome of a build. Its ``tables`` can be read even if they did not go live."""
 
     tables: Version
     checks: CheckReport
+    upstream: Upstream | None = None
 
     @property
     def is_live(self) -> bool:
@@ -61,13 +77,12 @@ class Build:
         return not self.checks.holds_back
 
 
-def publish(draft: Draft, name: str, rows: DataFrame, mode: Mode = Mode.INCREMENTAL) -> None:
-    """Write one of the three published tables."""
+def publish(draft: Draft, name: str, rows: DataFrame, mode: Mode = Mode.INCREMENTAL) -> DataFrame:
+    """Write one of the three published tables, and return ``rows`` as written."""
     drop_stored_mart(draft, name)
     if mode == Mode.INCREMENTAL:
-        draft.upsert(name, rows, _UPSERT_KEYS[name])
-    else:
-        draft.replace(name, rows)
+        return draft.upsert(name, rows, _UPSERT_KEYS[name])
+    return draft.replace(name, rows)
 
 
 def build(
@@ -76,32 +91,52 @@ def build(
     mode: Mode = Mode.INCREMENTAL,
     checked: bool = True,
     blocking: bool = True,
+    reusing: Build | None = None,
 ) -> Build:
     """Deduplicate and apply ``landing``, by default the warehouse's own, and publish the result.
 
     If the build is ``checked`` and the checks are ``blocking``, the new tables go live only when all of
     them pass. The failing rows, the audit and the run log are kept either way.
+
+    To publish the same landing table again in another mode, pass the build that has just gone live as
+    ``reusing``, in place of ``landing``. Its working layers are then neither derived nor checked a second time.
     """
     spark, draft, mode = warehouse.spark, warehouse.draft(), Mode(mode)
     if mode == Mode.RESET:
         return _reset(draft)
-    if landing is None:
+    if reusing:
+        if landing is not None or not _follows(draft, reusing):
+            raise ValueError("Only the build that made the live version can be reused, and with its own landing table.")
+        landing, landing_size = reusing.upstream.landing, reusing.upstream.landing_size
+    elif landing is None:
         landing = _own_landing(draft)
-
-    with sized_for(spark, max(landing.count(), draft.row_count(FACT))):
-        draft.marks[REDELIVERED_TOTAL], _ = concurrently(
-            spark, lambda: redelivered_count(landing), lambda: _publish_tables(draft, landing, mode)
-        )
+        landing_size = draft.row_count(LANDING)
+    else:
+        landing_size = landing.count()
+
+    with sized_for(spark, max(landing_size, draft.row_count(FACT))):
+        if reusing:
+            rows = _publish_again(draft, reusing.upstream.rows, mode)
+        else:
+            draft.marks[REDELIVERED_TOTAL], rows = concurrently(
+                spark, lambda: redelivered_count(landing), lambda: _publish_tables(draft, landing, mode)
+            )
         report, counted = concurrently(
             spark,
-            lambda: _check_layers(draft, landing, blocking) if checked else CheckReport(),
+            lambda: _check_layers(draft, landing, blocking, reusing) if checked else CheckReport(),
             lambda: _with_marts(draft),
         )
     record_run(draft, mode.value, counted, report)
     commit_run(draft, report)
     if report.holds_back:
         log.warning("The build was not published: %s", report)
-    return Build(draft, report)
+    return Build(draft, report, Upstream(landing, landing_size, rows))
+
+
+def _follows(draft: Draft, built: Build) -> bool:
+    """Whether a draft starts from a build, and so has its working tables and its count of redeliveries."""
+    is_base = (built.tables.warehouse.root, built.tables.number) == (draft.warehouse.root, draft.base.number)
+    return is_base and built.is_live and built.upstream is not None
 
 
 def _own_landing(draft: Draft) -> DataFrame:
@@ -115,24 +150,39 @@ def _with_marts(draft: Draft) -> Tally:
     return tally(draft)
 
 
-def _publish_tables(draft: Draft, landing: DataFrame, mode: Mode) -> None:
+def _publish_tables(draft: Draft, landing: DataFrame, mode: Mode) -> dict[str, DataFrame]:
     changes = draft.replace(CHANGE_LOG, stage(applied_changes(landing)))
 
-    def publish_orders() -> None:
+    def publish_orders() -> DataFrame:
         states = draft.replace(ORDER_STATE, models.order_states(changes))
-        publish(draft, DIM_ORDER, models.dim_order(states, draft.run_time), mode)
+        return publish(draft, DIM_ORDER, models.dim_order(states, draft.run_time), mode)
 
-    concurrently(
+    orders, customers, facts = concurrently(
         draft.spark,
         publish_orders,
         lambda: publish(draft, DIM_CUSTOMER, models.dim_customer(models.customers_of(changes), draft.run_time), mode),
         lambda: publish(draft, FACT, models.fact_order_change(changes, draft.run_time), mode),
     )
+    return {DIM_ORDER: orders, DIM_CUSTOMER: customers, FACT: facts}
+
+
+def _publish_again(draft: Draft, tables: Mapping[str, DataFrame], mode: Mode) -> dict[str, DataFrame]:
+    stamped = {name: rows.withColumn("published_at", draft.run_time) for name, rows in tables.items()}
+    written = concurrently(draft.spark, *(partial(publish, draft, name, rows, mode) for name, rows in stamped.items()))
+    return dict(zip(stamped, written, strict=True))
 
 
-def _check_layers(draft: Draft, landing: DataFrame, blocking: bool) -> CheckReport:
+def _check_layers(draft: Draft, landing: DataFrame, blocking: bool, reusing: Build | None) -> CheckReport:
     tables = (DIM_ORDER, DIM_CUSTOMER, FACT, CHANGE_LOG, ORDER_STATE)
-    return run_checks(draft, layers_of(landing, *(draft.read(name) for name in tables)), blocking=blocking)
+    layers = layers_of(landing, *(draft.read(name) for name in tables))
+    if reusing is None or not reusing.checks.results:
+        return run_checks(draft, layers, blocking=blocking)
+
+    settled = [check.target for check in BUILD_CHECKS if check.layer in _WORKING_LAYERS]
+    report = run_checks(draft, layers, [check for check in BUILD_CHECKS if check.target not in settled])
+    draft.append(CHECK_FAILURES, reusing.tables.read(CHECK_FAILURES).where(F.col("target").isin(settled)))
+    fresh = {(result.check_kind, result.target): result for result in report.results}
+    return CheckReport([fresh.get((old.check_kind, old.target), old) for old in reusing.checks.results], blocking)
 
 
 def _reset(draft: Draft) -> Build:

@@ -1,20 +1,31 @@
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from changefold.jobs.publish import reset_and_full_refresh
 from changefold.plans.batches import batch_cuts
 from changefold.plans.runs import recent_runs
+from changefold.quality import suite
 from changefold.schema import (
     AUDIT,
+    CHANGE_LOG,
     CHECK_FAILURES,
     DIM_CUSTOMER,
     DIM_ORDER,
     FACT,
     LANDING,
     LEDGER,
+    MODELS,
     OPEN_ORDERS,
     ORDER_AS_OF,
+    ORDER_STATE,
     PUBLISHED_SCHEMAS,
     RUN_LOG,
     STATE_COLUMNS,
 )
 from changefold.session import local_table
+from changefold.sinks.warehouse import Warehouse
 from changefold.workflows.adopt import adopt
 from changefold.workflows.bad_files import (
     BLOCKING_ROWS,
@@ -26,8 +37,8 @@ from changefold.workflows.bad_files import (
 from changefold.workflows.build import Mode, build
 from changefold.workflows.marts import read_model, store_as_of
 from tests import plain
-from tests.comparing import assert_rows, column
-from tests.feeds import SHOP, change, landed, landing_table
+from tests.comparing import assert_rows, bag, column
+from tests.feeds import SHOP, awkward_landing, change, landed, landing_table, write_inputs
 
 
 def test_a_green_build_is_published_and_a_red_one_leaves_it_in_place(spark, warehouse):
@@ -73,6 +84,52 @@ def test_the_three_modes_keep_drop_and_empty(spark, warehouse):
         assert live.read(name).dtypes == local_table(spark, [], schema).dtypes
 
 
+def test_both_modes_share_one_change_log_and_write_their_own_tables(spark, tmp_path, monkeypatch):
+    find_failures, times_checked = suite.find_failures, Counter()
+
+    def counting(layers, declared):
+        times_checked.update({check.layer for check in declared})
+        return find_failures(layers, declared)
+
+    monkeypatch.setattr(suite, "find_failures", counting)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    reset_and_full_refresh(spark, write_inputs(spark, tmp_path, {"order_changes": landed(**SHOP)}), warehouse.root)
+    upserted, refreshed = warehouse.version(2), warehouse.version(3)
+    assert all(upserted.folders(name) == refreshed.folders(name) for name in (CHANGE_LOG, ORDER_STATE))
+    assert all(set(upserted.folders(name)).isdisjoint(refreshed.folders(name)) for name in PUBLISHED_SCHEMAS)
+    assert times_checked == Counter(stage=1, change=1, current=1, dim_order=2, dim_customer=2, fact=2, open=2)
+    assert column(refreshed.read(RUN_LOG), "passed") == [38, 38]
+
+
+@pytest.mark.parametrize(("copies", "first_checked"), [(2, True), (1, False), (0, True)])
+def test_reusing_a_build_equals_building_anew_on_odd_repeated_and_no_rows(spark, warehouse, copies, first_checked):
+    landing = landing_table(spark, awkward_landing(seed=3, size=150) * copies)
+    # A made-up bad order, which only the full refresh drops.
+    build(warehouse, landing_table(spark, landed(old=[change(9000, "I", 9000, "lost")])), checked=False)
+    first = build(warehouse, landing, checked=first_checked, blocking=False)
+    reused = build(warehouse, mode=Mode.FULL_REFRESH, blocking=False, reusing=first)
+    anew = build(warehouse, landing, Mode.FULL_REFRESH, blocking=False)
+
+    assert reused.checks == anew.checks != first.checks
+    assert reused.tables.marks == anew.tables.marks
+    for name in MODELS:
+        found, expected = (read_model(built.tables, name).drop("published_at") for built in (reused, anew))
+        assert bag(found) == bag(expected)
+    unstamped = F.substring_index("failure", '"published_at"', 1)
+    found, expected = (built.tables.read(CHECK_FAILURES).withColumn("failure", unstamped) for built in (reused, anew))
+    assert bag(found) == bag(expected)
+    for name in PUBLISHED_SCHEMAS:
+        assert set(column(reused.tables.read(name), "published_at")) <= {reused.tables.run_at}
+
+
+def test_a_build_that_was_held_back_or_overtaken_cannot_be_reused(spark, warehouse):
+    overtaken = build(warehouse, landing_table(spark, landed(**SHOP)), checked=False)
+    held_back = build(warehouse, landing_table(spark, landed(day=[change(1, "I", None)])))
+    for built in (overtaken, held_back):
+        with pytest.raises(ValueError, match="live version"):
+            build(warehouse, mode=Mode.FULL_REFRESH, reusing=built)
+
+
 def test_a_stored_point_in_time_mart_gives_way_to_a_newer_fact(spark, warehouse):
     first_day, draft = landing_table(spark, landed(day_1=SHOP["day_1"])), warehouse.draft()
     store_as_of(draft, first_day, batch_cuts(first_day))
