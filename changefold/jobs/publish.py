@@ -27,7 +27,7 @@ from changefold.sources.tables import read_change_files, read_landing, read_stor
 from changefold.workflows.adopt import adopt
 from changefold.workflows.bad_files import publish_while_green
 from changefold.workflows.build import Mode, build, publish
-from changefold.workflows.marts import control_totals, register_views
+from changefold.workflows.marts import control_totals, register_views, stored_as_of
 from changefold.workflows.records import record_audit
 from changefold.workflows.report import publish_report, publish_sections, relations_of, report_entries, sample_sections
 
@@ -219,7 +219,7 @@ def sample_every_layer(
     built = build(warehouse, landing)
     built.checks.tell(on_red)
     with sized_for(spark, built.tables.row_count(FACT)):
-        sections = sample_sections(relations_of(built.tables, landing))
+        sections = sample_sections(relations_of(built.tables, landing), stored_as_of(built.tables))
         report = publish_sections(Warehouse(spark, f"{warehouse.root}/report"), sections)
     samples = union_all(
         report.read(f"sample_{layer}").withColumns(

@@ -96,6 +96,13 @@ def state_spans(
     )
 
 
+def spans_among(spans: DataFrame, cut_numbers: Sequence[int]) -> DataFrame:
+    """Restate spans for a few of their cuts, which are numbered anew from 0. Some may be left with an empty range."""
+    bounds = [str(number) for number in cut_numbers]
+    begun = spans.where(F.col("from_cut") <= max(cut_numbers, default=-1))
+    return begun.withColumns({end: count_below(F.col(end), bounds, LongType()) for end in ("from_cut", "to_cut")})
+
+
 def state_as_of(
     changes: DataFrame, key: Sequence[str], seq: str, batch: str, values: Sequence[str], op: str = "op"
 ) -> DataFrame:

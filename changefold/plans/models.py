@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changefold.functions.keys import surrogate_key
 from changefold.functions.measures import MONEY_TOTAL
 from changefold.operators.apply import as_states, merge_states
-from changefold.operators.as_of import BatchCuts, count_states_as_of, state_spans
+from changefold.operators.as_of import BatchCuts, count_states_as_of, spans_among, state_spans
 from changefold.operators.keyed import union_all
 from changefold.schema import DIM_ORDER, FACT, OPEN_ORDERS, ORDER_AS_OF, ORDER_VALUES, STATE_COLUMNS
 
@@ -82,12 +82,23 @@ def spans_by_batch(spans: DataFrame, cuts: BatchCuts) -> DataFrame:
     return cuts.expand(spans).select("batch", "order_id", "status", "amount", "is_deleted")
 
 
-def first_batches_as_of(changes: DataFrame, count: int) -> DataFrame:
-    """The rows of :func:`order_as_of` for the first ``count`` batches, by name, that have any."""
-    first_seq = changes.where("order_id is not null").agg(F.min("tx_seq")).scalar()
-    batches = changes.groupBy("source_file").agg(F.max("tx_seq").alias("tx_seq")).where(F.col("tx_seq") >= first_seq)
-    cuts = BatchCuts(batches.orderBy("source_file").limit(count), "source_file", "tx_seq")
-    return spans_by_batch(order_spans(changes, cuts).where("from_cut < to_cut"), cuts)
+def first_batches_as_of(changes: DataFrame, count: int, stored: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The rows of :func:`order_as_of` for the first ``count`` batches, by name, that have any.
+
+    Given the ``stored`` spans and table of cuts of ``changes``, it reads these and does not replay the log.
+    """
+    if stored is None:
+        first_seq = changes.where("order_id is not null").agg(F.min("tx_seq")).scalar()
+        last_seqs = changes.groupBy("source_file").agg(F.max("tx_seq").alias("tx_seq"))
+        batches = last_seqs.where(F.col("tx_seq") >= first_seq)
+        cuts = BatchCuts(batches.orderBy("source_file").limit(count), "source_file", "tx_seq")
+        spans = order_spans(changes, cuts)
+    else:
+        all_spans, all_cuts = stored
+        batches = all_cuts.where(F.col("cut_no") >= all_spans.agg(F.min("from_cut")).scalar())
+        cuts = BatchCuts(batches.orderBy("batch").limit(count), "batch", "cut_no")
+        spans = spans_among(all_spans, [cut.cut_seq for cut in cuts.table.collect()])
+    return spans_by_batch(spans.where("from_cut < to_cut"), cuts)
 
 
 def order_as_of_size(changes: DataFrame) -> int:

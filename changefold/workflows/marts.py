@@ -33,6 +33,11 @@ def store_as_of(draft: Draft, changes: DataFrame, cuts: BatchCuts | None = None)
     concurrently(draft.spark, *(partial(draft.replace, name, rows) for name, rows in tables.items()))
 
 
+def stored_as_of(version: Version) -> tuple[DataFrame, DataFrame]:
+    """The spans and the table of cuts that :func:`store_as_of` wrote."""
+    return version.read(_AS_OF_SPANS), version.read(_AS_OF_CUTS)
+
+
 def drop_stored_mart(draft: Draft, table: str) -> None:
     """Make the mart over a published table a view again, as every run must that changes the table."""
     for name in _STORED_MARTS.get(table, ()):

@@ -49,12 +49,17 @@ def relations_of(version: Version, landing: DataFrame | None = None) -> dict[str
     return relations
 
 
-def sample_sections(relations: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """A section ``sample_<name>`` for each of some relations, and for both marts over the published ones."""
+def sample_sections(
+    relations: Mapping[str, DataFrame], as_of: tuple[DataFrame, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """A section ``sample_<name>`` for each of some relations, and for both marts over the published ones.
+
+    ``as_of`` holds the spans and cuts of the point-in-time mart, if a build has stored them.
+    """
     # The point-in-time mart sorts by batch first, so its sample lies within its first batches.
     marts = {
         OPEN_ORDERS: models.open_orders(relations[DIM_ORDER]),
-        ORDER_AS_OF: models.first_batches_as_of(relations[FACT], runs.SAMPLE_ROWS),
+        ORDER_AS_OF: models.first_batches_as_of(relations[FACT], runs.SAMPLE_ROWS, as_of),
     }
     return {f"sample_{name}": runs.sample(rows) for name, rows in {**relations, **marts}.items()}
 
