@@ -47,7 +47,9 @@ def check_unique_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     Nothing enforces these keys, and a repeated one multiplies rows in every join. Nulls are ignored.
     """
     failures = union_all(
-        checks.repeated_values(read_table(spark, data_dir, table), key).select(
+        checks.repeated_values(read_table(spark, data_dir, table), key)
+        .failures()
+        .select(
             F.lit(f"{table}.{key}").alias("target"),
             F.col(key).alias("key_value"),
             F.col("failing_rows").alias("occurrences"),
@@ -99,7 +101,7 @@ def check_relationships(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     def orphans_of(child: str, parent: str) -> DataFrame:
         key = _PRIMARY_KEYS[parent]
-        found = checks.orphans(read_table(spark, data_dir, child), read_table(spark, data_dir, parent), key)
+        found = checks.orphans(read_table(spark, data_dir, child), read_table(spark, data_dir, parent), key).failures()
         return found.select(F.lit(f"{child}.{key}").alias("target"), F.col(key).alias("missing_value"), "failing_rows")
 
     failures = union_all(orphans_of(child, parent) for child, parent in _PARENTS.items())
@@ -113,7 +115,7 @@ def check_no_deleted_order_open(spark: SparkSession, data_dir: str, warehouse_di
     open rows times that of its deleted ones.
     """
     orders = read_table(spark, data_dir, "stored_orders")
-    failures = checks.deleted_but_open(models.open_orders(orders), orders)
+    failures = checks.deleted_but_open(models.open_orders(orders), orders).failures()
     return Warehouse(spark, warehouse_dir).save("deleted_but_open", failures)
 
 
@@ -124,7 +126,7 @@ def check_no_resurrection(spark: SparkSession, data_dir: str, warehouse_dir: str
     rows.
     """
     tables = read_stored_tables(spark, data_dir)
-    failures = checks.resurrected(tables[FACT], tables[DIM_ORDER])
+    failures = checks.resurrected(tables[FACT], tables[DIM_ORDER]).failures()
     return Warehouse(spark, warehouse_dir).save("resurrected_orders", failures)
 
 

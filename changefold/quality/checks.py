@@ -1,15 +1,19 @@
 """The kinds of check: conditions on single rows, and comparisons across rows and tables.
 
-Checks across rows return one row per offending value, with the number of rows it stands for in
-``failing_rows``. They count before they join, so a value that repeats costs nothing extra.
+A comparison judges each value of a key by its row counts in one or more tables. These come from one aggregation
+and no join, so a value that repeats shrinks before the shuffle, and several comparisons can share the counting.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changefold.functions.compare import any_of
 from changefold.operators.apply import is_delete
+from changefold.operators.keyed import union_all
+from changefold.plans.models import is_open
 
 
 def is_missing(column: str) -> str:
@@ -23,33 +27,100 @@ def is_unaccepted(column: str, accepted: Sequence[str]) -> str:
     return "{} not in ('{}')".format(column, "', '".join(literals))
 
 
-def _count_by(rows: DataFrame, column: str, name: str = "failing_rows") -> DataFrame:
-    return rows.where(f"{column} is not null").groupBy(column).agg(F.expr(f"count(*) as {name}"))
+def _always() -> Column:
+    return F.lit(True)
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values of a key that occur more than once."""
-    return _count_by(rows, column).where("failing_rows > 1")
+def _is_deleted() -> Column:
+    return F.col("is_deleted")
 
 
-def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The non-null values of a foreign key that no parent has in its column of the same name."""
-    return _count_by(children, column).join(parents.select(column).distinct(), column, "left_anti")
+@dataclass(frozen=True)
+class Total:
+    """How many ``rows`` of a key meet a ``condition``, or else their ``least`` value of a column."""
 
+    rows: DataFrame
+    condition: Callable[[], Column] = _always
+    least: str | None = None
 
-def deleted_but_open(open_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders that the mart lists although a row of the order table says they are deleted."""
-    deleted = _count_by(orders.where("is_deleted"), "order_id", "deleted_rows")
-    both = deleted.join(_count_by(open_orders, "order_id", "open_rows"), "order_id")
-    return both.select("order_id", (F.col("deleted_rows") * F.col("open_rows")).alias("failing_rows"))
 
+@dataclass(frozen=True)
+class Comparison:
+    """A check that works out the ``failing_rows`` of each non-null ``key`` from its ``counts``.
 
-def resurrected(changes: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders that read as not deleted although their history holds a delete."""
-    deletes = (
-        changes.where(is_delete())
-        .groupBy("order_id")
-        .agg(F.count("*").alias("deletes"), F.min("tx_seq").alias("first_delete_tx_seq"))
-    )
-    both = deletes.join(_count_by(orders.where("not is_deleted"), "order_id", "open_rows"), "order_id")
-    return both.select("order_id", (F.col("deletes") * F.col("open_rows")).alias("failing_rows"), "first_delete_tx_seq")
+    A key that has any is reported, along with its ``details``.
+    """
+
+    key: str
+    counts: Sequence[Total]
+    failing_rows: Callable[..., Column]
+    details: Mapping[str, Total] = field(default_factory=dict)
+
+    @property
+    def totals(self) -> list[Total]:
+        """All that must be known of a key."""
+        return [*self.counts, *self.details.values()]
+
+    @property
+    def scans(self) -> set[tuple[DataFrame, str]]:
+        """Which tables are read, by which key."""
+        return {(total.rows, self.key) for total in self.totals}
+
+    def failures(self) -> DataFrame:
+        """One row per offending value of the key, with the ``failing_rows`` that it stands for, and its details."""
+        return compare({"outcome": self}).select("outcome.*")
+
+
+def _count_by(key: str, names: Mapping[Total, str]) -> DataFrame:
+    """One row per non-null ``key``, with each total under its name. Every table is scanned once."""
+
+    def contributions(rows: DataFrame) -> DataFrame:
+        own = {total: F.col(total.least) if total.least else F.lit(1) for total in names if total.rows is rows}
+        counted = rows.where(F.isnotnull(key) & any_of(total.condition() for total in own))
+        return counted.select(key, *(F.when(total.condition(), own[total]).alias(names[total]) for total in own))
+
+    tables = dict.fromkeys(total.rows for total in names)
+    aggregates = ((F.min(name) if total.least else F.count(name)).alias(name) for total, name in names.items())
+    return union_all(map(contributions, tables)).groupBy(key).agg(*aggregates)
+
+
+def compare(comparisons: Mapping[str, Comparison]) -> DataFrame:
+    """Make comparisons of the same key together, and return a row for each value that fails any of them.
+
+    Each has a struct under its name, of the key, its ``failing_rows`` and its details.
+    """
+    (key,) = {comparison.key for comparison in comparisons.values()}
+    totals = dict.fromkeys(total for comparison in comparisons.values() for total in comparison.totals)
+    names = {total: f"_total_{number}" for number, total in enumerate(totals)}
+
+    def outcome(comparison: Comparison) -> Column:
+        failing_rows = comparison.failing_rows(*(F.col(names[count]) for count in comparison.counts))
+        details = (F.col(names[total]).alias(name) for name, total in comparison.details.items())
+        return F.struct(key, failing_rows.alias("failing_rows"), *details)
+
+    outcomes = _count_by(key, names).select(*(outcome(each).alias(name) for name, each in comparisons.items()))
+    return outcomes.where(any_of(F.col(f"{name}.failing_rows") > 0 for name in comparisons))
+
+
+def repeated_values(rows: DataFrame, column: str) -> Comparison:
+    """Finds the non-null values of a key that occur more than once."""
+    return Comparison(column, [Total(rows)], lambda count: F.when(count > 1, count).otherwise(0))
+
+
+def orphans(children: DataFrame, parents: DataFrame, column: str) -> Comparison:
+    """Finds the non-null values of a foreign key that no parent has in its column of the same name."""
+    counts = [Total(children), Total(parents)]
+    return Comparison(column, counts, lambda rows, parent_rows: F.when(parent_rows == 0, rows).otherwise(0))
+
+
+def deleted_but_open(open_orders: DataFrame, orders: DataFrame) -> Comparison:
+    """Finds the orders that the mart lists although a row of the order table says they are deleted."""
+    counts = [Total(orders, _is_deleted), Total(open_orders)]
+    return Comparison("order_id", counts, lambda deleted_rows, open_rows: deleted_rows * open_rows)
+
+
+def resurrected(changes: DataFrame, orders: DataFrame) -> Comparison:
+    """Finds the orders that read as not deleted although their history holds a delete."""
+    counts = [Total(changes, is_delete), Total(orders, is_open)]
+    details = {"first_delete_tx_seq": Total(changes, is_delete, least="tx_seq")}
+    return Comparison("order_id", counts, lambda deletes, open_rows: deletes * open_rows, details)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.operators.keyed import union_all
@@ -60,13 +60,13 @@ class Check:
     """A check on the ``target`` ``layer.name``.
 
     It is either an SQL ``condition`` that a failing row meets, or a ``query`` over the layers whose
-    result has the column ``failing_rows``.
+    result is a comparison, or any table with the column ``failing_rows``.
     """
 
     kind: str
     target: str
     condition: str | None = None
-    query: Callable[[Layers], DataFrame] | None = None
+    query: Callable[[Layers], checks.Comparison | DataFrame] | None = None
 
     @property
     def layer(self) -> str:
@@ -79,6 +79,9 @@ class Check:
         return [f"'{self.kind}' as check_kind", f"'{self.target}' as target"]
 
 
+_Compared = tuple[Check, checks.Comparison]
+
+
 def not_null(target: str) -> Check:
     """The column has a value in every row."""
     _, column = target.split(".")
@@ -193,6 +196,32 @@ def row_failures(rows: DataFrame, row_checks: Sequence[Check]) -> DataFrame:
     return failing.selectExpr(f"inline(array({failed}))", "*").where("target is not null")
 
 
+def _sharing_scans(comparisons: Sequence[_Compared]) -> list[list[_Compared]]:
+    """Group the comparisons that read a table by the same key, directly or through others."""
+    groups = []
+    for check, comparison in comparisons:
+        merged, apart = [(check, comparison)], []
+        for group in groups:
+            if any(comparison.scans & other.scans for _, other in group):
+                merged += group
+            else:
+                apart.append(group)
+        groups = [*apart, merged]
+    return groups
+
+
+def _key_failures(group: Sequence[_Compared]) -> DataFrame:
+    """Each key once per comparison that it fails. One aggregation serves all."""
+
+    def failure(check: Check, outcome: Column) -> Column:
+        shown = F.to_json(outcome.dropFields("failing_rows"), {"ignoreNullFields": "false"}).alias("failure")
+        return F.struct(*map(F.expr, check.labels), shown, outcome["failing_rows"].alias("failing_rows"))
+
+    outcomes = checks.compare({f"check_{number}": comparison for number, (_, comparison) in enumerate(group)})
+    failures = (failure(check, F.col(name)) for (check, _), name in zip(group, outcomes.columns, strict=True))
+    return outcomes.select(F.inline(F.array(*failures))).where("failing_rows > 0")
+
+
 def find_failures(layers: Layers, declared: Sequence[Check] = BUILD_CHECKS) -> DataFrame:
     """What fails which check: ``check_kind``, ``target``, the ``failure`` as JSON, and ``failing_rows``."""
 
@@ -205,11 +234,15 @@ def find_failures(layers: Layers, declared: Sequence[Check] = BUILD_CHECKS) -> D
         if row_checks := [check for check in declared if check.condition and check.layer == layer]:
             failures = row_failures(rows, row_checks)
             found.append(failures.selectExpr("check_kind", "target", as_json(rows), "1L as failing_rows"))
+    comparisons = []
     for check in declared:
         if check.query:
-            failures = check.query(layers)
-            found.append(failures.selectExpr(*check.labels, as_json(failures), "failing_rows"))
-    return union_all(found)
+            result = check.query(layers)
+            if isinstance(result, checks.Comparison):
+                comparisons.append((check, result))
+            else:
+                found.append(result.selectExpr(*check.labels, as_json(result), "failing_rows"))
+    return union_all([*found, *map(_key_failures, _sharing_scans(comparisons))])
 
 
 def run_checks(

@@ -1,19 +1,23 @@
 """Every declared check passes on sound tables and is seen to fail. The faults are made up."""
 
 import json
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from changefold.plans import log, models
-from changefold.quality import rules
-from changefold.quality.suite import BUILD_CHECKS, Check, accepted_values, layers_of, run_checks
+from changefold.quality import checks, rules
+from changefold.quality.suite import BUILD_CHECKS, Check, accepted_values, find_failures, layers_of, run_checks
 from changefold.schema import CHECK_FAILURES, LANDING_COLUMNS
-from changefold.session import checkpoint
+from changefold.session import checkpoint, local_table
 from tests.comparing import assert_rows
 from tests.feeds import SHOP, awkward_landing, change, landed, landing_table
 
+ORDER_TARGETS = ("dim_order.order_id", "open.order_id", "fact.order_id", "open.no_deleted", "dim_order.no_resurrection")
+ORDER_CHECKS = [check for check in BUILD_CHECKS if check.query and check.target in ORDER_TARGETS]
+
 
 @pytest.fixture(scope="module")
 def sound(spark):
@@ -67,6 +71,43 @@ def test_a_team_can_declare_its_own_checks(sound, warehouse):
         run_checks(warehouse.draft(), sound, [Check("rule", "invoices.paid", "false")])
 
 
+def test_a_team_can_declare_a_query_of_its_own(sound, warehouse):
+    def busy_orders(layers):
+        return layers["fact"].groupBy("order_id").agg(F.count("*").alias("failing_rows")).where("failing_rows > 2")
+
+    report = run_checks(warehouse.draft(), sound, [Check("rule", "fact.quiet", query=busy_orders), *ORDER_CHECKS])
+    assert report.failures == [("rule", "fact.quiet", 6)]
+
+
+def test_the_checks_of_orders_share_one_shuffle_and_one_scan_of_each_layer(sound, capsys):
+    find_failures(sound, ORDER_CHECKS).explain()
+    steps = Counter(re.findall("Scan|Exchange|Join", capsys.readouterr().out))
+    assert (len(ORDER_CHECKS), steps) == (5, {"Scan": 3, "Exchange": 1})
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_shared_counts_keep_the_checks_apart_on_null_repeated_and_no_rows(spark, is_empty):
+    def unless_empty(rows):
+        return [] if is_empty else rows
+
+    states = [(1, True), (1, False)] * 2 + [(2, None), (3, False), (5, True), (None, True), (None, False)]
+    history = [(1, "I", 1), (1, "D", 7), (1, "D", 5), (1, "D", 5), (2, "D", 2), (3, "D", None), (5, "d", 3)]
+    history += [(4, None, 8), (4, "D", 9), (None, "D", 10)]
+    orders = local_table(spark, unless_empty(states), "order_id long, is_deleted boolean")
+    facts = local_table(spark, unless_empty(history), "order_id long, op string, tx_seq long")
+    layers = {"dim_order": orders, "open": orders.where(models.is_open()), "fact": facts}
+    expected = [
+        ("unique", "dim_order.order_id", '{"order_id":1}', 4),
+        ("unique", "open.order_id", '{"order_id":1}', 2),
+        ("relationships", "fact.order_id", '{"order_id":4}', 2),
+        ("rule", "open.no_deleted", '{"order_id":1}', 4),
+        ("rule", "dim_order.no_resurrection", '{"order_id":1,"first_delete_tx_seq":5}', 6),
+        ("rule", "dim_order.no_resurrection", '{"order_id":3,"first_delete_tx_seq":null}', 1),
+    ]
+    assert_rows(find_failures(layers, ORDER_CHECKS), unless_empty(expected))
+    assert_rows(checks.resurrected(facts, orders).failures(), unless_empty([(1, 6, 5), (3, 1, None)]))
+
+
 def test_each_landed_row_is_either_clean_or_quarantined(spark):
     rows = awkward_landing(seed=7)
     landing = landing_table(spark, rows)
