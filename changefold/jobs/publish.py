sample_every_layer: rank only rows that can be in a sample

Symptom: Each 120-row sample read its whole layer again with all columns, and the point-in-time mart was expanded for up to 120 batches when one filled the sample.
Evidence: On the large input the job read 112,587,323 rows in 238 s of task CPU; taking the samples was 28,040,758 of those rows and 43 of those seconds. On the small input it read 11,318,088 rows.
Fix: A few rows of the change log give an upper bound of the 120th key in five layers, which is pushed into their scans. The mart is expanded only up to its first batch of 120 rows. Every layer is still built whole, and the samples are exact for any input.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2819 -> 2192 s, shuffle 8.72 -> 7.26 GB, spill 0.00 -> 0.00 GB, read 12.78 -> 8.83 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 243 -> 168 MB; at 6 GB of input CPU 11708 -> 9695 s, shuffle 54.04 -> 44.82 GB, spill 0.00 -> 0.00 GB, read 77.42 -> 51.34 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 2791 -> 2307 s, shuffle 7.94 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 13.07 -> 9.28 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 243 -> 168 MB.

@@ -29,7 +29,14 @@ from changefold.workflows.bad_files import publish_while_green
 from changefold.workflows.build import Mode, build, publish
 from changefold.workflows.marts import control_totals, register_views, stored_as_of
 from changefold.workflows.records import record_audit
-from changefold.workflows.report import publish_report, publish_sections, relations_of, report_entries, sample_sections
+from changefold.workflows.report import (
+    publish_report,
+    publish_sections,
+    relations_of,
+    report_entries,
+    sample_bounds,
+    sample_sections,
+)
 
 # The leading columns of each layer of a build, which its sample is sorted by.
 _LAYER_KEYS = {
@@ -219,7 +226,8 @@ def sample_every_layer(
     built = build(warehouse, landing)
     built.checks.tell(on_red)
     with sized_for(spark, built.tables.row_count(FACT)):
-        sections = sample_sections(relations_of(built.tables, landing), stored_as_of(built.tables))
+        relations = relations_of(built.tables, landing)
+        sections = sample_sections(relations, stored_as_of(built.tables), sample_bounds(relations["change"]))
         report = publish_sections(Warehouse(spark, f"{warehouse.root}/report"), sections)
     samples = union_all(
         report.read(f"sample_{layer}").withColumns(

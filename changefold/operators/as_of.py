@@ -5,6 +5,7 @@ joins changes to positions by range: that would pair every change of a key with
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -103,6 +104,14 @@ def spans_among(spans: DataFrame, cut_numbers: Sequence[int]) -> DataFrame:
     return begun.withColumns({end: count_below(F.col(end), bounds, LongType()) for end in ("from_cut", "to_cut")})
 
 
+def first_sizes(spans: DataFrame, count: int) -> dict[int, int]:
+    """The number of keys that have a state, at each of the first ``count`` cuts that add any. No key ever leaves."""
+    ends = spans.selectExpr("stack(2, from_cut, 1, to_cut, -1) as (cut_no, step)")
+    added = ends.groupBy("cut_no").agg(F.sum("step").alias("new_keys")).where("new_keys > 0")
+    first = dict(added.orderBy("cut_no").take(count))
+    return dict(zip(first, accumulate(first.values()), strict=True))
+
+
 def state_as_of(
     changes: DataFrame, key: Sequence[str], seq: str, batch: str, values: Sequence[str], op: str = "op"
 ) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changefold.functions.keys import surrogate_key
 from changefold.functions.measures import MONEY_TOTAL
+from changefold.operators import ordered
 from changefold.operators.apply import as_states, merge_states
-from changefold.operators.as_of import BatchCuts, count_states_as_of, spans_among, state_spans
+from changefold.operators.as_of import BatchCuts, count_states_as_of, first_sizes, spans_among, state_spans
 from changefold.operators.keyed import union_all
 from changefold.schema import DIM_ORDER, FACT, OPEN_ORDERS, ORDER_AS_OF, ORDER_VALUES, STATE_COLUMNS
 
@@ -82,10 +83,13 @@ def spans_by_batch(spans: DataFrame, cuts: BatchCuts) -> DataFrame:
     return cuts.expand(spans).select("batch", "order_id", "status", "amount", "is_deleted")
 
 
-def first_batches_as_of(changes: DataFrame, count: int, stored: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def first_batches_as_of(
+    changes: DataFrame, count: int, stored: tuple[DataFrame, DataFrame] | None = None, until_full: bool = False
+) -> DataFrame:
     """The rows of :func:`order_as_of` for the first ``count`` batches, by name, that have any.
 
     Given the ``stored`` spans and table of cuts of ``changes``, it reads these and does not replay the log.
+    These also tell the size of a batch, so that ``until_full`` can stop after the first one with ``count`` rows.
     """
     if stored is None:
         first_seq = changes.where("order_id is not null").agg(F.min("tx_seq")).scalar()
@@ -95,8 +99,17 @@ def first_batches_as_of(changes: DataFrame, count: int, stored: tuple[DataFrame,
         spans = order_spans(changes, cuts)
     else:
         all_spans, all_cuts = stored
-        batches = all_cuts.where(F.col("cut_no") >= all_spans.agg(F.min("from_cut")).scalar())
-        cuts = BatchCuts(batches.orderBy("batch").limit(count), "batch", "cut_no")
+        sizes = first_sizes(all_spans, count)
+
+        def has_rows(least: int) -> Column:
+            reached_at = min((cut_no for cut_no, size in sizes.items() if size >= least), default=None)
+            return F.col("cut_no") >= F.lit(reached_at)
+
+        batches = all_cuts.where(has_rows(1)).orderBy("batch").limit(count)
+        if until_full:
+            full_before = F.count_if(has_rows(count)).over(Window.orderBy("batch").rowsBetween(*ordered.EARLIER))
+            batches = batches.withColumn("full_before", full_before).where("full_before = 0")
+        cuts = BatchCuts(batches, "batch", "cut_no")
         spans = spans_among(all_spans, [cut.cut_seq for cut in cuts.table.collect()])
     return spans_by_batch(spans.where("from_cut < to_cut"), cuts)
 

@@ -1,9 +1,9 @@
 """The status report that is published after a run."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.operators.keyed import union_all
@@ -35,6 +35,8 @@ _SUMMARY_SCHEMA = (
     "generated_at timestamp_ntz, files_loaded bigint, files_pending bigint, next_file string, orders_total bigint, "
     "orders_open bigint, orders_deleted bigint, changes_applied bigint, redelivered_ignored bigint"
 )
+# More changes than a sample has, so that a few late or null ones don't loosen its bound. No result depends on it.
+_BOUNDING_CHANGES = 10 * runs.SAMPLE_ROWS
 
 
 def relations_of(version: Version, landing: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -49,19 +51,46 @@ def relations_of(version: Version, landing: DataFrame | None = None) -> dict[str
     return relations
 
 
+def sample_bounds(change_log: DataFrame) -> dict[str, Column]:
+    """For some layers of the build that wrote ``change_log``, a condition that all rows of their sample meet.
+
+    Every change has a row of its own in the landing, stage and fact layers, and its order has a state. So the
+    120th key among any changes is at or above the 120th of the whole layer, and Parquet can skip what lies beyond.
+    """
+    some = change_log.select("source_file", "record_key", "tx_seq", "order_id").take(_BOUNDING_CHANGES)
+
+    def within(column: str, keys: Iterable) -> Column:
+        known = sorted(key for key in keys if key is not None)
+        return F.col(column) <= known[runs.SAMPLE_ROWS - 1] if len(known) >= runs.SAMPLE_ROWS else F.lit(True)
+
+    record_keys = [change.record_key for change in some]
+    return {
+        "landing": within("source_file", (change.source_file for change in some)),
+        # The stage computes its keys. Each starts with the name of its file, and so sorts after it.
+        "stage": within("source_file", record_keys),
+        "change": within("record_key", record_keys),
+        "current": within("order_id", {change.order_id for change in some}),
+        FACT: within("tx_seq", (change.tx_seq for change in some)),
+    }
+
+
 def sample_sections(
-    relations: Mapping[str, DataFrame], as_of: tuple[DataFrame, DataFrame] | None = None
+    relations: Mapping[str, DataFrame],
+    as_of: tuple[DataFrame, DataFrame] | None = None,
+    bounds: Mapping[str, Column] | None = None,
 ) -> dict[str, DataFrame]:
     """A section ``sample_<name>`` for each of some relations, and for both marts over the published ones.
 
-    ``as_of`` holds the spans and cuts of the point-in-time mart, if a build has stored them.
+    ``as_of`` holds the spans and cuts of the point-in-time mart, if a build has stored them, and ``bounds``
+    are that build's :func:`sample_bounds`.
     """
     # The point-in-time mart sorts by batch first, so its sample lies within its first batches.
     marts = {
         OPEN_ORDERS: models.open_orders(relations[DIM_ORDER]),
-        ORDER_AS_OF: models.first_batches_as_of(relations[FACT], runs.SAMPLE_ROWS, as_of),
+        ORDER_AS_OF: models.first_batches_as_of(relations[FACT], runs.SAMPLE_ROWS, as_of, until_full=True),
     }
-    return {f"sample_{name}": runs.sample(rows) for name, rows in {**relations, **marts}.items()}
+    bounded = {name: relations[name].where(bound) for name, bound in (bounds or {}).items()}
+    return {f"sample_{name}": runs.sample(rows) for name, rows in {**relations, **bounded, **marts}.items()}
 
 
 def publish_sections(target: Warehouse, sections: Mapping[str, DataFrame]) -> Version:

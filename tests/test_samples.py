@@ -1,14 +1,15 @@
-"""The sample of the point-in-time mart comes from its stored spans, and equals a replay of the log."""
+"""Samples are taken from stored spans and within bounds, and equal those of the whole, replayed layers."""
 
 import pytest
 
 from changefold.jobs import publish
-from changefold.plans import models
+from changefold.plans import models, runs
 from changefold.schema import FACT, ORDER_AS_OF
 from changefold.sinks.warehouse import Warehouse
-from changefold.workflows import marts
+from changefold.workflows import marts, report
+from changefold.workflows.build import build
 from tests import plain
-from tests.comparing import bag
+from tests.comparing import bag, column
 from tests.feeds import SHOP, awkward_landing, change, landed, landing_table, write_inputs
 
 LOGS = {
@@ -47,3 +48,37 @@ def test_sampling_a_build_does_not_replay_its_fact(spark, tmp_path, monkeypatch)
     samples = publish.sample_every_layer(spark, write_inputs(spark, tmp_path, {"order_changes": landed(**SHOP)}))
     assert samples.where(f"layer = '{ORDER_AS_OF}'").count() == 8
     assert files_read and not any(f"/{FACT}/" in path for path in files_read)
+
+
+@pytest.mark.parametrize(("count", "batches"), [(1, "b"), (2, "bcc"), (3, "bccddd"), (4, "bccdddeee")])
+def test_the_first_batches_can_stop_at_one_that_is_full(spark, warehouse, count, batches):
+    orders = {"a": None, "b": 10, "c": 20, "d": 30, "e": 10}
+    rows = landed(**{name: [change(seq, "U", order)] for seq, (name, order) in enumerate(orders.items())})
+    changes, draft = landing_table(spark, rows), warehouse.draft()
+    marts.store_as_of(draft, changes)
+    first = models.first_batches_as_of(changes, count, marts.stored_as_of(draft), until_full=True)
+    assert column(first, "batch") == list(batches)
+
+
+def test_sampling_a_build_ranks_only_the_rows_within_its_bounds(spark, tmp_path, monkeypatch):
+    sample, ranked = runs.sample, []
+    monkeypatch.setattr(runs, "sample", lambda rows: ranked.append(rows.count()) or sample(rows))
+    inserts = [change(number, "I", number, customer_id=number) for number in range(450)]
+    files = {"day_1": inserts[:150], "day_2": inserts[150:300], "day_3": inserts[300:]}
+    landing_table(spark, landed(**files)).write.parquet(str(tmp_path / "order_changes.parquet"))
+    assert publish.sample_every_layer(spark, str(tmp_path)).count() == 9 * 120
+    assert sorted(ranked) == [120] * 3 + [150] * 3 + [450] * 3
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [awkward_landing(seed=4, size=3000) * 2, landed(a=[change(seq, "I", None) for seq in range(130)]), []],
+    ids=["odd_and_repeated", "no_orders", "empty"],
+)
+def test_bounded_samples_equal_those_of_the_whole_layers(spark, warehouse, rows):
+    landing = landing_table(spark, rows)
+    tables = build(warehouse, landing, checked=False).tables
+    relations = report.relations_of(tables, landing)
+    bounded = report.sample_sections(relations, marts.stored_as_of(tables), report.sample_bounds(relations["change"]))
+    for name, whole in models.with_marts(relations).items():
+        assert bag(bounded[f"sample_{name}"]) == bag(runs.sample(whole)), name
