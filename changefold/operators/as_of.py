@@ -123,9 +123,11 @@ def state_as_of(
     return cuts.expand(state_spans(changes, cuts, key, values, op)).select("batch", *key, *values, "is_deleted")
 
 
-def count_states_as_of(changes: DataFrame, key: Sequence[str], seq: str, batch: str) -> int:
-    """The number of rows of :func:`state_as_of`, worked out without producing them."""
-    cuts = BatchCuts(changes, batch, seq)
+def count_states_as_of(
+    changes: DataFrame, key: Sequence[str], seq: str, batch: str, cuts: BatchCuts | None = None
+) -> int:
+    """The number of rows of :func:`state_as_of`, worked out without producing them. Known ``cuts`` save a scan."""
+    cuts = cuts or BatchCuts(changes, batch, seq)
     openings = cuts.locate(_placed(changes, key, seq).groupBy(*key).agg(F.min(seq).alias(seq)))
     return openings.agg(F.sum(cuts.count - F.col("from_cut"))).first()[0] or 0
 

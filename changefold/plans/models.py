@@ -114,9 +114,9 @@ def first_batches_as_of(
     return spans_by_batch(spans.where("from_cut < to_cut"), cuts)
 
 
-def order_as_of_size(changes: DataFrame) -> int:
+def order_as_of_size(changes: DataFrame, cuts: BatchCuts | None = None) -> int:
     """The number of rows of :func:`order_as_of`, which is far cheaper than the rows."""
-    return count_states_as_of(changes, ["order_id"], "tx_seq", "source_file")
+    return count_states_as_of(changes, ["order_id"], "tx_seq", "source_file", cuts)
 
 
 def with_marts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

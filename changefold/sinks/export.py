@@ -29,20 +29,28 @@ def export_label(target: Warehouse) -> str | None:
 
 
 def export_tables(
-    tables: Mapping[str, DataFrame], target: Warehouse, label: str | None = None, gzip: bool = False
+    tables: Mapping[str, DataFrame],
+    target: Warehouse,
+    label: str | None = None,
+    gzip: bool = False,
+    marks: Mapping[str, Mapping[str, Column]] | None = None,
 ) -> DataFrame:
     """Write each table in full as JSON lines, plain or in ``gzip`` files, and return the summary of control totals.
 
     The totals are taken from the written files. Raises :class:`ExportError`, and leaves the previous
     export in place, if their row count or checksum differs from that of the source rows. An export
     replaces all tables of its target, so a target that holds anything but an export is refused.
+
+    ``marks`` names further aggregates of some tables, which are taken in the same reading and kept in the manifest.
     """
     draft = target.draft()
     if draft.base.number and draft.marks.get(_EXPORTED_IN) != draft.base.number:
         raise ExportError(f"{target.root} holds tables that no export wrote. Give the export a folder of its own.")
     if gzip:
         draft.write_options = _GZIP
-    totals = concurrently(target.spark, *(partial(_export, draft, name, rows) for name, rows in tables.items()))
+    draft.marks = {_LABEL: label, _EXPORTED_IN: draft.number}
+    exports = (partial(_export, draft, name, rows, (marks or {}).get(name, {})) for name, rows in tables.items())
+    totals = concurrently(target.spark, *exports)
     summary = local_table(
         target.spark,
         [(name, row.row_count, row.amount_sum, row.last_changed_at) for name, row in zip(tables, totals, strict=True)],
@@ -51,12 +59,11 @@ def export_tables(
     written = draft.replace(SUMMARY, summary.coalesce(1), file_format="json")
     for name in set(draft.names()) - {*tables, SUMMARY}:
         draft.drop(name)
-    draft.marks |= {_LABEL: label, _EXPORTED_IN: draft.number}
     draft.commit()
     return written
 
 
-def _export(draft: Draft, name: str, rows: DataFrame) -> Row:
+def _export(draft: Draft, name: str, rows: DataFrame, marks: Mapping[str, Column]) -> Row:
     def optional(column: str) -> Column:
         return F.col(column) if column in rows.columns else F.lit(None)
 
@@ -69,7 +76,9 @@ def _export(draft: Draft, name: str, rows: DataFrame) -> Row:
         *proof,
         F.sum(optional("amount")).cast(MONEY_TOTAL).alias("amount_sum"),
         F.max(optional("changed_at")).alias("last_changed_at"),
+        *(aggregate.alias(mark) for mark, aggregate in marks.items()),
     ).first()
     if any(totals[measure] != value for measure, value in source.get.items()):
         raise ExportError(f"The export of {name} reads back as {totals}, but {source.get} was written.")
+    draft.marks.update({mark: totals[mark] for mark in marks})
     return totals

@@ -7,6 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from changefold.operators.as_of import BatchCuts
 from changefold.operators.lookup import TouchedKeys
 from changefold.plans.batches import op_kinds
 from changefold.plans.files import queue
@@ -31,8 +32,8 @@ from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.sources.incoming import ChangeFiles, IncomingFolder
 from changefold.workflows.incremental import LogUpdate, advance_dimensions, extend_fact
 from changefold.workflows.landing import append_landing
-from changefold.workflows.marts import export_models
-from changefold.workflows.records import commit_run, read_ledger, record_loads, record_run, tally
+from changefold.workflows.marts import as_of_cuts, export_models
+from changefold.workflows.records import Tally, commit_run, read_ledger, record_loads, record_run, tally
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +57,8 @@ class Load:
     files: int = 0
     last_file: str | None = None
     checks: CheckReport = field(default_factory=CheckReport)
+    cuts: BatchCuts | None = field(default=None, compare=False, repr=False)
+    """The cuts of the fact as the run left it, which its audit and its export share."""
 
     def __str__(self) -> str:
         return f"{self.files} file(s) through {self.last_file}: {self.checks}" if self.files else "nothing to load"
@@ -86,7 +89,8 @@ def load(
     if outcome.checks.holds_back:
         log.warning("The load through %s was not published: %s", outcome.last_file, outcome.checks)
     elif export_to and DIM_ORDER in draft:
-        export_models(warehouse.live(), export_to, gzip=gzip)
+        live = warehouse.live()
+        export_models(live, export_to, gzip=gzip, cuts=outcome.cuts if live.number == draft.number else None)
     return outcome
 
 
@@ -127,14 +131,18 @@ def load_into(
         layers = _all_layers(draft) if checks == CheckScope.ALL else _touched_layers(draft, landed)
         return run_checks(draft, layers, blocking=blocking)
 
-    report, counted = concurrently(draft.spark, check, lambda: tally(draft))
+    def count() -> tuple[Tally, BatchCuts]:
+        cuts = as_of_cuts(draft.read(FACT))
+        return tally(draft, cuts), cuts
+
+    report, (counted, cuts) = concurrently(draft.spark, check, count)
     outcome = (draft.number, *brought, counted.sizes[FACT], counted.sizes[OPEN_ORDERS])
     concurrently(
         draft.spark,
         lambda: record_run(draft, LOAD_NEXT, counted, report, last_file),
         lambda: draft.append(RUN_OUTCOMES, local_table(draft.spark, [outcome], RUN_OUTCOMES_SCHEMA)),
     )
-    return Load(file_count, last_file, report)
+    return Load(file_count, last_file, report, cuts)
 
 
 def _all_layers(draft: Draft) -> Layers:

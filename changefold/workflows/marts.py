@@ -7,7 +7,8 @@ per file and order, so it is stored and exported as spans: each state once, with
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from changefold.operators.as_of import BatchCuts
 from changefold.plans import models
@@ -18,19 +19,32 @@ from changefold.sinks.warehouse import Draft, Version, Warehouse
 
 _AS_OF_CUTS = "as_of_cuts"
 _AS_OF_SPANS = "as_of_spans"
+# The mark that says how many rows the spans stand for. Whatever writes the spans sets it.
+_AS_OF_ROWS = "as_of_rows"
 # The tables in which the mart over each published table may be stored.
 _STORED_MARTS = {DIM_ORDER: (OPEN_ORDERS,), FACT: (_AS_OF_SPANS, _AS_OF_CUTS)}
 
 
+def as_of_cuts(changes: DataFrame) -> BatchCuts:
+    """The cuts of the point-in-time mart of a change log. Counting, storing and exporting it can share them."""
+    return BatchCuts(changes, "source_file", "tx_seq")
+
+
+def _spanned_rows() -> Column:
+    return F.expr("zeroifnull(sum(to_cut - from_cut))")
+
+
 def _as_of_tables(changes: DataFrame, cuts: BatchCuts | None = None) -> dict[str, DataFrame]:
-    cuts = cuts or BatchCuts(changes, "source_file", "tx_seq")
+    cuts = cuts or as_of_cuts(changes)
     return {_AS_OF_SPANS: models.order_spans(changes, cuts), _AS_OF_CUTS: cuts.table.hint("rebalance")}
 
 
 def store_as_of(draft: Draft, changes: DataFrame, cuts: BatchCuts | None = None) -> None:
     """Store the point-in-time mart of a change log as spans. Reading it then needs no shuffle."""
-    tables = _as_of_tables(changes, cuts)
+    tables, written = _as_of_tables(changes, cuts), Observation()
+    tables[_AS_OF_SPANS] = tables[_AS_OF_SPANS].observe(written, _spanned_rows().alias(_AS_OF_ROWS))
     concurrently(draft.spark, *(partial(draft.replace, name, rows) for name, rows in tables.items()))
+    draft.marks |= written.get
 
 
 def stored_as_of(version: Version) -> tuple[DataFrame, DataFrame]:
@@ -62,15 +76,17 @@ def readable_names(version: Version) -> list[str]:
     return sorted({*version.names(), *(mart for source, mart in marts.items() if source in version)})
 
 
-def model_size(version: Version, name: str) -> int:
+def model_size(version: Version, name: str, cuts: BatchCuts | None = None) -> int:
     """The row count of a mart or table. That of the point-in-time mart is found without its rows."""
     if name in version:
         return version.row_count(name)
     if name != ORDER_AS_OF:
         return read_model(version, name).count()
-    if _AS_OF_SPANS in version:
-        return version.read(_AS_OF_SPANS).selectExpr("zeroifnull(sum(to_cut - from_cut))").first()[0]
-    return models.order_as_of_size(version.read(FACT)) if version.row_count(FACT) else 0
+    if _AS_OF_SPANS not in version:
+        return models.order_as_of_size(version.read(FACT), cuts) if version.row_count(FACT) else 0
+    if _AS_OF_ROWS in version.marks:
+        return version.marks[_AS_OF_ROWS]
+    return version.read(_AS_OF_SPANS).select(_spanned_rows()).first()[0]
 
 
 def control_totals(version: Version) -> DataFrame:
@@ -86,10 +102,17 @@ def register_views(version: Version, names: Sequence[str] = MODELS, prefix: str
         read_model(version, name).createOrReplaceTempView(prefix + name)
 
 
-def export_models(version: Version, target: Warehouse, names: Sequence[str] = MODELS, gzip: bool = False) -> DataFrame:
+def export_models(
+    version: Version,
+    target: Warehouse,
+    names: Sequence[str] = MODELS,
+    gzip: bool = False,
+    cuts: BatchCuts | None = None,
+) -> DataFrame:
     """Export models as JSON, unless ``target`` holds that very export, and return its control totals.
 
-    :func:`read_model` gives back all rows of any model from the export.
+    :func:`read_model` gives back all rows of any model from the export. ``cuts`` are the :func:`as_of_cuts`
+    of the version's fact, if the caller has them.
     """
     label = f"version {version.number} of {version.warehouse.root}: {', '.join(names)}"
     if export_label(target) == label:
@@ -97,5 +120,5 @@ def export_models(version: Version, target: Warehouse, names: Sequence[str] = MO
     tables = {name: read_model(version, name) for name in names if name != ORDER_AS_OF}
     if ORDER_AS_OF in names:
         stored = {name: version.read(name) for name in _STORED_MARTS[FACT] if name in version}
-        tables |= stored or _as_of_tables(version.read(FACT))
-    return export_tables(tables, target, label, gzip)
+        tables |= stored or _as_of_tables(version.read(FACT), cuts)
+    return export_tables(tables, target, label, gzip, marks={_AS_OF_SPANS: {_AS_OF_ROWS: _spanned_rows()}})

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changefold.operators.as_of import BatchCuts
 from changefold.plans import models
 from changefold.quality.suite import CheckReport
 from changefold.schema import (
@@ -53,10 +54,12 @@ class Tally(NamedTuple):
     totals: tuple[int, int, int, int, int]
 
 
-def tally(version: Version) -> Tally:
+def tally(version: Version, cuts: BatchCuts | None = None) -> Tally:
     """Count all five models. The point-in-time mart is counted without producing its rows."""
     orders, as_of_size = concurrently(
-        version.spark, models.order_totals(version.read(DIM_ORDER)).first, lambda: model_size(version, ORDER_AS_OF)
+        version.spark,
+        models.order_totals(version.read(DIM_ORDER)).first,
+        lambda: model_size(version, ORDER_AS_OF, cuts),
     )
     sizes = {name: version.row_count(name) for name in PUBLISHED_TABLES}
     sizes |= {OPEN_ORDERS: orders.orders_open, ORDER_AS_OF: as_of_size}

@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from changefold.operators.as_of import BatchCuts
 from changefold.plans.runs import row_count_drift
 from changefold.schema import (
     AUDIT,
@@ -15,20 +16,21 @@ from changefold.schema import (
     LEDGER,
     MODELS,
     OPEN_ORDERS,
+    ORDER_AS_OF,
     QUARANTINE,
     RAW_LANDING,
     RUN_LOG,
     STATE_COLUMNS,
 )
-from changefold.sinks.warehouse import Warehouse
+from changefold.sinks.warehouse import Version, Warehouse
 from changefold.sources.incoming import IncomingFolder
 from changefold.workflows.build import build
 from changefold.workflows.landing import land_next, land_typed
 from changefold.workflows.load import CheckScope, Load, load
-from changefold.workflows.marts import read_model
+from changefold.workflows.marts import model_size, read_model, store_as_of
 from tests import plain
 from tests.comparing import assert_rows, bag, column
-from tests.feeds import HEADER, SHOP, change, deliver, landed
+from tests.feeds import HEADER, SHOP, awkward_landing, change, deliver, landed, landing_table
 
 # Made-up records: one sound, one with damaged values, and one without its op.
 DAMAGED = f"{HEADER}\nI,1,1,paid,5,,1\nI,2,n/a,paid,1.234,,2\n,3,1,paid,5,,3\n"
@@ -135,3 +137,28 @@ def test_a_gzipped_export_is_json_that_any_consumer_can_read(spark, warehouse, i
     load(warehouse, incoming, checks=CheckScope.NONE, export_to=Warehouse(spark, tmp_path / "export"), gzip=True)
     texts = [gzip.decompress(path.read_bytes()) for path in (tmp_path / "export" / FACT).rglob("*.json.gz")]
     assert sorted(json.loads(line)["tx_seq"] for text in texts for line in text.splitlines()) == [1, 2, 3]
+
+
+@pytest.mark.parametrize("changes", [awkward_landing(seed=5, size=150) * 2, []], ids=["odd_and_repeated", "empty"])
+def test_a_load_cuts_its_fact_once_and_its_export_is_not_read_again(spark, warehouse, inbox, incoming, changes):
+    exports, cut, logs_cut = Warehouse(spark), BatchCuts.__init__, []
+    for name, rows in {"b": changes, "a": SHOP["day_1"]}.items():
+        deliver(inbox, **{name: rows})
+        with pytest.MonkeyPatch.context() as patched:
+            patched.setattr(BatchCuts, "__init__", lambda *given: logs_cut.append(given) or cut(*given))
+            load(warehouse, incoming, checks=CheckScope.NONE, export_to=exports)
+            patched.setattr(Version, "read", crash)
+            exported = model_size(exports.live(), ORDER_AS_OF)
+        audit = warehouse.read(AUDIT).where(F.col("model_name") == ORDER_AS_OF)
+        audited = audit.agg(F.max_by("row_count", "loaded_at")).first()[0]
+        assert exported == audited == read_model(exports.live(), ORDER_AS_OF).count()
+    assert len(logs_cut) == 2
+
+
+def test_the_size_of_stored_spans_follows_them_and_is_found_without_its_mark(spark, warehouse):
+    draft = warehouse.draft()
+    for rows, size in [([], 0), (landed(day_1=SHOP["day_1"]), 2), (landed(**SHOP), 8)]:
+        store_as_of(draft, landing_table(spark, rows))
+        assert model_size(draft, ORDER_AS_OF) == size
+    draft.marks.clear()
+    assert model_size(draft, ORDER_AS_OF) == 8
