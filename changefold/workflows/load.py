@@ -150,8 +150,13 @@ def _all_layers(draft: Draft) -> Layers:
 
 
 def _touched_layers(draft: Draft, landed: DataFrame) -> Layers:
-    facts = checkpoint(draft.read(FACT, TouchedKeys(landed, "tx_seq").rows_of))
-    orders = checkpoint(draft.read(DIM_ORDER, TouchedKeys(facts, "order_id").rows_of))
+    def touched(table: str, batch: DataFrame, key: str) -> DataFrame:
+        """A table that was empty before the load holds no other rows."""
+        rows = draft.read(table)
+        return checkpoint(TouchedKeys(batch, key).rows_of(rows) if draft.base.row_count(table) else rows)
+
+    facts = touched(FACT, landed, "tx_seq")
+    orders = touched(DIM_ORDER, facts, "order_id")
     customers = checkpoint(draft.read(DIM_CUSTOMER, TouchedKeys(orders, "customer_id").rows_of))
     return layers_of(landed, orders, customers, facts)
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changefold.operators.as_of import BatchCuts
+from changefold.operators.lookup import TouchedKeys
 from changefold.plans.runs import row_count_drift
 from changefold.schema import (
     AUDIT,
@@ -162,3 +163,15 @@ def test_the_size_of_stored_spans_follows_them_and_is_found_without_its_mark(spa
         assert model_size(draft, ORDER_AS_OF) == size
     draft.marks.clear()
     assert model_size(draft, ORDER_AS_OF) == 8
+
+
+@pytest.mark.parametrize("changes", [awkward_landing(seed=6, size=150) * 2, []], ids=["odd_and_repeated", "empty"])
+def test_a_first_load_checks_all_changes_and_orders_without_a_look_up(spark, inbox, incoming, monkeypatch, changes):
+    rows_of, searched = TouchedKeys.rows_of, []
+    monkeypatch.setattr(TouchedKeys, "rows_of", lambda keys, rows: searched.append(rows) or rows_of(keys, rows))
+    deliver(inbox, a=changes)
+    touched, whole = (load(Warehouse(spark), incoming, checks=scope) for scope in (CheckScope.TOUCHED, CheckScope.ALL))
+    differing = set(touched.checks.results) ^ set(whole.checks.results)
+    # Former owners of an order are not among the touched customers.
+    assert all(result.target.startswith(DIM_CUSTOMER) for result in differing)
+    assert [rows.columns[0] for rows in searched] == ["customer_key"]
