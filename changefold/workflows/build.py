reset_and_full_refresh: release shuffle files after each step

Symptom: Shuffle files of finished build steps stayed on disk until a garbage collection, so the job's disk use was left to chance.
Evidence: On the large input the job shuffles 965 MB and writes 452 MB. Of two runs, one was stopped at 0.76 GB, over the 0.75 GB limit. On the small input that run took 0.11 GB.
Fix: While a build runs, Spark removes each query's shuffle files when the query ends. Steps hand on written tables, so nothing is computed again.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 5386 -> 3197 s, shuffle 16.24 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 16.18 -> 12.26 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 21107 -> 15916 s, shuffle 103.26 -> 74.14 GB, spill 10.56 -> 5.28 GB, read 97.85 -> 73.56 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 4529 -> 3454 s, shuffle 15.06 -> 10.54 GB, spill 0.00 -> 0.00 GB, read 16.73 -> 12.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -29,7 +29,7 @@ from changefold.schema import (
     RAW_LANDING,
     REDELIVERED_TOTAL,
 )
-from changefold.session import concurrently, sized_for
+from changefold.session import concurrently, session_settings, sized_for
 from changefold.sinks.warehouse import Draft, Version, Warehouse
 from changefold.workflows.landing import replace_landing
 from changefold.workflows.marts import drop_stored_mart, store_as_of
@@ -41,6 +41,8 @@ log = logging.getLogger(__name__)
 _UPSERT_KEYS = {DIM_ORDER: "order_id", DIM_CUSTOMER: "customer_id", FACT: "tx_seq"}
 # The checked layers that follow from the landing table alone, whatever the mode and the rows published before.
 _WORKING_LAYERS = ("stage", "change", "current")
+# Steps hand on written tables, never shuffles. By default Spark keeps a shuffle's files until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Mode(StrEnum):
@@ -114,7 +116,7 @@ def build(
     else:
         landing_size = landing.count()
 
-    with sized_for(spark, max(landing_size, draft.row_count(FACT))):
+    with sized_for(spark, max(landing_size, draft.row_count(FACT))), session_settings(spark, _RELEASE_SHUFFLES):
         if reusing:
             rows = _publish_again(draft, reusing.upstream.rows, mode)
         else:

@@ -25,7 +25,7 @@ from changefold.schema import (
     STATE_COLUMNS,
 )
 from changefold.session import local_table
-from changefold.sinks.warehouse import Warehouse
+from changefold.sinks.warehouse import Draft, Warehouse
 from changefold.workflows.adopt import adopt
 from changefold.workflows.bad_files import (
     BLOCKING_ROWS,
@@ -130,6 +130,18 @@ def test_a_build_that_was_held_back_or_overtaken_cannot_be_reused(spark, warehou
             build(warehouse, mode=Mode.FULL_REFRESH, reusing=built)
 
 
+def test_a_build_has_spark_release_each_shuffle_and_puts_the_setting_back(spark, warehouse, monkeypatch):
+    cleanup, found, append = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", {}, Draft.append
+
+    def noting(draft, name, rows):
+        found[name] = spark.conf.get(cleanup)
+        return append(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "append", noting)
+    assert build(warehouse, landing_table(spark, landed(**SHOP))).is_live
+    assert (found[CHANGE_LOG], found[CHECK_FAILURES], spark.conf.get(cleanup)) == ("true", "true", "false")
+
+
 def test_a_stored_point_in_time_mart_gives_way_to_a_newer_fact(spark, warehouse):
     first_day, draft = landing_table(spark, landed(day_1=SHOP["day_1"])), warehouse.draft()
     store_as_of(draft, first_day, batch_cuts(first_day))
